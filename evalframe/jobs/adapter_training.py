@@ -1,0 +1,169 @@
+"""Tune a low-rank adapter for every run, on the response tokens of its training texts only.
+
+Spark renders, masks, shuffles and batches the texts and reduces each step to token-pair counts. All runs
+then advance side by side, one segment of steps per commit, and a restart goes on after the last commit.
+A task holds one segment of one run, which has a fixed greatest size however large the dataset is.
+
+The base model is the small one of ``evalframe.learning.low_rank``. To tune a large model on accelerators,
+give the output of ``training_data`` to its trainer.
+
+The store gets the subfolder ``segments`` with the saved checkpoints, and these Parquet tables:
+
+- ``adapters``: the weights of each run's best checkpoint, with its rank and scale
+- ``trainer_log``: training and validation loss at every fifth step and the last
+- ``skipped_runs``: runs that can't be tuned, with the reason
+"""
+
+import functools
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evalframe.functions import chat
+from evalframe.functions.numbers import divide_down, finite
+from evalframe.functions.text import words
+from evalframe.learning.low_rank import VOCABULARY_SIZE, Adapter, BaseModel, Transitions, seeded_base
+from evalframe.operators.prompts import answered_rows, for_each_run, with_template
+from evalframe.operators.sampling import shuffle_rows
+from evalframe.operators.schedule import plan_steps, step_rates, visit_rows
+from evalframe.operators.text_audits import response_parts
+from evalframe.operators.trainer_log import export_preference
+from evalframe.settings import CHECKPOINT_EVERY, CHECKPOINTS_KEPT, SEED, TRAIN, VALIDATION
+from evalframe.sources.scratch import materialise
+from evalframe.sources.store import Store
+
+_CHECKPOINT_SCHEMA = (
+    "run_id bigint, step bigint, loss double, eval_loss double, base_eval_loss double, "
+    "weights array<double>, moments array<double>"
+)
+_TURN_START = 0
+
+
+def run(
+    runs: DataFrame,
+    templates: DataFrame,
+    qa_rows: DataFrame,
+    store: Store,
+    load_base: Callable[[str], BaseModel] = seeded_base,
+    seed: int = SEED,
+    segment_steps: int = 500,
+) -> DataFrame:
+    """Run the job; returns each tuned run's validation loss before tuning and at its best checkpoint."""
+    if segment_steps < 1 or segment_steps % CHECKPOINT_EVERY:
+        raise ValueError(f"a segment must end at a checkpoint, so at a multiple of {CHECKPOINT_EVERY} steps")
+    planned = plan_steps(with_template(runs, templates, "left"), qa_rows).fillna({"weight_decay": 0.0})
+    planned = materialise(planned.withColumn("reason", _reason_to_skip()))
+    tunable = planned.where(F.col("reason").isNull())
+    train = functools.partial(_train_segment, load_base, seed)
+    log = _train(tunable, qa_rows, store / "segments", train, seed, segment_steps)
+    best = log.groupBy("run_id").agg(
+        F.max("step").alias("total_steps"),
+        F.count("*").alias("n_checkpoints"),
+        F.max("base_eval_loss").alias("base_eval_loss"),
+        F.min_by("step", export_preference()).alias("best_step"),
+        F.min(finite("eval_loss")).alias("best_eval_loss"),
+    )
+    adapters = (
+        log.join(best.selectExpr("run_id", "best_step AS step"), ["run_id", "step"])
+        .join(tunable, "run_id")
+        .selectExpr("run_id", "model AS base_model", "lora_r", "lora_alpha", "step", "eval_loss", "weights")
+    )
+    store.write_all(
+        {
+            "adapters": adapters,
+            "trainer_log": log.selectExpr("step AS log_id", "run_id", "step", "loss", "eval_loss"),
+            "skipped_runs": planned.where(F.col("reason").isNotNull()).select("run_id", "reason"),
+        }
+    )
+    return best
+
+
+def _reason_to_skip() -> Column:
+    sound = F.col("total_steps").isNotNull() & (F.col("lora_r") >= 1) & (finite("learning_rate") > 0)
+    return (
+        F.when(F.col("user_marker").isNull(), "no_template")
+        .when(~F.coalesce(sound, F.lit(False)), "bad_settings")
+        .when(F.col("total_steps") == 0, "no_training_rows")
+    )
+
+
+def _train(
+    runs: DataFrame, qa_rows: DataFrame, segments: Store, train: Callable, seed: int, segment_steps: int
+) -> DataFrame:
+    """Commit the segments that are still missing; returns the checkpoints of all segments."""
+    longest = runs.agg(F.max("total_steps")).first()[0] or 0
+    missing = range(len(segments.commits()), math.ceil(longest / segment_steps))
+    if missing:
+        shuffled = shuffle_rows(answered_rows(qa_rows, TRAIN), seed, ["dataset_id"])
+        steps = _count_pairs(visit_rows(_with_pairs(shuffled, runs)), step_rates(runs), ["run_id", "step"])
+        steps = materialise(steps.withColumn("segment", divide_down(F.col("step") - 1, segment_steps)), "segment")
+        setups = materialise(_count_pairs(_with_pairs(answered_rows(qa_rows, VALIDATION), runs), runs, ["run_id"]))
+        tasks = runs.sparkSession.sparkContext.defaultParallelism
+        for segment in missing:
+            done = segment * segment_steps
+            saved = segments.read_log("checkpoints", _CHECKPOINT_SCHEMA, commits=segments.commits()[-1:])
+            states = saved.where(F.col("step") == done).select("run_id", "weights", "moments")
+            unfinished = setups.where(F.col("total_steps") > done).join(states, "run_id", "left")
+            by_run = [
+                side.repartition(tasks, "run_id").groupBy("run_id")
+                for side in (unfinished, steps.where(F.col("segment") == segment))
+            ]
+            trained = by_run[0].cogroup(by_run[1]).applyInPandas(lambda a, b: train(a, b), _CHECKPOINT_SCHEMA)
+            segments.write("checkpoints", trained)
+    return segments.read_log("checkpoints", _CHECKPOINT_SCHEMA)
+
+
+def _with_pairs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Render rows for each run and add ``pairs``: each response token with the token before it."""
+
+    def pairs_of(span: Column) -> Column:
+        tokens = F.transform(words(span), lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
+        previous = F.array_prepend(tokens, _TURN_START)
+        return F.array_compact(F.zip_with(previous, tokens, lambda first, second: first * VOCABULARY_SIZE + second))
+
+    texts = for_each_run(rows, runs).withColumn("text", chat.render(chat.training_messages()))
+    spans = response_parts("text", F.col("user_marker"), F.col("model_marker"))["span_text"]
+    return texts.withColumn("pairs", F.flatten(F.transform(spans, pairs_of)))
+
+
+def _count_pairs(rows: DataFrame, batches: DataFrame, key: list[str]) -> DataFrame:
+    """Add to each batch the different token ``pairs`` of its rows and their ``counts``."""
+    counted = (
+        rows.select(*key, F.explode("pairs").alias("pair"))
+        .groupBy(*key, "pair")
+        .count()
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("pair", "count"))).alias("counted"))
+    )
+    listed = F.coalesce("counted", F.array())
+    return batches.join(counted, key, "left").select(
+        *batches.columns, listed["pair"].alias("pairs"), listed["count"].alias("counts")
+    )
+
+
+def _train_segment(
+    load_base: Callable[[str], BaseModel], seed: int, setups: pd.DataFrame, steps: pd.DataFrame
+) -> pd.DataFrame:
+    """Take one run through one segment. Weights are kept for its best checkpoint and its latest others."""
+    (setup,) = setups.itertuples()
+    adapter = Adapter(load_base(setup.model), setup.lora_r, setup.lora_alpha, seed)
+    validation = Transitions(setup.pairs, setup.counts)
+    base_eval_loss, _ = adapter.loss_and_gradient(validation)
+    if setup.weights is not None:
+        adapter.weights, adapter.moments = setup.weights, setup.moments.reshape(2, -1)
+    checkpoints = []
+    for step in steps.sort_values("step").itertuples():
+        loss = adapter.learn(Transitions(step.pairs, step.counts), step.step, step.learning_rate, setup.weight_decay)
+        if step.is_checkpoint or step.step == setup.total_steps:
+            eval_loss, _ = adapter.loss_and_gradient(validation)
+            checkpoints.append((step.step, loss, eval_loss, adapter.weights, adapter.moments.ravel()))
+    log = pd.DataFrame(checkpoints, columns=["step", "loss", "eval_loss", "weights", "moments"])
+    best = log["eval_loss"].astype(float).fillna(np.inf).idxmin()
+    kept = [best, *log.index.drop(best)[-(CHECKPOINTS_KEPT - 1) :]]
+    log.loc[log.index.drop(kept), "weights"] = None
+    log.loc[log.index[:-1], "moments"] = None
+    return log.assign(run_id=setup.run_id, base_eval_loss=base_eval_loss)

@@ -1,0 +1,77 @@
+"""One optimizer step of a low-rank adapter (Hu et al., 2021) on a small frozen next-token model.
+
+The model predicts a token from the one before it, so a batch of any size is fully described by how often
+each token followed each other one. Spark does that counting; a task gets only the counts.
+"""
+
+import zlib
+from typing import NamedTuple
+
+import numpy as np
+
+VOCABULARY_SIZE = 256
+MAX_GRADIENT_NORM = 0.3
+
+# AdamW's decay rates for its two moments, and its guard against dividing by zero.
+_BETAS = np.array([[0.9], [0.999]])
+_EPSILON = 1e-8
+
+
+class BaseModel(NamedTuple):
+    """Frozen weights: ``embeddings`` is vocabulary by width, ``head`` is width by vocabulary."""
+
+    embeddings: np.ndarray
+    head: np.ndarray
+
+
+class Transitions(NamedTuple):
+    """``counts`` of token ``pairs``, each coded as first * VOCABULARY_SIZE + second."""
+
+    pairs: np.ndarray
+    counts: np.ndarray
+
+
+def seeded_base(name: str, width: int = 32) -> BaseModel:
+    """A stand-in for pretrained weights: random ones, always the same for a model name."""
+    generator = np.random.default_rng(zlib.crc32(name.encode()))
+    embeddings = generator.standard_normal((VOCABULARY_SIZE, width))
+    return BaseModel(embeddings, generator.standard_normal((width, VOCABULARY_SIZE)) / width)
+
+
+class Adapter:
+    """Adds ``alpha / rank * down @ up`` to the head. ``weights`` holds both factors, flattened."""
+
+    def __init__(self, base: BaseModel, rank: int, alpha: float, seed: int) -> None:
+        self._base, self._rank, self._scale = base, rank, alpha / rank
+        width = len(base.head)
+        down = np.random.default_rng(seed).uniform(-1, 1, width * rank) / np.sqrt(width)
+        self.weights = np.concatenate([down, np.zeros(rank * VOCABULARY_SIZE)])
+        self.moments = np.zeros((2, len(self.weights)))
+
+    def loss_and_gradient(self, batch: Transitions) -> tuple[float | None, np.ndarray]:
+        """The mean cross-entropy per token and its gradient; no loss for a batch without tokens."""
+        if not len(batch.pairs):
+            return None, np.zeros_like(self.weights)
+        split = len(self._base.head) * self._rank
+        down, up = self.weights[:split].reshape(-1, self._rank), self.weights[split:].reshape(self._rank, -1)
+        firsts, rows = np.unique(batch.pairs // VOCABULARY_SIZE, return_inverse=True)
+        seconds, shares = batch.pairs % VOCABULARY_SIZE, batch.counts / batch.counts.sum()
+        hidden = self._base.embeddings[firsts]
+        logits = hidden @ (self._base.head + self._scale * down @ up)
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits)
+        totals = odds.sum(axis=1)
+        loss = shares @ (np.log(totals)[rows] - logits[rows, seconds])
+        errors = odds * (np.bincount(rows, shares) / totals)[:, None]
+        errors[rows, seconds] -= shares
+        by_head = self._scale * hidden.T @ errors
+        return float(loss), np.concatenate([(by_head @ up.T).ravel(), (down.T @ by_head).ravel()])
+
+    def learn(self, batch: Transitions, step: int, rate: float, weight_decay: float) -> float | None:
+        """Take AdamW step number ``step`` with a clipped gradient; returns the loss before it."""
+        loss, gradient = self.loss_and_gradient(batch)
+        gradient *= MAX_GRADIENT_NORM / max(np.linalg.norm(gradient), MAX_GRADIENT_NORM)
+        self.moments = _BETAS * self.moments + (1 - _BETAS) * [gradient, gradient**2]
+        mean, variance = self.moments / (1 - _BETAS**step)
+        self.weights = self.weights * (1 - rate * weight_decay) - rate * mean / (np.sqrt(variance) + _EPSILON)
+        return loss

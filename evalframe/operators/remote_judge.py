@@ -1,0 +1,156 @@
+"""Score cases through a remote judge model, the whole cluster sharing each judge's budget."""
+
+import time
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evalframe.functions.numbers import divide_down
+from evalframe.functions.text import or_empty, strip
+from evalframe.models import Endpoint, EndpointLoader, Request
+from evalframe.operators.budget import assign_waves
+from evalframe.operators.ordering import shuffled
+from evalframe.operators.replies import SCORE_FORM, VALID, VERDICTS_FORM, check_attempts
+from evalframe.operators.retries import RESPONSE_SCHEMA, Sender
+from evalframe.settings import CASE_KEY, CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY, Budget
+from evalframe.sources.scratch import materialise
+
+CALL_KEY = [*CASE_KEY, "metric"]
+TOP_MARK = 10
+
+
+class Rubric(NamedTuple):
+    """What the judge is asked, the fields of the case that it is shown, and the form of its reply."""
+
+    task: str
+    fields: tuple[str, ...]
+    reply_schema: str
+
+
+RUBRICS = {
+    RELEVANCY: Rubric(
+        "Split actual_output into statements. Does each of them help to answer input?",
+        ("input", "actual_output"),
+        VERDICTS_FORM,
+    ),
+    CORRECTNESS: Rubric(
+        "Take expected_output as the truth. How correct is actual_output as an answer to input?",
+        ("input", "expected_output", "actual_output"),
+        SCORE_FORM,
+    ),
+    FAITHFULNESS: Rubric(
+        "Split actual_output into claims. Is each of them consistent with retrieval_context?",
+        ("retrieval_context", "actual_output"),
+        VERDICTS_FORM,
+    ),
+    CONTEXTUAL_RELEVANCY: Rubric(
+        "Split retrieval_context into statements. Does each of them bear on input?",
+        ("input", "retrieval_context"),
+        VERDICTS_FORM,
+    ),
+}
+_REPLY_FORMATS = {
+    SCORE_FORM: f'Reply as {{"score": 0 to {TOP_MARK}, "reason": "one sentence"}}.',
+    VERDICTS_FORM: 'Reply as {"verdicts": [{"verdict": "yes", "no" or "idk"}, one for each]}.',
+}
+
+
+@dataclass(frozen=True)
+class Pacing:
+    """How waves are sent. A stop or a lost executor repeats the calls of one commit at most."""
+
+    wave_seconds: float = 60.0
+    waves_per_commit: int = 5
+    threads: int = 16
+
+
+def _by_metric(values: Mapping[str, Column | str]) -> Column:
+    return F.coalesce(*[F.when(F.col("metric") == metric, value) for metric, value in values.items()])
+
+
+def _reply_schema(rubrics: Mapping[str, Rubric]) -> Column:
+    return _by_metric({metric: rubric.reply_schema for metric, rubric in rubrics.items()})
+
+
+def judge_prompts(test_cases: DataFrame, rubrics: Mapping[str, Rubric] = RUBRICS) -> DataFrame:
+    """One call per test case and metric, with its ``prompt`` and the ``reply_schema`` that it asks for."""
+
+    def prompt(rubric: Rubric) -> Column:
+        sections = [F.concat(F.lit(f"<{name}>\n"), name, F.lit(f"\n</{name}>")) for name in rubric.fields]
+        return F.concat_ws("\n\n", F.lit(f"{rubric.task} {_REPLY_FORMATS[rubric.reply_schema]}"), *sections)
+
+    return (
+        test_cases.withColumn("retrieval_context", or_empty(F.array_join("retrieval_context", "\n")))
+        .withColumn("metric", F.explode("metrics"))
+        .select(
+            *CALL_KEY,
+            "judge",
+            _by_metric({metric: prompt(rubric) for metric, rubric in rubrics.items()}).alias("prompt"),
+            _reply_schema(rubrics).alias("reply_schema"),
+        )
+    )
+
+
+def paced_sender(load_endpoint: EndpointLoader, budget: Budget = Budget(), pacing: Pacing = Pacing()) -> Sender:
+    """A sender for prepared requests that keeps every judge within its budget.
+
+    Spark plans the waves. Each part then gives a judge's next few waves to one task, which rests a full
+    period before each of them. So no period ever sees two waves, not even after a retried task or a
+    restart, and every failed call has waited out its back-off. A reply that fails validation becomes an
+    error, so that the call is retried.
+    """
+
+    def send_waves(requests: pd.DataFrame) -> pd.DataFrame:
+        endpoint = load_endpoint(requests["judge"].iloc[0])
+        requests = requests.sort_values("wave", ignore_index=True)
+        responses = []
+        with ThreadPoolExecutor(pacing.threads) as pool:
+            for _, wave in requests.groupby("wave"):
+                time.sleep(pacing.wave_seconds)
+                responses += pool.map(
+                    lambda text, form: _try_request(endpoint, Request(text, form, budget.reply_tokens)),
+                    wave["request_text"],
+                    wave["reply_schema"],
+                )
+        return requests[[*CALL_KEY, "judge", "reply_schema"]].join(pd.DataFrame(responses, dtype=object))
+
+    def send(calls: DataFrame, attempt: int) -> Iterator[DataFrame]:
+        if calls.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("turn spark.speculation off: a speculative task would send its waves twice")
+        sizes = calls.select(*CALL_KEY, "judge", "estimated_tokens")
+        waves = assign_waves(sizes, ["judge"], shuffled(attempt, *CALL_KEY), budget).select(*CALL_KEY, "wave")
+        planned = calls.join(waves, CALL_KEY).withColumn("part", divide_down("wave", pacing.waves_per_commit))
+        staged = materialise(planned.repartition("part"), "part")
+        schema = f"run_id bigint, idx bigint, metric string, judge string, reply_schema string, {RESPONSE_SCHEMA}"
+        rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
+        for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):
+            responses = staged.where(F.col("part") == part).groupBy("judge").applyInPandas(send_waves, schema)
+            yield check_attempts(responses).withColumn("error", F.coalesce("error", rejected))
+
+    return send
+
+
+def _try_request(endpoint: Endpoint, request: Request) -> dict:
+    try:
+        reply = endpoint(request)
+    except Exception as error:
+        return {"reply": None, "total_tokens": None, "error": f"{type(error).__name__}: {error}"}
+    return {"reply": reply.text, "total_tokens": reply.total_tokens, "error": None}
+
+
+def reply_scores(attempts: DataFrame, rubrics: Mapping[str, Rubric] = RUBRICS) -> DataFrame:
+    """The score from 0 to 1 of each call with an accepted reply.
+
+    A mark is divided by the top mark. Verdicts give the share that isn't 'no', or 1 if there are none.
+    """
+    accepted = attempts.where(F.col("error").isNull()).withColumn("reply_schema", _reply_schema(rubrics))
+    denied = F.array_size(F.filter("verdicts", lambda verdict: strip(verdict).rlike("(?i)^no$")))
+    by_verdicts = 1 - denied / F.greatest(F.array_size("verdicts"), F.lit(1))
+    by_mark = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score") / TOP_MARK))
+    score = F.when(F.col("reply_schema") == SCORE_FORM, by_mark).otherwise(by_verdicts)
+    return check_attempts(accepted).select(*CALL_KEY, score.alias("score"))
