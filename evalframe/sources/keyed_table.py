@@ -33,15 +33,16 @@ class KeyedTable:
         self._precedence = precedence
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Apply a batch, unless one of that name has been applied before.
+    def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Apply a batch, unless one of that name has been applied before; returns it as it is stored.
 
         Without a precedence, the batch must hold each key once at most.
         """
         if batch == _COMPACTED:
             raise ValueError(f"the batch name {_COMPACTED!r} is reserved")
-        if batch in self._store:
-            return
+        applied = [commit for commit in self._store.commits() if commit.name == batch]
+        if applied:
+            return self._stored(applied)
         if len(self._live_commits()) >= self._compact_after:
             with self._store.commit(_COMPACTED) as commit:
                 commit.write("rows", self._winners(self._stored(self._live_commits())))
@@ -50,7 +51,7 @@ class KeyedTable:
                 changes = rows.withColumn("_precedence", F.lit(commit.number).cast("bigint"))
             else:
                 changes = self._winners(rows.withColumn("_precedence", self._precedence))
-            commit.write("rows", changes.sortWithinPartitions(*self._key))
+            return commit.write("rows", changes.sortWithinPartitions(*self._key))
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` picks the wanted keys before their versions are compared."""

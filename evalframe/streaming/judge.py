@@ -11,11 +11,11 @@ from evalframe.operators.replies import TYPED_VALUES, VALID, checkable_replies,
 from evalframe.settings import ATTEMPT_KEY, CASE_KEY, Budget
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
-from evalframe.streaming.live_table import LiveTable, of_runs_in
+from evalframe.streaming.live_table import PUBLISHED, LiveTable, cached, of_runs_in
 
 
 def _upserted(changes: DataFrame, store: Store, key: list[str]) -> LiveTable:
-    table = KeyedTable(store / "published", changes.schema.toDDL(), key)
+    table = KeyedTable(store / PUBLISHED, changes.schema.toDDL(), key)
     return LiveTable(changes, store, table.upsert, table.read)
 
 
@@ -50,19 +50,17 @@ def live_call_outcomes(attempts: DataFrame, store: Store) -> LiveTable:
 
 def live_reply_routing(attempts: DataFrame, store: Store) -> LiveTable:
     """Route each reply, once, to the table ``valid`` or to ``quarantine``; the result counts both."""
-    routed = store / "routed"
+    routed = store / PUBLISHED
     counted = ["judge", "reply_schema", "status"]
     replies = checkable_replies(attempts).select(*ATTEMPT_KEY, "judge", "reply_schema", "reply")
 
     def apply_batch(checked: DataFrame, name: str) -> None:
-        if name in routed:
-            return
         is_valid = F.col("status") == VALID
         tables = {
             "valid": checked.where(is_valid).select(*ATTEMPT_KEY, *counted, *TYPED_VALUES),
             "quarantine": checked.where(~is_valid).select(*ATTEMPT_KEY, *counted, "reply"),
         }
-        with routed.commit(name) as commit:
+        with cached(checked), routed.commit(name) as commit:
             commit.write_all(tables)
 
     def read() -> DataFrame:
@@ -78,14 +76,13 @@ def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge:
 
     Answers without a case go to the table ``quarantine``, beside the ``entries`` with the scores.
     """
-    judged = store / "judged"
+    judged = store / PUBLISHED
     tasks = store.spark.sparkContext.defaultParallelism
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        if name in judged:
-            return
-        test_cases = to_test_cases(cases.transform(of_runs_in(batch)).join(batch, CASE_KEY), "finetuned_answer")
-        with judged.commit(name) as commit:
+        with cached(batch), judged.commit(name) as commit:
+            answered = cases.transform(of_runs_in(batch)).join(batch, CASE_KEY)
+            test_cases = to_test_cases(answered, "finetuned_answer")
             entries = commit.write("entries", measure(test_cases.repartition(tasks, *CASE_KEY), load_judge))
             commit.write("quarantine", without_case(batch, entries))
 

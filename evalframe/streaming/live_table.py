@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from evalframe.operators.joins import join_groups
 from evalframe.sources.store import Store
 
+PUBLISHED = "published"
+
 # Without a watermark, state grows with the keys, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,10 +25,10 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``apply_batch`` stores one batch of ``changes`` under the name given; ``read`` gives the result so far.
+    """``apply_batch`` stores one batch of ``changes``; ``read`` gives the result so far.
 
-    A batch that is replayed after a stop has the same name again, which lets the store skip it. The
-    stream's progress is kept in the same store as its tables.
+    ``apply_batch`` must end by committing the batch's name to the store's subfolder ``published``. A batch
+    that is replayed after a stop has the same name again, and is skipped if it got that far.
     """
 
     changes: DataFrame
@@ -47,13 +49,22 @@ class LiveTable:
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting runs the whole batch, which commits the stream's state even if the store skips it.
-            if batch.count():
-                self.apply_batch(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        name = f"batch-{batch_id}"
+        if name in self.store / PUBLISHED:
+            # The batch still has to run, or the stream's state would not be saved.
+            batch.write.save(format="noop", mode="append")
+        else:
+            self.apply_batch(batch, name)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch while it is used more than once."""
+    batch.persist().count()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 def of_runs_in(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -19,7 +19,7 @@ from evalframe.settings import CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST, SCOR
 from evalframe.sources.checkpoint_log import parse_lines
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
-from evalframe.streaming.live_table import LiveTable, of_runs_in
+from evalframe.streaming.live_table import PUBLISHED, LiveTable, of_runs_in
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -34,11 +34,11 @@ def _per_run(
     present: Operator = lambda figures: figures,
 ) -> LiveTable:
     current = KeyedTable(store / "current", rows.schema.toDDL(), key, precedence)
-    published = KeyedTable(store / "published", summarise(current.read()).schema.toDDL(), result_key)
+    published = KeyedTable(store / PUBLISHED, summarise(current.read()).schema.toDDL(), result_key)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        current.upsert(batch, name)
-        published.upsert(summarise(current.read(of_runs_in(batch))), name)
+        touched = of_runs_in(current.upsert(batch, name))
+        published.upsert(summarise(current.read(touched)), name)
 
     return LiveTable(rows, store, apply_batch, lambda: present(published.read()))
 
