@@ -113,7 +113,8 @@ def _train(
                 for side in (unfinished, steps.where(F.col("segment") == segment))
             ]
             trained = by_run[0].cogroup(by_run[1]).applyInPandas(lambda a, b: train(a, b), _CHECKPOINT_SCHEMA)
-            segments.write("checkpoints", trained)
+            with segments.commit(f"through-step-{done + segment_steps}") as commit:
+                commit.write("checkpoints", trained)
     return segments.read_log("checkpoints", _CHECKPOINT_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Queries that compare a run with itself before and after tuning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evalframe.learning.bootstrap import gain_intervals
 from evalframe.operators import cases, comparison, reports, scores, triage
@@ -26,8 +27,9 @@ def verdict(spark: SparkSession, tables: str) -> DataFrame:
 
 def delta_report(spark: SparkSession, tables: str) -> DataFrame:
     """One nested report per run, with each metric's figures, rounded changes and the verdict."""
-    compared = comparison.compare_scores(read_table(spark, tables, "metric_scores"))
-    return reports.delta_reports(comparison.metric_deltas(compared))
+    deltas = comparison.metric_deltas(comparison.compare_scores(read_table(spark, tables, "metric_scores")))
+    # A change often lies exactly halfway. The order in which scores were summed must not tip it.
+    return reports.delta_reports(deltas.withColumns({name: F.round(name, 10) for name in comparison.CHANGES}))
 
 
 def category_delta(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@ FROM (SELECT run_id, max(avg_score_change) FILTER (metric = 'Correctness') AS ga
              list({metric: metric,
                    baseline: {avg_score: base_avg, pass_rate: base_pass_rate},
                    fine_tuned: {avg_score: post_avg, pass_rate: post_pass_rate},
-                   delta: {avg_score_change: printf('%.4f', avg_score_change)::DOUBLE,
-                           relative_change_percent: printf('%.2f', relative_change_percent)::DOUBLE,
-                           pass_rate_change: printf('%.4f', pass_rate_change)::DOUBLE}} ORDER BY metric) AS metrics
+                   delta: {avg_score_change: printf('%.4f', round(avg_score_change, 10))::DOUBLE,
+                           relative_change_percent: printf('%.2f', round(relative_change_percent, 10))::DOUBLE,
+                           pass_rate_change: printf('%.4f', round(pass_rate_change, 10))::DOUBLE}} ORDER BY metric) AS metrics
       FROM ${metric_deltas} GROUP BY run_id)

@@ -85,6 +85,10 @@ def assert_matches_sql(result: DataFrame, statement: str, tables: str) -> int:
     return len(expected)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 class Tally:
     """Records events from inside Spark tasks, as files in a folder."""
 
