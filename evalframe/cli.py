@@ -22,7 +22,7 @@ from evalframe.jobs import (
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
-from evalframe.operators.remote_judge import Pacing
+from evalframe.operators.pacing import Pacing
 from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
 from evalframe.settings import BATCH_ROWS, Budget, EvalSettings, ReportSettings

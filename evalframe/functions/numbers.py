@@ -50,6 +50,11 @@ def round_exact(number: ColumnOrName, places: int) -> Column:
     return F.when(F.abs(scaled) < float(2**53), F.rint(scaled + nudge) / scale).otherwise(number)
 
 
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the mean of rows that each stand for ``weight`` rows; null if the weights sum to 0."""
+    return F.try_divide(F.sum(column(value) * column(weight)), F.sum(weight))
+
+
 def share(condition: Column) -> Column:
     """Aggregate: the share of rows for which a condition holds, among those where it isn't null."""
     return F.avg(condition.cast("int"))

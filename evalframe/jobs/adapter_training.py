@@ -14,8 +14,6 @@ The store gets the subfolder ``segments`` with the saved checkpoints, and these
 - ``skipped_runs``: runs that can't be tuned, with the reason
 """
 
-import functools
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -27,6 +25,7 @@ from evalframe.functions import chat
 from evalframe.functions.numbers import divide_down, finite
 from evalframe.functions.text import words
 from evalframe.learning.low_rank import VOCABULARY_SIZE, Adapter, BaseModel, Transitions, seeded_base
+from evalframe.operators.batches import spread
 from evalframe.operators.prompts import answered_rows, for_each_run, with_template
 from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.schedule import plan_steps, step_rates, visit_rows
@@ -40,15 +39,18 @@ _CHECKPOINT_SCHEMA = (
     "run_id bigint, step bigint, loss double, eval_loss double, base_eval_loss double, "
     "weights array<double>, moments array<double>"
 )
+_SEGMENT_PREFIX = "through-step-"
 _TURN_START = 0
 
+BaseLoader = Callable[[str], BaseModel]
+
 
 def run(
     runs: DataFrame,
     templates: DataFrame,
     qa_rows: DataFrame,
     store: Store,
-    load_base: Callable[[str], BaseModel] = seeded_base,
+    load_base: BaseLoader = seeded_base,
     seed: int = SEED,
     segment_steps: int = 500,
 ) -> DataFrame:
@@ -58,8 +60,9 @@ def run(
     planned = plan_steps(with_template(runs, templates, "left"), qa_rows).fillna({"weight_decay": 0.0})
     planned = materialise(planned.withColumn("reason", _reason_to_skip()))
     tunable = planned.where(F.col("reason").isNull())
-    train = functools.partial(_train_segment, load_base, seed)
-    log = _train(tunable, qa_rows, store / "segments", train, seed, segment_steps)
+    segments = store / "segments"
+    _train(tunable, qa_rows, segments, load_base, seed, segment_steps)
+    log = segments.read_log("checkpoints", _CHECKPOINT_SCHEMA)
     best = log.groupBy("run_id").agg(
         F.max("step").alias("total_steps"),
         F.count("*").alias("n_checkpoints"),
@@ -92,50 +95,53 @@ def _reason_to_skip() -> Column:
 
 
 def _train(
-    runs: DataFrame, qa_rows: DataFrame, segments: Store, train: Callable, seed: int, segment_steps: int
-) -> DataFrame:
-    """Commit the segments that are still missing; returns the checkpoints of all segments."""
+    runs: DataFrame, qa_rows: DataFrame, segments: Store, load_base: BaseLoader, seed: int, segment_steps: int
+) -> None:
+    """Commit the segments that are still missing, one after the other."""
     longest = runs.agg(F.max("total_steps")).first()[0] or 0
-    missing = range(len(segments.commits()), math.ceil(longest / segment_steps))
-    if missing:
-        shuffled = shuffle_rows(answered_rows(qa_rows, TRAIN), seed, ["dataset_id"])
-        steps = _count_pairs(visit_rows(_with_pairs(shuffled, runs)), step_rates(runs), ["run_id", "step"])
-        steps = materialise(steps.withColumn("segment", divide_down(F.col("step") - 1, segment_steps)), "segment")
-        setups = materialise(_count_pairs(_with_pairs(answered_rows(qa_rows, VALIDATION), runs), runs, ["run_id"]))
-        tasks = runs.sparkSession.sparkContext.defaultParallelism
-        for segment in missing:
-            done = segment * segment_steps
-            saved = segments.read_log("checkpoints", _CHECKPOINT_SCHEMA, commits=segments.commits()[-1:])
-            states = saved.where(F.col("step") == done).select("run_id", "weights", "moments")
-            unfinished = setups.where(F.col("total_steps") > done).join(states, "run_id", "left")
-            by_run = [
-                side.repartition(tasks, "run_id").groupBy("run_id")
-                for side in (unfinished, steps.where(F.col("segment") == segment))
-            ]
-            trained = by_run[0].cogroup(by_run[1]).applyInPandas(lambda a, b: train(a, b), _CHECKPOINT_SCHEMA)
-            with segments.commit(f"through-step-{done + segment_steps}") as commit:
-                commit.write("checkpoints", trained)
-    return segments.read_log("checkpoints", _CHECKPOINT_SCHEMA)
-
-
-def _with_pairs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Render rows for each run and add ``pairs``: each response token with the token before it."""
-
-    def pairs_of(span: Column) -> Column:
-        tokens = F.transform(words(span), lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
-        previous = F.array_prepend(tokens, _TURN_START)
-        return F.array_compact(F.zip_with(previous, tokens, lambda first, second: first * VOCABULARY_SIZE + second))
-
-    texts = for_each_run(rows, runs).withColumn("text", chat.render(chat.training_messages()))
+    commits = segments.commits()
+    done = int(commits[-1].name.removeprefix(_SEGMENT_PREFIX)) if commits else 0
+    if done >= longest:
+        return
+    shuffled = shuffle_rows(answered_rows(qa_rows, TRAIN), seed, ["dataset_id"])
+    steps = _count_pairs(visit_rows(_with_tokens(shuffled, runs)), step_rates(runs), ["run_id", "step"])
+    segment = divide_down(F.col("step") - done - 1, segment_steps)
+    steps = materialise(steps.where(F.col("step") > done).withColumn("segment", segment), "segment")
+    validation = _with_tokens(answered_rows(qa_rows, VALIDATION), runs)
+    setups = materialise(_count_pairs(validation, runs, ["run_id"]))
+
+    def train(setup: pd.DataFrame, own_steps: pd.DataFrame) -> pd.DataFrame:
+        return _train_segment(setup, own_steps, load_base, seed)
+
+    saved = segments.read_log("checkpoints", _CHECKPOINT_SCHEMA, commits=commits[-1:])
+    for number, start in enumerate(range(done, longest, segment_steps)):
+        states = saved.where(F.col("step") == start).select("run_id", "weights", "moments")
+        unfinished = setups.where(F.col("total_steps") > start).join(states, "run_id", "left")
+        ahead = spread(steps.where(F.col("segment") == number), "run_id").groupBy("run_id")
+        by_run = spread(unfinished, "run_id").groupBy("run_id").cogroup(ahead)
+        with segments.commit(f"{_SEGMENT_PREFIX}{start + segment_steps}") as commit:
+            saved = commit.write("checkpoints", by_run.applyInPandas(train, _CHECKPOINT_SCHEMA))
+
+
+def _with_tokens(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Render rows for each run and add the ``tokens`` of their responses, each led by a start token."""
+
+    def tokens_of(span: Column) -> Column:
+        hashed = F.transform(words(span), lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
+        return F.array_prepend(hashed, _TURN_START)
+
+    texts = for_each_run(spread(rows, "row_id"), runs).withColumn("text", chat.render(chat.training_messages()))
     spans = response_parts("text", F.col("user_marker"), F.col("model_marker"))["span_text"]
-    return texts.withColumn("pairs", F.flatten(F.transform(spans, pairs_of)))
+    return texts.withColumn("tokens", F.flatten(F.transform(spans, tokens_of)))
 
 
 def _count_pairs(rows: DataFrame, batches: DataFrame, key: list[str]) -> DataFrame:
-    """Add to each batch the different token ``pairs`` of its rows and their ``counts``."""
+    """Add to each batch the different ``pairs`` of successive tokens in its rows, and their ``counts``."""
+    pair = F.get("tokens", F.col("place") - 1) * VOCABULARY_SIZE + F.col("token")
     counted = (
-        rows.select(*key, F.explode("pairs").alias("pair"))
-        .groupBy(*key, "pair")
+        rows.select(*key, "tokens", F.posexplode_outer("tokens").alias("place", "token"))
+        .where(F.col("token") != _TURN_START)
+        .groupBy(*key, pair.alias("pair"))
         .count()
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("pair", "count"))).alias("counted"))
@@ -146,9 +152,7 @@ def _count_pairs(rows: DataFrame, batches: DataFrame, key: list[str]) -> DataFra
     )
 
 
-def _train_segment(
-    load_base: Callable[[str], BaseModel], seed: int, setups: pd.DataFrame, steps: pd.DataFrame
-) -> pd.DataFrame:
+def _train_segment(setups: pd.DataFrame, steps: pd.DataFrame, load_base: BaseLoader, seed: int) -> pd.DataFrame:
     """Take one run through one segment. Weights are kept for its best checkpoint and its latest others."""
     (setup,) = setups.itertuples()
     adapter = Adapter(load_base(setup.model), setup.lora_r, setup.lora_alpha, seed)

@@ -53,7 +53,7 @@ def run_with_steps(
     entries = judge(answers, store).unionByName(
         quarantined.select(*CASE_KEY, F.lit("").alias("question"), F.create_map().alias("scores"))
     )
-    evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "n_samples")
+    evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "system_prompt", "n_samples")
     tables = {
         "answers": answers.selectExpr(
             *CASE_KEY, "row_id", "question", "expected_answer", "answer AS generated_answer", "context"

@@ -9,6 +9,8 @@ Beside the tables of ``baseline_eval``, the store gets these subfolders:
 - ``skipped``: the ``runs`` whose model has no chat template
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from evalframe.models import EndpointLoader, ModelLoader
 from evalframe.operators.budget import prepare_requests
 from evalframe.operators.cases import to_test_cases
 from evalframe.operators.inference import generate
+from evalframe.operators.pacing import Pacing, paced_sender
 from evalframe.operators.prompts import with_template
-from evalframe.operators.remote_judge import CALL_KEY, Pacing, judge_prompts, paced_sender, reply_scores
 from evalframe.operators.retries import given_up, send_in_rounds
+from evalframe.operators.rubrics import CALL_KEY, RUBRICS, Rubric, judge_prompts, reply_scores
 from evalframe.settings import CASE_KEY, Budget, EvalSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
@@ -38,6 +41,7 @@ def run(
     settings: EvalSettings = EvalSettings(),
     budget: Budget = Budget(),
     pacing: Pacing = Pacing(),
+    rubrics: Mapping[str, Rubric] = RUBRICS,
 ) -> DataFrame:
     """Run the job; returns each run's figures per metric."""
 
@@ -46,12 +50,12 @@ def run(
         return materialise(generate(prompts, load_model, store / "answer_log").select(*cases.columns, "answer"))
 
     def judge(answers: DataFrame, store: Store) -> DataFrame:
-        calls = prepare_requests(judge_prompts(to_test_cases(answers, "answer")), budget).drop("prompt")
-        send = paced_sender(load_endpoint, budget, pacing)
+        calls = prepare_requests(judge_prompts(to_test_cases(answers, "answer"), rubrics), budget)
+        send = paced_sender(load_endpoint, budget, pacing, CALL_KEY)
         attempts = send_in_rounds(calls.where("NOT over_budget"), send, store / "attempt_log", CALL_KEY)
         over_budget = calls.where("over_budget").select(*CALL_KEY, "judge", "estimated_tokens")
         (store / "unscored").write_all({"over_budget": over_budget, "given_up": given_up(attempts)})
-        scores = reply_scores(attempts).groupBy(*CASE_KEY).agg(score_list().alias("scores"))
+        scores = reply_scores(attempts, rubrics).groupBy(*CASE_KEY).agg(score_list().alias("scores"))
         return materialise(
             answers.join(scores, CASE_KEY, "left").select(
                 *CASE_KEY,

@@ -58,7 +58,7 @@ def _overview(cases: DataFrame, scores: DataFrame, settings: ReportSettings) ->
         F.min_by("idx", F.when(correctness >= settings.best_from, F.struct(-correctness, "idx"))).alias("best_idx"),
         F.min_by("idx", F.struct(correctness, "idx")).alias("worst_idx"),
     )
-    verdicts = comparison.run_verdicts(scores).selectExpr(
+    verdicts = comparison.run_verdicts(comparison.mean_correctness(scores)).selectExpr(
         "run_id", "base_avg AS base_correctness", "post_avg AS post_correctness", "verdict"
     )
     return counts.join(verdicts, "run_id", "left").fillna({"verdict": FLAT})

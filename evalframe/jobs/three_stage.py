@@ -7,6 +7,9 @@ different times and on different clusters:
 - ``tuning``: ``training_rows`` and the learned ``adapters``
 - ``post``: the tables of a post-tuning report, among them ``tuned_answers``, ``summaries`` and
   ``delta_reports``
+
+The first stage takes the columns ``question`` and ``answer`` as they are. For other column names and for
+the context metrics, run ``baseline_eval`` into the subfolder ``baseline`` instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -93,7 +96,9 @@ def _baseline(
     answers = evaluator.answer(materialise(for_each_run(questions, runs)), store)
     entries = evaluator.judge(answers, store)
     tables = {
-        "answers": answers.selectExpr(*CASE_KEY, "question", "expected_answer", "answer AS generated_answer", "context"),
+        "answers": answers.selectExpr(
+            *CASE_KEY, "question", "expected_answer", "answer AS generated_answer", "context"
+        ),
         "summaries": summarise_entries(with_sample_count(runs, answers), entries, settings.threshold),
     }
     store.write_all(tables, "json")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.numbers import snap_to_zero
+from evalframe.operators.batches import spread
 from evalframe.operators.comparison import score_pairs
 from evalframe.settings import CORRECTNESS, SEED
 
@@ -47,7 +48,8 @@ def gain_intervals(
 
     # Rounded, so that the order in which changes were summed doesn't show in the bounds.
     low, high = [snap_to_zero(F.round(F.get("interval", index), 12)) for index in (0, 1)]
-    return histograms.withColumn("interval", interval("run_id", "bins.n", "bins.mean", "bins.variance")).select(
+    bounds = interval("run_id", "bins.n", "bins.mean", "bins.variance")
+    return spread(histograms, "run_id").withColumn("interval", bounds).select(
         "run_id", "n_pairs", "mean_change", low.alias("ci_low"), high.alias("ci_high"), (low > 0).alias("clear_gain")
     )
 

@@ -48,7 +48,7 @@ def train(examples: DataFrame, store: Store) -> None:
     )
     with store.commit() as commit:
         if examples.select("passed").distinct().count() == 2:
-            LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled).save(f"{commit.path}/model")
+            LogisticRegression(regParam=0.01, tol=1e-3).fit(labelled).save(f"{commit.path}/model")
 
 
 def predict(cases: DataFrame, store: Store) -> DataFrame:

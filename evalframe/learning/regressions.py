@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from evalframe.functions.numbers import NEGLIGIBLE, finite
 from evalframe.functions.text import tokens_for_length
 from evalframe.operators.attempts import distinct_attempts
-from evalframe.operators.comparison import run_verdicts
+from evalframe.operators.comparison import mean_correctness
 from evalframe.operators.joins import join_groups
-from evalframe.operators.scores import current_scores
 from evalframe.settings import Budget
 
 
@@ -59,7 +58,7 @@ def fit_gain(runs: DataFrame, measurements: DataFrame, penalty: float = 1.0) ->
         "rate_epochs": f"{rate} * {epochs}",
         "rank": "log2(lora_r)",
     }
-    gains = run_verdicts(current_scores(measurements)).where("n_base > 0 AND n_post > 0")
+    gains = mean_correctness(measurements).where("n_base > 0 AND n_post > 0")
     design = (
         runs.where((finite("learning_rate") > 0) & F.expr("epochs > 0 AND lora_r > 0"))
         .join(gains, "run_id")

@@ -12,6 +12,16 @@ from evalframe.sources.store import Schema, Store
 _ROWS_PER_TASK = 10_000
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by key into a fixed number of tasks, for rows that cost far more time than their size says.
+
+    Left to itself, Spark would merge partitions by their bytes.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *key)
+
+
 def split_batches(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
     """Divide all rows among ``count`` batches by their key, computing them only once."""
     if count == 1:
@@ -33,12 +43,14 @@ def process_once(
 ) -> DataFrame:
     """Run ``work`` on the items whose key the log lacks, append the results and return the whole log.
 
-    ``work`` gets a batch and the number of tasks to spread it over. Spark sizes tasks by bytes, which
-    says nothing about the time that a model needs for them.
+    ``work`` gets a batch and the number of tasks to spread it over. Items with the same key are in the
+    same batch.
     """
     if log.commits():
         items = items.join(log.read_log("results", schema, file_format), list(key), "left_anti")
     pending = items.count()
+    if pending > batch_rows:
+        pending = items.select(*key).distinct().count()
     if pending:
         count = math.ceil(pending / batch_rows)
         cores = items.sparkSession.sparkContext.defaultParallelism

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.functions.calls import attempt_tokens, request_estimate, request_text
@@ -32,40 +32,78 @@ def prepare_requests(calls: DataFrame, budget: Budget = Budget()) -> DataFrame:
     )
 
 
-def rolling_usage(log: DataFrame, budget: Budget = Budget()) -> DataFrame:
+def rolling_usage(
+    log: DataFrame, budget: Budget = Budget(), book_twice: bool = False, burst_rows: int = 500_000
+) -> DataFrame:
     """For each attempt: its judge's calls and tokens over the last 60 seconds, and whether they were too many.
 
     An attempt enters the load when it is sent and leaves it a minute later, so the load is a running total
-    of those changes. That takes linear time in a burst, where a sliding frame would take quadratic time,
-    and the total is cut into blocks of a few seconds, so a busy judge is spread over many tasks.
+    of those changes, which takes linear time where a sliding frame would take quadratic time. Each minute
+    of a judge is a window of its own, unless some minute holds more than ``burst_rows`` attempts.
+
+    ``book_twice`` gives the view of a rate limiter that books an estimate before each attempt and, as
+    another call, the charge after each reply.
     """
-    attempts = materialise(
-        distinct_attempts(
-            log, "judge", "ts", F.unix_micros("ts").alias("sent_at"), attempt_tokens(budget).alias("tokens")
-        )
-    )
-    changes = (
-        attempts.selectExpr(
-            "judge",
-            f"stack(2, sent_at, 1, tokens, sent_at + {_MINUTE_IN_MICROSECONDS}, -1, -tokens)"
-            " AS (sent_at, call_change, token_change)",
-        )
-        .groupBy("judge", "sent_at")
-        .agg(*[F.sum(name).alias(name) for name in ("call_change", "token_change")])
+    calls, tokens = F.lit(1), attempt_tokens(budget)
+    if book_twice:
+        replies = F.col("reply").isNotNull().cast("int")
+        calls, tokens = 1 + replies, request_estimate(budget) + replies * tokens
+    attempts = distinct_attempts(
+        log, "judge", F.unix_micros("ts").alias("instant"), calls.alias("calls"), tokens.alias("tokens")
     )
-    in_time = Order(["sent_at"], [F.shiftright("sent_at", 38), F.shiftright("sent_at", 22)])
-    weights = {"calls_before": F.col("call_change"), "tokens_before": F.col("token_change")}
-    load = totals_before(changes, ["judge"], in_time, weights).selectExpr(
-        "judge", "sent_at", "calls_before + call_change AS calls_60s", "tokens_before + token_change AS tokens_60s"
-    )
-    return join_groups(attempts, load, ["judge", "sent_at"]).select(
+    minutes = log.groupBy("judge", F.floor(F.unix_seconds("ts") / 60)).count()
+    has_burst = not minutes.where(F.col("count") > burst_rows).isEmpty()
+    return (_load_in_bursts(attempts) if has_burst else _load_by_minute(attempts)).select(
         *ATTEMPT_KEY,
-        *["judge", "ts", "calls_60s", "tokens_60s"],
+        "judge",
+        F.timestamp_micros("instant").alias("ts"),
+        "calls_60s",
+        "tokens_60s",
         (F.col("calls_60s") > budget.calls).alias("over_calls"),
         (F.col("tokens_60s") > budget.tokens).alias("over_tokens"),
     )
 
 
+def _load_changes(attempts: DataFrame) -> DataFrame:
+    """Each attempt twice: with ``sign`` 1 when it is sent, and with -1 a minute later."""
+    signed = attempts.withColumn("sign", F.explode(F.lit([1, -1])))
+    return signed.withColumn("instant", F.expr(f"instant + if(sign < 0, {_MINUTE_IN_MICROSECONDS}, 0)"))
+
+
+def _load_by_minute(attempts: DataFrame) -> DataFrame:
+    """A minute starts with the load of exactly those attempts that leave during it."""
+    minute = Window.partitionBy("judge", "minute")
+    so_far = minute.orderBy("instant")
+
+    def load(weight: Column) -> Column:
+        at_start = F.sum(F.when(F.col("sign") < 0, weight).otherwise(0))
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return at_start.over(whole) + F.sum(F.col("sign") * weight).over(so_far)
+
+    return (
+        _load_changes(attempts)
+        .withColumn("minute", F.col("instant") - F.pmod("instant", _MINUTE_IN_MICROSECONDS))
+        .withColumns({"calls_60s": load(F.col("calls")), "tokens_60s": load(F.col("tokens"))})
+        .where("sign > 0")
+    )
+
+
+def _load_in_bursts(attempts: DataFrame) -> DataFrame:
+    """Changes at the same instant are added up first, and the total runs in blocks of about a second."""
+    attempts = materialise(attempts)
+    changes = materialise(
+        _load_changes(attempts)
+        .groupBy("judge", "instant")
+        .agg(F.expr("sum(sign * calls) AS calls"), F.expr("sum(sign * tokens) AS tokens"))
+    )
+    in_time = Order(["instant"], [F.shiftright("instant", 38), F.shiftright("instant", 20)])
+    weights = {"calls_before": F.col("calls"), "tokens_before": F.col("tokens")}
+    load = totals_before(changes, ["judge"], in_time, weights).selectExpr(
+        "judge", "instant", "calls_before + calls AS calls_60s", "tokens_before + tokens AS tokens_60s"
+    )
+    return join_groups(attempts, load, ["judge", "instant"])
+
+
 def assign_waves(calls: DataFrame, group: Sequence[str], order: Order, budget: Budget) -> DataFrame:
     """Add ``wave``, counting from 0 in ``order``, so that no wave of a group exceeds the budget.
 

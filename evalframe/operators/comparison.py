@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evalframe.functions.grading import latest_score, or_zero, verdict
 from evalframe.functions.numbers import change, share, snap_to_zero
 from evalframe.operators.joins import join_groups
-from evalframe.operators.scores import measured, valid_scores
+from evalframe.operators.scores import current_scores, measured, valid_scores
 from evalframe.settings import BASE, CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST, STAGES
 
 FIGURES = ["base_avg", "post_avg", "base_pass_rate", "post_pass_rate"]
@@ -81,15 +81,21 @@ def correctness_gain() -> Column:
 
 def with_verdict(deltas: DataFrame, key: str = "run_id") -> DataFrame:
     """Add the run's verdict to each of its few metric deltas."""
-    gains = deltas.withColumn("verdict", correctness_gain().over(Window.partitionBy(key)))
-    return gains.withColumn("verdict", verdict("verdict"))
+    gains = deltas.withColumn("gain", correctness_gain().over(Window.partitionBy(key)))
+    return gains.withColumn("verdict", verdict("gain")).drop("gain")
 
 
-def run_verdicts(scores: DataFrame) -> DataFrame:
-    """Per run: mean correctness before and after tuning and the verdict, from current scores."""
-    figures = _at_both_stages(scores, CORRECTNESS).groupBy("run_id").agg(*stage_figures(PASS_THRESHOLD))
-    gains = figures.withColumn("gain", F.col("post_avg") - or_zero("base_avg"))
-    return gains.select("run_id", "n_base", "n_post", "base_avg", "post_avg", verdict("gain").alias("verdict"))
+def mean_correctness(measurements: DataFrame) -> DataFrame:
+    """Per run that was measured on correctness: each stage's number of scores and their mean."""
+    scores = current_scores(_at_both_stages(measurements, CORRECTNESS))
+    figures = scores.groupBy("run_id").agg(*stage_figures(PASS_THRESHOLD))
+    return figures.select("run_id", "n_base", "n_post", "base_avg", "post_avg")
+
+
+def run_verdicts(means: DataFrame) -> DataFrame:
+    """Add the verdict to the rows of ``mean_correctness``. An absent baseline counts as 0."""
+    gains = means.withColumn("gain", F.col("post_avg") - or_zero("base_avg"))
+    return gains.withColumn("verdict", verdict("gain")).drop("gain")
 
 
 def category_deltas(

@@ -40,10 +40,11 @@ def generate(prompts: DataFrame, load_model: ModelLoader, log: Store, batch_rows
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         # Ranges give each task few models to load and still spread a much-used model over many tasks.
         by_model = ["model", "adapter", "request_id"]
-        return _answer(batch.repartitionByRange(tasks, *by_model).sortWithinPartitions(*by_model), load_model)
+        distinct = batch.distinct().repartitionByRange(tasks, *by_model).sortWithinPartitions(*by_model)
+        return _answer(distinct, load_model)
 
-    distinct = requests.select("request_id", *_REQUEST).distinct()
-    answers = process_once(distinct, ["request_id"], work, log, _ANSWER_SCHEMA, batch_rows)
+    asked = requests.select("request_id", *_REQUEST)
+    answers = process_once(asked, ["request_id"], work, log, _ANSWER_SCHEMA, batch_rows)
     return join_groups(requests, answers, ["request_id"]).select(*prompts.columns, *answers.columns[1:])
 
 

@@ -1,5 +1,6 @@
 """Joins on a key that a large share of the rows may have in common."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Give rows the columns of their run, dataset or other group, without one task taking a whole group.
 
-    Adaptive execution broadcasts ``groups`` if it measures small, and otherwise cuts the partition of a
-    hot key into pieces. It refuses to cut when an aggregation before or after the join shares the join's
-    shuffle, which is the usual case here. A null-safe comparison has a shuffle of its own, so the cut is
-    always possible; it also makes null a group like any other.
+    Adaptive execution broadcasts a side if it measures small, and otherwise cuts the partition of a hot
+    key into pieces. But it refuses to cut when an aggregation or another join shares the join's shuffle,
+    which is the usual case here. So the key is compared as a tuple with a tag that no other step has,
+    which gives the join a shuffle of its own. In a tuple, null is a value like any other.
     """
     renamed = {name: f"_group_{name}" for name in key}
-    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    tag = zlib.crc32(repr((rows.columns, groups.columns)).encode())
+
+    def tagged(names: Sequence[str]) -> str:
+        return f"struct({tag}, {', '.join(f'{name} AS key{place}' for place, name in enumerate(names))})"
+
+    same_group = F.expr(f"{tagged(key)} = {tagged(list(renamed.values()))}")
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

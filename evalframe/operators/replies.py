@@ -19,7 +19,7 @@ TYPED_VALUES = ["score", "reason", "verdicts"]
 # The first character of a JSON value tells its kind; any other starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 # What a VARIANT may not hold exactly: very long or very large numbers, and halves of surrogate pairs.
-_INEXACT = r"\d{39}|\d[eE]\+?\d{3}|\\u[dD][89a-fA-F]"
+_INEXACT = r"[\d\\](?:\d{38}|[eE]\+?\d{3}|u[dD][89a-fA-F])"
 
 
 def extract_payloads(replies: DataFrame) -> DataFrame:
@@ -59,9 +59,8 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     ``score`` and a string ``reason``; 'verdicts' needs an array ``verdicts`` of objects with a string
     ``verdict``. Nothing is converted. Any reply is valid if no known form was asked for.
     """
-    verdicts = F.transform(
-        strict_json.items(member("_value", "verdicts")), lambda item: as_string(member(item, "verdict"))
-    )
+    listed = F.try_variant_get("_value", "$.verdicts", "array<struct<verdict:variant>>")
+    verdicts = F.transform(listed["verdict"], as_string)
     asks_score, asks_verdicts = [F.col("reply_schema") == form for form in REPLY_FORMS]
     payloads = replies.withColumn("payload", bracket_span("reply"))
     read = strict_json.with_json(payloads, "_value", "payload", control_characters=True).withColumns(

@@ -94,9 +94,10 @@ def delta_documents(runs: DataFrame, deltas: DataFrame, key: str = "run_id") ->
 def case_reports(triaged: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
     """The tables that show where a tuned model does well and where it fails, by name."""
     inspected = triaged.where(F.col("cluster") == settings.inspected_cluster)
-    return {
-        "cluster_counts": triage.cluster_counts(triaged),
+    listed = {
         "inspected_cases": triage.cluster_heads(inspected, settings.inspected_cases),
         "best_cases": triage.best_cases(triaged, settings.ranked_cases, settings.best_from),
         "worst_cases": triage.worst_cases(triaged, settings.ranked_cases),
     }
+    in_order = {name: cases.sortWithinPartitions("run_id", "place") for name, cases in listed.items()}
+    return {"cluster_counts": triage.cluster_counts(triaged), **in_order}

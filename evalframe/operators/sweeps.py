@@ -1,13 +1,13 @@
 """Questions across runs: which settings won, which questions stay unsolved, how far judges agree."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.functions.numbers import change, round_exact
-from evalframe.operators.comparison import run_verdicts
+from evalframe.functions.numbers import change, round_exact, weighted_mean
+from evalframe.operators.comparison import mean_correctness
 from evalframe.operators.joins import join_groups
 from evalframe.operators.ordering import by_score, by_time, number_rows
-from evalframe.operators.scores import current_scores, measured, valid_scores
+from evalframe.operators.scores import measured, valid_scores
 from evalframe.operators.trainer_log import best_losses
 from evalframe.settings import BASE, CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST
 from evalframe.sources.scratch import materialise
@@ -31,7 +31,7 @@ def scored_questions(cases: DataFrame, measurements: DataFrame, stage: str) -> D
 
 def leaderboard(runs: DataFrame, measurements: DataFrame, trainer_log: DataFrame) -> DataFrame:
     """Rank the runs that share a dataset and a judge, and so are comparable, by tuned correctness."""
-    scored = run_verdicts(current_scores(measurements)).where("n_post > 0")
+    scored = mean_correctness(measurements).where("n_post > 0")
     board = materialise(
         runs.join(scored, "run_id")
         .join(best_losses(trainer_log), "run_id", "left")
@@ -57,7 +57,7 @@ def isolated_changes(runs: DataFrame, measurements: DataFrame) -> DataFrame:
     Runs succeed each other within a dataset and model, and must share judge and system prompt.
     """
     sweep = ["dataset_id", "model"]
-    means = run_verdicts(current_scores(measurements.where(measured(POST)))).select("run_id", "post_avg")
+    means = mean_correctness(measurements.where(measured(POST))).select("run_id", "post_avg")
     unset_is_zero = runs.withColumn("weight_decay", F.coalesce("weight_decay", F.lit(0.0)))
     numbered = number_rows(unset_is_zero, sweep, by_time("started_at", "run_id"), "position")
     run = F.struct("run_id", "judge", "system_prompt", "post_avg", *TRAINING_SETTINGS)
@@ -137,20 +137,17 @@ def judge_agreement(
         .groupBy("panel")
         .count()
     )
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("count")) / F.sum("count")
-
     first, second = F.col("a.rating"), F.col("b.rating")
+    agree = (first >= threshold) == (second >= threshold)
     return (
         panels.selectExpr("count", "panel", "posexplode(panel) AS (seat, a)")
         .selectExpr("count", "a", "explode(slice(panel, seat + 2, size(panel))) AS b")
         .groupBy(F.col("a.judge").alias("judge_a"), F.col("b.judge").alias("judge_b"))
         .agg(
             F.sum("count").alias("n_items"),
-            mean(first).alias("avg_a"),
-            mean(second).alias("avg_b"),
-            mean(F.abs(first - second)).alias("mean_abs_diff"),
-            mean(((first >= threshold) == (second >= threshold)).cast("int")).alias("pass_agreement"),
+            weighted_mean(first, "count").alias("avg_a"),
+            weighted_mean(second, "count").alias("avg_b"),
+            weighted_mean(F.abs(first - second), "count").alias("mean_abs_diff"),
+            weighted_mean(agree.cast("int"), "count").alias("pass_agreement"),
         )
     )

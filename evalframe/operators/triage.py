@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.grading import CLUSTERS, cluster, latest_score, or_zero
 from evalframe.operators.joins import join_groups
-from evalframe.operators.ordering import by_id, by_score, first_rows
-from evalframe.operators.scores import measured
+from evalframe.operators.ordering import by_id, by_score, first_rows, number_rows
+from evalframe.operators.scores import measured, valid_scores
 from evalframe.settings import (
     ANSWER_METRICS,
     CASE_KEY,
@@ -19,9 +19,11 @@ from evalframe.settings import (
     PASS_THRESHOLD,
     POST,
     RELEVANCY,
+    SCORE_KEY,
     STAGES,
     ReportSettings,
 )
+from evalframe.sources.scratch import materialise
 
 _SCORE_COLUMNS = {"relevancy": RELEVANCY, "correctness": CORRECTNESS}
 _SHOWN = ["idx", "question", "expected_answer", "baseline_answer", "finetuned_answer", *_SCORE_COLUMNS]
@@ -61,6 +63,20 @@ def with_cluster_size(triaged: DataFrame) -> DataFrame:
     return join_groups(triaged, sizes, ["run_id", "cluster"])
 
 
+def misplaced_cases(cases: DataFrame, measurements: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
+    """The cases that land in another cluster if scores are matched to them by list position.
+
+    In a list without placeholders, one failed measurement hands every later case its neighbour's score.
+    This shows which rows of a report that was made that way can't be trusted.
+    """
+    scores = valid_scores(measurements.where(measured(POST))).select(*SCORE_KEY, "score_id", "score")
+    listed = number_rows(materialise(scores), ["run_id", "metric"], by_id("idx"), "position")
+    by_position = attach_scores(cases.select(*CASE_KEY), listed.withColumn("idx", F.col("position")), threshold)
+    shifted = by_position.select(*CASE_KEY, F.col("cluster").alias("cluster_by_position"))
+    both = attach_scores(shifted, measurements, threshold).select(*CASE_KEY, "cluster", "cluster_by_position")
+    return both.where("cluster != cluster_by_position")
+
+
 def cluster_heads(triaged: DataFrame, size: int = ReportSettings.inspected_cases) -> DataFrame:
     """The first cases of each run's clusters, for inspection by hand."""
     heads = first_rows(triaged, ["run_id", "cluster"], by_id("idx"), size, "place")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalframe.learning.bootstrap import gain_intervals
-from evalframe.operators import cases, comparison, reports, scores, triage
+from evalframe.operators import cases, comparison, reports, triage
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
@@ -22,7 +22,7 @@ def metric_delta(spark: SparkSession, tables: str, output: str | None = None) ->
 
 def verdict(spark: SparkSession, tables: str) -> DataFrame:
     """Did tuning help? Each run's mean correctness before and after, and the verdict on the gain."""
-    return comparison.run_verdicts(scores.current_scores(read_table(spark, tables, "metric_scores")))
+    return comparison.run_verdicts(comparison.mean_correctness(read_table(spark, tables, "metric_scores")))
 
 
 def delta_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from evalframe.jobs import (
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import stand_ins
-from evalframe.operators.remote_judge import Pacing
+from evalframe.operators.pacing import Pacing
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 

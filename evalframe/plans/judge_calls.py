@@ -93,7 +93,8 @@ def judge_retry_rounds(
 ) -> DataFrame:
     """Send all calls in up to five rounds of retries, and account for each round.
 
-    By default the judge responds with what the log recorded. Stores every attempt and the calls ``given_up``.
+    By default the judge responds with what the log recorded; to call a real one, pass a ``paced_sender``.
+    Stores every attempt and the calls ``given_up``.
     """
     log, store = _log(spark, tables), Store(spark, output)
     calls = attempts.first_attempts(log, "judge", "reply_schema", "prompt")

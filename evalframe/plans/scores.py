@@ -71,6 +71,11 @@ def cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
     return triaging.cluster_counts(_all_cases(spark, tables))
 
 
+def misplaced_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The cases that a report gets wrong if it matches scores to cases by list position."""
+    return triaging.misplaced_cases(*read_tables(spark, tables, "baseline_answers", "metric_scores"))
+
+
 def cluster_head(spark: SparkSession, tables: str) -> DataFrame:
     """The first three cases of each run's failure clusters."""
     return triaging.cluster_heads(attach_scores(spark, tables)).drop("baseline_answer")

@@ -7,6 +7,7 @@ from evalframe.learning import pass_predictor
 from evalframe.learning.regressions import fit_gain
 from evalframe.learning.skill import fit_skills
 from evalframe.operators import scores, sweeps
+from evalframe.operators.batches import spread
 from evalframe.settings import BASE, CASE_KEY, PASS_THRESHOLD, POST
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
@@ -55,7 +56,8 @@ def correctness_predictor(spark: SparkSession, tables: str, output: str | None =
 
     Every fifth question is held out with all its answers, so the model is tested on unseen questions.
     """
-    scored = sweeps.scored_questions(*read_tables(spark, tables, "baseline_answers", "metric_scores"), BASE)
+    answers, measurements = read_tables(spark, tables, "baseline_answers", "metric_scores")
+    scored = sweeps.scored_questions(spread(answers, *CASE_KEY), measurements, BASE)
     labelled = scored.withColumns({"passed": F.col("score") >= PASS_THRESHOLD, "held_out": F.col("row_id") % 5 == 0})
     examples = materialise(pass_predictor.with_features(labelled).select(*CASE_KEY, "passed", "held_out", "features"))
     store = Store(spark, output)

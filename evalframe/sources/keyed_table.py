@@ -8,44 +8,38 @@ from pyspark.sql.types import StructType
 
 from evalframe.sources.store import Commit, Store
 
-_COMPACTED = "compacted"
+_MERGED = "merged-level-"
 
 
 class KeyedTable:
     """An upsert writes only its own rows; reading keeps each key's row with the highest precedence.
 
-    ``precedence`` is a bigint expression over the row. Without one, the later upsert wins. After
-    ``compact_after`` upserts the current rows are written out once, so a read never opens more commits
-    than that.
+    ``precedence`` is a bigint expression over the row. Without one, the later upsert wins. Every
+    ``merge_after`` upserts are merged into one commit, and so are as many merged ones. Reads therefore
+    open few commits, and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self,
-        store: Store,
-        schema: str,
-        key: Sequence[str],
-        precedence: Column | None = None,
-        compact_after: int = 32,
+        self, store: Store, schema: str, key: Sequence[str], precedence: Column | None = None, merge_after: int = 8
     ) -> None:
         self._store = store
         self._stored_schema = StructType.fromDDL(f"{schema}, _precedence bigint")
         self._key = list(key)
         self._precedence = precedence
-        self._compact_after = compact_after
+        self._merge_after = merge_after
 
     def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
         """Apply a batch, unless one of that name has been applied before; returns it as it is stored.
 
         Without a precedence, the batch must hold each key once at most.
         """
-        if batch == _COMPACTED:
-            raise ValueError(f"the batch name {_COMPACTED!r} is reserved")
-        applied = [commit for commit in self._store.commits() if commit.name == batch]
+        if batch.startswith(_MERGED):
+            raise ValueError(f"batch names that start with {_MERGED!r} are reserved")
+        commits = self._store.commits()
+        applied = [commit for commit in commits if commit.name == batch]
         if applied:
             return self._stored(applied)
-        if len(self._live_commits()) >= self._compact_after:
-            with self._store.commit(_COMPACTED) as commit:
-                commit.write("rows", self._winners(self._stored(self._live_commits())))
+        self._merge_full_levels(_live(commits))
         with self._store.commit(batch) as commit:
             if self._precedence is None:
                 changes = rows.withColumn("_precedence", F.lit(commit.number).cast("bigint"))
@@ -55,16 +49,18 @@ class KeyedTable:
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` picks the wanted keys before their versions are compared."""
-        commits = self._live_commits()
+        commits = _live(self._store.commits())
         rows = self._stored(commits)
         if only is not None:
             rows = only(rows)
         return (self._winners(rows) if len(commits) > 1 else rows).drop("_precedence")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._store.commits()
-        compactions = [place for place, commit in enumerate(commits) if commit.name == _COMPACTED]
-        return commits[max(compactions, default=0) :]
+    def _merge_full_levels(self, live: list[Commit]) -> None:
+        while len(live) >= self._merge_after and _level(live[-self._merge_after]) == _level(live[-1]):
+            with self._store.commit(f"{_MERGED}{_level(live[-1]) + 1}") as merged:
+                rows = self._winners(self._stored(live[-self._merge_after :]))
+                merged.write("rows", rows.orderBy(*self._key))
+            live = _live([*live, merged])
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
         return self._store.read_log("rows", self._stored_schema, commits=commits)
@@ -73,3 +69,17 @@ class KeyedTable:
         values = [name for name in self._stored_schema.names if name not in self._key]
         winners = rows.groupBy(*self._key).agg(*[F.max_by(name, "_precedence").alias(name) for name in values])
         return winners.select(*self._stored_schema.names)
+
+
+def _level(commit: Commit) -> int:
+    return int(commit.name.removeprefix(_MERGED)) if commit.name.startswith(_MERGED) else 0
+
+
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits to read. A merged one stands for those of a lower level right before it."""
+    live: list[Commit] = []
+    for commit in commits:
+        while live and _level(live[-1]) < _level(commit):
+            live.pop()
+        live.append(commit)
+    return live

@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evalframe.sources.folders import create_temporary_folder
+
+_session_folder = functools.cache(create_temporary_folder)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses and that every executor can reach."""
@@ -13,9 +17,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute rows once and read them back. Unlike a cache, the copy outlives lost executors."""
+    """Compute rows once and read them back.
+
+    Unlike a cache, the copy outlives lost executors. It lasts until the application ends.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -26,10 +33,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder().name
-
-
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """On a single machine, a folder of this process's own, which goes away with the process."""
-    return tempfile.TemporaryDirectory(prefix="evalframe-", ignore_cleanup_errors=True)
+    return _session_folder(spark, f"file://{tempfile.gettempdir()}")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evalframe.sources.folders import create_empty_file, list_names
 from evalframe.sources.scratch import scratch_folder
 
 Schema = StructType | str
@@ -60,7 +61,7 @@ class Commit:
         return _load(self.spark, [f"{self.path}/{table}"], schema, file_format)
 
     def tables(self) -> list[str]:
-        return _list_folder(self.spark, self.path)
+        return list_names(self.spark, self.path)
 
 
 class Store:
@@ -78,7 +79,7 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        listed = _list_folder(self.spark, self.path)
+        listed = list_names(self.spark, self.path)
         return self._parse([name.removesuffix(_MARKER) for name in listed if name.endswith(_MARKER)])
 
     def latest(self) -> Commit:
@@ -92,12 +93,11 @@ class Store:
         """Open a commit. It becomes visible when the block ends without an error."""
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a commit name may hold letters, digits, '_' and '-' only: {name!r}")
-        begun = self._parse(_list_folder(self.spark, self.path))
+        begun = self._parse(list_names(self.spark, self.path))
         number = begun[-1].number + 1 if begun else 1
         commit = Commit(self.spark, f"{self.path}/{number:08d}-{name}", number, name)
         yield commit
-        file_system, marker = _locate(self.spark, commit.path + _MARKER)
-        file_system.create(marker, False).close()
+        create_empty_file(self.spark, commit.path + _MARKER)
 
     def mark(self, name: str) -> Commit:
         """Record that something happened, as a commit without tables."""
@@ -144,16 +144,3 @@ def _load(spark: SparkSession, paths: list[str], schema: Schema | None, file_for
         return spark.createDataFrame([], schema).limit(0)
     options = {"mode": "FAILFAST"} if file_format == "json" else {}
     return spark.read.load(paths, file_format, schema, **options)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system and path for a location, which PySpark has no wrapper for."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def _list_folder(spark: SparkSession, path: str) -> list[str]:
-    file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))

@@ -51,7 +51,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 2**36) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 2**33) -> DataFrame:
     """Read an input table as a stream that picks up each new file, a bounded amount at a time."""
     # A file stream wants a folder or a pattern; as a pattern, the path may name a single file too.
     pattern = f"{folder}/{{{name}.parquet}}"

@@ -11,7 +11,8 @@ from evalframe.operators.replies import TYPED_VALUES, VALID, checkable_replies,
 from evalframe.settings import ATTEMPT_KEY, CASE_KEY, Budget
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
-from evalframe.streaming.live_table import PUBLISHED, LiveTable, cached, of_runs_in
+from evalframe.streaming.live_table import PUBLISHED, LiveTable, cached
+from evalframe.streaming.touched import Touched
 
 
 def _upserted(changes: DataFrame, store: Store, key: list[str]) -> LiveTable:
@@ -81,8 +82,7 @@ def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge:
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         with cached(batch), judged.commit(name) as commit:
-            answered = cases.transform(of_runs_in(batch)).join(batch, CASE_KEY)
-            test_cases = to_test_cases(answered, "finetuned_answer")
+            test_cases = to_test_cases(Touched(batch).blocks(cases).join(batch, CASE_KEY), "finetuned_answer")
             entries = commit.write("entries", measure(test_cases.repartition(tasks, *CASE_KEY), load_judge))
             commit.write("quarantine", without_case(batch, entries))
 

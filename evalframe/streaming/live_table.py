@@ -5,10 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from evalframe.operators.joins import join_groups
 from evalframe.sources.store import Store
 
 PUBLISHED = "published"
@@ -67,17 +65,6 @@ def cached(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
-def of_runs_in(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of the runs that occur in a batch.
-
-    The range of their ids is pushed down to Parquet, so files of long-finished runs aren't read.
-    """
-    lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()
-    runs = batch.select("run_id").distinct()
-    in_range = F.col("run_id").between(lowest, highest)
-    return lambda rows: join_groups(rows.where(in_range), runs, ["run_id"], "left_semi")
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""

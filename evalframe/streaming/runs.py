@@ -1,87 +1,138 @@
 """Live figures per run, from logs in which a later row may revise an earlier one.
 
-A streaming aggregate can't take a value back. So each batch is upserted into a table of current rows, and
-the figures of the runs that it touches are worked out again with the same operators as in a batch job.
+A streaming aggregate can't take a value back. So each batch is upserted into a table of current rows, the
+blocks that it touches are summarised again with the batch operators, and each touched run's figures are
+combined from those of its blocks. The work follows the batch, however large a run has grown.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evalframe.functions.numbers import finite
-from evalframe.operators import triage
-from evalframe.operators.comparison import run_verdicts
+from evalframe.functions.numbers import finite, weighted_mean
+from evalframe.operators import comparison, trainer_log, triage
 from evalframe.operators.reports import run_figures
 from evalframe.operators.scores import measured
-from evalframe.operators.trainer_log import tuning_progress
-from evalframe.settings import CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST, SCORE_KEY
+from evalframe.settings import CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST, STAGES
 from evalframe.sources.checkpoint_log import parse_lines
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
-from evalframe.streaming.live_table import PUBLISHED, LiveTable, of_runs_in
+from evalframe.streaming.live_table import PUBLISHED, LiveTable
+from evalframe.streaming.touched import Touched, block_of
 
 Operator = Callable[[DataFrame], DataFrame]
 
 
+class _Log(NamedTuple):
+    """Streaming rows. ``key`` starts with run and position; a key's row with the highest precedence counts."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    precedence: Column
+
+
 def _per_run(
-    rows: DataFrame,
+    log: _Log,
     store: Store,
-    key: Sequence[str],
-    precedence: Column,
     summarise: Operator,
+    combine: Operator,
     result_key: Sequence[str] = ("run_id",),
     present: Operator = lambda figures: figures,
 ) -> LiveTable:
-    current = KeyedTable(store / "current", rows.schema.toDDL(), key, precedence)
-    published = KeyedTable(store / PUBLISHED, summarise(current.read()).schema.toDDL(), result_key)
+    """``summarise`` gives figures per run from rows; ``combine`` merges several such figures of a run."""
+    position = log.key[1]
+
+    def summarise_blocks(rows: DataFrame) -> DataFrame:
+        as_runs = rows.withColumn("run_id", F.struct("run_id", block_of(position)))
+        return summarise(as_runs).withColumnRenamed("run_id", "unit").select("unit.*", "*").drop("unit")
+
+    current = KeyedTable(store / "current", log.rows.schema.toDDL(), log.key, log.precedence)
+    block_figures = summarise_blocks(current.read())
+    blocks = KeyedTable(store / "blocks", block_figures.schema.toDDL(), [*result_key, "block"])
+    published = KeyedTable(store / PUBLISHED, combine(block_figures).schema.toDDL(), result_key)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        touched = of_runs_in(current.upsert(batch, name))
-        published.upsert(summarise(current.read(touched)), name)
+        touched = Touched(current.upsert(batch, name), position)
+        blocks.upsert(summarise_blocks(current.read(touched.blocks)), name)
+        published.upsert(combine(blocks.read(touched.runs)), name)
 
-    return LiveTable(rows, store, apply_batch, lambda: present(published.read()))
+    return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()))
 
 
 def live_summary(lines: DataFrame, store: Store, threshold: float = PASS_THRESHOLD) -> LiveTable:
     """Each run's mean score and pass rate per metric, from a stream of checkpoint log lines."""
+
+    def summarise(cases: DataFrame) -> DataFrame:
+        return run_figures(cases.withColumn("failed", F.size("scores") == 0), threshold)
+
+    def combine(blocks: DataFrame) -> DataFrame:
+        means = [weighted_mean(name, "n").alias(name) for name in ("avg_score", "pass_rate")]
+        figures = F.when(F.col("n") > 0, F.struct("metric", "n", "avg_score", "pass_rate"))
+        # A run's metrics stay one row, so that a metric goes away with the last entry that had it.
+        return (
+            blocks.select("run_id", F.inline_outer("metrics"))
+            .groupBy("run_id", "metric")
+            .agg(F.sum("n").alias("n"), *means)
+            .groupBy("run_id")
+            .agg(F.sort_array(F.collect_list(figures)).alias("metrics"))
+        )
+
     entries = parse_lines(lines).where(F.col("idx").isNotNull()).select(*CASE_KEY, "line_id", "scores")
-    return _per_run(
-        entries,
-        store,
-        CASE_KEY,
-        precedence=F.bitwise_not("line_id"),
-        # A run's metrics are one row, so a metric goes away with the last entry that had it.
-        summarise=lambda cases: run_figures(cases.withColumn("failed", F.size("scores") == 0), threshold),
-        present=lambda runs: runs.select("run_id", F.inline("metrics")).select(
-            "run_id", "metric", "n", "avg_score", "pass_rate"
-        ),
-    )
+    log = _Log(entries, CASE_KEY, precedence=F.bitwise_not("line_id"))
+    return _per_run(log, store, summarise, combine, present=lambda runs: runs.select("run_id", F.inline("metrics")))
 
 
-def _scores(measurements: DataFrame) -> DataFrame:
-    return measurements.select(*SCORE_KEY, "score_id", finite("score").alias("score"))
+def _score_log(measurements: DataFrame) -> _Log:
+    key = [*CASE_KEY, "stage", "metric"]
+    return _Log(measurements.select(*key, "score_id", finite("score").alias("score")), key, F.col("score_id"))
 
 
 def live_cluster_counts(measurements: DataFrame, store: Store, threshold: float = PASS_THRESHOLD) -> LiveTable:
     """Each run's cases per failure cluster, from a stream of measurements."""
-    return _per_run(
-        _scores(measurements.where(measured(POST))),
-        store,
-        SCORE_KEY,
-        precedence=F.col("score_id"),
-        summarise=lambda scores: triage.cluster_counts(triage.with_cluster(triage.post_scores(scores), threshold)),
-        result_key=["run_id", "cluster"],
-    )
+    key = ["run_id", "cluster"]
+
+    def summarise(scores: DataFrame) -> DataFrame:
+        return triage.cluster_counts(triage.with_cluster(triage.post_scores(scores), threshold))
+
+    def combine(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy(*key).agg(F.sum("n_cases").alias("n_cases"))
+
+    return _per_run(_score_log(measurements.where(measured(POST))), store, summarise, combine, key)
 
 
 def live_verdicts(measurements: DataFrame, store: Store) -> LiveTable:
     """Each run's mean correctness at both stages and its verdict, from a stream of measurements."""
-    scores = _scores(measurements.where(measured(metric=CORRECTNESS)))
-    return _per_run(scores, store, SCORE_KEY, precedence=F.col("score_id"), summarise=run_verdicts)
+
+    def combine(blocks: DataFrame) -> DataFrame:
+        means = blocks.groupBy("run_id").agg(
+            *[F.sum(f"n_{stage}").alias(f"n_{stage}") for stage in STAGES],
+            *[weighted_mean(f"{stage}_avg", f"n_{stage}").alias(f"{stage}_avg") for stage in STAGES],
+        )
+        return comparison.run_verdicts(means)
+
+    log = _score_log(measurements.where(measured(metric=CORRECTNESS)))
+    return _per_run(log, store, comparison.mean_correctness, combine)
 
 
 def live_tuning_progress(log: DataFrame, store: Store) -> LiveTable:
     """Each run's last and best checkpoints so far, from a stream of trainer log rows."""
+
+    def combine(blocks: DataFrame) -> DataFrame:
+        own_best = F.when(F.col("best_step").isNotNull(), F.struct("best_eval_loss", "best_step", "block"))
+        since_best = F.expr("if(block = best.block, n_since_best, int(block > best.block) * n_checkpoints)")
+        return (
+            blocks.withColumn("best", F.min(own_best).over(Window.partitionBy("run_id")))
+            .groupBy("run_id")
+            .agg(
+                F.max("last_step").alias("last_step"),
+                F.max_by("diverged", "last_step").alias("diverged"),
+                F.min("best.best_step").alias("best_step"),
+                F.min("best.best_eval_loss").alias("best_eval_loss"),
+                F.sum(since_best).alias("n_since_best"),
+            )
+        )
+
     losses = log.where(F.col("eval_loss").isNotNull()).select("run_id", "step", "log_id", "eval_loss")
-    return _per_run(losses, store, ["run_id", "step"], precedence=F.col("log_id"), summarise=tuning_progress)
+    return _per_run(_Log(losses, ["run_id", "step"], F.col("log_id")), store, trainer_log.tuning_progress, combine)

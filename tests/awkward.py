@@ -190,7 +190,8 @@ class _Tables(random.Random):
                 form = self.choice(["score", "score", "verdicts", "verdicts", None, "other"])
                 judge, sent = self.choice(JUDGES + JUDGES[:1] * 4), at(self.choice(times))
                 response = (self.choice(REPLIES), self.choice([None, 0, 900, 1500]), self.choice(ERRORS))
-                rows.append((call**7, attempt, run_id, "base", idx, "Correctness", judge, sent, form, prompt, *response))
+                request = (run_id, "base", idx, "Correctness", judge, sent, form, prompt)
+                rows.append((call**7, attempt, *request, *response))
         return list({row[:2]: row for row in rows}.values())
 
     def logged_step(self, log_id: int) -> tuple:
@@ -208,12 +209,12 @@ class _Tables(random.Random):
         return (text_id, text_id % 9, self.choice([model] * 9 + ["no template"]), " Be brief.", question, text)
 
     def archive(self) -> list[tuple]:
+        def figures() -> dict:
+            mean, rate = self.choices([0, 0.1, 0.25, 0.55, 0.75, 1, -0.5, None, "0.5", True], k=2)
+            return dict(self.most([("avg_score", mean), ("pass_rate", rate), ("n", 3)]))
+
         def summary() -> dict:
-            values = [0, 0.1, 0.25, 0.55, 0.75, 1, -0.5, None, "0.5", True]
-            metrics = {
-                name: dict(self.most([("avg_score", self.choice(values)), ("pass_rate", self.choice(values)), ("n", 3)]))
-                for name in self.most([*ANSWER_METRICS, "a.b c"])
-            }
+            metrics = {name: figures() for name in self.most([*ANSWER_METRICS, "a.b c"])}
             listed = self.choice([metrics] * 8 + [{}, None, [1], {"Correctness": None}])
             return {"model": "turns", "n_samples": self.choice([3, "3"]), "threshold": 0.7, "metrics": listed}
 

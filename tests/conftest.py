@@ -19,7 +19,12 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    config = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
+    config = {
+        # Four threads, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[4,2]",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = local_session(4, config)
     session.sparkContext.setLogLevel("OFF")
     yield session

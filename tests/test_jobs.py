@@ -23,7 +23,7 @@ from evalframe.jobs import (
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import Reply, stand_ins
-from evalframe.operators.remote_judge import Pacing
+from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, RELEVANCY, Budget, EvalSettings
 from tests.support import assert_same_rows, at, frame, records, tuples
 
@@ -173,8 +173,8 @@ def test_post_eval_writes_its_reports_and_repeats_nothing(store, evaluator, tall
         {"archive_id": 2, "answers_state": "ok", "scores_state": "unreadable", "has_adapter": False}
     ]
     assert {row["cluster"]: row["n_cases"] for row in documents(store, "cluster_counts")} == {"A": 1, "B": 1, "C": 0}
-    shown = {name: [case["idx"] for case in documents(store, f"{name}_cases")] for name in ("inspected", "best", "worst")}
-    assert shown == {"inspected": [1], "best": [0], "worst": [1, 0]}
+    for table, wanted in {"inspected_cases": [1], "best_cases": [0], "worst_cases": [1, 0]}.items():
+        assert [case["idx"] for case in documents(store, table)] == wanted
     (report,) = documents(store, "delta_reports")
     assert report["verdict"] == "MODERATE IMPROVEMENT"
     assert report["metrics"][CORRECTNESS]["delta"]["relative_change_percent"] == 25.0
@@ -216,6 +216,13 @@ def test_the_three_stages_hand_over_through_files_only(store, evaluator, tally):
     assert_called_once_each(tally, 2 + 4)
 
 
+def test_the_later_stages_can_follow_a_baseline_eval(store, evaluator):
+    rows = qa_rows(golden_eval=[("Check pump", "oil pump", "context")], train=[("q", "oil")])
+    baseline_eval.run(runs(), rows, store / "baseline", evaluator)
+    result = three_stage.run(runs(), rows, store, evaluator, learn_common_words)
+    assert tuples(result, "metric", "base_avg", "post_avg") == [(RELEVANCY, 1.0, 1.0), (CORRECTNESS, 0.5, 1.0)]
+
+
 def test_resumed_scoring_keeps_finished_batches_and_can_start_afresh(store, evaluator, tally, stop_at_commit):
     answers = frame("baseline_answers", [(1, idx, idx, f"q{idx}", "pump", "pump") for idx in range(21)])
     lines = frame("checkpoint_lines", [(1, 1, '{"idx": 0, "scores": {"Correctness": 0}}'), (2, 1, '{"idx": 1, "s')])
@@ -256,8 +263,8 @@ def test_a_rerun_of_the_sweep_report_replaces_only_its_own_runs(store):
     def report(run_ids, score):
         baseline = frame("baseline_answers", [(run, 0, 0, "q", "a", "before") for run in run_ids])
         tuned = frame("tuned_answers", [(run, idx, "after", at(0)) for run in run_ids for idx in (0, 7, 7)])
-        scores = frame("metric_scores", [(idx, run, "post", idx, CORRECTNESS, score) for run in run_ids for idx in (0, 8)])
-        sweep_report.run(baseline, tuned, scores, store)
+        scores = [(idx, run, "post", idx, CORRECTNESS, score) for run in run_ids for idx in (0, 8)]
+        sweep_report.run(baseline, tuned, frame("metric_scores", scores), store)
 
     def read(table, *columns):
         return tuples(sweep_report.read_report(store, table), "run_id", *columns)
@@ -283,8 +290,9 @@ def test_live_eval_retries_within_the_budget_and_sends_nothing_again(store, tall
 
     rows = qa_rows(golden_eval=[("Check pump", "a", "c"), ("doomed", "a", "c"), ("long", "word " * 2000, "c")])
     limits = {"budget": Budget(calls=4, token_limit=2000, safety=1.0, reply_tokens=10), "pacing": Pacing(0.4, 2)}
+    loaders = (stand_ins.keyword_model, lambda name: endpoint)
     for _ in range(2):
-        result = live_eval.run(runs(), templates(), rows, store, stand_ins.keyword_model, lambda name: endpoint, **limits)
+        result = live_eval.run(runs(), templates(), rows, store, *loaders, **limits)
     assert tuples(result, "metric", "n", "avg_score") == [
         (RELEVANCY, 3, 0.5),
         ("ContextualRelevancyMetric", 3, 0.5),

@@ -1,4 +1,4 @@
-"""Wave plans and retries."""
+"""Rolling usage, wave plans and retries."""
 
 import collections
 import random
@@ -6,10 +6,29 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from evalframe.functions.calls import JSON_INSTRUCTION
+from evalframe.models import Reply
 from evalframe.operators import budget, retries
+from evalframe.operators.pacing import Pacing, paced_sender
 from evalframe.plans import equivalent_sql, judge_calls
 from evalframe.settings import Budget
-from tests.support import frame, records, run_sql, tuples
+from evalframe.sources.tables import read_table
+from tests.support import assert_matches_sql, at, frame, records, run_sql, tuples
+
+
+def test_usage_is_the_same_when_every_minute_counts_as_a_burst(spark, awkward_tables):
+    usage = budget.rolling_usage(read_table(spark, awkward_tables, "judge_calls"), burst_rows=0)
+    assert assert_matches_sql(usage, equivalent_sql("usage_60s"), awkward_tables)
+
+
+def test_a_limiter_that_books_twice_counts_each_reply_again():
+    common = {"attempt": 0, "judge": "j", "prompt": "12345678"}
+    log = [
+        {**common, "call_id": 1, "ts": at(0), "reply": "", "total_tokens": 50},
+        {**common, "call_id": 2, "ts": at(1)},
+    ]
+    usage = budget.rolling_usage(frame("judge_calls", log), book_twice=True)
+    assert tuples(usage, "calls_60s", "tokens_60s") == [(2, 1026 + 50), (3, 1026 + 50 + 1026)]
 
 
 def fewest_waves(costs, limits):
@@ -65,6 +84,19 @@ def test_every_logged_call_is_planned(spark, request, source):
     )
 
 
+def test_logged_calls_can_be_sent_to_a_judge_function_except_those_over_budget(store, tally):
+    def endpoint(request):
+        tally.add(request.text)
+        return Reply("free text", 12)
+
+    calls = frame("judge_calls", [{"call_id": size, "judge": "j", "prompt": "x" * size} for size in (1, 999)])
+    send = paced_sender(lambda name: endpoint, Budget(5, 100, 1.0, 10), Pacing(wave_seconds=0))
+    attempts = retries.send_in_rounds(calls.select("call_id", "judge", "prompt", "reply_schema"), send, store)
+    assert tally.events() == [f"x\n\n{JSON_INSTRUCTION}"]
+    assert tuples(attempts.where("error IS NULL"), "call_id", "reply", "total_tokens") == [(1, "free text", 12)]
+    assert tuples(retries.given_up(attempts), "call_id", "error") == [(999, "over the token budget")]
+
+
 def flaky_sender(sent):
     """Call n fails in its first n attempts."""
 

@@ -158,10 +158,8 @@ def test_passing_is_predicted_on_held_out_questions(spark, data_folder):
 
 
 def test_one_class_gives_even_odds(store):
-    answers = frame("question string, expected_answer string, generated_answer string, passed boolean", [
-        (None, None, None, True),
-        ("why", "the pump", "", True),
-    ])
+    schema = "question string, expected_answer string, generated_answer string, passed boolean"
+    answers = frame(schema, [(None, None, None, True), ("why", "the pump", "", True)])
     examples = pass_predictor.with_features(answers)
     pass_predictor.train(examples, store)
     assert tuples(pass_predictor.predict(examples, store), "probability") == [(0.5,), (0.5,)]

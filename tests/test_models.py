@@ -3,9 +3,11 @@
 import io
 import json
 import math
+import os
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from evalframe.models import Completion, Measurement, Prompt, Reply, Request
@@ -39,6 +41,22 @@ def test_equal_requests_are_answered_once_and_models_are_not_loaded_per_row(stor
     assert tally.events().count("load") <= 10
 
 
+def test_a_task_that_dies_midway_doubles_and_loses_no_answer(store, tally):
+    loaded = []
+
+    def load(name, adapter):
+        if loaded and TaskContext.get().attemptNumber() == 0:
+            tally.add("died")
+            os._exit(1)
+        loaded.append(name)
+        return lambda prompts: [Completion(name) for _ in prompts]
+
+    rows = [(idx, f"m{idx}", "p", "q") for idx in range(40)]
+    answers = generate(frame(PROMPTS, rows), load, store)
+    assert tuples(answers, "idx", "answer") == [row[:2] for row in rows]
+    assert tally.events()
+
+
 def test_a_model_that_drops_answers_fails_the_job(store):
     with pytest.raises(PythonException, match="shorter"):
         generate(frame(PROMPTS, [(0, "m", "p", "q")]), lambda name, adapter: lambda prompts: [], store)

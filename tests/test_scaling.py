@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from evalframe.operators import ordering
 from evalframe.operators.joins import join_groups
 from evalframe.plans import datasets, judge_calls, scores
+from tests.support import frame, tuples
 
 
 def plan_of(result):
@@ -46,6 +47,20 @@ def test_a_hot_run_is_split_when_rows_meet_their_runs_totals(crowded):
     assert largest_task_share(join_groups(crowded, totals, ["run_id"]).withColumn("task", task)) < 0.1
 
 
+def test_a_hot_run_is_split_in_a_chain_of_joins_on_the_same_key(crowded):
+    first, last = [crowded.groupBy("run_id").agg(end("id").alias(end.__name__)) for end in (F.min, F.max)]
+    for joined in (
+        join_groups(join_groups(crowded, first, ["run_id"]), last, ["run_id"]),
+        join_groups(crowded, join_groups(first, last, ["run_id"]), ["run_id"]),
+    ):
+        assert largest_task_share(joined.withColumn("task", F.spark_partition_id())) < 0.1
+
+
+def test_null_is_a_group_like_any_other():
+    rows, groups = frame("key int", [(None,), (0,), (1,)]), frame("key bigint, name string", [(None, "a"), (0, "b")])
+    assert tuples(join_groups(rows, groups, ["key"], "left")) == [(None, "a"), (0, "b"), (1, None)]
+
+
 @pytest.mark.parametrize("order", [lambda: ordering.by_id("id"), lambda: ordering.shuffled(42, "id")])
 def test_a_hot_run_is_numbered_by_many_tasks(crowded, order):
     numbered = ordering.number_rows(crowded, ["run_id"], order(), "position")

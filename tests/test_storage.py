@@ -58,8 +58,8 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
-def test_the_later_upsert_wins_across_compactions(store):
-    table = KeyedTable(store, "key int, value int", ["key"], compact_after=3)
+def test_the_later_upsert_wins_across_merges(store):
+    table = KeyedTable(store, "key int, value int", ["key"], merge_after=2)
     for number in range(7):
         table.upsert(frame("key int, value int", [(number, number), (-1, number)]), f"batch-{number}")
     table.upsert(frame("key int, value int", [(-1, 0)]), "batch-0")
