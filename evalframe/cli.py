@@ -1,4 +1,4 @@
-"""The command line: ``python -m evalframe <command>``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m evalframe <command>``, or ``evalframe/__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
@@ -27,8 +27,9 @@ from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
 from evalframe.settings import BATCH_ROWS, Budget, EvalSettings, ReportSettings
 from evalframe.sources.archives import read_archive_folders
+from evalframe.sources.checkpoint_log import read_log_files
 from evalframe.sources.store import Store
-from evalframe.sources.tables import read_tables
+from evalframe.sources.tables import read_table, read_tables
 
 
 def _function(purpose: str) -> dict:
@@ -43,6 +44,7 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name from the command 'list'"},
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--archives": {"required": True, "help": "folder with one subfolder of JSON files per archive"},
+    "--logs": {"help": "folder of <run_id>.jsonl checkpoint logs, in place of the table checkpoint_lines"},
     "--output": {"required": True, "help": "folder for the results; use the same one to resume"},
     "--model": _function("the model loader"),
     "--judge": _function("the judge loader"),
@@ -113,8 +115,9 @@ def _three_stage(spark: SparkSession, store: Store, args: Namespace) -> DataFram
 
 def _resume_scoring(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Finish interrupted baseline scoring."""
-    inputs = read_tables(spark, args.tables, "baseline_answers", "checkpoint_lines")
-    return resume_scoring.run(*inputs, store, args.judge, not args.afresh, args.threshold, args.batch_rows)
+    answers = read_table(spark, args.tables, "baseline_answers")
+    lines = read_log_files(spark, args.logs) if args.logs else read_table(spark, args.tables, "checkpoint_lines")
+    return resume_scoring.run(answers, lines, store, args.judge, not args.afresh, args.threshold, args.batch_rows)
 
 
 def _judge_log(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -150,7 +153,7 @@ _COMMANDS = {
     "adapter-training": (_adapter_training, ["--tables", "--seed"]),
     "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--system-prompt", *_REPORT]),
     "three-stage": (_three_stage, ["--tables", *_EVALUATOR, "--trainer", "--stages", *_SAMPLING]),
-    "resume-scoring": (_resume_scoring, ["--tables", "--judge", "--afresh", "--threshold", "--batch-rows"]),
+    "resume-scoring": (_resume_scoring, ["--tables", "--logs", "--judge", "--afresh", "--threshold", "--batch-rows"]),
     "judge-log": (_judge_log, ["--tables"]),
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),
     "archive-delta": (_archive_delta, ["--archives"]),

@@ -98,7 +98,8 @@ def _train(
     runs: DataFrame, qa_rows: DataFrame, segments: Store, load_base: BaseLoader, seed: int, segment_steps: int
 ) -> None:
     """Commit the segments that are still missing, one after the other."""
-    longest = runs.agg(F.max("total_steps")).first()[0] or 0
+    longest, digest = runs.selectExpr("coalesce(max(total_steps), 0)", "bit_xor(xxhash64(*))").first()
+    segments.pin(runs=digest, seed=seed)
     commits = segments.commits()
     done = int(commits[-1].name.removeprefix(_SEGMENT_PREFIX)) if commits else 0
     if done >= longest:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.jobs.evaluation import Evaluator, draw_questions, summarise_entries
+from evalframe.jobs.evaluation import Evaluator, draw_questions, pin_sampling, summarise_entries
 from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import for_each_run
@@ -36,7 +36,8 @@ def run_with_steps(
     runs: DataFrame, qa_rows: DataFrame, store: Store, answer: Step, judge: Step, settings: EvalSettings
 ) -> DataFrame:
     """``run`` with other ways to answer and to judge than those of an ``Evaluator``."""
-    questions = materialise(draw_questions(qa_rows, settings, store))
+    pin_sampling(store, settings)
+    questions = materialise(draw_questions(qa_rows, settings))
     profile = profile_fields(questions, ["dataset_id"], "idx")
     datasets = profile.selectExpr(
         "dataset_id", "usable", "columns_found", "n_rows AS n_samples", "has_context AS uses_context"
@@ -44,8 +45,15 @@ def run_with_steps(
     runs = join_groups(runs, datasets, ["dataset_id"], "left")
     cases = materialise(
         for_each_run(apply_fields(questions, profile, ["dataset_id"]), runs).select(
-            *[*CASE_KEY, "row_id", "question", "expected_answer", "context", "uses_context"],
-            *["model", "judge", "system_prompt"],
+            *CASE_KEY,
+            "row_id",
+            "question",
+            "expected_answer",
+            "context",
+            "uses_context",
+            "model",
+            "judge",
+            "system_prompt",
         )
     )
     quarantined = cases.where(F.col("question").isNull())

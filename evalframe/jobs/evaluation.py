@@ -1,6 +1,5 @@
 """The steps that the evaluation jobs have in common."""
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,14 +40,13 @@ class Evaluator:
         return entries.drop("measurements")
 
 
-def draw_questions(qa_rows: DataFrame, settings: EvalSettings, store: Store) -> DataFrame:
-    """Sample each dataset's cases. Stored scores go by ``idx``, so a store accepts one way of sampling."""
-    sampling = repr((settings.split, settings.sample_size, settings.seed))
-    fingerprint, pinned = hashlib.sha256(sampling.encode()).hexdigest()[:16], store / "sampling"
-    if not pinned.commits():
-        pinned.mark(fingerprint)
-    elif fingerprint not in pinned:
-        raise ValueError(f"{store.path} holds cases of another split, sample size or seed; use a new folder")
+def pin_sampling(store: Store, settings: EvalSettings) -> None:
+    """Stored scores go by ``idx``, so a store accepts only one way of drawing the cases."""
+    store.pin(split=settings.split, sample_size=settings.sample_size, seed=settings.seed)
+
+
+def draw_questions(qa_rows: DataFrame, settings: EvalSettings) -> DataFrame:
+    """Sample and number each dataset's cases. All runs on a dataset share them."""
     return sample_exact(qa_rows.where(F.col("split") == settings.split), settings.sample_size, settings.seed)
 
 
@@ -74,7 +72,10 @@ def evaluate_tuned(
     answers = evaluator.answer(cases, store)
     entries = evaluator.judge(answers, store)
     side_by_side = answers.join(entries.drop("question"), CASE_KEY).select(
-        *[*CASE_KEY, "question", "expected_answer", "baseline_answer"],
+        *CASE_KEY,
+        "question",
+        "expected_answer",
+        "baseline_answer",
         F.col("answer").alias("finetuned_answer"),
         "context",
         F.try_element_at("scores", F.lit(RELEVANCY)).alias("relevancy"),

@@ -31,7 +31,11 @@ def run(calls: DataFrame, store: Store) -> DataFrame:
         free_text = F.when(F.col("reason").isNull() & F.col("verdicts").isNull(), F.col("reply"))
         valid = logged.where(F.col("status") == VALID).withColumn("text", free_text)
         rejected = logged.where((F.col("status") != VALID) & F.col("reply").isNotNull()).select(
-            *[*ATTEMPT_KEY, *SCORE_KEY, "judge", "reply_schema", "reply"],
+            *ATTEMPT_KEY,
+            *SCORE_KEY,
+            "judge",
+            "reply_schema",
+            "reply",
             bracket_span("reply").alias("payload"),
             F.col("status").alias("reason"),
         )

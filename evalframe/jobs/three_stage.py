@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty
-from evalframe.jobs.evaluation import Evaluator, draw_questions, evaluate_tuned, summarise_entries
+from evalframe.jobs.evaluation import Evaluator, draw_questions, evaluate_tuned, pin_sampling, summarise_entries
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
@@ -63,6 +63,8 @@ def run(
     """
     if not stages or not set(stages) <= set(STAGES):
         raise ValueError(f"choose one or more of the stages {STAGES}, not {stages!r}")
+    if "baseline" in stages:
+        pin_sampling(store / "baseline", settings)
     work = {
         "baseline": lambda: _baseline(runs, qa_rows, store / "baseline", evaluator, settings),
         "tuning": lambda: _tuning(runs, qa_rows, store / "tuning", trainer),
@@ -85,7 +87,7 @@ def _handed_over(store: Store, stage: str, table: str) -> DataFrame:
 def _baseline(
     runs: DataFrame, qa_rows: DataFrame, store: Store, evaluator: Evaluator, settings: EvalSettings
 ) -> None:
-    questions = draw_questions(qa_rows, settings, store).select(
+    questions = draw_questions(qa_rows, settings).select(
         "dataset_id",
         "idx",
         or_empty("question").alias("question"),

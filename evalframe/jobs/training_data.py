@@ -30,7 +30,9 @@ def run(runs: DataFrame, templates: DataFrame, qa_rows: DataFrame, store: Store,
         "run_id",
         "user_marker AS instruction_marker",
         "model_marker AS response_marker",
-        *["n_train", "total_steps", "warmup_steps"],
+        "n_train",
+        "total_steps",
+        "warmup_steps",
     )
     reports = {
         "run_plans": plans,

@@ -4,6 +4,10 @@ The model is ``score = mean + skill(run) + ease(question)``, fitted by least squ
 penalty on every skill and ease. For given skills the best eases have a closed form, which leaves one
 linear equation per run. Conjugate gradients solve these with joins and aggregations; both runs and
 questions stay in tables, and only a few sums per step leave the cluster.
+
+What makes the system hard is that runs with the same questions can all trade skill against ease. The
+preconditioner moves such a cohort as one, exactly so if its runs share all their questions, which brings
+the number of steps down to a handful.
 """
 
 from typing import NamedTuple
@@ -26,7 +30,9 @@ def fit_skills(observations: DataFrame, tolerance: float = 5e-4, max_steps: int
     mean = observations.agg(F.avg("score")).first()[0]
     centred = observations.withColumn("excess", F.col("score") - F.lit(mean).cast("double"))
     questions = centred.groupBy("row_id").agg(
-        (1 / (F.count("*") + 1)).alias("weight"), F.sum("excess").alias("question_excess")
+        (1 / (F.count("*") + 1)).alias("weight"),
+        F.sum("excess").alias("question_excess"),
+        F.min("run_id").alias("first_run"),
     )
     runs = (
         join_groups(centred, questions, ["row_id"])
@@ -35,7 +41,7 @@ def fit_skills(observations: DataFrame, tolerance: float = 5e-4, max_steps: int
             F.count("*").alias("n"),
             F.avg("score").alias("avg_score"),
             F.expr("sum(excess - weight * question_excess) AS residual"),
-            F.expr("count(*) + 1 - sum(weight) AS diagonal"),
+            F.min("first_run").alias("cohort"),
             F.expr("1 + sum(weight) AS row_sum"),
             F.lit(0.0).alias("skill"),
         )
@@ -62,7 +68,7 @@ def _solve(observations: DataFrame, runs: DataFrame, tolerance: float, max_steps
     for _ in range(max_steps):
         sums = Observation()
         state = materialise(
-            _with_image(observations, state.withColumn("guess", F.expr("residual / diagonal"))).observe(
+            _with_image(observations, _with_guess(state)).observe(
                 sums,
                 F.expr("sum(residual * guess) AS norm"),
                 F.expr("sum(image * guess) AS curvature"),
@@ -88,6 +94,13 @@ def _solve(observations: DataFrame, runs: DataFrame, tolerance: float, max_steps
     raise RuntimeError(f"the skills are not within {tolerance} after {max_steps} steps")
 
 
+def _with_guess(runs: DataFrame) -> DataFrame:
+    """Add ``guess``: the correction that would remove the residual if each cohort shared all questions."""
+    cohorts = runs.groupBy("cohort").agg(F.expr("sum(residual) * (1 / sum(row_sum) - 1 / sum(n + 1)) AS shift"))
+    shifted = join_groups(runs, cohorts, ["cohort"])
+    return shifted.withColumn("guess", F.expr("residual / (n + 1) + shift")).drop("shift")
+
+
 def _with_image(observations: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``image``: the system's matrix times ``guess``, by way of the questions and back."""
     absorbed = (

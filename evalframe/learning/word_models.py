@@ -75,7 +75,10 @@ def fit_word_frequencies(qa_rows: DataFrame, rows_per_step: int = 16, seed: int
         join_groups(totals_before(increments, ["dataset_id"], in_order, weights), sizes, ["dataset_id"])
         .withColumn("train_words", F.expr("occurrences + new_occurrences"))
         .selectExpr(
-            *["dataset_id", "step", "train_words", "vocabulary_size"],
+            "dataset_id",
+            "step",
+            "train_words",
+            "vocabulary_size",
             "ln(train_words + vocabulary_size) - (evidence + new_evidence) / n_validation AS eval_loss",
         )
     )

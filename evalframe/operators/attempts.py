@@ -59,7 +59,10 @@ def charged_tokens(log: DataFrame, budget: Budget = Budget()) -> DataFrame:
     replied = F.col("replied")
     attempts = distinct_attempts(
         log,
-        *["run_id", "stage", "judge", "total_tokens"],
+        "run_id",
+        "stage",
+        "judge",
+        "total_tokens",
         F.col("reply").isNotNull().alias("replied"),
         request_estimate(budget).alias("estimate"),
     )

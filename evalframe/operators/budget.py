@@ -119,9 +119,10 @@ def assign_waves(calls: DataFrame, group: Sequence[str], order: Order, budget: B
         .withColumn("cuts", _greedy_cuts(F.col("calls.estimated_tokens"), budget))
         .withColumn("n_waves", F.size("cuts") - 1)
     )
+    offsets = totals_before(chunks.drop("calls", "cuts"), group, by_position("chunk"), {"first_wave": F.col("n_waves")})
     waves = "transform(sequence(1, n_waves), w -> slice(calls, cuts[w - 1] + 1, cuts[w] - cuts[w - 1]))"
     return (
-        totals_before(chunks, group, by_position("chunk"), {"first_wave": F.col("n_waves")})
+        chunks.join(offsets.drop("n_waves"), [*group, "chunk"])
         .selectExpr(*group, "first_wave", f"posexplode({waves}) AS (wave_no, members)")
         .selectExpr(*group, "first_wave + wave_no AS wave", "inline(members)")
         .select(*calls.columns, "wave")

@@ -61,8 +61,7 @@ def paced_sender(
             )
         waves = assign_waves(sizes.where("NOT over_budget"), ["judge"], shuffled(attempt, *key), budget)
         parts = waves.select(*key, "wave", divide_down("wave", pacing.waves_per_commit).alias("part"))
-        planned = requests.select(*identity, "request_text").join(parts, list(key))
-        staged = materialise(planned.repartition("part", "judge"), "part")
+        staged = materialise(requests.select(*identity, "request_text").join(parts, list(key)), "part")
         schema = f"{calls.select(*identity).schema.toDDL()}, {RESPONSE_SCHEMA}"
         rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
         for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):

@@ -32,22 +32,12 @@ def scored_questions(cases: DataFrame, measurements: DataFrame, stage: str) -> D
 def leaderboard(runs: DataFrame, measurements: DataFrame, trainer_log: DataFrame) -> DataFrame:
     """Rank the runs that share a dataset and a judge, and so are comparable, by tuned correctness."""
     scored = mean_correctness(measurements).where("n_post > 0")
-    board = materialise(
-        runs.join(scored, "run_id")
-        .join(best_losses(trainer_log), "run_id", "left")
-        .select(
-            *["run_id", "dataset_id", "judge", "model", "n_post", "post_avg"],
-            change("base_avg", "post_avg").alias("gain"),
-            "best_eval_loss",
-            # Rounded, so that the order in which scores were summed can't decide a tie.
-            (-round_exact("post_avg", 9)).alias("rank_by"),
-        )
-    )
-    ranked = number_rows(board, ["dataset_id", "judge"], by_score(F.col("rank_by"), "run_id"), "ahead")
-    return ranked.selectExpr(
-        *["run_id", "dataset_id", "judge", "model"],
-        "ahead + 1 AS place",
-        *["n_post", "post_avg", "gain", "best_eval_loss"],
+    # Rounded, so that the order in which scores were summed can't decide a tie.
+    figures = {"gain": change("base_avg", "post_avg"), "rank_by": -round_exact("post_avg", 9)}
+    board = runs.select("run_id", "dataset_id", "judge", "model").join(scored.withColumns(figures), "run_id")
+    ranked = number_rows(materialise(board), ["dataset_id", "judge"], by_score(F.col("rank_by"), "run_id"), "ahead")
+    return ranked.join(best_losses(trainer_log), "run_id", "left").selectExpr(
+        "run_id", "dataset_id", "judge", "model", "ahead + 1 AS place", "n_post", "post_avg", "gain", "best_eval_loss"
     )
 
 

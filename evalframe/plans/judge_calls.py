@@ -40,7 +40,9 @@ def validate_json(spark: SparkSession, tables: str, output: str | None = None) -
     checkable = attempts.distinct_attempts(replies.checkable_replies(_log(spark, tables)), "reply_schema", "reply")
     rejected = F.col("status") != replies.VALID
     routed = replies.validate_replies(checkable).select(
-        *[*ATTEMPT_KEY, "status", *replies.TYPED_VALUES],
+        *ATTEMPT_KEY,
+        "status",
+        *replies.TYPED_VALUES,
         F.when(rejected, F.col("reply")).alias("reply"),
         F.when(rejected, "quarantine").otherwise("valid").alias("route"),
     )

@@ -97,7 +97,15 @@ def summary_metrics(documents: DataFrame) -> DataFrame:
         strict_json.members(member("document", "metrics")).alias("metrics"),
     )
     return summaries.select("*", F.explode("metrics").alias("metric", "figures")).select(
-        *["archive_id", "stage", "metric", "model", "dataset", "judge", "n_samples", "n_failed", "threshold"],
+        "archive_id",
+        "stage",
+        "metric",
+        "model",
+        "dataset",
+        "judge",
+        "n_samples",
+        "n_failed",
+        "threshold",
         as_number(member("figures", "avg_score")).alias("avg_score"),
         as_number(member("figures", "pass_rate")).alias("pass_rate"),
         as_number(member("figures", "n"), "bigint").alias("n"),

@@ -23,6 +23,9 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    if partition_by:
+        # Otherwise every task would write a small file into every partition.
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -10,6 +10,7 @@ is overwritten or deleted: a job that stops midway leaves the earlier state as i
 too. A folder takes one writer at a time.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -104,6 +105,15 @@ class Store:
         with self.commit(name) as commit:
             return commit
 
+    def pin(self, **settings: object) -> None:
+        """Tie the store to the settings that its content depends on, so that it isn't resumed with others."""
+        fingerprint = hashlib.sha256(repr(sorted(settings.items())).encode()).hexdigest()[:16]
+        pinned = self / "settings"
+        if not pinned.commits():
+            pinned.mark(fingerprint)
+        elif fingerprint not in pinned:
+            raise ValueError(f"{self.path} was begun with other values of {', '.join(settings)}; use a new folder")
+
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Commit independent tables together and return them as they are read back."""
         with self.commit() as commit:

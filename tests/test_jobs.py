@@ -140,6 +140,8 @@ def test_adapter_training_lowers_the_validation_loss_and_resumes_exactly(store,
     assert len((store / "stopped/segments").commits()) == 3
     weights = [(store / name).latest().read("adapters").first().weights for name in ("whole", "stopped")]
     np.testing.assert_allclose(*weights, atol=1e-12)
+    with pytest.raises(ValueError, match="runs"):
+        adapter_training.run(runs({"epochs": 2}), *arguments[1:])
 
 
 def test_without_validation_rows_the_last_adapter_is_exported(store):

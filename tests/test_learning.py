@@ -142,8 +142,13 @@ def test_few_distinct_prompts_are_counted_exactly(spark, request, source):
 
 def test_many_distinct_prompts_are_estimated_closely_in_any_order(spark):
     log = spark.range(300_000).selectExpr(
-        *["id AS call_id", "0 AS attempt", "'j' AS judge", "'base' AS stage"],
-        *["string(id % 100000) AS prompt", "id div 100 AS run_id", "id % 50 AS idx"],
+        "id AS call_id",
+        "0 AS attempt",
+        "'j' AS judge",
+        "'base' AS stage",
+        "string(id % 100000) AS prompt",
+        "id div 100 AS run_id",
+        "id % 50 AS idx",
     )
     (estimate,) = tuples(distinct_prompts(log))
     assert estimate[2:] == (300_000, pytest.approx(100_000, rel=0.03), pytest.approx(150_000, rel=0.03))

@@ -1,12 +1,15 @@
 """Every query that SQL can state returns what that statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
+import pyarrow.parquet as pq
 import pytest
 
 from evalframe.plans import equivalent_sql
 from evalframe.plans.catalog import QUERIES
-from tests.support import assert_matches_sql
+from evalframe.sources.tables import SCHEMAS
+from tests.support import arrow_table, assert_matches_sql
 
 STATED = sorted(
     path.name.removesuffix(".sql")
@@ -15,9 +18,30 @@ STATED = sorted(
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables):
+    """The selected comparisons, running a few at a time and each in a session of its own."""
+    tables = {"sample": sample_tables, "awkward": awkward_tables}
+
+    def compare(source, name):
+        result = QUERIES[name](spark.newSession(), tables[source])
+        return assert_matches_sql(result, equivalent_sql(name), tables[source])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["source"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("source", ["sample_tables", "awkward_tables"])
-def test_query_matches_its_sql(spark, request, source, name):
-    tables = request.getfixturevalue(source)
-    n_rows = assert_matches_sql(QUERIES[name](spark, tables), equivalent_sql(name), tables)
-    assert n_rows or source == "sample_tables", "the awkward tables should give every query some rows"
+@pytest.mark.parametrize("source", ["sample", "awkward"])
+def test_query_matches_its_sql(comparisons, source, name):
+    n_rows = comparisons[source, name].result()
+    assert n_rows or source == "sample", "the awkward tables should give every query some rows"
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+def test_the_other_queries_give_no_rows_for_empty_tables(spark, tmp_path, name):
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(table, []), tmp_path / f"{table}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()
