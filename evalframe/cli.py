@@ -32,8 +32,15 @@ from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
 
+def _imported(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _function(purpose: str) -> dict:
-    return {"type": pkgutil.resolve_name, "required": True, "metavar": "MODULE:NAME", "help": purpose}
+    return {"type": _imported, "required": True, "metavar": "MODULE:NAME", "help": purpose}
 
 
 def _setting(default: object, purpose: str) -> dict:
@@ -176,10 +183,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:26} {inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:26} {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
         return
     logging.basicConfig()
     logging.getLogger("evalframe").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    args.handler(spark, Store(spark, args.output), args).show()
+    args.handler(spark, Store(spark, args.output), args).show(truncate=40)

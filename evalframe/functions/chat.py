@@ -43,6 +43,11 @@ def inference_prompt() -> Column:
     return F.concat("user_marker", user_content(), "end_marker", "model_marker")
 
 
+def training_text() -> Column:
+    """The inference prompt with its model turn filled in and closed: ``training_messages``, rendered."""
+    return F.concat(inference_prompt(), strip("answer"), "end_marker")
+
+
 def message(role: Column | str, content: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), content.alias("content"))
 

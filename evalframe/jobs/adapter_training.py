@@ -131,7 +131,7 @@ def _with_tokens(rows: DataFrame, runs: DataFrame) -> DataFrame:
         hashed = F.transform(words(span), lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
         return F.array_prepend(hashed, _TURN_START)
 
-    texts = for_each_run(spread(rows, "row_id"), runs).withColumn("text", chat.render(chat.training_messages()))
+    texts = for_each_run(spread(rows, "row_id"), runs).withColumn("text", chat.training_text())
     spans = response_parts("text", F.col("user_marker"), F.col("model_marker"))["span_text"]
     return texts.withColumn("tokens", F.flatten(F.transform(spans, tokens_of)))
 

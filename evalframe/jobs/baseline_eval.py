@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.jobs.evaluation import Evaluator, draw_questions, pin_sampling, summarise_entries
+from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, pin_sampling, summarise_entries
 from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import for_each_run
@@ -63,9 +63,7 @@ def run_with_steps(
     )
     evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "system_prompt", "n_samples")
     tables = {
-        "answers": answers.selectExpr(
-            *CASE_KEY, "row_id", "question", "expected_answer", "answer AS generated_answer", "context"
-        ),
+        "answers": baseline_answer_set(answers),
         "summaries": summarise_entries(evaluated, entries, settings.threshold),
         "case_scores": entries.orderBy(*CASE_KEY),
         "quarantined_cases": quarantined.select(*CASE_KEY, "row_id", F.lit("no_question").alias("reason")),

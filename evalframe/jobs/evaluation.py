@@ -18,6 +18,10 @@ from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, RELEVANCY, Eva
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
+# The subfolders of a job's store that hold what the model and the judge have returned.
+ANSWER_LOG = "answer_log"
+CHECKPOINT_LOG = "checkpoint_log"
+
 
 @dataclass(frozen=True)
 class Evaluator:
@@ -30,13 +34,13 @@ class Evaluator:
     def answer(self, cases: DataFrame, store: Store) -> DataFrame:
         """Add the model's ``answer``. It gets system text and question as one message without markers."""
         prompts = cases.withColumn("prompt", chat.user_content())
-        answers = generate(prompts, self.load_model, store / "answer_log", self.batch_rows)
+        answers = generate(prompts, self.load_model, store / ANSWER_LOG, self.batch_rows)
         return materialise(answers.select(*cases.columns, "answer"))
 
     def judge(self, answers: DataFrame, store: Store) -> DataFrame:
         """One checkpoint entry per answered case."""
         test_cases = to_test_cases(answers, "answer")
-        entries = judge_cases(test_cases, self.load_judge, store / "checkpoint_log", self.batch_rows)
+        entries = judge_cases(test_cases, self.load_judge, store / CHECKPOINT_LOG, self.batch_rows)
         return entries.drop("measurements")
 
 
@@ -50,6 +54,13 @@ def draw_questions(qa_rows: DataFrame, settings: EvalSettings) -> DataFrame:
     return sample_exact(qa_rows.where(F.col("split") == settings.split), settings.sample_size, settings.seed)
 
 
+def baseline_answer_set(answers: DataFrame) -> DataFrame:
+    """The untuned model's answers, with the columns that are handed on."""
+    return answers.selectExpr(
+        *CASE_KEY, "row_id", "question", "expected_answer", "answer AS generated_answer", "context"
+    )
+
+
 def summarise_entries(runs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """A summary document per run from its checkpoint entries. A case without any score has failed."""
     results = entries.select("run_id", listed_scores().alias("scores"), (F.size("scores") == 0).alias("failed"))

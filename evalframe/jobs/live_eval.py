@@ -18,6 +18,7 @@ from evalframe.functions import chat
 from evalframe.functions.grading import score_list
 from evalframe.functions.text import preview
 from evalframe.jobs import baseline_eval
+from evalframe.jobs.evaluation import ANSWER_LOG
 from evalframe.models import EndpointLoader, ModelLoader
 from evalframe.operators.budget import prepare_requests
 from evalframe.operators.cases import to_test_cases
@@ -47,7 +48,7 @@ def run(
 
     def answer(cases: DataFrame, store: Store) -> DataFrame:
         prompts = with_template(cases, templates).withColumn("prompt", chat.inference_prompt())
-        return materialise(generate(prompts, load_model, store / "answer_log").select(*cases.columns, "answer"))
+        return materialise(generate(prompts, load_model, store / ANSWER_LOG).select(*cases.columns, "answer"))
 
     def judge(answers: DataFrame, store: Store) -> DataFrame:
         calls = prepare_requests(judge_prompts(to_test_cases(answers, "answer"), rubrics), budget)

@@ -18,13 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty
-from evalframe.jobs.evaluation import Evaluator, draw_questions, evaluate_tuned, pin_sampling, summarise_entries
+from evalframe.jobs.evaluation import (
+    CHECKPOINT_LOG,
+    Evaluator,
+    baseline_answer_set,
+    draw_questions,
+    evaluate_tuned,
+    pin_sampling,
+    summarise_entries,
+)
 from evalframe.operators.joins import join_groups
+from evalframe.operators.judging import JUDGED_SCHEMA, as_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
-from evalframe.settings import CASE_KEY, TRAIN, EvalSettings, ReportSettings
+from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
+from evalframe.sources.tables import SCHEMAS
 
 STAGES = ("baseline", "tuning", "post")
 
@@ -33,10 +43,8 @@ STAGES = ("baseline", "tuning", "post")
 Trainer = Callable[[DataFrame, DataFrame], DataFrame]
 
 _SCHEMAS = {
-    "answers": (
-        "run_id bigint, idx bigint, question string, expected_answer string, generated_answer string, "
-        "context string"
-    ),
+    "answers": SCHEMAS["baseline_answers"],
+    "tuned_answers": "run_id bigint, idx bigint, finetuned_answer string",
     "summaries": (
         "run_id bigint, model string, judge string, system_prompt string, n_samples bigint, "
         "metrics map<string,struct<avg_score:double,pass_rate:double,n:bigint>>"
@@ -77,6 +85,23 @@ def run(
     return _handed_over(store, chosen[-1], _RESULTS[chosen[-1]])
 
 
+def recorded_tables(store: Store) -> dict[str, DataFrame]:
+    """What the finished stages recorded, as ``baseline_answers``, ``tuned_answers`` and ``metric_scores``.
+
+    These are the inputs of the sweep report and of the comparisons within and across runs.
+    """
+    tuned = _handed_over(store, "post", "tuned_answers")
+    before, after = [
+        as_metric_scores((store / folder / CHECKPOINT_LOG).read_log("results", JUDGED_SCHEMA, "json"), stage)
+        for folder, stage in (("baseline", BASE), ("post", POST))
+    ]
+    return {
+        "baseline_answers": _handed_over(store, "baseline", "answers"),
+        "tuned_answers": tuned,
+        "metric_scores": before.union(after),
+    }
+
+
 def _handed_over(store: Store, stage: str, table: str) -> DataFrame:
     commits = (store / stage).commits()
     if not commits or table not in commits[-1].tables():
@@ -90,6 +115,7 @@ def _baseline(
     questions = draw_questions(qa_rows, settings).select(
         "dataset_id",
         "idx",
+        "row_id",
         or_empty("question").alias("question"),
         F.col("answer").alias("expected_answer"),
         or_empty("context").alias("context"),
@@ -98,9 +124,7 @@ def _baseline(
     answers = evaluator.answer(materialise(for_each_run(questions, runs)), store)
     entries = evaluator.judge(answers, store)
     tables = {
-        "answers": answers.selectExpr(
-            *CASE_KEY, "question", "expected_answer", "answer AS generated_answer", "context"
-        ),
+        "answers": baseline_answer_set(answers),
         "summaries": summarise_entries(with_sample_count(runs, answers), entries, settings.threshold),
     }
     store.write_all(tables, "json")

@@ -12,21 +12,25 @@ The store gets these Parquet tables:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.functions import chat
 from evalframe.operators import prompts
 from evalframe.operators.schedule import plan_steps
 from evalframe.settings import SEED, SPLIT_KEY
-from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 
 def run(runs: DataFrame, templates: DataFrame, qa_rows: DataFrame, store: Store, seed: int = SEED) -> DataFrame:
     """Run the job; returns the texts as they are read back."""
     rows = qa_rows.where(F.col("split").isin(*prompts.TUNING_SPLITS))
-    texts = prompts.render_texts(materialise(prompts.in_tuning_order(rows, seed)), runs, templates)
-    in_order = texts.repartitionByRange("run_id", "row_position").sortWithinPartitions(
-        "split", "run_id", "row_position"
+    formats = prompts.with_template(runs, templates)
+    texts = (
+        prompts.for_each_run(prompts.in_tuning_order(rows, seed), formats)
+        # Rendering comes after the shuffle, since finding the ranges runs the step before it twice.
+        .repartitionByRange("run_id", "row_position")
+        .select("run_id", "row_id", "split", "row_position", chat.training_text().alias("text"))
+        .sortWithinPartitions("split", "run_id", "row_position")
     )
-    plans = plan_steps(prompts.with_template(runs, templates), rows).selectExpr(
+    plans = plan_steps(formats, rows).selectExpr(
         "run_id",
         "user_marker AS instruction_marker",
         "model_marker AS response_marker",
@@ -42,5 +46,4 @@ def run(runs: DataFrame, templates: DataFrame, qa_rows: DataFrame, store: Store,
     }
     with store.commit() as commit:
         commit.write_all(reports)
-        written = commit.write("texts", in_order, partition_by=["split"])
-    return written.select("run_id", "row_id", "split", "row_position", "text")
+        return commit.write("texts", texts, partition_by=["split"]).select(*texts.columns)

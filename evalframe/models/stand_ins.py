@@ -3,6 +3,7 @@
 They work on word overlap. Their scores exercise a job; they say nothing about any real model.
 """
 
+import functools
 import json
 import re
 from collections.abc import Mapping, Sequence
@@ -30,8 +31,8 @@ _COMPARED_FIELDS = {
 }
 
 
-def _words(value: str | list[str] | None) -> list[str]:
-    return _WORD.findall("\n".join(value) if isinstance(value, list) else value or "")
+def _words(text: str | None) -> list[str]:
+    return _WORD.findall(text or "")
 
 
 def mirror_model(name: str, adapter: str | None) -> Model:
@@ -72,12 +73,20 @@ def precision_judge(name: str | None) -> Judge:
 
 
 def _overlap_judge(compared_fields: Mapping[str, tuple[str, str]]) -> Judge:
+    @functools.lru_cache(maxsize=len(JudgedCase._fields))
+    def distinct_words(text: str) -> frozenset[str]:
+        return frozenset(_words(text))
+
+    def words_of(case: JudgedCase, field: str) -> frozenset[str]:
+        value = getattr(case, field)
+        return distinct_words(value if isinstance(value, str) else "\n".join(value or []))
+
     def measure(metric: str, case: JudgedCase) -> Measurement:
         sought_field, searched_field = compared_fields[metric]
-        sought = set(_words(getattr(case, sought_field)))
+        sought = words_of(case, sought_field)
         if not sought:
             raise ValueError(f"{sought_field} has no words")
-        found = len(sought.intersection(_words(getattr(case, searched_field))))
+        found = len(sought & words_of(case, searched_field))
         return Measurement(found / len(sought), f"{found} of {len(sought)} words")
 
     return measure

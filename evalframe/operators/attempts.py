@@ -1,12 +1,11 @@
 """Account for the attempts in a judge's call log. The log may hold a row many times; it counts once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.functions import ColumnOrName
 from evalframe.functions.calls import attempt_kind, call_outcome, failure_outcome, request_estimate, wait_seconds
 from evalframe.functions.text import preview
-from evalframe.operators.joins import join_groups
 from evalframe.operators.replies import VALID
 from evalframe.settings import ATTEMPT_KEY, Budget
 
@@ -30,9 +29,10 @@ def first_attempts(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def classify_attempts(log: DataFrame) -> DataFrame:
     """Each attempt's kind under the retry rules, the wait that it causes and how its call stands."""
     attempts = distinct_attempts(log, attempt_kind().alias("kind"))
-    outcome = call_outcome(F.max_by("kind", "attempt"), F.max("attempt"))
-    calls = attempts.groupBy("call_id").agg(outcome.alias("call_outcome"))
-    return join_groups(attempts.withColumn("wait_seconds", wait_seconds("kind")), calls, ["call_id"])
+    # With the copies gone, a call has only as many rows as the retry rules allow attempts.
+    call = Window.partitionBy("call_id")
+    outcome = F.max_by(call_outcome("kind", "attempt"), "attempt").over(call)
+    return attempts.withColumns({"wait_seconds": wait_seconds("kind"), "call_outcome": outcome})
 
 
 def call_results(checked: DataFrame) -> DataFrame:

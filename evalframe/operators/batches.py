@@ -15,11 +15,12 @@ _ROWS_PER_TASK = 10_000
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by key into a fixed number of tasks, for rows that cost far more time than their size says.
 
-    Left to itself, Spark would merge partitions by their bytes.
+    Left to itself, Spark would merge partitions by their bytes. It would also drop this shuffle after an
+    earlier one on the same key, which going by the key's hash prevents.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+    return rows.repartition(tasks, F.xxhash64(*key))
 
 
 def split_batches(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.functions.text import PREVIEW_LENGTH, preview
+from evalframe.functions.text import preview
 from evalframe.models import Judge, JudgedCase, JudgeLoader
 from evalframe.operators.batches import process_once
 from evalframe.settings import BATCH_ROWS, CASE_KEY
@@ -32,20 +32,17 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge_for = functools.cache(load_judge)
         for batch in batches:
-            results = []
-            for row in batch.select(["judge", "metrics", "case"]).to_pylist():
-                judge, case = judge_for(row["judge"]), JudgedCase(**row["case"])
-                results.append([_try_metric(judge, metric, case) for metric in row["metrics"]])
+            columns = batch.select(["judge", "metrics", *JudgedCase._fields]).to_pydict()
+            cases = map(JudgedCase, *[columns[name] for name in JudgedCase._fields])
+            results = [
+                [_try_metric(judge_for(judge), metric, case) for metric in metrics]
+                for judge, metrics, case in zip(columns["judge"], columns["metrics"], cases)
+            ]
             measurements = pa.array(results, _MEASUREMENTS_ARROW_TYPE)
             yield batch.select([*CASE_KEY, "question"]).append_column("measurements", measurements)
 
-    measured = test_cases.select(
-        *CASE_KEY,
-        preview("input").alias("question"),
-        "judge",
-        "metrics",
-        F.struct(*JudgedCase._fields).alias("case"),
-    ).mapInArrow(measure_partition, f"run_id bigint, idx bigint, question string, {_MEASUREMENTS}")
+    shown = test_cases.select(*CASE_KEY, preview("input").alias("question"), "judge", "metrics", *JudgedCase._fields)
+    measured = shown.mapInArrow(measure_partition, f"run_id bigint, idx bigint, question string, {_MEASUREMENTS}")
     return measured.select(*CASE_KEY, "question", _scores_by_metric().alias("scores"), "measurements")
 
 
@@ -64,17 +61,34 @@ def _scores_by_metric() -> Column:
 
 
 def judge_cases(
-    test_cases: DataFrame, load_judge: JudgeLoader, log: Store, batch_rows: int = BATCH_ROWS
+    test_cases: DataFrame, load_judge: JudgeLoader, log: Store, batch_rows: int = BATCH_ROWS, file_format: str = "json"
 ) -> DataFrame:
-    """Judge the cases that a JSON Lines checkpoint log lacks, append them and return all its entries.
+    """Judge the cases that a checkpoint log lacks, append them and return all its entries.
 
     A case on which the judge failed gets its entry too and isn't sent again.
     """
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
-        return measure(batch.repartition(tasks, *CASE_KEY), load_judge)
+        return measure(batch.repartition(tasks, F.xxhash64(*CASE_KEY)), load_judge)
+
+    return process_once(test_cases, CASE_KEY, work, log, JUDGED_SCHEMA, batch_rows, file_format)
+
 
-    return process_once(test_cases, CASE_KEY, work, log, JUDGED_SCHEMA, batch_rows, "json")
+def as_metric_scores(entries: DataFrame, stage: str) -> DataFrame:
+    """Judged entries in the form of the table ``metric_scores``, which all reports and comparisons take.
+
+    A log measures each case once, so no ``score_id`` has to outrank another.
+    """
+    return entries.select(*CASE_KEY, F.inline("measurements")).select(
+        F.lit(0).cast("bigint").alias("score_id"),
+        "run_id",
+        F.lit(stage).alias("stage"),
+        "idx",
+        "metric",
+        "score",
+        "error",
+        F.lit(None).cast("string").alias("rubric"),
+    )
 
 
 def measurement_rows(entries: DataFrame) -> DataFrame:
@@ -84,5 +98,5 @@ def measurement_rows(entries: DataFrame) -> DataFrame:
         "metric",
         "score",
         F.col("error").isNotNull().alias("failed"),
-        preview("error", PREVIEW_LENGTH).alias("error"),
+        preview("error").alias("error"),
     )

@@ -29,7 +29,8 @@ class Order(NamedTuple):
 
 def by_id(name: str) -> Order:
     """By a bigint that is unique within its group. However the ids are spread, no window exceeds 2^24 rows."""
-    return Order([name], [F.shiftright(name, 40), F.shiftright(name, 16)])
+    # Blocks that can't be null get no null checks, so both levels of totals share one scan.
+    return Order([name], [F.coalesce(F.shiftright(name, bits), F.lit(0)) for bits in (40, 16)])
 
 
 def by_position(name: str) -> Order:

@@ -63,9 +63,8 @@ def training_chats(runs: DataFrame, qa_rows: DataFrame) -> DataFrame:
 
 def render_texts(rows: DataFrame, runs: DataFrame, templates: DataFrame) -> DataFrame:
     """Turn question and answer into a training ``text`` for every run whose model has a template."""
-    kept = [name for name in rows.columns if name not in ("dataset_id", "question", "answer")]
-    text = chat.render(chat.training_messages())
-    return for_each_run(rows, with_template(runs, templates)).select("run_id", *kept, text.alias("text"))
+    texts = for_each_run(rows, with_template(runs, templates))
+    return texts.select("run_id", "row_id", "split", chat.training_text().alias("text"))
 
 
 def in_tuning_order(qa_rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -41,7 +41,8 @@ def judge_batch(
 ) -> DataFrame:
     """Judge every case on every metric. Stores a log of the scores, raw outputs and errors."""
     test_cases = cases.to_test_cases(cases.with_context(read_table(spark, tables, "baseline_answers")))
-    return judging.measurement_rows(judging.judge_cases(test_cases, load_judge, Store(spark, output)))
+    entries = judging.judge_cases(test_cases, load_judge, Store(spark, output), file_format="parquet")
+    return judging.measurement_rows(entries)
 
 
 def checkpoint_read(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

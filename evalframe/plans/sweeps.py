@@ -57,7 +57,7 @@ def correctness_predictor(spark: SparkSession, tables: str, output: str | None =
     Every fifth question is held out with all its answers, so the model is tested on unseen questions.
     """
     answers, measurements = read_tables(spark, tables, "baseline_answers", "metric_scores")
-    scored = sweeps.scored_questions(spread(answers, *CASE_KEY), measurements, BASE)
+    scored = spread(sweeps.scored_questions(answers, measurements, BASE), *CASE_KEY)
     labelled = scored.withColumns({"passed": F.col("score") >= PASS_THRESHOLD, "held_out": F.col("row_id") % 5 == 0})
     examples = materialise(pass_predictor.with_features(labelled).select(*CASE_KEY, "passed", "held_out", "features"))
     store = Store(spark, output)

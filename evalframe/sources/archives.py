@@ -1,5 +1,7 @@
 """Experiment archives: folders of indented JSON files that one stage left for the next."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,17 @@ BASE_SUMMARY_FILE = "baseline_scores.json"
 POST_SUMMARY_FILE = "post_eval_scores.json"
 ADAPTER_FILE = "adapter_config.json"
 
+# The schemas of the files. Baseline and post-tuning summaries share one; the latter fill fewer fields.
 ANSWER_FIELDS = ("question", "expected_answer", "generated_answer", "context")
+SUMMARY_FIELDS = {
+    "model": "string",
+    "dataset": "string",
+    "judge": "string",
+    "n_samples": "bigint",
+    "n_failed": "bigint",
+    "threshold": "double",
+}
+METRIC_FIELDS = {"avg_score": "double", "pass_rate": "double", "n": "bigint"}
 
 
 def read_archive_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,27 +98,24 @@ def _text(document: str, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string")
 
 
+def _typed_fields(document: str, types: Mapping[str, str]) -> list[Column]:
+    return [
+        (_text(document, name) if data_type == "string" else as_number(member(document, name), data_type)).alias(name)
+        for name, data_type in types.items()
+    ]
+
+
 def summary_metrics(documents: DataFrame) -> DataFrame:
-    """One row per metric of each baseline or post-tuning summary. What a file lacks is null."""
+    """One row per metric of each baseline or post-tuning summary.
+
+    What a file lacks is null, and so is a numeric field that holds no number.
+    """
     summaries = documents.where(F.col("file_name").isin(BASE_SUMMARY_FILE, POST_SUMMARY_FILE)).select(
         "archive_id",
         F.when(F.col("file_name") == BASE_SUMMARY_FILE, BASE).otherwise(POST).alias("stage"),
-        *[_text("document", name).alias(name) for name in ("model", "dataset", "judge")],
-        *[as_number(member("document", name), "bigint").alias(name) for name in ("n_samples", "n_failed")],
-        as_number(member("document", "threshold")).alias("threshold"),
+        *_typed_fields("document", SUMMARY_FIELDS),
         strict_json.members(member("document", "metrics")).alias("metrics"),
     )
     return summaries.select("*", F.explode("metrics").alias("metric", "figures")).select(
-        "archive_id",
-        "stage",
-        "metric",
-        "model",
-        "dataset",
-        "judge",
-        "n_samples",
-        "n_failed",
-        "threshold",
-        as_number(member("figures", "avg_score")).alias("avg_score"),
-        as_number(member("figures", "pass_rate")).alias("pass_rate"),
-        as_number(member("figures", "n"), "bigint").alias("n"),
+        "archive_id", "stage", "metric", *SUMMARY_FIELDS, *_typed_fields("figures", METRIC_FIELDS)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.calls import attempt_kind, attempt_tokens, call_outcome
 from evalframe.models import JudgeLoader
+from evalframe.operators.batches import spread
 from evalframe.operators.cases import to_test_cases, without_case
 from evalframe.operators.judging import JUDGED_SCHEMA, measure, measurement_rows
 from evalframe.operators.replies import TYPED_VALUES, VALID, checkable_replies, validate_replies
@@ -78,12 +79,11 @@ def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge:
     Answers without a case go to the table ``quarantine``, beside the ``entries`` with the scores.
     """
     judged = store / PUBLISHED
-    tasks = store.spark.sparkContext.defaultParallelism
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         with cached(batch), judged.commit(name) as commit:
             test_cases = to_test_cases(Touched(batch).blocks(cases).join(batch, CASE_KEY), "finetuned_answer")
-            entries = commit.write("entries", measure(test_cases.repartition(tasks, *CASE_KEY), load_judge))
+            entries = commit.write("entries", measure(spread(test_cases, *CASE_KEY), load_judge))
             commit.write("quarantine", without_case(batch, entries))
 
     def read() -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from evalframe.functions import calls, grading, numbers, text
+from evalframe.functions import calls, chat, grading, numbers, text
 from tests.support import frame, records
 
 
@@ -47,6 +47,17 @@ def test_lengths_count_code_points():
     assert evaluate_each(text.estimated_tokens, "string", [long_text, "abc"]) == [25, 0]
 
 
+def test_a_training_text_is_its_rendered_chat_and_begins_with_the_inference_prompt():
+    names = ["system_prompt", "question", "answer", "user_marker", "model_marker", "end_marker"]
+    # The chat is made up for the test.
+    row = (" Be brief. ", "Why?\n", " Wear. ", "<u>", "<m>", "<e>")
+    forms = F.array(chat.inference_prompt(), chat.training_text(), chat.render(chat.training_messages()))
+    prompt = "<u>Be brief.\n\nWhy?<e><m>"
+    assert evaluate(forms, ", ".join(f"{name} string" for name in names), [row]) == [
+        [prompt, f"{prompt}Wear.<e>", f"{prompt}Wear.<e>"]
+    ]
+
+
 def test_common_prefix_length():
     start = "\N{WRENCH}ab" * 30
     pairs = [(start[:cut] + tail, start) for cut in range(len(start) + 1) for tail in ("", "x")]

@@ -218,11 +218,13 @@ def test_the_three_stages_hand_over_through_files_only(store, evaluator, tally):
     assert_called_once_each(tally, 2 + 4)
 
 
-def test_the_later_stages_can_follow_a_baseline_eval(store, evaluator):
+def test_a_baseline_eval_feeds_the_later_stages_and_those_the_sweep_report(store, evaluator):
     rows = qa_rows(golden_eval=[("Check pump", "oil pump", "context")], train=[("q", "oil")])
     baseline_eval.run(runs(), rows, store / "baseline", evaluator)
     result = three_stage.run(runs(), rows, store, evaluator, learn_common_words)
     assert tuples(result, "metric", "base_avg", "post_avg") == [(RELEVANCY, 1.0, 1.0), (CORRECTNESS, 0.5, 1.0)]
+    overview = sweep_report.run(*three_stage.recorded_tables(store).values(), store / "report")
+    assert tuples(overview, "n_answered", "n_a", "base_correctness", "post_correctness") == [(1, 1, 0.5, 1.0)]
 
 
 def test_resumed_scoring_keeps_finished_batches_and_can_start_afresh(store, evaluator, tally, stop_at_commit):

@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from evalframe.models import Measurement
 from evalframe.plans import equivalent_sql, streams
+from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.tables import stream_table
 from evalframe.streaming.runs import live_summary
-from tests.support import arrow_table, assert_matches_sql, at, tuples
+from evalframe.streaming.touched import Touched
+from tests.support import Stop, arrow_table, assert_matches_sql, at, frame, tuples
 
 STREAMED_TABLES = {
     streams.stream_summary: "checkpoint_lines",
@@ -73,6 +76,31 @@ def test_a_running_stream_withdraws_a_metric_with_its_last_entry(spark, tmp_path
         query.stop()
 
 
+@pytest.mark.parametrize("n_blocks", [0, 2, 50])
+def test_a_batch_touches_only_its_own_blocks_of_a_large_run(n_blocks):
+    cases = "run_id bigint, idx bigint"
+    stored = frame(cases, [(run, block * 2**16 + 9) for run in (1, 2, 3) for block in range(-60, 60)])
+    touched = Touched(frame(cases, [(run, -block * 2**16) for run in (1, 3) for block in range(n_blocks)]))
+    wanted = sorted((run, -block * 2**16 + 9) for run in (1, 3) for block in range(n_blocks))
+    assert tuples(touched.blocks(stored)) == wanted
+    assert touched.runs(stored).count() == (240 if n_blocks else 0)
+
+
+def test_a_stop_between_a_batchs_tables_loses_nothing(spark, tmp_path, store, monkeypatch):
+    def dying(table, rows, batch):
+        if "verdict" in rows.columns:
+            raise Stop
+        return upsert(table, rows, batch)
+
+    deliver(tmp_path, "metric_scores", [(1, 1, "post", 0, "Correctness", 0.1)])
+    upsert = KeyedTable.upsert
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", dying)
+        streams.stream_verdict(spark, str(tmp_path), store.path)
+    result = streams.stream_verdict(spark, str(tmp_path), store.path)
+    assert tuples(result) == [(1, 0, 1, None, 0.1, "MODERATE IMPROVEMENT")]
+
+
 def test_each_streamed_case_is_judged_once_and_strays_are_quarantined(spark, tmp_path, store, tally):
     def judge(metric, case):
         tally.add(f"{case.input} {metric}")
