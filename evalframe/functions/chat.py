@@ -67,6 +67,17 @@ def render(messages: ColumnOrName) -> Column:
     return F.array_join(F.transform(messages, turn), "")
 
 
+def exchanges(text: ColumnOrName, user_marker: ColumnOrName) -> Column:
+    """A rendered text cut at each of its user markers."""
+    return F.split(text, F.regexp_replace(user_marker, r"\p{Punct}", r"\\$0"))
+
+
+def response(exchange: Column, model_marker: ColumnOrName) -> Column:
+    """The part of an exchange that carries loss: all after its first model marker; null without one."""
+    marker_at = F.position(model_marker, exchange)
+    return F.when(marker_at > 0, F.substr(exchange, marker_at + F.length(model_marker)))
+
+
 def by_detected_template(text: ColumnOrName, value: Callable[[Template], Column | str]) -> Column:
     """``value`` of the first known template whose user turn occurs in the text; null if none does."""
     choices = [

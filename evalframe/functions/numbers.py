@@ -50,6 +50,21 @@ def round_exact(number: ColumnOrName, places: int) -> Column:
     return F.when(F.abs(scaled) < float(2**53), F.rint(scaled + nudge) / scale).otherwise(number)
 
 
+def running_sums(values: ColumnOrName) -> Column:
+    """Each item of an array of ints plus all before it.
+
+    Appending sum after sum would copy the array each time. Adding the array to itself shifted by 1, 2, 4
+    and so on takes only a logarithmic number of copies.
+    """
+
+    def add_shifted(sums: Column, exponent: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), exponent).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, 1, F.size(sums)), lambda own, earlier: own + earlier)
+
+    last_exponent = F.floor(F.log2(F.greatest(F.array_size(values), F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_exponent), column(values), add_shifted)
+
+
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the mean of rows that each stand for ``weight`` rows; null if the weights sum to 0."""
     return F.try_divide(F.sum(column(value) * column(weight)), F.sum(weight))

@@ -29,7 +29,6 @@ from evalframe.operators.batches import spread
 from evalframe.operators.prompts import answered_rows, for_each_run, with_template
 from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.schedule import plan_steps, step_rates, visit_rows
-from evalframe.operators.text_audits import response_parts
 from evalframe.operators.trainer_log import export_preference
 from evalframe.settings import CHECKPOINT_EVERY, CHECKPOINTS_KEPT, SEED, TRAIN, VALIDATION
 from evalframe.sources.scratch import materialise
@@ -127,13 +126,13 @@ def _train(
 def _with_tokens(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Render rows for each run and add the ``tokens`` of their responses, each led by a start token."""
 
-    def tokens_of(span: Column) -> Column:
-        hashed = F.transform(words(span), lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
+    def tokens_of(exchange: Column) -> Column:
+        said = words(chat.response(exchange, "model_marker"))
+        hashed = F.transform(said, lambda word: F.pmod(F.hash(word), VOCABULARY_SIZE - 1) + 1)
         return F.array_prepend(hashed, _TURN_START)
 
-    texts = for_each_run(spread(rows, "row_id"), runs).withColumn("text", chat.training_text())
-    spans = response_parts("text", F.col("user_marker"), F.col("model_marker"))["span_text"]
-    return texts.withColumn("tokens", F.flatten(F.transform(spans, tokens_of)))
+    tokens = F.flatten(F.transform(chat.exchanges(chat.training_text(), "user_marker"), tokens_of))
+    return for_each_run(spread(rows, "row_id"), runs).withColumn("tokens", tokens)
 
 
 def _count_pairs(rows: DataFrame, batches: DataFrame, key: list[str]) -> DataFrame:

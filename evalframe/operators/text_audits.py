@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions import chat
+from evalframe.functions.numbers import running_sums
 from evalframe.functions.text import common_prefix_length, estimated_tokens, strip, tokens_for_length
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import TUNING_SPLITS, answered_rows, for_each_run, with_template
@@ -27,39 +28,30 @@ def detect_templates(texts: DataFrame) -> DataFrame:
     return join_groups(detected, exports, ["export_id"]).withColumn("agrees", F.expr("family = export_family"))
 
 
-def response_parts(text: str, instruction_marker: Column, response_marker: Column) -> Column:
-    """The parts of a text that carry loss, as a list of ``span_start`` and ``span_text``.
+def response_spans(texts: DataFrame) -> DataFrame:
+    """One row per part of a text that carries loss. Texts of an unknown template have none.
 
     A part starts after a response marker and ends before the next instruction marker or with the text.
     """
-    literal_marker = F.regexp_replace(instruction_marker, r"\p{Punct}", r"\\$0")
-    exchanges = F.split(text, literal_marker)
-    nothing_read = F.struct(
-        F.lit(0).alias("offset"), F.array().cast("array<struct<span_start:int,span_text:string>>").alias("spans")
+    parts = chat.by_detected_template("text", lambda template: chat.exchanges("text", F.lit(template.user_marker)))
+    cut = texts.select(
+        "text_id",
+        parts.alias("parts"),
+        chat.by_detected_template("text", lambda template: F.lit(len(template.user_marker))).alias("gap"),
+        chat.by_detected_template("text", lambda template: template.model_marker).alias("model_marker"),
     )
 
-    def read(state: Column, exchange: Column) -> Column:
-        marker_at = F.position(response_marker, exchange)
-        lead = marker_at - 1 + F.length(response_marker)
-        span = F.struct(
-            (state["offset"] + lead).alias("span_start"), F.substr(exchange, lead + 1).alias("span_text")
-        )
-        spans = F.when(marker_at > 0, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        offset = state["offset"] + F.length(exchange) + F.length(instruction_marker)
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
-    return F.aggregate(exchanges, nothing_read, read, lambda state: state["spans"])
+    def span(exchange: Column, next_start: Column) -> Column:
+        return F.struct(chat.response(exchange, "model_marker").alias("text"), (next_start - F.col("gap")).alias("end"))
 
-
-def response_spans(texts: DataFrame) -> DataFrame:
-    """One row per part of a text that carries loss. Texts of an unknown template have none."""
-    parts = response_parts(
-        "text",
-        chat.by_detected_template("text", lambda template: template.user_marker),
-        chat.by_detected_template("text", lambda template: template.model_marker),
-    )
-    return texts.select("text_id", F.posexplode(parts).alias("span_no", "span")).select(
-        "text_id", "span_no", "span.span_start", F.length("span.span_text").alias("span_length"), "span.span_text"
+    next_starts = running_sums(F.transform("parts", lambda exchange: F.length(exchange) + F.col("gap")))
+    spans = F.filter(F.zip_with("parts", next_starts, span), lambda item: item["text"].isNotNull())
+    return cut.select("text_id", F.posexplode(spans).alias("span_no", "span")).selectExpr(
+        "text_id",
+        "span_no",
+        "span.end - length(span.text) AS span_start",
+        "length(span.text) AS span_length",
+        "span.text AS span_text",
     )
 
 

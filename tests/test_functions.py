@@ -1,5 +1,6 @@
 """Column expressions against Python's own behaviour and against values worked out by hand."""
 
+import itertools
 import math
 import os
 import random
@@ -76,6 +77,11 @@ def test_rounding_equals_pythons_also_at_apparent_ties(places):
     assert rounded == [round(value, places) for value in values]
 
 
+def test_running_sums():
+    lists = [list(range(1, size + 1)) for size in range(70)]
+    assert evaluate_each(numbers.running_sums, "array<int>", lists) == [[*itertools.accumulate(row)] for row in lists]
+
+
 def test_only_finite_numbers_count():
     values = [1.5, math.nan, math.inf, -math.inf, None]
     assert evaluate_each(numbers.finite, "double", values) == [1.5, None, None, None, None]

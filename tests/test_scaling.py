@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evalframe.operators import ordering
 from evalframe.operators.joins import join_groups
+from evalframe.operators.text_audits import response_spans
 from evalframe.plans import datasets, judge_calls, scores
 from tests.support import frame, tuples
 
@@ -81,5 +82,13 @@ def test_unused_text_is_not_read(spark, sample_tables, query, unread):
     assert schemas and not any(unread in schema for schema in schemas)
 
 
+def test_every_span_of_a_very_long_chat_is_found():
+    # The chat is made up for the test.
+    exchange = "<|turn>user\nWhy?<turn|>\n<|turn>model\nWear.<turn|>\n"
+    spans = response_spans(frame("train_texts", [{"text_id": 1, "text": exchange * 30_000}]))
+    start = exchange.index("Wear")
+    assert tuples(spans, "span_no", "span_start") == [(no, no * len(exchange) + start) for no in range(30_000)]
+
+
 def test_the_stage_filter_reaches_the_scan(spark, sample_tables):
     assert "EqualTo(stage,post)" in plan_of(scores.triage(spark, sample_tables))
