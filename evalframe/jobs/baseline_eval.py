@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, pin_sampling, summarise_entries
+from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, summarise_entries
 from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import for_each_run
@@ -36,7 +36,6 @@ def run_with_steps(
     runs: DataFrame, qa_rows: DataFrame, store: Store, answer: Step, judge: Step, settings: EvalSettings
 ) -> DataFrame:
     """``run`` with other ways to answer and to judge than those of an ``Evaluator``."""
-    pin_sampling(store, settings)
     questions = materialise(draw_questions(qa_rows, settings))
     profile = profile_fields(questions, ["dataset_id"], "idx")
     datasets = profile.selectExpr(

@@ -45,7 +45,7 @@ class Evaluator:
 
 
 def pin_sampling(store: Store, settings: EvalSettings) -> None:
-    """Stored scores go by ``idx``, so a store accepts only one way of drawing the cases."""
+    """For a job that takes stored work by ``idx`` alone: its store accepts one way of drawing the cases."""
     store.pin(split=settings.split, sample_size=settings.sample_size, seed=settings.seed)
 
 

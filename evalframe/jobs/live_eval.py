@@ -1,6 +1,6 @@
 """The baseline evaluation against remote judges, whose rate budgets the whole cluster shares.
 
-Prompts are rendered with the model's chat template. Judge calls go out in planned waves, are retried up
+Prompts are rendered with the model's chat template. Judge calls go out in planned waves, are tried up
 to five times and are logged as they return, so a restart sends nothing that has a stored response.
 Beside the tables of ``baseline_eval``, the store gets these subfolders:
 
@@ -18,7 +18,7 @@ from evalframe.functions import chat
 from evalframe.functions.grading import score_list
 from evalframe.functions.text import preview
 from evalframe.jobs import baseline_eval
-from evalframe.jobs.evaluation import ANSWER_LOG
+from evalframe.jobs.evaluation import ANSWER_LOG, pin_sampling
 from evalframe.models import EndpointLoader, ModelLoader
 from evalframe.operators.budget import prepare_requests
 from evalframe.operators.cases import to_test_cases
@@ -65,6 +65,7 @@ def run(
             )
         )
 
+    pin_sampling(store, settings)
     (store / "skipped").write("runs", with_template(runs, templates, "left_anti").select("run_id", "model"))
     return baseline_eval.run_with_steps(
         with_template(runs, templates, "left_semi"), qa_rows, store, answer, judge, settings

@@ -44,8 +44,7 @@ def run(
     open_cases = to_test_cases(pending_cases(answers, resumed))
     fresh = judge_cases(open_cases, load_judge, Store(store.spark, current.path), batch_rows)
     entries = resumed.selectExpr(*CASE_KEY, "question", "map_from_entries(scores) AS scores", "true AS resumed").union(
-        # The earlier logs may have grown since a case was judged here. Their entry counts then.
-        pending_cases(fresh, resumed).selectExpr(*CASE_KEY, "question", "scores", "false AS resumed")
+        fresh.selectExpr(*CASE_KEY, "question", "scores", "false AS resumed")
     )
     runs = (
         answers.selectExpr("run_id", "1 AS cases")

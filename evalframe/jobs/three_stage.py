@@ -28,7 +28,7 @@ from evalframe.jobs.evaluation import (
     summarise_entries,
 )
 from evalframe.operators.joins import join_groups
-from evalframe.operators.judging import JUDGED_SCHEMA, as_metric_scores
+from evalframe.operators.judging import logged_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
 from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
@@ -91,10 +91,8 @@ def recorded_tables(store: Store) -> dict[str, DataFrame]:
     These are the inputs of the sweep report and of the comparisons within and across runs.
     """
     tuned = _handed_over(store, "post", "tuned_answers")
-    before, after = [
-        as_metric_scores((store / folder / CHECKPOINT_LOG).read_log("results", JUDGED_SCHEMA, "json"), stage)
-        for folder, stage in (("baseline", BASE), ("post", POST))
-    ]
+    before = logged_metric_scores(store / "baseline" / CHECKPOINT_LOG, BASE)
+    after = logged_metric_scores(store / "post" / CHECKPOINT_LOG, POST)
     return {
         "baseline_answers": _handed_over(store, "baseline", "answers"),
         "tuned_answers": tuned,

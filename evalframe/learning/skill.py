@@ -10,6 +10,7 @@ preconditioner moves such a cohort as one, exactly so if its runs share all thei
 the number of steps down to a handful.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -78,6 +79,8 @@ def _solve(observations: DataFrame, runs: DataFrame, tolerance: float, max_steps
         norm, curvature, error_bound = (sums.get[name] for name in ("norm", "curvature", "error_bound"))
         if error_bound <= tolerance:
             return state
+        if not math.isfinite(norm):
+            raise OverflowError("the scores are too large to fit")
         momentum = 0.0 if previous_norm is None else norm / previous_norm
         step_size = norm / (curvature - (momentum * norm / step_size if momentum else 0.0))
         previous_norm = norm

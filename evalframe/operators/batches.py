@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Schema, Store
 
+RESULTS = "results"
+
 _ROWS_PER_TASK = 10_000
 
 
@@ -48,14 +50,15 @@ def process_once(
     same batch.
     """
     if log.commits():
-        items = items.join(log.read_log("results", schema, file_format), list(key), "left_anti")
+        items = items.join(log.read_log(RESULTS, schema, file_format), list(key), "left_anti")
     pending = items.count()
     if pending > batch_rows:
+        # Only now is it worth a shuffle to learn how many of them are repeats.
         pending = items.select(*key).distinct().count()
     if pending:
         count = math.ceil(pending / batch_rows)
         cores = items.sparkSession.sparkContext.defaultParallelism
         tasks = min(pending, max(cores, math.ceil(pending / count / _ROWS_PER_TASK)))
         for batch in split_batches(items, key, count):
-            log.write("results", work(batch, tasks), file_format)
-    return log.read_log("results", schema, file_format)
+            log.write(RESULTS, work(batch, tasks), file_format)
+    return log.read_log(RESULTS, schema, file_format)

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.text import preview
 from evalframe.models import Judge, JudgedCase, JudgeLoader
-from evalframe.operators.batches import process_once
+from evalframe.operators.batches import RESULTS, process_once
 from evalframe.settings import BATCH_ROWS, CASE_KEY
 from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
-from evalframe.sources.store import Store
+from evalframe.sources.store import Store, commit_number
 
 _MEASUREMENTS = "measurements array<struct<metric:string,score:double,raw:string,error:string>>"
 _MEASUREMENTS_ARROW_TYPE = pa.list_(
     pa.struct({"metric": pa.string(), "score": pa.float64(), "raw": pa.string(), "error": pa.string()})
 )
-JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, {_MEASUREMENTS}"
+JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, {_MEASUREMENTS}, case_digest bigint"
+_SHOWN = ["judge", "metrics", *JudgedCase._fields]
 
 
 def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
@@ -32,18 +33,25 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge_for = functools.cache(load_judge)
         for batch in batches:
-            columns = batch.select(["judge", "metrics", *JudgedCase._fields]).to_pydict()
+            columns = batch.select(_SHOWN).to_pydict()
             cases = map(JudgedCase, *[columns[name] for name in JudgedCase._fields])
             results = [
                 [_try_metric(judge_for(judge), metric, case) for metric in metrics]
                 for judge, metrics, case in zip(columns["judge"], columns["metrics"], cases)
             ]
             measurements = pa.array(results, _MEASUREMENTS_ARROW_TYPE)
-            yield batch.select([*CASE_KEY, "question"]).append_column("measurements", measurements)
+            yield batch.drop_columns(_SHOWN).append_column("measurements", measurements)
 
-    shown = test_cases.select(*CASE_KEY, preview("input").alias("question"), "judge", "metrics", *JudgedCase._fields)
-    measured = shown.mapInArrow(measure_partition, f"run_id bigint, idx bigint, question string, {_MEASUREMENTS}")
-    return measured.select(*CASE_KEY, "question", _scores_by_metric().alias("scores"), "measurements")
+    schema = f"run_id bigint, idx bigint, question string, case_digest bigint, {_MEASUREMENTS}"
+    return (
+        test_cases.select(*CASE_KEY, preview("input").alias("question"), _case_digest().alias("case_digest"), *_SHOWN)
+        .mapInArrow(measure_partition, schema)
+        .select(*CASE_KEY, "question", _scores_by_metric().alias("scores"), "measurements", "case_digest")
+    )
+
+
+def _case_digest() -> Column:
+    return F.xxhash64(*_SHOWN)
 
 
 def _try_metric(judge: Judge, metric: str, case: JudgedCase) -> dict:
@@ -63,24 +71,29 @@ def _scores_by_metric() -> Column:
 def judge_cases(
     test_cases: DataFrame, load_judge: JudgeLoader, log: Store, batch_rows: int = BATCH_ROWS, file_format: str = "json"
 ) -> DataFrame:
-    """Judge the cases that a checkpoint log lacks, append them and return all its entries.
+    """One entry per test case: from the checkpoint log if it is there, else judged now and appended.
 
-    A case on which the judge failed gets its entry too and isn't sent again.
+    A case on which the judge failed gets its entry too and isn't sent again. An entry counts only while
+    its case has the same texts, metrics and judge, so a changed input never gets a stale score.
     """
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         return measure(batch.repartition(tasks, F.xxhash64(*CASE_KEY)), load_judge)
 
-    return process_once(test_cases, CASE_KEY, work, log, JUDGED_SCHEMA, batch_rows, file_format)
+    key = [*CASE_KEY, "case_digest"]
+    cases = test_cases.withColumn("case_digest", _case_digest())
+    is_restart = bool(log.commits())
+    entries = process_once(cases, key, work, log, JUDGED_SCHEMA, batch_rows, file_format)
+    if is_restart:
+        entries = entries.join(cases, key, "left_semi")
+    return entries.drop("case_digest")
 
 
-def as_metric_scores(entries: DataFrame, stage: str) -> DataFrame:
-    """Judged entries in the form of the table ``metric_scores``, which all reports and comparisons take.
-
-    A log measures each case once, so no ``score_id`` has to outrank another.
-    """
-    return entries.select(*CASE_KEY, F.inline("measurements")).select(
-        F.lit(0).cast("bigint").alias("score_id"),
+def logged_metric_scores(log: Store, stage: str, file_format: str = "json") -> DataFrame:
+    """A log of ``judge_cases`` in the form of the table ``metric_scores``, which all reports take."""
+    entries = log.read_log(RESULTS, JUDGED_SCHEMA, file_format).withColumn("score_id", commit_number().cast("bigint"))
+    return entries.select("score_id", *CASE_KEY, F.inline("measurements")).select(
+        "score_id",
         "run_id",
         F.lit(stage).alias("stage"),
         "idx",

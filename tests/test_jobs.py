@@ -97,8 +97,14 @@ def test_baseline_eval_reports_what_it_skips_and_resumes(store, evaluator, tally
     assert [case["idx"] for case in documents(store, "quarantined_cases")] == [1]
     assert {run["run_id"]: run["columns_found"] for run in documents(store, "unusable_runs")} == {2: ["query"], 3: []}
     assert {case["generated_answer"] for case in documents(store, "answers")} == {"Check pump", ""}
-    with pytest.raises(ValueError, match="seed"):
-        baseline_eval.run(inputs, rows, store, evaluator, EvalSettings(seed=1))
+
+
+def test_a_rerun_on_changed_questions_judges_only_those_and_keeps_no_stale_score(store, evaluator, tally):
+    kept = ("Check pump", "pump")
+    baseline_eval.run(runs(), qa_rows(golden_eval=[kept, ("Check hose", "hose"), ("Gone", "Gone")]), store, evaluator)
+    result = baseline_eval.run(runs(), qa_rows(golden_eval=[kept, ("Check seal", "oil")]), store, evaluator)
+    assert tuples(result, "metric", "n", "avg_score") == [(RELEVANCY, 2, 1.0), (CORRECTNESS, 2, 0.5)]
+    assert_called_once_each(tally, 4 * 3)
 
 
 def test_training_data_is_replaced_by_a_rerun(store):
@@ -216,6 +222,8 @@ def test_the_three_stages_hand_over_through_files_only(store, evaluator, tally):
     assert result[1] == (1, CORRECTNESS, 1, 0.0, 1.0, "SIGNIFICANT IMPROVEMENT")
     assert tuples(run(three_stage.STAGES, trainer=None)) == result
     assert_called_once_each(tally, 2 + 4)
+    with pytest.raises(ValueError, match="seed"):
+        three_stage.run(runs(), rows, store, evaluator, learn_common_words, settings=EvalSettings(seed=1))
 
 
 def test_a_baseline_eval_feeds_the_later_stages_and_those_the_sweep_report(store, evaluator):
