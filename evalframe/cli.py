@@ -22,6 +22,7 @@ from evalframe.jobs import (
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
+from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.operators.pacing import Pacing
 from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
@@ -71,7 +72,9 @@ _OPTIONS = {
     "--afresh": {"action": "store_true", "help": "ignore all earlier scores"},
 }
 _SAMPLING = ["--split", "--sample-size", "--seed", "--threshold"]
-_EVALUATOR = ["--model", "--judge", "--batch-rows"]
+_BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
+# Of the options in a tuple, exactly one must be given.
+_EVALUATOR = ["--model", ("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
 _REPORT = ["--threshold", "--best-from"]
 
 
@@ -79,8 +82,12 @@ def _sampling(args: Namespace) -> EvalSettings:
     return EvalSettings(args.split, args.sample_size, args.seed, args.threshold)
 
 
+def _remote_judge(args: Namespace) -> RemoteJudge:
+    return RemoteJudge(args.endpoint, Budget(args.calls, args.token_limit), Pacing(args.wave_seconds))
+
+
 def _evaluator(args: Namespace) -> Evaluator:
-    return Evaluator(args.model, args.judge, args.batch_rows)
+    return Evaluator(args.model, args.judge or _remote_judge(args), args.batch_rows)
 
 
 def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -90,10 +97,9 @@ def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFr
 
 
 def _live_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
-    """Evaluate every run's untuned model through remote judges, within their rate budgets."""
+    """Evaluate every run's untuned model on chat-formatted prompts, through remote judges."""
     inputs = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows")
-    budget, pacing = Budget(args.calls, args.token_limit), Pacing(args.wave_seconds)
-    return live_eval.run(*inputs, store, args.model, args.endpoint, _sampling(args), budget, pacing)
+    return live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args))
 
 
 def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -152,10 +158,7 @@ def _query(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, *_SAMPLING]),
-    "live-eval": (
-        _live_eval,
-        ["--tables", "--model", "--endpoint", *_SAMPLING, "--calls", "--token-limit", "--wave-seconds"],
-    ),
+    "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, *_SAMPLING]),
     "training-data": (_training_data, ["--tables", "--seed"]),
     "adapter-training": (_adapter_training, ["--tables", "--seed"]),
     "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--system-prompt", *_REPORT]),
@@ -176,7 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for option in [*options, "--output"]:
-            command.add_argument(option, **_OPTIONS[option])
+            if isinstance(option, tuple):
+                choice = command.add_mutually_exclusive_group(required=True)
+                for alternative in option:
+                    choice.add_argument(alternative, **{**_OPTIONS[alternative], "required": False})
+            else:
+                command.add_argument(option, **_OPTIONS[option])
     return parser
 
 

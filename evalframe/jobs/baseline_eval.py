@@ -8,8 +8,6 @@ The store gets these JSON tables:
 - ``unusable_runs``: runs whose dataset shows no question or no answer column, with the columns found
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +20,11 @@ from evalframe.settings import CASE_KEY, EvalSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
-Step = Callable[[DataFrame, Store], DataFrame]
-
 
 def run(
     runs: DataFrame, qa_rows: DataFrame, store: Store, evaluator: Evaluator, settings: EvalSettings = EvalSettings()
 ) -> DataFrame:
     """Run the job; returns each run's figures per metric. A restart repeats no finished case."""
-    return run_with_steps(runs, qa_rows, store, evaluator.answer, evaluator.judge, settings)
-
-
-def run_with_steps(
-    runs: DataFrame, qa_rows: DataFrame, store: Store, answer: Step, judge: Step, settings: EvalSettings
-) -> DataFrame:
-    """``run`` with other ways to answer and to judge than those of an ``Evaluator``."""
     questions = materialise(draw_questions(qa_rows, settings))
     profile = profile_fields(questions, ["dataset_id"], "idx")
     datasets = profile.selectExpr(
@@ -56,8 +45,8 @@ def run_with_steps(
         )
     )
     quarantined = cases.where(F.col("question").isNull())
-    answers = answer(cases.where(F.col("question").isNotNull()), store)
-    entries = judge(answers, store).unionByName(
+    answers = evaluator.answer(cases.where(F.col("question").isNotNull()), store)
+    entries = evaluator.score(answers, store).unionByName(
         quarantined.select(*CASE_KEY, F.lit("").alias("question"), F.create_map().alias("scores"))
     )
     evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "system_prompt", "n_samples")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions import chat
+from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.models import JudgeLoader, ModelLoader
 from evalframe.operators import comparison, reports
 from evalframe.operators.cases import to_test_cases
 from evalframe.operators.inference import generate
 from evalframe.operators.judging import judge_cases
+from evalframe.operators.prompts import with_template
 from evalframe.operators.resume import listed_scores
 from evalframe.operators.sampling import sample_exact
 from evalframe.operators.triage import with_cluster
@@ -18,30 +20,37 @@ from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, RELEVANCY, Eva
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
-# The subfolders of a job's store that hold what the model and the judge have returned.
-ANSWER_LOG = "answer_log"
-CHECKPOINT_LOG = "checkpoint_log"
-
 
 @dataclass(frozen=True)
 class Evaluator:
-    """A model and a judge. Both keep their results in a job's store, so neither is asked twice."""
+    """A model and a judge. Both keep their results in a job's store, so neither is asked twice.
+
+    The model gets system text and question as one message. With ``templates``, which must cover all
+    models, that message comes in the model's chat markers.
+    """
 
     load_model: ModelLoader
-    load_judge: JudgeLoader
+    judge: JudgeLoader | RemoteJudge
     batch_rows: int = BATCH_ROWS
+    templates: DataFrame | None = None
 
     def answer(self, cases: DataFrame, store: Store) -> DataFrame:
-        """Add the model's ``answer``. It gets system text and question as one message without markers."""
-        prompts = cases.withColumn("prompt", chat.user_content())
-        answers = generate(prompts, self.load_model, store / ANSWER_LOG, self.batch_rows)
+        """Add the model's ``answer``."""
+        if self.templates is None:
+            prompts = cases.withColumn("prompt", chat.user_content())
+        else:
+            no_template = F.raise_error(F.concat(F.lit("no chat template for the model "), "model"))
+            prompt = F.coalesce(chat.inference_prompt(), no_template)
+            prompts = with_template(cases, self.templates, "left").withColumn("prompt", prompt)
+        answers = generate(prompts, self.load_model, store / "answer_log", self.batch_rows)
         return materialise(answers.select(*cases.columns, "answer"))
 
-    def judge(self, answers: DataFrame, store: Store) -> DataFrame:
+    def score(self, answers: DataFrame, store: Store) -> DataFrame:
         """One checkpoint entry per answered case."""
         test_cases = to_test_cases(answers, "answer")
-        entries = judge_cases(test_cases, self.load_judge, store / CHECKPOINT_LOG, self.batch_rows)
-        return entries.drop("measurements")
+        if isinstance(self.judge, RemoteJudge):
+            return self.judge.judge_cases(test_cases, store)
+        return judge_cases(test_cases, self.judge, store / "checkpoint_log", self.batch_rows).drop("measurements")
 
 
 def pin_sampling(store: Store, settings: EvalSettings) -> None:
@@ -81,7 +90,7 @@ def evaluate_tuned(
     ``avg_score`` and ``pass_rate`` of each run and metric before tuning.
     """
     answers = evaluator.answer(cases, store)
-    entries = evaluator.judge(answers, store)
+    entries = evaluator.score(answers, store)
     side_by_side = answers.join(entries.drop("question"), CASE_KEY).select(
         *CASE_KEY,
         "question",
@@ -101,6 +110,7 @@ def evaluate_tuned(
     deltas = comparison.metric_deltas(after.join(before, ["run_id", "metric"], "left"))
     return {
         "tuned_answers": triaged,
+        "case_scores": entries,
         "summaries": summaries,
         "deltas": comparison.with_verdict(deltas),
         "delta_reports": reports.delta_documents(runs, deltas),

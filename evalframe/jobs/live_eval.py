@@ -1,34 +1,17 @@
-"""The baseline evaluation against remote judges, whose rate budgets the whole cluster shares.
+"""The baseline evaluation as it runs against real models: chat-formatted prompts and remote judges.
 
-Prompts are rendered with the model's chat template. Judge calls go out in planned waves, are tried up
-to five times and are logged as they return, so a restart sends nothing that has a stored response.
-Beside the tables of ``baseline_eval``, the store gets these subfolders:
-
-- ``attempt_log``: every attempt with its raw reply or error
-- ``unscored``: the calls that are ``over_budget`` on their own, and those ``given_up``
-- ``skipped``: the ``runs`` whose model has no chat template
+The store gets what ``baseline_eval`` and ``RemoteJudge`` write, and the subfolder ``skipped`` with the
+``runs`` whose model has no chat template.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from evalframe.functions import chat
-from evalframe.functions.grading import score_list
-from evalframe.functions.text import preview
 from evalframe.jobs import baseline_eval
-from evalframe.jobs.evaluation import ANSWER_LOG, pin_sampling
-from evalframe.models import EndpointLoader, ModelLoader
-from evalframe.operators.budget import prepare_requests
-from evalframe.operators.cases import to_test_cases
-from evalframe.operators.inference import generate
-from evalframe.operators.pacing import Pacing, paced_sender
+from evalframe.jobs.evaluation import Evaluator
+from evalframe.jobs.remote_judge import RemoteJudge
+from evalframe.models import ModelLoader
 from evalframe.operators.prompts import with_template
-from evalframe.operators.retries import given_up, send_in_rounds
-from evalframe.operators.rubrics import CALL_KEY, RUBRICS, Rubric, judge_prompts, reply_scores
-from evalframe.settings import CASE_KEY, Budget, EvalSettings
-from evalframe.sources.scratch import materialise
+from evalframe.settings import EvalSettings
 from evalframe.sources.store import Store
 
 
@@ -38,35 +21,10 @@ def run(
     qa_rows: DataFrame,
     store: Store,
     load_model: ModelLoader,
-    load_endpoint: EndpointLoader,
+    judge: RemoteJudge,
     settings: EvalSettings = EvalSettings(),
-    budget: Budget = Budget(),
-    pacing: Pacing = Pacing(),
-    rubrics: Mapping[str, Rubric] = RUBRICS,
 ) -> DataFrame:
     """Run the job; returns each run's figures per metric."""
-
-    def answer(cases: DataFrame, store: Store) -> DataFrame:
-        prompts = with_template(cases, templates).withColumn("prompt", chat.inference_prompt())
-        return materialise(generate(prompts, load_model, store / ANSWER_LOG).select(*cases.columns, "answer"))
-
-    def judge(answers: DataFrame, store: Store) -> DataFrame:
-        calls = prepare_requests(judge_prompts(to_test_cases(answers, "answer"), rubrics), budget)
-        send = paced_sender(load_endpoint, budget, pacing, CALL_KEY)
-        attempts = send_in_rounds(calls.where("NOT over_budget"), send, store / "attempt_log", CALL_KEY)
-        over_budget = calls.where("over_budget").select(*CALL_KEY, "judge", "estimated_tokens")
-        (store / "unscored").write_all({"over_budget": over_budget, "given_up": given_up(attempts)})
-        scores = reply_scores(attempts, rubrics).groupBy(*CASE_KEY).agg(score_list().alias("scores"))
-        return materialise(
-            answers.join(scores, CASE_KEY, "left").select(
-                *CASE_KEY,
-                preview("question").alias("question"),
-                F.map_from_entries(F.coalesce("scores", F.array())).alias("scores"),
-            )
-        )
-
-    pin_sampling(store, settings)
     (store / "skipped").write("runs", with_template(runs, templates, "left_anti").select("run_id", "model"))
-    return baseline_eval.run_with_steps(
-        with_template(runs, templates, "left_semi"), qa_rows, store, answer, judge, settings
-    )
+    evaluator = Evaluator(load_model, judge, templates=templates)
+    return baseline_eval.run(with_template(runs, templates, "left_semi"), qa_rows, store, evaluator, settings)

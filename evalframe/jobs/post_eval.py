@@ -4,7 +4,7 @@ The model is loaded by the archive's base model and, as its adapter, the archive
 these JSON tables:
 
 - ``tuned_answers``: every case with its baseline and tuned answers, scores and cluster
-- ``summaries``: the post-tuning figures of each archive
+- ``summaries``: the post-tuning figures of each archive, and ``case_scores``, those of its cases
 - ``cluster_counts``, ``inspected_cases``, ``best_cases`` and ``worst_cases``
 - ``deltas`` and the nested ``delta_reports``, both with the verdict
 - ``unqualified_archives``: archives with a missing or unreadable file

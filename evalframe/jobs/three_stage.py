@@ -3,7 +3,7 @@
 Each stage has a subfolder of the store and commits its JSON tables at once, so the stages can run at
 different times and on different clusters:
 
-- ``baseline``: ``answers`` and ``summaries``
+- ``baseline``: ``answers``, ``case_scores`` and ``summaries``
 - ``tuning``: ``training_rows`` and the learned ``adapters``
 - ``post``: the tables of a post-tuning report, among them ``tuned_answers``, ``summaries`` and
   ``delta_reports``
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty
 from evalframe.jobs.evaluation import (
-    CHECKPOINT_LOG,
     Evaluator,
     baseline_answer_set,
     draw_questions,
@@ -28,10 +27,11 @@ from evalframe.jobs.evaluation import (
     summarise_entries,
 )
 from evalframe.operators.joins import join_groups
-from evalframe.operators.judging import logged_metric_scores
+from evalframe.operators.judging import as_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
 from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
+from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 from evalframe.sources.tables import SCHEMAS
@@ -45,6 +45,7 @@ Trainer = Callable[[DataFrame, DataFrame], DataFrame]
 _SCHEMAS = {
     "answers": SCHEMAS["baseline_answers"],
     "tuned_answers": "run_id bigint, idx bigint, finetuned_answer string",
+    "case_scores": ENTRY_SCHEMA,
     "summaries": (
         "run_id bigint, model string, judge string, system_prompt string, n_samples bigint, "
         "metrics map<string,struct<avg_score:double,pass_rate:double,n:bigint>>"
@@ -91,8 +92,8 @@ def recorded_tables(store: Store) -> dict[str, DataFrame]:
     These are the inputs of the sweep report and of the comparisons within and across runs.
     """
     tuned = _handed_over(store, "post", "tuned_answers")
-    before = logged_metric_scores(store / "baseline" / CHECKPOINT_LOG, BASE)
-    after = logged_metric_scores(store / "post" / CHECKPOINT_LOG, POST)
+    before = as_metric_scores(_handed_over(store, "baseline", "case_scores"), BASE)
+    after = as_metric_scores(_handed_over(store, "post", "case_scores"), POST)
     return {
         "baseline_answers": _handed_over(store, "baseline", "answers"),
         "tuned_answers": tuned,
@@ -120,9 +121,10 @@ def _baseline(
     )
     runs = runs.select("run_id", "dataset_id", "model", "judge", "system_prompt")
     answers = evaluator.answer(materialise(for_each_run(questions, runs)), store)
-    entries = evaluator.judge(answers, store)
+    entries = evaluator.score(answers, store)
     tables = {
         "answers": baseline_answer_set(answers),
+        "case_scores": entries,
         "summaries": summarise_entries(with_sample_count(runs, answers), entries, settings.threshold),
     }
     store.write_all(tables, "json")

@@ -1,7 +1,8 @@
 """What the library asks of the models and judges that users supply.
 
 Each is handed over as a loader: a picklable function that runs inside a Spark task and returns the
-function that does the work. A task calls a loader once for each model or judge that it meets.
+function that does the work. A task calls a loader once for each model or judge that it meets. A judge's
+name is None where the input doesn't record one.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -59,4 +60,4 @@ JudgeLoader = Callable[[str | None], Judge]
 
 # Sends one request and raises on the provider's errors; threads may share it. It is loaded by judge name.
 Endpoint = Callable[[Request], Reply]
-EndpointLoader = Callable[[str], Endpoint]
+EndpointLoader = Callable[[str | None], Endpoint]

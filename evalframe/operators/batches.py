@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.session import fixed_task_count
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Schema, Store
 
-RESULTS = "results"
-
+_TABLE = "results"
 _ROWS_PER_TASK = 10_000
 
 
@@ -20,9 +20,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Left to itself, Spark would merge partitions by their bytes. It would also drop this shuffle after an
     earlier one on the same key, which going by the key's hash prevents.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, F.xxhash64(*key))
+    return rows.repartition(fixed_task_count(rows.sparkSession), F.xxhash64(*key))
 
 
 def split_batches(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
@@ -50,7 +48,7 @@ def process_once(
     same batch.
     """
     if log.commits():
-        items = items.join(log.read_log(RESULTS, schema, file_format), list(key), "left_anti")
+        items = items.join(log.read_log(_TABLE, schema, file_format), list(key), "left_anti")
     pending = items.count()
     if pending > batch_rows:
         # Only now is it worth a shuffle to learn how many of them are repeats.
@@ -60,5 +58,5 @@ def process_once(
         cores = items.sparkSession.sparkContext.defaultParallelism
         tasks = min(pending, max(cores, math.ceil(pending / count / _ROWS_PER_TASK)))
         for batch in split_batches(items, key, count):
-            log.write(RESULTS, work(batch, tasks), file_format)
-    return log.read_log(RESULTS, schema, file_format)
+            log.write(_TABLE, work(batch, tasks), file_format)
+    return log.read_log(_TABLE, schema, file_format)

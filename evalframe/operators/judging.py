@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.text import preview
 from evalframe.models import Judge, JudgedCase, JudgeLoader
-from evalframe.operators.batches import RESULTS, process_once
+from evalframe.operators.batches import process_once
 from evalframe.settings import BATCH_ROWS, CASE_KEY
 from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
-from evalframe.sources.store import Store, commit_number
+from evalframe.sources.store import Store
 
 _MEASUREMENTS = "measurements array<struct<metric:string,score:double,raw:string,error:string>>"
 _MEASUREMENTS_ARROW_TYPE = pa.list_(
     pa.struct({"metric": pa.string(), "score": pa.float64(), "raw": pa.string(), "error": pa.string()})
 )
 JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, {_MEASUREMENTS}, case_digest bigint"
+JUDGED_KEY = [*CASE_KEY, "case_digest"]
 _SHOWN = ["judge", "metrics", *JudgedCase._fields]
 
 
+def with_case_digest(test_cases: DataFrame) -> DataFrame:
+    """Add a digest of all that decides a case's scores: its texts, its metrics and its judge."""
+    return test_cases.withColumn("case_digest", F.xxhash64(*_SHOWN))
+
+
 def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
     """Have each test case's ``judge`` measure its ``metrics``; gives one checkpoint entry per case.
 
@@ -44,16 +50,13 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
 
     schema = f"run_id bigint, idx bigint, question string, case_digest bigint, {_MEASUREMENTS}"
     return (
-        test_cases.select(*CASE_KEY, preview("input").alias("question"), _case_digest().alias("case_digest"), *_SHOWN)
+        with_case_digest(test_cases)
+        .select(*CASE_KEY, preview("input").alias("question"), "case_digest", *_SHOWN)
         .mapInArrow(measure_partition, schema)
         .select(*CASE_KEY, "question", _scores_by_metric().alias("scores"), "measurements", "case_digest")
     )
 
 
-def _case_digest() -> Column:
-    return F.xxhash64(*_SHOWN)
-
-
 def _try_metric(judge: Judge, metric: str, case: JudgedCase) -> dict:
     try:
         measurement = judge(metric, case)
@@ -80,28 +83,22 @@ def judge_cases(
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         return measure(batch.repartition(tasks, F.xxhash64(*CASE_KEY)), load_judge)
 
-    key = [*CASE_KEY, "case_digest"]
-    cases = test_cases.withColumn("case_digest", _case_digest())
+    cases = with_case_digest(test_cases)
     is_restart = bool(log.commits())
-    entries = process_once(cases, key, work, log, JUDGED_SCHEMA, batch_rows, file_format)
+    entries = process_once(cases, JUDGED_KEY, work, log, JUDGED_SCHEMA, batch_rows, file_format)
     if is_restart:
-        entries = entries.join(cases, key, "left_semi")
+        entries = entries.join(cases, JUDGED_KEY, "left_semi")
     return entries.drop("case_digest")
 
 
-def logged_metric_scores(log: Store, stage: str, file_format: str = "json") -> DataFrame:
-    """A log of ``judge_cases`` in the form of the table ``metric_scores``, which all reports take."""
-    entries = log.read_log(RESULTS, JUDGED_SCHEMA, file_format).withColumn("score_id", commit_number().cast("bigint"))
-    return entries.select("score_id", *CASE_KEY, F.inline("measurements")).select(
-        "score_id",
-        "run_id",
-        F.lit(stage).alias("stage"),
-        "idx",
-        "metric",
-        "score",
-        "error",
-        F.lit(None).cast("string").alias("rubric"),
-    )
+def as_metric_scores(entries: DataFrame, stage: str) -> DataFrame:
+    """Checkpoint entries in the form of the table ``metric_scores``, which all reports take.
+
+    An entry has one score per metric, so no ``score_id`` has to outrank another.
+    """
+    unknown = F.lit(None).cast("string")
+    constants = {"score_id": F.lit(0).cast("bigint"), "stage": F.lit(stage), "error": unknown, "rubric": unknown}
+    return entries.select(*CASE_KEY, F.explode("scores").alias("metric", "score")).withColumns(constants)
 
 
 def measurement_rows(entries: DataFrame) -> DataFrame:

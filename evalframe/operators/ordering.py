@@ -3,6 +3,8 @@
 A window over a whole group sorts that group in one task. Here a group is cut into blocks that follow the
 order: each block is summed up, the few block totals give each block its offset, and the window runs
 within a block. Blocks are a function of the row alone, so a retried task finds the same positions.
+
+The columns that name a group or give the order must not be null, except in ``first_rows``' groups.
 """
 
 from collections.abc import Mapping, Sequence
@@ -91,5 +93,5 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int,
     if limit < _EARLY_LIMIT:
         placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order.keys)))
         return placed.where(F.col(name) <= limit)
-    numbered = number_rows(rows, group, order, name).where(F.col(name) < limit)
-    return numbered.withColumn(name, (F.col(name) + 1).cast("int"))
+    numbered = number_rows(rows.withColumn("_group", F.struct(*group)), ["_group"], order, name).drop("_group")
+    return numbered.where(F.col(name) < limit).withColumn(name, (F.col(name) + 1).cast("int"))

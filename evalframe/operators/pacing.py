@@ -59,7 +59,8 @@ def paced_sender(
             yield sizes.where("over_budget").selectExpr(
                 "*", "string(NULL) AS reply", "bigint(NULL) AS total_tokens", "'over the token budget' AS error"
             )
-        waves = assign_waves(sizes.where("NOT over_budget"), ["judge"], shuffled(attempt, *key), budget)
+        sendable = sizes.where("NOT over_budget").fillna({"judge": ""})
+        waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key), budget)
         parts = waves.select(*key, "wave", divide_down("wave", pacing.waves_per_commit).alias("part"))
         staged = materialise(requests.select(*identity, "request_text").join(parts, list(key)), "part")
         schema = f"{calls.select(*identity).schema.toDDL()}, {RESPONSE_SCHEMA}"

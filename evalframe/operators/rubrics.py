@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty, strip
+from evalframe.operators.judging import JUDGED_KEY
 from evalframe.operators.replies import SCORE_FORM, VERDICTS_FORM, validate_replies
-from evalframe.settings import CASE_KEY, CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY
+from evalframe.settings import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY
 
-CALL_KEY = [*CASE_KEY, "metric"]
+CALL_KEY = [*JUDGED_KEY, "metric"]
 TOP_MARK = 10
 
 
@@ -59,7 +60,7 @@ def _reply_schema(rubrics: Mapping[str, Rubric]) -> Column:
 
 
 def judge_prompts(test_cases: DataFrame, rubrics: Mapping[str, Rubric] = RUBRICS) -> DataFrame:
-    """One call per test case and metric, with its ``prompt`` and the ``reply_schema`` that it asks for."""
+    """One call per metric of test cases with a digest: its ``prompt`` and the ``reply_schema`` asked for."""
 
     def prompt(rubric: Rubric) -> Column:
         sections = [F.concat(F.lit(f"<{name}>\n"), name, F.lit(f"\n</{name}>")) for name in rubric.fields]

@@ -15,6 +15,7 @@ from evalframe.jobs import (
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
+from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import stand_ins
 from evalframe.operators.pacing import Pacing
@@ -30,13 +31,9 @@ def baseline_eval_job(spark: SparkSession, tables: str, output: str | None = Non
 
 def live_judged_eval_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A dry run of the evaluation against remote judges: the same waves, an offline judge, no waiting."""
-    return live_eval.run(
-        *read_tables(spark, tables, "eval_runs", "chat_templates", "qa_rows"),
-        Store(spark, output),
-        stand_ins.keyword_model,
-        stand_ins.overlap_endpoint,
-        pacing=Pacing(wave_seconds=0, waves_per_commit=1000, threads=1),
-    )
+    inputs = read_tables(spark, tables, "eval_runs", "chat_templates", "qa_rows")
+    judge = RemoteJudge(stand_ins.overlap_endpoint, pacing=Pacing(wave_seconds=0, waves_per_commit=1000, threads=1))
+    return live_eval.run(*inputs, Store(spark, output), stand_ins.keyword_model, judge)
 
 
 def training_data_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

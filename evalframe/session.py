@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark sessions for the command line and for tests, and what the library asks of any session."""
 
 from collections.abc import Mapping
 
@@ -27,3 +27,18 @@ def local_session(cores: int, config: Mapping[str, str] | None = None) -> SparkS
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(config or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step that adaptive execution can't resize.
+
+    That is the session's number of shuffle partitions, unless it is Spark's default on a single machine.
+    """
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(setting)))

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evalframe.session import is_local
 from evalframe.sources.folders import create_temporary_folder
 
 _session_folder = functools.cache(create_temporary_folder)
@@ -34,6 +35,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _session_folder(spark, f"file://{tempfile.gettempdir()}")

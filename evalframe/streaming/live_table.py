@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from evalframe.session import fixed_task_count
 from evalframe.sources.store import Store
 
 PUBLISHED = "published"
@@ -38,7 +39,8 @@ class LiveTable:
         """Go on from the saved progress: at an interval such as '1 minute', or until nothing is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
-        with _default_settings(self.changes.sparkSession, _STATE_ON_DISK):
+        spark = self.changes.sparkSession
+        with _default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.store.path}/progress")
 
     def catch_up(self) -> DataFrame:

@@ -10,10 +10,10 @@ from evalframe.plans.catalog import QUERIES
 MODEL = ["--model", "evalframe.models.stand_ins:keyword_model"]
 JUDGE = ["--judge", "evalframe.models.stand_ins:recall_judge"]
 TRAINER = ["--trainer", "evalframe.learning.word_models:learn_common_words"]
-ENDPOINT = ["--endpoint", "evalframe.models.stand_ins:overlap_endpoint"]
+ENDPOINT = ["--endpoint", "evalframe.models.stand_ins:overlap_endpoint", "--wave-seconds", "0"]
 TABLE_COMMANDS = {
     "baseline-eval": [*MODEL, *JUDGE, "--sample-size", "3", "--split", "validation"],
-    "live-eval": [*MODEL, *ENDPOINT, "--sample-size", "3", "--wave-seconds", "0"],
+    "live-eval": [*MODEL, *ENDPOINT, "--sample-size", "3"],
     "training-data": ["--seed", "1"],
     "adapter-training": [],
     "three-stage": [*MODEL, *JUDGE, *TRAINER, "--stages", "tuning"],
@@ -30,7 +30,7 @@ def test_jobs_on_tables(sample_tables, store, capsys, command):
     assert capsys.readouterr().out.count("\n|") > 1
 
 
-@pytest.mark.parametrize("command", [["post-eval", *MODEL, *JUDGE], ["archive-delta"]], ids=lambda words: words[0])
+@pytest.mark.parametrize("command", [["post-eval", *MODEL, *ENDPOINT], ["archive-delta"]], ids=lambda words: words[0])
 def test_jobs_on_archive_folders(tmp_path, store, capsys, command):
     files = {
         "baseline_answers": [{"question": "Check pump", "expected_answer": "pump"}],

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from evalframe.jobs import (
     adapter_training,
@@ -21,6 +22,7 @@ from evalframe.jobs import (
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
+from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import Reply, stand_ins
 from evalframe.operators.pacing import Pacing
@@ -107,6 +109,12 @@ def test_a_rerun_on_changed_questions_judges_only_those_and_keeps_no_stale_score
     assert_called_once_each(tally, 4 * 3)
 
 
+def test_an_evaluator_with_templates_refuses_a_model_that_has_none(store):
+    evaluator = Evaluator(stand_ins.mirror_model, stand_ins.recall_judge, templates=templates())
+    with pytest.raises(PySparkException, match="no chat template for the model unknown"):
+        baseline_eval.run(runs({"model": "unknown"}), qa_rows(golden_eval=[("q", "a")]), store, evaluator)
+
+
 def test_training_data_is_replaced_by_a_rerun(store):
     rows = qa_rows(train=[(f" q{n} ", f"a{n}") for n in range(41)] + [("q", None)], validation=[("v", "")])
     inputs = runs({}, {"run_id": 2, "model": "unknown"})
@@ -240,7 +248,7 @@ def test_resumed_scoring_keeps_finished_batches_and_can_start_afresh(store, eval
     lines = frame("checkpoint_lines", [(1, 1, '{"idx": 0, "scores": {"Correctness": 0}}'), (2, 1, '{"idx": 1, "s')])
 
     def run(**options):
-        result = resume_scoring.run(answers, lines, store, evaluator.load_judge, batch_rows=10, **options)
+        result = resume_scoring.run(answers, lines, store, evaluator.judge, batch_rows=10, **options)
         return tuples(result.where(result.metric == CORRECTNESS), "n_resumed", "n_fresh")
 
     with stop_at_commit("result", skip=1):
@@ -301,10 +309,12 @@ def test_live_eval_retries_within_the_budget_and_sends_nothing_again(store, tall
         return Reply("no JSON" if earlier == 1 else '{"score": 8, "reason": "close\nenough"}')
 
     rows = qa_rows(golden_eval=[("Check pump", "a", "c"), ("doomed", "a", "c"), ("long", "word " * 2000, "c")])
-    limits = {"budget": Budget(calls=4, token_limit=2000, safety=1.0, reply_tokens=10), "pacing": Pacing(0.4, 2)}
-    loaders = (stand_ins.keyword_model, lambda name: endpoint)
+    judge = RemoteJudge(lambda name: endpoint, Budget(4, 2000, safety=1.0, reply_tokens=10), Pacing(0.4, 2))
+    inputs = runs({}, {"run_id": 2, "model": "unknown"})
     for _ in range(2):
-        result = live_eval.run(runs(), templates(), rows, store, *loaders, **limits)
+        result = live_eval.run(inputs, templates(), rows, store, stand_ins.mirror_model, judge)
+    assert tuples((store / "skipped").latest().read("runs")) == [(2, "unknown")]
+    assert "say end pump Check brief Be ask" in {case["generated_answer"] for case in documents(store, "answers")}
     assert tuples(result, "metric", "n", "avg_score") == [
         (RELEVANCY, 3, 0.5),
         ("ContextualRelevancyMetric", 3, 0.5),

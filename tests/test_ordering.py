@@ -61,3 +61,10 @@ def test_a_sample_is_shuffled_only_if_rows_are_left_out(size, partitions):
     ]
     sample = sampling.sample_exact(rows.repartition(partitions), size, seed=7)
     assert tuples(sample, "dataset_id", "idx", "row_id") == expected
+
+
+@pytest.mark.parametrize("size", [6, 1200])
+def test_null_is_a_stratum_of_its_own(size):
+    rows = frame("dataset_id bigint, category string, row_id bigint", [(1, None, row) for row in range(1300)])
+    drawn = tuples(sampling.sample_stratified(rows, size), "draw", "row_id", "stratum_size")
+    assert drawn == [(draw, row, 1300) for draw, row in enumerate(sorted(range(1300), key=digest)[:size], start=1)]
