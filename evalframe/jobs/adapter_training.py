@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evalframe.functions import chat
@@ -30,6 +30,7 @@ from evalframe.operators.prompts import answered_rows, for_each_run, with_templa
 from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.schedule import plan_steps, step_rates, visit_rows
 from evalframe.operators.trainer_log import export_preference
+from evalframe.session import fixed_task_count
 from evalframe.settings import CHECKPOINT_EVERY, CHECKPOINTS_KEPT, SEED, TRAIN, VALIDATION
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
@@ -117,12 +118,15 @@ def _train(
     for number, start in enumerate(range(done, longest, segment_steps)):
         states = saved.where(F.col("step") == start).select("run_id", "weights", "moments")
         unfinished = setups.where(F.col("total_steps") > start).join(states, "run_id", "left")
-        ahead = spread(steps.where(F.col("segment") == number), "run_id").groupBy("run_id")
-        by_run = spread(unfinished, "run_id").groupBy("run_id").cogroup(ahead)
+        by_run = _grouped_by_run(unfinished).cogroup(_grouped_by_run(steps.where(F.col("segment") == number)))
         with segments.commit(f"{_SEGMENT_PREFIX}{start + segment_steps}") as commit:
             saved = commit.write("checkpoints", by_run.applyInPandas(train, _CHECKPOINT_SCHEMA))
 
 
+def _grouped_by_run(rows: DataFrame) -> GroupedData:
+    return rows.repartition(fixed_task_count(rows.sparkSession), "run_id").groupBy("run_id")
+
+
 def _with_tokens(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Render rows for each run and add the ``tokens`` of their responses, each led by a start token."""
 

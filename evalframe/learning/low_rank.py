@@ -18,7 +18,10 @@ _EPSILON = 1e-8
 
 
 class BaseModel(NamedTuple):
-    """Frozen weights: ``embeddings`` is vocabulary by width, ``head`` is width by vocabulary."""
+    """Frozen weights: ``embeddings`` is vocabulary by width, ``head`` is width by vocabulary.
+
+    The forward and backward passes run in their precision; the adapter is always kept in doubles.
+    """
 
     embeddings: np.ndarray
     head: np.ndarray
@@ -34,8 +37,8 @@ class Transitions(NamedTuple):
 def seeded_base(name: str, width: int = 32) -> BaseModel:
     """A stand-in for pretrained weights: random ones, always the same for a model name."""
     generator = np.random.default_rng(zlib.crc32(name.encode()))
-    embeddings = generator.standard_normal((VOCABULARY_SIZE, width))
-    return BaseModel(embeddings, generator.standard_normal((width, VOCABULARY_SIZE)) / width)
+    embeddings = generator.standard_normal((VOCABULARY_SIZE, width), np.float32)
+    return BaseModel(embeddings, generator.standard_normal((width, VOCABULARY_SIZE), np.float32) / width)
 
 
 class Adapter:
@@ -57,14 +60,15 @@ class Adapter:
         firsts, rows = np.unique(batch.pairs // VOCABULARY_SIZE, return_inverse=True)
         seconds, shares = batch.pairs % VOCABULARY_SIZE, batch.counts / batch.counts.sum()
         hidden = self._base.embeddings[firsts]
-        logits = hidden @ (self._base.head + self._scale * down @ up)
+        logits = hidden @ (self._base.head + self._scale * down @ up).astype(hidden.dtype)
         logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits)
-        totals = odds.sum(axis=1)
-        loss = shares @ (np.log(totals)[rows] - logits[rows, seconds])
-        errors = odds * (np.bincount(rows, shares) / totals)[:, None]
+        seen = logits[rows, seconds]
+        errors = np.exp(logits, out=logits)
+        totals = errors.sum(axis=1)
+        loss = shares @ (np.log(totals)[rows] - seen)
+        errors *= (np.bincount(rows, shares) / totals).astype(hidden.dtype)[:, None]
         errors[rows, seconds] -= shares
-        by_head = self._scale * hidden.T @ errors
+        by_head = self._scale * (hidden.T @ errors)
         return float(loss), np.concatenate([(by_head @ up.T).ravel(), (down.T @ by_head).ravel()])
 
     def learn(self, batch: Transitions, step: int, rate: float, weight_decay: float) -> float | None:

@@ -186,7 +186,8 @@ def test_the_word_model_of_the_best_step_is_kept_or_else_the_last():
 
 def test_the_adapter_gradient_matches_finite_differences():
     generator = np.random.default_rng(2)
-    adapter = low_rank.Adapter(low_rank.seeded_base("model", width=6), rank=2, alpha=4, seed=0)
+    in_doubles = low_rank.BaseModel(*[weights.astype(float) for weights in low_rank.seeded_base("model", width=6)])
+    adapter = low_rank.Adapter(in_doubles, rank=2, alpha=4, seed=0)
     batch = low_rank.Transitions(generator.choice(2000, 60, replace=False), generator.integers(1, 5, 60))
     start, direction = generator.normal(0, 0.2, (2, len(adapter.weights)))
 
