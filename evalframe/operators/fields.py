@@ -18,6 +18,7 @@ ALIASES = {
     "context": ("context", "retrieval_context", "reference", "passage", "background"),
 }
 ALIAS_COLUMNS = [alias for aliases in ALIASES.values() for alias in aliases]
+_FIELD_COLUMNS = [f"{field}_field" for field in ALIASES]
 
 
 def _with_every_alias(rows: DataFrame) -> DataFrame:
@@ -69,8 +70,11 @@ def apply_fields(rows: DataFrame, profile: DataFrame, group: Sequence[str] = SPL
 
     Rows of groups that aren't usable are left out.
     """
+    return _pick_fields(join_groups(rows, profile.where("usable").select(*group, *_FIELD_COLUMNS), group))
+
+
+def _pick_fields(rows: DataFrame) -> DataFrame:
     rows = _with_every_alias(rows)
-    fields = profile.where("usable").select(*group, *[f"{field}_field" for field in ALIASES])
     values = {alias: F.col(alias).cast("string") for alias in ALIASES["question"] + ALIASES["answer"]}
     values |= {alias: to_text(alias, rows.schema[alias].dataType) for alias in ALIASES["context"]}
 
@@ -78,8 +82,8 @@ def apply_fields(rows: DataFrame, profile: DataFrame, group: Sequence[str] = SPL
         chosen = F.col(f"{field}_field")
         return F.coalesce(*[F.when(chosen == alias, values[alias]) for alias in ALIASES[field]])
 
-    return join_groups(rows, fields, group).select(
-        *[name for name in rows.columns if name not in ALIAS_COLUMNS],
+    return rows.select(
+        *[name for name in rows.columns if name not in ALIAS_COLUMNS + _FIELD_COLUMNS],
         picked("question").alias("question"),
         picked("answer").alias("expected_answer"),
         or_empty(picked("context")).alias("context"),
@@ -87,7 +91,11 @@ def apply_fields(rows: DataFrame, profile: DataFrame, group: Sequence[str] = SPL
 
 
 def standardise(rows: DataFrame) -> DataFrame:
-    """All usable splits in one form, with ``idx`` counting each split's rows in ``row_id`` order."""
+    """All usable splits in one form, with ``idx`` counting each split's rows in ``row_id`` order.
+
+    Positions and fields are worked out on the keys alone, so the texts are shuffled once, by ``row_id``.
+    """
+    fields = profile_fields(rows).where("usable").select(*SPLIT_KEY, *_FIELD_COLUMNS)
     positions = number_rows(rows.select("row_id", *SPLIT_KEY), SPLIT_KEY, by_id("row_id"), "idx")
-    texts = apply_fields(rows, profile_fields(rows)).select("row_id", "question", "expected_answer", "context")
-    return positions.join(texts, "row_id")
+    texts = _with_every_alias(rows).select("row_id", *ALIAS_COLUMNS)
+    return _pick_fields(join_groups(positions, fields, SPLIT_KEY).join(texts, "row_id"))

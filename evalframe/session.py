@@ -9,7 +9,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for each column expression triples the time to build a plan.
+    # One batch of a job or stream generates more classes than the default 100; don't compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording a Python call site for each column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from evalframe.operators import resume, scores
+from evalframe.operators import fields, resume, scores
 from evalframe.plans import datasets, handover
 from evalframe.sources import archives, checkpoint_log, scratch, splits
 from evalframe.sources.keyed_table import KeyedTable
@@ -134,6 +134,12 @@ def test_one_split_is_read_without_opening_the_others(spark, awkward_tables, sto
         assert tuples(splits.read_split(store, split), *qa_rows.columns) == tuples(wanted)
 
 
+def test_a_dataset_needs_only_the_columns_that_it_uses():
+    schema = "row_id bigint, dataset_id bigint, split string, query string, output int, context array<string>"
+    rows = frame(schema, [(9, 1, "train", "How many?", 4, [" a ", "b"])])
+    assert tuples(fields.standardise(rows)) == [(9, 1, "train", 0, "How many?", "4", "a\nb")]
+
+
 def test_shuffled_rows_lie_in_the_order_of_their_files(spark, awkward_tables, store):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
