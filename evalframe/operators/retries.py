@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from evalframe.functions.calls import attempt_kind
 from evalframe.settings import LAST_ATTEMPT
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 RESPONSE_SCHEMA = "reply string, total_tokens bigint, error string"
@@ -44,6 +45,9 @@ def send_in_rounds(
         if failed.isEmpty():
             break
         due = calls.join(failed, key, "left_semi")
+        if attempt == 0:
+            # Few calls need a retry. Setting them aside spares each later attempt a pass over all calls.
+            calls = due = materialise(due)
     return log.read_log("attempts", schema)
 
 

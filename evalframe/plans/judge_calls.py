@@ -99,7 +99,8 @@ def judge_retry_rounds(
     Stores every attempt and the calls ``given_up``.
     """
     log, store = _log(spark, tables), Store(spark, output)
-    calls = attempts.first_attempts(log, "judge", "reply_schema", "prompt")
+    request = ["reply_schema", "prompt"] if send else []
+    calls = attempts.first_attempts(log, "judge", *request)
     made = retries.send_in_rounds(calls, send or retries.replay(log), store / "attempt_log")
     store.write("given_up", retries.given_up(made).select("call_id", "judge", "error"))
     return retries.round_totals(made)

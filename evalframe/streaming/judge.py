@@ -34,13 +34,15 @@ def live_usage(attempts: DataFrame, store: Store, budget: Budget = Budget()) ->
 
 
 def live_call_outcomes(attempts: DataFrame, store: Store) -> LiveTable:
-    """Where each call stands, by the error of its highest attempt so far."""
+    """Where each call stands, by the error of its highest attempt so far.
+
+    A repeated row changes none of these aggregates, so one small state row per call is enough.
+    """
     calls = (
         attempts.select(*ATTEMPT_KEY, "ts", attempt_kind().alias("kind"))
-        .dropDuplicates(ATTEMPT_KEY)
         .groupBy("call_id")
         .agg(
-            F.count("*").alias("n_attempts"),
+            F.size(F.collect_set("attempt")).cast("bigint").alias("n_attempts"),
             F.max("attempt").alias("last_attempt"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
