@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,10 @@ from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
 
+def _takes(query: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(query).parameters
+
+
 def _imported(name: str) -> object:
     try:
         return pkgutil.resolve_name(name)
@@ -50,6 +54,7 @@ def _setting(default: object, purpose: str) -> dict:
 
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name from the command 'list'"},
+    "stream": {"choices": [name for name, query in QUERIES.items() if _takes(query, "interval")]},
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--archives": {"required": True, "help": "folder with one subfolder of JSON files per archive"},
     "--logs": {"help": "folder of <run_id>.jsonl checkpoint logs, in place of the table checkpoint_lines"},
@@ -69,6 +74,7 @@ _OPTIONS = {
     "--token-limit": _setting(Budget.token_limit, "a judge's limit of tokens per minute"),
     "--wave-seconds": _setting(Pacing.wave_seconds, "rest before each wave of judge calls"),
     "--stages": {"nargs": "+", "choices": three_stage.STAGES, "default": three_stage.STAGES, "help": "stages to run"},
+    "--every": _setting("1 minute", "how often to look for new files"),
     "--afresh": {"action": "store_true", "help": "ignore all earlier scores"},
 }
 _SAMPLING = ["--split", "--sample-size", "--seed", "--threshold"]
@@ -152,10 +158,15 @@ def _archive_delta(spark: SparkSession, store: Store, args: Namespace) -> DataFr
 def _query(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Run a ready-made query and store its rows in the subfolder 'result'."""
     query = QUERIES[args.name]
-    output = {"output": store.path} if "output" in inspect.signature(query).parameters else {}
+    output = {"output": store.path} if _takes(query, "output") else {}
     return (store / "result").write(args.name, query(spark, args.tables, **output))
 
 
+def _watch(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Keep a streaming query running; its result is in the subfolder 'published'."""
+    return QUERIES[args.stream](spark, args.tables, store.path, args.every)
+
+
 _COMMANDS = {
     "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, *_SAMPLING]),
     "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, *_SAMPLING]),
@@ -168,6 +179,7 @@ _COMMANDS = {
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),
     "archive-delta": (_archive_delta, ["--archives"]),
     "query": (_query, ["name", "--tables"]),
+    "watch": (_watch, ["stream", "--tables", "--every"]),
 }
 
 

@@ -2,6 +2,5 @@
 
 Each module has one entry point, ``run``, which writes to a ``Store`` and returns its main result.
 Running again with the same store resumes or replaces, and never doubles rows. The stores of
-``three_stage``, ``adapter_training`` and ``live_eval`` belong to one set of inputs; the others follow
-inputs that change.
+``three_stage`` and ``adapter_training`` belong to one set of inputs; the others follow inputs that change.
 """

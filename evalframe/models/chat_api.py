@@ -41,6 +41,9 @@ class ChatApi:
 
     def endpoint(self, judge: str) -> Endpoint:
         """One attempt per request. Pacing and retries are left to the job."""
+        # A missing key should end the job here, not fail every call five times over.
+        if self.key_variable and self.key_variable not in os.environ:
+            raise RuntimeError(f"the environment variable {self.key_variable} is not set on the executors")
 
         def send(request: Request) -> Reply:
             json_mode = {"response_format": {"type": "json_object"}} if request.reply_schema else {}

@@ -1,6 +1,7 @@
 """Streaming queries. Each reads its table as a stream, catches up and returns the stored result.
 
-Called again with the same ``output``, it processes only the files that have arrived since.
+Called again with the same ``output``, it processes only the files that have arrived since. With an
+``interval`` such as '1 minute', it keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,48 +12,67 @@ from evalframe.sources.tables import read_table, stream_table
 from evalframe.streaming import judge, runs
 
 
-def stream_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_summary(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each run's metric means and pass rates while its checkpoint log grows."""
-    return runs.live_summary(stream_table(spark, tables, "checkpoint_lines"), Store(spark, output)).catch_up()
+    lines = stream_table(spark, tables, "checkpoint_lines")
+    return runs.live_summary(lines, Store(spark, output)).run(interval)
 
 
-def stream_triage(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_triage(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each run's failure cluster counts as post-tuning scores arrive and are revised."""
     measurements = stream_table(spark, tables, "metric_scores")
-    return runs.live_cluster_counts(measurements, Store(spark, output)).catch_up()
+    return runs.live_cluster_counts(measurements, Store(spark, output)).run(interval)
 
 
-def stream_verdict(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_verdict(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each run's correctness gain and verdict while both stages are being scored."""
-    return runs.live_verdicts(stream_table(spark, tables, "metric_scores"), Store(spark, output)).catch_up()
+    measurements = stream_table(spark, tables, "metric_scores")
+    return runs.live_verdicts(measurements, Store(spark, output)).run(interval)
 
 
-def stream_best_checkpoint(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_best_checkpoint(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each running tuning's best checkpoint so far."""
     log = stream_table(spark, tables, "trainer_log")
-    return runs.live_tuning_progress(log, Store(spark, output)).catch_up()
+    return runs.live_tuning_progress(log, Store(spark, output)).run(interval)
 
 
-def stream_usage(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_usage(spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None) -> DataFrame:
     """Each judge's calls and tokens per sliding minute, and the minutes over budget."""
-    return judge.live_usage(stream_table(spark, tables, "judge_calls"), Store(spark, output)).catch_up()
+    attempts = stream_table(spark, tables, "judge_calls")
+    return judge.live_usage(attempts, Store(spark, output)).run(interval)
 
 
-def stream_call_outcomes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_call_outcomes(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The state of every judge call as its attempts arrive, late and out of order."""
     attempts = stream_table(spark, tables, "judge_calls")
-    return judge.live_call_outcomes(attempts, Store(spark, output)).catch_up()
+    return judge.live_call_outcomes(attempts, Store(spark, output)).run(interval)
 
 
-def stream_judge_replies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_judge_replies(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Validate replies as they arrive, route them to a good or a quarantine table and count both."""
     attempts = stream_table(spark, tables, "judge_calls")
-    return judge.live_reply_routing(attempts, Store(spark, output)).catch_up()
+    return judge.live_reply_routing(attempts, Store(spark, output)).run(interval)
 
 
 def stream_score_answers(
-    spark: SparkSession, tables: str, output: str | None = None, load_judge: JudgeLoader = stand_ins.recall_judge
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    interval: str | None = None,
+    load_judge: JudgeLoader = stand_ins.recall_judge,
 ) -> DataFrame:
     """Judge tuned answers as the model produces them, paying for each case once."""
     answers, cases = stream_table(spark, tables, "tuned_answers"), read_table(spark, tables, "baseline_answers")
-    return judge.live_scores(answers, cases, Store(spark, output), load_judge).catch_up().drop("error")
+    return judge.live_scores(answers, cases, Store(spark, output), load_judge).run(interval).drop("error")

@@ -22,6 +22,8 @@ class KeyedTable:
     def __init__(
         self, store: Store, schema: str, key: Sequence[str], precedence: Column | None = None, merge_after: int = 8
     ) -> None:
+        if merge_after < 2:
+            raise ValueError("a merge needs at least two commits")
         self._store = store
         self._stored_schema = StructType.fromDDL(f"{schema}, _precedence bigint")
         self._key = list(key)

@@ -43,9 +43,9 @@ class LiveTable:
         with _default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.store.path}/progress")
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived and return the result."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> DataFrame:
+        """Start the stream, wait until it ends or is stopped, and return the result."""
+        self.start(interval).awaitTermination()
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,8 @@
 """The command line, end to end. The archive is made up for the tests."""
 
 import json
+import threading
+import time
 
 import pytest
 
@@ -52,6 +54,20 @@ def test_a_query_stores_its_rows(sample_tables, store, name):
     assert (store / "result").latest().read(name).count()
 
 
+def test_a_watched_stream_runs_until_it_is_stopped(spark, sample_tables, store, capsys):
+    def stop_after_the_first_batch():
+        deadline = time.monotonic() + 120
+        while not (store / "published").commits() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    threading.Thread(target=stop_after_the_first_batch, daemon=True).start()
+    cli.main(["watch", "stream_verdict", "--tables", sample_tables, "--output", store.path, "--every", "1 second"])
+    assert "IMPROVEMENT" in capsys.readouterr().out
+
+
 def test_every_query_is_listed(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -10,11 +10,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from evalframe.models import Completion, Measurement, Prompt, Reply, Request
+from evalframe.jobs.remote_judge import RemoteJudge
+from evalframe.models import Completion, Measurement, Prompt, Reply, Request, stand_ins
 from evalframe.models.chat_api import ChatApi
 from evalframe.operators.cases import to_test_cases
 from evalframe.operators.inference import generate
 from evalframe.operators.judging import judge_cases, measurement_rows
+from evalframe.operators.pacing import Pacing
 from tests.support import frame, tuples
 
 PROMPTS = "idx int, model string, prompt string, question string"
@@ -81,6 +83,19 @@ def test_a_failing_measurement_leaves_the_others_standing(store):
     assert logged == [(["raw output", None], [None, "RuntimeError: " + "x" * 500])]
 
 
+def test_a_remote_judge_is_asked_again_only_about_changed_answers(store, tally):
+    def endpoint(request):
+        tally.add(request.text)
+        return stand_ins.overlap_endpoint("judge")(request)
+
+    judge = RemoteJudge(lambda name: endpoint, pacing=Pacing(wave_seconds=0))
+    for second_answer, score in (("seal", 1.0), ("wrong", 0.0)):
+        answers = frame("baseline_answers", [(1, 0, 0, "a", "pump", "pump"), (1, 1, 1, "b", "seal", second_answer)])
+        entries = judge.judge_cases(to_test_cases(answers), store)
+        assert tuples(entries, "idx", "scores.Correctness") == [(0, 1.0), (1, score)]
+    assert len(tally.events()) == len(set(tally.events())) == 6
+
+
 def test_the_http_client_sends_greedy_requests_with_the_key_from_the_environment(monkeypatch):
     sent = []
 
@@ -108,3 +123,9 @@ def test_the_http_client_sends_greedy_requests_with_the_key_from_the_environment
     )
     assert sent[2][0] == "https://models.invalid/v1/completions"
     assert sent[2][2] == {"model": "tuned", "temperature": 0, "prompt": "ask", "max_tokens": 256}
+
+
+def test_a_missing_key_fails_when_the_endpoint_is_loaded(monkeypatch):
+    monkeypatch.delenv("JUDGE_KEY", raising=False)
+    with pytest.raises(RuntimeError, match="JUDGE_KEY"):
+        ChatApi("https://models.invalid/v1", "JUDGE_KEY").endpoint("judge")

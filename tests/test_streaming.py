@@ -109,7 +109,7 @@ def test_each_streamed_case_is_judged_once_and_strays_are_quarantined(spark, tmp
     deliver(tmp_path, "baseline_answers", [(1, idx, idx, f"q{idx}") for idx in range(2)])
     for delivered in ([0, 0, 9], [0, 1, 9]):
         deliver(tmp_path, "tuned_answers", [(1, idx, "answer", at(0)) for idx in delivered])
-        streams.stream_score_answers(spark, str(tmp_path), store.path, lambda name: judge)
+        streams.stream_score_answers(spark, str(tmp_path), store.path, load_judge=lambda name: judge)
         forget_that_the_last_batch_finished(store)
     assert len(tally.events()) == len(set(tally.events())) == 4
     assert tuples((store / "published").read_log("quarantine"), "run_id", "idx") == [(1, 9)]
