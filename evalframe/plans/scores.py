@@ -36,6 +36,11 @@ def score_lists(spark: SparkSession, tables: str) -> DataFrame:
     return scores.score_lists(read_table(spark, tables, "metric_scores"))
 
 
+def score_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's scores per stage and metric in pages of bounded size, for runs too large for one list."""
+    return scores.score_pages(read_table(spark, tables, "metric_scores"))
+
+
 def run_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each run's nested baseline summary. Stores rounded ``summaries`` and their ``case_scores`` as JSON."""
     runs, answers, measurements = read_tables(spark, tables, "eval_runs", "baseline_answers", "metric_scores")
