@@ -32,6 +32,12 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, which means the same place on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
