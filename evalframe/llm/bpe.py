@@ -10,7 +10,6 @@ version of its Unicode tables.
 
 import json
 import re
-import struct
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -18,14 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from evalframe.llm.chunks import TOKEN_ID, ChunkEncoder, survives_cutting, valid_text
+from evalframe.llm.chunks import BYTE_CHARACTERS, TOKEN_ID, ChunkEncoder, pack_ids, survives_cutting, valid_text
+from evalframe.llm.planning import per_worker
 from evalframe.llm.ragged import Ragged, byte_portions
 
-# The bytes that stand for themselves in a byte-level vocabulary. The others take the characters from U+0100 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
-}
+_BYTE_OF_CHARACTER = {character: byte for byte, character in BYTE_CHARACTERS.items()}
 
 # A leaf holds ``rank << 32 | position``, which makes the leftmost of equal ranks the smallest.
 _POSITION_BITS = 32
@@ -102,7 +98,7 @@ class ByteBpe:
                     continue
                 for word, _ in split_words(part):
                     ids += merge_pairs([self.byte_ids[character] for character in word], self.ranks, self.merged)
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return pack_ids(ids)
 
         return ChunkEncoder(lambda chunks: map(encode_chunk, chunks))
 
@@ -129,15 +125,13 @@ def encode(docs: DataFrame, model: ByteBpe, text: str = "text", output: str = "i
     ids. Each row is encoded by itself, whatever its length and however often it repeats, and nothing is
     shuffled. All columns are kept, except one that is already named like the output.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    encoder = per_worker(docs.sparkSession, model.encoder)
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
         for texts in batches:
-            encoder = encoder or shared.value.encoder()
             for rows in byte_portions(texts):
-                yield encoder(texts[rows]).to_bytes()
+                yield encoder()(texts[rows]).to_bytes()
 
     # Otherwise the optimizer may run the function again for each expression that reads the ids.
     return docs.withColumn(output, encode_texts.asNondeterministic()(valid_text(text)))

@@ -5,6 +5,7 @@ ids, chunk by chunk, as the whole. Prose repeats its chunks so often that most a
 """
 
 import string
+import struct
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -18,6 +19,12 @@ from evalframe.llm.ragged import Ragged
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
+# The bytes that stand for themselves in a byte-level vocabulary. The others take the characters from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE_BYTES} | {
+    byte: chr(0x100 + place) for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
+}
+
 _REMEMBERED_CHUNKS = 400_000
 # The byte before the last of every white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
@@ -37,6 +44,10 @@ def valid_text(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def chunk_bounds(texts: Ragged) -> np.ndarray:
     """The byte offsets at which texts may be cut, their own starts and ends included.
 
