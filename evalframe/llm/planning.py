@@ -1,17 +1,18 @@
 """Small helpers that the operators' plans share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalframe.sources.scratch import materialise
 
 T = TypeVar("T")
 
-_BROADCAST_ROWS = 200_000
+_BROADCAST_BYTES, _ROW_OVERHEAD = 2**24, 64
+_LOTS = 2**53
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -29,9 +30,24 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store rows of a few fixed-width columns for a join: a broadcast one if they prove few, else a shuffled one."""
+    """Store one side of a join and measure it. It is broadcast if it proves small, and shuffled otherwise."""
     stored = materialise(rows)
-    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+    size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()[0]
+    return F.broadcast(stored) if (size or 0) <= _BROADCAST_BYTES else stored
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
+    """At most ``limit`` of ``n_rows`` rows, chosen by a hash of their content; all of them if they are that few."""
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
+    # The filter keeps every partition from sending a full sample of its own.
+    return rows.where(lot / _LOTS < 2 * limit / max(n_rows, 1)).orderBy(lot).limit(limit)
+
+
+def split_groups(rows: DataFrame, key: Sequence[str], weight: Column, limit: int, by: str, name: str) -> DataFrame:
+    """Add a column that deals each group's rows, by a hash of ``by``, into parts of about ``limit`` weight at most."""
+    heavy = rows.groupBy(*key).agg(F.ceil(F.sum(weight) / limit).alias(name)).where(F.col(name) > 1)
+    counted = rows.join(lookup_table(heavy), list(key), "left")
+    return counted.withColumn(name, F.pmod(F.xxhash64(F.lit(name), by), F.coalesce(name, F.lit(1))))
 
 
 def unused_names(rows: DataFrame, *names: str) -> list[str]:

@@ -19,10 +19,6 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
-    @classmethod
-    def of_rows(cls, rows: Sequence[np.ndarray]) -> "Ragged":
-        return cls.of_lengths(np.concatenate(rows), [len(row) for row in rows])
-
     @classmethod
     def of_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type = np.uint8) -> "Ragged":
         """A view of a string or binary column as rows of numbers. A null is an empty row."""
@@ -32,6 +28,15 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def of_lists(cls, column: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """A list column without nulls."""
+        column = contiguous(column)
+        return cls.of_lengths(column.flatten().to_numpy(), column.value_lengths().to_numpy())
+
+    def to_lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+
     def to_bytes(self) -> pa.Array:
         """A binary column with the bytes of each row."""
         bounds = self.offsets.astype(np.int64) * self.values.itemsize
