@@ -7,8 +7,10 @@ returns its digest, so that two runs or two versions can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evalframe.llm import bpe, packing, secret_scan, sharding, token_files
+from evalframe.llm import bit_codes, bpe, packing, secret_scan, sharding, token_files, toxicity, vectors, voronoi_search
 from evalframe.llm.chunks import TOKEN_ID
+from evalframe.llm.jaccard_join import JaccardJoin
+from evalframe.llm.lexicon_fit import learn_lexicon
 from evalframe.llm.tokenizer import tokenizer_file
 from evalframe.sources.store import Store
 
@@ -24,6 +26,11 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a Jaccard similarity of 0.75."""
+    return JaccardJoin(read_corpus_table(spark, tables, "documents")).groups()
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into sequences of 4096 tokens."""
     pieces = packing.pack_documents(read_corpus_table(spark, tables, "documents"), tokenizer_file(WORD_TOKENIZER))
@@ -31,6 +38,37 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def exact_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in fixed point with eight fractional bits."""
+    embeddings = vectors.finite_vectors(read_corpus_table(spark, tables, "embeddings"))
+    fixed = embeddings.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return voronoi_search.top_k(fixed.where(F.col("vec_id") % 50 == 0), fixed, 5)
+
+
+def approximate_neighbours(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Index all embeddings and find the twenty nearest of every twentieth."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    index = bit_codes.build_index(embeddings, Store(spark, output))
+    return index.search(embeddings.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def is_held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept for measuring a classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def corpus_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    return learn_lexicon(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that is learned from the labels that aren't held out."""
+    docs = read_corpus_table(spark, tables, "documents")
+    score = toxicity.toxicity_score(spark, corpus_lexicon(docs, read_corpus_table(spark, tables, "labels")))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of the text that they decode to."""
     model = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
