@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from evalframe.jobs import (
-    adapter_training,
     archive_delta,
     baseline_eval,
     judge_log,
@@ -114,12 +113,6 @@ def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFr
     return training_data.run(*inputs, store, args.seed)
 
 
-def _adapter_training(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
-    """Tune a low-rank adapter per run on the small built-in base model."""
-    inputs = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows")
-    return adapter_training.run(*inputs, store, seed=args.seed)
-
-
 def _post_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate each tuned model from its handed-over files."""
     settings = ReportSettings(args.threshold, args.best_from)
@@ -171,7 +164,6 @@ _COMMANDS = {
     "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, *_SAMPLING]),
     "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, *_SAMPLING]),
     "training-data": (_training_data, ["--tables", "--seed"]),
-    "adapter-training": (_adapter_training, ["--tables", "--seed"]),
     "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--system-prompt", *_REPORT]),
     "three-stage": (_three_stage, ["--tables", *_EVALUATOR, "--trainer", "--stages", *_SAMPLING]),
     "resume-scoring": (_resume_scoring, ["--tables", "--logs", "--judge", "--afresh", "--threshold", "--batch-rows"]),

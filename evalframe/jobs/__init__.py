@@ -1,6 +1,6 @@
 """Whole jobs, from input tables to written results.
 
 Each module has one entry point, ``run``, which writes to a ``Store`` and returns its main result.
-Running again with the same store resumes or replaces, and never doubles rows. The stores of
-``three_stage`` and ``adapter_training`` belong to one set of inputs; the others follow inputs that change.
+Running again with the same store resumes or replaces, and never doubles rows. The store of
+``three_stage`` belongs to one set of inputs; the others follow inputs that change.
 """

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evalframe.jobs import (
-    adapter_training,
     archive_delta,
     baseline_eval,
     judge_log,
@@ -42,12 +41,6 @@ def training_data_job(spark: SparkSession, tables: str, output: str | None = Non
     return training_data.run(*inputs, Store(spark, output))
 
 
-def adapter_training_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Tune a low-rank adapter per run on a small stand-in base model and export its best checkpoint."""
-    inputs = read_tables(spark, tables, "eval_runs", "chat_templates", "qa_rows")
-    return adapter_training.run(*inputs, Store(spark, output))
-
-
 def post_eval_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Evaluate each tuned model from its handed-over files and compare it with its baseline."""
     evaluator = Evaluator(stand_ins.keyword_model, stand_ins.recall_judge)

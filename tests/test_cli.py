@@ -17,7 +17,6 @@ TABLE_COMMANDS = {
     "baseline-eval": [*MODEL, *JUDGE, "--sample-size", "3", "--split", "validation"],
     "live-eval": [*MODEL, *ENDPOINT, "--sample-size", "3"],
     "training-data": ["--seed", "1"],
-    "adapter-training": [],
     "three-stage": [*MODEL, *JUDGE, *TRAINER, "--stages", "tuning"],
     "resume-scoring": [*JUDGE, "--afresh"],
     "judge-log": [],
