@@ -26,7 +26,6 @@ from evalframe.operators.pacing import Pacing
 from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
 from evalframe.settings import BATCH_ROWS, Budget, EvalSettings, ReportSettings
-from evalframe.sources.archives import read_archive_folders
 from evalframe.sources.checkpoint_log import read_log_files
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
@@ -145,7 +144,7 @@ def _sweep_report(spark: SparkSession, store: Store, args: Namespace) -> DataFra
 
 def _archive_delta(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Write the delta report of every archived experiment."""
-    return archive_delta.run(read_archive_folders(spark, args.archives), store)
+    return archive_delta.run(args.archives, store)
 
 
 def _query(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:

@@ -11,8 +11,6 @@ _CONTROL_CHARACTERS_ONLY = {
     "allowNonNumericNumbers": "false",
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, control_characters: bool = False) -> DataFrame:
@@ -48,14 +46,6 @@ def _escape_control_characters(container: Column) -> Column:
     return F.get(F.from_json(wrapped, "array<string>", _CONTROL_CHARACTERS_ONLY), 0)
 
 
-def quote_numbers(text: ColumnOrName) -> Column:
-    """Turn the numbers inside a JSON text into strings, so that 1.50 is read as it was written.
-
-    Valid JSON stays valid and invalid JSON stays invalid.
-    """
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-
-
 def member(value: ColumnOrName, name: str) -> Column:
     """A member of an object; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
@@ -66,11 +56,6 @@ def members(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def items(value: ColumnOrName) -> Column:
-    """An array as a list of VARIANT, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def as_string(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 

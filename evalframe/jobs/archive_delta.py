@@ -5,6 +5,7 @@ The store gets these JSON tables:
 - ``delta_reports``: one nested report per archive, with rounded changes and the verdict
 - ``baseline_only``: metrics that weren't scored again after tuning
 - ``unqualified_archives``: archives with a missing or unreadable summary
+- ``stray_files``, for a folder: files in subfolders that aren't named by an archive id
 """
 
 from pyspark.sql import DataFrame
@@ -12,32 +13,33 @@ from pyspark.sql import functions as F
 
 from evalframe.operators import comparison
 from evalframe.operators.reports import delta_documents
-from evalframe.sources.archives import BASE_SUMMARY_FILE, POST_SUMMARY_FILE, file_state, parse_files, summary_metrics
+from evalframe.sources import archives
+from evalframe.sources.archives import BASE_SUMMARY_FILE, POST_SUMMARY_FILE, file_state
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 _KEY = "archive_id"
 
 
-def run(files: DataFrame, store: Store) -> DataFrame:
-    """Run the job on an ``archive_files`` table; returns each metric's unrounded changes and the verdict."""
+def run(files: DataFrame | str, store: Store) -> DataFrame:
+    """Run the job on an ``archive_files`` table or a folder; returns the unrounded changes and the verdicts."""
+    files, strays = archives.files_and_strays(store.spark, files)
     is_summary = F.col("file_name").isin(BASE_SUMMARY_FILE, POST_SUMMARY_FILE)
-    documents = parse_files(files.withColumn("content", F.when(is_summary, F.col("content"))))
-    states = materialise(
-        documents.groupBy(_KEY).agg(
-            file_state(BASE_SUMMARY_FILE).alias("base_state"), file_state(POST_SUMMARY_FILE).alias("post_state")
-        )
+    parts = materialise(archives.parse_files(files.withColumn("content", F.when(is_summary, F.col("content")))))
+    states = parts.groupBy(_KEY).agg(
+        file_state(BASE_SUMMARY_FILE).alias("base_state"), file_state(POST_SUMMARY_FILE).alias("post_state")
     )
     qualifies = F.expr("base_state = 'ok' AND post_state = 'ok'")
     qualified = states.where(qualifies)
     compared = materialise(
-        comparison.compare_summaries(summary_metrics(documents), _KEY).join(qualified, _KEY, "left_semi")
+        comparison.compare_summaries(archives.summary_metrics(parts), _KEY).join(qualified, _KEY, "left_semi")
     )
     deltas = comparison.metric_deltas(compared)
     tables = {
         "delta_reports": delta_documents(qualified, deltas, _KEY),
         "baseline_only": comparison.baseline_only(compared, _KEY),
         "unqualified_archives": states.where(~qualifies),
+        **strays,
     }
     store.write_all(tables, "json")
     return comparison.with_verdict(deltas, _KEY).select(

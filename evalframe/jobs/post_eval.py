@@ -8,6 +8,7 @@ these JSON tables:
 - ``cluster_counts``, ``inspected_cases``, ``best_cases`` and ``worst_cases``
 - ``deltas`` and the nested ``delta_reports``, both with the verdict
 - ``unqualified_archives``: archives with a missing or unreadable file
+- ``stray_files``, for a folder: files in subfolders that aren't named by an archive id
 """
 
 from pyspark.sql import DataFrame
@@ -32,21 +33,20 @@ def run(
 ) -> DataFrame:
     """Run the job on an ``archive_files`` table or a folder of archives; returns the figures per metric.
 
-    Archives don't record their system prompt: pass the one that the models were tuned with. A restart
+    ``system_prompt`` stands in where a summary doesn't record the one that its model was tuned with. A restart
     repeats no finished case.
     """
-    if isinstance(files, str):
-        files = archives.read_archive_folders(store.spark, files)
-    documents = archives.parse_files(files)
-    states = materialise(archives.handover_states(documents))
-    runs = states.where("ready").selectExpr("archive_id AS run_id", "model", "judge", "n_answers AS n_samples")
-    answers = archives.answer_cases(documents).withColumnsRenamed(
-        {"archive_id": "run_id", "generated_answer": "baseline_answer"}
+    files, strays = archives.files_and_strays(store.spark, files)
+    parts = materialise(archives.parse_files(files, cases_of=[archives.ANSWERS_FILE]))
+    states = materialise(archives.handover_states(parts)).fillna({"system_prompt": system_prompt})
+    runs = states.where("ready").selectExpr(
+        "archive_id AS run_id", "model", "judge", "system_prompt", "n_answers AS n_samples"
     )
-    cases = join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumns(
-        {"adapter": F.col("run_id").cast("string"), "system_prompt": F.lit(system_prompt)}
+    answers = archives.answer_cases(parts).withColumnsRenamed(
+        {"archive_id": "run_id", "generated_answer": "baseline_answer"}
     )
-    baseline = archives.summary_metrics(documents.where(F.col("file_name") == archives.BASE_SUMMARY_FILE))
+    cases = join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumn("adapter", F.col("run_id").cast("string"))
+    baseline = archives.summary_metrics(parts.where(F.col("file_name") == archives.BASE_SUMMARY_FILE))
     tables = evaluate_tuned(
         runs, materialise(cases), baseline.withColumnRenamed("archive_id", "run_id"), store, evaluator, settings
     )
@@ -54,5 +54,5 @@ def run(
     tables["unqualified_archives"] = states.where("NOT ready").select(
         "archive_id", "answers_state", "scores_state", "has_adapter"
     )
-    deltas = store.write_all(tables, "json")["deltas"]
+    deltas = store.write_all(tables | strays, "json")["deltas"]
     return deltas.select("archive_id", "metric", "n", "post_avg", "post_pass_rate", "base_avg", "verdict")

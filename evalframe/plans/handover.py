@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from evalframe.operators import cases
 from evalframe.sources import archives
 from evalframe.sources.answer_sets import read_answers, write_answers
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
 
 def _readable(spark: SparkSession, tables: str, output: str | None, *file_names: str) -> DataFrame:
     files = read_table(spark, tables, "archive_files").where(F.col("file_name").isin(*file_names))
-    documents = archives.parse_files(files)
-    Store(spark, output).write("unreadable_files", archives.unreadable_files(documents))
-    return documents
+    parts = materialise(archives.parse_files(files, cases_of=[archives.ANSWERS_FILE]))
+    Store(spark, output).write("unreadable_files", archives.unreadable_files(parts))
+    return parts
 
 
 def handover_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each experiment's baseline files and adapter are present and readable."""
-    documents = archives.parse_files(read_table(spark, tables, "archive_files"))
-    return archives.handover_states(documents).drop("model", "judge")
+    parts = archives.parse_files(read_table(spark, tables, "archive_files"))
+    return archives.handover_states(parts).drop("model", "judge", "system_prompt")
 
 
 def answers_read(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def answers_read(spark: SparkSession, tables: str, output: str | None = None) ->
 def summary_explode(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """All summary files as one table with a row per metric. Stores the ``unreadable_files``."""
     summaries = _readable(spark, tables, output, archives.BASE_SUMMARY_FILE, archives.POST_SUMMARY_FILE)
-    return archives.summary_metrics(summaries)
+    return archives.summary_metrics(summaries).drop("n_is_integer")
 
 
 def answers_roundtrip(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

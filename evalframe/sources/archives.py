@@ -1,14 +1,21 @@
-"""Experiment archives: folders of indented JSON files that one stage left for the next."""
+"""Experiment archives: folders of indented JSON files that one stage left for the next.
 
-from collections.abc import Mapping
+``parse_files`` reads each file once, into rows of bounded size. The other functions take those rows.
+"""
 
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from evalframe.functions import strict_json
-from evalframe.functions.strict_json import as_number, member
-from evalframe.functions.text import TEXT_LIST, to_text
+from evalframe.functions.text import TEXT_LIST, or_empty, to_text
 from evalframe.settings import BASE, POST
+from evalframe.sources.folders import full_path
+from evalframe.sources.json_walk import Cursor, Integer, Number, as_count, as_number, as_object, as_text
 
 # The files of an archive.
 ANSWERS_FILE = "baseline_answers.json"
@@ -17,7 +24,7 @@ POST_SUMMARY_FILE = "post_eval_scores.json"
 ADAPTER_FILE = "adapter_config.json"
 
 # The schemas of the files. Baseline and post-tuning summaries share one; the latter fill fewer fields.
-ANSWER_FIELDS = ("question", "expected_answer", "generated_answer", "context")
+ANSWER_TEXTS = ("question", "expected_answer", "generated_answer")
 SUMMARY_FIELDS = {
     "model": "string",
     "dataset": "string",
@@ -28,94 +35,203 @@ SUMMARY_FIELDS = {
 }
 METRIC_FIELDS = {"avg_score": "double", "pass_rate": "double", "n": "bigint"}
 
+_DOCUMENT_FIELDS = {**SUMMARY_FIELDS, "system_prompt": "string", "base_model": "string"}
+_READERS = {"string": as_text, "bigint": as_count, "double": as_number}
+_BATCH_ROWS = 128
+
+
+def _ddl(fields: dict[str, str]) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+
+
+_PARTS = f"""
+    archive_id bigint, file_name string, part string, position bigint,
+    document struct<{_ddl(_DOCUMENT_FIELDS)}, n_answers bigint,
+                    metrics array<struct<metric string, {_ddl(METRIC_FIELDS)}, n_is_integer boolean>>>,
+    answer struct<{_ddl(dict.fromkeys(ANSWER_TEXTS, "string"))}, context string, context_list array<string>>,
+    entry struct<idx bigint, scores array<struct<metric string, score double>>>
+"""
+
 
 def read_archive_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/<archive_id>/<file_name>`` files as an ``archive_files`` table, one row per file."""
-    files = spark.read.load(f"{folder}/*/*.json", "binaryFile")
+    """Read ``<folder>/<archive_id>/<name>.json`` files as an ``archive_files`` table, one row per file."""
+    files = _json_files(spark, folder).where(F.col("archive_id").isNotNull())
+    return files.select("archive_id", "file_name", F.col("content").cast("string"))
+
+
+def stray_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each JSON file that ``read_archive_folders`` passes over, as its folder is no archive id."""
+    return _json_files(spark, folder).where(F.col("archive_id").isNull()).select("path")
+
+
+def files_and_strays(spark: SparkSession, source: DataFrame | str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """For jobs that take a table or a folder: the table, and for a folder the ``stray_files`` to report."""
+    if isinstance(source, str):
+        return read_archive_folders(spark, source), {"stray_files": stray_files(spark, source)}
+    return source, {}
+
+
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     steps = F.split("path", "/")
-    return files.select(
-        F.element_at(steps, -2).cast("bigint").alias("archive_id"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    parent = F.element_at(steps, -2)
+    number = parent.try_cast("bigint")
+    in_archive = (number.cast("string") == parent) & (F.size(steps) == len(full_path(spark, folder).split("/")) + 2)
+    return files.withColumns({"archive_id": F.when(in_archive, number), "file_name": F.element_at(steps, -1)})
+
 
+def parse_files(files: DataFrame, cases_of: Iterable[str] = ()) -> DataFrame:
+    """Turn each file into rows, whose ``part`` names the column that they fill.
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``document``, which is null if the file is unreadable.
+    - One 'document' with the file's settings and figures; null if the file is unreadable. An answer file must be
+      exactly one JSON array, and any other file exactly one JSON object.
+    - If the file is readable and its name is in ``cases_of``: an 'answer' for each element of an answer file, or
+      an 'entry' for each item of ``per_case`` that has an integer ``idx``, both with their ``position``.
 
-    An answer file must be exactly one JSON array, any other file exactly one JSON object. All values of
-    an answer file are text, so its numbers are kept as they were written.
+    The size of a file or of a string doesn't matter. Only nesting by the thousand counts as damage.
     """
-    content, holds_answers = F.col("content"), F.col("file_name") == ANSWERS_FILE
-    text = F.when(holds_answers & content.rlike(r"\A\s*\["), strict_json.quote_numbers(content)).when(
-        ~holds_answers & content.rlike(r"\A\s*\{"), content
-    )
-    return strict_json.with_json(files, "document", text).drop("content")
+    cases_of, schema = set(cases_of), to_arrow_schema(StructType.fromDDL(_PARTS))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = []
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                reader = _FileReader(file, schema, file["file_name"] in cases_of)
+                try:
+                    document = reader.read(Cursor(content.as_py() or ""))
+                except (ValueError, RecursionError):
+                    document, reader.cases = None, []
+                documents.append({**file, "part": "document", "document": document})
+                yield from reader.cases
+            yield pa.RecordBatch.from_pylist(documents, schema)
+
+    return files.select("archive_id", "file_name", "content").mapInArrow(parse, _PARTS)
+
+
+class _FileReader:
+    """Holds a file's ``cases`` back, in Arrow's compact form, until its end has shown that it is whole."""
+
+    def __init__(self, file: dict, schema: pa.Schema, keeps_cases: bool) -> None:
+        self._file, self._schema, self._keeps_cases = file, schema, keeps_cases
+        self.cases: list[pa.RecordBatch] = []
+
+    def read(self, cursor: Cursor) -> dict:
+        if self._file["file_name"] == ANSWERS_FILE:
+            document = {"n_answers": self._read_cases(cursor.elements(), "answer", _answer)}
+        else:
+            members = {}
+            for name in cursor.names():
+                if name == "per_case" and cursor.peek() == "[":
+                    self._read_cases(cursor.elements(), "entry", _entry)
+                else:
+                    members[name] = cursor.value()
+                    self.cases = [] if name == "per_case" else self.cases
+            document = _document(members)
+        cursor.expect("")
+        return document
+
+    def _read_cases(self, elements: Iterator[object], part: str, convert: Callable[[dict], dict | None]) -> int:
+        self.cases, count = [], 0
+        while some := list(itertools.islice(elements, _BATCH_ROWS)):
+            if self._keeps_cases:
+                converted = enumerate((convert(as_object(element)) for element in some), count)
+                rows = [{**self._file, "part": part, "position": at, part: case} for at, case in converted if case]
+                self.cases.append(pa.RecordBatch.from_pylist(rows, self._schema))
+            count += len(some)
+        return count
+
+
+def _typed(members: dict, types: dict[str, str]) -> dict:
+    return {name: _READERS[data_type](members.get(name)) for name, data_type in types.items()}
+
+
+def _document(members: dict) -> dict:
+    stated = {as_text(name): as_object(figures) for name, figures in as_object(members.get("metrics")).items()}
+    metrics = [
+        {"metric": name, **_typed(figures, METRIC_FIELDS), "n_is_integer": isinstance(figures.get("n"), Integer)}
+        for name, figures in stated.items()
+    ]
+    return {**_typed(members, _DOCUMENT_FIELDS), "metrics": metrics}
+
+
+def _answer(element: dict) -> dict:
+    def text(value: object) -> str | None:
+        if isinstance(value, list):
+            return "\n".join(item.strip() for item in map(as_text, value) if item)
+        return as_text(value)
+
+    answer, context = {name: text(element.get(name)) for name in ANSWER_TEXTS}, element.get("context")
+    if isinstance(context, list):
+        return {**answer, "context_list": [as_text(item) for item in context]}
+    return {**answer, "context": as_text(context)}
+
+
+def _entry(item: dict) -> dict | None:
+    if not isinstance(item.get("idx"), Integer) or (idx := as_count(item["idx"])) is None:
+        return None
+    measured = as_object(item.get("scores")).items()
+    scores = [(as_text(name), float(score)) for name, score in measured if isinstance(score, Number | bool)]
+    return {"idx": idx, "scores": sorted(scores)}
+
 
+def _of_part(parts: DataFrame, part: str) -> DataFrame:
+    return parts.where(F.col("part") == part)
 
-def unreadable_files(documents: DataFrame) -> DataFrame:
-    return documents.where(F.col("document").isNull()).select("archive_id", "file_name")
+
+def unreadable_files(parts: DataFrame) -> DataFrame:
+    return _of_part(parts, "document").where(F.col("document").isNull()).select("archive_id", "file_name")
 
 
 def file_state(file_name: str) -> Column:
-    """Aggregate over an archive's documents: whether a file is 'ok', 'unreadable' or 'missing'."""
-    readable = F.max(F.when(F.col("file_name") == file_name, F.col("document").isNotNull()))
+    """Aggregate over an archive's parts: whether a file is 'ok', 'unreadable' or 'missing'."""
+    is_document = (F.col("part") == "document") & (F.col("file_name") == file_name)
+    readable = F.max(F.when(is_document, F.col("document").isNotNull()))
     return F.when(readable, "ok").when(~readable, "unreadable").otherwise("missing")
 
 
-def handover_states(documents: DataFrame) -> DataFrame:
-    """Per archive: whether it is ``ready`` for post-tuning evaluation, and the model and judge to use."""
+def handover_states(parts: DataFrame) -> DataFrame:
+    """Per archive: whether it is ``ready`` for post-tuning evaluation, and the settings to use there."""
 
     def field(file_name: str, name: str) -> Column:
-        return F.max(F.when(F.col("file_name") == file_name, _text("document", name)))
+        return F.max(F.when(F.col("file_name") == file_name, F.col("document")[name]))
 
-    states = documents.groupBy("archive_id").agg(
+    states = _of_part(parts, "document").groupBy("archive_id").agg(
         F.coalesce(field(ADAPTER_FILE, "base_model"), field(BASE_SUMMARY_FILE, "model")).alias("model"),
         field(BASE_SUMMARY_FILE, "judge").alias("judge"),
+        field(BASE_SUMMARY_FILE, "system_prompt").alias("system_prompt"),
         file_state(ANSWERS_FILE).alias("answers_state"),
         file_state(BASE_SUMMARY_FILE).alias("scores_state"),
         F.bool_or(F.col("file_name") == ADAPTER_FILE).alias("has_adapter"),
-        F.max(F.array_size(strict_json.items("document"))).cast("bigint").alias("n_answers"),
+        field(ANSWERS_FILE, "n_answers").alias("n_answers"),
     )
     return states.withColumn("ready", F.expr("answers_state = 'ok' AND scores_state = 'ok' AND has_adapter"))
 
 
-def answer_cases(documents: DataFrame) -> DataFrame:
-    """One numbered case per element of each answer file, with every field as text."""
-    elements = documents.where(F.col("file_name") == ANSWERS_FILE).select(
-        "archive_id", F.posexplode(strict_json.items("document")).alias("idx", "element")
-    )
-    fields = [_field_text("element", name).alias(name) for name in ANSWER_FIELDS]
-    return elements.select("archive_id", F.col("idx").cast("bigint"), *fields)
-
+def raw_answers(parts: DataFrame) -> DataFrame:
+    """One numbered case per element of each answer file. Nulls stay, and a context keeps its kind."""
+    return _of_part(parts, "answer").select("archive_id", F.col("position").alias("idx"), "answer.*")
 
-def _field_text(element: str, name: str) -> Column:
-    listed = F.try_variant_get(element, f"$.{name}", "array<string>")
-    return F.when(listed.isNull(), to_text(_text(element, name))).otherwise(to_text(listed, TEXT_LIST))
 
+def answer_cases(parts: DataFrame) -> DataFrame:
+    """``raw_answers`` with every field as text."""
+    context = F.coalesce("context", to_text("context_list", TEXT_LIST)).alias("context")
+    texts = [or_empty(name).alias(name) for name in ANSWER_TEXTS]
+    return raw_answers(parts).select("archive_id", "idx", *texts, context)
 
-def _text(document: str, name: str) -> Column:
-    return F.try_variant_get(document, f"$.{name}", "string")
 
+def case_scores(parts: DataFrame) -> DataFrame:
+    """The ``scores`` that each baseline summary lists per ``idx``, ordered by metric. The first entry counts."""
+    entries = _of_part(parts, "entry").where(F.col("file_name") == BASE_SUMMARY_FILE)
+    return entries.groupBy("archive_id", "entry.idx").agg(F.min_by("entry.scores", "position").alias("scores"))
 
-def _typed_fields(document: str, types: Mapping[str, str]) -> list[Column]:
-    return [
-        (_text(document, name) if data_type == "string" else as_number(member(document, name), data_type)).alias(name)
-        for name, data_type in types.items()
-    ]
 
-
-def summary_metrics(documents: DataFrame) -> DataFrame:
+def summary_metrics(parts: DataFrame) -> DataFrame:
     """One row per metric of each baseline or post-tuning summary.
 
-    What a file lacks is null, and so is a numeric field that holds no number.
+    What a file lacks is null, and so is a numeric field that holds no number. ``n_is_integer`` says whether
+    ``n`` was written as one.
     """
-    summaries = documents.where(F.col("file_name").isin(BASE_SUMMARY_FILE, POST_SUMMARY_FILE)).select(
-        "archive_id",
-        F.when(F.col("file_name") == BASE_SUMMARY_FILE, BASE).otherwise(POST).alias("stage"),
-        *_typed_fields("document", SUMMARY_FIELDS),
-        strict_json.members(member("document", "metrics")).alias("metrics"),
-    )
-    return summaries.select("*", F.explode("metrics").alias("metric", "figures")).select(
-        "archive_id", "stage", "metric", *SUMMARY_FIELDS, *_typed_fields("figures", METRIC_FIELDS)
-    )
+    summaries = _of_part(parts, "document").where(F.col("file_name").isin(BASE_SUMMARY_FILE, POST_SUMMARY_FILE))
+    stage = F.when(F.col("file_name") == BASE_SUMMARY_FILE, BASE).otherwise(POST).alias("stage")
+    listed = summaries.select("archive_id", stage, "document.*", F.inline("document.metrics"))
+    return listed.select("archive_id", "stage", "metric", *SUMMARY_FIELDS, *METRIC_FIELDS, "n_is_integer")

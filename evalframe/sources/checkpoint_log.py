@@ -1,10 +1,16 @@
 """The checkpoint log of a scoring pass: JSON Lines with one entry per finished case."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evalframe.functions import strict_json
 from evalframe.settings import CASE_KEY
+from evalframe.sources.folders import list_names
+
+logger = logging.getLogger(__name__)
 
 ENTRY_SCHEMA = "run_id bigint, idx bigint, question string, scores map<string,double>"
 
@@ -13,10 +19,15 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<run_id>.jsonl`` files as a ``checkpoint_lines`` table.
 
     A line's id is the byte at which its block of the file starts plus its place within the block. That
-    orders the lines of a file, however many tasks read it.
+    orders the lines of a file, however many tasks read it. A file that isn't named by a run id is passed
+    over with a warning.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.jsonl").select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("run_id"),
+    for name in list_names(spark, folder):
+        if name.endswith(".jsonl") and not re.fullmatch(r"-?\d{1,19}", name.partition(".")[0]):
+            logger.warning("%s/%s is not named by a run id and is passed over", folder, name)
+    run_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    lines = spark.read.text(folder, pathGlobFilter="*.jsonl").where(run_id.isNotNull()).select(
+        run_id.alias("run_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),

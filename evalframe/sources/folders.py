@@ -32,8 +32,14 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, as Spark reports the paths of the files in it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def full_address(spark: SparkSession, location: str) -> str:
-    """A location with its file system spelled out, which means the same place on every machine."""
+    """A location as a URI, which means the same place on every machine and to every library."""
     file_system, path = _locate(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 

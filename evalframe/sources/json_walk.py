@@ -1,0 +1,93 @@
+"""Read one standard JSON array or object piece by piece, whatever its size.
+
+Spark's JSON parsers give null beyond fixed sizes of strings and documents, which looks just like damage. These
+helpers run inside tasks and never build more than one element at a time.
+"""
+
+import json
+import re
+from collections.abc import Iterator
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+class Number(str):
+    """A number as it was written."""
+
+
+class Integer(Number):
+    """A number that was written without fraction or exponent."""
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")
+
+
+class Cursor:
+    """A place in a JSON text. Every method raises ``ValueError`` where the text isn't what it expects."""
+
+    def __init__(self, text: str) -> None:
+        self._text, self._position = text, 0
+        self._decode = json.JSONDecoder(parse_float=Number, parse_int=Integer, parse_constant=_refuse).raw_decode
+
+    def peek(self) -> str:
+        """The next character that isn't white space; empty at the end."""
+        self._position = _SPACE.match(self._text, self._position).end()
+        return self._text[self._position : self._position + 1]
+
+    def expect(self, character: str) -> None:
+        if self.peek() != character:
+            raise ValueError(f"expected {character or 'the end'} at character {self._position}")
+        self._position += 1
+
+    def value(self) -> object:
+        self.peek()
+        value, self._position = self._decode(self._text, self._position)
+        return value
+
+    def elements(self) -> Iterator[object]:
+        """The values of the array that comes next."""
+        return (self.value() for _ in self._items("[", "]"))
+
+    def names(self) -> Iterator[str]:
+        """The member names of the object that comes next. Read each one's value before asking for more."""
+        for _ in self._items("{", "}"):
+            if self.peek() != '"':
+                raise ValueError(f"expected a name at character {self._position}")
+            name = self.value()
+            self.expect(":")
+            yield name
+
+    def _items(self, opening: str, closing: str) -> Iterator[None]:
+        self.expect(opening)
+        if self.peek() != closing:
+            yield
+            while self.peek() == ",":
+                self.expect(",")
+                yield
+        self.expect(closing)
+
+
+def as_object(value: object) -> dict:
+    return value if isinstance(value, dict) else {}
+
+
+def as_text(value: object) -> str | None:
+    """A string as it is, a number as it was written, anything else but null as JSON."""
+    if value is None:
+        return None
+    text = str(value) if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    # Half a surrogate pair has no UTF-8.
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def as_number(value: object) -> float | None:
+    return float(value) if isinstance(value, Number) else None
+
+
+def as_count(value: object) -> int | None:
+    """The whole part of a number, if bigint can hold it."""
+    if not isinstance(value, Number) or abs(float(value)) > 2**63:
+        return None
+    whole = int(value if isinstance(value, Integer) else float(value))
+    return whole if -(2**63) <= whole < 2**63 else None

@@ -119,8 +119,44 @@ def test_answer_files_keep_numbers_as_they_were_written(spark, tmp_path):
     (tmp_path / "3").mkdir()
     content = '[\n {"question": "gr\xfcn?", "expected_answer": 1.50, "context": [0, " a ", null]}\n]'
     (tmp_path / "3" / archives.ANSWERS_FILE).write_text(content, encoding="utf-8")
-    documents = archives.parse_files(archives.read_archive_folders(spark, str(tmp_path)))
-    assert tuples(archives.answer_cases(documents)) == [(3, 0, "gr\xfcn?", "1.50", "", "0\na")]
+    parts = archives.parse_files(archives.read_archive_folders(spark, str(tmp_path)), [archives.ANSWERS_FILE])
+    assert tuples(archives.answer_cases(parts)) == [(3, 0, "gr\xfcn?", "1.50", "", "0\na")]
+
+
+def parsed_whole_and_cut(spark, folder, file_name, document):
+    """The parts of a file as archive 1, and of the same file without its last character as archive 2."""
+    content = json.dumps(document)
+    for archive_id, text in ((1, content), (2, content[:-1])):
+        (folder / str(archive_id)).mkdir()
+        (folder / str(archive_id) / file_name).write_text(text)
+    parts = scratch.materialise(archives.parse_files(archives.read_archive_folders(spark, str(folder)), [file_name]))
+    assert tuples(archives.unreadable_files(parts)) == [(2, file_name)]
+    return parts
+
+
+@pytest.mark.parametrize(("n_cases", "length"), [(242, 580_000), (1, 21_000_000)])
+def test_an_answer_file_of_any_size_gives_all_its_cases_unless_it_is_cut(spark, tmp_path, n_cases, length):
+    parts = parsed_whole_and_cut(spark, tmp_path, archives.ANSWERS_FILE, [{"context": "x" * length}] * n_cases)
+    found = archives.answer_cases(parts).select("archive_id", "idx", F.length("context"))
+    assert tuples(found) == [(1, idx, length) for idx in range(n_cases)]
+
+
+def test_a_summary_with_a_million_cases_gives_its_metrics_and_scores(spark, tmp_path):
+    summary = {"per_case": [{"idx": idx, "scores": {"m": 0.5}} for idx in range(1_100_000)], "metrics": {"m": {"n": 7}}}
+    parts = parsed_whole_and_cut(spark, tmp_path, archives.BASE_SUMMARY_FILE, summary)
+    assert tuples(archives.summary_metrics(parts), "archive_id", "metric", "n") == [(1, "m", 7)]
+    assert archives.case_scores(parts).count() == 1_100_000
+
+
+def test_stray_files_and_folders_are_reported_and_passed_over(spark, tmp_path, caplog):
+    strays = ["07/a.json", "7/9/a.json", "a.json", "notes/a.json"]
+    for name in ["7/a.json", *strays, "7.jsonl", "notes.jsonl"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    assert tuples(archives.read_archive_folders(spark, f"{tmp_path}/")) == [(7, "a.json", "{}")]
+    assert tuples(archives.stray_files(spark, str(tmp_path))) == [(f"file:{tmp_path}/{name}",) for name in strays]
+    assert tuples(checkpoint_log.read_log_files(spark, str(tmp_path)), "run_id") == [(7,)]
+    assert "notes.jsonl" in caplog.text
 
 
 def test_one_split_is_read_without_opening_the_others(spark, awkward_tables, store):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from evalframe.functions import strict_json
 from evalframe.operators.replies import extract_payloads, normalise_payloads
 from evalframe.plans import judge_calls
-from tests.support import frame, records
+from evalframe.sources import archives
+from tests.support import frame, records, tuples
 
 INVALID = object()
 KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -54,16 +55,14 @@ def test_accepts_and_reads_exactly_what_python_does(mutated, control_characters)
         assert found == parse(row["text"], strict=not control_characters), row["text"]
 
 
-def test_quoting_numbers_keeps_their_spelling_and_the_validity_of_the_text(mutated):
-    containers = mutated.where(F.col("text").rlike(r"\A[\[{]"))
-    for row in records(containers.withColumn("quoted", strict_json.quote_numbers("text"))):
-        assert parse(row["quoted"]) == parse(row["text"], parse_int=str, parse_float=str), row["text"]
-
-
-def test_a_long_text_is_parsed_whole():
-    text = json.dumps([{"text": 'a "quote"\n' * 100_000, "number": 1}] * 2)
-    parsed = strict_json.with_json(frame("text string", [(text,)]), "value", strict_json.quote_numbers("text"))
-    assert json.loads(parsed.select(F.to_json("value")).first()[0]) == parse(text, parse_int=str)
+@pytest.mark.parametrize(("file_name", "kind"), [(archives.ANSWERS_FILE, list), (archives.BASE_SUMMARY_FILE, dict)])
+def test_an_archive_file_is_readable_exactly_if_python_reads_it(mutated, file_name, kind):
+    texts = [text for (text,) in tuples(mutated)]
+    texts += [f'{{"per_case": {text}}}' for text in texts] + ["[" * 100_000]
+    files = frame("archive_files", [(number, file_name, text) for number, text in enumerate(texts)])
+    unreadable = archives.unreadable_files(archives.parse_files(files, [file_name]))
+    expected = [(number,) for number, text in enumerate(texts[:-1]) if not isinstance(parse(text), kind)]
+    assert tuples(unreadable, "archive_id") == [*expected, (len(texts) - 1,)]
 
 
 def assert_normalised(rows):
