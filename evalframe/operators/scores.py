@@ -139,14 +139,21 @@ def score_table(store: Store) -> KeyedTable:
     return KeyedTable(store, _SCORE_TABLE_SCHEMA, SCORE_KEY, precedence=F.col("score_id"))
 
 
-def upsert_scores(measurements: DataFrame, store: Store, delivery: str, batches: int = 1) -> DataFrame:
+def upsert_scores(measurements: DataFrame, store: Store, delivery: str | None = None, batches: int = 1) -> DataFrame:
     """Apply a delivery of new, repeated or late measurements to the stored table, and return the table.
 
-    ``delivery`` names these measurements. Each of its batches is committed by itself, so the same call
-    after a stop goes on with the first unfinished one.
+    ``delivery`` names these measurements; by default, a digest of them does. Each of its batches is committed
+    by itself, so the same call after a stop goes on with the first unfinished one.
     """
     table = score_table(store)
     rows = measurements.select(*SCORE_KEY, "score_id", finite("score").alias("score"), "error", "scored_at")
+    delivery = delivery or _content_digest(rows)
     for number, batch in enumerate(split_batches(rows, ["score_id"], batches), start=1):
         table.upsert(batch, f"{delivery}-{number}-of-{batches}")
     return table.read()
+
+
+def _content_digest(rows: DataFrame) -> str:
+    """A name for these rows in any order. Their hashes are summed, since an XOR would let copies cancel out."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+    return f"{count}-rows-{int(total or 0) % 2**64:016x}"

@@ -7,6 +7,7 @@ from evalframe.models import JudgeLoader, ModelLoader, stand_ins
 from evalframe.operators import cases, inference, judging, prompts, resume, scores
 from evalframe.settings import CASE_KEY
 from evalframe.sources import checkpoint_log
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
@@ -48,6 +49,7 @@ def judge_batch(
 def checkpoint_read(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The completed cases and their scores from damaged checkpoint logs. Stores the ``skipped_lines``."""
     parsed = checkpoint_log.parse_lines(read_table(spark, tables, "checkpoint_lines"))
+    parsed = materialise(parsed.withColumn("line", F.when(F.col("idx").isNull(), F.col("line"))))
     skipped = parsed.where(F.col("idx").isNull()).select("run_id", "line_id", "line")
     Store(spark, output).write("skipped_lines", skipped)
     return checkpoint_log.first_entries(parsed)
@@ -74,5 +76,4 @@ def merge_scored(spark: SparkSession, tables: str, output: str | None = None) ->
 def score_upsert(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Apply all measurements, batch by batch, to a stored table of current scores and read it back."""
     measurements = read_table(spark, tables, "metric_scores")
-    count, last_id = measurements.agg(F.count("*"), F.max("score_id")).first()
-    return scores.upsert_scores(measurements, Store(spark, output), f"{count}-rows-to-{last_id}", batches)
+    return scores.upsert_scores(measurements, Store(spark, output), batches=batches)

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from evalframe.operators import fields, resume, scores
-from evalframe.plans import datasets, handover
+from evalframe.plans import datasets, handover, scoring
 from evalframe.sources import archives, checkpoint_log, scratch, splits
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.tables import read_table
-from tests.support import Stop, frame, tuples
+from tests.support import Stop, arrow_table, frame, tuples
 
 
 def test_an_unfinished_commit_is_invisible_and_leaves_the_last_one_readable(spark, store):
@@ -82,6 +82,16 @@ def test_current_scores_do_not_depend_on_the_order_of_deliveries(store):
         assert tuples(table, "idx", "score_id", "score") == [(0, 3, None), (1, 2, 0.1), (2, 4, 7.0)]
 
 
+def test_deliveries_of_equal_size_and_last_id_are_told_apart_and_a_replay_changes_nothing(spark, tmp_path, store):
+    for number, ids in enumerate([(1, 9), (5, 9), (9, 5)]):
+        (tables := tmp_path / str(number)).mkdir()
+        rows = arrow_table("metric_scores", [measurement(score_id, score_id, 0.5) for score_id in ids])
+        pq.write_table(rows, tables / "metric_scores.parquet")
+        table = scoring.score_upsert(spark, str(tables), store.path, batches=1)
+    assert tuples(table, "idx") == [(1,), (5,), (9,)]
+    assert len(store.commits()) == 2
+
+
 def test_an_upsert_goes_on_with_the_first_unfinished_batch(store, stop_at_commit):
     rows = frame("metric_scores", [measurement(idx, idx, 0.5) for idx in range(30)])
     with stop_at_commit("all-2-of-3"):
