@@ -29,7 +29,7 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, control_characters
     sealed = F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]"))
     pair = F.try_parse_json(sealed)
     if control_characters:
-        pair = F.coalesce(pair, F.try_parse_json(_escape_control_characters(sealed)))
+        pair = F.coalesce(pair, F.try_parse_json(_written_again(sealed)))
     intact = F.try_variant_get("_pair", "$[1]", "string") == seal
     return (
         rows.withColumn("_text", column(text))
@@ -40,12 +40,23 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, control_characters
     )
 
 
-def _escape_control_characters(container: Column) -> Column:
+def _written_again(container: Column) -> Column:
     """Reading an array or object as a string makes Spark write it out again, properly escaped."""
     wrapped = F.concat(F.lit("["), container, F.lit("]"))
     return F.get(F.from_json(wrapped, "array<string>", _CONTROL_CHARACTERS_ONLY), 0)
 
 
+def escape_control_characters(text: ColumnOrName) -> Column:
+    """Make a JSON text strict whose only flaw is raw control characters in strings. No value is rewritten."""
+    # Once the line breaks and tabs between tokens are gone, the control characters that are left lie in strings.
+    escaped = F.regexp_replace(text, rf"({_STRING})|[\t\n\r]++", "$1")
+
+    def escape(so_far: Column, code: Column) -> Column:
+        return F.replace(so_far, F.char(code), F.format_string("\\u%04x", code))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(0x1F)), escaped, escape)
+
+
 def member(value: ColumnOrName, name: str) -> Column:
     """A member of an object; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -18,8 +18,8 @@ TYPED_VALUES = ["score", "reason", "verdicts"]
 
 # The first character of a JSON value tells its kind; any other starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-# What a VARIANT may not hold exactly: very long or very large numbers, and halves of surrogate pairs.
-_INEXACT = r"[\d\\](?:\d{38}|[eE]\+?\d{3}|u[dD][89a-fA-F])"
+# What a VARIANT may not hold exactly: long, huge or tiny numbers, and halves of surrogate pairs.
+_INEXACT = r"[\d\\](?:[\d.]{15}|[eE][+-]?\d{3}|u[dD][89a-fA-F])"
 
 
 def extract_payloads(replies: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def normalise_payloads(payloads: DataFrame) -> DataFrame:
     invalid = F.col("_value").isNull()
     kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
     kind = F.coalesce(F.try_element_at(kinds, F.substring(payload, 1, 1)), F.lit("number"))
-    better_untouched = payload.rlike(_INEXACT) & F.try_parse_json(payload).isNotNull()
+    rewritten = F.when(payload.rlike(_INEXACT), strict_json.escape_control_characters(payload))
     return strict_json.with_json(payloads, "_value", payload, control_characters=True).select(
         *payloads.columns,
         F.when(invalid, "invalid").otherwise(kind).alias("kind"),
-        F.when(invalid | better_untouched, payload).otherwise(F.to_json("_value")).alias("json_text"),
+        F.when(invalid, payload).otherwise(rewritten.otherwise(F.to_json("_value"))).alias("json_text"),
     )
 
 

@@ -76,7 +76,8 @@ def assert_normalised(rows):
 
 
 def test_normalising_keeps_every_value(mutated):
-    inexact = frame("text string", [("[1e999]",), ("9" * 60,), ('"\\ud800"',)])
+    values = ["1e999", "9" * 60, '"\\ud83d"']
+    inexact = frame("text string", [(text,) for value in values for text in (value, f'["a\n\\"\x01",\n\t{value}]')])
     replies = mutated.union(inexact).toDF("reply")
     assert_normalised(records(normalise_payloads(extract_payloads(replies))))
 
