@@ -25,7 +25,7 @@ from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.operators.pacing import Pacing
 from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
-from evalframe.settings import BATCH_ROWS, Budget, EvalSettings, ReportSettings
+from evalframe.settings import BATCH_ROWS, STAGES, Budget, EvalSettings, ReportSettings
 from evalframe.sources.checkpoint_log import read_log_files
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
@@ -60,6 +60,8 @@ _OPTIONS = {
     "--model": _function("the model loader"),
     "--judge": _function("the judge loader"),
     "--endpoint": _function("the loader of a remote judge's endpoint"),
+    "--base-rubric": {"help": "text by which correctness is graded before tuning"},
+    "--post-rubric": {"help": "text by which correctness is graded after tuning"},
     "--trainer": _function("the trainer"),
     "--split": _setting(EvalSettings.split, "split to evaluate on"),
     "--sample-size": _setting(EvalSettings.sample_size, "cases per run"),
@@ -79,6 +81,7 @@ _SAMPLING = ["--split", "--sample-size", "--seed", "--threshold"]
 _BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
 # Of the options in a tuple, exactly one must be given.
 _EVALUATOR = ["--model", ("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
+_RUBRICS = ["--base-rubric", "--post-rubric"]
 _REPORT = ["--threshold", "--best-from"]
 
 
@@ -90,8 +93,12 @@ def _remote_judge(args: Namespace) -> RemoteJudge:
     return RemoteJudge(args.endpoint, Budget(args.calls, args.token_limit), Pacing(args.wave_seconds))
 
 
+def _rubrics(args: Namespace) -> dict[str, str | None]:
+    return {stage: getattr(args, f"{stage}_rubric", None) for stage in STAGES}
+
+
 def _evaluator(args: Namespace) -> Evaluator:
-    return Evaluator(args.model, args.judge or _remote_judge(args), args.batch_rows)
+    return Evaluator(args.model, args.judge or _remote_judge(args), args.batch_rows, rubrics=_rubrics(args))
 
 
 def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -103,7 +110,7 @@ def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFr
 def _live_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate every run's untuned model on chat-formatted prompts, through remote judges."""
     inputs = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows")
-    return live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args))
+    return live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args), args.base_rubric)
 
 
 def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -160,11 +167,11 @@ def _watch(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, *_SAMPLING]),
-    "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, *_SAMPLING]),
+    "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, "--base-rubric", *_SAMPLING]),
+    "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, "--base-rubric", *_SAMPLING]),
     "training-data": (_training_data, ["--tables", "--seed"]),
-    "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--system-prompt", *_REPORT]),
-    "three-stage": (_three_stage, ["--tables", *_EVALUATOR, "--trainer", "--stages", *_SAMPLING]),
+    "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--post-rubric", "--system-prompt", *_REPORT]),
+    "three-stage": (_three_stage, ["--tables", *_EVALUATOR, *_RUBRICS, "--trainer", "--stages", *_SAMPLING]),
     "resume-scoring": (_resume_scoring, ["--tables", "--logs", "--judge", "--afresh", "--threshold", "--batch-rows"]),
     "judge-log": (_judge_log, ["--tables"]),
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),

@@ -16,7 +16,7 @@ from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
 from evalframe.operators.prompts import for_each_run
 from evalframe.operators.reports import summary_rows
-from evalframe.settings import CASE_KEY, EvalSettings
+from evalframe.settings import BASE, CASE_KEY, EvalSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
@@ -46,8 +46,9 @@ def run(
     )
     quarantined = cases.where(F.col("question").isNull())
     answers = evaluator.answer(cases.where(F.col("question").isNotNull()), store)
-    entries = evaluator.score(answers, store).unionByName(
-        quarantined.select(*CASE_KEY, F.lit("").alias("question"), F.create_map().alias("scores"))
+    entries = evaluator.score(answers, store, BASE).unionByName(
+        quarantined.select(*CASE_KEY, F.lit("").alias("question"), F.create_map().alias("scores")),
+        allowMissingColumns=True,
     )
     evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "system_prompt", "n_samples")
     tables = {

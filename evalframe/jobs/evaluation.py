@@ -1,6 +1,7 @@
 """The steps that the evaluation jobs have in common."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from evalframe.operators.prompts import with_template
 from evalframe.operators.resume import listed_scores
 from evalframe.operators.sampling import sample_exact
 from evalframe.operators.triage import with_cluster
-from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, RELEVANCY, EvalSettings, ReportSettings
+from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, POST, RELEVANCY, EvalSettings, ReportSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
@@ -26,13 +27,15 @@ class Evaluator:
     """A model and a judge. Both keep their results in a job's store, so neither is asked twice.
 
     The model gets system text and question as one message. With ``templates``, which must cover all
-    models, that message comes in the model's chat markers.
+    models, that message comes in the model's chat markers. ``rubrics`` gives, by stage, the text by which
+    correctness is graded; it is recorded with the scores.
     """
 
     load_model: ModelLoader
     judge: JudgeLoader | RemoteJudge
     batch_rows: int = BATCH_ROWS
     templates: DataFrame | None = None
+    rubrics: Mapping[str, str | None] = field(default_factory=dict)
 
     def answer(self, cases: DataFrame, store: Store) -> DataFrame:
         """Add the model's ``answer``."""
@@ -45,12 +48,17 @@ class Evaluator:
         answers = generate(prompts, self.load_model, store / "answer_log", self.batch_rows)
         return materialise(answers.select(*cases.columns, "answer"))
 
-    def score(self, answers: DataFrame, store: Store) -> DataFrame:
+    def score(self, answers: DataFrame, store: Store, stage: str) -> DataFrame:
         """One checkpoint entry per answered case."""
-        test_cases = to_test_cases(answers, "answer")
-        if isinstance(self.judge, RemoteJudge):
-            return self.judge.judge_cases(test_cases, store)
-        return judge_cases(test_cases, self.judge, store / "checkpoint_log", self.batch_rows).drop("measurements")
+        graded = answers.withColumn("rubric", F.lit(self.rubrics.get(stage)).cast("string"))
+        return score_cases(to_test_cases(graded, "answer"), self.judge, store, self.batch_rows)
+
+
+def score_cases(test_cases: DataFrame, judge: JudgeLoader | RemoteJudge, store: Store, batch_rows: int) -> DataFrame:
+    """One entry per test case, with its ``scores``, ``rubric`` and ``errors``, from either kind of judge."""
+    if isinstance(judge, RemoteJudge):
+        return judge.judge_cases(test_cases, store)
+    return judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows).drop("measurements")
 
 
 def pin_sampling(store: Store, settings: EvalSettings) -> None:
@@ -90,7 +98,7 @@ def evaluate_tuned(
     ``avg_score`` and ``pass_rate`` of each run and metric before tuning.
     """
     answers = evaluator.answer(cases, store)
-    entries = evaluator.score(answers, store)
+    entries = evaluator.score(answers, store, POST)
     side_by_side = answers.join(entries.drop("question"), CASE_KEY).select(
         *CASE_KEY,
         "question",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from evalframe.functions.grading import score_list
 from evalframe.functions.text import preview
 from evalframe.models import EndpointLoader
+from evalframe.models.identity import fingerprint
 from evalframe.operators.budget import prepare_requests
-from evalframe.operators.judging import JUDGED_KEY, with_case_digest
-from evalframe.operators.pacing import Pacing, paced_sender
+from evalframe.operators.pacing import OVER_BUDGET, Pacing, paced_sender
 from evalframe.operators.retries import given_up, send_in_rounds
 from evalframe.operators.rubrics import CALL_KEY, RUBRICS, Rubric, judge_prompts, reply_scores
-from evalframe.settings import CASE_KEY, Budget
+from evalframe.settings import CASE_KEY, CORRECTNESS, Budget
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
@@ -36,17 +36,30 @@ class RemoteJudge:
     rubrics: Mapping[str, Rubric] = field(default_factory=RUBRICS.copy)
 
     def judge_cases(self, test_cases: DataFrame, store: Store) -> DataFrame:
-        """One checkpoint entry per test case."""
-        cases = with_case_digest(test_cases)
-        calls = prepare_requests(judge_prompts(cases, self.rubrics), self.budget)
+        """One checkpoint entry per test case, with its ``rubric`` for correctness and its ``errors``."""
+        calls = prepare_requests(judge_prompts(test_cases, self.rubrics, fingerprint(self.load_endpoint)), self.budget)
         send = paced_sender(self.load_endpoint, self.budget, self.pacing, CALL_KEY)
         attempts = send_in_rounds(calls.where("NOT over_budget"), send, store / "attempt_log", CALL_KEY)
-        over_budget = calls.where("over_budget").select(*CALL_KEY, "judge", "estimated_tokens")
-        (store / "unscored").write_all({"over_budget": over_budget, "given_up": given_up(attempts)})
-        scores = reply_scores(attempts, self.rubrics).groupBy(*JUDGED_KEY).agg(score_list().alias("scores"))
-        entries = cases.join(scores, JUDGED_KEY, "left").select(
+        ends = reply_scores(attempts, self.rubrics).unionByName(
+            given_up(attempts).select(*CALL_KEY, "error"), allowMissingColumns=True
+        )
+        outcomes = materialise(
+            calls.select(*CALL_KEY, "judge", "estimated_tokens", "over_budget")
+            .join(ends, CALL_KEY, "left")
+            .withColumn("error", F.when(F.col("over_budget"), OVER_BUDGET).otherwise(F.col("error")))
+        )
+        unscored = outcomes.where(F.col("score").isNull()).drop("score")
+        (store / "unscored").write_all(
+            {"over_budget": unscored.where("over_budget"), "given_up": unscored.where("NOT over_budget")}
+        )
+        failures = F.collect_list(F.when(F.col("score").isNull(), F.struct("metric", "error")))
+        results = outcomes.groupBy(*CASE_KEY).agg(score_list().alias("scores"), F.sort_array(failures).alias("errors"))
+        usual_rubric = self.rubrics[CORRECTNESS].task if CORRECTNESS in self.rubrics else None
+        entries = test_cases.join(results, CASE_KEY, "left").select(
             *CASE_KEY,
             preview("input").alias("question"),
             F.map_from_entries(F.coalesce("scores", F.array())).alias("scores"),
+            F.coalesce("rubric", F.lit(usual_rubric)).alias("rubric"),
+            F.map_from_entries("errors").alias("errors"),
         )
         return materialise(entries)

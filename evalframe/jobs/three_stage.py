@@ -27,11 +27,10 @@ from evalframe.jobs.evaluation import (
     summarise_entries,
 )
 from evalframe.operators.joins import join_groups
-from evalframe.operators.judging import as_metric_scores
+from evalframe.operators.judging import RECORDED_SCHEMA, as_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
 from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
-from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 from evalframe.sources.tables import SCHEMAS
@@ -45,7 +44,7 @@ Trainer = Callable[[DataFrame, DataFrame], DataFrame]
 _SCHEMAS = {
     "answers": SCHEMAS["baseline_answers"],
     "tuned_answers": "run_id bigint, idx bigint, finetuned_answer string",
-    "case_scores": ENTRY_SCHEMA,
+    "case_scores": RECORDED_SCHEMA,
     "summaries": (
         "run_id bigint, model string, judge string, system_prompt string, n_samples bigint, "
         "metrics map<string,struct<avg_score:double,pass_rate:double,n:bigint>>"
@@ -121,7 +120,7 @@ def _baseline(
     )
     runs = runs.select("run_id", "dataset_id", "model", "judge", "system_prompt")
     answers = evaluator.answer(materialise(for_each_run(questions, runs)), store)
-    entries = evaluator.score(answers, store)
+    entries = evaluator.score(answers, store, BASE)
     tables = {
         "answers": baseline_answer_set(answers),
         "case_scores": entries,

@@ -24,10 +24,13 @@ class Completion(NamedTuple):
 
 
 class JudgedCase(NamedTuple):
+    """``rubric`` is the text by which to grade correctness, if the job was given one."""
+
     input: str
     actual_output: str
     expected_output: str
     retrieval_context: list[str] | None = None
+    rubric: str | None = None
 
 
 class Measurement(NamedTuple):

@@ -34,9 +34,10 @@ def to_test_cases(answers: DataFrame, answer: str = "generated_answer") -> DataF
     """Shape answers for the judge, with the ``metrics`` to measure. No text is null.
 
     Context is passed along only where a ``uses_context`` column says so. A ``judge`` column, if there is
-    one, names the judge to load.
+    one, names the judge to load, and a ``rubric`` column says how to grade correctness.
     """
-    defaults = {"uses_context": F.lit(False), "context": F.lit(""), "judge": F.lit(None).cast("string")}
+    unknown = F.lit(None).cast("string")
+    defaults = {"uses_context": F.lit(False), "context": F.lit(""), "judge": unknown, "rubric": unknown}
     answers = answers.withColumns({name: value for name, value in defaults.items() if name not in answers.columns})
     return answers.select(
         *CASE_KEY,
@@ -46,6 +47,7 @@ def to_test_cases(answers: DataFrame, answer: str = "generated_answer") -> DataF
         F.when(F.col("uses_context") & is_filled("context"), F.array("context")).alias("retrieval_context"),
         metrics_for("uses_context").alias("metrics"),
         "judge",
+        "rubric",
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.text import preview
 from evalframe.models import Judge, JudgedCase, JudgeLoader
+from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import process_once
-from evalframe.settings import BATCH_ROWS, CASE_KEY
+from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS
 from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
 from evalframe.sources.store import Store
 
@@ -19,14 +20,16 @@ _MEASUREMENTS = "measurements array<struct<metric:string,score:double,raw:string
 _MEASUREMENTS_ARROW_TYPE = pa.list_(
     pa.struct({"metric": pa.string(), "score": pa.float64(), "raw": pa.string(), "error": pa.string()})
 )
-JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, {_MEASUREMENTS}, case_digest bigint"
+JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, {_MEASUREMENTS}, case_digest bigint"
+# A case's scores as the evaluation jobs record them.
+RECORDED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, errors map<string,string>"
 JUDGED_KEY = [*CASE_KEY, "case_digest"]
 _SHOWN = ["judge", "metrics", *JudgedCase._fields]
 
 
-def with_case_digest(test_cases: DataFrame) -> DataFrame:
-    """Add a digest of all that decides a case's scores: its texts, its metrics and its judge."""
-    return test_cases.withColumn("case_digest", F.xxhash64(*_SHOWN))
+def with_case_digest(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
+    """Add a digest of what decides a case's scores: its texts, rubric and metrics, and its judge's name and code."""
+    return test_cases.withColumn("case_digest", F.xxhash64(F.lit(fingerprint(load_judge)), *_SHOWN))
 
 
 def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
@@ -35,6 +38,7 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
     Beside the ``scores``, an entry has all ``measurements`` with the judge's raw output or its error. An
     error costs only that measurement. A case's texts cross into Python once, not once per metric.
     """
+    kept = [*CASE_KEY, "question", "rubric", "case_digest"]
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge_for = functools.cache(load_judge)
@@ -46,29 +50,34 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
                 for judge, metrics, case in zip(columns["judge"], columns["metrics"], cases)
             ]
             measurements = pa.array(results, _MEASUREMENTS_ARROW_TYPE)
-            yield batch.drop_columns(_SHOWN).append_column("measurements", measurements)
+            yield batch.select(kept).append_column("measurements", measurements)
 
-    schema = f"run_id bigint, idx bigint, question string, case_digest bigint, {_MEASUREMENTS}"
+    schema = f"run_id bigint, idx bigint, question string, rubric string, case_digest bigint, {_MEASUREMENTS}"
     return (
-        with_case_digest(test_cases)
+        with_case_digest(test_cases, load_judge)
         .select(*CASE_KEY, preview("input").alias("question"), "case_digest", *_SHOWN)
         .mapInArrow(measure_partition, schema)
-        .select(*CASE_KEY, "question", _scores_by_metric().alias("scores"), "measurements", "case_digest")
+        .select(*CASE_KEY, "question", _by_metric("score").alias("scores"), "rubric", "measurements", "case_digest")
     )
 
 
 def _try_metric(judge: Judge, metric: str, case: JudgedCase) -> dict:
     try:
         measurement = judge(metric, case)
+        usable = measurement.score is not None and math.isfinite(measurement.score)
+        raw = None if measurement.raw is None else _storable(measurement.raw)
+        return {"metric": metric, "score": float(measurement.score) if usable else None, "raw": raw}
     except Exception as error:
-        return {"metric": metric, "error": f"{type(error).__name__}: {error}"}
-    usable = measurement.score is not None and math.isfinite(measurement.score)
-    return {"metric": metric, "score": float(measurement.score) if usable else None, "raw": measurement.raw}
+        return {"metric": metric, "error": _storable(f"{type(error).__name__}: {error}")}
 
 
-def _scores_by_metric() -> Column:
-    scored = F.filter("measurements", lambda item: item["score"].isNotNull())
-    return F.map_from_arrays(scored["metric"], scored["score"])
+def _storable(value: object) -> str:
+    return str(value).encode(errors="replace").decode()
+
+
+def _by_metric(field: str) -> Column:
+    filled = F.filter("measurements", lambda item: item[field].isNotNull())
+    return F.map_from_arrays(filled["metric"], filled[field])
 
 
 def judge_cases(
@@ -77,28 +86,36 @@ def judge_cases(
     """One entry per test case: from the checkpoint log if it is there, else judged now and appended.
 
     A case on which the judge failed gets its entry too and isn't sent again. An entry counts only while
-    its case has the same texts, metrics and judge, so a changed input never gets a stale score.
+    its case has the same texts, rubric, metrics and judge, so a changed input never gets a stale score.
     """
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         return measure(batch.repartition(tasks, F.xxhash64(*CASE_KEY)), load_judge)
 
-    cases = with_case_digest(test_cases)
+    cases = with_case_digest(test_cases, load_judge)
     is_restart = bool(log.commits())
     entries = process_once(cases, JUDGED_KEY, work, log, JUDGED_SCHEMA, batch_rows, file_format)
     if is_restart:
         entries = entries.join(cases, JUDGED_KEY, "left_semi")
-    return entries.drop("case_digest")
+    return entries.drop("case_digest").withColumn("errors", _by_metric("error"))
 
 
 def as_metric_scores(entries: DataFrame, stage: str) -> DataFrame:
-    """Checkpoint entries in the form of the table ``metric_scores``, which all reports take.
+    """Judged entries in the form of the table ``metric_scores``, which all reports take.
 
-    An entry has one score per metric, so no ``score_id`` has to outrank another.
+    An entry has one score or error per metric, so no ``score_id`` has to outrank another.
     """
-    unknown = F.lit(None).cast("string")
-    constants = {"score_id": F.lit(0).cast("bigint"), "stage": F.lit(stage), "error": unknown, "rubric": unknown}
-    return entries.select(*CASE_KEY, F.explode("scores").alias("metric", "score")).withColumns(constants)
+    metrics = F.concat(F.map_keys("scores"), F.coalesce(F.map_keys("errors"), F.array()))
+    return entries.withColumn("metric", F.explode(metrics)).select(
+        F.lit(0).cast("bigint").alias("score_id"),
+        "run_id",
+        F.lit(stage).alias("stage"),
+        "idx",
+        "metric",
+        F.try_element_at("scores", "metric").alias("score"),
+        F.try_element_at("errors", "metric").alias("error"),
+        F.when(F.col("metric") == CORRECTNESS, F.col("rubric")).alias("rubric"),
+    )
 
 
 def measurement_rows(entries: DataFrame) -> DataFrame:

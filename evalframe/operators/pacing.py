@@ -18,6 +18,8 @@ from evalframe.operators.retries import RESPONSE_SCHEMA, Sender
 from evalframe.settings import Budget
 from evalframe.sources.scratch import materialise
 
+OVER_BUDGET = "over the token budget"
+
 _MAX_TASKS = 1024
 
 
@@ -57,7 +59,7 @@ def paced_sender(
         sizes = materialise(requests.select(*key, "judge", "estimated_tokens", "over_budget"))
         if not sizes.where("over_budget").isEmpty():
             yield sizes.where("over_budget").selectExpr(
-                "*", "string(NULL) AS reply", "bigint(NULL) AS total_tokens", "'over the token budget' AS error"
+                "*", "string(NULL) AS reply", "bigint(NULL) AS total_tokens", f"'{OVER_BUDGET}' AS error"
             )
         sendable = sizes.where("NOT over_budget").fillna({"judge": ""})
         waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key), budget)

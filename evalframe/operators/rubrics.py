@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty, strip
-from evalframe.operators.judging import JUDGED_KEY
 from evalframe.operators.replies import SCORE_FORM, VERDICTS_FORM, validate_replies
-from evalframe.settings import CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY
+from evalframe.settings import CASE_KEY, CONTEXTUAL_RELEVANCY, CORRECTNESS, FAITHFULNESS, RELEVANCY
 
-CALL_KEY = [*JUDGED_KEY, "metric"]
+CALL_KEY = [*CASE_KEY, "metric", "call_digest"]
 TOP_MARK = 10
 
 
@@ -59,22 +58,24 @@ def _reply_schema(rubrics: Mapping[str, Rubric]) -> Column:
     return _by_metric({metric: rubric.reply_schema for metric, rubric in rubrics.items()})
 
 
-def judge_prompts(test_cases: DataFrame, rubrics: Mapping[str, Rubric] = RUBRICS) -> DataFrame:
-    """One call per metric of test cases with a digest: its ``prompt`` and the ``reply_schema`` asked for."""
+def judge_prompts(test_cases: DataFrame, rubrics: Mapping[str, Rubric], endpoint: str) -> DataFrame:
+    """One call per metric of each test case: its ``prompt`` and the ``reply_schema`` asked for.
 
-    def prompt(rubric: Rubric) -> Column:
+    A case's own ``rubric`` replaces the task for correctness. The ``call_digest`` covers prompt, judge and
+    ``endpoint``, so a stored reply is found again only by the very same call.
+    """
+
+    def prompt(metric: str, rubric: Rubric) -> Column:
+        task = F.coalesce("rubric", F.lit(rubric.task)) if metric == CORRECTNESS else F.lit(rubric.task)
         sections = [F.concat(F.lit(f"<{name}>\n"), name, F.lit(f"\n</{name}>")) for name in rubric.fields]
-        return F.concat_ws("\n\n", F.lit(f"{rubric.task} {_REPLY_FORMATS[rubric.reply_schema]}"), *sections)
+        return F.concat_ws("\n\n", F.concat(task, F.lit(f" {_REPLY_FORMATS[rubric.reply_schema]}")), *sections)
 
     return (
         test_cases.withColumn("retrieval_context", or_empty(F.array_join("retrieval_context", "\n")))
         .withColumn("metric", F.explode("metrics"))
-        .select(
-            *CALL_KEY,
-            "judge",
-            _by_metric({metric: prompt(rubric) for metric, rubric in rubrics.items()}).alias("prompt"),
-            _reply_schema(rubrics).alias("reply_schema"),
-        )
+        .withColumn("prompt", _by_metric({metric: prompt(metric, rubric) for metric, rubric in rubrics.items()}))
+        .withColumn("call_digest", F.xxhash64("prompt", "judge", F.lit(endpoint)))
+        .select(*CALL_KEY, "judge", "prompt", _reply_schema(rubrics).alias("reply_schema"))
     )
 
 

@@ -29,7 +29,7 @@ def generate_batch(
 def judge_test_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Baseline answers as the judge's test cases, with context only in runs that have enough of it."""
     answers = cases.with_context(read_table(spark, tables, "baseline_answers"))
-    return cases.to_test_cases(answers).drop("metrics", "judge")
+    return cases.to_test_cases(answers).drop("metrics", "judge", "rubric")
 
 
 def case_metric_grid(spark: SparkSession, tables: str) -> DataFrame:

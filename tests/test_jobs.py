@@ -23,7 +23,9 @@ from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import Reply, stand_ins
+from evalframe.operators.comparison import compare_scores
 from evalframe.operators.pacing import Pacing
+from evalframe.operators.scores import failed_cases
 from evalframe.settings import CORRECTNESS, RELEVANCY, Budget, EvalSettings
 from tests.support import at, frame, tuples
 
@@ -208,6 +210,17 @@ def test_a_baseline_eval_feeds_the_later_stages_and_those_the_sweep_report(store
     assert tuples(overview, "n_answered", "n_a", "base_correctness", "post_correctness") == [(1, 1, 0.5, 1.0)]
 
 
+def test_rubrics_and_errors_of_the_stages_reach_the_reports(store):
+    rubrics = {"base": "Be kind.", "post": "Be harsh."}
+    evaluator = Evaluator(stand_ins.tunable_keyword_model, stand_ins.recall_judge, rubrics=rubrics)
+    rows = qa_rows(golden_eval=[("Check pump", "pump"), ("Check hose", "?")], train=[("q", "oil")])
+    three_stage.run(runs(), rows, store, evaluator, learn_common_words)
+    recorded = three_stage.recorded_tables(store)["metric_scores"]
+    assert tuples(compare_scores(recorded), "metric", "rubric_mismatch") == [(RELEVANCY, False), (CORRECTNESS, True)]
+    failures = tuples(failed_cases(recorded), "stage", "idx", "error_preview")
+    assert failures == [(stage, 1, "ValueError: expected_output has no words") for stage in rubrics]
+
+
 def test_resumed_scoring_keeps_finished_batches_and_can_start_afresh(store, evaluator, tally, stop_at_commit):
     answers = frame("baseline_answers", [(1, idx, idx, f"q{idx}", "pump", "pump") for idx in range(21)])
     lines = frame("checkpoint_lines", [(1, 1, '{"idx": 0, "scores": {"Correctness": 0}}'), (2, 1, '{"idx": 1, "s')])

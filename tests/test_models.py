@@ -9,14 +9,17 @@ import urllib.request
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.models import Completion, Measurement, Prompt, Reply, Request, stand_ins
 from evalframe.models.chat_api import ChatApi
 from evalframe.operators.cases import to_test_cases
 from evalframe.operators.inference import generate
-from evalframe.operators.judging import judge_cases, measurement_rows
+from evalframe.operators.judging import as_metric_scores, judge_cases, measurement_rows
 from evalframe.operators.pacing import Pacing
+from evalframe.operators.rubrics import RUBRICS
+from evalframe.operators.scores import failed_cases
 from tests.support import frame, tuples
 
 PROMPTS = "idx int, model string, prompt string, question string"
@@ -83,6 +86,43 @@ def test_a_failing_measurement_leaves_the_others_standing(store):
     assert logged == [(["raw output", None], [None, "RuntimeError: " + "x" * 500])]
 
 
+def test_a_malformed_measurement_fails_only_itself(store):
+    returned = {"text": Measurement("0.8"), "none": None, "bare": 0.8, "odd output": Measurement(0.8, {"half": "\ud83d"})}
+    answers = frame("baseline_answers", [(1, idx, idx, question) for idx, question in enumerate(returned)])
+    entries = judge_cases(to_test_cases(answers), lambda name: lambda metric, case: returned[case.input], store)
+    found = tuples(measurement_rows(entries).where("metric = 'Correctness'"), "idx", "score", "failed")
+    assert found == [(0, None, True), (1, None, True), (2, None, True), (3, 0.8, False)]
+    assert tuples(failed_cases(as_metric_scores(entries, "base")), "idx", "kind") == [(n, "failed") for n in range(3)]
+
+
+def test_another_judge_or_rubric_gets_no_stored_score(store, tally):
+    def giving(score):
+        def judge(metric, case):
+            tally.add(f"{score} {metric} {case.rubric}")
+            return Measurement(score / len(case.rubric))
+
+        return lambda name: judge
+
+    answers = frame("baseline_answers", [(1, 0, 0, "q")])
+    for score, rubric in ((0.9, "a"), (0.1, "a"), (0.1, "ab"), (0.9, "a")):
+        entries = judge_cases(to_test_cases(answers.withColumn("rubric", F.lit(rubric))), giving(score), store)
+        assert tuples(entries, "scores.Correctness", "rubric") == [(score / len(rubric), rubric)]
+    assert len(tally.events()) == len(set(tally.events())) == 6
+
+
+def test_a_remote_judge_is_asked_again_only_about_the_metric_whose_rubric_changed(store, tally):
+    def endpoint(request):
+        tally.add(request.text)
+        return Reply(json.dumps({"score": 1 if "harsh" in request.text else 9, "reason": "", "verdicts": []}))
+
+    cases = to_test_cases(frame("baseline_answers", [(1, 0, 0, "q")]))
+    for task, score in (("Be kind.", 0.9), ("Be harsh.", 0.1)):
+        rubrics = {**RUBRICS, "Correctness": RUBRICS["Correctness"]._replace(task=task)}
+        entries = RemoteJudge(lambda name: endpoint, pacing=Pacing(0), rubrics=rubrics).judge_cases(cases, store)
+        assert tuples(entries, "scores.Correctness", "rubric") == [(score, task)]
+    assert len(tally.events()) == 3
+
+
 def test_a_remote_judge_is_asked_again_only_about_changed_answers(store, tally):
     def endpoint(request):
         tally.add(request.text)
