@@ -41,11 +41,15 @@ class Measurement(NamedTuple):
 
 
 class Request(NamedTuple):
-    """One request to a remote judge. ``reply_schema`` is 'score', 'verdicts' or None for free text."""
+    """One request to a remote judge. ``reply_schema`` is 'score', 'verdicts' or None for free text.
+
+    ``attempt`` counts the earlier tries of the same call.
+    """
 
     text: str
     reply_schema: str | None
     max_tokens: int
+    attempt: int = 0
 
 
 class Reply(NamedTuple):

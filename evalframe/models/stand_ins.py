@@ -6,6 +6,7 @@ They work on word overlap. Their scores exercise a job; they say nothing about a
 import functools
 import json
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 
 from evalframe.functions.text import WORD_PATTERN
@@ -111,3 +112,19 @@ def overlap_endpoint(name: str) -> Endpoint:
         return Reply(f"My assessment:\n```json\n{json.dumps(body)}\n```")
 
     return send
+
+
+def unreliable_endpoint(name: str) -> Endpoint:
+    """Like ``overlap_endpoint``, but one attempt in twelve hits a rate limit, times out or gets a cut reply."""
+    reliable = overlap_endpoint(name)
+
+    def send(request: Request) -> Reply:
+        lot = zlib.crc32(f"{request.attempt} {request.text}".encode()) % 37
+        if lot == 0:
+            raise ConnectionError("HTTP 429: rate_limit")
+        if lot == 1:
+            raise TimeoutError("no reply in time")
+        reply = reliable(request)
+        return Reply(reply.text[:20]) if lot == 2 else reply
+
+    return send

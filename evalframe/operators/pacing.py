@@ -45,7 +45,7 @@ def paced_sender(
     restart, and every failed call has waited out its back-off. A reply that fails validation becomes an
     error, so that the call is retried. A call that exceeds the budget on its own fails without being sent.
     """
-    identity = [*key, "judge", "reply_schema"]
+    identity = [*key, "judge", "reply_schema", "wave"]
 
     def send_waves(requests: pd.DataFrame) -> pd.DataFrame:
         endpoint = load_endpoint(requests["judge"].iloc[0])
@@ -64,8 +64,9 @@ def paced_sender(
         sendable = sizes.where("NOT over_budget").fillna({"judge": ""})
         waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key), budget)
         parts = waves.select(*key, "wave", divide_down("wave", pacing.waves_per_commit).alias("part"))
-        staged = materialise(requests.select(*identity, "request_text").join(parts, list(key)), "part")
-        schema = f"{calls.select(*identity).schema.toDDL()}, {RESPONSE_SCHEMA}"
+        planned = requests.join(parts, list(key)).withColumn("attempt", F.lit(attempt))
+        staged = materialise(planned.select(*identity, "attempt", "request_text", "part"), "part")
+        schema = f"{staged.select(*identity).schema.toDDL()}, {RESPONSE_SCHEMA}"
         rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
         for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):
             # Ranges give each judge a task to itself; hashing would make some wait for others.
@@ -77,9 +78,9 @@ def paced_sender(
 
 
 def _responses(endpoint: Endpoint, requests: pd.DataFrame, budget: Budget, pacing: Pacing) -> pd.DataFrame:
-    def respond(text: str, reply_schema: str | None) -> tuple:
+    def respond(text: str, reply_schema: str | None, attempt: int) -> tuple:
         try:
-            reply = endpoint(Request(text, reply_schema, budget.reply_tokens))
+            reply = endpoint(Request(text, reply_schema, budget.reply_tokens, attempt))
         except Exception as error:
             return None, None, f"{type(error).__name__}: {error}"
         return reply.text, reply.total_tokens, None
@@ -88,5 +89,5 @@ def _responses(endpoint: Endpoint, requests: pd.DataFrame, budget: Budget, pacin
     with ThreadPoolExecutor(pacing.threads) as pool:
         for _, wave in requests.groupby("wave"):
             time.sleep(pacing.wave_seconds)
-            responses += pool.map(respond, wave["request_text"], wave["reply_schema"])
+            responses += pool.map(respond, wave["request_text"], wave["reply_schema"], wave["attempt"])
     return pd.DataFrame(responses, columns=["reply", "total_tokens", "error"], dtype=object)

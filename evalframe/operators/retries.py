@@ -13,7 +13,8 @@ from evalframe.sources.store import Store
 
 RESPONSE_SCHEMA = "reply string, total_tokens bigint, error string"
 
-# Sends calls for the given attempt. Yields their key, judge and response, in one part or in several.
+# Sends calls for the given attempt. Yields their key, judge and response, in one part or in several,
+# and their ``wave`` if it sends in waves.
 Sender = Callable[[DataFrame, int], Iterable[DataFrame]]
 
 
@@ -26,7 +27,7 @@ def send_in_rounds(
     stored response. The rounds end early once nothing has failed.
     """
     key = list(key)
-    response = StructType.fromDDL(f"judge string, attempt int, {RESPONSE_SCHEMA}")
+    response = StructType.fromDDL(f"judge string, attempt int, wave bigint, {RESPONSE_SCHEMA}")
     schema = StructType([*calls.select(*key).schema, *response])
 
     def made_in(attempt: int) -> DataFrame:
@@ -39,8 +40,10 @@ def send_in_rounds(
         unsent = due.join(made_in(attempt), key, "left_anti")
         if name not in log or not unsent.isEmpty():
             for responses in send(unsent, attempt):
+                wave = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("bigint")
+                made = responses.withColumns({"attempt": F.lit(attempt), "wave": wave})
                 with log.commit(name) as commit:
-                    commit.write("attempts", responses.withColumn("attempt", F.lit(attempt)).select(*schema.names))
+                    commit.write("attempts", made.select(*schema.names))
         failed = made_in(attempt).where(F.col("error").isNotNull())
         if failed.isEmpty():
             break

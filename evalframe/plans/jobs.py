@@ -16,7 +16,7 @@ from evalframe.jobs import (
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.learning.word_models import learn_common_words
-from evalframe.models import stand_ins
+from evalframe.models import EndpointLoader, ModelLoader, stand_ins
 from evalframe.operators.pacing import Pacing
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
@@ -28,11 +28,21 @@ def baseline_eval_job(spark: SparkSession, tables: str, output: str | None = Non
     return baseline_eval.run(*read_tables(spark, tables, "eval_runs", "qa_rows"), Store(spark, output), evaluator)
 
 
-def live_judged_eval_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A dry run of the evaluation against remote judges: the same waves, an offline judge, no waiting."""
+def live_judged_eval_job(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    load_model: ModelLoader = stand_ins.keyword_model,
+    load_endpoint: EndpointLoader = stand_ins.unreliable_endpoint,
+    wave_seconds: float = 0.01,
+) -> DataFrame:
+    """Evaluate through remote judges: in waves within their budgets, with retries, and able to restart.
+
+    The stand-in endpoint runs in the tasks and fails some attempts. Its minute lasts ``wave_seconds``.
+    """
     inputs = read_tables(spark, tables, "eval_runs", "chat_templates", "qa_rows")
-    judge = RemoteJudge(stand_ins.overlap_endpoint, pacing=Pacing(wave_seconds=0, waves_per_commit=1000, threads=1))
-    return live_eval.run(*inputs, Store(spark, output), stand_ins.keyword_model, judge)
+    judge = RemoteJudge(load_endpoint, pacing=Pacing(wave_seconds))
+    return live_eval.run(*inputs, Store(spark, output), load_model, judge)
 
 
 def training_data_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from evalframe.functions.calls import JSON_INSTRUCTION
 from evalframe.jobs import (
     archive_delta,
     baseline_eval,
@@ -26,6 +28,7 @@ from evalframe.models import Reply, stand_ins
 from evalframe.operators.comparison import compare_scores
 from evalframe.operators.pacing import Pacing
 from evalframe.operators.scores import failed_cases
+from evalframe.plans.jobs import live_judged_eval_job
 from evalframe.settings import CORRECTNESS, RELEVANCY, Budget, EvalSettings
 from tests.support import at, frame, tuples
 
@@ -305,3 +308,33 @@ def test_live_eval_retries_within_the_budget_and_sends_nothing_again(store, tall
     unscored = (store / "unscored").latest()
     assert tuples(unscored.read("given_up"), "idx", "error") == [(1, "ConnectionError: HTTP 429")]
     assert tuples(unscored.read("over_budget"), "idx", "metric") == [(2, CORRECTNESS)]
+
+
+def test_the_ready_made_live_evaluation_keeps_its_budget_retries_and_resumes(
+    spark, sample_tables, store, tally, stop_at_commit
+):
+    def load_endpoint(name):
+        def send(request):
+            tally.add(f"{request.attempt} {request.text}")
+            return Reply(stand_ins.unreliable_endpoint(name)(request).text, len(request.text) // 4)
+
+        return send
+
+    def run():
+        return tuples(live_judged_eval_job(spark, sample_tables, store.path, load_endpoint=load_endpoint))
+
+    with stop_at_commit("attempt-1"):
+        run()
+    assert run() == run() != []
+    attempts = (store / "attempt_log").read_log("attempts")
+    n_sent = dict(tuples(attempts.groupBy("attempt").count()))
+    n_failed = dict(tuples(attempts.where("error IS NOT NULL AND attempt < 4").groupBy("attempt").count()))
+    assert n_failed == {attempt - 1: count for attempt, count in n_sent.items() if attempt} != {}
+    kinds = {error.split(":")[0] for (error,) in tuples(attempts.dropna(subset="error"), "error")}
+    assert kinds == {"ConnectionError", "TimeoutError", "rejected reply"}
+    # Only the one commit that the stop cost is sent twice.
+    assert len(tally.events()) == sum(n_sent.values()) + n_sent[1]
+    booked = F.sum(F.coalesce("total_tokens", F.lit(0)) - len(JSON_INSTRUCTION) // 4 - 1 + Budget.reply_tokens)
+    waves = tuples(attempts.groupBy("judge", "attempt", "wave").agg(F.count("*"), booked))
+    assert any(wave for _, _, wave, *_ in waves)
+    assert all(calls <= Budget.calls and tokens <= Budget().tokens for *_, calls, tokens in waves)
