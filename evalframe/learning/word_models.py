@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evalframe.functions.numbers import divide_down
 from evalframe.functions.text import or_empty, words
 from evalframe.operators.joins import join_groups
-from evalframe.operators.ordering import Order, by_position, first_rows, totals_before
+from evalframe.operators.ordering import by_position, first_rows, totals_before
 from evalframe.operators.prompts import answered_rows
 from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.trainer_log import export_preference
@@ -32,7 +32,7 @@ def learn_common_words(training_rows: DataFrame, runs: DataFrame, size: int = 5)
         .count()
     )
     learned = (
-        first_rows(counts, ["dataset_id"], Order([F.desc("count"), "word"]), size, "place")
+        first_rows(counts, ["dataset_id"], [F.desc("count"), "word"], size, "place")
         .groupBy("dataset_id")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("words"))
     )

@@ -13,7 +13,8 @@ from evalframe.operators.ordering import Order, by_id, by_position, number_rows,
 from evalframe.settings import ATTEMPT_KEY, Budget
 from evalframe.sources.scratch import materialise
 
-_MINUTE_IN_MICROSECONDS = 60_000_000
+# Instants are in microseconds.
+_SECOND, _MINUTE = 1_000_000, 60_000_000
 _FULL_WAVES_PER_CHUNK = 32
 
 
@@ -32,14 +33,12 @@ def prepare_requests(calls: DataFrame, budget: Budget = Budget()) -> DataFrame:
     )
 
 
-def rolling_usage(
-    log: DataFrame, budget: Budget = Budget(), book_twice: bool = False, burst_rows: int = 500_000
-) -> DataFrame:
+def rolling_usage(log: DataFrame, budget: Budget = Budget(), book_twice: bool = False) -> DataFrame:
     """For each attempt: its judge's calls and tokens over the last 60 seconds, and whether they were too many.
 
     An attempt enters the load when it is sent and leaves it a minute later, so the load is a running total
-    of those changes, which takes linear time where a sliding frame would take quadratic time. Each minute
-    of a judge is a window of its own, unless some minute holds more than ``burst_rows`` attempts.
+    of those changes, which takes linear time where a sliding frame would take quadratic time. Changes at
+    one instant are added up first and each second is a window of its own, so a burst is spread over many tasks.
 
     ``book_twice`` gives the view of a rate limiter that books an estimate before each attempt and, as
     another call, the charge after each reply.
@@ -51,9 +50,7 @@ def rolling_usage(
     attempts = distinct_attempts(
         log, "judge", F.unix_micros("ts").alias("instant"), calls.alias("calls"), tokens.alias("tokens")
     )
-    minutes = log.groupBy("judge", F.floor(F.unix_seconds("ts") / 60)).count()
-    has_burst = not minutes.where(F.col("count") > burst_rows).isEmpty()
-    return (_load_in_bursts(attempts) if has_burst else _load_by_minute(attempts)).select(
+    return join_groups(attempts, _load_at_instants(attempts), ["judge", "instant"]).select(
         *ATTEMPT_KEY,
         "judge",
         F.timestamp_micros("instant").alias("ts"),
@@ -64,44 +61,33 @@ def rolling_usage(
     )
 
 
-def _load_changes(attempts: DataFrame) -> DataFrame:
-    """Each attempt twice: with ``sign`` 1 when it is sent, and with -1 a minute later."""
+def _load_at_instants(attempts: DataFrame) -> DataFrame:
+    """``calls_60s`` and ``tokens_60s`` at each instant at which a judge was sent something."""
+    weights = ("calls", "tokens")
     signed = attempts.withColumn("sign", F.explode(F.lit([1, -1])))
-    return signed.withColumn("instant", F.expr(f"instant + if(sign < 0, {_MINUTE_IN_MICROSECONDS}, 0)"))
-
-
-def _load_by_minute(attempts: DataFrame) -> DataFrame:
-    """A minute starts with the load of exactly those attempts that leave during it."""
-    minute = Window.partitionBy("judge", "minute")
-    so_far = minute.orderBy("instant")
-
-    def load(weight: Column) -> Column:
-        at_start = F.sum(F.when(F.col("sign") < 0, weight).otherwise(0))
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return at_start.over(whole) + F.sum(F.col("sign") * weight).over(so_far)
-
-    return (
-        _load_changes(attempts)
-        .withColumn("minute", F.col("instant") - F.pmod("instant", _MINUTE_IN_MICROSECONDS))
-        .withColumns({"calls_60s": load(F.col("calls")), "tokens_60s": load(F.col("tokens"))})
-        .where("sign > 0")
+    changes = (
+        signed.groupBy("judge", F.expr(f"instant + if(sign < 0, {_MINUTE}, 0) AS instant"))
+        .agg(
+            *[F.expr(f"sum(sign * {name}) AS {name}") for name in weights],
+            *[F.expr(f"sum(if(sign < 0, {name}, 0)) AS leaving_{name}") for name in weights],
+        )
+        .withColumn("second", F.col("instant") - F.pmod("instant", _SECOND))
     )
 
+    # A minute starts with the load of exactly those attempts that leave during it.
+    minute = Window.partitionBy("judge", F.col("second") - F.pmod("second", _MINUTE)).orderBy("second")
+    whole, earlier = (minute.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, -1))
 
-def _load_in_bursts(attempts: DataFrame) -> DataFrame:
-    """Changes at the same instant are added up first, and the total runs in blocks of about a second."""
-    attempts = materialise(attempts)
-    changes = materialise(
-        _load_changes(attempts)
-        .groupBy("judge", "instant")
-        .agg(F.expr("sum(sign * calls) AS calls"), F.expr("sum(sign * tokens) AS tokens"))
-    )
-    in_time = Order(["instant"], [F.shiftright("instant", 38), F.shiftright("instant", 20)])
-    weights = {"calls_before": F.col("calls"), "tokens_before": F.col("tokens")}
-    load = totals_before(changes, ["judge"], in_time, weights).selectExpr(
-        "judge", "instant", "calls_before + calls AS calls_60s", "tokens_before + tokens AS tokens_60s"
-    )
-    return join_groups(attempts, load, ["judge", "instant"])
+    def opening(name: str) -> Column:
+        before = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        return (F.sum(f"leaving_{name}").over(whole) + before).alias(f"opening_{name}")
+
+    sums = [F.sum(name).alias(name) for weight in weights for name in (weight, f"leaving_{weight}")]
+    seconds = changes.groupBy("judge", "second").agg(*sums).select("judge", "second", *map(opening, weights))
+    so_far = Window.partitionBy("judge", "second").orderBy("instant")
+    load = {f"{name}_60s": F.col(f"opening_{name}") + F.sum(name).over(so_far) for name in weights}
+    loads = changes.join(seconds, ["judge", "second"]).withColumns(load)
+    return loads.where("calls + leaving_calls > 0").select("judge", "instant", *load)
 
 
 def assign_waves(calls: DataFrame, group: Sequence[str], order: Order, budget: Budget) -> DataFrame:

@@ -4,7 +4,7 @@ A window over a whole group sorts that group in one task. Here a group is cut in
 order: each block is summed up, the few block totals give each block its offset, and the window runs
 within a block. Blocks are a function of the row alone, so a retried task finds the same positions.
 
-The columns that name a group or give the order must not be null, except in ``first_rows``' groups.
+The columns that name a group or give the order must not be null, except in ``first_rows``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from evalframe.functions import ColumnOrName
 
-# Up to this rank Spark drops a group's surplus rows before the shuffle.
-_EARLY_LIMIT = 1000
+_SHUFFLE_BLOCK_ROWS = 2**14
+_LANES = 256
 
 
 class Order(NamedTuple):
@@ -51,10 +51,17 @@ def by_time(timestamp: str, tie_break: str) -> Order:
     return Order([timestamp, tie_break], [hour, F.struct(timestamp, F.shiftright(tie_break, 16))])
 
 
-def shuffled(seed: int, *key: str) -> Order:
-    """A random order that depends on nothing but seed and key. It falls into 4096 even blocks."""
-    digest = F.md5(F.concat_ws(":", F.lit(seed), *key))
-    return Order([digest, *key], [F.substring(digest, 1, 3)])
+def shuffle_keys(seed: int, *key: str) -> list[ColumnOrName]:
+    """Sort keys for a random order that depends on nothing but seed and key."""
+    return [F.md5(F.concat_ws(":", F.lit(seed), *key)), *key]
+
+
+def shuffled(seed: int, *key: str, n_rows: Column | int) -> Order:
+    """By ``shuffle_keys``, in as many even blocks of some 16,000 rows as a group of ``n_rows`` needs."""
+    keys = shuffle_keys(seed, *key)
+    n_blocks = F.floor(F.lit(n_rows) / _SHUFFLE_BLOCK_ROWS) + 1
+    fraction = F.conv(F.substring(keys[0], 1, 12), 16, 10).cast("double") / 16**12
+    return Order(keys, [F.coalesce(F.floor(fraction * n_blocks), F.lit(0))])
 
 
 def totals_before(
@@ -88,10 +95,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     return totals_before(rows, group, order, {name: F.lit(1)})
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
-    """Keep the first ``limit`` rows of each group and add their place, from 1."""
-    if limit < _EARLY_LIMIT:
-        placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order.keys)))
+def first_rows(rows: DataFrame, group: Sequence[str], keys: Sequence[ColumnOrName], limit: int, name: str) -> DataFrame:
+    """Keep the first ``limit`` rows of each group by keys that leave no ties, and add their place, from 1.
+
+    A group's rows first compete in lanes, by the partition that they come from. Only each lane's best meet in one
+    task, so no task sorts a whole group, whatever the limit. Spark drops most of the others before the shuffle.
+    """
+
+    def best(entrants: DataFrame, *heat: str) -> DataFrame:
+        placed = entrants.withColumn(name, F.row_number().over(Window.partitionBy(*heat).orderBy(*keys)))
         return placed.where(F.col(name) <= limit)
-    numbered = number_rows(rows.withColumn("_group", F.struct(*group)), ["_group"], order, name).drop("_group")
-    return numbered.where(F.col(name) < limit).withColumn(name, (F.col(name) + 1).cast("int"))
+
+    in_lanes = best(rows.withColumn("_lane", F.spark_partition_id() % _LANES), *group, "_lane")
+    return best(in_lanes.drop("_lane"), *group)

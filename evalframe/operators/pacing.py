@@ -62,7 +62,7 @@ def paced_sender(
                 "*", "string(NULL) AS reply", "bigint(NULL) AS total_tokens", f"'{OVER_BUDGET}' AS error"
             )
         sendable = sizes.where("NOT over_budget").fillna({"judge": ""})
-        waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key), budget)
+        waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key, n_rows=sizes.count()), budget)
         parts = waves.select(*key, "wave", divide_down("wave", pacing.waves_per_commit).alias("part"))
         planned = requests.join(parts, list(key)).withColumn("attempt", F.lit(attempt))
         staged = materialise(planned.select(*identity, "attempt", "request_text", "part"), "part")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.operators.joins import join_groups
-from evalframe.operators.ordering import first_rows, number_rows, shuffled
+from evalframe.operators.ordering import first_rows, number_rows, shuffle_keys, shuffled
 from evalframe.settings import SAMPLE_SIZE, SEED
 
 
@@ -16,7 +16,7 @@ def sample_exact(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) ->
     A dataset with no more rows than that is kept whole and in ``row_id`` order.
     """
     # Drawing one row too many shows whether there were more, without counting the dataset.
-    drawn = first_rows(rows, ["dataset_id"], shuffled(seed, "row_id"), size + 1, "_draw")
+    drawn = first_rows(rows, ["dataset_id"], shuffle_keys(seed, "row_id"), size + 1, "_draw")
     sample = Window.partitionBy("dataset_id")
     place = F.when(F.count("*").over(sample) > size, F.col("_draw")).otherwise(
         F.row_number().over(sample.orderBy("row_id"))
@@ -29,9 +29,19 @@ def sample_stratified(
 ) -> DataFrame:
     """Draw ``size`` rows from each stratum, with their ``draw`` from 1 and the ``stratum_size``."""
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    return join_groups(first_rows(rows, stratum, shuffled(seed, "row_id"), size, "draw"), sizes, stratum)
+    return join_groups(first_rows(rows, stratum, shuffle_keys(seed, "row_id"), size, "draw"), sizes, stratum)
 
 
 def shuffle_rows(rows: DataFrame, seed: int = SEED, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_position``: the row's place, from 0, in a shuffle of its group or of all rows."""
-    return number_rows(rows, group, shuffled(seed, "row_id"), "row_position")
+    """Add ``row_position``: the row's place, from 0, in a shuffle of its group or of all rows.
+
+    Only the ids are numbered. Any other columns join them at the end.
+    """
+    key = [*group, "row_id"]
+    ids = rows.select(*key)
+    if group:
+        sized, n_rows = join_groups(ids, ids.groupBy(*group).count(), group), F.col("count")
+    else:
+        sized, n_rows = ids, ids.count()
+    placed = number_rows(sized, group, shuffled(seed, "row_id", n_rows=n_rows), "row_position").drop("count")
+    return placed if set(rows.columns) == set(key) else rows.join(placed, key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.numbers import finite
 from evalframe.operators.joins import join_groups
-from evalframe.operators.ordering import Order, first_rows
+from evalframe.operators.ordering import first_rows
 from evalframe.settings import CHECKPOINTS_KEPT
 
 
@@ -39,7 +39,7 @@ def best_losses(log: DataFrame) -> DataFrame:
 def best_checkpoints(log: DataFrame, keep: int = CHECKPOINTS_KEPT) -> DataFrame:
     """Each run's best checkpoint and the ``keep`` steps to keep: the best one and the latest others."""
     latest = (
-        first_rows(checkpoints(log), ["run_id"], Order([F.desc("step")]), keep, "place")
+        first_rows(checkpoints(log), ["run_id"], [F.desc("step")], keep, "place")
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list("step"), asc=False).alias("latest_steps"))
     )

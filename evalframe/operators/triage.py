@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.grading import CLUSTERS, cluster, latest_score, or_zero
 from evalframe.operators.joins import join_groups
-from evalframe.operators.ordering import by_id, by_score, first_rows, number_rows
+from evalframe.operators.ordering import by_id, first_rows, number_rows
 from evalframe.operators.scores import measured, valid_scores
 from evalframe.settings import (
     ANSWER_METRICS,
@@ -79,7 +79,7 @@ def misplaced_cases(cases: DataFrame, measurements: DataFrame, threshold: float
 
 def cluster_heads(triaged: DataFrame, size: int = ReportSettings.inspected_cases) -> DataFrame:
     """The first cases of each run's clusters, for inspection by hand."""
-    heads = first_rows(triaged, ["run_id", "cluster"], by_id("idx"), size, "place")
+    heads = first_rows(triaged, ["run_id", "cluster"], ["idx"], size, "place")
     return heads.select("run_id", "cluster", "place", *_SHOWN)
 
 
@@ -98,7 +98,7 @@ def worst_cases(triaged: DataFrame, size: int = ReportSettings.ranked_cases) ->
 
 def _ranked(cases: DataFrame, rank_by: Column, size: int, count_name: str) -> DataFrame:
     counts = cases.groupBy("run_id").agg(F.count("*").alias(count_name))
-    ranked = first_rows(cases, ["run_id"], by_score(rank_by, "idx"), size, "place")
+    ranked = first_rows(cases, ["run_id"], [rank_by, "idx"], size, "place")
     return ranked.join(counts, "run_id").select("run_id", "place", *_SHOWN, count_name)
 
 

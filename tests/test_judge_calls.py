@@ -12,13 +12,14 @@ from evalframe.operators import budget, retries
 from evalframe.operators.pacing import Pacing, paced_sender
 from evalframe.plans import equivalent_sql, judge_calls
 from evalframe.settings import Budget
-from evalframe.sources.tables import read_table
-from tests.support import assert_matches_sql, at, frame, records, run_sql, tuples
+from tests.support import at, frame, records, run_sql, tuples
 
 
-def test_usage_is_the_same_when_every_minute_counts_as_a_burst(spark, awkward_tables):
-    usage = budget.rolling_usage(read_table(spark, awkward_tables, "judge_calls"), burst_rows=0)
-    assert assert_matches_sql(usage, equivalent_sql("usage_60s"), awkward_tables)
+def test_an_attempt_leaves_the_load_exactly_a_minute_later():
+    seconds = [-0.5, 59.499999, 59.5, 59.5, 119.499999, 500]
+    log = [{"call_id": n, "attempt": 0, "judge": "j", "ts": at(s), "total_tokens": 10**n} for n, s in enumerate(seconds)]
+    usage = tuples(budget.rolling_usage(frame("judge_calls", log * 2)), "call_id", "calls_60s", "tokens_60s")
+    assert usage == [(0, 1, 1), (1, 2, 11), (2, 3, 1110), (3, 3, 1110), (4, 3, 11100), (5, 1, 100000)]
 
 
 def test_a_limiter_that_books_twice_counts_each_reply_again():

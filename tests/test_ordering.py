@@ -17,7 +17,7 @@ def digest(row_id, seed=42):
 
 ORDERS = {
     "id": (lambda: ordering.by_id("id"), lambda row: row["id"]),
-    "shuffle": (lambda: ordering.shuffled(42, "id"), lambda row: digest(row["id"])),
+    "shuffle": (lambda: ordering.shuffled(42, "id", n_rows=10**6), lambda row: digest(row["id"])),
     "score": (lambda: ordering.by_score(-F.col("score"), "id"), lambda row: (-row["score"], row["id"])),
     "time": (lambda: ordering.by_time("ts", "id"), lambda row: (row["ts"], row["id"])),
 }

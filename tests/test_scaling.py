@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from evalframe.operators import ordering
+from evalframe.operators.budget import rolling_usage
 from evalframe.operators.joins import join_groups
+from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.text_audits import response_spans
 from evalframe.plans import datasets, judge_calls, scores
 from tests.support import frame, tuples
@@ -62,10 +64,31 @@ def test_null_is_a_group_like_any_other():
     assert tuples(join_groups(rows, groups, ["key"], "left")) == [(None, "a"), (0, "b"), (1, None)]
 
 
-@pytest.mark.parametrize("order", [lambda: ordering.by_id("id"), lambda: ordering.shuffled(42, "id")])
-def test_a_hot_run_is_numbered_by_many_tasks(crowded, order):
-    numbered = ordering.number_rows(crowded, ["run_id"], order(), "position")
-    assert largest_task_share(numbered.withColumn("task", F.spark_partition_id())) < 0.1
+def test_a_hot_run_is_numbered_by_many_tasks(crowded):
+    in_order = ordering.number_rows(crowded, ["run_id"], ordering.by_id("id"), "position")
+    shuffled = shuffle_rows(crowded.withColumnRenamed("id", "row_id"), group=["run_id"])
+    for numbered in (in_order, shuffled):
+        assert largest_task_share(numbered.withColumn("task", F.spark_partition_id())) < 0.1
+
+
+def test_the_blocks_of_a_shuffle_grow_in_number_and_not_in_size(spark):
+    for n_rows, n_blocks in ((100, 1), (500_000, 31)):
+        sizes = spark.range(n_rows).groupBy(*ordering.shuffled(42, "id", n_rows=n_rows).blocks).count().collect()
+        assert len(sizes) == n_blocks and max(size for _, size in sizes) < 17_000
+
+
+def test_a_burst_at_one_instant_is_spread_over_many_tasks(crowded):
+    log = crowded.selectExpr(
+        "id AS call_id",
+        "0 AS attempt",
+        "'judge' AS judge",
+        "timestamp_micros(if(run_id = 0, 0, id * 60)) AS ts",
+        "'' AS prompt",
+        "2L AS total_tokens",
+    )
+    usage = rolling_usage(log)
+    assert largest_task_share(usage.withColumn("task", F.spark_partition_id())) < 0.1
+    assert tuples(usage.agg(F.min("calls_60s"), F.max("tokens_60s"))) == [(300_033, 1_800_000)]
 
 
 @pytest.mark.parametrize("query", [datasets.sample_exact, datasets.sample_stratified, scores.top_pairs])
