@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.grading import CLUSTERS, cluster, latest_score, or_zero
+from evalframe.operators.cases import align_answers
 from evalframe.operators.joins import join_groups
 from evalframe.operators.ordering import by_id, first_rows, number_rows
 from evalframe.operators.scores import measured, valid_scores
@@ -26,7 +27,7 @@ from evalframe.settings import (
 from evalframe.sources.scratch import materialise
 
 _SCORE_COLUMNS = {"relevancy": RELEVANCY, "correctness": CORRECTNESS}
-_SHOWN = ["idx", "question", "expected_answer", "baseline_answer", "finetuned_answer", *_SCORE_COLUMNS]
+_TEXTS = ["question", "expected_answer", "baseline_answer", "finetuned_answer"]
 
 
 def with_cluster(cases: DataFrame, threshold: float = PASS_THRESHOLD) -> DataFrame:
@@ -80,7 +81,7 @@ def misplaced_cases(cases: DataFrame, measurements: DataFrame, threshold: float
 def cluster_heads(triaged: DataFrame, size: int = ReportSettings.inspected_cases) -> DataFrame:
     """The first cases of each run's clusters, for inspection by hand."""
     heads = first_rows(triaged, ["run_id", "cluster"], ["idx"], size, "place")
-    return heads.select("run_id", "cluster", "place", *_SHOWN)
+    return heads.select("run_id", "cluster", "place", *_shown(heads))
 
 
 def best_cases(
@@ -99,7 +100,22 @@ def worst_cases(triaged: DataFrame, size: int = ReportSettings.ranked_cases) ->
 def _ranked(cases: DataFrame, rank_by: Column, size: int, count_name: str) -> DataFrame:
     counts = cases.groupBy("run_id").agg(F.count("*").alias(count_name))
     ranked = first_rows(cases, ["run_id"], [rank_by, "idx"], size, "place")
-    return ranked.join(counts, "run_id").select("run_id", "place", *_SHOWN, count_name)
+    return ranked.join(counts, "run_id").select("run_id", "place", *_shown(ranked), count_name)
+
+
+def _shown(cases: DataFrame) -> list[str]:
+    return ["idx", *[name for name in _TEXTS if name in cases.columns], *_SCORE_COLUMNS]
+
+
+def with_texts(picked: DataFrame, baseline: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Put question and answers after the ``idx`` of cases that were picked by their keys and scores alone.
+
+    The picks are stored first. Spark then knows how few they are, and needn't shuffle the texts of all the others.
+    """
+    picked = materialise(picked)
+    texts = align_answers(baseline.join(picked, CASE_KEY, "left_semi"), tuned.join(picked, CASE_KEY, "left_semi"))
+    cut = picked.columns.index("idx") + 1
+    return picked.join(texts, CASE_KEY).select(*picked.columns[:cut], *_TEXTS, *picked.columns[cut:])
 
 
 def cluster_transitions(

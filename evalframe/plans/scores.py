@@ -1,5 +1,7 @@
 """Queries that summarise recorded scores and sort cases by them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,16 +83,22 @@ def misplaced_cases(spark: SparkSession, tables: str) -> DataFrame:
     return triaging.misplaced_cases(*read_tables(spark, tables, "baseline_answers", "metric_scores"))
 
 
+def _picked(spark: SparkSession, tables: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    baseline, tuned, measurements = read_tables(spark, tables, "baseline_answers", "tuned_answers", "metric_scores")
+    answered = baseline.select(*CASE_KEY).join(tuned, CASE_KEY, "left_semi")
+    return triaging.with_texts(pick(materialise(triaging.attach_scores(answered, measurements))), baseline, tuned)
+
+
 def cluster_head(spark: SparkSession, tables: str) -> DataFrame:
     """The first three cases of each run's failure clusters."""
-    return triaging.cluster_heads(attach_scores(spark, tables)).drop("baseline_answer")
+    return _picked(spark, tables, triaging.cluster_heads).drop("baseline_answer")
 
 
 def top_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's five most correct tuned answers beside the expected and baseline answers."""
-    return triaging.best_cases(attach_scores(spark, tables))
+    return _picked(spark, tables, triaging.best_cases)
 
 
 def worst_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's five least correct tuned answers beside the expected and baseline answers."""
-    return triaging.worst_cases(attach_scores(spark, tables))
+    return _picked(spark, tables, triaging.worst_cases)

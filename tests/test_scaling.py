@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from evalframe.operators import ordering
+from evalframe.operators import ordering, triage
 from evalframe.operators.budget import rolling_usage
 from evalframe.operators.joins import join_groups
 from evalframe.operators.sampling import shuffle_rows
 from evalframe.operators.text_audits import response_spans
 from evalframe.plans import datasets, judge_calls, scores
+from evalframe.sources.scratch import materialise
 from tests.support import frame, tuples
 
 
@@ -91,11 +92,25 @@ def test_a_burst_at_one_instant_is_spread_over_many_tasks(crowded):
     assert tuples(usage.agg(F.min("calls_60s"), F.max("tokens_60s"))) == [(300_033, 1_800_000)]
 
 
-@pytest.mark.parametrize("query", [datasets.sample_exact, datasets.sample_stratified, scores.top_pairs])
+@pytest.mark.parametrize("query", [datasets.sample_exact, datasets.sample_stratified])
 def test_surplus_rows_of_a_top_list_are_dropped_before_the_shuffle(spark, sample_tables, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_tables)))
 
 
+@pytest.mark.parametrize("query", [scores.top_pairs, scores.worst_pairs, scores.cluster_head])
+def test_cases_are_ranked_without_their_texts(spark, sample_tables, monkeypatch, query):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    plans = []
+    for module in (scores, triage):
+        monkeypatch.setattr(module, "materialise", recording)
+    assert "Window" not in plan_of(query(spark, sample_tables))
+    assert re.search(r"row_number\(\), \d+, Partial", plans[-1])
+    assert not re.search(r"question|_answer\b", "".join(plans))
+
+
 @pytest.mark.parametrize(
     ("query", "unread"),
     [(scores.metric_summary, "error"), (scores.triage, "question"), (judge_calls.classify_attempts, "prompt")],
