@@ -1,6 +1,6 @@
 """A stored table with one current row per key, for upserts on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,18 @@ class KeyedTable:
     ``precedence`` is a bigint expression over the row. Without one, the later upsert wins. Every
     ``merge_after`` upserts are merged into one commit, and so are as many merged ones. Reads therefore
     open few commits, and a row is rewritten only a logarithmic number of times.
+
+    ``bucket`` is an integer expression over the key. Each bucket's rows are stored apart and can be read alone.
     """
 
     def __init__(
-        self, store: Store, schema: str, key: Sequence[str], precedence: Column | None = None, merge_after: int = 8
+        self,
+        store: Store,
+        schema: str,
+        key: Sequence[str],
+        precedence: Column | None = None,
+        merge_after: int = 8,
+        bucket: Column | None = None,
     ) -> None:
         if merge_after < 2:
             raise ValueError("a merge needs at least two commits")
@@ -29,6 +37,9 @@ class KeyedTable:
         self._key = list(key)
         self._precedence = precedence
         self._merge_after = merge_after
+        self._buckets = {} if bucket is None else {"_bucket": bucket}
+        # Once this object has committed, it is the folder's one writer and needn't list the folder again.
+        self._own_view: list[Commit] | None = None
 
     def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
         """Apply a batch, unless one of that name has been applied before; returns it as it is stored.
@@ -37,35 +48,53 @@ class KeyedTable:
         """
         if batch.startswith(_MERGED):
             raise ValueError(f"batch names that start with {_MERGED!r} are reserved")
-        commits = self._store.commits()
+        commits = self._commits()
         applied = [commit for commit in commits if commit.name == batch]
         if applied:
             return self._stored(applied)
-        self._merge_full_levels(_live(commits))
-        with self._store.commit(batch) as commit:
+
+        def changes(commit: Commit) -> DataFrame:
             if self._precedence is None:
-                changes = rows.withColumn("_precedence", F.lit(commit.number).cast("bigint"))
-            else:
-                changes = self._winners(rows.withColumn("_precedence", self._precedence))
-            return commit.write("rows", changes.sortWithinPartitions(*self._key))
-
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` picks the wanted keys before their versions are compared."""
-        commits = _live(self._store.commits())
-        rows = self._stored(commits)
+                return rows.withColumn("_precedence", F.lit(commit.number).cast("bigint"))
+            return self._winners(rows.withColumn("_precedence", self._precedence))
+
+        return self._stored(self._append(self._merge_full_levels(commits), batch, changes)[-1:])
+
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, of some ``buckets`` or of all. ``only`` picks keys before their versions are compared."""
+        commits = _live(self._commits())
+        if buckets is None:
+            rows = self._stored(commits)
+        else:
+            folders = {f"_bucket={bucket}" for bucket in buckets}
+            rows = self._store.read_partitions("rows", folders, self._stored_schema, commits)
         if only is not None:
             rows = only(rows)
         return (self._winners(rows) if len(commits) > 1 else rows).drop("_precedence")
 
-    def _merge_full_levels(self, live: list[Commit]) -> None:
-        while len(live) >= self._merge_after and _level(live[-self._merge_after]) == _level(live[-1]):
-            with self._store.commit(f"{_MERGED}{_level(live[-1]) + 1}") as merged:
-                rows = self._winners(self._stored(live[-self._merge_after :]))
-                merged.write("rows", rows.orderBy(*self._key))
-            live = _live([*live, merged])
+    def _commits(self) -> list[Commit]:
+        return self._own_view or self._store.commits()
+
+    def _append(self, commits: list[Commit], name: str, make_rows: Callable[[Commit], DataFrame]) -> list[Commit]:
+        # A write that fails leaves a folder behind that only a listing can tell of.
+        after, self._own_view = self._own_view and commits[-1], None
+        with self._store.commit(name, after) as commit:
+            rows = make_rows(commit).withColumns(self._buckets).sortWithinPartitions(*self._buckets, *self._key)
+            commit.write("rows", rows, partition_by=list(self._buckets))
+        self._own_view = [*commits, commit]
+        return self._own_view
+
+    def _merge_full_levels(self, commits: list[Commit]) -> list[Commit]:
+        last = _live(commits)[-self._merge_after :]
+        if len(last) < self._merge_after or _level(last[0]) != _level(last[-1]):
+            return commits
+        merged = self._winners(self._stored(last)).orderBy(*self._key)
+        return self._merge_full_levels(self._append(commits, f"{_MERGED}{_level(last[-1]) + 1}", lambda _: merged))
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._store.read_log("rows", self._stored_schema, commits=commits)
+        return self._store.read_log("rows", self._stored_schema, commits=commits, recursiveFileLookup="true")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self._stored_schema.names if name not in self._key]

@@ -12,7 +12,7 @@ too. A folder takes one writer at a time.
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -90,11 +90,14 @@ class Store:
         return commits[-1]
 
     @contextmanager
-    def commit(self, name: str = "result") -> Iterator[Commit]:
-        """Open a commit. It becomes visible when the block ends without an error."""
+    def commit(self, name: str = "result", after: Commit | None = None) -> Iterator[Commit]:
+        """Open a commit. It becomes visible when the block ends without an error.
+
+        A writer that has itself just finished the commit ``after`` is spared a listing of the folder.
+        """
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a commit name may hold letters, digits, '_' and '-' only: {name!r}")
-        begun = self._parse(list_names(self.spark, self.path))
+        begun = [after] if after else self._parse(list_names(self.spark, self.path))
         number = begun[-1].number + 1 if begun else 1
         commit = Commit(self.spark, f"{self.path}/{number:08d}-{name}", number, name)
         yield commit
@@ -132,12 +135,22 @@ class Store:
         schema: Schema | None = None,
         file_format: str = "parquet",
         commits: Sequence[Commit] | None = None,
+        **options: str,
     ) -> DataFrame:
         """A table's rows from all commits, or from the given ones. With a schema, there may be none."""
         commits = self.commits() if commits is None else commits
         if not commits and schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return _load(self.spark, [f"{commit.path}/{table}" for commit in commits], schema, file_format)
+        return _load(self.spark, [f"{commit.path}/{table}" for commit in commits], schema, file_format, **options)
+
+    def read_partitions(
+        self, table: str, partitions: Collection[str], schema: Schema, commits: Sequence[Commit]
+    ) -> DataFrame:
+        """A Parquet table's rows in some of its partition folders. The others aren't opened."""
+        folders = [f"{commit.path}/{table}" for commit in commits]
+        listed = [(folder, name) for folder in folders for name in list_names(self.spark, folder)]
+        paths = [f"{folder}/{name}" for folder, name in listed if name in partitions]
+        return _load(self.spark, paths, schema, "parquet")
 
     def _parse(self, names: Sequence[str]) -> list[Commit]:
         matches = filter(None, map(_COMMIT_FOLDER.match, names))
@@ -149,8 +162,8 @@ def commit_number() -> Column:
     return F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]+/[^/]+/[^/]+$", 1).cast("int")
 
 
-def _load(spark: SparkSession, paths: list[str], schema: Schema | None, file_format: str) -> DataFrame:
+def _load(spark: SparkSession, paths: list[str], schema: Schema | None, file_format: str, **options: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    options = {"mode": "FAILFAST"} if file_format == "json" else {}
+    options |= {"mode": "FAILFAST"} if file_format == "json" else {}
     return spark.read.load(paths, file_format, schema, **options)

@@ -84,7 +84,9 @@ def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge:
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         with cached(batch), judged.commit(name) as commit:
-            test_cases = to_test_cases(Touched(batch).blocks(cases).join(batch, CASE_KEY), "finetuned_answer")
+            touched = Touched(batch)
+            answered = touched.blocks(cases.where(touched.nearby())).join(batch, CASE_KEY)
+            test_cases = to_test_cases(answered, "finetuned_answer")
             entries = commit.write("entries", measure(spread(test_cases, *CASE_KEY), load_judge))
             commit.write("quarantine", without_case(batch, entries))
 

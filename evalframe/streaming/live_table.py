@@ -1,5 +1,6 @@
 """A stream together with the stored table that it keeps up to date."""
 
+import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -37,8 +38,19 @@ class LiveTable:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '1 minute', or until nothing is left."""
+        handled = itertools.count()
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            name = f"batch-{batch_id}"
+            # Only the first batch after a start can be a replay.
+            if next(handled) == 0 and name in self.store / PUBLISHED:
+                # It still has to run, or the stream's state would not be saved.
+                batch.write.save(format="noop", mode="append")
+            else:
+                self.apply_batch(batch, name)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         spark = self.changes.sparkSession
         with _default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(fixed_task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.store.path}/progress")
@@ -48,14 +60,6 @@ class LiveTable:
         self.start(interval).awaitTermination()
         return self.read()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if name in self.store / PUBLISHED:
-            # The batch still has to run, or the stream's state would not be saved.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self.apply_batch(batch, name)
-
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:

@@ -2,7 +2,8 @@
 
 A streaming aggregate can't take a value back. So each batch is upserted into a table of current rows, the
 blocks that it touches are summarised again with the batch operators, and each touched run's figures are
-combined from those of its blocks. The work follows the batch, however large a run has grown.
+combined from those of its blocks. Both tables are stored in buckets, of which a batch reads only its own, so the
+work follows the batch, however large a run or the history has grown.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from evalframe.sources.checkpoint_log import parse_lines
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
 from evalframe.streaming.live_table import PUBLISHED, LiveTable
-from evalframe.streaming.touched import Touched, block_of
+from evalframe.streaming.touched import Touched, block_bucket, block_of, run_bucket
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -48,15 +49,16 @@ def _per_run(
         as_runs = rows.withColumn("run_id", F.struct("run_id", block_of(position)))
         return summarise(as_runs).withColumnRenamed("run_id", "unit").select("unit.*", "*").drop("unit")
 
-    current = KeyedTable(store / "current", log.rows.schema.toDDL(), log.key, log.precedence)
+    by_block = block_bucket(block_of(position))
+    current = KeyedTable(store / "current", log.rows.schema.toDDL(), log.key, log.precedence, bucket=by_block)
     block_figures = summarise_blocks(current.read())
-    blocks = KeyedTable(store / "blocks", block_figures.schema.toDDL(), [*result_key, "block"])
+    blocks = KeyedTable(store / "blocks", block_figures.schema.toDDL(), [*result_key, "block"], bucket=run_bucket())
     published = KeyedTable(store / PUBLISHED, combine(block_figures).schema.toDDL(), result_key)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
         touched = Touched(current.upsert(batch, name), position)
-        blocks.upsert(summarise_blocks(current.read(touched.blocks)), name)
-        published.upsert(combine(blocks.read(touched.runs)), name)
+        blocks.upsert(summarise_blocks(current.read(touched.blocks, touched.block_buckets)), name)
+        published.upsert(combine(blocks.read(touched.runs, touched.run_buckets)), name)
 
     return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()))
 

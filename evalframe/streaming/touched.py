@@ -6,10 +6,12 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.functions import ColumnOrName
 from evalframe.operators.joins import join_groups
 
 _BLOCK_BITS = 16
-_MAX_RANGES = 32
+_RUN_BITS, _RUN_BUCKETS, _BLOCK_BUCKETS = 10, 1024, 64
+_PUSHED_RANGES = 32
 
 
 def block_of(position: str) -> Column:
@@ -17,30 +19,48 @@ def block_of(position: str) -> Column:
     return F.shiftright(position, _BLOCK_BITS).alias("block")
 
 
-class Touched:
-    """The runs, and the blocks of them, in which a batch has rows.
+def run_bucket() -> Column:
+    """1,024 consecutive runs share a bucket, since runs that began together get their rows together."""
+    return F.pmod(F.shiftright("run_id", _RUN_BITS), _RUN_BUCKETS)
+
+
+def block_bucket(block: ColumnOrName) -> Column:
+    """Like ``run_bucket``, but the blocks of a large run lie apart. There are 65,536 such buckets at most."""
+    return run_bucket() * _BLOCK_BUCKETS + F.pmod(block, _BLOCK_BUCKETS)
+
 
-    Ranges of run ids and of positions are pushed down to Parquet, so files that hold only finished runs,
-    or only the finished part of a large run, aren't read.
-    """
+class Touched:
+    """The runs, and the blocks of them, in which a batch has rows, with the buckets that hold either."""
 
     def __init__(self, batch: DataFrame, position: str = "idx") -> None:
         self._position = position
         self._blocks = batch.select("run_id", block_of(position))
-        extents = self._blocks.groupBy("block").agg(F.min("run_id").alias("low"), F.max("run_id").alias("high"))
-        found = extents.take(_MAX_RANGES + 1)
-        self._in_runs = self._in_blocks = F.lit(bool(found))
-        if 0 < len(found) <= _MAX_RANGES:
-            starts = [row.block << _BLOCK_BITS for row in found]
-            ranges = [F.col(position).between(start, start + 2**_BLOCK_BITS - 1) for start in starts]
-            self._in_runs = F.col("run_id").between(min(row.low for row in found), max(row.high for row in found))
-            self._in_blocks = self._in_runs & functools.reduce(operator.or_, ranges)
+        limits = [end(name) for name in ("run_id", "block") for end in (F.min, F.max)]
+        found = self._blocks.groupBy(block_bucket("block")).agg(*limits).collect()
+        self.block_buckets = {bucket for bucket, *_ in found}
+        self.run_buckets = {bucket // _BLOCK_BUCKETS for bucket in self.block_buckets}
+        self._extents = sorted(extent for _, *extent in found)
 
     def runs(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the touched runs."""
-        return join_groups(rows.where(self._in_runs), self._blocks.select("run_id").distinct(), ["run_id"], "left_semi")
+        return join_groups(rows, self._blocks.select("run_id").distinct(), ["run_id"], "left_semi")
 
     def blocks(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the touched blocks."""
-        nearby = rows.where(self._in_blocks).withColumn("block", block_of(self._position))
-        return join_groups(nearby, self._blocks.distinct(), ["run_id", "block"], "left_semi").drop("block")
+        placed = rows.withColumn("block", block_of(self._position))
+        return join_groups(placed, self._blocks.distinct(), ["run_id", "block"], "left_semi").drop("block")
+
+    def nearby(self) -> Column:
+        """For a table without buckets: ranges around the touched blocks, by which Parquet can skip the rest.
+
+        They are cut at the widest gaps between touched runs.
+        """
+        extents = self._extents
+        by_gap = sorted(range(1, len(extents)), key=lambda number: extents[number - 1][1] - extents[number][0])
+        cuts = sorted({0, *by_gap[: _PUSHED_RANGES - 1], len(extents)})
+        ranges = [self._covering(*zip(*extents[start:end])) for start, end in zip(cuts, cuts[1:])]
+        return functools.reduce(operator.or_, ranges, F.lit(False))
+
+    def _covering(self, first_runs: tuple, last_runs: tuple, first_blocks: tuple, last_blocks: tuple) -> Column:
+        positions = min(first_blocks) << _BLOCK_BITS, ((max(last_blocks) + 1) << _BLOCK_BITS) - 1
+        return F.col("run_id").between(min(first_runs), max(last_runs)) & F.col(self._position).between(*positions)

@@ -72,8 +72,8 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
         seen = itertools.count()
 
         @contextmanager
-        def dying(self: Store, name: str = "result") -> Iterator[Commit]:
-            with commit(self, name) as opened:
+        def dying(self: Store, name: str = "result", after: Commit | None = None) -> Iterator[Commit]:
+            with commit(self, name, after) as opened:
                 yield opened
                 if name == wanted and (store is None or store.path == self.path) and next(seen) == skip:
                     raise Stop

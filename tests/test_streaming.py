@@ -82,10 +82,30 @@ def test_a_batch_touches_only_its_own_blocks_of_a_large_run(n_blocks):
     stored = frame(cases, [(run, block * 2**16 + 9) for run in (1, 2, 3) for block in range(-60, 60)])
     touched = Touched(frame(cases, [(run, -block * 2**16) for run in (1, 3) for block in range(n_blocks)]))
     wanted = sorted((run, -block * 2**16 + 9) for run in (1, 3) for block in range(n_blocks))
-    assert tuples(touched.blocks(stored)) == wanted
+    assert tuples(touched.blocks(stored.where(touched.nearby()))) == wanted
     assert touched.runs(stored).count() == (240 if n_blocks else 0)
 
 
+def test_a_batch_with_the_oldest_and_the_newest_run_reads_only_their_buckets(spark, tmp_path, store):
+    def score(score_id, run_id, idx):
+        return (score_id, run_id, "post", idx, "Correctness", 0.5)
+
+    deliver(tmp_path, "metric_scores", [score(1, 1, 0), score(2, 1, 70_000), score(3, 450_000, 0), score(4, 900_000, 0)])
+    streams.stream_verdict(spark, str(tmp_path), store.path)
+    # The files of the run in between, and those of the old run's finished block, are corrupted on purpose.
+    stored = [*Path(store.path, "current").rglob("*.parquet"), *Path(store.path, "blocks").rglob("*.parquet")]
+    for path in stored:
+        if any(row["run_id"] == 450_000 or row.get("score_id") == 1 for row in pq.ParquetFile(path).read().to_pylist()):
+            path.write_text("no Parquet")
+    batch = [score(5, 1, 70_001), score(6, 900_000, 1)]
+    deliver(tmp_path, "metric_scores", batch)
+    result = streams.stream_verdict(spark, str(tmp_path), store.path)
+    assert tuples(result, "run_id", "n_post") == [(1, 3), (450_000, 1), (900_000, 2)]
+    everything = spark.read.parquet(f"{tmp_path}/metric_scores.parquet")
+    nearby = everything.where(Touched(frame("metric_scores", batch)).nearby())
+    assert tuples(nearby, "score_id") == [(2,), (4,), (5,), (6,)]
+
+
 def test_a_stop_between_a_batchs_tables_loses_nothing(spark, tmp_path, store, monkeypatch):
     def dying(table, rows, batch):
         if "verdict" in rows.columns:
