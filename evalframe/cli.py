@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evalframe.functions.grading import CLUSTERS
 from evalframe.jobs import (
     archive_delta,
     baseline_eval,
+    handover_export,
     judge_log,
     live_eval,
     post_eval,
@@ -54,7 +56,9 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a name from the command 'list'"},
     "stream": {"choices": [name for name, query in QUERIES.items() if _takes(query, "interval")]},
     "--tables": {"required": True, "help": "folder of the input tables"},
-    "--archives": {"required": True, "help": "folder with one subfolder of JSON files per archive"},
+    "--archives": {"required": True, "help": "folder with a subfolder per archive, or output of an earlier stage"},
+    "--baseline": {"help": "output folder of a baseline evaluation"},
+    "--adapter": {"help": "name of each archive's adapter, with {id} for its id; spares the adapter file"},
     "--logs": {"help": "folder of <run_id>.jsonl checkpoint logs, in place of the table checkpoint_lines"},
     "--output": {"required": True, "help": "folder for the results; use the same one to resume"},
     "--model": _function("the model loader"),
@@ -65,9 +69,13 @@ _OPTIONS = {
     "--trainer": _function("the trainer"),
     "--split": _setting(EvalSettings.split, "split to evaluate on"),
     "--sample-size": _setting(EvalSettings.sample_size, "cases per run"),
+    "--per-category": {"type": int, "help": "cases per category, in place of the sample size"},
     "--seed": _setting(EvalSettings.seed, "seed of samples and shuffles"),
     "--threshold": _setting(EvalSettings.threshold, "score from which an answer passes"),
     "--best-from": _setting(ReportSettings.best_from, "correctness from which a case may count as best"),
+    "--ranked-cases": _setting(ReportSettings.ranked_cases, "best and worst cases to show"),
+    "--cluster": {**_setting(ReportSettings.inspected_cluster, "cluster to inspect"), "choices": CLUSTERS},
+    "--inspected-cases": _setting(ReportSettings.inspected_cases, "cases to show of that cluster"),
     "--batch-rows": _setting(BATCH_ROWS, "model and judge results per commit"),
     "--system-prompt": _setting(post_eval.DEFAULT_SYSTEM_PROMPT, "system prompt that the models were tuned with"),
     "--calls": _setting(Budget.calls, "a judge's limit of calls per minute"),
@@ -77,16 +85,28 @@ _OPTIONS = {
     "--every": _setting("1 minute", "how often to look for new files"),
     "--afresh": {"action": "store_true", "help": "ignore all earlier scores"},
 }
-_SAMPLING = ["--split", "--sample-size", "--seed", "--threshold"]
+_SAMPLING = ["--split", "--sample-size", "--per-category", "--seed", "--threshold"]
 _BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
 # Of the options in a tuple, exactly one must be given.
 _EVALUATOR = ["--model", ("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
 _RUBRICS = ["--base-rubric", "--post-rubric"]
-_REPORT = ["--threshold", "--best-from"]
+_SHOWN = ["--best-from", "--ranked-cases", "--cluster", "--inspected-cases"]
+_REPORT = ["--threshold", *_SHOWN]
 
 
 def _sampling(args: Namespace) -> EvalSettings:
-    return EvalSettings(args.split, args.sample_size, args.seed, args.threshold)
+    return EvalSettings(args.split, args.sample_size, args.seed, args.threshold, args.per_category)
+
+
+def _report(args: Namespace) -> ReportSettings:
+    return ReportSettings(args.threshold, args.best_from, args.ranked_cases, args.cluster, args.inspected_cases)
+
+
+def _handed_over(figures: DataFrame, store: Store, args: Namespace) -> DataFrame:
+    """Export a finished baseline evaluation, so that ``post-eval`` can take its output folder."""
+    recorded = baseline_eval.recorded_tables(store).values()
+    handover_export.run(*recorded, store / handover_export.HANDOVER, args.threshold)
+    return figures
 
 
 def _remote_judge(args: Namespace) -> RemoteJudge:
@@ -104,13 +124,23 @@ def _evaluator(args: Namespace) -> Evaluator:
 def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate every run's untuned model."""
     inputs = read_tables(spark, args.tables, "eval_runs", "qa_rows")
-    return baseline_eval.run(*inputs, store, _evaluator(args), _sampling(args))
+    return _handed_over(baseline_eval.run(*inputs, store, _evaluator(args), _sampling(args)), store, args)
 
 
 def _live_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate every run's untuned model on chat-formatted prompts, through remote judges."""
     inputs = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows")
-    return live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args), args.base_rubric)
+    figures = live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args), args.base_rubric)
+    return _handed_over(figures, store, args)
+
+
+def _handover_export(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Write each run's recorded baseline as an archive folder for post-eval."""
+    if args.baseline:
+        inputs = baseline_eval.recorded_tables(Store(spark, args.baseline)).values()
+    else:
+        inputs = read_tables(spark, args.tables, "eval_runs", "baseline_answers", "metric_scores")
+    return handover_export.run(*inputs, store, args.threshold)
 
 
 def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -121,14 +151,13 @@ def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFr
 
 def _post_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate each tuned model from its handed-over files."""
-    settings = ReportSettings(args.threshold, args.best_from)
-    return post_eval.run(args.archives, store, _evaluator(args), args.system_prompt, settings)
+    return post_eval.run(args.archives, store, _evaluator(args), args.system_prompt, _report(args), args.adapter)
 
 
 def _three_stage(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Run baseline evaluation, tuning and post-tuning evaluation."""
     inputs = read_tables(spark, args.tables, "eval_runs", "qa_rows")
-    return three_stage.run(*inputs, store, _evaluator(args), args.trainer, args.stages, _sampling(args))
+    return three_stage.run(*inputs, store, _evaluator(args), args.trainer, args.stages, _sampling(args), _report(args))
 
 
 def _resume_scoring(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -146,7 +175,7 @@ def _judge_log(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
 def _sweep_report(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Report on every run of a sweep."""
     inputs = read_tables(spark, args.tables, "baseline_answers", "tuned_answers", "metric_scores")
-    return sweep_report.run(*inputs, store, ReportSettings(args.threshold, args.best_from))
+    return sweep_report.run(*inputs, store, _report(args))
 
 
 def _archive_delta(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -170,8 +199,9 @@ _COMMANDS = {
     "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, "--base-rubric", *_SAMPLING]),
     "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, "--base-rubric", *_SAMPLING]),
     "training-data": (_training_data, ["--tables", "--seed"]),
-    "post-eval": (_post_eval, ["--archives", *_EVALUATOR, "--post-rubric", "--system-prompt", *_REPORT]),
-    "three-stage": (_three_stage, ["--tables", *_EVALUATOR, *_RUBRICS, "--trainer", "--stages", *_SAMPLING]),
+    "handover-export": (_handover_export, [("--tables", "--baseline"), "--threshold"]),
+    "post-eval": (_post_eval, ["--archives", "--adapter", *_EVALUATOR, "--post-rubric", "--system-prompt", *_REPORT]),
+    "three-stage": (_three_stage, ["--tables", *_EVALUATOR, *_RUBRICS, "--trainer", "--stages", *_SAMPLING, *_SHOWN]),
     "resume-scoring": (_resume_scoring, ["--tables", "--logs", "--judge", "--afresh", "--threshold", "--batch-rows"]),
     "judge-log": (_judge_log, ["--tables"]),
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, summarise_entries
 from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
+from evalframe.operators.judging import RECORDED_SCHEMA, as_metric_scores
 from evalframe.operators.prompts import for_each_run
 from evalframe.operators.reports import summary_rows
 from evalframe.settings import BASE, CASE_KEY, EvalSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
+from evalframe.sources.tables import SCHEMAS
 
 
 def run(
@@ -62,3 +64,13 @@ def run(
     }
     summaries = store.write_all(tables, "json")["summaries"]
     return summary_rows(summaries).select("run_id", "metric", "n_samples", "n_failed", "n", "avg_score", "pass_rate")
+
+
+def recorded_tables(store: Store) -> dict[str, DataFrame]:
+    """What the job last recorded, as ``eval_runs``, ``baseline_answers`` and ``metric_scores``."""
+    written = store.latest()
+    return {
+        "eval_runs": written.read("summaries", SCHEMAS["eval_runs"], "json"),
+        "baseline_answers": written.read("answers", SCHEMAS["baseline_answers"], "json"),
+        "metric_scores": as_metric_scores(written.read("case_scores", RECORDED_SCHEMA, "json"), BASE),
+    }

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from evalframe.functions import chat
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.models import JudgeLoader, ModelLoader
+from evalframe.models.identity import fingerprint
 from evalframe.operators import comparison, reports
 from evalframe.operators.cases import to_test_cases
-from evalframe.operators.inference import generate
+from evalframe.operators.inference import generate, try_model
 from evalframe.operators.judging import judge_cases
+from evalframe.operators.ordering import by_id, number_rows
 from evalframe.operators.prompts import with_template
 from evalframe.operators.resume import listed_scores
-from evalframe.operators.sampling import sample_exact
+from evalframe.operators.sampling import sample_exact, sample_stratified
 from evalframe.operators.triage import with_cluster
 from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, POST, RELEVANCY, EvalSettings, ReportSettings
 from evalframe.sources.scratch import materialise
@@ -38,14 +40,16 @@ class Evaluator:
     rubrics: Mapping[str, str | None] = field(default_factory=dict)
 
     def answer(self, cases: DataFrame, store: Store) -> DataFrame:
-        """Add the model's ``answer``."""
+        """Add the model's ``answer``, after trying it on one case."""
         if self.templates is None:
             prompts = cases.withColumn("prompt", chat.user_content())
         else:
             no_template = F.raise_error(F.concat(F.lit("no chat template for the model "), "model"))
             prompt = F.coalesce(chat.inference_prompt(), no_template)
             prompts = with_template(cases, self.templates, "left").withColumn("prompt", prompt)
-        answers = generate(prompts, self.load_model, store / "answer_log", self.batch_rows)
+        log = store / "answer_log"
+        try_model(prompts, self.load_model, log)
+        answers = generate(prompts, self.load_model, log, self.batch_rows)
         return materialise(answers.select(*cases.columns, "answer"))
 
     def score(self, answers: DataFrame, store: Store, stage: str) -> DataFrame:
@@ -53,6 +57,12 @@ class Evaluator:
         graded = answers.withColumn("rubric", F.lit(self.rubrics.get(stage)).cast("string"))
         return score_cases(to_test_cases(graded, "answer"), self.judge, store, self.batch_rows)
 
+    def grading(self, stage: str) -> tuple:
+        """What decides a stage's scores, apart from the cases themselves."""
+        if isinstance(self.judge, RemoteJudge):
+            return fingerprint(self.judge.load_endpoint), self.rubrics.get(stage), self.judge.rubrics
+        return fingerprint(self.judge), self.rubrics.get(stage)
+
 
 def score_cases(test_cases: DataFrame, judge: JudgeLoader | RemoteJudge, store: Store, batch_rows: int) -> DataFrame:
     """One entry per test case, with its ``scores``, ``rubric`` and ``errors``, from either kind of judge."""
@@ -61,14 +71,13 @@ def score_cases(test_cases: DataFrame, judge: JudgeLoader | RemoteJudge, store:
     return judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows).drop("measurements")
 
 
-def pin_sampling(store: Store, settings: EvalSettings) -> None:
-    """For a job that takes stored work by ``idx`` alone: its store accepts one way of drawing the cases."""
-    store.pin(split=settings.split, sample_size=settings.sample_size, seed=settings.seed)
-
-
 def draw_questions(qa_rows: DataFrame, settings: EvalSettings) -> DataFrame:
     """Sample and number each dataset's cases. All runs on a dataset share them."""
-    return sample_exact(qa_rows.where(F.col("split") == settings.split), settings.sample_size, settings.seed)
+    rows = qa_rows.where(F.col("split") == settings.split)
+    if settings.per_category is None:
+        return sample_exact(rows, settings.sample_size, settings.seed)
+    drawn = sample_stratified(rows, settings.per_category, settings.seed).select(*rows.columns)
+    return number_rows(materialise(drawn), ["dataset_id"], by_id("row_id"), "idx")
 
 
 def baseline_answer_set(answers: DataFrame) -> DataFrame:

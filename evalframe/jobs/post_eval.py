@@ -1,7 +1,6 @@
 """Evaluate each tuned model from the files that its experiment handed over.
 
-The model is loaded by the archive's base model and, as its adapter, the archive's id. The store gets
-these JSON tables:
+The model is loaded by the archive's base model and adapter. The store gets these JSON tables:
 
 - ``tuned_answers``: every case with its baseline and tuned answers, scores and cluster
 - ``summaries``: the post-tuning figures of each archive, and ``case_scores``, those of its cases
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.jobs.evaluation import Evaluator, evaluate_tuned
+from evalframe.jobs.handover_export import archive_folder
 from evalframe.operators.joins import join_groups
 from evalframe.settings import ReportSettings
 from evalframe.sources import archives
@@ -30,22 +30,28 @@ def run(
     evaluator: Evaluator,
     system_prompt: str = DEFAULT_SYSTEM_PROMPT,
     settings: ReportSettings = ReportSettings(),
+    adapter: str | None = None,
 ) -> DataFrame:
-    """Run the job on an ``archive_files`` table or a folder of archives; returns the figures per metric.
+    """Run the job and return the figures per metric. A restart repeats no finished case.
 
-    ``system_prompt`` stands in where a summary doesn't record the one that its model was tuned with. A restart
-    repeats no finished case.
+    ``files`` is an ``archive_files`` table, a folder of archives, or the output of ``handover_export``.
+    ``system_prompt`` stands in where a summary doesn't record the one that its model was tuned with.
+    ``adapter`` names every archive's adapter, with ``{id}`` for the archive's id. Without it, only archives with
+    an adapter file qualify, and the adapter's name is the id alone.
     """
-    files, strays = archives.files_and_strays(store.spark, files)
+    source = archive_folder(store.spark, files) if isinstance(files, str) else files
+    files, strays = archives.files_and_strays(store.spark, source)
     parts = materialise(archives.parse_files(files, cases_of=[archives.ANSWERS_FILE]))
-    states = materialise(archives.handover_states(parts)).fillna({"system_prompt": system_prompt})
+    states = archives.handover_states(parts, needs_adapter=adapter is None)
+    states = materialise(states.fillna({"system_prompt": system_prompt}))
     runs = states.where("ready").selectExpr(
         "archive_id AS run_id", "model", "judge", "system_prompt", "n_answers AS n_samples"
     )
     answers = archives.answer_cases(parts).withColumnsRenamed(
         {"archive_id": "run_id", "generated_answer": "baseline_answer"}
     )
-    cases = join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumn("adapter", F.col("run_id").cast("string"))
+    adapter_name = F.replace(F.lit(adapter or "{id}"), F.lit("{id}"), F.col("run_id").cast("string"))
+    cases = join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumn("adapter", adapter_name)
     baseline = archives.summary_metrics(parts.where(F.col("file_name") == archives.BASE_SUMMARY_FILE))
     tables = evaluate_tuned(
         runs, materialise(cases), baseline.withColumnRenamed("archive_id", "run_id"), store, evaluator, settings

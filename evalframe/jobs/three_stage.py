@@ -12,20 +12,14 @@ The first stage takes the columns ``question`` and ``answer`` as they are. For o
 the context metrics, run ``baseline_eval`` into the subfolder ``baseline`` instead.
 """
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty
-from evalframe.jobs.evaluation import (
-    Evaluator,
-    baseline_answer_set,
-    draw_questions,
-    evaluate_tuned,
-    pin_sampling,
-    summarise_entries,
-)
+from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, evaluate_tuned, summarise_entries
 from evalframe.operators.joins import join_groups
 from evalframe.operators.judging import RECORDED_SCHEMA, as_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
@@ -63,20 +57,27 @@ def run(
     trainer: Trainer,
     stages: Sequence[str] = STAGES,
     settings: EvalSettings = EvalSettings(),
+    report: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Run those of the chosen stages that aren't finished; returns the result of the last one.
 
     That is the summaries for 'baseline', the adapters for 'tuning', and for 'post' each metric's mean
-    before and after tuning with the run's verdict.
+    before and after tuning with the run's verdict. Both evaluations go by the threshold of ``settings``. A
+    finished stage isn't run again, so a store refuses other settings, judges or rubrics than it was begun with.
     """
     if not stages or not set(stages) <= set(STAGES):
         raise ValueError(f"choose one or more of the stages {STAGES}, not {stages!r}")
+    report = dataclasses.replace(report, threshold=settings.threshold)
+    if set(stages) != {"tuning"}:
+        store.pin(threshold=settings.threshold)
     if "baseline" in stages:
-        pin_sampling(store / "baseline", settings)
+        (store / "baseline").pin(**dataclasses.asdict(settings), grading=evaluator.grading(BASE))
+    if "post" in stages:
+        (store / "post").pin(**dataclasses.asdict(report), grading=evaluator.grading(POST))
     work = {
         "baseline": lambda: _baseline(runs, qa_rows, store / "baseline", evaluator, settings),
         "tuning": lambda: _tuning(runs, qa_rows, store / "tuning", trainer),
-        "post": lambda: _post(store, evaluator, ReportSettings(settings.threshold)),
+        "post": lambda: _post(store, evaluator, report),
     }
     chosen = [stage for stage in STAGES if stage in stages]
     for stage in chosen:

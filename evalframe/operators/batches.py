@@ -10,7 +10,9 @@ from evalframe.session import fixed_task_count
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Schema, Store
 
-_TABLE = "results"
+RESULTS = "results"
+
+_MAX_BATCHES = 32
 _ROWS_PER_TASK = 10_000
 
 
@@ -45,18 +47,20 @@ def process_once(
     """Run ``work`` on the items whose key the log lacks, append the results and return the whole log.
 
     ``work`` gets a batch and the number of tasks to spread it over. Items with the same key are in the
-    same batch.
+    same batch. The items are computed once. Batches follow each other, so beyond 32 of them they grow instead.
     """
     if log.commits():
-        items = items.join(log.read_log(_TABLE, schema, file_format), list(key), "left_anti")
+        items = items.join(log.read_log(RESULTS, schema, file_format), list(key), "left_anti")
+    items = materialise(items)
     pending = items.count()
     if pending > batch_rows:
         # Only now is it worth a shuffle to learn how many of them are repeats.
         pending = items.select(*key).distinct().count()
     if pending:
-        count = math.ceil(pending / batch_rows)
+        count = min(_MAX_BATCHES, math.ceil(pending / batch_rows))
         cores = items.sparkSession.sparkContext.defaultParallelism
         tasks = min(pending, max(cores, math.ceil(pending / count / _ROWS_PER_TASK)))
-        for batch in split_batches(items, key, count):
-            log.write(_TABLE, work(batch, tasks), file_format)
-    return log.read_log(_TABLE, schema, file_format)
+        for number in range(count):
+            batch = items.where(F.pmod(F.xxhash64(*key), count) == number)
+            log.write(RESULTS, work(batch, tasks), file_format)
+    return log.read_log(RESULTS, schema, file_format)

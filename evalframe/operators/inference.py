@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.text import preview
 from evalframe.models import ModelLoader, Prompt
-from evalframe.operators.batches import process_once
+from evalframe.operators.batches import RESULTS, process_once
 from evalframe.operators.joins import join_groups
 from evalframe.settings import BATCH_ROWS
 from evalframe.sources.store import Store
@@ -48,14 +48,15 @@ def generate(prompts: DataFrame, load_model: ModelLoader, log: Store, batch_rows
     return join_groups(requests, answers, ["request_id"]).select(*prompts.columns, *answers.columns[1:])
 
 
-def try_model(prompts: DataFrame, load_model: ModelLoader) -> None:
-    """Answer one prompt and log previews, so that a broken model fails before a whole cluster loads it."""
-    for case in _identify(prompts).take(1):
+def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
+    """Begin an empty log with one answer and show it, so that a broken model fails before a cluster loads it."""
+    for case in [] if log.commits() else _identify(prompts).take(1):
         request = prompts.sparkSession.range(1, numPartitions=1).select(
             *[F.lit(case[name]).cast("string").alias(name) for name in ["request_id", *_REQUEST]]
         )
         texts = [F.lit(case.question), F.col("answer"), F.lit(case.expected_answer)]
-        shown = _answer(request, load_model).select(*[preview(text, TRIAL_PREVIEW_LENGTH) for text in texts])
+        answered = log.write(RESULTS, _answer(request, load_model))
+        shown = answered.select(*[preview(text, TRIAL_PREVIEW_LENGTH) for text in texts])
         logger.info("Trial case: question %r, answer %r, expected %r", *shown.first())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evalframe.jobs import (
     archive_delta,
     baseline_eval,
+    handover_export,
     judge_log,
     live_eval,
     post_eval,
@@ -51,6 +52,12 @@ def training_data_job(spark: SparkSession, tables: str, output: str | None = Non
     return training_data.run(*inputs, Store(spark, output))
 
 
+def handover_export_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write each run's recorded baseline as an archive folder, and read the folders back."""
+    inputs = read_tables(spark, tables, "eval_runs", "baseline_answers", "metric_scores")
+    return handover_export.run(*inputs, Store(spark, output))
+
+
 def post_eval_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Evaluate each tuned model from its handed-over files and compare it with its baseline."""
     evaluator = Evaluator(stand_ins.keyword_model, stand_ins.recall_judge)

@@ -21,8 +21,7 @@ def generate_batch(
     store = Store(spark, output)
     store.write("quarantined_cases", built.where("status != 'ok'").select(*CASE_KEY, "status"))
     log = store / "answer_log"
-    if not log.commits():
-        inference.try_model(ready, load_model)
+    inference.try_model(ready, load_model, log)
     return inference.generate(ready, load_model, log).select(*CASE_KEY, "answer", "prompt_tokens", "truncated")
 
 

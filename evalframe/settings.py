@@ -50,12 +50,16 @@ BATCH_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class EvalSettings:
-    """Which questions a run is evaluated on, and the score from which an answer passes."""
+    """Which questions a run is evaluated on, and the score from which an answer passes.
+
+    With ``per_category``, so many questions are drawn from each category, in place of ``sample_size`` from all.
+    """
 
     split: str = HELD_OUT
     sample_size: int = SAMPLE_SIZE
     seed: int = SEED
     threshold: float = PASS_THRESHOLD
+    per_category: int | None = None
 
 
 @dataclass(frozen=True)

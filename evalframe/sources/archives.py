@@ -189,7 +189,7 @@ def file_state(file_name: str) -> Column:
     return F.when(readable, "ok").when(~readable, "unreadable").otherwise("missing")
 
 
-def handover_states(parts: DataFrame) -> DataFrame:
+def handover_states(parts: DataFrame, needs_adapter: bool = True) -> DataFrame:
     """Per archive: whether it is ``ready`` for post-tuning evaluation, and the settings to use there."""
 
     def field(file_name: str, name: str) -> Column:
@@ -204,7 +204,8 @@ def handover_states(parts: DataFrame) -> DataFrame:
         F.bool_or(F.col("file_name") == ADAPTER_FILE).alias("has_adapter"),
         field(ANSWERS_FILE, "n_answers").alias("n_answers"),
     )
-    return states.withColumn("ready", F.expr("answers_state = 'ok' AND scores_state = 'ok' AND has_adapter"))
+    readable = F.expr("answers_state = 'ok' AND scores_state = 'ok'")
+    return states.withColumn("ready", readable & F.col("has_adapter") if needs_adapter else readable)
 
 
 def raw_answers(parts: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import json
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
 from evalframe import cli
 from evalframe.plans.catalog import QUERIES
+from tests.support import tuples
 
 MODEL = ["--model", "evalframe.models.stand_ins:keyword_model"]
 JUDGE = ["--judge", "evalframe.models.stand_ins:recall_judge"]
@@ -19,6 +21,7 @@ TABLE_COMMANDS = {
     "training-data": ["--seed", "1"],
     "three-stage": [*MODEL, *JUDGE, *TRAINER, "--stages", "tuning"],
     "resume-scoring": [*JUDGE, "--afresh"],
+    "handover-export": [],
     "judge-log": [],
     "sweep-report": ["--threshold", "0.5"],
 }
@@ -47,6 +50,29 @@ def test_jobs_on_archive_folders(tmp_path, store, capsys, command):
     assert "SIGNIFICANT" in capsys.readouterr().out
 
 
+def test_post_eval_goes_on_from_the_output_of_baseline_eval(sample_tables, store, caplog):
+    baseline, post = store / "baseline", store / "post"
+    cli.main(["baseline-eval", "--tables", sample_tables, "--output", baseline.path, *MODEL, *JUDGE, "--per-category=1"])
+    stray = Path((baseline / "handover").latest().path, "archives", "notes", "todo.json")
+    stray.parent.mkdir()
+    stray.write_text("{}")
+    shown = ["--adapter", "adapters/{id}", "--cluster", "C", "--inspected-cases", "1"]
+    cli.main(["post-eval", "--archives", baseline.path, "--output", post.path, *MODEL, *JUDGE, *shown])
+
+    def read(stage, table, *columns):
+        return tuples(stage.latest().read(table, file_format="json"), *columns)
+
+    answered = read(baseline, "answers", "run_id", "question", "generated_answer")
+    assert answered and read(post, "tuned_answers", "archive_id", "question", "baseline_answer") == answered
+    means = {(run, metric): mean for run, metric, mean in read(post, "deltas", "archive_id", "metric", "base_avg")}
+    for run, mean in read(baseline, "summaries", "run_id", "metrics.Correctness.avg_score"):
+        assert means[run, "Correctness"] == pytest.approx(mean, abs=5.1e-5)
+    assert read(post, "summaries", "system_prompt") == read(baseline, "summaries", "system_prompt")
+    assert set(read(post, "inspected_cases", "cluster", "place")) == {("C", 1)}
+    assert read(post, "stray_files", "path") == [(f"file:{stray}",)]
+    assert caplog.text.count("Trial case") == 2
+
+
 @pytest.mark.parametrize("name", ["verdict", "metric_delta"])
 def test_a_query_stores_its_rows(sample_tables, store, name):
     cli.main(["query", name, "--tables", sample_tables, "--output", store.path])

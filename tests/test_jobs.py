@@ -13,6 +13,7 @@ from evalframe.functions.calls import JSON_INSTRUCTION
 from evalframe.jobs import (
     archive_delta,
     baseline_eval,
+    handover_export,
     judge_log,
     live_eval,
     post_eval,
@@ -166,6 +167,34 @@ def test_post_eval_writes_its_reports_and_repeats_nothing(store, evaluator, tall
     assert report["metrics"][CORRECTNESS]["delta"]["relative_change_percent"] == 25.0
 
 
+def test_an_export_is_indented_json_with_renumbered_cases_and_rounded_figures(store):
+    cases = [(1, 9, 0, None, "b", "c", "hidden", [" x ", None]), (1, 4, 0, "gr\xfcn?", "a", "", "y"), (2, 0, 0)]
+    scores = [(1, 1, "base", 4, "m", 0.69996), (2, 1, "base", 9, "m", None, "failed"), (3, 1, "base", 5, "m", 1.0)]
+    handover_export.run(runs(), frame("baseline_answers", cases), frame("metric_scores", scores), store)
+    settings = {"model": "small", "dataset": "1", "judge": "strict", "system_prompt": " Be brief. "}
+    expected = {
+        "baseline_answers.json": [
+            {"question": "gr\xfcn?", "expected_answer": "a", "generated_answer": "", "context": "y"},
+            {"question": None, "expected_answer": "b", "generated_answer": "c", "context": [" x ", None]},
+        ],
+        "baseline_scores.json": {
+            **settings,
+            "n_samples": 2,
+            "n_failed": 1,
+            "threshold": 0.7,
+            "metrics": {"m": {"avg_score": 0.7, "pass_rate": 0.0, "n": 1}},
+            "per_case": [
+                {"idx": 0, "question": "gr\xfcn?", "scores": {"m": 0.7}},
+                {"idx": 1, "question": "", "scores": {}},
+            ],
+        },
+    }
+    written = {path.name: path.read_text("utf-8") for path in Path(store.latest().path).glob("archives/1/*")}
+    assert written == {name: json.dumps(value, indent=2, ensure_ascii=False) + "\n" for name, value in expected.items()}
+    assert tuples(store.latest().read("cases_without_run"), "run_id") == [(2,)]
+    assert tuples(store.latest().read("scores_without_case"), "idx") == [(5,)]
+
+
 def test_archive_delta_writes_one_rounded_report_per_archive(store):
     files = (
         archive(1, baseline_scores=summary(Correctness=0.3, Old=0.9), post_eval_scores=summary(Correctness=2 / 3))
@@ -200,8 +229,11 @@ def test_the_three_stages_hand_over_through_files_only(store, evaluator, tally):
     assert result[1] == (1, CORRECTNESS, 1, 0.0, 1.0, "SIGNIFICANT IMPROVEMENT")
     assert tuples(run(three_stage.STAGES, trainer=None)) == result
     assert_called_once_each(tally, 2 + 4)
-    with pytest.raises(ValueError, match="seed"):
-        three_stage.run(runs(), rows, store, evaluator, learn_common_words, settings=EvalSettings(seed=1))
+    for name, value in {"seed": 1, "threshold": 0.5}.items():
+        with pytest.raises(ValueError, match=name):
+            three_stage.run(runs(), rows, store, evaluator, learn_common_words, settings=EvalSettings(**{name: value}))
+    with pytest.raises(ValueError, match="grading"):
+        three_stage.run(runs(), rows, store, Evaluator(evaluator.load_model, stand_ins.precision_judge), None)
 
 
 def test_a_baseline_eval_feeds_the_later_stages_and_those_the_sweep_report(store, evaluator):
