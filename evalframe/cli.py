@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evalframe.functions.grading import CLUSTERS
 from evalframe.jobs import (
+    archive_audit,
     archive_delta,
     baseline_eval,
     handover_export,
@@ -18,7 +19,9 @@ from evalframe.jobs import (
     live_eval,
     post_eval,
     resume_scoring,
+    rubric_rescore,
     sweep_report,
+    text_repair,
     three_stage,
     training_data,
 )
@@ -88,7 +91,8 @@ _OPTIONS = {
 _SAMPLING = ["--split", "--sample-size", "--per-category", "--seed", "--threshold"]
 _BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
 # Of the options in a tuple, exactly one must be given.
-_EVALUATOR = ["--model", ("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
+_JUDGE = [("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
+_EVALUATOR = ["--model", *_JUDGE]
 _RUBRICS = ["--base-rubric", "--post-rubric"]
 _SHOWN = ["--best-from", "--ranked-cases", "--cluster", "--inspected-cases"]
 _REPORT = ["--threshold", *_SHOWN]
@@ -183,6 +187,22 @@ def _archive_delta(spark: SparkSession, store: Store, args: Namespace) -> DataFr
     return archive_delta.run(args.archives, store)
 
 
+def _archive_audit(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Check archived baseline summaries against their per-case scores."""
+    return archive_audit.run(args.archives, store, args.threshold)
+
+
+def _rubric_rescore(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Bring both stages of each run under one rubric."""
+    *inputs, runs = read_tables(spark, args.tables, "baseline_answers", "tuned_answers", "metric_scores", "eval_runs")
+    return rubric_rescore.run(*inputs, store, args.judge or _remote_judge(args), _rubrics(args), runs, args.batch_rows)
+
+
+def _text_repair(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Migrate old training texts to the current chat format."""
+    return text_repair.run(*read_tables(spark, args.tables, "train_texts", "chat_templates"), store)
+
+
 def _query(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Run a ready-made query and store its rows in the subfolder 'result'."""
     query = QUERIES[args.name]
@@ -206,6 +226,9 @@ _COMMANDS = {
     "judge-log": (_judge_log, ["--tables"]),
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),
     "archive-delta": (_archive_delta, ["--archives"]),
+    "archive-audit": (_archive_audit, ["--archives", "--threshold"]),
+    "rubric-rescore": (_rubric_rescore, ["--tables", *_JUDGE, *_RUBRICS]),
+    "text-repair": (_text_repair, ["--tables"]),
     "query": (_query, ["name", "--tables"]),
     "watch": (_watch, ["stream", "--tables", "--every"]),
 }

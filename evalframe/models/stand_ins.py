@@ -73,7 +73,12 @@ def precision_judge(name: str | None) -> Judge:
     return _overlap_judge({**_COMPARED_FIELDS, CORRECTNESS: ("actual_output", "expected_output")})
 
 
-def _overlap_judge(compared_fields: Mapping[str, tuple[str, str]]) -> Judge:
+def rubric_judge(name: str | None) -> Judge:
+    """Like ``recall_judge``, but the words of the rubric aren't looked for, so the rubric changes the score."""
+    return _overlap_judge(_COMPARED_FIELDS, heeds_rubric=True)
+
+
+def _overlap_judge(compared_fields: Mapping[str, tuple[str, str]], heeds_rubric: bool = False) -> Judge:
     @functools.lru_cache(maxsize=len(JudgedCase._fields))
     def distinct_words(text: str) -> frozenset[str]:
         return frozenset(_words(text))
@@ -85,6 +90,8 @@ def _overlap_judge(compared_fields: Mapping[str, tuple[str, str]]) -> Judge:
     def measure(metric: str, case: JudgedCase) -> Measurement:
         sought_field, searched_field = compared_fields[metric]
         sought = words_of(case, sought_field)
+        if heeds_rubric:
+            sought -= words_of(case, "rubric")
         if not sought:
             raise ValueError(f"{sought_field} has no words")
         found = len(sought & words_of(case, searched_field))

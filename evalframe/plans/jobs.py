@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evalframe.jobs import (
+    archive_audit,
     archive_delta,
     baseline_eval,
     handover_export,
@@ -10,7 +11,9 @@ from evalframe.jobs import (
     live_eval,
     post_eval,
     resume_scoring,
+    rubric_rescore,
     sweep_report,
+    text_repair,
     three_stage,
     training_data,
 )
@@ -91,3 +94,19 @@ def sweep_report_job(spark: SparkSession, tables: str, output: str | None = None
 def archive_delta_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the delta report of every archived experiment from its two summary files."""
     return archive_delta.run(read_table(spark, tables, "archive_files"), Store(spark, output))
+
+
+def archive_audit_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Check every archived baseline summary against its own per-case scores."""
+    return archive_audit.run(read_table(spark, tables, "archive_files"), Store(spark, output))
+
+
+def rubric_rescore_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Judge again what was scored under another rubric than its run's latest, or not at all."""
+    inputs = read_tables(spark, tables, "baseline_answers", "tuned_answers", "metric_scores")
+    return rubric_rescore.run(*inputs, Store(spark, output), stand_ins.rubric_judge)
+
+
+def train_text_repair_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Bring training texts that older code rendered into the current chat format."""
+    return text_repair.run(*read_tables(spark, tables, "train_texts", "chat_templates"), Store(spark, output))

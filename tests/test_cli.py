@@ -22,6 +22,8 @@ TABLE_COMMANDS = {
     "three-stage": [*MODEL, *JUDGE, *TRAINER, "--stages", "tuning"],
     "resume-scoring": [*JUDGE, "--afresh"],
     "handover-export": [],
+    "rubric-rescore": [*JUDGE, "--base-rubric", "Be fair.", "--post-rubric", "Be fair."],
+    "text-repair": [],
     "judge-log": [],
     "sweep-report": ["--threshold", "0.5"],
 }

@@ -18,6 +18,7 @@ from evalframe.jobs import (
     live_eval,
     post_eval,
     resume_scoring,
+    rubric_rescore,
     sweep_report,
     three_stage,
     training_data,
@@ -256,6 +257,32 @@ def test_rubrics_and_errors_of_the_stages_reach_the_reports(store):
     assert failures == [(stage, 1, "ValueError: expected_output has no words") for stage in rubrics]
 
 
+def test_rescoring_judges_only_stale_and_missing_scores_and_each_once(store, tally):
+    def judge(metric, case):
+        tally.add(f"{case.actual_output} by {case.rubric}")
+        return stand_ins.rubric_judge(None)(metric, case)
+
+    baseline = frame("baseline_answers", [(1, 0, 0, "q", "oil pump", "pump"), (1, 1, 1, "q", "oil", "x"), (2, 0, 0)])
+    tuned = frame("tuned_answers", [(1, 0, "tuned", at(0))] * 2)
+    rows = [(1, 1, "base", 0, CORRECTNESS, 0.2, None, "old"), (7, 1, "post", 0, CORRECTNESS, 0.9, None, "oil")]
+    inputs = baseline, tuned, frame("metric_scores", rows), store, lambda name: judge
+    for _ in range(2):
+        assert tuples(rubric_rescore.run(*inputs)) == [
+            (1, "base", 0, "oil", "stale", 0.2, 1.0, False),
+            (1, "base", 1, "oil", "missing", None, None, True),
+            (1, "post", 0, "oil", "kept", 0.9, 0.9, False),
+        ]
+    assert tally.events() == ["pump by oil", "x by oil"]
+    gains = tuples(store.latest().read("gains"), "moment", "verdict", "rubric_mismatch")
+    assert gains == [("after", "MARGINAL / FLAT", False), ("before", "SIGNIFICANT IMPROVEMENT", True)]
+    logged = rubric_rescore.read_measurements(store).selectExpr("idx", "score_id > 7", "rubric", "error IS NULL")
+    assert tuples(logged) == [(0, True, "oil", True), (1, True, "oil", False)]
+
+    rescored = rubric_rescore.run(*inputs, rubrics={"base": "pump"})
+    assert tuples(rescored.where("stage = 'base'"), "run_id", "idx", "score") == [(1, 0, 0.0), (1, 1, 0.0), (2, 0, None)]
+    assert len(set(tuples(rubric_rescore.read_measurements(store), "score_id"))) == len(tally.events()) == 5
+
+
 def test_resumed_scoring_keeps_finished_batches_and_can_start_afresh(store, evaluator, tally, stop_at_commit):
     answers = frame("baseline_answers", [(1, idx, idx, f"q{idx}", "pump", "pump") for idx in range(21)])
     lines = frame("checkpoint_lines", [(1, 1, '{"idx": 0, "scores": {"Correctness": 0}}'), (2, 1, '{"idx": 1, "s')])
