@@ -1,19 +1,15 @@
-"""Binary files that tasks write themselves, for formats that Spark has no writer for.
+"""Binary files that tasks write themselves, for formats that Spark has no writer for (see ``task_files``).
 
 A task writes one file, as a series of segments that can each be read alone, and returns a manifest row for every
 segment. Spark commits those rows once per task, so only the files in the manifest count: an attempt that is lost
 or repeated can leave a stray file, but never a duplicate or a half-written one among them.
-
-The folder must be on a file system that PyArrow can open too: a shared mount, HDFS, S3, GCS or Azure.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +17,7 @@ from pyspark.sql import functions as F
 from evalframe.session import fixed_task_count
 from evalframe.sources.folders import full_address
 from evalframe.sources.store import Commit
+from evalframe.sources.task_files import create_file, read_range
 
 MANIFEST = "manifest"
 # ``segment`` ascends through the partitions of the writing step and within each.
@@ -38,14 +35,11 @@ def write_segments(folder: str, suffix: str, segments: Iterable[tuple[bytes, dic
         return
     partition = TaskContext.get().partitionId()
     name = f"part-{partition:07d}-{uuid.uuid4().hex}{suffix}"
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
     rows = []
-    with file_system.open_output_stream(f"{path}/.{name}.open", compression=None) as file:
+    with create_file(f"{folder}/{name}") as file:
         for segment, (content, figures) in enumerate(chain([first], segments), partition << 32):
             rows.append({"segment": segment, "file": name, "offset": file.tell(), "length": len(content), **figures})
             file.write(content)
-    file_system.move(f"{path}/.{name}.open", f"{path}/{name}")
     schema = pa.schema({column: pa.string() if column == "file" else pa.int64() for column in rows[0]})
     yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -60,13 +54,4 @@ def read_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, byt
     """Each row of ``list_segments`` with the bytes that it names."""
     for batch in batches:
         for row in batch.to_pylist():
-            file_system, path = _locate(row["path"])
-            with file_system.open_input_file(path) as file:
-                content = file.read_at(row["length"], row["offset"])
-            if len(content) < row["length"]:
-                raise ValueError(f"{row['path']} is shorter than its manifest says")
-            yield row, content
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+            yield row, read_range(row["path"], row["offset"], row["length"])
