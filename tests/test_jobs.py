@@ -32,7 +32,7 @@ from evalframe.operators.pacing import Pacing
 from evalframe.operators.scores import failed_cases
 from evalframe.plans.jobs import live_judged_eval_job
 from evalframe.settings import CORRECTNESS, RELEVANCY, Budget, EvalSettings
-from tests.support import at, frame, tuples
+from tests.support import assert_same_rows, at, frame, tuples
 
 RUN = {
     "run_id": 1,
@@ -384,7 +384,8 @@ def test_the_ready_made_live_evaluation_keeps_its_budget_retries_and_resumes(
 
     with stop_at_commit("attempt-1"):
         run()
-    assert run() == run() != []
+    assert (figures := run())
+    assert_same_rows(run(), figures)
     attempts = (store / "attempt_log").read_log("attempts")
     n_sent = dict(tuples(attempts.groupBy("attempt").count()))
     n_failed = dict(tuples(attempts.where("error IS NOT NULL AND attempt < 4").groupBy("attempt").count()))
