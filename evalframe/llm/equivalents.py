@@ -24,8 +24,7 @@ reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT other, reached FROM reach JOIN links USING (doc_id) WHERE reached < other)
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

@@ -3,39 +3,33 @@
 1. Exact copies become one node.
 2. A node keeps only the shingles that occur elsewhere too, rarest first. One with too few of them can't reach the
    threshold and drops out, which is the fate of most documents (see ``shingles``).
-3. Every other node has its home in one cell of bounded size. Nodes with the same smallest shingle are kept
-   together, so that near copies tend to share a cell.
-4. A node visits the cells in which some node that isn't larger shares one of its rarest shingles. Two similar sets
-   must share one of those, so this loses nothing.
-5. In each cell an R-tree of count vectors picks the candidates for the visitors, and those are verified (see
-   ``count_tree``). A pair is examined once at most, in the home of its smaller node.
-
-A large group of near copies is spread over many cells and slices of visitors. Its links are counted where they are
-found, and only a spanning forest of them leaves the task.
+3. The other nodes meet in cells of bounded size, if they share one of their rarest shingles (see ``prefix_cells``).
+4. In each cell an R-tree of count vectors picks the candidates, and those are verified (see ``count_tree``).
+
+Only a spanning forest of the links leaves a task, unless the links themselves are asked for.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.llm.components import smallest_reachable, unite
 from evalframe.llm.count_tree import CountTree, Matches
-from evalframe.llm.planning import lookup_table, split_groups, unused_names
+from evalframe.llm.planning import lookup_table, unused_names
+from evalframe.llm.prefix_cells import MEETING, CellPlan
 from evalframe.llm.ragged import Ragged
 from evalframe.llm.shingles import shared_shingles
 from evalframe.operators.joins import join_groups
-from evalframe.session import fixed_task_count
 from evalframe.sources.scratch import materialise
 
-_CELL = ["slot", "part"]
-# What a row counts for besides its bytes or shingles.
+# What a row counts for besides its bytes.
 _ROW_WEIGHT = 128
-_SMALL_CELL = 2**16
+_FIRST_CELLS = 4
 
 
 class JaccardJoin:
@@ -43,7 +37,8 @@ class JaccardJoin:
 
     A text with fewer words has one shingle. A null or blank text has none and links with nothing, not even with
     its like. Texts count whole, whatever their length. Other columns are ignored, and so are rows without an id.
-    Of rows that share an id, the one whose text has the greatest SHA-256 stands for all.
+    Of rows that share an id, the one whose text has the greatest SHA-256 stands for all. An empty table gives
+    empty results.
 
     ``chunk_bytes`` and ``cell_shingles`` bound what a task holds at once, and don't change the result.
     """
@@ -91,75 +86,53 @@ class JaccardJoin:
                 columns.append(sizes[probes] + sizes[members] - overlaps)
                 yield pa.record_batch(columns, ["left_id", "right_id", "n_shared", "n_union"])
 
-        return self._cells().applyInArrow(list_links, "left_id bigint, right_id bigint, n_shared bigint, n_union bigint")
+        return self._meet(self._plan(), list_links, "left_id bigint, right_id bigint, n_shared bigint, n_union bigint")
 
     def groups(self) -> DataFrame:
-        """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``n_links``; none for an empty table.
+        """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
 
-        The component is the smallest id that links lead to, and the links are to other documents, copies included.
+        A large group of near copies has far more links than it takes to connect it. So a first pass follows each
+        shingle into a few cells only, and a second settles all pairs that this left both unexamined and apart.
+        """
+        plan = self._plan()
+        first_look, crowded = plan.first_look(_FIRST_CELLS)
+        roots = smallest_reachable(_edges(self._forests(first_look)))
+        if not crowded.isEmpty():
+            roots = smallest_reachable(roots.union(_edges(self._forests(plan.remainder(crowded, roots)))))
+        component = F.when(F.col("size") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
+        sized = self._per_document(roots).withColumn("n_shingles", F.col("size"))
+        return sized.select("doc_id", "n_shingles", component.alias("component_id"))
+
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the number of documents that it links with, copies included.
+
+        Like ``pairs``, this has to find every link, which among ``n`` near copies of one text are ``n * n / 2``.
         """
+        counts = self._forests(self._plan()).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+        return self._per_document(counts).select("doc_id", n_links.alias("n_links"))
+
+    def repeated_ids(self) -> DataFrame:
+        """Each ``doc_id`` that more than one row has."""
+        return self._members.where(F.col("n_rows") > 1).select("doc_id")
+
+    def _plan(self) -> CellPlan:
+        return CellPlan.of_sets(self._sets, self._threshold, self._cell_shingles)
+
+    def _meet(self, plan: CellPlan, work: Callable, schema: str) -> DataFrame:
+        attendees = plan.meetings().join(self._sets.drop("digest"), "node")
+        return attendees.groupBy(*MEETING).applyInArrow(work, schema)
+
+    def _forests(self, plan: CellPlan) -> DataFrame:
         threshold = self._threshold
 
         def sum_up_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _spanning_forest(_by_size(batches), threshold)
 
-        found = materialise(self._cells().applyInArrow(sum_up_links, "node bigint, root bigint, n_links bigint"))
-        roots = smallest_reachable(found.where(F.col("node") != F.col("root")).select("node", "root"))
-        linked = (
-            found.drop("root")
-            .unionByName(roots, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
-        )
-        nodes = self._sets.drop("shingles").join(linked, "node", "left")
-        has_words = F.col("size") > 0
-        return join_groups(self._members, nodes, ["digest"]).select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.when(has_words, F.coalesce("root", "node")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.when(has_words, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"),
-        )
-
-    def repeated_ids(self) -> DataFrame:
-        """Each ``doc_id`` that more than one row has."""
-        return self._members.where(F.col("n_rows") > 1).select("doc_id")
+        return materialise(self._meet(plan, sum_up_links, "node bigint, root bigint, n_links bigint"))
 
-    def _cells(self) -> GroupedData:
-        """The nodes of each cell, together with a slice of its visitors."""
-        sets = self._sets.where(F.size("shingles") > 0).withColumn("weight", F.size("shingles") + _ROW_WEIGHT)
-        total = sets.agg(F.sum("weight")).first()[0] or 0
-        limit = min(self._cell_shingles, max(_SMALL_CELL, total // fixed_task_count(sets.sparkSession)))
-
-        # Towards larger sets a set needs a higher share of its own shingles, so its prefix as a host is shorter.
-        hosts = sets.select(
-            "node",
-            "size",
-            "weight",
-            F.pmod(F.array_min("shingles"), F.lit(2 * total // limit + 1)).alias("slot"),
-            _prefix(2 * self._threshold / (1 + self._threshold)).alias("prefix"),
-        ).where(F.size("prefix") > 0)
-        hosts = split_groups(hosts, ["slot"], F.col("weight"), limit, "node", "part")
-        postings = (
-            hosts.select(*_CELL, "size", F.explode("prefix").alias("shingle"))
-            .groupBy("shingle", *_CELL)
-            .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-        )
-        visits = materialise(
-            sets.select("node", "size", "weight", F.explode(_prefix(self._threshold)).alias("shingle"))
-            .join(postings, "shingle")
-            .where((F.col("smallest") <= F.col("size")) & (F.col("largest") >= _share_of_size(self._threshold)))
-            .select(*_CELL, "node", "weight")
-            .distinct()
-        )
-        visits = split_groups(visits, _CELL, F.col("weight"), limit, "node", "slice").select(*_CELL, "slice", "node")
-        stays = hosts.select(*_CELL, "node").join(visits.select(*_CELL, "slice").distinct(), _CELL)
-        roles = (
-            visits.withColumn("visiting", F.lit(True))
-            .unionByName(stays.withColumn("visiting", F.lit(False)))
-            .groupBy("node", *_CELL, "slice")
-            .agg(F.bool_or("visiting").alias("is_visitor"), F.bool_or(~F.col("visiting")).alias("is_host"))
-        )
-        return roles.join(sets.select("node", "copies", "size", "shingles"), "node").groupBy(*_CELL, "slice")
+    def _per_document(self, per_node: DataFrame) -> DataFrame:
+        return join_groups(self._members, self._sets.drop("shingles").join(per_node, "node", "left"), ["digest"])
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -183,15 +156,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def _share_of_size(share: Fraction) -> Column:
-    """That share of a node's shingles, rounded up."""
-    return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-
-
-def _prefix(share: Fraction) -> Column:
-    """The rarest shingles, one more than a node could do without and still have that share in common with another."""
-    length = F.size("shingles") - _share_of_size(share) + 1
-    return F.slice("shingles", 1, F.greatest(length, F.lit(0)).cast("int"))
+def _edges(forests: DataFrame) -> DataFrame:
+    return forests.where(F.col("node") != F.col("root")).select("node", "root")
 
 
 def _by_size(batches: Iterator[pa.RecordBatch]) -> pa.Table:

@@ -10,6 +10,7 @@ import pytest
 from evalframe.llm.components import smallest_reachable
 from evalframe.llm.count_tree import CountTree
 from evalframe.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from evalframe.llm.prefix_cells import CellPlan
 from evalframe.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
 from tests.support import frame, tuples
@@ -37,6 +38,10 @@ def brute_force(rows, width=5, percent=75):
     return links, [(doc_id, len(sets[doc_id]), min(component[doc_id]), n_links[doc_id]) for doc_id in sorted(sets)]
 
 
+def per_document(join):
+    return tuples(join.groups().join(join.link_counts(), "doc_id"))
+
+
 def edited_corpus(seed):
     """Families of copies of copies, some with a shared passage, and texts of so few words that they collide."""
     generator = random.Random(seed)
@@ -59,7 +64,7 @@ def test_links_and_components_are_exact_across_small_chunks_and_cells(seed, widt
     rows = edited_corpus(seed)
     links, groups = brute_force(rows, width, percent)
     join = JaccardJoin(documents(rows).repartition(5), width, percent / 100, chunk_bytes=60_000, cell_shingles=6000)
-    assert tuples(join.groups()) == groups
+    assert per_document(join) == groups
     representatives = {representative for _, representative in tuples(join.representatives())}
     assert len(representatives) == len({text for _, text in rows})
     assert tuples(join.pairs()) == [link for link in links if representatives.issuperset(link[:2])]
@@ -70,11 +75,33 @@ def test_odd_texts_and_the_threshold_itself():
     at_the_edge = [" ".join(words), " ".join(words[:79]), " ".join(words[26:])]
     alike = ["Two\tWORDS", " two words\n", "two\xa0words", "two words two", "\xc9", "\xe9"]
     rows = list(enumerate([*at_the_edge, *alike, *ODD_TEXTS, *ODD_TEXTS]))
-    found = tuples(JaccardJoin(cluttered(documents(rows))).groups())
+    found = per_document(JaccardJoin(cluttered(documents(rows))))
     assert found == brute_force(rows)[1]
     assert [component for _, _, component, _ in found[:12]] == [0, 0, 2, 3, 3, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_a_crowd_of_near_copies_costs_few_meetings_each_and_hides_no_outlier(monkeypatch):
+    def counting(plan):
+        attended.append(meetings(plan).where("is_visitor").count())
+        return meetings(plan)
+
+    def edited(words, name, places):
+        return [f"{name}-{place}" if place in places else word for place, word in enumerate(words)]
+
+    base = [f"w{number}" for number in range(104)]
+    crowd = [edited(base, number, [number % 104]) for number in range(3000)]
+    # Each outlier is just within reach of one member of the crowd, and each stranger just beyond all of them.
+    outliers = [edited(crowd[104 * number + 50], f"o{number}", [3, 10 + number, 80 + number]) for number in range(5)]
+    strangers = [edited(base, f"s{number}", [10, 30, 70]) for number in range(5)]
+    rows = list(enumerate(" ".join(words) for words in crowd + outliers + strangers))
+    attended, meetings = [], CellPlan.meetings
+    monkeypatch.setattr(CellPlan, "meetings", counting)
+    found = JaccardJoin(documents(rows), cell_shingles=12_000).groups()
+    assert tuples(found, "doc_id", "component_id") == [(doc_id, doc_id * (doc_id >= 3005)) for doc_id, _ in rows]
+    # The crowd fills some sixty cells.
+    assert len(attended) == 2 and sum(attended) < 15 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns():
     rows = [(5, "a b"), (2, "A b"), (2, "A b"), (7, "c"), (7, "d"), (8, None), (9, None), (None, "a b"), (None, "a b")]
     docs = cluttered(documents(rows)).select("text", "_place", "doc_id", "digest")
