@@ -5,9 +5,9 @@ Pieces are dealt by hash into pools of bounded size, in the only shuffle, and ea
 costs about one partly filled sequence per pool.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from evalframe.llm.tokenizer import document_encoder
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # What a row counts for besides its text, which bounds the pieces of a pool as well as its tokens.
 _ROW_BYTES = 256
+# A token takes four bytes, and at least one of text.
+_MAX_SWELL = 6
 _BATCH_TOKENS = 2**20
 
 
@@ -45,7 +47,10 @@ def pack_documents(
     n_pools = math.ceil((total or 1) / pool_bytes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _place(pa.concat_batches(list(batches)), capacity)
+        # Only a mass of wholly identical rows can swell a pool that far. It is then packed in several goes.
+        sequence_ids = itertools.count()
+        for pool in _gather(batches, _MAX_SWELL * pool_bytes):
+            yield from _place(pool, capacity, sequence_ids)
 
     pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_pools)))
@@ -76,14 +81,25 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
-def _place(pool: pa.RecordBatch, capacity: int) -> Iterator[pa.RecordBatch]:
+def _gather(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        if sum(part.nbytes + _ROW_BYTES * len(part) for part in held) > limit:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch)
+    pool, held = pa.concat_batches(held), None
+    yield pool
+
+
+def _place(pool: pa.RecordBatch, capacity: int, sequence_ids: Iterator[int]) -> Iterator[pa.RecordBatch]:
     """The pool's pieces with their places, sequence after sequence."""
     bins = pack_lengths(pool["length"].to_pylist(), capacity)
-    slots = Ragged.of_lengths(np.fromiter(chain.from_iterable(bins), np.int64), [len(found) for found in bins])
+    slots = Ragged.of_lengths(np.fromiter(itertools.chain(*bins), np.int64), [len(found) for found in bins])
     sequence = slots.owners()
     before = np.cumsum(slots.values) - slots.values
     offset = before - before[slots.offsets[sequence]]
-    sequence_id = (pool["pool"][0].as_py() << 32) + sequence
+    sequence_id = (pool["pool"][0].as_py() << 32) + np.fromiter(sequence_ids, np.int64, len(bins))[sequence]
 
     order = [(name, "ascending") for name in ("length", "doc_id", "piece", "ids")]
     occupant = np.empty(len(pool), np.int64)

@@ -102,9 +102,9 @@ def shared_shingles(
         return nodes.append_column("size", pa.array(sets.lengths)).append_column("shingles", shingles.to_lists())
 
     def chunk_of(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(n_chunks)).alias("chunk")
+        return F.pmod(F.xxhash64(doc_id, "digest"), F.lit(n_chunks)).alias("chunk")
 
-    # Chunks go by id, not by text, so that copies spread evenly. Each meets the distinct texts whose node it has.
+    # Chunks go by id as well as text, so that copies spread evenly. A distinct text follows its node.
     chunks = (
         texts.select(chunk_of("doc_id"), "digest", "text")
         .unionByName(distinct.select(chunk_of("node"), "digest", "node", "copies"), allowMissingColumns=True)

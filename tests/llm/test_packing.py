@@ -84,6 +84,12 @@ def test_pools_waste_little_and_do_not_depend_on_partitioning():
     assert dict(tuples(packing.assemble_sequences(first), "sequence_id", "ids")) == joined
 
 
+def test_a_pool_that_identical_rows_swell_is_packed_in_several_goes():
+    rows = [(None, "a a a")] * 25_000
+    pieces = packing.pack_documents(documents(rows), tokenizer_file(WORD_TOKENIZER), capacity=100, pool_bytes=100_000)
+    assert assert_packed(rows, records(pieces), 100) == 0
+
+
 def test_an_empty_table_and_an_impossible_capacity():
     assert packing.pack_documents(documents([]), tokenizer_file(WORD_TOKENIZER)).isEmpty()
     with pytest.raises(ValueError, match="one token"):
