@@ -16,10 +16,10 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "a",
     "It's  two\n\n spaces,and I'LL   stop. ",
-    "gr\xfcn Stra\xdfe \xc9T\xc9 ét́e İstanbul ΟΔΟΣ 漢字　 \U0001f527",
-    "no\xa0 break   \nline\x85 \x1c\x00 end",
+    "gr\xfcn Stra\xdfe \xc9T\xc9 e\u0301t\u0301e \u0130stanbul \u039f\u0394\u039f\u03a3 \u6f22\u5b57\u3000 \U0001f527",
+    "no\xa0 break\u2003 \u2028\nline\x85 \x1c\x00 end",
     "before <|endoftext|> after<|endoftext|><|startoftext|>, <|ENDOFTEXT|>",
-    "3.14, 1,000.5 ... e.g., x.́",
+    "3.14, 1,000.5 ... e.g., x.\u0301",
     "ab" * 20_000,
     "A long one, line after line.\n" * 8_000,
 ]

@@ -48,7 +48,8 @@ def sha256(content):
 
 
 def test_near_duplicate_groups(spark, tables):
-    assert assert_matches_sql(queries.near_duplicate_groups(spark, tables), equivalents.NEAR_DUPLICATE_GROUPS_SQL, tables)
+    groups = queries.near_duplicate_groups(spark, tables)
+    assert assert_matches_sql(groups, equivalents.NEAR_DUPLICATE_GROUPS_SQL, tables)
 
 
 def test_exact_neighbours(spark, tables):
@@ -101,8 +102,8 @@ def test_token_file_round_trip(spark, tables, word_ids):
 
 def test_balanced_shards(spark, tables, texts):
     rows, sizes = tuples(queries.balanced_shards(spark, tables)), collections.Counter()
-    contents = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert [row[:4] for row in rows] == [(key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in contents.items()]
+    contents = [(doc_id, text.encode()) for doc_id, text in texts.items()]
+    assert [row[:4] for row in rows] == [(key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in contents]
     for _, size, _, _, shard, *_ in rows:
         sizes[shard] += size
     assert all(abs(sizes[shard] - sizes.total() / 24) <= max(row[1] for row in rows) for shard in range(24))

@@ -35,7 +35,7 @@ def found(scanner, text):
         ('"API_Key" :  \'hunter2\'', [("assign", "hunter2")]),
         ("passwd=12345 apikey=123456", [("assign", "123456")]),
         ("secret: token: swallowed", []),
-        ("token\t= tabbed, toKen=kelvin, ſecret=long_s", []),
+        ("token\t= tabbed, to\u212aen=kelvin, \u017fecret=long_s", []),
         (f"token={HEX}", [("assign", HEX), ("hex", HEX)]),
         (f"{HEX[1:]} g{HEX}G", [("hex", HEX)]),
         ("AKIA" + "A" * 15 + " AKIA" + "A" * 16, [("access", "AKIA" + "A" * 16)]),

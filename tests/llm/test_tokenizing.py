@@ -25,8 +25,8 @@ def model():
 def scrambled():
     """Random strings of whatever bears on where a word ends, and of any other character."""
     generator = random.Random(0)
-    parts = [*"aeZ09 \n\t\r.,'!<|>\x00\x1c\x85\xa0\xb5\xc9\xd7\xdf\xe9\xff́Σ    　"]
-    parts += ["  ", " the", "'s", "'ll", "ing", "<|endoftext|>", "<|startoftext|>", "İ", "漢", "\U0001f527"]
+    parts = [*"aeZ09 \n\t\r.,'!<|>\x00\x1c\x85\xa0\xb5\xc9\xd7\xdf\xe9\xff\u0301\u03a3\u1680\u2003\u2028\u205f\u3000"]
+    parts += ["  ", " the", "'s", "'ll", "ing", "<|endoftext|>", "<|startoftext|>", "\u0130", "\u6f22", "\U0001f527"]
 
     def part():
         any_character = chr(generator.choice([generator.randrange(0xD800), generator.randrange(0xE000, 0x34000)]))

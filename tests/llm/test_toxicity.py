@@ -21,8 +21,8 @@ def terms_in(text, lexicon=LEXICON):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["IDIOT!", "1d10t", "id!o7", "іdіоt", "ΙDΙΟT", "\xedd\xefot", "id​io\xadt",
-     "ｉｄｉｏｔ", "\U0001d422diot", "you_idiot_you"],
+    ["IDIOT!", "1d10t", "id!o7", "\u0456d\u0456\u043et", "\u0399D\u0399\u039fT", "\xedd\xefot", "id\u200bio\xadt",
+     "\uff49\uff44\uff49\uff4f\uff54", "\U0001d422diot", "you_idiot_you"],
 )
 def test_disguises_are_seen_through(disguise):
     assert terms_in(disguise) == ["idiot"]
