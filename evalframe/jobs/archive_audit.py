@@ -40,8 +40,9 @@ def run(files: DataFrame | str, store: Store, threshold: float = PASS_THRESHOLD)
         .when(F.abs(F.col("pass_rate") - F.col("stated_pass_rate")) > _TOLERANCE, "pass_rate")
         .otherwise("ok")
     )
+    listed = archives.case_scores(parts).select("archive_id", "idx", F.inline("scores"))
     with store.commit() as commit:
-        scores = commit.write("case_scores", archives.case_scores(parts).select("archive_id", "idx", F.inline("scores")))
+        scores = commit.write("case_scores", listed)
         audit = summarise(scores, _KEY, threshold).join(stated, _KEY, "full").fillna({"n": 0})
         tables = {"audit": audit.withColumn("status", status), "unreadable_files": archives.unreadable_files(parts)}
         return commit.write_all(tables | strays)["audit"]

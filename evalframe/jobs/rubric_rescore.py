@@ -59,7 +59,8 @@ def run(
     results = cases.join(judged.select(*_KEY, "score"), _KEY, "left").select(
         *_KEY, "rubric", "state", "old_score", final.alias("score"), final.isNull().alias("failed")
     )
-    rescored = recorded.withColumn("score_id", F.lit(0)).unionByName(judged.drop("error").withColumn("score_id", F.lit(1)))
+    old, new = recorded.withColumn("score_id", F.lit(0)), judged.withColumn("score_id", F.lit(1))
+    rescored = old.unionByName(new.drop("error"))
     gains = _gains(recorded, "before").union(_gains(rescored, "after"))
     return store.write_all({"cases": results, "gains": gains})["cases"]
 
@@ -116,4 +117,5 @@ def _append(judged: DataFrame, measurements: DataFrame, store: Store) -> None:
 
 def _gains(measurements: DataFrame, moment: str) -> DataFrame:
     deltas = comparison.with_verdict(comparison.metric_deltas(comparison.compare_scores(measurements)))
-    return deltas.selectExpr("run_id", f"'{moment}' AS moment", "avg_score_change AS gain", "verdict", "rubric_mismatch")
+    gain = F.col("avg_score_change").alias("gain")
+    return deltas.select("run_id", F.lit(moment).alias("moment"), gain, "verdict", "rubric_mismatch")

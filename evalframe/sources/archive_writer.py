@@ -33,9 +33,10 @@ def write_archives(summaries: DataFrame, cases: DataFrame, folder: str) -> None:
         return iter(())
 
     heads = summaries.select("run_id", F.to_json(F.struct(*summaries.drop("run_id").columns)).alias("summary"))
+    both = cases.unionByName(heads, allowMissingColumns=True)
     # A head has no idx, and so comes before its cases.
-    both = cases.unionByName(heads, allowMissingColumns=True).repartition("run_id").sortWithinPartitions("run_id", "idx")
-    both.mapInArrow(write, "run_id bigint").write.save(format="noop", mode="append")
+    in_order = both.repartition("run_id").sortWithinPartitions("run_id", "idx")
+    in_order.mapInArrow(write, "run_id bigint").write.save(format="noop", mode="append")
     create_empty_file(spark, f"{folder}/_SUCCESS")
 
 

@@ -54,7 +54,8 @@ def test_jobs_on_archive_folders(tmp_path, store, capsys, command):
 
 def test_post_eval_goes_on_from_the_output_of_baseline_eval(sample_tables, store, caplog):
     baseline, post = store / "baseline", store / "post"
-    cli.main(["baseline-eval", "--tables", sample_tables, "--output", baseline.path, *MODEL, *JUDGE, "--per-category=1"])
+    sample = ["--tables", sample_tables, "--per-category", "1"]
+    cli.main(["baseline-eval", *sample, "--output", baseline.path, *MODEL, *JUDGE])
     stray = Path((baseline / "handover").latest().path, "archives", "notes", "todo.json")
     stray.parent.mkdir()
     stray.write_text("{}")

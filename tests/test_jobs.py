@@ -278,8 +278,8 @@ def test_rescoring_judges_only_stale_and_missing_scores_and_each_once(store, tal
     logged = rubric_rescore.read_measurements(store).selectExpr("idx", "score_id > 7", "rubric", "error IS NULL")
     assert tuples(logged) == [(0, True, "oil", True), (1, True, "oil", False)]
 
-    rescored = rubric_rescore.run(*inputs, rubrics={"base": "pump"})
-    assert tuples(rescored.where("stage = 'base'"), "run_id", "idx", "score") == [(1, 0, 0.0), (1, 1, 0.0), (2, 0, None)]
+    rescored = rubric_rescore.run(*inputs, rubrics={"base": "pump"}).where("stage = 'base'")
+    assert tuples(rescored, "run_id", "idx", "score") == [(1, 0, 0.0), (1, 1, 0.0), (2, 0, None)]
     assert len(set(tuples(rubric_rescore.read_measurements(store), "score_id"))) == len(tally.events()) == 5
 
 

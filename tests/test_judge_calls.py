@@ -16,8 +16,8 @@ from tests.support import at, frame, records, run_sql, tuples
 
 
 def test_an_attempt_leaves_the_load_exactly_a_minute_later():
-    seconds = [-0.5, 59.499999, 59.5, 59.5, 119.499999, 500]
-    log = [{"call_id": n, "attempt": 0, "judge": "j", "ts": at(s), "total_tokens": 10**n} for n, s in enumerate(seconds)]
+    seconds = enumerate([-0.5, 59.499999, 59.5, 59.5, 119.499999, 500])
+    log = [{"call_id": n, "attempt": 0, "judge": "j", "ts": at(s), "total_tokens": 10**n} for n, s in seconds]
     usage = tuples(budget.rolling_usage(frame("judge_calls", log * 2)), "call_id", "calls_60s", "tokens_60s")
     assert usage == [(0, 1, 1), (1, 2, 11), (2, 3, 1110), (3, 3, 1110), (4, 3, 11100), (5, 1, 100000)]
 

@@ -87,7 +87,7 @@ def test_a_failing_measurement_leaves_the_others_standing(store):
 
 
 def test_a_malformed_measurement_fails_only_itself(store):
-    returned = {"text": Measurement("0.8"), "none": None, "bare": 0.8, "odd output": Measurement(0.8, {"half": "\ud83d"})}
+    returned = {"text": Measurement("0.8"), "none": None, "bare": 0.8, "odd output": Measurement(0.8, ["\ud83d"])}
     answers = frame("baseline_answers", [(1, idx, idx, question) for idx, question in enumerate(returned)])
     entries = judge_cases(to_test_cases(answers), lambda name: lambda metric, case: returned[case.input], store)
     found = tuples(measurement_rows(entries).where("metric = 'Correctness'"), "idx", "score", "failed")

@@ -90,7 +90,8 @@ def test_a_batch_with_the_oldest_and_the_newest_run_reads_only_their_buckets(spa
     def score(score_id, run_id, idx):
         return (score_id, run_id, "post", idx, "Correctness", 0.5)
 
-    deliver(tmp_path, "metric_scores", [score(1, 1, 0), score(2, 1, 70_000), score(3, 450_000, 0), score(4, 900_000, 0)])
+    history = [score(1, 1, 0), score(2, 1, 70_000), score(3, 450_000, 0), score(4, 900_000, 0)]
+    deliver(tmp_path, "metric_scores", history)
     streams.stream_verdict(spark, str(tmp_path), store.path)
     # The files of the run in between, and those of the old run's finished block, are corrupted on purpose.
     stored = [*Path(store.path, "current").rglob("*.parquet"), *Path(store.path, "blocks").rglob("*.parquet")]

@@ -1,5 +1,6 @@
 """Queries on tiny made-up tables, against results that were worked out by hand."""
 
+import json
 import math
 
 import pyarrow.parquet as pq
@@ -185,16 +186,23 @@ def test_learning_rate_schedule(query):
 
 def test_score_pages(query):
     scores = log(*[(1, "post", idx, 0.5) for idx in (65_536, 65_535, 3, 0, -1)], (1, "post", 3, None))
-    pages = [(page, [item["idx"] for item in listed]) for *_, page, listed in query("score_pages", metric_scores=scores)]
+    found = query("score_pages", metric_scores=scores)
+    pages = [(page, [item["idx"] for item in listed]) for *_, page, listed in found]
     assert pages == [(-1, [-1]), (0, [0, 65_535]), (1, [65_536])]
 
 
 def test_archive_audit_job(query):
-    entries = '{"idx": 0, "scores": {"ok": 0.7, "count": true, "mean": 0.5, "rate": 0.6999, "bare": 1, "x": "1"}},'
-    entries += '{"idx": 0, "scores": {"ok": 0}}, {"idx": 1.0, "scores": {"ok": 0}}, 7, {"idx": 2, "scores": {"ok": false}}'
+    entries = [
+        {"idx": 0, "scores": {"ok": 0.7, "count": True, "mean": 0.5, "rate": 0.6999, "bare": 1, "x": "1"}},
+        {"idx": 0, "scores": {"ok": 0}},
+        {"idx": 1.0, "scores": {"ok": 0}},
+        7,
+        {"idx": 2, "scores": {"ok": False}},
+    ]
     stated = {"ok": (2, 0.3505, 0.5), "count": (2, 0, 0), "mean": (1, 0.5006, 1), "rate": (1, 0.7, 1), "x": (1.0, 1, 1)}
-    metrics = ",".join(f'"{name}": {{"n": {n}, "avg_score": {a}, "pass_rate": {p}}}' for name, (n, a, p) in stated.items())
-    content = f'{{"per_case": [{{"idx": 5, "scores": {{"old": 1}}}}], "metrics": {{{metrics}}}, "per_case": [{entries}]}}'
+    metrics = {name: dict(zip(("n", "avg_score", "pass_rate"), figures)) for name, figures in stated.items()}
+    summary = {"superseded": [{"idx": 5, "scores": {"old": 1}}], "metrics": metrics, "per_case": entries}
+    content = json.dumps(summary).replace("superseded", "per_case")
     files = [(1, "baseline_scores.json", content), (2, "baseline_scores.json", content[:-1])]
     assert query("archive_audit_job", archive_files=files) == [
         (1, "bare", 1, 1.0, 1.0, None, None, None, "unstated"),
@@ -214,8 +222,8 @@ def test_train_text_repair_job(query):
     broken = [None, "", current[:-1], current + " ", f" {current}", current + "<bos>", "[[ask]]\n" + current]
     rows = [(number, 1, "m", " S ", " q", text) for number, text in enumerate([current, old + more, *broken])]
     rows += [(20, 1, "m", "S", None, None), (21, 1, "other", "S", None, None)]
-    found = query("train_text_repair_job", train_texts=rows, chat_templates=[("m", "[[ask]]\n", "[[say]]\n", "[[end]]\n")])
-    assert found == [
+    templates = [("m", "[[ask]]\n", "[[say]]\n", "[[end]]\n")]
+    assert query("train_text_repair_job", train_texts=rows, chat_templates=templates) == [
         (0, "unchanged", current),
         (1, "repaired", current + more),
         *[(number, "unparsable", None) for number in range(2, 9)],
