@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalframe.llm import jaccard_join, packing, secret_scan, toxicity
+from evalframe.llm.planning import unused_names
 from evalframe.llm.queries import BYTE_RANKS, WORD_TOKENIZER, corpus_lexicon, read_corpus_table
 from evalframe.llm.tokenizer import tokenizer_file
 from evalframe.sources.scratch import materialise
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and drop those that it rejects."""
-    return toxicity.drop_toxic(docs, corpus_lexicon(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the documents that a lexicon rejects, which is learned from the labelled ones of the input tables."""
+    return toxicity.drop_toxic(docs, corpus_lexicon(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +26,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and random strings. Their documents stay, with ``n_chars`` counted anew."""
-    redacted = secret_scan.redact_secrets(docs, secret_scan.Scanner(tokenizer_file(BYTE_RANKS)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    [before], length = unused_names(docs, "length"), F.length("text").cast("bigint")
+    scanner = secret_scan.Scanner(tokenizer_file(BYTE_RANKS))
+    redacted = secret_scan.redact_secrets(docs.withColumn(before, length), scanner)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

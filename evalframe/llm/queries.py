@@ -57,14 +57,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def corpus_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+def corpus_lexicon(spark: SparkSession, tables: str) -> toxicity.Lexicon:
+    docs, labels = (read_corpus_table(spark, tables, name) for name in ("documents", "labels"))
     return learn_lexicon(docs, labels.where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that is learned from the labels that aren't held out."""
     docs = read_corpus_table(spark, tables, "documents")
-    score = toxicity.toxicity_score(spark, corpus_lexicon(docs, read_corpus_table(spark, tables, "labels")))
+    score = toxicity.toxicity_score(spark, corpus_lexicon(spark, tables))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
