@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # For each Latin letter, the Cyrillic, Greek and other characters that pass for it. Since "1" and "I" can each
 # stand for "l" as well as "i", those two letters fold together.
@@ -17,16 +18,18 @@ _PLAIN = {other: letter for letter, others in LOOK_ALIKES.items() for other in o
 _INNER_SIGN = re.compile(r"[!|](?<=\w.)(?=\w)")
 
 
-class _Folds(dict):
+class _Table(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
+    def __init__(self, translate: Callable[[str], str]) -> None:
+        super().__init__()
+        self._translate = translate
+
     def __missing__(self, code_point: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code_point))
-        self[code_point] = folded = "".join(map(_fold_part, parts))
-        return folded
+        return self.setdefault(code_point, self._translate(chr(code_point)))
 
 
-def _fold_part(character: str) -> str:
+def _plain_part(character: str) -> str:
     category = unicodedata.category(character)
     if character in _PLAIN:
         return _PLAIN[character]
@@ -35,13 +38,28 @@ def _fold_part(character: str) -> str:
     return "".join(_PLAIN.get(lower, lower) for lower in character.casefold()) if category[0] in "LMN" else " "
 
 
-_FOLDS = _Folds()
+def _plain(character: str) -> str:
+    return "".join(map(_plain_part, unicodedata.normalize("NFKD", character)))
+
+
+def _plain_but_for_accents(character: str) -> str:
+    base, *accents = unicodedata.normalize("NFD", lower := character.lower())
+    return lower if accents and len(lower) == 1 and base.isascii() and base.isalpha() else _plain(character)
+
+
+_FOLDED, _BARE = _Table(_plain_but_for_accents), _Table(_plain)
 
 
 def fold(text: str) -> str:
     """The words of a text between single spaces, with one at either end too.
 
-    Case, accents, invisible characters and width are dropped, and look-alikes and substitutes become the letters
-    that they stand for. The result is for matching, not for reading.
+    Case, invisible characters and width are dropped, and look-alikes and substitutes become the letters that they
+    stand for. Latin letters keep their accents, which tell words apart. The result is for matching, not for reading.
     """
-    return " ".join(["", *_INNER_SIGN.sub("i", text).translate(_FOLDS).split(), ""])
+    composed = unicodedata.normalize("NFC", text)
+    return " ".join(["", *_INNER_SIGN.sub("i", composed).translate(_FOLDED).split(), ""])
+
+
+def without_accents(folded: str) -> str:
+    """Every character keeps its place."""
+    return folded if folded.isascii() else folded.translate(_BARE)

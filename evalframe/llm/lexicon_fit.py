@@ -1,8 +1,9 @@
 """Learn a toxicity lexicon, in any language, from labelled documents.
 
 Spark counts the documents of each class that have each word and word stem, and picks the terms that lean most
-significantly towards the toxic ones. Their weights come from a logistic regression on the very sum that the lexicon
-scores by, so a term that merely keeps bad company ends up with little weight.
+significantly towards the toxic ones. A stem qualifies only where toxic words go on from it in several ways, so
+"worthless" doesn't taint "worth". The weights come from a logistic regression on the very sum that the lexicon scores
+by, so a term that merely keeps bad company ends up with little weight.
 """
 
 from collections.abc import Sequence
@@ -19,12 +20,12 @@ from evalframe.llm.ragged import Ragged
 from evalframe.llm.toxicity import HARMLESS_PHRASES, Lexicon, Matcher, length_factor
 from evalframe.sources.scratch import materialise
 
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(4, 11)
 _LONGEST_TERM = 64
 # A term must be so many times as common in toxic documents, with at least this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 3, 5
 _SMOOTHING = 5
-_PENALTY, _STEPS, _STEP_SIZE = 0.2, 300, 0.3
+_PENALTY, _STEPS, _STEP_SIZE = 0.1, 300, 0.3
 
 
 def learn_lexicon(
@@ -67,13 +68,19 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
-    word = F.col("word")
-    stems = [F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in _STEM_LENGTHS]
-    forms = F.array_compact(F.array(F.when(F.length(word) <= _LONGEST_TERM, word), *stems))
+    # A cut at 0 stands for the whole word.
+    word, cut = F.col("word"), F.col("cut")
+    onward = F.when(F.col("in_toxic") > 0, F.ascii(F.substr(word, cut + 1, F.lit(1))))
     terms = (
-        words.withColumn("term", F.explode(forms))
-        .groupBy("term")
-        .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+        words.withColumn("cut", F.explode(F.lit([0, *_STEM_LENGTHS])))
+        .where(F.when(cut > 0, cut <= F.length(word)).otherwise(F.length(word) <= _LONGEST_TERM))
+        .groupBy(cut, F.when(cut > 0, F.concat(F.left(word, cut), F.lit("*"))).otherwise(word).alias("term"))
+        .agg(
+            F.sum("in_toxic").alias("in_toxic"),
+            F.sum("in_clean").alias("in_clean"),
+            (F.min(onward) < F.max(onward)).alias("branches"),
+        )
+        .where((cut == 0) | F.col("branches"))
     )
 
     # Each count as it would be if its class made up all examples.

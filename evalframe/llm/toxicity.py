@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalframe.llm.chunks import valid_text
-from evalframe.llm.folding import fold
+from evalframe.llm.folding import fold, without_accents
 from evalframe.llm.planning import per_worker
 
 THRESHOLD = 0.3
@@ -34,7 +34,10 @@ _USUAL_WORDS, _PADDING_WORDS = 200, 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms and exceptions are whole words or phrases. With a final ``*``, any ending of the last word matches."""
+    """Terms and exceptions are whole words or phrases. With a final ``*``, any ending of the last word matches.
+
+    A term without accents matches whatever accents a text gives it. One with accents matches only those.
+    """
 
     weights: Mapping[str, float]
     bias: float = -3.0
@@ -46,22 +49,25 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._weights, self._bias = list(lexicon.weights.values()), lexicon.bias
-        numbers, exceptions = defaultdict(list), set(map(_pattern, lexicon.exceptions))
-        for number, term in enumerate(lexicon.weights):
-            numbers[_pattern(term)].append(number)
+        self._spellings = [_pattern(term) for term in lexicon.weights]
+        numbers, exceptions = defaultdict(list), {without_accents(_pattern(phrase)) for phrase in lexicon.exceptions}
+        for number, spelling in enumerate(self._spellings):
+            numbers[without_accents(spelling)].append(number)
         self._automaton = ahocorasick.Automaton()
         for pattern in numbers.keys() | exceptions:
-            self._automaton.add_word(pattern, (len(pattern), numbers.get(pattern, []), pattern in exceptions))
+            self._automaton.add_word(pattern, (pattern, numbers.get(pattern, []), pattern in exceptions))
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[int]:
         """The number of a term for each time that it occurs outside the exceptions."""
         found, excused = [], set()
-        for last, (length, numbers, is_exception) in self._automaton.iter(folded) if self._weights else ():
-            place = range(last + 1 - length, last + 1)
+        matches = self._automaton.iter(without_accents(folded)) if self._weights else ()
+        for last, (pattern, numbers, is_exception) in matches:
+            place = range(last + 1 - len(pattern), last + 1)
             if is_exception:
                 excused.update(place, range(last, folded.index(" ", last) + 1))
-            found += [(place, number) for number in numbers]
+            accepted = pattern, folded[place.start : place.stop]
+            found += [(place, number) for number in numbers if self._spellings[number] in accepted]
         return [number for place, number in found if not excused.issuperset(place)]
 
     def score(self, text: str) -> float:

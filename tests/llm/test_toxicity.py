@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from evalframe.llm.folding import fold
+from evalframe.llm.folding import fold, without_accents
 from evalframe.llm.lexicon_fit import learn_lexicon
 from evalframe.llm.toxicity import THRESHOLD, Lexicon, Matcher, drop_toxic, toxicity_score
 from tests.llm.corpus import cluttered, documents, odd_rows, prose
@@ -30,7 +30,11 @@ def test_disguises_are_seen_through(disguise):
 
 def test_folding_twice_changes_nothing():
     folded = fold(" ".join(chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000))
-    assert fold(folded) == folded
+    assert fold(folded) == folded and len(without_accents(folded)) == len(folded)
+
+
+def test_a_term_with_accents_needs_them():
+    assert terms_in("anos A\xd1OS an\u0303os a\u0144os", Lexicon({"a\xf1o*": 1.0})) == ["a\xf1o*"] * 2
 
 
 def test_words_stems_and_phrases():
@@ -81,6 +85,7 @@ def test_a_lexicon_learned_from_a_sample_holds_on_unseen_and_disguised_documents
     score = Matcher(lexicon).score
     right = [(score(text.replace("o", "0").replace("l", "1")) >= THRESHOLD) == toxic for _, text, toxic in rows[800:]]
     assert sum(right) >= 0.99 * len(right)
+    assert score("skolpish") >= THRESHOLD > score("skolar blixen")
 
 
 @pytest.mark.parametrize("labels", [[], [(3, 0), (4, 0)], [(3, 1), (4, 1), (0, 0)], [(3, 0), (4, 1)]])
