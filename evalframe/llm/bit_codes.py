@@ -67,7 +67,7 @@ class BitIndex:
         self.quantiser = Quantiser(*map(np.array, commit.read("quantiser").first()))
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = 1.9, tile_queries: int = 4096, tile_rows: int = 32768
+        self, queries: DataFrame, k: int, confidence: float = 1.9, tile_queries: int = 2**15, tile_rows: int = 2**15
     ) -> DataFrame:
         """The ``k`` nearest rows of another ``vec_id`` that are found for each query, or all if there are fewer.
 

@@ -63,7 +63,7 @@ def plan_routes(
     k: int,
     max_pivots: int = 512,
     sample_rows: int = 8192,
-    tile_queries: int = 2048,
+    tile_queries: int = 16384,
     tile_rows: int = 16384,
 ) -> Routes:
     """Group the queries and find the candidates that each group needs. The pivots come from a bounded sample."""
