@@ -68,12 +68,16 @@ def misplaced_cases(cases: DataFrame, measurements: DataFrame, threshold: float
     """The cases that land in another cluster if scores are matched to them by list position.
 
     In a list without placeholders, one failed measurement hands every later case its neighbour's score.
-    This shows which rows of a report that was made that way can't be trusted.
+    This shows which rows of a report that was made that way can't be trusted. Both lists hold a run's cases in
+    ``idx`` order, so neither a gap in ``idx`` nor a score without a case shifts anything.
     """
-    scores = valid_scores(measurements.where(measured(POST))).select(*SCORE_KEY, "score_id", "score")
-    listed = number_rows(materialise(scores), ["run_id", "metric"], by_id("idx"), "position")
-    by_position = attach_scores(cases.select(*CASE_KEY), listed.withColumn("idx", F.col("position")), threshold)
-    shifted = by_position.select(*CASE_KEY, F.col("cluster").alias("cluster_by_position"))
+    cases = cases.select(*CASE_KEY)
+    scores = valid_scores(measurements.where(measured(POST))).join(cases, CASE_KEY, "left_semi")
+    in_lists = materialise(scores.select(*SCORE_KEY, "score_id", "score"))
+    listed = number_rows(in_lists, ["run_id", "metric"], by_id("idx"), "position").withColumn("idx", F.col("position"))
+    placed = number_rows(cases, ["run_id"], by_id("idx"), "position")
+    by_position = attach_scores(placed.selectExpr("run_id", "position AS idx", "idx AS own_idx"), listed, threshold)
+    shifted = by_position.selectExpr("run_id", "own_idx AS idx", "cluster AS cluster_by_position")
     both = attach_scores(shifted, measurements, threshold).select(*CASE_KEY, "cluster", "cluster_by_position")
     return both.where("cluster != cluster_by_position")
 

@@ -158,15 +158,15 @@ def test_case_metric_grid(query):
 
 
 def test_misplaced_cases(query):
-    # There is no case 2, yet it has scores. The correctness of case 0 failed, so the list of that metric is
-    # [0.9, 0.1, 0.7, 0.8], while that of relevancy has all five.
-    relevancy = [(1, "post", idx, 0.9, RELEVANCY) for idx in range(5)]
-    correctness = [(1, "post", idx, score) for idx, score in enumerate([None, 0.9, 0.1, 0.7, 0.8])]
-    # Run 2 lost nothing, but its only case lies beyond the end of its lists.
-    beyond = [(2, "post", 6, 1.0, metric) for metric in ANSWER_METRICS]
+    # There is no case 2, so its scores are in no list. The correctness of case 0 failed, which leaves
+    # [0.9, 0.1, 0.7] for the cases 0, 1, 3 and 4, and nothing for the last.
+    relevancy = [(1, "post", idx, 0.0 if idx == 2 else 0.9, RELEVANCY) for idx in range(5)]
+    correctness = [(1, "post", idx, score) for idx, score in enumerate([None, 0.9, 1.0, 0.1, 0.7])]
+    # Run 2 lost no score, so its gap does no harm.
+    whole = [(2, "post", 6, 1.0, metric) for metric in ANSWER_METRICS]
     cases = [(1, 0, 0), (1, 1, 0), (1, 3, 0), (1, 4, 0), (2, 6, 0)]
-    found = query("misplaced_cases", baseline_answers=cases, metric_scores=log(*relevancy, *correctness, *beyond))
-    assert found == [(1, 0, "B", "A"), (1, 1, "A", "B"), (1, 4, "A", "B"), (2, 6, "A", "C")]
+    found = query("misplaced_cases", baseline_answers=cases, metric_scores=log(*relevancy, *correctness, *whole))
+    assert found == [(1, 0, "B", "A"), (1, 1, "A", "B"), (1, 3, "B", "A"), (1, 4, "A", "B")]
 
 
 def test_learning_rate_schedule(query):
