@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from evalframe.functions.calls import attempt_tokens, request_estimate, request_text
 from evalframe.functions.numbers import divide_down
 from evalframe.operators.attempts import distinct_attempts, first_attempts
-from evalframe.operators.joins import join_groups
 from evalframe.operators.ordering import Order, by_id, by_position, number_rows, totals_before
 from evalframe.settings import ATTEMPT_KEY, Budget
 from evalframe.sources.scratch import materialise
@@ -47,12 +46,13 @@ def rolling_usage(log: DataFrame, budget: Budget = Budget(), book_twice: bool =
     if book_twice:
         replies = F.col("reply").isNotNull().cast("int")
         calls, tokens = 1 + replies, request_estimate(budget) + replies * tokens
-    attempts = distinct_attempts(
-        log, "judge", F.unix_micros("ts").alias("instant"), calls.alias("calls"), tokens.alias("tokens")
-    )
-    return join_groups(attempts, _load_at_instants(attempts), ["judge", "instant"]).select(
+    # Keys that can't be null get no null checks from the joins, so all branches share one scan of the log.
+    instant = F.coalesce(F.unix_micros("ts"), F.lit(0)).alias("instant")
+    attempts = distinct_attempts(log, "judge", instant, calls.alias("calls"), tokens.alias("tokens"))
+    attempts = attempts.withColumns({"name": F.col("judge"), "judge": F.xxhash64("judge")})
+    return attempts.join(_load_at_instants(attempts), ["judge", "instant"]).select(
         *ATTEMPT_KEY,
-        "judge",
+        F.col("name").alias("judge"),
         F.timestamp_micros("instant").alias("ts"),
         "calls_60s",
         "tokens_60s",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evalframe.operators.joins import join_groups
 from evalframe.operators.ordering import first_rows, number_rows, shuffle_keys, shuffled
 from evalframe.settings import SAMPLE_SIZE, SEED
+from evalframe.sources.scratch import materialise
 
 
 def sample_exact(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -38,7 +39,7 @@ def shuffle_rows(rows: DataFrame, seed: int = SEED, group: Sequence[str] = ()) -
     Only the ids are numbered. Any other columns join them at the end.
     """
     key = [*group, "row_id"]
-    ids = rows.select(*key)
+    ids = materialise(rows.select(*key))
     if group:
         sized, n_rows = join_groups(ids, ids.groupBy(*group).count(), group), F.col("count")
     else:
