@@ -183,7 +183,7 @@ def _parse_warc(stream: BinaryIO, path: str) -> Iterator[Record]:
             continue
         offset, fields = stream.tell() - len(line), _read_fields(stream) if line.startswith(b"WARC/") else {}
         length = fields.get("content-length", "")
-        if not length.isdecimal():
+        if not re.fullmatch("[0-9]{1,18}", length):
             if not lost:
                 yield Record(path=path, offset=offset, problem="no WARC header with a length")
             lost = True
