@@ -3,8 +3,8 @@
 One more coordinate lifts all candidates onto a sphere, and queries are scaled onto its equator. There the nearest
 point is the one with the largest inner product, and the triangle inequality holds. Both sides are then divided
 into the cells of a set of pivots. A summary of each cell bounds how far any query of a cell must look, and so how
-far from its own pivot a candidate must lie to matter to that cell at all. Neighbouring cells of queries form
-groups, and a candidate is sent only to the groups that it can matter to.
+far from its own pivot a candidate must lie to matter to that cell at all. Cells of queries that need much the
+same candidates form groups, and a candidate is sent only to the groups that it can matter to.
 
 How much that saves depends on the data: nearly everything for clustered vectors, and nothing for vectors that are
 spread evenly over many dimensions. Tasks are of bounded size either way.
@@ -77,13 +77,13 @@ def plan_routes(
     gaps = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
     # needed_from[i, j]: a candidate of cell j that is nearer to its pivot is too far from all queries of cell i.
     needed_from = gaps - (asked.radii + _search_radii(data, asked, gaps, k))[:, None] - _SLACK
+    needed_rows = offered.counts * (offered.radii >= needed_from)
 
     query_routes, data_routes = [], []
-    for group, cells in enumerate(_group_cells(asked.counts, gaps, tile_queries)):
-        least = needed_from[cells].min(axis=0)
-        needed = np.flatnonzero((offered.counts > 0) & (offered.radii >= least))
+    for group, cells in enumerate(_group_cells(asked.counts, gaps, needed_rows, tile_queries)):
+        least, needed = needed_from[cells].min(axis=0), np.flatnonzero(needed_rows[cells].any(axis=0))
         parts = [math.ceil(asked.counts[cells].sum() / tile_queries), offered.counts[needed].sum() // tile_rows + 1]
-        query_routes += [(cell, group, *map(int, parts), 0.0) for cell in cells.tolist()]
+        query_routes += [(cell, group, *map(int, parts), 0.0) for cell in cells]
         data_routes += [(cell, group, *map(int, parts), float(least[cell])) for cell in needed.tolist()]
     return Routes(_follow(queries, query_routes), _follow(data, data_routes), found.n_dims)
 
@@ -124,12 +124,19 @@ def _search_radii(data: DataFrame, asked: _Summary, gaps: np.ndarray, k: int) ->
     return asked.radii + [np.partition(row[cells] + distances, k)[k] for row in gaps]
 
 
-def _group_cells(counts: np.ndarray, gaps: np.ndarray, limit: int) -> list[np.ndarray]:
-    """Walk from each cell with queries to the nearest one that is left, and cut the walk at about ``limit`` queries."""
-    left, walk = np.flatnonzero(counts).tolist(), []
+def _group_cells(counts: np.ndarray, gaps: np.ndarray, needed_rows: np.ndarray, limit: int) -> Iterator[list[int]]:
+    """Grow each group from one cell, by the nearest cells that need most of what it needs and little more."""
+    left = np.flatnonzero(counts).tolist()
     while left:
-        walk.append(left.pop(gaps[walk[-1], left].argmin() if walk else 0))
-    return [np.array(walk[part]) for part in portions(counts[walk], limit)]
+        group = [left.pop()]
+        need, n_queries = needed_rows[group[0]], counts[group[0]]
+        for cell in sorted(left, key=gaps[group[0]].item):
+            either = np.maximum(need, needed_rows[cell])
+            if n_queries + counts[cell] <= limit and 2 * np.minimum(need, needed_rows[cell]).sum() >= either.sum():
+                left.remove(cell)
+                group.append(cell)
+                need, n_queries = either, n_queries + counts[cell]
+        yield group
 
 
 def _follow(side: DataFrame, routes: list[tuple]) -> DataFrame:

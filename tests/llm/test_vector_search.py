@@ -50,11 +50,13 @@ def test_the_voronoi_join_is_exact(shape):
     assert tuples(found) == brute_force(rows[::15], rows, 5)
 
 
-def test_clustered_candidates_go_to_few_of_the_groups():
+def test_clustered_candidates_go_to_few_groups_and_others_are_not_copied_in_vain():
     rows = list(enumerate(clustered(2500, 16, 0.005).tolist()))
-    routes = voronoi_search.plan_routes(table(rows[::10]), table(rows), 5, tile_queries=12)
+    routes = voronoi_search.plan_routes(table(rows[::10]), table(rows), 5)
     n_groups = routes.queries.select("group").distinct().count()
     assert n_groups > 10 and routes.data.count() < 0.2 * n_groups * len(rows)
+    evenly_spread = table(list(enumerate(clustered(2500, 64, 10).tolist())))
+    assert voronoi_search.plan_routes(evenly_spread.limit(250), evenly_spread, 5).data.count() == 2500
 
 
 def test_exact_search_of_odd_vectors():
