@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from evalframe.session import fixed_task_count
 from evalframe.sources.scratch import materialise
 
 T = TypeVar("T")
@@ -50,6 +51,11 @@ def split_groups(rows: DataFrame, key: Sequence[str], weight: Column, limit: int
     return counted.withColumn(name, F.pmod(F.xxhash64(F.lit(name), by), F.coalesce(name, F.lit(1))))
 
 
+def deal_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an int that counts up from 0. Tasks take the groups in turn, where hashing would give some several."""
+    return rows.repartitionById(fixed_task_count(rows.sparkSession), number).groupBy(number)
+
+
 def unused_names(rows: DataFrame, *names: str) -> list[str]:
     """Names for working columns that can't clash with those of the rows."""
     taken, prefix = {name.lower() for name in rows.columns}, "_"

@@ -15,11 +15,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.llm.planning import deal_evenly
 from evalframe.llm.ragged import Ragged, byte_portions, contiguous, find, ranges, run_starts
-from evalframe.session import fixed_task_count
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_TALLY = "chunk bigint, bucket bigint, codes binary, counts binary"
+_TALLY = "chunk int, bucket int, codes binary, counts binary"
 _SETS = "digest binary, node bigint, copies bigint, size bigint, shingles array<bigint>"
 
 
@@ -102,17 +102,14 @@ def shared_shingles(
         return nodes.append_column("size", pa.array(sets.lengths)).append_column("shingles", shingles.to_lists())
 
     def chunk_of(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id, "digest"), F.lit(n_chunks)).alias("chunk")
+        return F.pmod(F.xxhash64(doc_id, "digest"), F.lit(n_chunks)).cast("int").alias("chunk")
 
     # Chunks go by id as well as text, so that copies spread evenly. A distinct text follows its node.
-    chunks = (
-        texts.select(chunk_of("doc_id"), "digest", "text")
-        .unionByName(distinct.select(chunk_of("node"), "digest", "node", "copies"), allowMissingColumns=True)
-        .repartition(fixed_task_count(texts.sparkSession), "chunk")
-    )
-    totals = chunks.groupBy("chunk").applyInArrow(tally, _TALLY).groupBy("bucket").applyInArrow(_add_up, _TALLY)
-    both = chunks.groupBy("chunk").cogroup(totals.groupBy("chunk"))
-    return both.applyInArrow(keep_shared, _SETS)
+    marks = distinct.select(chunk_of("node"), "digest", "node", "copies")
+    chunked = texts.select(chunk_of("doc_id"), "digest", "text").unionByName(marks, allowMissingColumns=True)
+    tallies = deal_evenly(chunked, "chunk").applyInArrow(tally, _TALLY)
+    totals = deal_evenly(tallies, "bucket").applyInArrow(_add_up, _TALLY)
+    return deal_evenly(chunked, "chunk").cogroup(deal_evenly(totals, "chunk")).applyInArrow(keep_shared, _SETS)
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
@@ -135,4 +132,4 @@ def _tally_rows(
 ) -> pa.Table:
     offsets = np.append(starts, len(codes))
     packed = [Ragged(values.astype(np.uint32), offsets).to_bytes() for values in (codes, counts)]
-    return pa.table([chunk.astype(np.int64), bucket.astype(np.int64), *packed], ["chunk", "bucket", "codes", "counts"])
+    return pa.table([chunk.astype(np.int32), bucket.astype(np.int32), *packed], ["chunk", "bucket", "codes", "counts"])
