@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evalframe.llm.bin_packing import pack_lengths
 from evalframe.llm.chunks import valid_text
+from evalframe.llm.planning import deal_evenly
 from evalframe.llm.ragged import Ragged, byte_portions, portions, ranges
 from evalframe.llm.tokenizer import document_encoder
 
@@ -53,8 +54,8 @@ def pack_documents(
             yield from _place(pool, capacity, sequence_ids)
 
     pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_pools)))
-    return pooled.groupBy("pool").applyInArrow(place, f"{_PIECES}, sequence_id bigint, offset bigint")
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_pools)).cast("int"))
+    return deal_evenly(pooled, "pool").applyInArrow(place, f"{_PIECES}, sequence_id bigint, offset bigint")
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
