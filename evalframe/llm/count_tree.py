@@ -13,7 +13,9 @@ import numpy as np
 
 from evalframe.llm.ragged import Ragged, find, portions, run_starts
 
-_LEAF_POINTS, _FANOUT = 32, 4
+Pairs = tuple[np.ndarray, np.ndarray]
+
+_LEAF_POINTS, _FANOUT, _SCOUTS = 32, 4, 8
 _MIN_GROUPS, _MAX_GROUPS = 32, 512
 # How many elements and coordinates descend the tree together.
 _PROBE_WEIGHT = 2**18
@@ -48,17 +50,24 @@ class CountTree:
         self._points = counts.astype(np.min_scalar_type(counts.max())).reshape(len(sets), n_groups)
         self._root = self._load(members)
 
-    def matches(self, probes: np.ndarray) -> Iterator[Matches]:
-        """For each probe, all members in earlier rows that are similar enough."""
-        for probe, member in self.candidates(probes):
+    def matches(self, probes: np.ndarray, labels: np.ndarray | None = None) -> Iterator[Matches]:
+        """For each probe, all members in earlier rows that are similar enough.
+
+        Rows with equal ``labels`` aren't compared. The caller may change the labels as the matches come in.
+        """
+        for probe, member in self.candidates(probes, labels):
             overlap = self._overlaps(probe, member)
             similar = self._reaches(overlap, self._sizes[probe] + self._sizes[member])
             yield Matches(probe[similar], member[similar], overlap[similar])
 
-    def candidates(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(self, probes: np.ndarray, labels: np.ndarray | None = None) -> Iterator[Pairs]:
         """Leaf by leaf, the pairs of a probe and an earlier member that their count vectors can't rule out."""
-        for rows in portions(self._sets.lengths[probes] + self._points.shape[1], _PROBE_WEIGHT):
-            yield from self._descend(self._root, probes[rows])
+        labels = np.arange(len(self._sets)) if labels is None else labels
+        # The last few probes see the most members. What they connect, the others needn't look at.
+        yield from self._descend(self._root, probes[-_SCOUTS:], labels)
+        others = probes[:-_SCOUTS]
+        for rows in portions(self._sets.lengths[others] + self._points.shape[1], _PROBE_WEIGHT):
+            yield from self._descend(self._root, others[rows], labels)
 
     def _load(self, rows: np.ndarray) -> _Node:
         """Bulk-load from the top, cutting each node along its widest coordinate, of which size is one."""
@@ -70,20 +79,26 @@ class CountTree:
             children = [self._load(part) for part in np.array_split(rows[np.argsort(along)], n_children)]
         return _Node(points.max(axis=0), sizes.min(), sizes.max(), rows, children)
 
-    def _descend(self, node: _Node, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _descend(self, node: _Node, probes: np.ndarray, labels: np.ndarray) -> Iterator[Pairs]:
         probes = probes[self._sizes[probes] >= node.smallest]
         bound = np.minimum(self._points[probes], node.corner).sum(axis=1, dtype=np.int64).clip(max=node.largest)
         probes = probes[self._reaches(bound, self._sizes[probes] + node.smallest)]
         if not len(probes):
             return
         for child in node.children:
-            yield from self._descend(child, probes)
+            yield from self._descend(child, probes, labels)
         if not node.children:
-            bounds = np.minimum(self._points[probes, None], self._points[node.rows]).sum(axis=2, dtype=np.uint32)
-            possible = self._reaches(bounds.astype(np.int64), self._sizes[probes, None] + self._sizes[node.rows])
-            probe, member = np.nonzero(possible & (node.rows < probes[:, None]))
-            if len(probe):
-                yield probes[probe], node.rows[member]
+            yield from self._search_leaf(node.rows, probes, labels)
+
+    def _search_leaf(self, members: np.ndarray, probes: np.ndarray, labels: np.ndarray) -> Iterator[Pairs]:
+        wanted = (members < probes[:, None]) & (labels[members] != labels[probes, None])
+        by_probe, by_member = wanted.any(axis=1), wanted.any(axis=0)
+        probes, members, wanted = probes[by_probe], members[by_member], wanted[by_probe][:, by_member]
+        bounds = np.minimum(self._points[probes, None], self._points[members]).sum(axis=2, dtype=np.uint32)
+        possible = self._reaches(bounds.astype(np.int64), self._sizes[probes, None] + self._sizes[members])
+        probe, member = np.nonzero(wanted & possible)
+        if len(probe):
+            yield probes[probe], members[member]
 
     def _reaches(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return overlap * self._threshold.denominator >= (both_sizes - overlap) * self._threshold.numerator

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.llm.components import smallest_reachable, unite
-from evalframe.llm.count_tree import CountTree, Matches
+from evalframe.llm.count_tree import CountTree
 from evalframe.llm.planning import lookup_table, unused_names
 from evalframe.llm.prefix_cells import MEETING, CellPlan
 from evalframe.llm.ragged import Ragged
@@ -27,6 +27,9 @@ from evalframe.llm.shingles import shared_shingles
 from evalframe.operators.joins import join_groups
 from evalframe.sources.scratch import materialise
 
+# Takes a cell's nodes, the tree of its hosts and the rows of its visitors.
+CellWork = Callable[[pa.Table, CountTree, np.ndarray], Iterator[pa.RecordBatch]]
+
 # What a row counts for besides its bytes.
 _ROW_WEIGHT = 128
 _FIRST_CELLS = 4
@@ -76,17 +79,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``left_id`` below ``right_id``, ``n_shared`` and ``n_union``."""
-        threshold = self._threshold
-
-        def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cell = _by_size(batches)
-            nodes, sizes = cell["node"].to_numpy(), cell["size"].to_numpy()
-            for probes, members, overlaps in _search(cell, threshold):
-                columns = [*np.sort([nodes[probes], nodes[members]], axis=0), overlaps]
-                columns.append(sizes[probes] + sizes[members] - overlaps)
-                yield pa.record_batch(columns, ["left_id", "right_id", "n_shared", "n_union"])
-
-        return self._meet(self._plan(), list_links, "left_id bigint, right_id bigint, n_shared bigint, n_union bigint")
+        return self._meet(self._plan(), _list_links, "left_id bigint, right_id bigint, n_shared bigint, n_union bigint")
 
     def groups(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
@@ -96,9 +89,9 @@ class JaccardJoin:
         """
         plan = self._plan()
         first_look, crowded = plan.first_look(_FIRST_CELLS)
-        roots = smallest_reachable(_edges(self._forests(first_look)))
+        roots = smallest_reachable(self._forests(first_look))
         if not crowded.isEmpty():
-            roots = smallest_reachable(roots.union(_edges(self._forests(plan.remainder(crowded, roots)))))
+            roots = smallest_reachable(roots.union(self._forests(plan.remainder(crowded, roots))))
         component = F.when(F.col("size") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
         sized = self._per_document(roots).withColumn("n_shingles", F.col("size"))
         return sized.select("doc_id", "n_shingles", component.alias("component_id"))
@@ -108,7 +101,8 @@ class JaccardJoin:
 
         Like ``pairs``, this has to find every link, which among ``n`` near copies of one text are ``n * n / 2``.
         """
-        counts = self._forests(self._plan()).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        per_cell = self._meet(self._plan(), _count_links, "node bigint, n_links bigint")
+        counts = per_cell.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
         return self._per_document(counts).select("doc_id", n_links.alias("n_links"))
 
@@ -119,17 +113,20 @@ class JaccardJoin:
     def _plan(self) -> CellPlan:
         return CellPlan.of_sets(self._sets, self._threshold, self._cell_shingles)
 
-    def _meet(self, plan: CellPlan, work: Callable, schema: str) -> DataFrame:
-        attendees = plan.meetings().join(self._sets.drop("digest"), "node")
-        return attendees.groupBy(*MEETING).applyInArrow(work, schema)
-
-    def _forests(self, plan: CellPlan) -> DataFrame:
+    def _meet(self, plan: CellPlan, work: CellWork, schema: str) -> DataFrame:
         threshold = self._threshold
 
-        def sum_up_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _spanning_forest(_by_size(batches), threshold)
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cell = pa.Table.from_batches(batches).sort_by([("size", "ascending"), ("node", "ascending")])
+            hosts, visitors = (np.flatnonzero(cell[role].to_numpy()) for role in ("is_host", "is_visitor"))
+            tree = CountTree(Ragged.of_lists(cell["shingles"]), cell["size"].to_numpy(), hosts, threshold)
+            return work(cell, tree, visitors)
+
+        attendees = plan.meetings().join(self._sets.drop("digest"), "node")
+        return attendees.groupBy(*MEETING).applyInArrow(meet, schema)
 
-        return materialise(self._meet(plan, sum_up_links, "node bigint, root bigint, n_links bigint"))
+    def _forests(self, plan: CellPlan) -> DataFrame:
+        return materialise(self._meet(plan, _spanning_forest, "node bigint, root bigint"))
 
     def _per_document(self, per_node: DataFrame) -> DataFrame:
         return join_groups(self._members, self._sets.drop("shingles").join(per_node, "node", "left"), ["digest"])
@@ -156,27 +153,27 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def _edges(forests: DataFrame) -> DataFrame:
-    return forests.where(F.col("node") != F.col("root")).select("node", "root")
-
-
-def _by_size(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    return pa.Table.from_batches(batches).sort_by([("size", "ascending"), ("node", "ascending")])
+def _list_links(cell: pa.Table, tree: CountTree, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    nodes, sizes = cell["node"].to_numpy(), cell["size"].to_numpy()
+    for probes, members, overlaps in tree.matches(visitors):
+        left, right = np.sort([nodes[probes], nodes[members]], axis=0)
+        unions = sizes[probes] + sizes[members] - overlaps
+        yield pa.record_batch({"left_id": left, "right_id": right, "n_shared": overlaps, "n_union": unions})
 
 
-def _search(cell: pa.Table, threshold: Fraction) -> Iterator[Matches]:
-    hosts, visitors = (np.flatnonzero(cell[role].to_numpy()) for role in ("is_host", "is_visitor"))
-    return CountTree(Ragged.of_lists(cell["shingles"]), cell["size"].to_numpy(), hosts, threshold).matches(visitors)
-
-
-def _spanning_forest(cell: pa.Table, threshold: Fraction) -> pa.RecordBatch:
-    """Each node that has links in this cell, with the smallest node that they lead to and their documents."""
-    nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
-    roots, n_links = np.arange(len(cell)), np.zeros(len(cell), np.int64)
-    for probes, members, _ in _search(cell, threshold):
+def _count_links(cell: pa.Table, tree: CountTree, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    copies, n_links = cell["copies"].to_numpy(), np.zeros(len(cell), np.int64)
+    for probes, members, _ in tree.matches(visitors):
         np.add.at(n_links, probes, copies[members])
         np.add.at(n_links, members, copies[probes])
+    yield pa.record_batch({"node": cell["node"].to_numpy(), "n_links": n_links}).filter(n_links > 0)
+
+
+def _spanning_forest(cell: pa.Table, tree: CountTree, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """An edge from each node to the smallest that the links in this cell lead it to."""
+    nodes, roots = cell["node"].to_numpy(), np.arange(len(cell))
+    for probes, members, _ in tree.matches(visitors, labels=roots):
         unite(roots, probes, members)
     smallest = nodes.copy()
     np.minimum.at(smallest, roots, nodes)
-    return pa.record_batch({"node": nodes, "root": smallest[roots], "n_links": n_links}).filter(n_links > 0)
+    yield pa.record_batch({"node": nodes, "root": smallest[roots]}).filter(nodes != smallest[roots])
