@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 _BROADCAST_BYTES, _ROW_OVERHEAD = 2**24, 64
 _LOTS = 2**53
+_SALTED_FROM, _MAX_SALTED_KEYS = 1024, 2**16
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -51,6 +52,26 @@ def split_groups(rows: DataFrame, key: Sequence[str], weight: Column, limit: int
     return counted.withColumn(name, F.pmod(F.xxhash64(F.lit(name), by), F.coalesce(name, F.lit(1))))
 
 
+def join_back(rows: DataFrame, distinct: DataFrame, key: str) -> DataFrame:
+    """Give rows the other columns of a stored table that has each of their keys once, with its number of ``copies``.
+
+    A key with many copies is salted. Such a key holds at least a fixed share of all rows, so the list of them, which
+    is broadcast, has 65,536 entries at most.
+    """
+    n_rows = distinct.agg(F.sum("copies")).first()[0] or 0
+    per_salt = max(_SALTED_FROM, n_rows // _MAX_SALTED_KEYS + 1)
+    own_key, own_salt, salt, n_salts = unused_names(rows, "own_key", "own_salt", "salt", "n_salts")
+    counted = distinct.withColumn(n_salts, F.ceil(F.col("copies") / per_salt)).withColumnRenamed(key, own_key)
+    hot = F.broadcast(counted.where(F.col(n_salts) > 1).select(own_key, n_salts))
+    same_key = F.col(key) == F.col(own_key)
+    # Every salt finds the same values, so it may depend on where a row lies. That spreads identical rows too.
+    turn = F.pmod(F.spark_partition_id(), F.coalesce(n_salts, F.lit(1)))
+    salted = rows.join(hot, same_key, "left").withColumn(salt, turn).drop(own_key, n_salts)
+    repeated = counted.withColumn(own_salt, F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1)))
+    joined = salted.join(repeated.drop("copies", n_salts), same_key & (F.col(salt) == F.col(own_salt)))
+    return joined.drop(own_key, own_salt, salt)
+
+
 def deal_evenly(rows: DataFrame, number: str) -> GroupedData:
     """Group by an int that counts up from 0. Tasks take the groups in turn, where hashing would give some several."""
     return rows.repartitionById(fixed_task_count(rows.sparkSession), number).groupBy(number)

@@ -1,4 +1,4 @@
-"""What both vector searches share. Tables have ``vec_id`` and ``embedding``; nearness is the inner product.
+"""What the operators on vectors share. Tables have ``vec_id`` and ``embedding``; nearness is the inner product.
 
 Queries meet candidates in tiles, a bounded slice of the one against a bounded block of the other. A tile passes on
 only each query's best few, so no pair of vectors ever becomes a row unless it may be in the result.
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -33,10 +33,21 @@ class Profile(NamedTuple):
     sample: np.ndarray
 
 
+def is_finite(vector: str) -> Column:
+    """True if a vector is there and has no null, NaN or infinite component; else false or null."""
+    return F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """The id and vector of the rows that have both, and no null, NaN or infinite component."""
-    finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("bigint"), "embedding")
+    """The id and vector of the rows that have an id and a finite vector."""
+    complete = F.col("vec_id").isNotNull() & is_finite("embedding")
+    return rows.where(complete).select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def fixed_point(vector: str, fractional_bits: int) -> Column:
+    """A vector scaled and rounded down to integers; null unless it is finite."""
+    scale = 2**fractional_bits
+    return F.when(is_finite(vector), F.transform(vector, lambda component: F.floor(scale * component.cast("double"))))
 
 
 def one_per_id(vectors: DataFrame) -> DataFrame:
@@ -95,13 +106,17 @@ def search_tiles(queries: DataFrame, data: DataFrame, n_dims: int, k: int, estim
                 found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    asking, offered = _deal(queries, "slice", "block"), _deal(data, "block", "slice")
-    tiles = asking.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
-    partial = tiles.applyInArrow(solve, f"query_id bigint, vec_id bigint, score {score_type}")
+    partial = meet_in_tiles(queries, data).applyInArrow(solve, f"query_id bigint, vec_id bigint, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return partial.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def meet_in_tiles(queries: DataFrame, data: DataFrame) -> PandasCogroupedOps:
+    """Within each ``group``, pair each of the ``n_slices`` of its queries with each of the ``n_blocks`` of its data."""
+    asking, offered = _deal(queries, "slice", "block"), _deal(data, "block", "slice")
+    return asking.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
+
+
 def _deal(side: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one part of its own side, and copy it for every part of the other side."""
     placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")).cast("int"))
