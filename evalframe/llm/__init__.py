@@ -1,8 +1,8 @@
 """Operators that turn a raw corpus into training data.
 
-Cleaning: ``toxicity``, ``jaccard_join`` and ``secret_scan``. Tokens: ``bpe``, ``packing`` and ``token_files``.
-Layout: ``sharding``. Web archives: ``arc`` and ``warc``. Vector search: ``voronoi_search`` and ``bit_codes``.
-``queries`` applies each of them to a folder of tables.
+Cleaning: ``toxicity``, ``jaccard_join``, ``simhash`` and ``secret_scan``. Tokens: ``bpe``, ``packing`` and
+``token_files``. Layout: ``sharding``. Web archives: ``arc`` and ``warc``. Embeddings: ``voronoi_search``,
+``bit_codes``, ``whitening`` and ``hard_negatives``. ``queries`` applies each of them with its production settings.
 
 Nothing else in the library depends on this package, and it alone needs the ``llm`` extra.
 """

@@ -41,3 +41,26 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+# Over a table ``labelled`` of vec_id, label and embedding.
+TRAINING_TRIPLETS_SQL = """
+WITH fixed AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM labelled
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+           list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM fixed AS anchor JOIN fixed AS other ON anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scored
+    WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""

@@ -1,17 +1,30 @@
 """The corpus operators applied to a folder of tables, with the settings that we use in production.
 
-Each query is a function of ``(spark, tables)``. Where an operator's output is bulky, such as token ids, the query
-returns its digest, so that two runs or two versions can be compared.
+Each query is a function of ``(spark, tables)`` or of a table of embeddings. Where an operator's output is bulky, such
+as token ids, the query returns its digest, so that two runs or two versions can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evalframe.llm import bit_codes, bpe, packing, secret_scan, sharding, token_files, toxicity, vectors, voronoi_search
+from evalframe.llm import (
+    bit_codes,
+    bpe,
+    hard_negatives,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    vectors,
+    voronoi_search,
+)
 from evalframe.llm.chunks import TOKEN_ID
 from evalframe.llm.jaccard_join import JaccardJoin
 from evalframe.llm.lexicon_fit import learn_lexicon
 from evalframe.llm.tokenizer import tokenizer_file
+from evalframe.llm.whitening import Whitening
 from evalframe.sources.store import Store
 
 # Vocabulary files, looked up in the folder that TOKENIZER_DIR names.
@@ -31,6 +44,12 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return JaccardJoin(read_corpus_table(spark, tables, "documents")).groups()
 
 
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash over four-word shingles, in hex, and its group when up to four bits may differ."""
+    groups = simhash.groups(read_corpus_table(spark, tables, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into sequences of 4096 tokens."""
     pieces = packing.pack_documents(read_corpus_table(spark, tables, "documents"), tokenizer_file(WORD_TOKENIZER))
@@ -52,6 +71,40 @@ def approximate_neighbours(spark: SparkSession, tables: str, output: str | None
     return index.search(embeddings.where(F.col("vec_id") % 20 == 0), 20)
 
 
+def whitening_report(fixed: DataFrame, n_components: int = 8) -> DataFrame:
+    """Whiten integer embeddings; gives a row per vector and leading component, with figures to verify the fit by.
+
+    ``deviation`` is a vector's squared distance from the mean, times ``n`` squared, which makes it an exact integer.
+    It is null where a bigint can't hold it.
+    """
+    whitening = Whitening(fixed.select("vec_id", "embedding"), n_components)
+    n, sums = whitening.whitener.moments[:2]
+    totals = F.lit([str(total) for total in sums]).cast("array<decimal(38, 0)>")
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = (F.coalesce(entry, F.lit(0)).cast("decimal(19, 0)") * n - total).try_cast("bigint")
+        return F.try_multiply(gap, gap)
+
+    deviation = F.aggregate(F.zip_with("embedding", totals, squared_gap), F.lit(0).cast("bigint"), F.try_add)
+    whitened = whitening.rows(F.col("vec_id"), deviation.alias("deviation"))
+    explained = F.lit(whitening.whitener.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
+
+
+def training_triplets(labelled: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of some labelled embeddings, in fixed point with eight fractional bits."""
+    fixed = labelled.withColumn("embedding", vectors.fixed_point("embedding", 8))
+    return hard_negatives.mine(fixed.where(F.col("vec_id") % 100 == 0), fixed)
+
+
 def is_held_out() -> Column:
     """True for the quarter of the documents whose labels are kept for measuring a classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
