@@ -1,82 +1,170 @@
-"""Strict JSON parsing into VARIANT, and accessors that never convert between JSON types."""
+"""Check that a text is standard JSON and read some of its members, with no limit on size or depth.
 
+A ``Shape`` declares the members that are wanted and their types. Nothing is converted: a member that is absent or
+of another JSON type reads as null. The last of repeated names counts.
+
+Texts are parsed in the JVM, as VARIANT. That parser refuses damaged texts, but also sound ones with repeated names or
+with a very long number, name or string, and it doesn't say why. So each text that it refuses gets a second reading by
+``json_walk``, which has no limits and the last word. A shape reads the same values either way.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from evalframe.functions import ColumnOrName, column
+from evalframe.functions import ColumnOrName, column, json_walk
+from evalframe.functions.json_walk import Cursor
 
-_CONTROL_CHARACTERS_ONLY = {
-    "allowUnquotedControlChars": "true",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+class Shape(ABC):
+    """What is wanted of a JSON value."""
 
-def with_json(rows: DataFrame, name: str, text: ColumnOrName, control_characters: bool = False) -> DataFrame:
-    """Add ``name``: the text as a VARIANT if it is exactly one standard JSON value, else null.
+    data_type: DataType
 
-    The last of repeated member names counts, for which this turns on the session's
-    ``spark.sql.variant.allowDuplicateKeys``. ``control_characters`` admits raw line breaks and the like
-    inside strings.
+    @abstractmethod
+    def from_variant(self, value: Column) -> Column:
+        """Read a value that the JVM has parsed."""
+
+    @abstractmethod
+    def from_cursor(self, cursor: Cursor) -> object:
+        """Read the value that comes next, and check the grammar of all that is passed over."""
+
+
+@dataclass(frozen=True)
+class Scalar(Shape):
+    """``admits`` tests the name of a VARIANT's type; ``convert`` gives None for a value of the wrong type."""
+
+    data_type: DataType
+    admits: Callable[[Column], Column]
+    convert: Callable[[object], object]
+
+    def from_variant(self, value: Column) -> Column:
+        typed = F.try_variant_get(value, "$", self.data_type.simpleString())
+        return F.when(typed.isNotNull() & self.admits(F.schema_of_variant(value)), typed)
+
+    def from_cursor(self, cursor: Cursor) -> object:
+        return self.convert(cursor.scalar())
+
+
+STRING = Scalar(StringType(), lambda kind: kind == "STRING", json_walk.as_string)
+NUMBER = Scalar(DoubleType(), lambda kind: ~kind.isin("STRING", "BOOLEAN"), json_walk.as_number)
+# A number that is written without fraction or exponent, and that a bigint can hold.
+INTEGER = Scalar(LongType(), lambda kind: kind == "BIGINT", json_walk.as_integer)
+# A number, or 1 for true and 0 for false.
+SCORE = Scalar(DoubleType(), lambda kind: kind != "STRING", json_walk.as_score)
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
-    first item of an array whose second item is the text's own hash: that item is found in second place
-    only if the text holds one value and nothing else.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("_text").cast("string")
-    sealed = F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]"))
-    pair = F.try_parse_json(sealed)
-    if control_characters:
-        pair = F.coalesce(pair, F.try_parse_json(_written_again(sealed)))
-    intact = F.try_variant_get("_pair", "$[1]", "string") == seal
-    return (
-        rows.withColumn("_text", column(text))
-        # Filters aren't pushed through a generator, so the text is parsed once however it is used.
-        .withColumn("_pair", F.explode(F.array(pair)))
-        .withColumn(name, F.when(intact, F.try_variant_get("_pair", "$[0]", "variant")))
-        .drop("_text", "_pair")
-    )
 
+class Record(Shape):
+    """Some members of an object, as a struct. It is never null: a value that is no object has no members."""
 
-def _written_again(container: Column) -> Column:
-    """Reading an array or object as a string makes Spark write it out again, properly escaped."""
-    wrapped = F.concat(F.lit("["), container, F.lit("]"))
-    return F.get(F.from_json(wrapped, "array<string>", _CONTROL_CHARACTERS_ONLY), 0)
+    def __init__(self, **members: Shape) -> None:
+        self._members = members
+        self.data_type = StructType([StructField(name, shape.data_type) for name, shape in members.items()])
 
+    def from_variant(self, value: Column) -> Column:
+        found = {name: F.try_variant_get(value, f"$.{name}", "variant") for name in self._members}
+        return F.struct(*[shape.from_variant(found[name]).alias(name) for name, shape in self._members.items()])
 
-def escape_control_characters(text: ColumnOrName) -> Column:
-    """Make a JSON text strict whose only flaw is raw control characters in strings. No value is rewritten."""
-    # Once the line breaks and tabs between tokens are gone, the control characters that are left lie in strings.
-    escaped = F.regexp_replace(text, rf"({_STRING})|[\t\n\r]++", "$1")
+    def from_cursor(self, cursor: Cursor) -> dict:
+        found = {}
+        for name in cursor.names():
+            if name in self._members:
+                found[name] = self._members[name].from_cursor(cursor)
+            else:
+                cursor.skip()
+        return found
 
-    def escape(so_far: Column, code: Column) -> Column:
-        return F.replace(so_far, F.char(code), F.format_string("\\u%04x", code))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(0x1F)), escaped, escape)
+class Items(Shape):
+    """All items of an array."""
 
+    def __init__(self, item: Shape) -> None:
+        self._item = item
+        self.data_type = ArrayType(item.data_type)
 
-def member(value: ColumnOrName, name: str) -> Column:
-    """A member of an object; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    def from_variant(self, value: Column) -> Column:
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), self._item.from_variant)
 
+    def from_cursor(self, cursor: Cursor) -> list | None:
+        if cursor.peek() != "[":
+            return cursor.skip()
+        return [self._item.from_cursor(cursor) for _ in cursor.items()]
 
-def members(value: ColumnOrName) -> Column:
-    """An object as a map from name to VARIANT, else null."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
 
+class Members(Shape):
+    """All members of an object, as a list of ``name`` and ``value`` in no set order. Any other value has none."""
 
-def as_string(value: ColumnOrName) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    def __init__(self, value: Shape) -> None:
+        self._value = value
+        self.data_type = ArrayType(Record(name=STRING, value=value).data_type)
 
+    def from_variant(self, value: Column) -> Column:
+        def read(entry: Column) -> Column:
+            return F.struct(entry["key"].alias("name"), self._value.from_variant(entry["value"]).alias("value"))
 
-def as_integer(value: ColumnOrName) -> Column:
-    """A number written without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+        entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+        return F.coalesce(F.transform(entries, read), F.array())
+
+    def from_cursor(self, cursor: Cursor) -> list:
+        return list({json_walk.as_text(name): self._value.from_cursor(cursor) for name in cursor.names()}.items())
+
+
+class Rewritten(Shape):
+    """The whole value without repeated names or raw control characters; null if any parser takes it as it is."""
+
+    data_type = StringType()
+
+    def from_variant(self, value: Column) -> Column:
+        return F.lit(None).cast(self.data_type)
+
+    def from_cursor(self, cursor: Cursor) -> str:
+        return cursor.rewritten()
+
+
+def with_json(
+    rows: DataFrame, name: str, text: ColumnOrName, shape: Shape, control_characters: bool = False
+) -> DataFrame:
+    """Add the struct ``name``, whose ``value`` is what the shape reads; null unless the text is one JSON value.
+
+    ``control_characters`` admits raw line breaks and the like inside strings.
+
+    Spark's parser stops after the first value and ignores what follows. So it is given the text as the first item
+    of an array whose second item is the text's own hash: that item is found in second place only if the text holds
+    one value and nothing else.
+    """
+    data_type = Record(value=shape).data_type
+    arrow_type = to_arrow_type(data_type)
+
+    def read(content: bytes) -> dict | None:
+        cursor = Cursor(content.decode(errors="replace"), control_characters)
+        try:
+            value = shape.from_cursor(cursor)
+            cursor.expect("")
+        except ValueError:
+            return None
+        return {"value": value}
+
+    @F.arrow_udf(data_type)
+    def second_reading(refused: pa.Array) -> pa.Array:
+        return pa.array([read(content) if content else None for content in refused.to_pylist()], arrow_type)
+
+    seal = F.xxhash64("_text").cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]")))
+    intact = F.try_variant_get("_pair", "$[1]", "string") == seal
+    parsed = _once(rows.withColumn("_text", column(text)), "_pair", pair)
+    parsed = _once(parsed, "_parsed", F.when(intact, F.try_variant_get("_pair", "$[0]", "variant")))
+    first_reading = F.struct(shape.from_variant(F.col("_parsed")).alias("value"))
+    parsed = _once(parsed, name, F.when(F.col("_parsed").isNotNull(), first_reading))
+    refused = F.when(F.col(name).isNull(), F.col("_text").cast("binary"))
+    return _once(parsed, name, F.coalesce(name, second_reading(refused))).drop("_text", "_pair", "_parsed")
 
 
-def as_number(value: ColumnOrName, data_type: str = "double", booleans: bool = False) -> Column:
-    """A number, else null. With ``booleans``, true is 1 and false is 0."""
-    refused = ["STRING"] if booleans else ["STRING", "BOOLEAN"]
-    return F.when(~F.schema_of_variant(value).isin(refused), F.try_variant_get(value, "$", data_type))
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once however it is used, since nothing is pushed through a generator."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.functions import strict_json
 from evalframe.functions.calls import FENCE, bracket_span, fenced_text
-from evalframe.functions.strict_json import as_number, as_string, member
+from evalframe.functions.strict_json import NUMBER, STRING, Items, Record, Rewritten, with_json
 from evalframe.functions.text import strip
 
 # The forms that a reply can be asked for in.
@@ -14,12 +13,11 @@ VERDICTS_FORM = "verdicts"
 REPLY_FORMS = (SCORE_FORM, VERDICTS_FORM)
 
 VALID = "valid"
-TYPED_VALUES = ["score", "reason", "verdicts"]
+_REPLY = Record(score=NUMBER, reason=STRING, verdicts=Items(Record(verdict=STRING)))
+TYPED_VALUES = _REPLY.data_type.names
 
 # The first character of a JSON value tells its kind; any other starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-# What a VARIANT may not hold exactly: long, huge or tiny numbers, and halves of surrogate pairs.
-_INEXACT = r"[\d\\](?:[\d.]{15}|[eE][+-]?\d{3}|u[dD][89a-fA-F])"
 
 
 def extract_payloads(replies: DataFrame) -> DataFrame:
@@ -36,14 +34,12 @@ def extract_payloads(replies: DataFrame) -> DataFrame:
 def normalise_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``kind`` and its ``json_text`` as strict JSON; an 'invalid' one stays as it is."""
     payload = F.col("payload")
-    invalid = F.col("_value").isNull()
     kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
     kind = F.coalesce(F.try_element_at(kinds, F.substring(payload, 1, 1)), F.lit("number"))
-    rewritten = F.when(payload.rlike(_INEXACT), strict_json.escape_control_characters(payload))
-    return strict_json.with_json(payloads, "_value", payload, control_characters=True).select(
+    return with_json(payloads, "_json", payload, Rewritten(), control_characters=True).select(
         *payloads.columns,
-        F.when(invalid, "invalid").otherwise(kind).alias("kind"),
-        F.when(invalid, payload).otherwise(rewritten.otherwise(F.to_json("_value"))).alias("json_text"),
+        F.when(F.col("_json").isNull(), "invalid").otherwise(kind).alias("kind"),
+        F.coalesce("_json.value", payload).alias("json_text"),
     )
 
 
@@ -59,22 +55,21 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     ``score`` and a string ``reason``; 'verdicts' needs an array ``verdicts`` of objects with a string
     ``verdict``. Nothing is converted. Any reply is valid if no known form was asked for.
     """
-    listed = F.try_variant_get("_value", "$.verdicts", "array<struct<verdict:variant>>")
-    verdicts = F.transform(listed["verdict"], as_string)
     asks_score, asks_verdicts = [F.col("reply_schema") == form for form in REPLY_FORMS]
     payloads = replies.withColumn("payload", bracket_span("reply"))
-    read = strict_json.with_json(payloads, "_value", "payload", control_characters=True).withColumns(
+    checked = F.when(asks_score | asks_verdicts, F.col("payload"))
+    read = with_json(payloads, "_json", checked, _REPLY, control_characters=True).withColumns(
         {
-            "score": F.when(asks_score, as_number(member("_value", "score"))),
-            "reason": F.when(asks_score, as_string(member("_value", "reason"))),
-            "verdicts": F.when(asks_verdicts, verdicts),
+            "score": F.when(asks_score, F.col("_json.value.score")),
+            "reason": F.when(asks_score, F.col("_json.value.reason")),
+            "verdicts": F.when(asks_verdicts, F.col("_json.value.verdicts.verdict")),
         }
     )
     fits = F.expr("score IS NOT NULL AND reason IS NOT NULL OR forall(verdicts, item -> item IS NOT NULL)")
     status = (
         F.when(~F.coalesce(asks_score | asks_verdicts, F.lit(False)), VALID)
         .when(F.col("payload") == "", "no_payload")
-        .when(F.col("_value").isNull(), "bad_json")
+        .when(F.col("_json").isNull(), "bad_json")
         .when(fits, VALID)
         .otherwise("bad_shape")
     )

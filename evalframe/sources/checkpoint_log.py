@@ -6,13 +6,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evalframe.functions import strict_json
+from evalframe.functions.strict_json import INTEGER, SCORE, STRING, Members, Record, with_json
 from evalframe.settings import CASE_KEY
 from evalframe.sources.folders import list_names
 
 logger = logging.getLogger(__name__)
 
 ENTRY_SCHEMA = "run_id bigint, idx bigint, question string, scores map<string,double>"
+_ENTRY = Record(idx=INTEGER, question=STRING, scores=Members(SCORE))
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,19 +43,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An entry is exactly one JSON object with an integer ``idx``. Its scores are the numbers and booleans
     in its ``scores`` object, ordered by metric.
     """
-    measured = F.transform(
-        F.map_entries(strict_json.members(strict_json.member("entry", "scores"))),
-        lambda item: F.struct(
-            item["key"].alias("metric"), strict_json.as_number(item["value"], booleans=True).alias("score")
-        ),
-    )
-    scores = F.sort_array(F.filter(measured, lambda item: item["score"].isNotNull()))
-    fields = {
-        "idx": strict_json.as_integer(strict_json.member("entry", "idx")),
-        "question": strict_json.as_string(strict_json.member("entry", "question")),
-        "scores": F.coalesce(scores, F.array()),
-    }
-    return strict_json.with_json(lines, "entry", "line").withColumns(fields).drop("entry")
+    measured = F.filter("_json.value.scores", lambda member: member["value"].isNotNull())
+    scores = F.coalesce(F.sort_array(measured), F.array()).cast("array<struct<metric:string,score:double>>")
+    fields = {"idx": F.col("_json.value.idx"), "question": F.col("_json.value.question"), "scores": scores}
+    return with_json(lines, "_json", "line", _ENTRY).withColumns(fields).drop("_json")
 
 
 def first_entries(parsed: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from evalframe.functions import strict_json
+from evalframe.functions.json_walk import Cursor
+from evalframe.functions.strict_json import INTEGER, NUMBER, SCORE, STRING, Items, Members, Record, Rewritten, with_json
 from evalframe.operators.replies import extract_payloads, normalise_payloads
-from evalframe.plans import judge_calls
+from evalframe.plans import jobs, judge_calls, scoring, streams
 from evalframe.sources import archives
-from tests.support import frame, records, tuples
+from tests.support import arrow_table, assert_same_rows, at, frame, records, tuples
 
 INVALID = object()
 KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -49,10 +50,102 @@ def mutated():
 
 @pytest.mark.parametrize("control_characters", [False, True])
 def test_accepts_and_reads_exactly_what_python_does(mutated, control_characters):
-    parsed = strict_json.with_json(mutated, "value", "text", control_characters)
-    for row in records(parsed.select("text", F.to_json("value").alias("value"))):
-        found = INVALID if row["value"] is None else json.loads(row["value"])
-        assert found == parse(row["text"], strict=not control_characters), row["text"]
+    parsed = with_json(mutated, "json", "text", Rewritten(), control_characters)
+    for text, read in tuples(parsed):
+        found = INVALID if read is None else json.loads(read["value"] or text)
+        assert found == parse(text, strict=not control_characters), text
+
+
+@pytest.mark.parametrize("control_characters", [False, True])
+def test_the_grammar_check_alone_accepts_exactly_what_python_does(mutated, control_characters):
+    def rewritten(text):
+        cursor = Cursor(text, control_characters)
+        try:
+            strict = cursor.rewritten()
+            cursor.expect("")
+        except ValueError:
+            return INVALID
+        return json.loads(strict)
+
+    for (text,) in tuples(mutated):
+        assert rewritten(text) == parse(text, strict=not control_characters), text
+
+
+def test_both_readings_give_the_same_values():
+    scalars = ['"7"', '"\\u00e9\\ud83d"', "7", "7.0", "7e0", "0.1", "1e999", "9" * 19, "9" * 40, "true", "null"]
+    values = [*scalars, "[]", "{}", *[f"[{text}]" for text in scalars], *[f'{{"a": {text}}}' for text in scalars]]
+    values += [f"[{text}, {text}]" for text in values]
+    shapes = dict(s=STRING, n=NUMBER, i=INTEGER, b=SCORE, items=Items(Record(a=NUMBER)), members=Members(SCORE))
+    members = [", ".join(f'"{name}": {value}' for name in shapes) for value in values]
+
+    def read(start):
+        texts = frame("id int, text string", enumerate(f"{{{start}{text}}}" for text in members))
+        return tuples(with_json(texts, "json", "text", Record(**shapes)), "id", "json.value.*")
+
+    # The repeated name makes the JVM refuse every text.
+    first, second = read(""), read('"s": "hidden", ')
+    assert_same_rows(first, second)
+    assert first[2] == (2, None, 7.0, 7, 7.0, None, []) and first[9] == (9, None, None, None, 1.0, None, [])
+
+
+@pytest.fixture(scope="module")
+def outsized_tables(tmp_path_factory):
+    """Replies and log lines 0 to 3 each have one huge member that nobody reads. 4 to 7 are the same, but cut."""
+    deep = "[" * 9999 + "]" * 9999
+    extras = [f'"x": {"9" * 5001}', f'"{"n" * 60_000}": 1', f'"x": "{"s" * 21_000_000}"', f'"x": {deep}']
+    endings = [f"{extra}}}" for extra in extras] + [f'"open": {{{extra}}}' for extra in extras]
+    call = {"attempt": 0, "run_id": 1, "judge": "j", "ts": at(0), "reply_schema": "score", "prompt": ""}
+    tables = {
+        "judge_calls": [
+            {**call, "call_id": n, "reply": f'{{"score": 7, "reason": "r", {end}'} for n, end in enumerate(endings)
+        ],
+        "checkpoint_lines": [(n, 1, f'{{"idx": {n}, "scores": {{"m": 1}}, {end}') for n, end in enumerate(endings)],
+        "baseline_answers": [(1, n, n, "q", "a", "a") for n in range(8)],
+        "metric_scores": [],
+    }
+    folder = tmp_path_factory.mktemp("outsized")
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+WHOLE, CUT = [(n,) for n in range(4)], [(n,) for n in range(4, 8)]
+
+
+@pytest.mark.parametrize(
+    ("query", "condition", "column", "expected"),
+    [
+        (judge_calls.validate_json, "status = 'valid' AND score = 7", "call_id", WHOLE),
+        (judge_calls.normalise_json, "kind = 'object'", "call_id", WHOLE),
+        (jobs.judge_log_job, "score = 7", "call_id", WHOLE),
+        (streams.stream_judge_replies, "status IN ('valid', 'bad_json')", "n_replies", [(4,), (4,)]),
+        (scoring.checkpoint_read, "scores[0].score = 1", "idx", WHOLE),
+        (scoring.pending_cases, "true", "idx", CUT),
+        (scoring.merge_scored, "source = 'checkpoint'", "idx", WHOLE),
+        (jobs.resume_scoring_job, "metric = 'm'", "n_resumed", [(4,)]),
+        (streams.stream_summary, "avg_score = 1", "n", [(4,)]),
+    ],
+)
+def test_no_size_or_depth_reads_as_damage(spark, outsized_tables, query, condition, column, expected):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert tuples(query(session, outsized_tables).where(condition), column) == expected
+    assert session.conf.getAll == settings
+
+
+def test_wanted_members_may_be_huge_too():
+    name, reason = "n" * 60_000, "line\n" * 4_200_000
+    text = f'{{"scores": {{"{name}": 0.{"5" * 2000}}}, "reason": "{reason}"}}'
+    shape = Record(scores=Members(SCORE), reason=STRING)
+    [(found,)] = tuples(with_json(frame("text string", [(text,)]), "json", "text", shape, True), "json.value")
+    assert found == {"scores": [{"name": name, "value": 5 / 9}], "reason": reason}
+
+
+def test_an_archive_file_may_be_nested_by_the_thousand():
+    deep = "[" * 100_000 + "]" * 100_000
+    files = frame("archive_files", [(1, archives.ANSWERS_FILE, f'[{{"question": "q", "extra": {deep}}}, {deep}]')])
+    cases = archives.answer_cases(archives.parse_files(files, [archives.ANSWERS_FILE]))
+    assert tuples(cases, "idx", "question") == [(0, "q"), (1, "")]
 
 
 @pytest.mark.parametrize(("file_name", "kind"), [(archives.ANSWERS_FILE, list), (archives.BASE_SUMMARY_FILE, dict)])
