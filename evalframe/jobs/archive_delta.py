@@ -25,7 +25,7 @@ def run(files: DataFrame | str, store: Store) -> DataFrame:
     """Run the job on an ``archive_files`` table or a folder; returns the unrounded changes and the verdicts."""
     files, strays = archives.files_and_strays(store.spark, files)
     is_summary = F.col("file_name").isin(BASE_SUMMARY_FILE, POST_SUMMARY_FILE)
-    parts = materialise(archives.parse_files(files.withColumn("content", F.when(is_summary, F.col("content")))))
+    parts = materialise(archives.parse_files(archives.without_content(files, ~is_summary)))
     states = parts.groupBy(_KEY).agg(
         file_state(BASE_SUMMARY_FILE).alias("base_state"), file_state(POST_SUMMARY_FILE).alias("post_state")
     )

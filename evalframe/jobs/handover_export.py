@@ -14,10 +14,11 @@ from evalframe.functions.numbers import round_exact
 from evalframe.operators import reports
 from evalframe.operators.cases import without_case
 from evalframe.operators.joins import join_groups
+from evalframe.operators.ordering import by_id, number_rows
 from evalframe.operators.scores import case_results, measured
 from evalframe.settings import BASE, CASE_KEY, PASS_THRESHOLD
 from evalframe.sources import archives
-from evalframe.sources.archive_writer import write_archives
+from evalframe.sources.archive_writer import PART_CASES, write_archives
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
@@ -27,19 +28,24 @@ _ARCHIVES = "archives"
 
 
 def run(
-    runs: DataFrame, answers: DataFrame, measurements: DataFrame, store: Store, threshold: float = PASS_THRESHOLD
+    runs: DataFrame,
+    answers: DataFrame,
+    measurements: DataFrame,
+    store: Store,
+    threshold: float = PASS_THRESHOLD,
+    part_cases: int = PART_CASES,
 ) -> DataFrame:
     """Export recorded tables, or ``baseline_eval.recorded_tables``; returns the cases as they are read back.
 
     Cases are renumbered from 0 without gaps. Their scores are rounded to three places, and the figures, which
-    come from the unrounded scores, to four.
+    come from the unrounded scores, to four. A large run is rendered by many tasks, in parts of ``part_cases``.
     """
     measurements = measurements.where(measured(BASE))
     cases = join_groups(answers, runs.select("run_id"), ["run_id"], "left_semi")
     results = materialise(
-        cases.select(*CASE_KEY)
+        number_rows(cases.select(*CASE_KEY), ["run_id"], by_id("idx"), "position")
         .join(case_results(measurements), CASE_KEY, "left")
-        .select(*CASE_KEY, F.coalesce("scores", F.array()).alias("scores"), "failed")
+        .select(*CASE_KEY, "position", F.coalesce("scores", F.array()).alias("scores"), "failed")
     )
     settings = runs.selectExpr("run_id", "model", "string(dataset_id) AS dataset", "judge", "system_prompt")
     summaries = reports.run_summaries(reports.with_sample_count(settings, results), results, threshold)
@@ -50,7 +56,7 @@ def run(
         "scores_without_case": without_case(measurements, answers).distinct(),
     }
     with store.commit() as commit:
-        write_archives(documents, scored, f"{commit.path}/{_ARCHIVES}")
+        write_archives(documents, scored, f"{commit.path}/{_ARCHIVES}", part_cases)
         files, strays = archives.files_and_strays(store.spark, f"{commit.path}/{_ARCHIVES}")
         commit.write_all(quarantined | strays)
     # Each side parses only its own files.

@@ -2,58 +2,83 @@
 
 import itertools
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.functions.numbers import divide_down
 from evalframe.functions.text import PREVIEW_LENGTH
+from evalframe.operators.batches import spread
 from evalframe.sources.archives import ANSWER_TEXTS, ANSWERS_FILE, BASE_SUMMARY_FILE
 from evalframe.sources.folders import create_empty_file, full_address
-from evalframe.sources.task_files import create_file
+from evalframe.sources.scratch import materialise, temporary_path
+from evalframe.sources.task_files import copy_into, create_file
+
+PART_CASES = 2**14
 
 _INDENT = "  "
 
 
-def write_archives(summaries: DataFrame, cases: DataFrame, folder: str) -> None:
+def write_archives(summaries: DataFrame, cases: DataFrame, folder: str, part_cases: int = PART_CASES) -> None:
     """Give each ``run_id`` of ``summaries`` a subfolder with its answer file and its baseline summary.
 
-    ``cases`` have their texts, both forms of context and their list of ``scores``, and are renumbered from 0 in
-    the order of their ``idx``. One JSON value can't be written by several tasks, so each run's cases stream
-    through one, which never holds more than a batch of them. A repeated task writes the same files again.
+    ``cases`` have their texts, both forms of context, their list of ``scores`` and a ``position`` below their run's
+    ``n_samples``. They are rendered in parts of ``part_cases``, each by a task of its own. A run with a single part
+    is written in place. The parts of a larger one go to the scratch folder, and are then joined in order into one
+    JSON value, which only copies bytes. A repeated task writes the same files again.
     """
     spark = summaries.sparkSession
-    address = full_address(spark, folder)
+    target, scratch = full_address(spark, folder), full_address(spark, temporary_path(spark))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for run_id, run in itertools.groupby(rows, lambda row: row["run_id"]):
-            _write_archive(f"{address}/{run_id}", json.loads(next(run)["summary"]), run)
-        return iter(())
+    def render(rows: Iterator[dict]) -> None:
+        for (run_id, part), members in itertools.groupby(rows, lambda row: (row["run_id"], row["part"])):
+            head = next(members)
+            address = f"{target}/{run_id}" if head["n_parts"] == 1 else f"{scratch}/{run_id}/{part}"
+            _write_part(address, head, members)
 
-    heads = summaries.select("run_id", F.to_json(F.struct(*summaries.drop("run_id").columns)).alias("summary"))
-    both = cases.unionByName(heads, allowMissingColumns=True)
-    # A head has no idx, and so comes before its cases.
-    in_order = both.repartition("run_id").sortWithinPartitions("run_id", "idx")
-    in_order.mapInArrow(write, "run_id bigint").write.save(format="noop", mode="append")
+    def join(files: Iterator[dict]) -> None:
+        for file in files:
+            with create_file(f"{target}/{file['run_id']}/{file['name']}") as joined:
+                for part in range(file["n_parts"]):
+                    copy_into(joined, f"{scratch}/{file['run_id']}/{part}/{file['name']}")
+
+    summary = F.to_json(F.struct(*summaries.drop("run_id").columns)).alias("summary")
+    runs = materialise(summaries.select("run_id", summary, F.ceil(F.col("n_samples") / part_cases).alias("n_parts")))
+    heads = runs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    both = cases.withColumn("part", divide_down("position", part_cases)).unionByName(heads, allowMissingColumns=True)
+    # A head has no position, and so comes before its cases.
+    _for_each_task(spread(both, "run_id", "part").sortWithinPartitions("run_id", "part", "position"), render)
+    names = F.explode(F.lit([ANSWERS_FILE, BASE_SUMMARY_FILE])).alias("name")
+    _for_each_task(spread(runs.where("n_parts > 1").select("run_id", "n_parts", names), "run_id", "name"), join)
     create_empty_file(spark, f"{folder}/_SUCCESS")
 
 
-def _write_archive(address: str, summary: dict, cases: Iterable[dict]) -> None:
+def _for_each_task(rows: DataFrame, write: Callable[[Iterator[dict]], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write(row for batch in batches for row in batch.to_pylist())
+        return iter(())
+
+    rows.mapInArrow(run, "run_id bigint").write.save(format="noop", mode="append")
+
+
+def _write_part(address: str, head: dict, cases: Iterable[dict]) -> None:
     with create_file(f"{address}/{ANSWERS_FILE}") as answers, create_file(f"{address}/{BASE_SUMMARY_FILE}") as scores:
-        answers.write(b"[")
-        scores.write(_indented({**summary, "per_case": []}, 0).lstrip().removesuffix(b"]\n}"))
-        for idx, case in enumerate(cases):
+        if head["part"] == 0:
+            answers.write(b"[")
+            scores.write(_indented({**json.loads(head["summary"]), "per_case": []}, 0).lstrip().removesuffix(b"]\n}"))
+        for case in cases:
             context = case["context"] if case["context_list"] is None else case["context_list"]
             answer = {**{name: case[name] for name in ANSWER_TEXTS}, "context": context}
             by_metric = {item["metric"]: item["score"] for item in case["scores"]}
-            entry = {"idx": idx, "question": (case["question"] or "")[:PREVIEW_LENGTH], "scores": by_metric}
+            idx, question = case["position"], (case["question"] or "")[:PREVIEW_LENGTH]
             separator = b"," if idx else b""
             answers.write(separator + _indented(answer, 1))
-            scores.write(separator + _indented(entry, 2))
-        answers.write(b"\n]\n")
-        scores.write(f"\n{_INDENT}]\n}}\n".encode())
+            scores.write(separator + _indented({"idx": idx, "question": question, "scores": by_metric}, 2))
+        if head["part"] == head["n_parts"] - 1:
+            answers.write(b"\n]\n")
+            scores.write(f"\n{_INDENT}]\n}}\n".encode())
 
 
 def _indented(value: dict, depth: int) -> bytes:

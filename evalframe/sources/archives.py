@@ -1,21 +1,26 @@
 """Experiment archives: folders of indented JSON files that one stage left for the next.
 
-``parse_files`` reads each file once, into rows of bounded size. The other functions take those rows.
+A file is a row with its ``content``. One that is too large for a row has an ``address`` and a ``length`` instead.
+``parse_files`` turns either kind into rows of bounded size, which the other functions take.
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evalframe.functions.json_walk import Cursor, Integer, as_count, as_integer, as_number, as_object, as_score, as_text
 from evalframe.functions.text import TEXT_LIST, or_empty, to_text
+from evalframe.operators.joins import join_groups
 from evalframe.settings import BASE, POST
 from evalframe.sources.folders import full_path
-from evalframe.sources.json_walk import Cursor, Integer, Number, as_count, as_number, as_object, as_text
+from evalframe.sources.json_pieces import PIECE_BYTES, cut_files, piece_text
+from evalframe.sources.scratch import materialise
 
 # The files of an archive.
 ANSWERS_FILE = "baseline_answers.json"
@@ -37,9 +42,21 @@ METRIC_FIELDS = {"avg_score": "double", "pass_rate": "double", "n": "bigint"}
 
 _DOCUMENT_FIELDS = {**SUMMARY_FIELDS, "system_prompt": "string", "base_model": "string"}
 _READERS = {"string": as_text, "bigint": as_count, "double": as_number}
+_CASES = "per_case"
+_KNOWN_MEMBERS = {*_DOCUMENT_FIELDS, "metrics", _CASES}
+_FILE = ["archive_id", "file_name"]
 _BATCH_ROWS = 128
 
 
+class FileNames(NamedTuple):
+    """What an archive's files are called."""
+
+    answers: str = ANSWERS_FILE
+    base_summary: str = BASE_SUMMARY_FILE
+    post_summary: str = POST_SUMMARY_FILE
+    adapter: str = ADAPTER_FILE
+
+
 def _ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
 
@@ -49,7 +66,8 @@ _PARTS = f"""
     document struct<{_ddl(_DOCUMENT_FIELDS)}, n_answers bigint,
                     metrics array<struct<metric string, {_ddl(METRIC_FIELDS)}, n_is_integer boolean>>>,
     answer struct<{_ddl(dict.fromkeys(ANSWER_TEXTS, "string"))}, context string, context_list array<string>>,
-    entry struct<idx bigint, scores array<struct<metric string, score double>>>
+    entry struct<idx bigint, scores array<struct<metric string, score double>>>,
+    start bigint, names array<string>, n_items bigint
 """
 
 
@@ -64,23 +82,57 @@ def stray_files(spark: SparkSession, folder: str) -> DataFrame:
     return _json_files(spark, folder).where(F.col("archive_id").isNull()).select("path")
 
 
-def files_and_strays(spark: SparkSession, source: DataFrame | str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """For jobs that take a table or a folder: the table, and for a folder the ``stray_files`` to report."""
+def locate_files(spark: SparkSession, folder: str, row_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Like ``read_archive_folders``, but a file of over ``row_bytes`` is only located, so it may have any size."""
+    files = _json_files(spark, folder).where(F.col("archive_id").isNotNull())
+    small = files.where(F.col("length") <= row_bytes).select(*_FILE, F.col("content").cast("string"))
+    large = files.where(F.col("length") > row_bytes).select(*_FILE, "address", "length")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def files_and_strays(
+    spark: SparkSession, source: DataFrame | str, row_bytes: int = PIECE_BYTES
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """For jobs that take a table or a folder: the files, and for a folder the ``stray_files`` to report."""
     if isinstance(source, str):
-        return read_archive_folders(spark, source), {"stray_files": stray_files(spark, source)}
+        return locate_files(spark, source, row_bytes), {"stray_files": stray_files(spark, source)}
     return source, {}
 
 
+def archive_id_of(spark: SparkSession, folder: str, path: str) -> Column:
+    """The id in a column of paths ``<folder>/<archive_id>/<name>``; null for any other path under the folder."""
+    steps = F.split(F.regexp_replace(path, ":/+", ":/"), "/")
+    parent = F.element_at(steps, -2)
+    number, depth = parent.try_cast("bigint"), len(list(filter(None, full_path(spark, folder).split("/"))))
+    return F.when((number.cast("string") == parent) & (F.size(steps) == depth + 2), number)
+
+
 def _json_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    steps = F.split("path", "/")
-    parent = F.element_at(steps, -2)
-    number = parent.try_cast("bigint")
-    in_archive = (number.cast("string") == parent) & (F.size(steps) == len(full_path(spark, folder).split("/")) + 2)
-    return files.withColumns({"archive_id": F.when(in_archive, number), "file_name": F.element_at(steps, -1)})
+    place = {"archive_id": archive_id_of(spark, folder, "path"), "file_name": F.substring_index("path", "/", -1)}
+    return files.withColumns({**place, "address": F.col("_metadata.file_path")})
+
 
+def has_content(files: DataFrame) -> Column:
+    return F.coalesce(*_holders(files)).isNotNull()
 
-def parse_files(files: DataFrame, cases_of: Iterable[str] = ()) -> DataFrame:
+
+def without_content(files: DataFrame, condition: Column) -> DataFrame:
+    """Keep only the names of some files, so that they aren't parsed."""
+    return files.withColumns({name: F.when(~condition, F.col(name)) for name in _holders(files)})
+
+
+def _holders(files: DataFrame) -> list[str]:
+    return [name for name in ("content", "address") if name in files.columns]
+
+
+def with_usual_names(files: DataFrame, names: FileNames) -> DataFrame:
+    """Call the files by the usual names. Any other file loses its name, also one that merely has a usual one."""
+    renamed = [F.when(F.col("file_name") == given, usual) for given, usual in zip(names, FileNames())]
+    return files.withColumn("file_name", F.coalesce(*renamed, F.lit("")))
+
+
+def parse_files(files: DataFrame, cases_of: Collection[str] = (), piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Turn each file into rows, whose ``part`` names the column that they fill.
 
     - One 'document' with the file's settings and figures; null if the file is unreadable. An answer file must be
@@ -88,57 +140,117 @@ def parse_files(files: DataFrame, cases_of: Iterable[str] = ()) -> DataFrame:
     - If the file is readable and its name is in ``cases_of``: an 'answer' for each element of an answer file, or
       an 'entry' for each item of ``per_case`` that has an integer ``idx``, both with their ``position``.
 
-    The size of a file or of a string doesn't matter. Only nesting by the thousand counts as damage.
+    Neither the size of a file or of a string nor the depth of nesting matters. A file with an ``address`` is parsed
+    by many tasks, in pieces of about ``piece_bytes``, and gives the same rows.
     """
-    cases_of, schema = set(cases_of), to_arrow_schema(StructType.fromDDL(_PARTS))
+    located = F.col("address").isNotNull() if "address" in files.columns else F.lit(False)
+    whole = files.where(~located).select(*_FILE, F.col("content").cast("binary"))
+    parts = _parse(whole, lambda file: (file["content"] or b"").decode(), cases_of).drop("start", "names", "n_items")
+    if "address" not in files.columns or files.where(located).isEmpty():
+        return parts
+    member = F.when(F.col("file_name") != ANSWERS_FILE, _CASES).alias("member")
+    pieces = cut_files(files.where(located).select(*_FILE, "address", "length", member), piece_bytes)
+    joined = _join_pieces(materialise(_parse(pieces, piece_text, cases_of)))
+    return parts.union(joined.select(*parts.columns))
+
+
+def _parse(files: DataFrame, text_of: Callable[[dict], str], cases_of: Collection[str]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_PARTS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = []
-            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-                reader = _FileReader(file, schema, file["file_name"] in cases_of)
+            for row in range(len(batch)):
+                [file] = batch.slice(row, 1).to_pylist()
+                labels = {name: file.get(name) for name in (*_FILE, "start")}
+                reader = _FileReader(labels, schema, file["file_name"] in cases_of)
                 try:
-                    document = reader.read(Cursor(content.as_py() or ""))
-                except (ValueError, RecursionError):
+                    document = reader.read(Cursor(text_of(file)))
+                except ValueError:
                     document, reader.cases = None, []
-                documents.append({**file, "part": "document", "document": document})
+                found = {"document": document, "names": reader.names, "n_items": reader.n_items}
+                documents.append({**labels, "part": "document", **found})
                 yield from reader.cases
             yield pa.RecordBatch.from_pylist(documents, schema)
 
-    return files.select("archive_id", "file_name", "content").mapInArrow(parse, _PARTS)
+    return files.mapInArrow(parse, _PARTS)
+
+
+def _join_pieces(parts: DataFrame) -> DataFrame:
+    """The parts of whole files from those of their pieces. A file is readable if all its pieces are."""
+    pieces = _of_part(parts, "document")
+    of_file = Window.partitionBy(*_FILE)
+    earlier = of_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    has_own_list, is_answer_file = F.array_contains("names", _CASES), F.col("file_name") == ANSWERS_FILE
+    # A piece's first items belong to the last member that was begun before it. Of repeated names the last counts.
+    continued = F.last(F.try_element_at("names", F.lit(-1)), ignorenulls=True).over(earlier)
+    in_last_list = F.col("start") >= F.max(F.when(has_own_list, F.col("start"))).over(of_file)
+    listing = is_answer_file | in_last_list & (has_own_list | (continued == _CASES))
+    # Each piece but the last ends in a made-up item.
+    made_up = (F.col("start") < F.max("start").over(of_file)).cast("int")
+    counted = pieces.withColumns(
+        {
+            "readable": F.bool_and(F.col("document").isNotNull()).over(of_file),
+            "n_items": F.when(listing, F.col("n_items") - made_up),
+        }
+    ).withColumn("offset", F.coalesce(F.sum("n_items").over(earlier), F.lit(0)))
+
+    def field(name: str) -> Column:
+        if name == "n_answers":
+            return F.sum(F.when(is_answer_file, F.col("n_items"))).alias(name)
+        return F.max_by(F.col("document")[name], F.struct(F.array_contains("names", name), "start")).alias(name)
+
+    merged = F.when(F.bool_and("readable"), F.struct(*map(field, parts.schema["document"].dataType.names)))
+    documents = counted.groupBy(*_FILE, "part").agg(merged.alias("document"))
+    offsets = counted.where("readable AND n_items IS NOT NULL").select(*_FILE, "start", "n_items", "offset")
+    cases = join_groups(parts.where(F.col("part") != "document").drop("n_items"), offsets, [*_FILE, "start"])
+    cases = cases.where("part = 'entry' OR position < n_items").withColumn("position", F.expr("offset + position"))
+    return cases.unionByName(documents, allowMissingColumns=True)
 
 
 class _FileReader:
-    """Holds a file's ``cases`` back, in Arrow's compact form, until its end has shown that it is whole."""
+    """Holds a file's ``cases`` back, in Arrow's compact form, until its end has shown that it is whole.
+
+    ``names`` are the known members that the text begins, in the order of their last use, with '' for all others.
+    """
 
     def __init__(self, file: dict, schema: pa.Schema, keeps_cases: bool) -> None:
         self._file, self._schema, self._keeps_cases = file, schema, keeps_cases
         self.cases: list[pa.RecordBatch] = []
+        self.names: list[str] = []
+        self.n_items = 0
 
     def read(self, cursor: Cursor) -> dict:
-        if self._file["file_name"] == ANSWERS_FILE:
-            document = {"n_answers": self._read_cases(cursor.elements(), "answer", _answer)}
-        else:
-            members = {}
-            for name in cursor.names():
-                if name == "per_case" and cursor.peek() == "[":
-                    self._read_cases(cursor.elements(), "entry", _entry)
-                else:
-                    members[name] = cursor.value()
-                    self.cases = [] if name == "per_case" else self.cases
-            document = _document(members)
+        is_answer_file = self._file["file_name"] == ANSWERS_FILE
+        if cursor.peek() != ("[" if is_answer_file else "{"):
+            raise ValueError("the file holds another kind of value")
+        if is_answer_file:
+            self._read_cases(cursor, "answer", _answer)
+        document = {"n_answers": self.n_items} if is_answer_file else _document(self._read_members(cursor))
         cursor.expect("")
         return document
 
-    def _read_cases(self, elements: Iterator[object], part: str, convert: Callable[[dict], dict | None]) -> int:
-        self.cases, count = [], 0
+    def _read_members(self, cursor: Cursor) -> dict:
+        members = {}
+        for place, name in enumerate(cursor.names()):
+            name = name if name in _KNOWN_MEMBERS else ""
+            # The first name of a piece from the middle of a file is made up.
+            if place or not self._file["start"]:
+                self.names = [*[other for other in self.names if other != name], name]
+            if name == _CASES:
+                self._read_cases(cursor, "entry", _entry)
+            else:
+                members[name] = cursor.value()
+        return members
+
+    def _read_cases(self, cursor: Cursor, part: str, convert: Callable[[dict], dict | None]) -> None:
+        self.cases, self.n_items, elements = [], 0, (cursor.value() for _ in cursor.items())
         while some := list(itertools.islice(elements, _BATCH_ROWS)):
             if self._keeps_cases:
-                converted = enumerate((convert(as_object(element)) for element in some), count)
+                converted = enumerate((convert(as_object(element)) for element in some), self.n_items)
                 rows = [{**self._file, "part": part, "position": at, part: case} for at, case in converted if case]
                 self.cases.append(pa.RecordBatch.from_pylist(rows, self._schema))
-            count += len(some)
-        return count
+            self.n_items += len(some)
 
 
 def _typed(members: dict, types: dict[str, str]) -> dict:
@@ -167,10 +279,10 @@ def _answer(element: dict) -> dict:
 
 
 def _entry(item: dict) -> dict | None:
-    if not isinstance(item.get("idx"), Integer) or (idx := as_count(item["idx"])) is None:
+    if (idx := as_integer(item.get("idx"))) is None:
         return None
-    measured = as_object(item.get("scores")).items()
-    scores = [(as_text(name), float(score)) for name, score in measured if isinstance(score, Number | bool)]
+    measured = [(as_text(name), as_score(value)) for name, value in as_object(item.get("scores")).items()]
+    scores = [(name, score) for name, score in measured if score is not None]
     return {"idx": idx, "scores": sorted(scores)}
 
 

@@ -17,13 +17,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """Like ``scratch_folder``, but what is written there lasts only until the application ends."""
+    return f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and read them back.
 
     Unlike a cache, the copy outlives lost executors. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = temporary_path(spark)
     if partition_by:
         # Otherwise every task would write a small file into every partition.
         rows = rows.hint("rebalance", *partition_by)

@@ -6,9 +6,11 @@ S3, GCS or Azure.
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,9 +28,18 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
     file_system.move(hidden, path)
 
 
-def read_range(address: str, offset: int, length: int) -> bytes:
+def open_file(address: str) -> pa.NativeFile:
     file_system, path = _locate(address)
-    with file_system.open_input_file(path) as file:
+    return file_system.open_input_file(path)
+
+
+def copy_into(target: BinaryIO, address: str) -> None:
+    with open_file(address) as source:
+        shutil.copyfileobj(source, target, 2**22)
+
+
+def read_range(address: str, offset: int, length: int) -> bytes:
+    with open_file(address) as file:
         content = file.read_at(length, offset)
     if len(content) < length:
         raise ValueError(f"{address} is shorter than it should be")
