@@ -1,6 +1,7 @@
 """The few file operations that PySpark has no wrapper for, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +19,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Fails if the file exists."""
+    write_text(spark, location, "")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file. Fails if it exists."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

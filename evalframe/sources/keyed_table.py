@@ -1,6 +1,6 @@
 """A stored table with one current row per key, for upserts on plain Parquet."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from evalframe.sources.store import Commit, Store
 
+PRECEDENCE = "_precedence"
+
 _MERGED = "merged-level-"
 
 
@@ -18,7 +20,7 @@ class KeyedTable:
     ``merge_after`` upserts are merged into one commit, and so are as many merged ones. Reads therefore
     open few commits, and a row is rewritten only a logarithmic number of times.
 
-    ``bucket`` is an integer expression over the key. Each bucket's rows are stored apart and can be read alone.
+    This suits keys that arrive in any order. To read rows back by key, use a ``RangeTable``.
     """
 
     def __init__(
@@ -28,16 +30,14 @@ class KeyedTable:
         key: Sequence[str],
         precedence: Column | None = None,
         merge_after: int = 8,
-        bucket: Column | None = None,
     ) -> None:
         if merge_after < 2:
             raise ValueError("a merge needs at least two commits")
         self._store = store
-        self._stored_schema = StructType.fromDDL(f"{schema}, _precedence bigint")
+        self._stored_schema = StructType.fromDDL(f"{schema}, {PRECEDENCE} bigint")
         self._key = list(key)
         self._precedence = precedence
         self._merge_after = merge_after
-        self._buckets = {} if bucket is None else {"_bucket": bucket}
         # Once this object has committed, it is the folder's one writer and needn't list the folder again.
         self._own_view: list[Commit] | None = None
 
@@ -55,24 +55,16 @@ class KeyedTable:
 
         def changes(commit: Commit) -> DataFrame:
             if self._precedence is None:
-                return rows.withColumn("_precedence", F.lit(commit.number).cast("bigint"))
-            return self._winners(rows.withColumn("_precedence", self._precedence))
+                return rows.withColumn(PRECEDENCE, F.lit(commit.number).cast("bigint"))
+            return winners(rows.withColumn(PRECEDENCE, self._precedence), self._key)
 
         return self._stored(self._append(self._merge_full_levels(commits), batch, changes)[-1:])
 
-    def read(
-        self, only: Callable[[DataFrame], DataFrame] | None = None, buckets: Collection[int] | None = None
-    ) -> DataFrame:
-        """The current rows, of some ``buckets`` or of all. ``only`` picks keys before their versions are compared."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         commits = _live(self._commits())
-        if buckets is None:
-            rows = self._stored(commits)
-        else:
-            folders = {f"_bucket={bucket}" for bucket in buckets}
-            rows = self._store.read_partitions("rows", folders, self._stored_schema, commits)
-        if only is not None:
-            rows = only(rows)
-        return (self._winners(rows) if len(commits) > 1 else rows).drop("_precedence")
+        rows = self._stored(commits)
+        return (winners(rows, self._key) if len(commits) > 1 else rows).drop(PRECEDENCE)
 
     def _commits(self) -> list[Commit]:
         return self._own_view or self._store.commits()
@@ -81,8 +73,7 @@ class KeyedTable:
         # A write that fails leaves a folder behind that only a listing can tell of.
         after, self._own_view = self._own_view and commits[-1], None
         with self._store.commit(name, after) as commit:
-            rows = make_rows(commit).withColumns(self._buckets).sortWithinPartitions(*self._buckets, *self._key)
-            commit.write("rows", rows, partition_by=list(self._buckets))
+            commit.write("rows", make_rows(commit).sortWithinPartitions(*self._key))
         self._own_view = [*commits, commit]
         return self._own_view
 
@@ -90,16 +81,17 @@ class KeyedTable:
         last = _live(commits)[-self._merge_after :]
         if len(last) < self._merge_after or _level(last[0]) != _level(last[-1]):
             return commits
-        merged = self._winners(self._stored(last)).orderBy(*self._key)
+        merged = winners(self._stored(last), self._key).orderBy(*self._key)
         return self._merge_full_levels(self._append(commits, f"{_MERGED}{_level(last[-1]) + 1}", lambda _: merged))
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._store.read_log("rows", self._stored_schema, commits=commits, recursiveFileLookup="true")
+        return self._store.read_log("rows", self._stored_schema, commits=commits)
+
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self._stored_schema.names if name not in self._key]
-        winners = rows.groupBy(*self._key).agg(*[F.max_by(name, "_precedence").alias(name) for name in values])
-        return winners.select(*self._stored_schema.names)
+def winners(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest precedence."""
+    values = [F.max_by(name, PRECEDENCE).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
 def _level(commit: Commit) -> int:

@@ -12,7 +12,7 @@ too. A folder takes one writer at a time.
 
 import hashlib
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +28,7 @@ from evalframe.sources.scratch import scratch_folder
 Schema = StructType | str
 
 _MARKER = ".committed"
+_FRESH_STARTS = "fresh_starts"
 _COMMIT_NAME = re.compile(r"[\w-]+")
 _COMMIT_FOLDER = re.compile(rf"(\d{{8}})-({_COMMIT_NAME.pattern})")
 
@@ -115,7 +116,19 @@ class Store:
         if not pinned.commits():
             pinned.mark(fingerprint)
         elif fingerprint not in pinned:
-            raise ValueError(f"{self.path} was begun with other values of {', '.join(settings)}; use a new folder")
+            raise ValueError(f"{self.path} was begun with other values of {', '.join(settings)}; start afresh")
+
+    def since_fresh_start(self, afresh: bool = False) -> "Store":
+        """Where a job keeps what it resumes from. ``afresh`` begins an empty folder, which later calls go on with."""
+        starts = self / _FRESH_STARTS
+        if afresh:
+            starts.mark(f"after-{len(self.commits())}")
+        marks = starts.commits()
+        return Store(self.spark, marks[-1].path) if marks else self
+
+    def commits_since_fresh_start(self) -> list[Commit]:
+        marks = (self / _FRESH_STARTS).commits()
+        return self.commits()[int(marks[-1].name.removeprefix("after-")) if marks else 0 :]
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Commit independent tables together and return them as they are read back."""
@@ -143,14 +156,9 @@ class Store:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return _load(self.spark, [f"{commit.path}/{table}" for commit in commits], schema, file_format, **options)
 
-    def read_partitions(
-        self, table: str, partitions: Collection[str], schema: Schema, commits: Sequence[Commit]
-    ) -> DataFrame:
-        """A Parquet table's rows in some of its partition folders. The others aren't opened."""
-        folders = [f"{commit.path}/{table}" for commit in commits]
-        listed = [(folder, name) for folder in folders for name in list_names(self.spark, folder)]
-        paths = [f"{folder}/{name}" for folder, name in listed if name in partitions]
-        return _load(self.spark, paths, schema, "parquet")
+    def read_folders(self, folders: Sequence[str], schema: Schema) -> DataFrame:
+        """The Parquet rows in some folders, given relative to the store. No other folder is opened."""
+        return _load(self.spark, [f"{self.path}/{folder}" for folder in folders], schema, "parquet")
 
     def _parse(self, names: Sequence[str]) -> list[Commit]:
         matches = filter(None, map(_COMMIT_FOLDER.match, names))

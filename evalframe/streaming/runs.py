@@ -2,8 +2,9 @@
 
 A streaming aggregate can't take a value back. So each batch is upserted into a table of current rows, the
 blocks that it touches are summarised again with the batch operators, and each touched run's figures are
-combined from those of its blocks. Both tables are stored in buckets, of which a batch reads only its own, so the
-work follows the batch, however large a run or the history has grown.
+combined from those of its blocks. The tables lie in buckets of at most about ``bucket_rows``, which split as they
+fill. A batch reads only its own buckets, and one row of figures per block of its runs, so the work follows the batch
+however large the history has grown.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,10 +19,10 @@ from evalframe.operators.reports import run_figures
 from evalframe.operators.scores import measured
 from evalframe.settings import CASE_KEY, CORRECTNESS, PASS_THRESHOLD, POST, STAGES
 from evalframe.sources.checkpoint_log import parse_lines
-from evalframe.sources.keyed_table import KeyedTable
+from evalframe.sources.range_table import BUCKET_ROWS, RangeTable
 from evalframe.sources.store import Store
 from evalframe.streaming.live_table import PUBLISHED, LiveTable
-from evalframe.streaming.touched import Touched, block_bucket, block_of, run_bucket
+from evalframe.streaming.touched import block_of
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +38,7 @@ class _Log(NamedTuple):
 def _per_run(
     log: _Log,
     store: Store,
+    bucket_rows: int,
     summarise: Operator,
     combine: Operator,
     result_key: Sequence[str] = ("run_id",),
@@ -49,21 +51,26 @@ def _per_run(
         as_runs = rows.withColumn("run_id", F.struct("run_id", block_of(position)))
         return summarise(as_runs).withColumnRenamed("run_id", "unit").select("unit.*", "*").drop("unit")
 
-    by_block = block_bucket(block_of(position))
-    current = KeyedTable(store / "current", log.rows.schema.toDDL(), log.key, log.precedence, bucket=by_block)
-    block_figures = summarise_blocks(current.read())
-    blocks = KeyedTable(store / "blocks", block_figures.schema.toDDL(), [*result_key, "block"], bucket=run_bucket())
-    published = KeyedTable(store / PUBLISHED, combine(block_figures).schema.toDDL(), result_key)
+    def figures_table(folder: str, figures: DataFrame, key: Sequence[str]) -> RangeTable:
+        return RangeTable(store / folder, figures.schema.toDDL(), key, ["run_id"], bucket_rows=bucket_rows)
+
+    by_block = ["run_id", block_of(position)]
+    current = RangeTable(store / "current", log.rows.schema.toDDL(), log.key, by_block, log.precedence, bucket_rows)
+    block_figures = summarise_blocks(store.read_folders([], log.rows.schema))
+    blocks = figures_table("blocks", block_figures, [*result_key, "block"])
+    published = figures_table(PUBLISHED, combine(block_figures), result_key)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        touched = Touched(current.upsert(batch, name), position)
-        blocks.upsert(summarise_blocks(current.read(touched.blocks, touched.block_buckets)), name)
-        published.upsert(combine(blocks.read(touched.runs, touched.run_buckets)), name)
+        touched_blocks = current.upsert(batch, name)
+        touched_runs = blocks.upsert(summarise_blocks(touched_blocks), name)
+        published.upsert(combine(touched_runs), name)
 
     return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()))
 
 
-def live_summary(lines: DataFrame, store: Store, threshold: float = PASS_THRESHOLD) -> LiveTable:
+def live_summary(
+    lines: DataFrame, store: Store, threshold: float = PASS_THRESHOLD, bucket_rows: int = BUCKET_ROWS
+) -> LiveTable:
     """Each run's mean score and pass rate per metric, from a stream of checkpoint log lines."""
 
     def summarise(cases: DataFrame) -> DataFrame:
@@ -81,9 +88,12 @@ def live_summary(lines: DataFrame, store: Store, threshold: float = PASS_THRESHO
             .agg(F.sort_array(F.collect_list(figures)).alias("metrics"))
         )
 
+    def present(runs: DataFrame) -> DataFrame:
+        return runs.select("run_id", F.inline("metrics"))
+
     entries = parse_lines(lines).where(F.col("idx").isNotNull()).select(*CASE_KEY, "line_id", "scores")
     log = _Log(entries, CASE_KEY, precedence=F.bitwise_not("line_id"))
-    return _per_run(log, store, summarise, combine, present=lambda runs: runs.select("run_id", F.inline("metrics")))
+    return _per_run(log, store, bucket_rows, summarise, combine, present=present)
 
 
 def _score_log(measurements: DataFrame) -> _Log:
@@ -91,7 +101,9 @@ def _score_log(measurements: DataFrame) -> _Log:
     return _Log(measurements.select(*key, "score_id", finite("score").alias("score")), key, F.col("score_id"))
 
 
-def live_cluster_counts(measurements: DataFrame, store: Store, threshold: float = PASS_THRESHOLD) -> LiveTable:
+def live_cluster_counts(
+    measurements: DataFrame, store: Store, threshold: float = PASS_THRESHOLD, bucket_rows: int = BUCKET_ROWS
+) -> LiveTable:
     """Each run's cases per failure cluster, from a stream of measurements."""
     key = ["run_id", "cluster"]
 
@@ -101,10 +113,10 @@ def live_cluster_counts(measurements: DataFrame, store: Store, threshold: float
     def combine(blocks: DataFrame) -> DataFrame:
         return blocks.groupBy(*key).agg(F.sum("n_cases").alias("n_cases"))
 
-    return _per_run(_score_log(measurements.where(measured(POST))), store, summarise, combine, key)
+    return _per_run(_score_log(measurements.where(measured(POST))), store, bucket_rows, summarise, combine, key)
 
 
-def live_verdicts(measurements: DataFrame, store: Store) -> LiveTable:
+def live_verdicts(measurements: DataFrame, store: Store, bucket_rows: int = BUCKET_ROWS) -> LiveTable:
     """Each run's mean correctness at both stages and its verdict, from a stream of measurements."""
 
     def combine(blocks: DataFrame) -> DataFrame:
@@ -115,10 +127,10 @@ def live_verdicts(measurements: DataFrame, store: Store) -> LiveTable:
         return comparison.run_verdicts(means)
 
     log = _score_log(measurements.where(measured(metric=CORRECTNESS)))
-    return _per_run(log, store, comparison.mean_correctness, combine)
+    return _per_run(log, store, bucket_rows, comparison.mean_correctness, combine)
 
 
-def live_tuning_progress(log: DataFrame, store: Store) -> LiveTable:
+def live_tuning_progress(log: DataFrame, store: Store, bucket_rows: int = BUCKET_ROWS) -> LiveTable:
     """Each run's last and best checkpoints so far, from a stream of trainer log rows."""
 
     def combine(blocks: DataFrame) -> DataFrame:
@@ -137,4 +149,5 @@ def live_tuning_progress(log: DataFrame, store: Store) -> LiveTable:
         )
 
     losses = log.where(F.col("eval_loss").isNotNull()).select("run_id", "step", "log_id", "eval_loss")
-    return _per_run(_Log(losses, ["run_id", "step"], F.col("log_id")), store, trainer_log.tuning_progress, combine)
+    by_step = _Log(losses, ["run_id", "step"], F.col("log_id"))
+    return _per_run(by_step, store, bucket_rows, trainer_log.tuning_progress, combine)

@@ -1,4 +1,4 @@
-"""Find the stored rows that a batch bears on, without reading all that came before it."""
+"""Find the rows of an input table that a batch bears on, without reading all of it."""
 
 import functools
 import operator
@@ -6,52 +6,35 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.functions import ColumnOrName
 from evalframe.operators.joins import join_groups
 
-_BLOCK_BITS = 16
-_RUN_BITS, _RUN_BUCKETS, _BLOCK_BUCKETS = 10, 1024, 64
+_BLOCK_BITS = 12
+_RUN_BITS, _MAX_EXTENTS = 6, 2**16
 _PUSHED_RANGES = 32
 
 
 def block_of(position: str) -> Column:
-    """A run is cut into blocks of 65,536 cases or steps."""
+    """A run is cut into blocks of 4,096 cases or steps."""
     return F.shiftright(position, _BLOCK_BITS).alias("block")
 
 
-def run_bucket() -> Column:
-    """1,024 consecutive runs share a bucket, since runs that began together get their rows together."""
-    return F.pmod(F.shiftright("run_id", _RUN_BITS), _RUN_BUCKETS)
-
-
-def block_bucket(block: ColumnOrName) -> Column:
-    """Like ``run_bucket``, but the blocks of a large run lie apart. There are 65,536 such buckets at most."""
-    return run_bucket() * _BLOCK_BUCKETS + F.pmod(block, _BLOCK_BUCKETS)
-
-
 class Touched:
-    """The runs, and the blocks of them, in which a batch has rows, with the buckets that hold either."""
+    """The blocks of runs in which a batch has cases."""
 
-    def __init__(self, batch: DataFrame, position: str = "idx") -> None:
-        self._position = position
-        self._blocks = batch.select("run_id", block_of(position))
+    def __init__(self, batch: DataFrame) -> None:
+        self._blocks = batch.select("run_id", block_of("idx"))
         limits = [end(name) for name in ("run_id", "block") for end in (F.min, F.max)]
-        found = self._blocks.groupBy(block_bucket("block")).agg(*limits).collect()
-        self.block_buckets = {bucket for bucket, *_ in found}
-        self.run_buckets = {bucket // _BLOCK_BUCKETS for bucket in self.block_buckets}
-        self._extents = sorted(extent for _, *extent in found)
-
-    def runs(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of the touched runs."""
-        return join_groups(rows, self._blocks.select("run_id").distinct(), ["run_id"], "left_semi")
+        # Consecutive runs share an extent, since runs that began together get their rows together.
+        neighbours = F.pmod(F.shiftright("run_id", _RUN_BITS), _MAX_EXTENTS)
+        self._extents = sorted(extent for _, *extent in self._blocks.groupBy(neighbours).agg(*limits).collect())
 
     def blocks(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the touched blocks."""
-        placed = rows.withColumn("block", block_of(self._position))
+        placed = rows.withColumn("block", block_of("idx"))
         return join_groups(placed, self._blocks.distinct(), ["run_id", "block"], "left_semi").drop("block")
 
     def nearby(self) -> Column:
-        """For a table without buckets: ranges around the touched blocks, by which Parquet can skip the rest.
+        """Ranges around the touched blocks, by which Parquet can skip the rest.
 
         They are cut at the widest gaps between touched runs.
         """
@@ -63,4 +46,4 @@ class Touched:
 
     def _covering(self, first_runs: tuple, last_runs: tuple, first_blocks: tuple, last_blocks: tuple) -> Column:
         positions = min(first_blocks) << _BLOCK_BITS, ((max(last_blocks) + 1) << _BLOCK_BITS) - 1
-        return F.col("run_id").between(min(first_runs), max(last_runs)) & F.col(self._position).between(*positions)
+        return F.col("run_id").between(min(first_runs), max(last_runs)) & F.col("idx").between(*positions)

@@ -1,5 +1,6 @@
 """Streams give the batch result for any batching, after restarts, replays and repeated files."""
 
+import random
 import shutil
 from pathlib import Path
 
@@ -9,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from evalframe.models import Measurement
 from evalframe.plans import equivalent_sql, streams
-from evalframe.sources.keyed_table import KeyedTable
+from evalframe.sources import range_table
+from evalframe.sources.range_table import RangeTable
+from evalframe.sources.store import Store
 from evalframe.sources.tables import stream_table
-from evalframe.streaming.runs import live_summary
+from evalframe.streaming.runs import live_summary, live_verdicts
 from evalframe.streaming.touched import Touched
 from tests.support import Stop, arrow_table, assert_matches_sql, at, frame, tuples
 
@@ -83,16 +86,18 @@ def test_a_batch_touches_only_its_own_blocks_of_a_large_run(n_blocks):
     touched = Touched(frame(cases, [(run, -block * 2**16) for run in (1, 3) for block in range(n_blocks)]))
     wanted = sorted((run, -block * 2**16 + 9) for run in (1, 3) for block in range(n_blocks))
     assert tuples(touched.blocks(stored.where(touched.nearby()))) == wanted
-    assert touched.runs(stored).count() == (240 if n_blocks else 0)
 
 
 def test_a_batch_with_the_oldest_and_the_newest_run_reads_only_their_buckets(spark, tmp_path, store):
     def score(score_id, run_id, idx):
         return (score_id, run_id, "post", idx, "Correctness", 0.5)
 
+    def catch_up():
+        return live_verdicts(stream_table(spark, str(tmp_path), "metric_scores"), store, bucket_rows=1).run()
+
     history = [score(1, 1, 0), score(2, 1, 70_000), score(3, 450_000, 0), score(4, 900_000, 0)]
     deliver(tmp_path, "metric_scores", history)
-    streams.stream_verdict(spark, str(tmp_path), store.path)
+    catch_up()
     # The files of the run in between, and those of the old run's finished block, are corrupted on purpose.
     stored = [*Path(store.path, "current").rglob("*.parquet"), *Path(store.path, "blocks").rglob("*.parquet")]
     for path in stored:
@@ -100,13 +105,63 @@ def test_a_batch_with_the_oldest_and_the_newest_run_reads_only_their_buckets(spa
             path.write_text("no Parquet")
     batch = [score(5, 1, 70_001), score(6, 900_000, 1)]
     deliver(tmp_path, "metric_scores", batch)
-    result = streams.stream_verdict(spark, str(tmp_path), store.path)
-    assert tuples(result, "run_id", "n_post") == [(1, 3), (450_000, 1), (900_000, 2)]
+    assert tuples(catch_up(), "run_id", "n_post") == [(1, 3), (450_000, 1), (900_000, 2)]
     everything = spark.read.parquet(f"{tmp_path}/metric_scores.parquet")
     nearby = everything.where(Touched(frame("metric_scores", batch)).nearby())
     assert tuples(nearby, "score_id") == [(2,), (4,), (5,), (6,)]
 
 
+def test_the_rows_that_a_batch_reads_stay_flat_while_the_history_grows_tenfold(spark, tmp_path, store, monkeypatch):
+    opened, read_folders = [], Store.read_folders
+
+    def counting(self, folders, schema):
+        files = [path for folder in folders for path in Path(self.path, folder).glob("*.parquet")]
+        opened.extend(pq.read_metadata(path).num_rows for path in files)
+        return read_folders(self, folders, schema)
+
+    def rows_read_for(cases):
+        lines = [(run_id * 10**7 + idx, run_id, f'{{"idx": {idx}, "scores": {{"m": 1}}}}') for run_id, idx in cases]
+        deliver(tmp_path, "checkpoint_lines", lines)
+        opened.clear()
+        summary().start().awaitTermination()
+        return sum(opened)
+
+    def summary():
+        return live_summary(stream_table(spark, str(tmp_path), "checkpoint_lines"), store, bucket_rows=200)
+
+    monkeypatch.setattr(Store, "read_folders", counting)
+    reads = []
+    for first, last in ((1, 200), (200, 2000)):
+        # The runs have consecutive ids, and run 0 holds a third of all cases.
+        large_run = [(0, 100 * number) for number in range(2 * first, 2 * last)]
+        rows_read_for(large_run + [(run_id, idx) for run_id in range(first, last) for idx in range(4)])
+        reads.append(rows_read_for([(0, 200 * last - 1), (last // 2, 4), (last - 1, 4)]))
+    # Three tables, with three buckets each, which are between half full and full.
+    assert 0 < max(reads) <= min(3 * 3 * 200, 2 * min(reads))
+    assert tuples(summary().read().selectExpr("count(*)", "sum(n)")) == [(2000, 6 * 1999 + 6)]
+
+
+def test_buckets_are_merged_and_split_without_losing_a_row(store, monkeypatch, stop_at_commit):
+    def table():
+        return RangeTable(store, schema, ["unit", "key"], ["unit"], bucket_rows=12)
+
+    monkeypatch.setattr(range_table, "_MAX_FOLDERS", 2)
+    monkeypatch.setattr(range_table, "_WHOLE_DIRECTORY_EVERY", 4)
+    schema, generator, current = "unit bigint, key int, value int", random.Random(0), {}
+    with stop_at_commit("batch-0"):
+        table().upsert(frame(schema, [(99, 0, 0)]), "batch-0")
+    for number, size in enumerate([40, 3, 0, 25, 25, 1, 25]):
+        units = generator.choices([*range(-6, 6), 2**62, 3, 3, 3, 3], k=size)
+        batch = {(unit, generator.randrange(30)): number for unit in units}
+        current |= batch
+        table().upsert(frame(schema, [(*key, value) for key, value in batch.items()]), f"batch-{number}")
+        replayed = table().upsert(frame(schema, [(99, 0, 0)]), f"batch-{number}")
+        assert tuples(replayed) == sorted((*key, value) for key, value in current.items() if key[0] in units)
+    assert tuples(table().read()) == sorted((*key, value) for key, value in current.items())
+    stored = [pq.ParquetFile(path.removeprefix("file://")).read()["unit"] for path in table().read().inputFiles()]
+    assert len(stored) > 6 and all(len(units) <= 24 or len(units.unique()) == 1 for units in stored)
+
+
 def test_a_stop_between_a_batchs_tables_loses_nothing(spark, tmp_path, store, monkeypatch):
     def dying(table, rows, batch):
         if "verdict" in rows.columns:
@@ -114,9 +169,9 @@ def test_a_stop_between_a_batchs_tables_loses_nothing(spark, tmp_path, store, mo
         return upsert(table, rows, batch)
 
     deliver(tmp_path, "metric_scores", [(1, 1, "post", 0, "Correctness", 0.1)])
-    upsert = KeyedTable.upsert
+    upsert = RangeTable.upsert
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", dying)
+        patch.setattr(RangeTable, "upsert", dying)
         streams.stream_verdict(spark, str(tmp_path), store.path)
     result = streams.stream_verdict(spark, str(tmp_path), store.path)
     assert tuples(result) == [(1, 0, 1, None, 0.1, "MODERATE IMPROVEMENT")]
