@@ -2,7 +2,7 @@
 
 Each is handed over as a loader: a picklable function that runs inside a Spark task and returns the
 function that does the work. A task calls a loader once for each model or judge that it meets. A judge's
-name is None where the input doesn't record one.
+name is None where the input doesn't record one. Results are stored under their loader's ``identity``.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -18,9 +18,12 @@ class Prompt(NamedTuple):
 
 
 class Completion(NamedTuple):
-    answer: str
+    """A request that failed has an ``error`` and no answer."""
+
+    answer: str | None
     prompt_tokens: int | None = None
     truncated: bool | None = None
+    error: str | None = None
 
 
 class JudgedCase(NamedTuple):
@@ -43,13 +46,14 @@ class Measurement(NamedTuple):
 class Request(NamedTuple):
     """One request to a remote judge. ``reply_schema`` is 'score', 'verdicts' or None for free text.
 
-    ``attempt`` counts the earlier tries of the same call.
+    ``attempt`` counts the earlier tries of the same call, and ``metadata`` is what the caller attached to it.
     """
 
     text: str
     reply_schema: str | None
     max_tokens: int
     attempt: int = 0
+    metadata: str | None = None
 
 
 class Reply(NamedTuple):
@@ -58,6 +62,7 @@ class Reply(NamedTuple):
 
 
 # Answers a batch of prompts, in order. It is loaded by model name and adapter (None before tuning).
+# If it raises, only the prompt that it fails on goes without an answer.
 Model = Callable[[Sequence[Prompt]], Iterable[Completion]]
 ModelLoader = Callable[[str, str | None], Model]
 
@@ -68,3 +73,12 @@ JudgeLoader = Callable[[str | None], Judge]
 # Sends one request and raises on the provider's errors; threads may share it. It is loaded by judge name.
 Endpoint = Callable[[Request], Reply]
 EndpointLoader = Callable[[str | None], Endpoint]
+
+
+def storable(value: object) -> str | None:
+    """What a model or judge returned, as text that UTF-8 can hold."""
+    return None if value is None else str(value).encode(errors="replace").decode()
+
+
+def error_text(error: Exception) -> str:
+    return storable(f"{type(error).__name__}: {error}")

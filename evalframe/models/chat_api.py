@@ -6,6 +6,7 @@ import urllib.request
 from dataclasses import dataclass
 
 from evalframe.models import Completion, Endpoint, Model, Prompt, Reply, Request
+from evalframe.models.concurrency import Concurrency, concurrent_model
 from evalframe.settings import MAX_NEW_TOKENS
 
 
@@ -20,38 +21,51 @@ class ChatApi:
     base_url: str
     key_variable: str | None = None
     timeout_seconds: float = 120.0
+    max_new_tokens: int = MAX_NEW_TOKENS
+    concurrency: Concurrency = Concurrency()
+
+    @property
+    def declared_identity(self) -> tuple:
+        """Another key, timeout or concurrency changes no result, so stored ones stay in use."""
+        return self.base_url.rstrip("/"), self.max_new_tokens
 
     def chat_model(self, name: str, adapter: str | None) -> Model:
         """For prompts without chat markers: the server applies the model's template."""
 
         def answer(prompt: Prompt) -> Completion:
-            text, usage = self._chat(adapter or name, prompt.text, max_tokens=MAX_NEW_TOKENS)
+            text, usage = self._chat(adapter or name, prompt.text, max_tokens=self.max_new_tokens)
             return Completion(text.strip(), usage.get("prompt_tokens"))
 
-        return lambda prompts: map(answer, prompts)
+        self._require_key()
+        return concurrent_model(answer, self.concurrency)
 
     def text_model(self, name: str, adapter: str | None) -> Model:
         """For prompts that already have their chat markers."""
 
         def answer(prompt: Prompt) -> Completion:
-            choice, usage = self._post("completions", adapter or name, prompt=prompt.text, max_tokens=MAX_NEW_TOKENS)
+            options = {"prompt": prompt.text, "max_tokens": self.max_new_tokens}
+            choice, usage = self._post("completions", adapter or name, **options)
             return Completion(choice["text"].strip(), usage.get("prompt_tokens"))
 
-        return lambda prompts: map(answer, prompts)
+        self._require_key()
+        return concurrent_model(answer, self.concurrency)
 
     def endpoint(self, judge: str) -> Endpoint:
         """One attempt per request. Pacing and retries are left to the job."""
-        # A missing key should end the job here, not fail every call five times over.
-        if self.key_variable and self.key_variable not in os.environ:
-            raise RuntimeError(f"the environment variable {self.key_variable} is not set on the executors")
 
         def send(request: Request) -> Reply:
             json_mode = {"response_format": {"type": "json_object"}} if request.reply_schema else {}
             text, usage = self._chat(judge, request.text, max_tokens=request.max_tokens, **json_mode)
             return Reply(text, usage.get("total_tokens"))
 
+        self._require_key()
         return send
 
+    def _require_key(self) -> None:
+        """A missing key should end the job as it loads, not fail every request."""
+        if self.key_variable and self.key_variable not in os.environ:
+            raise RuntimeError(f"the environment variable {self.key_variable} is not set on the executors")
+
     def _chat(self, model: str, content: str, **options: object) -> tuple[str, dict]:
         messages = [{"role": "user", "content": content}]
         choice, usage = self._post("chat/completions", model, messages=messages, **options)

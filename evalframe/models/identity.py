@@ -1,33 +1,144 @@
-"""Tell one user-supplied function from another, so that stored results aren't reused for the wrong one."""
+"""Tell one model, judge or trainer from another, so that stored results are reused only for their own maker.
 
+A maker is known by its code and by all that the code can reach: bound arguments, closures, the fields of objects,
+and the globals and helpers of its own project. Code of other installed packages counts by name alone. The identity
+is the same in every process of one Python version.
+
+No digest can see a change outside the process, such as new weights under an old path. Nor can it tell a harmless
+edit from one that matters. For either, declare the identity: wrap the maker in ``Declared``, or give an object the
+attribute ``declared_identity``.
+"""
+
+import copyreg
 import functools
 import hashlib
 import inspect
+import pickle
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Set
+from dataclasses import dataclass
+from types import CodeType, FunctionType
+
+from pyspark import Accumulator, Broadcast, SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# These reach the running application, and hold no settings of a maker.
+_HANDLES = SparkSession | SparkContext | Accumulator
+
+
+@dataclass(frozen=True)
+class Declared:
+    """A loader or trainer that is known by ``declared_identity`` alone, such as a version or a dict of settings."""
+
+    function: Callable
+    declared_identity: object
+
+    def __call__(self, *arguments: object) -> object:
+        return self.function(*arguments)
+
+
+def fingerprint(maker: object) -> str:
+    """Sixteen hex digits that stand for a maker and all its settings."""
+    core = maker
+    while isinstance(core, functools.partial):
+        core = core.func
+    return _Digester(_package(getattr(core, "__module__", None))).digest(maker)[:16]
+
+
+class _Digester:
+    def __init__(self, home_package: str) -> None:
+        self._home_package = home_package
+        # Each value is kept beside its digest, so that no other value can take over its id.
+        self._known: dict[int, tuple[object, str]] = {}
+
+    def digest(self, value: object) -> str:
+        if id(value) not in self._known:
+            self._known[id(value)] = value, "enclosing"
+            self._known[id(value)] = value, hashlib.sha256(self._content(value)).hexdigest()
+        return self._known[id(value)][1]
+
+    def _content(self, value: object) -> bytes:
+        if isinstance(value, bytes | bytearray):
+            return b"bytes:" + value
+        if value is None or type(value) in (bool, int, float, complex, str):
+            return repr(value).encode()
+        if not inspect.isclass(value) and inspect.getattr_static(value, "declared_identity", None) is not None:
+            parts = [self.digest(value.declared_identity)]
+        elif isinstance(value, Mapping | Set):
+            parts = sorted(map(self.digest, value.items() if isinstance(value, Mapping) else value))
+        else:
+            parts = map(self.digest, self._parts(value))
+        return f"{type(value).__qualname__}({','.join(parts)})".encode()
+
+    def _parts(self, value: object) -> Iterable:
+        if isinstance(value, DataFrame):
+            raise TypeError("a maker that holds a DataFrame can't be told from another; wrap it in Declared")
+        if isinstance(value, _HANDLES):
+            return ()
+        if isinstance(value, Broadcast | Column):
+            return [value.value if isinstance(value, Broadcast) else str(value)]
+        if type(value) in (list, tuple):
+            return value
+        if inspect.ismodule(value):
+            return [value.__name__]
+        if inspect.isclass(value):
+            return self._class_parts(value)
+        if inspect.isfunction(value):
+            return self._function_parts(value)
+        if inspect.iscode(value):
+            return value.co_code, value.co_names, value.co_consts
+        if inspect.ismethod(value):
+            return value.__func__.__qualname__, value.__self__
+        if isinstance(value, property):
+            return [value.fget]
+        if inspect.getattr_static(value, "__wrapped__", None) is not None:
+            return [value.__wrapped__]
+        return _pickled_state(value)
+
+    def _class_parts(self, owner: type) -> tuple:
+        if not self._is_own(owner.__module__):
+            return owner.__module__, owner.__qualname__
+        members = {name: member for name, member in vars(owner).items() if callable(member) or name[:2] != "__"}
+        return owner.__qualname__, owner.__bases__, members
+
+    def _function_parts(self, function: FunctionType) -> tuple:
+        cells = [cell.cell_contents for cell in function.__closure__ or ()]
+        bound = function.__qualname__, function.__defaults__, function.__kwdefaults__, cells
+        if not self._is_own(function.__module__):
+            return function.__module__, bound
+        names = sorted(set(_names_in(function.__code__)))
+        used = {name: function.__globals__[name] for name in names if name in function.__globals__}
+        modules = [value for value in (*used.values(), *cells) if inspect.ismodule(value)]
+        scopes = [vars(module) for module in modules if self._is_own(module.__name__)]
+        attributes = [{name: scope[name] for name in names if name in scope} for scope in scopes]
+        return function.__code__, bound, vars(function), used, attributes
 
+    def _is_own(self, module: str | None) -> bool:
+        """Whether a module belongs to the maker's project: its own package, or any code that isn't installed."""
+        if _package(module) in sys.stdlib_module_names:
+            return False
+        path = getattr(sys.modules.get(module), "__file__", None) or ""
+        return _package(module) == self._home_package or not ("site-packages" in path or "dist-packages" in path)
 
-def fingerprint(function: object) -> str:
-    """A digest of a function's name and code, and of the functions and plain values that are bound to it.
 
-    It doesn't see into other objects or global names. After changing only those, use a new output folder.
-    """
-    return hashlib.sha256(_describe(function, ()).encode()).hexdigest()[:16]
+def _package(module: str | None) -> str:
+    return (module or "").partition(".")[0]
 
 
-def _describe(value: object, enclosing: tuple[int, ...]) -> str:
-    if value is None or isinstance(value, str | bytes | int | float):
-        return repr(value)
-    parts = () if id(value) in enclosing else _parts(value)
-    return f"{type(value).__qualname__}({', '.join(_describe(part, (*enclosing, id(value))) for part in parts)})"
+def _names_in(code: CodeType) -> Iterator[str]:
+    """The global and attribute names that code uses, in its inner functions too."""
+    yield from code.co_names
+    for inner in filter(inspect.iscode, code.co_consts):
+        yield from _names_in(inner)
 
 
-def _parts(value: object) -> tuple:
-    if isinstance(value, functools.partial):
-        return value.func, value.args, *sorted(value.keywords.items())
-    if inspect.ismethod(value):
-        return value.__func__, value.__self__
-    if inspect.isfunction(value):
-        bound = [cell.cell_contents for cell in value.__closure__ or ()]
-        return value.__module__, value.__qualname__, value.__code__, value.__defaults__, *bound
-    if inspect.iscode(value):
-        return value.co_code, value.co_names, value.co_consts
-    return value if isinstance(value, tuple) else ()
+def _pickled_state(value: object) -> list:
+    """What would be sent to a task for an object. Locks, connections and the like can't be sent, and have none."""
+    reducer = copyreg.dispatch_table.get(type(value))
+    try:
+        recipe = reducer(value) if reducer else value.__reduce_ex__(4)
+    except (TypeError, pickle.PicklingError):
+        return []
+    if isinstance(recipe, str):
+        return [recipe]
+    return [*recipe[:3], *[list(items or ()) for items in recipe[3:5]]]

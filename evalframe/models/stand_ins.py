@@ -58,14 +58,24 @@ def tunable_keyword_model(name: str, adapter: str | None) -> Model:
     return lambda prompts: [_keywords(prompt, learned) for prompt in prompts]
 
 
+def recorded_model(name: str | None, adapter: str | None, field: str) -> Model:
+    """Replays recorded answers: its prompt is a JSON object of them, and it fails if ``field`` isn't there."""
+
+    def answer(prompt: Prompt) -> Completion:
+        recorded = json.loads(prompt.text)
+        return Completion(recorded[field]) if field in recorded else Completion(None, error=f"no {field} was recorded")
+
+    return lambda prompts: map(answer, prompts)
+
+
 def _keywords(prompt: Prompt, learned: Sequence[str] = ()) -> Completion:
     long_words = [word for word in _words(prompt.question) + _words(prompt.baseline_answer) if len(word) > 3]
     return Completion(" ".join(dict.fromkeys([*long_words, *learned])))
 
 
-def recall_judge(name: str | None) -> Judge:
+def recall_judge(name: str | None, shortest_word: int = 1) -> Judge:
     """Scores by word overlap. An answer is correct as far as it covers the expected one."""
-    return _overlap_judge(_COMPARED_FIELDS)
+    return _overlap_judge(_COMPARED_FIELDS, shortest_word=shortest_word)
 
 
 def precision_judge(name: str | None) -> Judge:
@@ -78,10 +88,12 @@ def rubric_judge(name: str | None) -> Judge:
     return _overlap_judge(_COMPARED_FIELDS, heeds_rubric=True)
 
 
-def _overlap_judge(compared_fields: Mapping[str, tuple[str, str]], heeds_rubric: bool = False) -> Judge:
+def _overlap_judge(
+    compared_fields: Mapping[str, tuple[str, str]], heeds_rubric: bool = False, shortest_word: int = 1
+) -> Judge:
     @functools.lru_cache(maxsize=len(JudgedCase._fields))
     def distinct_words(text: str) -> frozenset[str]:
-        return frozenset(_words(text))
+        return frozenset(word for word in _words(text) if len(word) >= shortest_word)
 
     def words_of(case: JudgedCase, field: str) -> frozenset[str]:
         value = getattr(case, field)
@@ -135,3 +147,9 @@ def unreliable_endpoint(name: str) -> Endpoint:
         return Reply(reply.text[:20]) if lot == 2 else reply
 
     return send
+
+
+def overcharging_endpoint(name: str) -> Endpoint:
+    """Charges twice the number of tokens in a request's metadata. Without one, it reports no charge."""
+    fits_any_form = json.dumps({"score": 0, "reason": "not read", "verdicts": []})
+    return lambda request: Reply(fits_any_form, None if request.metadata is None else 2 * int(request.metadata))
