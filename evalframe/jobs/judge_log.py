@@ -14,20 +14,23 @@ from evalframe.functions.calls import bracket_span
 from evalframe.operators.attempts import call_results, first_attempts
 from evalframe.operators.replies import TYPED_VALUES, VALID, check_attempts
 from evalframe.settings import ATTEMPT_KEY, SCORE_KEY
+from evalframe.sources.indexed_log import IndexedLog
 from evalframe.sources.store import Store
 
 _ACCEPTED = [*SCORE_KEY, "judge", "reply_schema", *TYPED_VALUES, "text"]
 
 
 def run(calls: DataFrame, store: Store) -> DataFrame:
-    """Load attempts; returns the outcome of every call in the store. Loading again adds no rows."""
-    new = calls.drop("prompt").distinct()
-    if store.commits():
-        new = new.join(store.read_log("attempts"), ATTEMPT_KEY, "left_anti")
+    """Load attempts; returns the outcome of every call in the store. Loading again adds no rows.
+
+    To learn which attempts are new, only the earlier loads that can hold these calls are opened.
+    """
+    log = IndexedLog(store, "attempts", ATTEMPT_KEY, calls.select(*ATTEMPT_KEY).schema)
+    new = calls.drop("prompt").distinct().join(log.lookup(calls), ATTEMPT_KEY, "left_anti")
     # Ranges of runs, not a folder for each: Parquet's statistics find a run, and a large one gets many files.
     by_run = new.repartitionByRange("run_id", *ATTEMPT_KEY).sortWithinPartitions("run_id", *ATTEMPT_KEY)
     with store.commit("load") as commit:
-        logged = commit.write("attempts", check_attempts(by_run).drop("payload"))
+        logged = log.write(commit, check_attempts(by_run).drop("payload"))
         free_text = F.when(F.col("reason").isNull() & F.col("verdicts").isNull(), F.col("reply"))
         valid = logged.where(F.col("status") == VALID).withColumn("text", free_text)
         rejected = logged.where((F.col("status") != VALID) & F.col("reply").isNotNull()).select(

@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.operators.joins import join_groups
 from evalframe.session import fixed_task_count
-from evalframe.sources.scratch import materialise
-from evalframe.sources.store import Schema, Store
+from evalframe.sources.indexed_log import IndexedLog
+from evalframe.sources.scratch import materialise, temporary_path
 
 RESULTS = "results"
 
-_MAX_BATCHES = 32
 _ROWS_PER_TASK = 10_000
 
 
@@ -35,32 +35,48 @@ def split_batches(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[D
         yield staged.where(F.col("batch") == number).drop("batch")
 
 
+def bounded_batches(stored: DataFrame, key: Sequence[str], batch_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Cut stored rows into batches of at most ``batch_rows``, each for one range of the key; gives their sizes too.
+
+    Rows with one key are interchangeable: they are in one batch, and repeats may be left out. The rows are sorted
+    into files of bounded length, and a batch reads only its own files, however many batches there are.
+    """
+    if batch_rows < 1:
+        raise ValueError("a batch must hold at least one row")
+    if (n_rows := stored.count()) <= batch_rows:
+        yield from [(stored, n_rows)] if n_rows else []
+        return
+    path, reader = temporary_path(stored.sparkSession), stored.sparkSession.read.schema(stored.schema)
+    in_order = stored.repartitionByRange(*key).dropDuplicates(list(key)).sortWithinPartitions(*key)
+    in_order.write.option("maxRecordsPerFile", batch_rows).parquet(path)
+    files = reader.parquet(path).groupBy("_metadata.file_name").agg(F.min(F.struct(*key)), F.count("*")).collect()
+    members, size = [], 0
+    for name, _, n_rows in sorted(files, key=lambda file: file[1]):
+        if size + n_rows > batch_rows:
+            yield reader.parquet(*members), size
+            members, size = [], 0
+        members, size = [*members, f"{path}/{name}"], size + n_rows
+    yield reader.parquet(*members), size
+
+
 def process_once(
     items: DataFrame,
-    key: Sequence[str],
     work: Callable[[DataFrame, int], DataFrame],
-    log: Store,
-    schema: Schema,
+    log: IndexedLog,
     batch_rows: int,
-    file_format: str = "parquet",
+    reusable: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> DataFrame:
-    """Run ``work`` on the items whose key the log lacks, append the results and return the whole log.
+    """One result per key of the items: ``reused`` from the log, or else made by ``work`` now and appended.
 
-    ``work`` gets a batch and the number of tasks to spread it over. Items with the same key are in the
-    same batch. The items are computed once. Batches follow each other, so beyond 32 of them they grow instead.
+    ``work`` gets a batch of at most ``batch_rows`` and the number of tasks to spread it over. Items with the same
+    key are in the same batch. The items are computed once. ``reusable`` picks the stored results that count.
     """
-    if log.commits():
-        items = items.join(log.read_log(RESULTS, schema, file_format), list(key), "left_anti")
-    items = materialise(items)
-    pending = items.count()
-    if pending > batch_rows:
-        # Only now is it worth a shuffle to learn how many of them are repeats.
-        pending = items.select(*key).distinct().count()
-    if pending:
-        count = min(_MAX_BATCHES, math.ceil(pending / batch_rows))
-        cores = items.sparkSession.sparkContext.defaultParallelism
-        tasks = min(pending, max(cores, math.ceil(pending / count / _ROWS_PER_TASK)))
-        for number in range(count):
-            batch = items.where(F.pmod(F.xxhash64(*key), count) == number)
-            log.write(RESULTS, work(batch, tasks), file_format)
-    return log.read_log(RESULTS, schema, file_format)
+    key, pending, stored = list(log.key), materialise(items), log.read([])
+    if log.store.commits():
+        stored = reusable(log.lookup(pending)).join(pending.select(*key).distinct(), key, "left_semi")
+        pending = materialise(join_groups(pending, stored.select(*key), key, "left_anti"))
+    cores, commits = items.sparkSession.sparkContext.defaultParallelism, []
+    for batch, size in bounded_batches(pending, key, batch_rows):
+        tasks = min(size, max(cores, math.ceil(size / _ROWS_PER_TASK)))
+        commits.append(log.append(work(batch, tasks), after=commits[-1] if commits else None))
+    return log.read(commits).withColumn("reused", F.lit(False)).unionByName(stored.withColumn("reused", F.lit(True)))

@@ -3,69 +3,107 @@
 import functools
 import itertools
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evalframe.functions.text import preview
-from evalframe.models import ModelLoader, Prompt
+from evalframe.models import Completion, Model, ModelLoader, Prompt, error_text, storable
+from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import RESULTS, process_once
 from evalframe.operators.joins import join_groups
 from evalframe.settings import BATCH_ROWS
+from evalframe.sources.indexed_log import IndexedLog
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 TRIAL_PREVIEW_LENGTH = 150
-
-# Everything that a model sees. Rows that agree in all of it get one answer.
-_REQUEST = ["model", "adapter", "prompt", "question", "baseline_answer"]
-_ANSWER_SCHEMA = "request_id string, answer string, prompt_tokens bigint, truncated boolean"
-_ANSWER_ARROW_SCHEMA = pa.schema(
-    {"request_id": pa.string(), "answer": pa.string(), "prompt_tokens": pa.int64(), "truncated": pa.bool_()}
-)
-
-
-def generate(prompts: DataFrame, load_model: ModelLoader, log: Store, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add ``answer``, ``prompt_tokens`` and ``truncated`` to rows with a model, a prompt and a question.
-
-    The rows may also name an ``adapter`` and show the model a ``baseline_answer``. Answers are kept in
-    ``log`` under a digest of the request. So the runs of a sweep, which mostly ask one model the same
-    questions, pay for each answer once, and a restart pays only for what is missing.
+TRIAL_CASES = 5
+
+# Everything that a model sees, and ``scope``. Rows that agree in all of it get one answer.
+_REQUEST = ["model", "adapter", "prompt", "question", "baseline_answer", "scope"]
+_KEY = ["maker", "request_id"]
+_ANSWER_SCHEMA = "maker string, request_id string, answer string, prompt_tokens bigint, truncated boolean, error string"
+
+
+def generate(
+    prompts: DataFrame,
+    load_model: ModelLoader,
+    log: Store,
+    batch_rows: int = BATCH_ROWS,
+    max_tasks: int | None = None,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Add the fields of a ``Completion`` to rows with a ``model``, a ``prompt`` and a ``question``.
+
+    The rows may also name an ``adapter`` and show the model a ``baseline_answer``. Answers are kept in ``log``
+    under the identity of their ``maker`` and a digest of the request. So the runs of a sweep, which mostly ask one
+    model the same questions, pay for each answer once, a restart pays only for what isn't ``reused``, and another
+    model gets none of them. Rows with a different ``scope``, such as a revision of the weights, share no answer.
+
+    A request that fails gets its ``error`` in place of an answer. That is kept too, and is asked again only with
+    ``retry_failed``. At most ``max_tasks`` tasks call the model at a time.
     """
-    requests = _identify(prompts)
+    requests = _identify(prompts, load_model)
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         # Ranges give each task few models to load and still spread a much-used model over many tasks.
         by_model = ["model", "adapter", "request_id"]
-        distinct = batch.distinct().repartitionByRange(tasks, *by_model).sortWithinPartitions(*by_model)
-        return _answer(distinct, load_model)
+        in_ranges = batch.distinct().repartitionByRange(min(tasks, max_tasks or tasks), *by_model)
+        return _answer(in_ranges.sortWithinPartitions(*by_model), load_model)
 
-    asked = requests.select("request_id", *_REQUEST)
-    answers = process_once(asked, ["request_id"], work, log, _ANSWER_SCHEMA, batch_rows)
-    return join_groups(requests, answers, ["request_id"]).select(*prompts.columns, *answers.columns[1:])
+    def reusable(stored: DataFrame) -> DataFrame:
+        answered = stored.where(F.col("error").isNull())
+        failed = stored.where(F.col("error").isNotNull()).join(answered.select(*_KEY), _KEY, "left_anti")
+        return answered if retry_failed else answered.unionByName(failed.dropDuplicates(_KEY))
+
+    answers = process_once(requests.select(*_KEY, *_REQUEST), work, _indexed(log), batch_rows, reusable)
+    return join_groups(requests, answers, _KEY).select(*prompts.columns, *answers.drop("request_id").columns)
 
 
 def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
-    """Begin an empty log with one answer and show it, so that a broken model fails before a cluster loads it."""
-    for case in [] if log.commits() else _identify(prompts).take(1):
+    """Begin a model's part of the log with one answer and show it, so that a broken model fails early.
+
+    A model that fails on five different cases, or on all that there are, is taken for broken, and nothing is stored.
+    """
+    maker, errors = fingerprint(load_model), []
+    if any(first[0] == maker for first, _ in _indexed(log).ranges().values()):
+        return
+    for case in _identify(prompts, load_model).take(TRIAL_CASES):
         request = prompts.sparkSession.range(1, numPartitions=1).select(
-            *[F.lit(case[name]).cast("string").alias(name) for name in ["request_id", *_REQUEST]]
+            *[F.lit(case[name]).cast("string").alias(name) for name in [*_KEY, *_REQUEST]]
         )
+        answered = materialise(_answer(request, load_model))
         texts = [F.lit(case.question), F.col("answer"), F.lit(case.expected_answer)]
-        answered = log.write(RESULTS, _answer(request, load_model))
-        shown = answered.select(*[preview(text, TRIAL_PREVIEW_LENGTH) for text in texts])
-        logger.info("Trial case: question %r, answer %r, expected %r", *shown.first())
+        error, *shown = answered.select("error", *[preview(text, TRIAL_PREVIEW_LENGTH) for text in texts]).first()
+        if error is None:
+            _indexed(log).append(answered)
+            logger.info("Trial case: question %r, answer %r, expected %r", *shown)
+            return
+        errors.append(error)
+    if errors:
+        raise RuntimeError(f"the model failed on every trial case: {errors}")
 
 
-def _identify(prompts: DataFrame) -> DataFrame:
+def _indexed(log: Store) -> IndexedLog:
+    return IndexedLog(log, RESULTS, _KEY, _ANSWER_SCHEMA)
+
+
+def _identify(prompts: DataFrame, load_model: ModelLoader) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in _REQUEST if name not in prompts.columns}
-    return prompts.withColumns(absent).withColumn("request_id", F.sha2(F.to_json(F.struct(*_REQUEST)), 256))
+    key = {"maker": F.lit(fingerprint(load_model)), "request_id": F.sha2(F.to_json(F.struct(*_REQUEST)), 256)}
+    return prompts.withColumns(absent).withColumns(key)
 
 
 def _answer(requests: DataFrame, load_model: ModelLoader) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_ANSWER_SCHEMA))
+
     def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model_for = functools.lru_cache(maxsize=1)(load_model)
         for batch in batches:
@@ -73,9 +111,30 @@ def _answer(requests: DataFrame, load_model: ModelLoader) -> DataFrame:
                 rows = list(group)
                 prompts = [Prompt(row["prompt"], row["question"], row["baseline_answer"]) for row in rows]
                 answers = [
-                    {"request_id": row["request_id"], **completion._asdict()}
-                    for row, completion in zip(rows, model_for(*spec)(prompts), strict=True)
+                    {**row, **completion._asdict(), "answer": storable(completion.answer)}
+                    for row, completion in zip(rows, _completions(model_for(*spec), prompts))
                 ]
-                yield pa.RecordBatch.from_pylist(answers, _ANSWER_ARROW_SCHEMA)
+                yield pa.RecordBatch.from_pylist(answers, schema)
 
     return requests.mapInArrow(answer_partition, _ANSWER_SCHEMA)
+
+
+def _completions(model: Model, prompts: Sequence[Prompt]) -> list[Completion]:
+    """One completion per prompt, even if the model raises.
+
+    What it gave before it raised is kept. It then gets the next prompt alone, and twice as many after each success.
+    An error is blamed only on a prompt that was alone, so a batch that was just too large costs no answer.
+    """
+    completions, size = [], len(prompts)
+    while asked := prompts[len(completions) : len(completions) + size]:
+        given = []
+        try:
+            for completion in model(asked):
+                given.append(completion)
+        except Exception as error:
+            completions += given if given or len(asked) > 1 else [Completion(None, error=error_text(error))]
+            size = 1
+        else:
+            completions += [completion for _, completion in zip(asked, given, strict=True)]
+            size *= 2
+    return completions

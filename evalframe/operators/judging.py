@@ -9,27 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import preview
-from evalframe.models import Judge, JudgedCase, JudgeLoader
+from evalframe.models import Judge, JudgedCase, JudgeLoader, error_text, storable
 from evalframe.models.identity import fingerprint
-from evalframe.operators.batches import process_once
+from evalframe.operators.batches import RESULTS, process_once
 from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS
 from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
+from evalframe.sources.indexed_log import IndexedLog
 from evalframe.sources.store import Store
 
 _MEASUREMENTS = "measurements array<struct<metric:string,score:double,raw:string,error:string>>"
 _MEASUREMENTS_ARROW_TYPE = pa.list_(
     pa.struct({"metric": pa.string(), "score": pa.float64(), "raw": pa.string(), "error": pa.string()})
 )
-JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, {_MEASUREMENTS}, case_digest bigint"
+JUDGED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, {_MEASUREMENTS}, case_digest bigint, maker string"
 # A case's scores as the evaluation jobs record them.
-RECORDED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, errors map<string,string>"
-JUDGED_KEY = [*CASE_KEY, "case_digest"]
+RECORDED_SCHEMA = f"{ENTRY_SCHEMA}, rubric string, errors map<string,string>, maker string"
+JUDGED_KEY = ["maker", *CASE_KEY, "case_digest"]
 _SHOWN = ["judge", "metrics", *JudgedCase._fields]
 
 
-def with_case_digest(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
-    """Add a digest of what decides a case's scores: its texts, rubric and metrics, and its judge's name and code."""
-    return test_cases.withColumn("case_digest", F.xxhash64(F.lit(fingerprint(load_judge)), *_SHOWN))
+def _identify(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
+    """Add what decides a case's scores: their ``maker``, and a digest of its texts, rubric, metrics and judge."""
+    digest = F.xxhash64(*_SHOWN, *[F.isnull(name) for name in _SHOWN])
+    return test_cases.withColumns({"maker": F.lit(fingerprint(load_judge)), "case_digest": digest})
 
 
 def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
@@ -38,7 +40,8 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
     Beside the ``scores``, an entry has all ``measurements`` with the judge's raw output or its error. An
     error costs only that measurement. A case's texts cross into Python once, not once per metric.
     """
-    kept = [*CASE_KEY, "question", "rubric", "case_digest"]
+    cases = _identify(test_cases, load_judge).withColumn("question", preview("input"))
+    kept = [*JUDGED_KEY, "question", "rubric"]
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge_for = functools.cache(load_judge)
@@ -52,27 +55,20 @@ def measure(test_cases: DataFrame, load_judge: JudgeLoader) -> DataFrame:
             measurements = pa.array(results, _MEASUREMENTS_ARROW_TYPE)
             yield batch.select(kept).append_column("measurements", measurements)
 
-    schema = f"run_id bigint, idx bigint, question string, rubric string, case_digest bigint, {_MEASUREMENTS}"
-    return (
-        with_case_digest(test_cases, load_judge)
-        .select(*CASE_KEY, preview("input").alias("question"), "case_digest", *_SHOWN)
-        .mapInArrow(measure_partition, schema)
-        .select(*CASE_KEY, "question", _by_metric("score").alias("scores"), "rubric", "measurements", "case_digest")
-    )
+    schema = f"{cases.select(*kept).schema.toDDL()}, {_MEASUREMENTS}"
+    measured = cases.select(*JUDGED_KEY, "question", *_SHOWN).mapInArrow(measure_partition, schema)
+    scores = _by_metric("score").alias("scores")
+    return measured.select(*CASE_KEY, "question", scores, "rubric", "measurements", "case_digest", "maker")
 
 
 def _try_metric(judge: Judge, metric: str, case: JudgedCase) -> dict:
     try:
         measurement = judge(metric, case)
         usable = measurement.score is not None and math.isfinite(measurement.score)
-        raw = None if measurement.raw is None else _storable(measurement.raw)
-        return {"metric": metric, "score": float(measurement.score) if usable else None, "raw": raw}
+        score = float(measurement.score) if usable else None
+        return {"metric": metric, "score": score, "raw": storable(measurement.raw)}
     except Exception as error:
-        return {"metric": metric, "error": _storable(f"{type(error).__name__}: {error}")}
-
-
-def _storable(value: object) -> str:
-    return str(value).encode(errors="replace").decode()
+        return {"metric": metric, "error": error_text(error)}
 
 
 def _by_metric(field: str) -> Column:
@@ -83,20 +79,17 @@ def _by_metric(field: str) -> Column:
 def judge_cases(
     test_cases: DataFrame, load_judge: JudgeLoader, log: Store, batch_rows: int = BATCH_ROWS, file_format: str = "json"
 ) -> DataFrame:
-    """One entry per test case: from the checkpoint log if it is there, else judged now and appended.
+    """One entry per test case: ``reused`` from the checkpoint log if it is there, else judged now and appended.
 
     A case on which the judge failed gets its entry too and isn't sent again. An entry counts only while
-    its case has the same texts, rubric, metrics and judge, so a changed input never gets a stale score.
+    its case has the same texts, rubric, metrics, judge and ``maker``, so no change ever gets a stale score.
     """
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         return measure(batch.repartition(tasks, F.xxhash64(*CASE_KEY)), load_judge)
 
-    cases = with_case_digest(test_cases, load_judge)
-    is_restart = bool(log.commits())
-    entries = process_once(cases, JUDGED_KEY, work, log, JUDGED_SCHEMA, batch_rows, file_format)
-    if is_restart:
-        entries = entries.join(cases, JUDGED_KEY, "left_semi")
+    indexed = IndexedLog(log, RESULTS, JUDGED_KEY, JUDGED_SCHEMA, file_format)
+    entries = process_once(_identify(test_cases, load_judge), work, indexed, batch_rows)
     return entries.drop("case_digest").withColumn("errors", _by_metric("error"))
 
 

@@ -1,15 +1,19 @@
 """Carry an interrupted scoring pass on from its checkpoint log."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.grading import ENTRY_PLACES, score_list
 from evalframe.functions.numbers import round_exact
 from evalframe.functions.text import or_empty, preview
-from evalframe.operators.batches import split_batches
+from evalframe.operators.batches import bounded_batches
 from evalframe.operators.scores import current_scores, measured
 from evalframe.settings import BASE, CASE_KEY
 from evalframe.sources.checkpoint_log import ENTRY_SCHEMA
+from evalframe.sources.indexed_log import IndexedLog
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 
@@ -46,8 +50,13 @@ def checkpoint_entries(cases: DataFrame, measurements: DataFrame) -> DataFrame:
 
 
 def append_entries(entries: DataFrame, log: Store, batches: int = 1) -> DataFrame:
-    """Append the entries that a JSON Lines log lacks, one commit per batch, and return the whole log."""
-    new = pending_cases(entries, log.read_log("entries", ENTRY_SCHEMA, "json"))
-    for batch in split_batches(new, CASE_KEY, batches):
-        log.write("entries", batch, "json")
-    return log.read_log("entries", ENTRY_SCHEMA, "json")
+    """Append the entries that a JSON Lines log lacks, in about so many commits, and return the whole log.
+
+    To learn which are new, only the commits that can hold these cases are opened.
+    """
+    indexed, new = IndexedLog(log, "entries", CASE_KEY, ENTRY_SCHEMA, "json"), materialise(entries)
+    if log.commits():
+        new = materialise(pending_cases(new, indexed.lookup(new)))
+    for batch, _ in bounded_batches(new, CASE_KEY, math.ceil(new.count() / batches) or 1):
+        indexed.append(batch)
+    return indexed.read()

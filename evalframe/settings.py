@@ -44,7 +44,7 @@ LAST_ATTEMPT = 4
 RATE_LIMIT_WAIT_SECONDS = 20
 RETRY_WAIT_SECONDS = 5
 
-# Model and judge results are committed about this many at a time; a stop loses one batch at most.
+# Model and judge results are committed at most this many at a time; a stop loses one batch at most.
 BATCH_ROWS = 1_000_000
 
 
@@ -64,13 +64,17 @@ class EvalSettings:
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """What a post-tuning report counts as passing, and how many cases it shows."""
+    """What a post-tuning report counts as passing, and how many cases it shows.
+
+    With ``skip_unchanged``, an evaluation doesn't judge the runs whose tuned model changed no answer.
+    """
 
     threshold: float = PASS_THRESHOLD
     best_from: float = 0.6
     ranked_cases: int = 5
     inspected_cluster: str = "B"
     inspected_cases: int = 3
+    skip_unchanged: bool = False
 
 
 @dataclass(frozen=True)
