@@ -23,10 +23,11 @@ from evalframe.sources.store import Store
 class RemoteJudge:
     """Takes the place of a judge loader in any evaluation job.
 
-    Calls go out in planned waves, are tried up to five times and are logged as they return, so a restart
-    sends nothing that has a stored response. The job's store gets these subfolders:
+    Calls go out in waves that go by what the earlier ones were really charged. They are tried up to five times and
+    are logged as they return, so a restart sends nothing that has a stored response. The job's store gets these
+    subfolders:
 
-    - ``attempt_log``: every attempt with its raw reply or error
+    - ``attempt_log``: every attempt with its raw reply or error, its wave and its charge
     - ``unscored``: the calls that are ``over_budget`` on their own, and those ``given_up``
     """
 
@@ -37,7 +38,8 @@ class RemoteJudge:
 
     def judge_cases(self, test_cases: DataFrame, store: Store) -> DataFrame:
         """One checkpoint entry per test case, with its ``rubric`` for correctness and its ``errors``."""
-        calls = prepare_requests(judge_prompts(test_cases, self.rubrics, fingerprint(self.load_endpoint)), self.budget)
+        maker = fingerprint(self.load_endpoint)
+        calls = prepare_requests(judge_prompts(test_cases, self.rubrics, maker), self.budget)
         send = paced_sender(self.load_endpoint, self.budget, self.pacing, CALL_KEY)
         attempts = send_in_rounds(calls.where("NOT over_budget"), send, store / "attempt_log", CALL_KEY)
         ends = reply_scores(attempts, self.rubrics).unionByName(
@@ -61,5 +63,6 @@ class RemoteJudge:
             F.map_from_entries(F.coalesce("scores", F.array())).alias("scores"),
             F.coalesce("rubric", F.lit(usual_rubric)).alias("rubric"),
             F.map_from_entries("errors").alias("errors"),
+            F.lit(maker).alias("maker"),
         )
         return materialise(entries)

@@ -1,6 +1,8 @@
 """Account for the attempts in a judge's call log. The log may hold a row many times; it counts once."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evalframe.functions import ColumnOrName
@@ -21,9 +23,18 @@ def distinct_attempts(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def first_attempts(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per call with the given columns of its lowest attempt."""
+    return _one_per_call(log, F.min_by, columns)
+
+
+def last_attempts(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per call with the given columns of its highest attempt."""
+    return _one_per_call(log, F.max_by, columns)
+
+
+def _one_per_call(log: DataFrame, pick: Callable[[str, str], Column], columns: Sequence[ColumnOrName]) -> DataFrame:
     narrow = log.select(*ATTEMPT_KEY, *columns)
     values = [name for name in narrow.columns if name not in ATTEMPT_KEY]
-    return narrow.groupBy("call_id").agg(*[F.min_by(name, "attempt").alias(name) for name in values])
+    return narrow.groupBy("call_id").agg(*[pick(name, "attempt").alias(name) for name in values])
 
 
 def classify_attempts(log: DataFrame) -> DataFrame:

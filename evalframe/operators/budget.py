@@ -91,7 +91,7 @@ def _load_at_instants(attempts: DataFrame) -> DataFrame:
 
 
 def assign_waves(calls: DataFrame, group: Sequence[str], order: Order, budget: Budget) -> DataFrame:
-    """Add ``wave``, counting from 0 in ``order``, so that no wave of a group exceeds the budget.
+    """Add ``position`` and ``wave``, both counting from 0 in ``order``. No wave of a group exceeds the budget.
 
     Every call must fit the budget by its own ``estimated_tokens``. Filling waves greedily is optimal but
     sequential, so it is done in chunks of 32 waves' worth of calls, side by side. Each chunk leaves one
@@ -111,7 +111,7 @@ def assign_waves(calls: DataFrame, group: Sequence[str], order: Order, budget: B
         chunks.join(offsets.drop("n_waves"), [*group, "chunk"])
         .selectExpr(*group, "first_wave", f"posexplode({waves}) AS (wave_no, members)")
         .selectExpr(*group, "first_wave + wave_no AS wave", "inline(members)")
-        .select(*calls.columns, "wave")
+        .select(*calls.columns, "position", "wave")
     )
 
 
@@ -139,4 +139,4 @@ def plan_waves(log: DataFrame, budget: Budget = Budget()) -> DataFrame:
     calls = materialise(first_attempts(log, "judge", request_estimate(budget).alias("estimated_tokens")))
     calls = calls.withColumn("quarantined", F.col("estimated_tokens") > budget.tokens)
     planned = assign_waves(calls.where("NOT quarantined"), ["judge"], by_id("call_id"), budget)
-    return planned.unionByName(calls.where("quarantined"), allowMissingColumns=True)
+    return planned.drop("position").unionByName(calls.where("quarantined"), allowMissingColumns=True)

@@ -5,14 +5,18 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evalframe.functions.numbers import divide_down
-from evalframe.models import Endpoint, EndpointLoader, Request
+from evalframe.models import Endpoint, EndpointLoader, Request, error_text, storable
+from evalframe.operators import ledger
 from evalframe.operators.budget import assign_waves, prepare_requests
-from evalframe.operators.ordering import shuffled
+from evalframe.operators.joins import join_groups
+from evalframe.operators.ordering import Order, shuffled
 from evalframe.operators.replies import VALID, check_attempts
 from evalframe.operators.retries import RESPONSE_SCHEMA, Sender
 from evalframe.settings import Budget
@@ -25,7 +29,10 @@ _MAX_TASKS = 1024
 
 @dataclass(frozen=True)
 class Pacing:
-    """How waves are sent. A stop or a lost executor repeats the calls of one commit at most."""
+    """How waves are sent. A stop or a lost executor repeats the calls of one commit at most.
+
+    A commit takes as many of a judge's calls as ``waves_per_commit`` waves would hold if the estimates were right.
+    """
 
     wave_seconds: float = 60.0
     waves_per_commit: int = 5
@@ -37,57 +44,77 @@ def paced_sender(
     budget: Budget = Budget(),
     pacing: Pacing = Pacing(),
     key: Sequence[str] = ("call_id",),
+    order: Order | None = None,
 ) -> Sender:
     """A sender for calls with a ``judge``, a ``prompt`` and a ``reply_schema`` that keeps to the budget.
 
-    Spark plans the waves. Each part then gives a judge's next few waves to one task, which rests a full
-    period before each of them. So no period ever sees two waves, not even after a retried task or a
-    restart, and every failed call has waited out its back-off. A reply that fails validation becomes an
+    Spark cuts each judge's calls into parts, in the given ``order`` or else in a shuffled one. One task per judge
+    sends a part, and fills each wave as far as the ``ledger`` allows; the debt carries over to the next part, attempt
+    and restart. The task rests a full period before each wave. So no period ever sees two waves, not even after a
+    retried task, and every failed call has waited out its back-off. A reply that fails validation becomes an
     error, so that the call is retried. A call that exceeds the budget on its own fails without being sent.
     """
-    identity = [*key, "judge", "reply_schema", "wave"]
+    identity = [*key, "judge", "reply_schema"]
 
-    def send_waves(requests: pd.DataFrame) -> pd.DataFrame:
-        endpoint = load_endpoint(requests["judge"].iloc[0])
-        in_order = requests.sort_values("wave", ignore_index=True)
-        return in_order[identity].join(_responses(endpoint, in_order, budget, pacing))
-
-    def send(calls: DataFrame, attempt: int) -> Iterator[DataFrame]:
+    def send(calls: DataFrame, attempt: int, made_before: DataFrame) -> Iterator[DataFrame]:
         if calls.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off: a speculative task would send its waves twice")
-        requests = prepare_requests(calls, budget)
+        metadata = F.col("metadata") if "metadata" in calls.columns else F.lit(None)
+        requests = prepare_requests(calls, budget).withColumn("metadata", metadata.cast("string"))
         sizes = materialise(requests.select(*key, "judge", "estimated_tokens", "over_budget"))
         if not sizes.where("over_budget").isEmpty():
-            yield sizes.where("over_budget").selectExpr(
-                "*", "string(NULL) AS reply", "bigint(NULL) AS total_tokens", f"'{OVER_BUDGET}' AS error"
-            )
+            yield sizes.where("over_budget").withColumn("error", F.lit(OVER_BUDGET))
         sendable = sizes.where("NOT over_budget").fillna({"judge": ""})
-        waves = assign_waves(sendable, ["judge"], shuffled(attempt, *key, n_rows=sizes.count()), budget)
-        parts = waves.select(*key, "wave", divide_down("wave", pacing.waves_per_commit).alias("part"))
-        planned = requests.join(parts, list(key)).withColumn("attempt", F.lit(attempt))
-        staged = materialise(planned.select(*identity, "attempt", "request_text", "part"), "part")
-        schema = f"{staged.select(*identity).schema.toDDL()}, {RESPONSE_SCHEMA}"
+        waves = assign_waves(sendable, ["judge"], order or shuffled(attempt, *key, n_rows=sizes.count()), budget)
+        parts = waves.select(*key, "position", divide_down("wave", pacing.waves_per_commit).alias("part"))
+        planned = requests.select(*identity, "request_text", "metadata", "estimated_tokens").join(parts, list(key))
+        staged = materialise(planned.withColumn("attempt", F.lit(attempt)), "part")
         rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
         for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):
-            # Ranges give each judge a task to itself; hashing would make some wait for others.
-            by_judge = staged.where(F.col("part") == part).repartitionByRange(_MAX_TASKS, "judge")
-            responses = by_judge.groupBy("judge").applyInPandas(send_waves, schema)
-            yield check_attempts(responses).withColumn("error", F.coalesce("error", rejected))
+            # A judge that has calls in one part had some in the part before, which therefore has its balance.
+            balances = ledger.balances(made_before, budget)
+            due = join_groups(staged.where(F.col("part") == part), balances, ["judge"], "left")
+            made_before = materialise(_send_part(due, identity, load_endpoint, budget, pacing))
+            yield check_attempts(made_before).withColumn("error", F.coalesce("error", rejected))
 
     return send
 
 
-def _responses(endpoint: Endpoint, requests: pd.DataFrame, budget: Budget, pacing: Pacing) -> pd.DataFrame:
-    def respond(text: str, reply_schema: str | None, attempt: int) -> tuple:
+def _send_part(
+    due: DataFrame, identity: Sequence[str], load_endpoint: EndpointLoader, budget: Budget, pacing: Pacing
+) -> DataFrame:
+    schema = StructType([*due.select(*identity).schema, *StructType.fromDDL(f"{ledger.ENTRY}, {RESPONSE_SCHEMA}")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def send_waves(of_judge: pa.Table) -> pa.Table:
+        requests = of_judge.sort_by("position").to_pylist()
+        account = ledger.Account(budget, requests[0]["next_wave"] or 0, requests[0]["next_debt"] or 0)
+        attempts = _attempts(load_endpoint(requests[0]["judge"]), requests, account, pacing)
+        return pa.Table.from_pylist(list(attempts), arrow_schema)
+
+    # Ranges give each judge a task to itself; hashing would make some wait for others.
+    return due.repartitionByRange(_MAX_TASKS, "judge").groupBy("judge").applyInArrow(send_waves, schema)
+
+
+def _attempts(endpoint: Endpoint, requests: list[dict], account: ledger.Account, pacing: Pacing) -> Iterator[dict]:
+    """Send one judge's requests wave by wave, and give each its response and its ledger entry."""
+    budget, sent = account.budget, 0
+
+    def respond(row: dict) -> dict:
+        asked = row["request_text"], row["reply_schema"], budget.reply_tokens, row["attempt"], row["metadata"]
         try:
-            reply = endpoint(Request(text, reply_schema, budget.reply_tokens, attempt))
+            text, tokens = endpoint(Request(*asked))
+            response = {"reply": storable(text), "total_tokens": None if tokens is None else int(tokens)}
         except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
-        return reply.text, reply.total_tokens, None
+            response = {"error": error_text(error)}
+        return row | response | {"charged_tokens": ledger.charge(response.get("total_tokens"), row["estimated_tokens"])}
 
-    responses = []
     with ThreadPoolExecutor(pacing.threads) as pool:
-        for _, wave in requests.groupby("wave"):
-            time.sleep(pacing.wave_seconds)
-            responses += pool.map(respond, wave["request_text"], wave["reply_schema"], wave["attempt"])
-    return pd.DataFrame(responses, columns=["reply", "total_tokens", "error"], dtype=object)
+        while waiting := requests[sent : sent + budget.calls]:
+            estimates = [row["estimated_tokens"] for row in waiting]
+            idle = account.idle_until_room_for(estimates[0])
+            time.sleep((1 + idle) * pacing.wave_seconds)
+            responses = list(pool.map(respond, waiting[: account.admits(estimates)]))
+            yield from (row | {"wave": account.wave, "debt": account.debt, "idle_before": idle} for row in responses)
+            account.settle(sum(row["charged_tokens"] for row in responses))
+            sent += len(responses)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evalframe.functions.calls import attempt_kind
+from evalframe.operators import ledger
 from evalframe.settings import LAST_ATTEMPT
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
 RESPONSE_SCHEMA = "reply string, total_tokens bigint, error string"
 
-# Sends calls for the given attempt. Yields their key, judge and response, in one part or in several,
-# and their ``wave`` if it sends in waves.
-Sender = Callable[[DataFrame, int], Iterable[DataFrame]]
+# Sends calls for the given attempt. Yields their key, judge and response, in one part or in several, and their
+# ledger entry if it sends in waves. It is also shown all attempts made before.
+Sender = Callable[[DataFrame, int, DataFrame], Iterable[DataFrame]]
 
 
 def send_in_rounds(
@@ -27,7 +28,7 @@ def send_in_rounds(
     stored response. The rounds end early once nothing has failed.
     """
     key = list(key)
-    response = StructType.fromDDL(f"judge string, attempt int, wave bigint, {RESPONSE_SCHEMA}")
+    response = StructType.fromDDL(f"judge string, attempt int, {ledger.ENTRY}, {RESPONSE_SCHEMA}")
     schema = StructType([*calls.select(*key).schema, *response])
 
     def made_in(attempt: int) -> DataFrame:
@@ -39,9 +40,10 @@ def send_in_rounds(
         name = f"attempt-{attempt}"
         unsent = due.join(made_in(attempt), key, "left_anti")
         if name not in log or not unsent.isEmpty():
-            for responses in send(unsent, attempt):
-                wave = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("bigint")
-                made = responses.withColumns({"attempt": F.lit(attempt), "wave": wave})
+            for responses in send(unsent, attempt, log.read_log("attempts", schema)):
+                absent = [field for field in response if field.name not in responses.columns]
+                made = responses.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+                made = made.withColumn("attempt", F.lit(attempt))
                 with log.commit(name) as commit:
                     commit.write("attempts", made.select(*schema.names))
         failed = made_in(attempt).where(F.col("error").isNotNull())
@@ -57,7 +59,7 @@ def send_in_rounds(
 def replay(recorded: DataFrame) -> Sender:
     """A sender that responds with what a call log recorded, to study retries without calling a judge."""
 
-    def send(calls: DataFrame, attempt: int) -> Iterator[DataFrame]:
+    def send(calls: DataFrame, attempt: int, made_before: DataFrame) -> Iterator[DataFrame]:
         responses = recorded.where(F.col("attempt") == attempt).select(
             "call_id", "attempt", "reply", "total_tokens", "error"
         )
