@@ -5,13 +5,21 @@ The store gets these JSON tables:
 - ``answers``: every case with its generated answer
 - ``summaries``: one document per run, and ``case_scores``, its cases in ``idx`` order
 - ``quarantined_cases``: cases without a question, which count as failed
+- ``failed_requests``: cases that the model failed on, with the error; they count as failed too
 - ``unusable_runs``: runs whose dataset shows no question or no answer column, with the columns found
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, summarise_entries
+from evalframe.jobs.evaluation import (
+    Evaluator,
+    baseline_answer_set,
+    draw_questions,
+    failed_requests,
+    summarise_entries,
+    with_unscored,
+)
 from evalframe.operators.fields import apply_fields, profile_fields
 from evalframe.operators.joins import join_groups
 from evalframe.operators.judging import RECORDED_SCHEMA, as_metric_scores
@@ -24,9 +32,18 @@ from evalframe.sources.tables import SCHEMAS
 
 
 def run(
-    runs: DataFrame, qa_rows: DataFrame, store: Store, evaluator: Evaluator, settings: EvalSettings = EvalSettings()
+    runs: DataFrame,
+    qa_rows: DataFrame,
+    store: Store,
+    evaluator: Evaluator,
+    settings: EvalSettings = EvalSettings(),
+    afresh: bool = False,
 ) -> DataFrame:
-    """Run the job; returns each run's figures per metric. A restart repeats no finished case."""
+    """Run the job; returns each run's figures per metric.
+
+    A restart repeats no case that the same model and judge have finished. ``afresh`` reuses nothing.
+    """
+    logs = store.since_fresh_start(afresh)
     questions = materialise(draw_questions(qa_rows, settings))
     profile = profile_fields(questions, ["dataset_id"], "idx")
     datasets = profile.selectExpr(
@@ -47,17 +64,15 @@ def run(
         )
     )
     quarantined = cases.where(F.col("question").isNull())
-    answers = evaluator.answer(cases.where(F.col("question").isNotNull()), store)
-    entries = evaluator.score(answers, store, BASE).unionByName(
-        quarantined.select(*CASE_KEY, F.lit("").alias("question"), F.create_map().alias("scores")),
-        allowMissingColumns=True,
-    )
+    answers = evaluator.answer(cases.where(F.col("question").isNotNull()), logs)
+    entries = with_unscored(evaluator.score(answers, logs, BASE), quarantined)
     evaluated = runs.where("usable").select("run_id", "model", "dataset_id", "judge", "system_prompt", "n_samples")
     tables = {
         "answers": baseline_answer_set(answers),
         "summaries": summarise_entries(evaluated, entries, settings.threshold),
         "case_scores": entries.orderBy(*CASE_KEY),
         "quarantined_cases": quarantined.select(*CASE_KEY, "row_id", F.lit("no_question").alias("reason")),
+        "failed_requests": failed_requests(answers),
         "unusable_runs": runs.where("usable IS NOT TRUE").select(
             "run_id", "dataset_id", F.coalesce("columns_found", F.array()).alias("columns_found")
         ),

@@ -1,5 +1,6 @@
 """The steps that the evaluation jobs have in common."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions import chat
+from evalframe.functions.text import or_empty, preview
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.models import JudgeLoader, ModelLoader
 from evalframe.models.identity import fingerprint
 from evalframe.operators import comparison, reports
-from evalframe.operators.cases import to_test_cases
+from evalframe.operators.cases import answer_drift, to_test_cases
 from evalframe.operators.inference import generate, try_model
+from evalframe.operators.joins import join_groups
 from evalframe.operators.judging import judge_cases
 from evalframe.operators.ordering import by_id, number_rows
 from evalframe.operators.prompts import with_template
@@ -23,6 +26,8 @@ from evalframe.settings import BATCH_ROWS, CASE_KEY, CORRECTNESS, POST, RELEVANC
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Evaluator:
@@ -31,6 +36,9 @@ class Evaluator:
     The model gets system text and question as one message. With ``templates``, which must cover all
     models, that message comes in the model's chat markers. ``rubrics`` gives, by stage, the text by which
     correctness is graded; it is recorded with the scores.
+
+    At most ``model_tasks`` tasks call the model at a time. A request that it has failed on is asked again only with
+    ``retry_failed``.
     """
 
     load_model: ModelLoader
@@ -38,9 +46,11 @@ class Evaluator:
     batch_rows: int = BATCH_ROWS
     templates: DataFrame | None = None
     rubrics: Mapping[str, str | None] = field(default_factory=dict)
+    model_tasks: int | None = None
+    retry_failed: bool = False
 
     def answer(self, cases: DataFrame, store: Store) -> DataFrame:
-        """Add the model's ``answer``, after trying it on one case."""
+        """Add the model's ``answer`` or ``error`` and the identity of their ``maker``, after a trial on one case."""
         if self.templates is None:
             prompts = cases.withColumn("prompt", chat.user_content())
         else:
@@ -49,13 +59,15 @@ class Evaluator:
             prompts = with_template(cases, self.templates, "left").withColumn("prompt", prompt)
         log = store / "answer_log"
         try_model(prompts, self.load_model, log)
-        answers = generate(prompts, self.load_model, log, self.batch_rows)
-        return materialise(answers.select(*cases.columns, "answer"))
+        answers = generate(prompts, self.load_model, log, self.batch_rows, self.model_tasks, self.retry_failed)
+        return materialise(answers.select(*cases.columns, "answer", "error", "maker"))
 
     def score(self, answers: DataFrame, store: Store, stage: str) -> DataFrame:
-        """One checkpoint entry per answered case."""
+        """One checkpoint entry per case. A case whose request failed isn't judged, and has no scores."""
         graded = answers.withColumn("rubric", F.lit(self.rubrics.get(stage)).cast("string"))
-        return score_cases(to_test_cases(graded, "answer"), self.judge, store, self.batch_rows)
+        test_cases = to_test_cases(graded.where(F.col("error").isNull()), "answer")
+        entries = score_cases(test_cases, self.judge, store, self.batch_rows)
+        return with_unscored(entries, answers.where(F.col("error").isNotNull()))
 
     def grading(self, stage: str) -> tuple:
         """What decides a stage's scores, apart from the cases themselves."""
@@ -68,7 +80,26 @@ def score_cases(test_cases: DataFrame, judge: JudgeLoader | RemoteJudge, store:
     """One entry per test case, with its ``scores``, ``rubric`` and ``errors``, from either kind of judge."""
     if isinstance(judge, RemoteJudge):
         return judge.judge_cases(test_cases, store)
-    return judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows).drop("measurements")
+    return judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows).drop("measurements", "reused")
+
+
+def with_unscored(entries: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add an entry without scores for each of some cases that couldn't be judged, so that they count as failed."""
+    unscored = cases.select(*CASE_KEY, preview(or_empty("question")).alias("question"), F.create_map().alias("scores"))
+    return entries.unionByName(unscored, allowMissingColumns=True)
+
+
+def failed_requests(answers: DataFrame) -> DataFrame:
+    return answers.where(F.col("error").isNotNull()).select(*CASE_KEY, "error", "maker")
+
+
+def report_unchanged(aligned: DataFrame, store: Store) -> DataFrame:
+    """Commit and return the runs in which every answer is as before. Most likely their adapter wasn't attached."""
+    unchanged = answer_drift(aligned).where("unchanged").select("run_id", "n_cases")
+    written = (store / "unchanged").write("runs", unchanged, "json")
+    if count := written.count():
+        logger.warning("The new model changed no answer in %d runs, which %s/unchanged lists", count, store.path)
+    return written
 
 
 def draw_questions(qa_rows: DataFrame, settings: EvalSettings) -> DataFrame:
@@ -83,7 +114,7 @@ def draw_questions(qa_rows: DataFrame, settings: EvalSettings) -> DataFrame:
 def baseline_answer_set(answers: DataFrame) -> DataFrame:
     """The untuned model's answers, with the columns that are handed on."""
     return answers.selectExpr(
-        *CASE_KEY, "row_id", "question", "expected_answer", "answer AS generated_answer", "context"
+        *CASE_KEY, "row_id", "question", "expected_answer", "answer AS generated_answer", "context", "maker"
     )
 
 
@@ -100,15 +131,23 @@ def evaluate_tuned(
     store: Store,
     evaluator: Evaluator,
     settings: ReportSettings,
+    afresh: bool = False,
 ) -> dict[str, DataFrame]:
     """Answer the baseline's cases with the tuned models, judge them and compare; gives the tables by name.
 
     ``cases`` name their ``adapter`` and hold their ``baseline_answer``. ``baseline`` has the
-    ``avg_score`` and ``pass_rate`` of each run and metric before tuning.
+    ``avg_score`` and ``pass_rate`` of each run and metric before tuning. Runs whose answers all stayed the same are
+    reported before anything is judged.
     """
-    answers = evaluator.answer(cases, store)
-    entries = evaluator.score(answers, store, POST)
-    side_by_side = answers.join(entries.drop("question"), CASE_KEY).select(
+    logs = store.since_fresh_start(afresh)
+    answers = evaluator.answer(cases, logs)
+    answered = F.col("error").isNull()
+    unchanged = report_unchanged(answers.where(answered).withColumnRenamed("answer", "finetuned_answer"), store)
+    side_tables = {"failed_requests": failed_requests(answers), "unchanged_runs": unchanged}
+    if settings.skip_unchanged:
+        runs, answers = (join_groups(rows, unchanged, ["run_id"], "left_anti") for rows in (runs, answers))
+    entries = evaluator.score(answers, logs, POST)
+    side_by_side = answers.where(answered).join(entries.select(*CASE_KEY, "scores"), CASE_KEY).select(
         *CASE_KEY,
         "question",
         "expected_answer",
@@ -132,4 +171,5 @@ def evaluate_tuned(
         "deltas": comparison.with_verdict(deltas),
         "delta_reports": reports.delta_documents(runs, deltas),
         **reports.case_reports(triaged, settings),
+        **side_tables,
     }

@@ -11,7 +11,7 @@ from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.models import ModelLoader
 from evalframe.operators.prompts import with_template
-from evalframe.settings import BASE, EvalSettings
+from evalframe.settings import BASE, BATCH_ROWS, EvalSettings
 from evalframe.sources.store import Store
 
 
@@ -24,8 +24,11 @@ def run(
     judge: RemoteJudge,
     settings: EvalSettings = EvalSettings(),
     rubric: str | None = None,
+    afresh: bool = False,
+    model_tasks: int | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Run the job; returns each run's figures per metric."""
     (store / "skipped").write("runs", with_template(runs, templates, "left_anti").select("run_id", "model"))
-    evaluator = Evaluator(load_model, judge, templates=templates, rubrics={BASE: rubric})
-    return baseline_eval.run(with_template(runs, templates, "left_semi"), qa_rows, store, evaluator, settings)
+    evaluator = Evaluator(load_model, judge, BATCH_ROWS, templates, {BASE: rubric}, model_tasks, retry_failed)
+    return baseline_eval.run(with_template(runs, templates, "left_semi"), qa_rows, store, evaluator, settings, afresh)

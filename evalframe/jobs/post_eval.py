@@ -6,6 +6,9 @@ The model is loaded by the archive's base model and adapter. The store gets thes
 - ``summaries``: the post-tuning figures of each archive, and ``case_scores``, those of its cases
 - ``cluster_counts``, ``inspected_cases``, ``best_cases`` and ``worst_cases``
 - ``deltas`` and the nested ``delta_reports``, both with the verdict
+- ``failed_requests``: cases that the model failed on, with the error
+- ``unchanged_runs``: archives whose answers all equal the baseline's, also in the subfolder ``unchanged``, which is
+  written before anything is judged
 - ``unqualified_archives``: archives with a missing or unreadable file
 - ``stray_files``, for a folder: files in subfolders that aren't named by an archive id
 """
@@ -31,16 +34,22 @@ def run(
     system_prompt: str = DEFAULT_SYSTEM_PROMPT,
     settings: ReportSettings = ReportSettings(),
     adapter: str | None = None,
+    names: archives.FileNames = archives.FileNames(),
+    afresh: bool = False,
 ) -> DataFrame:
-    """Run the job and return the figures per metric. A restart repeats no finished case.
+    """Run the job and return the figures per metric.
 
-    ``files`` is an ``archive_files`` table, a folder of archives, or the output of ``handover_export``.
+    A restart repeats no case that the same model, adapter file and judge have finished. ``afresh`` reuses nothing.
+
+    ``files`` is an ``archive_files`` table, such as that of loaded bundles, a folder of archives, or the output of
+    ``handover_export``. ``names`` says what the files are called there.
     ``system_prompt`` stands in where a summary doesn't record the one that its model was tuned with.
     ``adapter`` names every archive's adapter, with ``{id}`` for the archive's id. Without it, only archives with
     an adapter file qualify, and the adapter's name is the id alone.
     """
     source = archive_folder(store.spark, files) if isinstance(files, str) else files
     files, strays = archives.files_and_strays(store.spark, source)
+    files = archives.without_content(archives.with_usual_names(files, names), F.col("file_name") == "")
     parts = materialise(archives.parse_files(files, cases_of=[archives.ANSWERS_FILE]))
     states = archives.handover_states(parts, needs_adapter=adapter is None)
     states = materialise(states.fillna({"system_prompt": system_prompt}))
@@ -51,11 +60,13 @@ def run(
         {"archive_id": "run_id", "generated_answer": "baseline_answer"}
     )
     adapter_name = F.replace(F.lit(adapter or "{id}"), F.lit("{id}"), F.col("run_id").cast("string"))
-    cases = join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumn("adapter", adapter_name)
+    # An adapter that was tuned again keeps its name, but not its file.
+    adapters = files.where(F.col("file_name") == archives.ADAPTER_FILE).groupBy(F.col("archive_id").alias("run_id"))
+    models = runs.drop("n_samples").join(adapters.agg(F.max(F.sha2("content", 256)).alias("scope")), "run_id", "left")
+    cases = materialise(join_groups(answers, models, ["run_id"]).withColumn("adapter", adapter_name))
     baseline = archives.summary_metrics(parts.where(F.col("file_name") == archives.BASE_SUMMARY_FILE))
-    tables = evaluate_tuned(
-        runs, materialise(cases), baseline.withColumnRenamed("archive_id", "run_id"), store, evaluator, settings
-    )
+    baseline = baseline.withColumnRenamed("archive_id", "run_id")
+    tables = evaluate_tuned(runs, cases, baseline, store, evaluator, settings, afresh)
     tables = {name: rows.withColumnRenamed("run_id", "archive_id") for name, rows in tables.items()}
     tables["unqualified_archives"] = states.where("NOT ready").select(
         "archive_id", "answers_state", "scores_state", "has_adapter"

@@ -3,7 +3,7 @@
 Each stage has a subfolder of the store and commits its JSON tables at once, so the stages can run at
 different times and on different clusters:
 
-- ``baseline``: ``answers``, ``case_scores`` and ``summaries``
+- ``baseline``: ``answers``, ``failed_requests``, ``case_scores`` and ``summaries``
 - ``tuning``: ``training_rows`` and the learned ``adapters``
 - ``post``: the tables of a post-tuning report, among them ``tuned_answers``, ``summaries`` and
   ``delta_reports``
@@ -19,14 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.functions.text import or_empty
-from evalframe.jobs.evaluation import Evaluator, baseline_answer_set, draw_questions, evaluate_tuned, summarise_entries
+from evalframe.jobs.evaluation import (
+    Evaluator,
+    baseline_answer_set,
+    draw_questions,
+    evaluate_tuned,
+    failed_requests,
+    summarise_entries,
+)
+from evalframe.models.identity import fingerprint
 from evalframe.operators.joins import join_groups
 from evalframe.operators.judging import RECORDED_SCHEMA, as_metric_scores
 from evalframe.operators.prompts import answered_rows, for_each_run
 from evalframe.operators.reports import summary_rows, with_sample_count
 from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
 from evalframe.sources.scratch import materialise
-from evalframe.sources.store import Store
+from evalframe.sources.store import Commit, Store
 from evalframe.sources.tables import SCHEMAS
 
 STAGES = ("baseline", "tuning", "post")
@@ -54,36 +62,43 @@ def run(
     qa_rows: DataFrame,
     store: Store,
     evaluator: Evaluator,
-    trainer: Trainer,
+    trainer: Trainer | None,
     stages: Sequence[str] = STAGES,
     settings: EvalSettings = EvalSettings(),
     report: ReportSettings = ReportSettings(),
+    afresh: bool = False,
 ) -> DataFrame:
     """Run those of the chosen stages that aren't finished; returns the result of the last one.
 
     That is the summaries for 'baseline', the adapters for 'tuning', and for 'post' each metric's mean
-    before and after tuning with the run's verdict. Both evaluations go by the threshold of ``settings``. A
-    finished stage isn't run again, so a store refuses other settings, judges or rubrics than it was begun with.
+    before and after tuning with the run's verdict. Both evaluations go by the threshold of ``settings``.
+
+    A finished stage isn't run again, so it refuses other settings, rubrics, models, judges or trainers than it was
+    begun with; a finished tuning needs no trainer. ``afresh`` begins the chosen stages anew, reusing nothing. The
+    last stage is finished only for the baseline and the tuning that it was run on.
     """
     if not stages or not set(stages) <= set(STAGES):
         raise ValueError(f"choose one or more of the stages {STAGES}, not {stages!r}")
     report = dataclasses.replace(report, threshold=settings.threshold)
-    if set(stages) != {"tuning"}:
-        store.pin(threshold=settings.threshold)
-    if "baseline" in stages:
-        (store / "baseline").pin(**dataclasses.asdict(settings), grading=evaluator.grading(BASE))
-    if "post" in stages:
-        (store / "post").pin(**dataclasses.asdict(report), grading=evaluator.grading(POST))
-    work = {
-        "baseline": lambda: _baseline(runs, qa_rows, store / "baseline", evaluator, settings),
-        "tuning": lambda: _tuning(runs, qa_rows, store / "tuning", trainer),
-        "post": lambda: _post(store, evaluator, report),
-    }
-    chosen = [stage for stage in STAGES if stage in stages]
-    for stage in chosen:
-        if not (store / stage).commits():
-            work[stage]()
-    return _handed_over(store, chosen[-1], _RESULTS[chosen[-1]])
+    begun = {stage: (store / stage).since_fresh_start(afresh and stage in stages) for stage in STAGES}
+    if "baseline" in stages and _finished(store, "baseline"):
+        _refuse_other_makers(store, evaluator)
+    for stage, name, chosen in (("baseline", BASE, settings), ("post", POST, report)):
+        if stage in stages:
+            (begun["baseline"] / "both").pin(threshold=settings.threshold)
+            makers = {"model": fingerprint(evaluator.load_model), "grading": evaluator.grading(name)}
+            begun[stage].pin(**dataclasses.asdict(chosen), **makers)
+    if "tuning" in stages and trainer is not None:
+        begun["tuning"].pin(trainer=fingerprint(trainer))
+
+    if "baseline" in stages and not _finished(store, "baseline"):
+        _baseline(runs, qa_rows, store / "baseline", evaluator, settings)
+    if "tuning" in stages and not _finished(store, "tuning"):
+        _tuning(runs, qa_rows, store / "tuning", trainer)
+    if "post" in stages and not _finished(store, "post"):
+        _post(store, evaluator, report)
+    last = max(stages, key=STAGES.index)
+    return _handed_over(store, last, _RESULTS[last])
 
 
 def recorded_tables(store: Store) -> dict[str, DataFrame]:
@@ -101,11 +116,30 @@ def recorded_tables(store: Store) -> dict[str, DataFrame]:
     }
 
 
-def _handed_over(store: Store, stage: str, table: str) -> DataFrame:
-    commits = (store / stage).commits()
-    if not commits or table not in commits[-1].tables():
+def _finished(store: Store, stage: str) -> Commit | None:
+    """The commit with a stage's results, unless a fresh start or a change in an earlier stage has outdated it."""
+    commits = (store / stage).commits_since_fresh_start()
+    return commits[-1] if commits and (stage != "post" or commits[-1].name == _post_name(store)) else None
+
+
+def _post_name(store: Store) -> str:
+    numbers = [commit.number if (commit := _finished(store, stage)) else 0 for stage in STAGES[:2]]
+    return "baseline-{}-tuning-{}".format(*numbers)
+
+
+def _handed_over(store: Store, stage: str, table: str, schema: str | None = None) -> DataFrame:
+    commit = _finished(store, stage)
+    if not commit or table not in commit.tables():
         raise FileNotFoundError(f"{store.path} has no {table} of stage '{stage}'; run that stage first")
-    return commits[-1].read(table, _SCHEMAS[table], "json")
+    return commit.read(table, schema or _SCHEMAS[table], "json")
+
+
+def _refuse_other_makers(store: Store, evaluator: Evaluator) -> None:
+    """A baseline that ``baseline_eval`` has written isn't pinned, but its rows name their makers."""
+    expected = {"answers": fingerprint(evaluator.load_model), "case_scores": evaluator.grading(BASE)[0]}
+    for table, maker in expected.items():
+        if _handed_over(store, "baseline", table, "maker string").dropna().take(1) not in ([], [(maker,)]):
+            raise ValueError(f"the baseline in {store.path} has another model or grading; start afresh")
 
 
 def _baseline(
@@ -120,10 +154,12 @@ def _baseline(
         or_empty("context").alias("context"),
     )
     runs = runs.select("run_id", "dataset_id", "model", "judge", "system_prompt")
-    answers = evaluator.answer(materialise(for_each_run(questions, runs)), store)
-    entries = evaluator.score(answers, store, BASE)
+    logs = store.since_fresh_start()
+    answers = evaluator.answer(materialise(for_each_run(questions, runs)), logs)
+    entries = evaluator.score(answers, logs, BASE)
     tables = {
         "answers": baseline_answer_set(answers),
+        "failed_requests": failed_requests(answers),
         "case_scores": entries,
         "summaries": summarise_entries(with_sample_count(runs, answers), entries, settings.threshold),
     }
@@ -143,7 +179,10 @@ def _post(store: Store, evaluator: Evaluator, settings: ReportSettings) -> None:
     summaries = _handed_over(store, "baseline", "summaries")
     adapters = _handed_over(store, "tuning", "adapters").where(F.col("adapter").isNotNull())
     runs = summaries.drop("metrics").join(adapters, "run_id")
-    cases = materialise(join_groups(answers, runs.drop("n_samples"), ["run_id"]))
+    # Another tuning may put other weights under the same adapter names.
+    scope = F.lit(f"tuning {_finished(store, 'tuning').number}")
+    cases = materialise(join_groups(answers, runs.drop("n_samples"), ["run_id"]).withColumn("scope", scope))
     tables = evaluate_tuned(runs, cases, summary_rows(summaries), store / "post", evaluator, settings)
     tables["runs_without_adapter"] = summaries.join(adapters, "run_id", "left_anti").select("run_id")
-    (store / "post").write_all(tables, "json")
+    with (store / "post").commit(_post_name(store)) as commit:
+        commit.write_all(tables, "json")
