@@ -38,6 +38,7 @@ SCHEMAS = {
         "text_id bigint, export_id bigint, model string, system_prompt string, question string, text string"
     ),
     "archive_files": "archive_id bigint, file_name string, content string",
+    "base_weights": "model string, token bigint, next_token bigint, weight double",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
