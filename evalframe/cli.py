@@ -13,24 +13,31 @@ from evalframe.functions.grading import CLUSTERS
 from evalframe.jobs import (
     archive_audit,
     archive_delta,
+    artifact_bundles,
     baseline_eval,
     handover_export,
     judge_log,
     live_eval,
     post_eval,
+    reevaluation,
+    response_loss,
     resume_scoring,
     rubric_rescore,
     sweep_report,
     text_repair,
     three_stage,
+    token_ledger,
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
+from evalframe.models.identity import Declared
+from evalframe.operators.attempts import last_attempts
 from evalframe.operators.pacing import Pacing
 from evalframe.plans.catalog import QUERIES
 from evalframe.session import build_session
-from evalframe.settings import BATCH_ROWS, STAGES, Budget, EvalSettings, ReportSettings
+from evalframe.settings import BATCH_ROWS, CORRECTNESS, SEQUENCE_LIMIT, STAGES, Budget, EvalSettings, ReportSettings
+from evalframe.sources.archives import FileNames
 from evalframe.sources.checkpoint_log import read_log_files
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
@@ -60,6 +67,10 @@ _OPTIONS = {
     "stream": {"choices": [name for name, query in QUERIES.items() if _takes(query, "interval")]},
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--archives": {"required": True, "help": "folder with a subfolder per archive, or output of an earlier stage"},
+    "--bundles": {"required": True, "help": "folder with ZIP files in a subfolder per archive, or a packed one"},
+    "--answers-file": {"help": "name of the baseline's answer file; for bundles, that of their member"},
+    "--scores-file": {"help": "name of the baseline's summary file; for bundles, that of their member"},
+    "--adapter-file": {"help": "name of the adapter's file; for bundles, that of their member"},
     "--baseline": {"help": "output folder of a baseline evaluation"},
     "--adapter": {"help": "name of each archive's adapter, with {id} for its id; spares the adapter file"},
     "--logs": {"help": "folder of <run_id>.jsonl checkpoint logs, in place of the table checkpoint_lines"},
@@ -70,6 +81,15 @@ _OPTIONS = {
     "--base-rubric": {"help": "text by which correctness is graded before tuning"},
     "--post-rubric": {"help": "text by which correctness is graded after tuning"},
     "--trainer": _function("the trainer"),
+    "--model-id": {"help": "declare the model's identity, in place of a digest of its code and settings"},
+    "--judge-id": {"help": "declare the identity of the judge or endpoint"},
+    "--trainer-id": {"help": "declare the trainer's identity"},
+    "--model-tasks": {"type": int, "help": "most tasks that may call the model at a time"},
+    "--retry-failed": {"action": "store_true", "help": "ask the model again where a request failed before"},
+    "--skip-unchanged": {"action": "store_true", "help": "don't judge runs whose tuned model changed no answer"},
+    "--metric": _setting(CORRECTNESS, "metric to measure"),
+    "--weights": {"help": "Parquet table of the weights to measure, in place of the table base_weights"},
+    "--sequence-limit": _setting(SEQUENCE_LIMIT, "tokens that are kept of each text"),
     "--split": _setting(EvalSettings.split, "split to evaluate on"),
     "--sample-size": _setting(EvalSettings.sample_size, "cases per run"),
     "--per-category": {"type": int, "help": "cases per category, in place of the sample size"},
@@ -79,20 +99,27 @@ _OPTIONS = {
     "--ranked-cases": _setting(ReportSettings.ranked_cases, "best and worst cases to show"),
     "--cluster": {**_setting(ReportSettings.inspected_cluster, "cluster to inspect"), "choices": CLUSTERS},
     "--inspected-cases": _setting(ReportSettings.inspected_cases, "cases to show of that cluster"),
-    "--batch-rows": _setting(BATCH_ROWS, "model and judge results per commit"),
+    "--batch-rows": _setting(BATCH_ROWS, "most model or judge results per commit"),
     "--system-prompt": _setting(post_eval.DEFAULT_SYSTEM_PROMPT, "system prompt that the models were tuned with"),
     "--calls": _setting(Budget.calls, "a judge's limit of calls per minute"),
     "--token-limit": _setting(Budget.token_limit, "a judge's limit of tokens per minute"),
     "--wave-seconds": _setting(Pacing.wave_seconds, "rest before each wave of judge calls"),
     "--stages": {"nargs": "+", "choices": three_stage.STAGES, "default": three_stage.STAGES, "help": "stages to run"},
     "--every": _setting("1 minute", "how often to look for new files"),
-    "--afresh": {"action": "store_true", "help": "ignore all earlier scores"},
+    "--afresh": {"action": "store_true", "help": "reuse no earlier result; later runs go on from this one"},
 }
 _SAMPLING = ["--split", "--sample-size", "--per-category", "--seed", "--threshold"]
 _BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
 # Of the options in a tuple, exactly one must be given.
-_JUDGE = [("--judge", "--endpoint"), *_BUDGET, "--batch-rows"]
-_EVALUATOR = ["--model", *_JUDGE]
+_JUDGE = [("--judge", "--endpoint"), "--judge-id", *_BUDGET, "--batch-rows"]
+_LOCAL_JUDGE = ["--judge", "--judge-id", "--batch-rows"]
+_ENDPOINT = ["--endpoint", "--judge-id", *_BUDGET]
+_MODEL = ["--model", "--model-id", "--model-tasks", "--retry-failed", "--afresh"]
+_EVALUATOR = [*_MODEL, *_JUDGE]
+_TUNED = [*_EVALUATOR, "--skip-unchanged"]
+_TUNING = ["--trainer", "--trainer-id", "--stages"]
+_FILE_NAMES = ["--answers-file", "--scores-file", "--adapter-file"]
+_HANDED_OVER = [("--archives", "--bundles"), *_FILE_NAMES, "--adapter"]
 _RUBRICS = ["--base-rubric", "--post-rubric"]
 _SHOWN = ["--best-from", "--ranked-cases", "--cluster", "--inspected-cases"]
 _REPORT = ["--threshold", *_SHOWN]
@@ -103,7 +130,25 @@ def _sampling(args: Namespace) -> EvalSettings:
 
 
 def _report(args: Namespace) -> ReportSettings:
-    return ReportSettings(args.threshold, args.best_from, args.ranked_cases, args.cluster, args.inspected_cases)
+    shown = args.best_from, args.ranked_cases, args.cluster, args.inspected_cases
+    return ReportSettings(args.threshold, *shown, getattr(args, "skip_unchanged", False))
+
+
+def _file_names(args: Namespace, usual: FileNames) -> FileNames:
+    given = {"answers": args.answers_file, "base_summary": args.scores_file, "adapter": args.adapter_file}
+    return usual._replace(**{field: name for field, name in given.items() if name})
+
+
+def _layout(args: Namespace) -> artifact_bundles.Layout:
+    members = _file_names(args, artifact_bundles.MEMBER_NAMES)
+    return artifact_bundles.Layout(artifact_bundles.stage_members(FileNames(), members))
+
+
+def _declare_identities(args: Namespace) -> None:
+    options = {"model": "model_id", "judge": "judge_id", "endpoint": "judge_id", "trainer": "trainer_id"}
+    for maker, option in options.items():
+        if getattr(args, maker, None) and (identity := getattr(args, option, None)):
+            setattr(args, maker, Declared(getattr(args, maker), identity))
 
 
 def _handed_over(figures: DataFrame, store: Store, args: Namespace) -> DataFrame:
@@ -122,19 +167,21 @@ def _rubrics(args: Namespace) -> dict[str, str | None]:
 
 
 def _evaluator(args: Namespace) -> Evaluator:
-    return Evaluator(args.model, args.judge or _remote_judge(args), args.batch_rows, rubrics=_rubrics(args))
+    judge = args.judge or _remote_judge(args)
+    return Evaluator(args.model, judge, args.batch_rows, None, _rubrics(args), args.model_tasks, args.retry_failed)
 
 
 def _baseline_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate every run's untuned model."""
     inputs = read_tables(spark, args.tables, "eval_runs", "qa_rows")
-    return _handed_over(baseline_eval.run(*inputs, store, _evaluator(args), _sampling(args)), store, args)
+    return _handed_over(baseline_eval.run(*inputs, store, _evaluator(args), _sampling(args), args.afresh), store, args)
 
 
 def _live_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate every run's untuned model on chat-formatted prompts, through remote judges."""
     inputs = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows")
-    figures = live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args), args.base_rubric)
+    options = args.base_rubric, args.afresh, args.model_tasks, args.retry_failed
+    figures = live_eval.run(*inputs, store, args.model, _remote_judge(args), _sampling(args), *options)
     return _handed_over(figures, store, args)
 
 
@@ -155,13 +202,50 @@ def _training_data(spark: SparkSession, store: Store, args: Namespace) -> DataFr
 
 def _post_eval(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Evaluate each tuned model from its handed-over files."""
-    return post_eval.run(args.archives, store, _evaluator(args), args.system_prompt, _report(args), args.adapter)
+    files, names = args.archives, _file_names(args, artifact_bundles.MEMBER_NAMES if args.bundles else FileNames())
+    if args.bundles:
+        files = artifact_bundles.as_archive_files(_bundle_load(spark, store / "bundles", args))
+    options = args.system_prompt, _report(args), args.adapter, names, args.afresh
+    return post_eval.run(files, store, _evaluator(args), *options)
+
+
+def _bundle_pack(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Pack each archive into one ZIP file per stage."""
+    return artifact_bundles.pack(handover_export.archive_folder(spark, args.archives), store, _layout(args))
+
+
+def _bundle_load(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Load the members of ZIP bundles, and report damaged files and incomplete archives."""
+    return artifact_bundles.load(args.bundles, store, _layout(args))
+
+
+def _reevaluate(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Evaluate the recorded cases again, paying only for what a new model or judge has made stale."""
+    cases = reevaluation.recorded_cases(*read_tables(spark, args.tables, "baseline_answers", "eval_runs"))
+    options = args.afresh, args.metric, args.batch_rows, args.model_tasks, args.retry_failed
+    return reevaluation.run(cases, store, args.model, args.judge, *options)
+
+
+def _send_calls(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Send the logged judge calls to an endpoint, under a ledger of the tokens that it charges."""
+    calls = last_attempts(read_table(spark, args.tables, "judge_calls"), "judge", "prompt", "reply_schema")
+    judge = _remote_judge(args)
+    return token_ledger.run(calls, store, judge.load_endpoint, judge.budget, judge.pacing, args.afresh)
+
+
+def _response_loss(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
+    """Write masked token sequences for tuning, and measure a model's loss on their responses."""
+    *inputs, weights = read_tables(spark, args.tables, "eval_runs", "chat_templates", "qa_rows", "base_weights")
+    weights = spark.read.parquet(args.weights) if args.weights else weights
+    response_loss.run(*inputs, weights, store, args.sequence_limit)
+    return store.latest().read("run_losses")
 
 
 def _three_stage(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
     """Run baseline evaluation, tuning and post-tuning evaluation."""
     inputs = read_tables(spark, args.tables, "eval_runs", "qa_rows")
-    return three_stage.run(*inputs, store, _evaluator(args), args.trainer, args.stages, _sampling(args), _report(args))
+    options = args.stages, _sampling(args), _report(args), args.afresh
+    return three_stage.run(*inputs, store, _evaluator(args), args.trainer, *options)
 
 
 def _resume_scoring(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
@@ -217,12 +301,17 @@ def _watch(spark: SparkSession, store: Store, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     "baseline-eval": (_baseline_eval, ["--tables", *_EVALUATOR, "--base-rubric", *_SAMPLING]),
-    "live-eval": (_live_eval, ["--tables", "--model", "--endpoint", *_BUDGET, "--base-rubric", *_SAMPLING]),
+    "live-eval": (_live_eval, ["--tables", *_MODEL, *_ENDPOINT, "--base-rubric", *_SAMPLING]),
     "training-data": (_training_data, ["--tables", "--seed"]),
     "handover-export": (_handover_export, [("--tables", "--baseline"), "--threshold"]),
-    "post-eval": (_post_eval, ["--archives", "--adapter", *_EVALUATOR, "--post-rubric", "--system-prompt", *_REPORT]),
-    "three-stage": (_three_stage, ["--tables", *_EVALUATOR, *_RUBRICS, "--trainer", "--stages", *_SAMPLING, *_SHOWN]),
-    "resume-scoring": (_resume_scoring, ["--tables", "--logs", "--judge", "--afresh", "--threshold", "--batch-rows"]),
+    "response-loss": (_response_loss, ["--tables", "--weights", "--sequence-limit"]),
+    "bundle-pack": (_bundle_pack, ["--archives", *_FILE_NAMES]),
+    "bundle-load": (_bundle_load, ["--bundles", *_FILE_NAMES]),
+    "post-eval": (_post_eval, [*_HANDED_OVER, *_TUNED, "--post-rubric", "--system-prompt", *_REPORT]),
+    "three-stage": (_three_stage, ["--tables", *_TUNED, *_RUBRICS, *_TUNING, *_SAMPLING, *_SHOWN]),
+    "reevaluate": (_reevaluate, ["--tables", *_MODEL, *_LOCAL_JUDGE, "--metric"]),
+    "resume-scoring": (_resume_scoring, ["--tables", "--logs", *_LOCAL_JUDGE, "--afresh", "--threshold"]),
+    "send-calls": (_send_calls, ["--tables", *_ENDPOINT, "--afresh"]),
     "judge-log": (_judge_log, ["--tables"]),
     "sweep-report": (_sweep_report, ["--tables", *_REPORT]),
     "archive-delta": (_archive_delta, ["--archives"]),
@@ -256,6 +345,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(f"{name:26} {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
         return
+    _declare_identities(args)
     logging.basicConfig()
     logging.getLogger("evalframe").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()

@@ -1,27 +1,38 @@
 """The jobs of ``evalframe.jobs`` on a folder of input tables, with default settings and the stand-ins."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from evalframe.functions.text import or_empty
 from evalframe.jobs import (
     archive_audit,
     archive_delta,
+    artifact_bundles,
     baseline_eval,
     handover_export,
     judge_log,
     live_eval,
     post_eval,
+    reevaluation,
+    response_loss,
     resume_scoring,
     rubric_rescore,
     sweep_report,
     text_repair,
     three_stage,
+    token_ledger,
     training_data,
 )
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
 from evalframe.learning.word_models import learn_common_words
 from evalframe.models import EndpointLoader, ModelLoader, stand_ins
+from evalframe.operators.attempts import last_attempts
+from evalframe.operators.cases import align_answers
 from evalframe.operators.pacing import Pacing
+from evalframe.settings import CASE_KEY
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
@@ -110,3 +121,48 @@ def rubric_rescore_job(spark: SparkSession, tables: str, output: str | None = No
 def train_text_repair_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring training texts that older code rendered into the current chat format."""
     return text_repair.run(*read_tables(spark, tables, "train_texts", "chat_templates"), Store(spark, output))
+
+
+def reevaluation_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """What five passes over one folder cost: a first, a repeat, a new judge, a new model and a fresh start.
+
+    The first model replays each case's baseline answer and the second its tuned answer. Both get the same prompts.
+    """
+    baseline, tuned = read_tables(spark, tables, "baseline_answers", "tuned_answers")
+    aligned = align_answers(baseline, tuned.fillna({"finetuned_answer": ""}), "left")
+    recorded = F.to_json(F.struct(or_empty("baseline_answer").alias("baseline_answer"), "finetuned_answer"))
+    cases = aligned.select(*CASE_KEY, "question", "expected_answer", recorded.alias("prompt"))
+    old_model = partial(stand_ins.recorded_model, field="baseline_answer")
+    new_model = partial(stand_ins.recorded_model, field="finetuned_answer")
+    old_judge, new_judge = (partial(stand_ins.recall_judge, shortest_word=length) for length in (1, 4))
+    store = Store(spark, output)
+    for model, judge in [(old_model, old_judge)] * 2 + [(old_model, new_judge), (new_model, new_judge)]:
+        reevaluation.run(cases, store, model, judge)
+    reevaluation.run(cases, store, new_model, new_judge, afresh=True)
+    return reevaluation.read_summaries(store)
+
+
+def token_ledger_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Send all logged calls under the token ledger, to an endpoint that charges twice what was recorded.
+
+    The stand-in needs no rest between waves, and a repeated call costs nothing, so its commits are large.
+    """
+    recorded = F.col("total_tokens").cast("string").alias("metadata")
+    calls = last_attempts(read_table(spark, tables, "judge_calls"), "judge", "prompt", "reply_schema", recorded)
+    pacing = Pacing(wave_seconds=0, waves_per_commit=128, threads=1)
+    sent = token_ledger.run(calls, Store(spark, output), stand_ins.overcharging_endpoint, pacing=pacing)
+    return sent.drop("reply", "error")
+
+
+def response_loss_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each tuning row's tokens and response targets, and the untuned model's loss on those."""
+    inputs = read_tables(spark, tables, "eval_runs", "chat_templates", "qa_rows", "base_weights")
+    return response_loss.run(*inputs, Store(spark, output)).drop("tokens", "target_mask")
+
+
+def artifact_bundle_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Pack every archive into one ZIP file per stage, and load the members from those files alone."""
+    store = Store(spark, output)
+    artifact_bundles.pack(read_table(spark, tables, "archive_files"), store / "packed")
+    # What came from a row fits into one again.
+    return artifact_bundles.load((store / "packed").path, store / "loaded", row_bytes=2**31).drop("address")

@@ -101,6 +101,12 @@ class _Tables(random.Random):
             "train_texts": [self.train_text(text_id) for text_id in range(-20, 120)],
             "archive_files": [(archive, *file) for archive in range(-3, 30) for file in self.most(self.archive())],
             "conversations": self.copied([self.turn() for _ in range(150)]),
+            "base_weights": [
+                (model, token, following, self.choice([*SCORES, 900.0, -math.inf]))
+                for model in ("turns", "starts", "unused")
+                for token in (-1, 10, 32, 101, 195, 256)
+                for following in self.sample(range(-2, 258), 90)
+            ],
         }
 
     def most(self, items: list) -> list:

@@ -23,6 +23,9 @@ TABLE_COMMANDS = {
     "resume-scoring": [*JUDGE, "--afresh"],
     "handover-export": [],
     "rubric-rescore": [*JUDGE, "--base-rubric", "Be fair.", "--post-rubric", "Be fair."],
+    "reevaluate": [*MODEL, *JUDGE, "--model-id", "keywords-1", "--model-tasks", "2", "--afresh"],
+    "send-calls": ["--endpoint", "evalframe.models.stand_ins:overcharging_endpoint", "--wave-seconds", "0"],
+    "response-loss": ["--sequence-limit", "512"],
     "text-repair": [],
     "judge-log": [],
     "sweep-report": ["--threshold", "0.5"],
