@@ -7,6 +7,7 @@ the same records.
 """
 
 import hashlib
+import io
 import ipaddress
 import re
 import uuid
@@ -18,7 +19,8 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.llm.warc import Record, find_originals, mark_revisits, parse_files, read_exactly, split_http, write_warc
+from evalframe.llm.gzip_members import GAP
+from evalframe.llm.warc import Record, find_originals, mark_revisits, parse_files, read_up_to, split_http, write_warc
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Commit, Store
 
@@ -30,6 +32,8 @@ HEADER_LINES = {
     1: re.compile(_COMMON_FIELDS + _LENGTH_FIELD),
     2: re.compile(_COMMON_FIELDS + _ADDED_FIELDS + _LENGTH_FIELD),
 }
+# What is left of a header line that has one bad field.
+_HEADER_REMAINS = re.compile(rb"[a-z]+:\S+ .* \d+\s*\Z|.* [\d.]+ \d{14} ")
 _VERSION_LINE = re.compile(rb"(?P<version>[12]) \d+ ?(?P<origin>[^\r\n]*)")
 _FILE_DESCRIPTION = b"filedesc:"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -68,44 +72,99 @@ def read_arc(files: DataFrame) -> DataFrame:
 
     A null or empty file has no records, a null path counts as an empty name, and other columns are ignored. A
     repeated file gives its records again, ids included. Damage gives a row with a ``problem``, after which reading
-    goes on at the next header line, if there is one.
+    goes on at the next header line. A declared length is believed only if such a line or the file's end follows it.
+    So a wrong length, a bad header line or a damaged gzip member costs only its own record.
     """
     return parse_files(files, _parse_arc)
 
 
+class _Reader:
+    """A stream that takes back what was read in vain."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self.offset = stream, 0
+        self._again, self._again_from = io.BytesIO(), 0
+
+    def line(self) -> bytes:
+        line = self._again.readline()
+        return self._counted(line if line.endswith(b"\n") else line + self._stream.readline())
+
+    def read(self, length: int) -> bytes:
+        content = self._again.read(length)
+        return self._counted(content + read_up_to(self._stream, length - len(content)))
+
+    def take_back(self, content: bytes) -> None:
+        """The content must be what was read last."""
+        position = self._again.tell()
+        if self.offset == self._again_from + position and len(content) <= position:
+            self._again.seek(position - len(content))
+        else:
+            self._again, self._again_from = io.BytesIO(content + self._again.read()), self.offset - len(content)
+        self.offset -= len(content)
+
+    def _counted(self, content: bytes) -> bytes:
+        self.offset += len(content)
+        return content
+
+
 def _parse_arc(stream: BinaryIO, path: str | None) -> Iterator[Record]:
-    name = (path or "").rpartition("/")[2]
-    version, warcinfo_id, lost = None, None, False
-    while line := stream.readline():
+    name, reader = (path or "").rpartition("/")[2], _Reader(stream)
+    versions, warcinfo_id, lost = [], None, False
+    while line := reader.line():
         if line.isspace():
             continue
-        offset, describes_file = stream.tell() - len(line), line.startswith(_FILE_DESCRIPTION)
+        offset, describes_file = reader.offset - len(line), line.startswith(_FILE_DESCRIPTION)
         # A description comes before its version is known, and the first version's pattern fits either.
-        pattern = HEADER_LINES.get(1 if describes_file else version)
-        header = pattern and pattern.fullmatch(line)
+        matches = (HEADER_LINES[version].fullmatch(line) for version in ([1] if describes_file else versions))
+        header = next(filter(None, matches), None)
         date = header and _iso_date(header["date"].decode())
         if not date:
             if not lost:
-                problem = f"no header line of version {version}" if version else "no description of a known version"
-                yield Record(path=path, offset=offset, problem=problem)
-            lost = True
+                yield Record(path=path, offset=offset, problem=_problem(line, versions))
+            # The description itself may have been in the gap.
+            versions, lost = versions or ([2, 1] if line.endswith(GAP) else []), True
             continue
-        lost, content = False, read_exactly(stream, int(header["length"]))
+        content = reader.read(int(header["length"]))
         record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset} {line!r}').urn}>"
         if describes_file:
-            warcinfo_id, (version, fields) = record_id, _describe(content, name)
+            versions, description = _describe(content, name)
+        if lost := len(content) < int(header["length"]) or not _ends_record(content, reader, describes_file):
+            reader.take_back(content)
+            yield Record(path=path, offset=offset, problem="the record doesn't end at its declared length")
+        elif describes_file:
+            warcinfo_id = record_id
+            yield Record(record_id=record_id, date=date, path=path, offset=offset, **description)
         else:
             fields = {**_capture(header, content), "warcinfo_id": warcinfo_id}
-        yield Record(record_id=record_id, date=date, path=path, offset=offset, **fields)
+            yield Record(record_id=record_id, date=date, path=path, offset=offset, **fields)
+
+
+def _ends_record(content: bytes, reader: _Reader, describes_file: bool) -> bool:
+    """Whether a line break and the next record follow, or the end. A description may count that break as its own."""
+    lines = [reader.line()]
+    while lines[-1].isspace():
+        lines.append(reader.line())
+    reader.take_back(b"".join(lines))
+    *breaks, following = lines
+    is_cut = following.endswith(GAP) or not following.endswith(b"\n")
+    begins_record = is_cut or HEADER_LINES[1].fullmatch(following) or _HEADER_REMAINS.match(following)
+    return GAP.strip() not in content and bool(not following or (breaks or describes_file) and begins_record)
+
+
+def _problem(line: bytes, versions: list[int]) -> str:
+    if line.endswith(GAP):
+        return "damaged gzip member"
+    return f"no header line of version {versions[0]}" if versions else "no description of a known version"
 
 
-def _describe(content: bytes, name: str) -> tuple[int | None, dict]:
+def _describe(content: bytes, name: str) -> tuple[list[int], dict]:
     stated = _VERSION_LINE.match(content)
     lines = [b"format: WARC File Format 1.1", b"converted-from: " + quote(name).encode()]
     if stated:
         lines += [b"arc-version: " + stated["version"], b"operator: " + stated["origin"]]
     fields = {"record_type": "warcinfo", "content_type": "application/warc-fields"}
-    return stated and int(stated["version"]), {**fields, "payload": b"".join(line + b"\r\n" for line in lines)}
+    versions = [int(stated["version"])] if stated else []
+    return versions, {**fields, "payload": b"".join(line + b"\r\n" for line in lines)}
 
 
 def _capture(header: re.Match, content: bytes) -> dict:

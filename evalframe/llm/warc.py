@@ -1,7 +1,6 @@
 """Web archive records as rows, and their way into and out of WARC 1.1 files (ISO 28500)."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -13,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evalframe.llm import segment_files
+from evalframe.llm import gzip_members, segment_files
 from evalframe.llm.planning import lookup_table
+from evalframe.operators.joins import join_groups
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Commit
 
 
@@ -64,7 +65,7 @@ _TYPES = dict.fromkeys(Record._fields, "string") | {"http_head": "binary", "payl
 _ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
 _HTTP_START = re.compile(rb"HTTP/\d")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_GZIP_MAGIC, _GZIP_WINDOW, _GZIP_LEVEL = b"\x1f\x8b", 31, 3
+_GZIP_LEVEL = 3
 _BUNDLE_BYTES, _RECORD_BYTES = 2**22, 512
 
 
@@ -76,14 +77,12 @@ def split_http(block: bytes) -> tuple[bytes | None, bytes]:
     return block[:end], block[end:]
 
 
-def read_exactly(stream: BinaryIO, length: int) -> bytes:
+def read_up_to(stream: BinaryIO, length: int) -> bytes:
     """Read piecewise, so that an absurd declared length reserves no memory."""
     pieces = []
-    while length:
-        pieces.append(stream.read(min(length, _BUNDLE_BYTES)))
-        if not pieces[-1]:
-            raise EOFError("the file ends inside a record")
-        length -= len(pieces[-1])
+    while piece := stream.read(min(length, _BUNDLE_BYTES)):
+        pieces.append(piece)
+        length -= len(piece)
     return b"".join(pieces)
 
 
@@ -119,7 +118,7 @@ def write_warc(records: DataFrame, commit: Commit) -> None:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, dict]]:
         rows = (Record(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for bundle in _bundles(rows):
-            members = [zlib.compress(_render(record), _GZIP_LEVEL, _GZIP_WINDOW) for record in bundle]
+            members = [zlib.compress(_render(record), _GZIP_LEVEL, gzip_members.WINDOW) for record in bundle]
             yield b"".join(members), {"n_records": len(bundle)}
 
     manifest = records.select(*Record._fields).mapInArrow(
@@ -154,6 +153,22 @@ def mark_revisits(records: DataFrame, originals: DataFrame) -> DataFrame:
     )
 
 
+def resolve_revisits(records: DataFrame, name: Column) -> DataFrame:
+    """List the responses and revisits by a ``name`` of their own, such as their URI, without their payloads.
+
+    Each has its ``record_type`` and the ``payload_bytes`` and ``payload_digest`` of its full payload. A revisit
+    ``refers_to`` the name of its original. If that isn't among the records, its name and size are null.
+    """
+    size = F.length("payload").cast("bigint").alias("payload_bytes")
+    captures = records.where(F.col("record_type").isin("response", "revisit"))
+    listed = materialise(captures.select(name, size, "payload_digest", "record_type", "refers_to", "record_id"))
+    responses, revisits = (listed.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = responses.select("record_id", F.col(listed.columns[0]).alias("refers_to"), "payload_bytes").distinct()
+    referring = revisits.drop("record_id", "payload_bytes").withColumnRenamed("refers_to", "record_id")
+    resolved = join_groups(referring, originals, ["record_id"], "left")
+    return responses.drop("refers_to").unionByName(resolved, allowMissingColumns=True).drop("record_id")
+
+
 def _render(record: Record) -> bytes:
     block = (record.http_head or b"") + (record.payload or b"")
     fields = {name: getattr(record, column) for column, name in HEADER_FIELDS.items()} | {
@@ -188,7 +203,10 @@ def _parse_warc(stream: BinaryIO, path: str) -> Iterator[Record]:
                 yield Record(path=path, offset=offset, problem="no WARC header with a length")
             lost = True
             continue
-        lost, block = False, read_exactly(stream, int(length))
+        lost, block = False, read_up_to(stream, int(length))
+        if len(block) < int(length):
+            yield Record(path=path, offset=offset, problem="the file ends inside a record")
+            return
         if _bare_hex(fields.get("warc-block-digest", "")) not in (None, hashlib.sha1(block).hexdigest()):
             yield Record(path=path, offset=offset, problem="the block doesn't match its digest")
             continue
@@ -212,11 +230,8 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
 def _parse(sources: DataFrame, contents: Callable, parse: Parser) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for source, content in contents(batches):
-            stream = io.BytesIO(content)
-            try:
-                yield from parse(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream, source["path"])
-            except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
-                yield Record(path=source["path"], problem=str(damage))
+            is_gzip = content.startswith(gzip_members.MAGIC)
+            yield from parse(gzip_members.open_members(content) if is_gzip else io.BytesIO(content), source["path"])
 
     def to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _TYPES.items()})

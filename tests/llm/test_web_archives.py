@@ -78,6 +78,43 @@ def test_damage_is_reported_and_costs_only_its_own_record(store):
     assert damaged == ["bad date", "cut", "cut gzip", "no description", "version 3"]
 
 
+def test_a_wrong_length_or_a_damaged_member_costs_one_record_of_a_hundred():
+    bodies = [b"%03d" % number + b"line of text\n" * 16 + b"the end" for number in range(100)]
+    sound = [description(1), *[record(f"http://a.example/{body[:3].decode()}", HEAD + body) for body in bodies]]
+    members, length = list(map(gzip.compress, sound)), len(HEAD + bodies[0])
+
+    def replaced(parts, place, part):
+        return b"".join([*parts[:place], part, *parts[place + 1 :]])
+
+    def flipped(member, position):
+        return member[:position] + bytes([member[position] ^ 0xFF]) + member[position + 1 :]
+
+    lengths = [b"%d" % wrong for wrong in (10**15, 3000, length + 1, length - 8, 0)] + [b"x"]
+    misdeclared = [sound[3].replace(b" %d\n" % length, b" %b\n" % wrong) for wrong in lengths]
+    damaged = [members[3][:50], *[flipped(members[3], position) for position in (0, 12, 60, -6)]]
+    crawl = [replaced(sound, 3, part) for part in misdeclared]
+    crawl += [replaced(members, 3, part) for part in (*damaged, *map(gzip.compress, misdeclared))]
+    named = [*[(f"third {n}", content) for n, content in enumerate(crawl)], ("first", flipped(b"".join(members), 40))]
+    read = records(arc.read_arc(files(*named)))
+    for path, _ in named:
+        rows = [row for row in read if row["path"] == path]
+        expected = bodies if path == "first" else bodies[:2] + bodies[3:]
+        assert [row["payload"] for row in rows if row["record_type"] == "response"] == expected, path
+        assert sum(row["problem"] is not None for row in rows) == 1, path
+
+
+def test_revisits_resolve_to_the_size_and_the_name_of_their_original(store):
+    bodies = {f"http://a.example/{n}": b"xyz"[n % 3 :][:1] * (999, 1000, 5000, 1000)[n % 4] for n in range(10, 30)}
+    crawl = description(1) + b"".join(record(uri, HEAD + body) for uri, body in bodies.items())
+    commit = arc.convert_to_warc(files(("a.arc", crawl)), store, precedence=F.col("target_uri"))
+    expected = []
+    for uri, body in bodies.items():
+        original = max(other for other in bodies if bodies[other] == body) if len(body) >= 1000 else uri
+        kind = ("response", None) if original == uri else ("revisit", original)
+        expected.append((uri, len(body), hashlib.sha1(body).hexdigest(), *kind))
+    assert tuples(warc.resolve_revisits(warc.read_written(commit), F.col("target_uri"))) == expected
+
+
 def test_repeated_payloads_become_revisits_and_everything_reads_back(spark, store, many_tasks):
     payloads = {"big": b"x" * 1000, "small": b"y" * 999, "tricky": TRICKY * 70_000, "empty": b""}
     captures = {
