@@ -7,7 +7,7 @@ every character or two of a random string.
 
 import base64
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 RANDOM = "random"
+KINDS = (*PATTERNS, RANDOM)
 
 # Digests and identifiers that may look random but are no secrets.
 KNOWN_FORMS = {
@@ -34,6 +35,9 @@ KNOWN_FORMS = {
     "integrity digest": r"sha(?:1|256|384|512)-.+",
     "UUID": r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ULID": r"0[0-9A-HJKMNP-TV-Z]{25}",
+}
+# Strings that cost many tokens only because they have many parts. Each long run of letters in them is tested alone.
+NAME_FORMS = {
     "number, date or timestamp": r"[0-9+/_TZ-]+",
     "word, snake_case name or path": r"[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+(?:[/_-]++|$))++",
     "camelCase name": r"[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)++[0-9]*",
@@ -60,17 +64,25 @@ class Span(NamedTuple):
 class Scanner:
     """The patterns, and the token-efficiency test under the vocabulary of a ``.tiktoken`` rank file.
 
-    A run of at least ``min_length`` characters of the Base64 alphabets is random if it has none of the
-    ``KNOWN_FORMS`` and fewer than ``max_ratio`` characters per token.
+    The ``KNOWN_FORMS`` are first cut out of each run of the Base64 alphabets. What is left is random if it has at
+    least ``min_length`` characters and fewer than ``max_ratio`` of them per token. Letters in the shape of a word
+    must be half as long again, since a rare word of middling length may cost as many tokens as a random string.
+    Only the given ``kinds`` are looked for.
     """
 
-    def __init__(self, vocabulary_path: str, min_length: int = 16, max_ratio: float = 2.0) -> None:
+    def __init__(
+        self, vocabulary_path: str, min_length: int = 16, max_ratio: float = 2.0, kinds: Collection[str] = KINDS
+    ) -> None:
+        if not set(kinds) <= set(KINDS):
+            raise ValueError(f"the kinds of secrets are {KINDS}")
         with open(vocabulary_path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._max_ratio = max_ratio
+        self._min_length, self._max_ratio, self._kinds = min_length, max_ratio, set(kinds)
         self._patterns = [(kind, re.compile(form, re.ASCII), least) for kind, (form, least) in PATTERNS.items()]
-        self._known = re.compile("|".join(KNOWN_FORMS.values()))
+        self._known = re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(KNOWN_FORMS.values())})(?![A-Za-z0-9])")
+        self._name = re.compile("|".join(NAME_FORMS.values()))
+        self._letters = re.compile(f"[A-Za-z]{{{min_length * 3 // 2},}}[0-9]*")
         run = f"{_KEY_ALPHABET}{{{min_length},}}"
         self._candidates = re.compile(f"(?<!{_KEY_ALPHABET}|{_ACCENTED}){run}+(?!{_ACCENTED})(?:==?(?![\\w\"']))?")
         self._anything = "|".join([run, *(form for form, _ in PATTERNS.values())])
@@ -84,6 +96,7 @@ class Scanner:
         found = [
             Span(kind, *match.span(pattern.groups))
             for kind, pattern, least in self._patterns
+            if kind in self._kinds
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= least
         ]
@@ -91,14 +104,24 @@ class Scanner:
         for span in found:
             covered[span.start : span.end] = True
         found += [
-            Span(RANDOM, *match.span())
-            for match in self._candidates.finditer(text)
-            if not self._known.fullmatch(match[0].rstrip("="))
-            and not covered[match.start() : match.end()].all()
-            and self.characters_per_token(match[0]) < self._max_ratio
+            Span(RANDOM, start, end)
+            for start, end in (self._suspects(text) if RANDOM in self._kinds else ())
+            if end - start >= self._min_length
+            and not covered[start:end].all()
+            and self.characters_per_token(text[start:end]) < self._max_ratio
         ]
         return sorted(found, key=lambda span: span.start)
 
+    def _suspects(self, text: str) -> Iterator[tuple[int, int]]:
+        for run in self._candidates.finditer(text):
+            known = [end for form in self._known.finditer(text, *run.span()) for end in form.span()]
+            ends = [run.start(), *known, run.end()]
+            for start, end in zip(ends[::2], ends[1::2]):
+                if self._name.fullmatch(text[start:end].rstrip("=")):
+                    yield from (letters.span() for letters in self._letters.finditer(text, start, end))
+                else:
+                    yield start, end
+
     def scan(self, texts: pa.Array, report: Callable[[str, list[Span]], object], clean: object) -> list:
         """What ``report`` makes of each text that has secrets, and ``clean`` for the others."""
         results = [clean] * len(texts)
@@ -113,8 +136,9 @@ class Scanner:
 def find_secrets(docs: DataFrame, scanner: Scanner, text: str = "text", output: str = "secrets") -> DataFrame:
     """Add each text's secrets, as an array of ``kind``, ``start`` and ``end`` (see ``Scanner.spans``).
 
-    A null or empty text has none. Each row is scanned whole and by itself, whatever its length and however often
-    it repeats, and nothing is shuffled. All columns are kept, except one that is already named like the output.
+    A null or empty text has none, and an empty table stays empty. Each row is scanned whole and by itself, whatever
+    its length and however often it repeats, and nothing is shuffled. All columns are kept, except one that is already
+    named like the output.
     """
     shared = per_worker(docs.sparkSession, lambda: scanner)
 

@@ -1,16 +1,18 @@
 """Patterns, the token-efficiency test and redaction. Every credential is made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import string
+import uuid
 
 import pyarrow as pa
 import pytest
 
-from evalframe.llm.queries import BYTE_RANKS
+from evalframe.llm.queries import BYTE_RANKS, BYTE_TOKENIZER
 from evalframe.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from evalframe.llm.tokenizer import tokenizer_file
-from tests.llm.corpus import cluttered, documents, odd_rows
+from tests.llm.corpus import cluttered, documents, library_ids, odd_rows, prose
 from tests.support import tuples
 
 RANDOM_KEY = "zK8vQ2xWp7Lm4Rt9YbN3cJ6h"
@@ -66,6 +68,48 @@ def test_nearly_all_random_keys_are_found(scanner, letters):
     assert len({key for _, key in found(scanner, " and ".join(keys))} & set(keys)) >= 490
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("prefix", ["", "sk_live_", "/v1/keys/"])
+def test_random_letters_of_one_case_are_no_word(scanner, letters, prefix):
+    generator = random.Random(0)
+    keys = ["".join(generator.choices(letters, k=32)) for _ in range(500)]
+    assert len({key for _, key in found(scanner, " ".join(prefix + key for key in keys))} & set(keys)) >= 475
+
+
+def test_identifiers_are_known_inside_paths_and_behind_prefixes(scanner):
+    generator = random.Random(0)
+    ids = [uuid.UUID(int=generator.getrandbits(128)) for _ in range(200)]
+    assert found(scanner, " ".join(f"req_{id_} https://a.example/u/{id_}/view /{id_}/{id_}" for id_ in ids)) == []
+
+
+def test_the_caller_chooses_the_kinds():
+    commit = hashlib.sha1(b"").hexdigest()
+    text = f"https://a.example/commit/{commit} token={commit} {RANDOM_KEY}"
+    scanner = Scanner(tokenizer_file(BYTE_RANKS), kinds=["assign", "random"])
+    assert found(scanner, text) == [("assign", commit), ("random", RANDOM_KEY)]
+    assert found(Scanner(tokenizer_file(BYTE_RANKS), kinds=["hex"]), text) == [("hex", commit)] * 2
+
+
+def test_random_spans_equal_those_of_a_naive_scanner_that_knows_how_the_text_was_made(scanner):
+    generator = random.Random(1)
+
+    def key(letters):
+        return "".join(generator.choices(letters, k=generator.randint(10, 32)))
+
+    def made_up():
+        """Some harmless text, and a string that the token test alone must decide."""
+        harmless = ["", "", f"req_{uuid.UUID(int=generator.getrandbits(128))} ", "/usr/lib/x86_64-linux-gnu/jdk17 "]
+        tested = [key(string.ascii_lowercase), key(string.ascii_uppercase), "x9Y" + key(string.hexdigits)]
+        return " " + generator.choice(harmless), generator.choice([*tested, "".join(prose(generator, 7))])
+
+    parts = [part for _ in range(1000) for part in made_up()]
+    ends = list(itertools.accumulate(map(len, parts)))
+    tested = zip(parts[1::2], ends[1::2], library_ids(BYTE_TOKENIZER, parts[1::2]))
+    costly = [(part, end) for part, end, ids in tested if len(part) < 2 * len(ids)]
+    expected = [(end - len(part), end) for part, end in costly if len(part) >= (24 if part.isalpha() else 16)]
+    assert [span[1:] for span in scanner.spans("".join(parts)) if span.kind == "random"] == expected != []
+
+
 def test_long_runs_take_linear_time(scanner):
     runs = ["q" * 10**6 + "1q", "a-" * 500_000 + "+", "token" + " " * 10**6, "Zx" * 500_000 + "\xe9"]
     assert all(kind == "random" for kind, _ in found(scanner, " ".join(runs)))
