@@ -13,6 +13,8 @@ LOOK_ALIKES = {
 }
 # Digits and signs that are written for letters. "!" and "|" count as "i" too, but only inside a word.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s"}
+# Thai, Lao, Burmese, Khmer, kana and Han: the scripts that put no spaces between words.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 
 _PLAIN = {other: letter for letter, others in LOOK_ALIKES.items() for other in others} | SUBSTITUTES
 _INNER_SIGN = re.compile(r"[!|](?<=\w.)(?=\w)")
@@ -44,7 +46,9 @@ def _plain(character: str) -> str:
 
 def _plain_but_for_accents(character: str) -> str:
     base, *accents = unicodedata.normalize("NFD", lower := character.lower())
-    return lower if accents and len(lower) == 1 and base.isascii() and base.isalpha() else _plain(character)
+    if accents and len(lower) == 1 and base.isascii() and base.isalpha():
+        return lower
+    return re.sub(UNSPACED, r" \g<0> ", _plain(character))
 
 
 _FOLDED, _BARE = _Table(_plain_but_for_accents), _Table(_plain)
@@ -54,7 +58,8 @@ def fold(text: str) -> str:
     """The words of a text between single spaces, with one at either end too.
 
     Case, invisible characters and width are dropped, and look-alikes and substitutes become the letters that they
-    stand for. Latin letters keep their accents, which tell words apart. The result is for matching, not for reading.
+    stand for. Latin letters keep their accents, which tell words apart. In a script without spaces each character
+    counts as a word, so a term matches wherever it stands. The result is for matching, not for reading.
     """
     composed = unicodedata.normalize("NFC", text)
     return " ".join(["", *_INNER_SIGN.sub("i", composed).translate(_FOLDED).split(), ""])

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.llm.chunks import valid_text
-from evalframe.llm.folding import fold
+from evalframe.llm.folding import UNSPACED, fold
 from evalframe.llm.planning import bounded_sample, per_worker
 from evalframe.llm.ragged import Ragged
 from evalframe.llm.toxicity import HARMLESS_PHRASES, Lexicon, Matcher, length_factor
 from evalframe.sources.scratch import materialise
 
 _STEM_LENGTHS = range(4, 11)
-_LONGEST_TERM = 64
 # A term must be so many times as common in toxic documents, with at least this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 3, 5
 _SMOOTHING = 5
@@ -29,14 +28,12 @@ _PENALTY, _STEPS, _STEP_SIZE = 0.1, 300, 0.3
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 25_000,
-    max_terms: int = 1000,
-    exceptions: Sequence[str] = HARMLESS_PHRASES,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 25_000, exceptions: Sequence[str] = HARMLESS_PHRASES
 ) -> Lexicon:
     """Fit on a sample of at most ``max_examples`` of the ``labels``, which have ``doc_id`` and ``toxic`` (0 or 1).
 
+    Every term that passes the test of evidence enters the fit, so the sample alone bounds the lexicon.
+
     Null labels, labels without a document and all other columns are ignored. A null text is empty, and copies of a
     text with one label count once. Unless both classes have words, the lexicon is empty and rejects nothing.
     """
@@ -49,7 +46,7 @@ def learn_lexicon(
 
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = materialise(labelled.select(fold_texts(valid_text("text")).alias("folded"), "toxic").distinct())
-    strengths = _candidate_terms(examples, max_terms)
+    strengths = _candidate_terms(examples)
     if not strengths:
         return Lexicon({}, exceptions=exceptions)
     matched = _term_rates(examples, Lexicon(strengths, exceptions=exceptions)).toArrow()
@@ -57,9 +54,11 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(strengths, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The most telling terms, each with a strength that grows with its lift and with the evidence for it."""
-    worded = examples.select("toxic", F.array_remove(F.array_distinct(F.split("folded", " ")), "").alias("words"))
+def _candidate_terms(examples: DataFrame) -> dict[str, float]:
+    """The telling terms, each with a strength that grows with its lift and with the evidence for it."""
+    # Where each character counts as a word, pairs of them stand in for the real words.
+    pairs = F.regexp_extract_all("folded", F.lit(f" (?=({UNSPACED} {UNSPACED}))"))
+    worded = examples.select("toxic", F.array_remove(F.array_union(F.split("folded", " "), pairs), "").alias("words"))
     sizes = dict(worded.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
     if not (sizes.get(True) and sizes.get(False)):
         return {}
@@ -73,7 +72,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     onward = F.when(F.col("in_toxic") > 0, F.ascii(F.substr(word, cut + 1, F.lit(1))))
     terms = (
         words.withColumn("cut", F.explode(F.lit([0, *_STEM_LENGTHS])))
-        .where(F.when(cut > 0, cut <= F.length(word)).otherwise(F.length(word) <= _LONGEST_TERM))
+        .where(cut <= F.length(word))
         .groupBy(cut, F.when(cut > 0, F.concat(F.left(word, cut), F.lit("*"))).otherwise(word).alias("term"))
         .agg(
             F.sum("in_toxic").alias("in_toxic"),
@@ -93,7 +92,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     evidence = surprise("in_toxic", toxic) + surprise("in_clean", clean)
     strength = F.log((toxic + _SMOOTHING) / (clean + _SMOOTHING)) / 2 * (evidence / (2 * _MIN_EVIDENCE)) ** 0.25
     telling = terms.where((toxic >= _MIN_LIFT * clean) & (evidence >= _MIN_EVIDENCE))
-    return dict(telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", strength).collect())
+    return dict(sorted(telling.select("term", strength).collect()))
 
 
 def _term_rates(examples: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -91,7 +91,7 @@ def _pattern(entry: str) -> str:
 def toxicity_score(spark: SparkSession, lexicon: Lexicon, text: str = "text") -> Column:
     """A score from 0 to 1 that depends on the text alone, all of it, so equal texts tie. Nothing is shuffled.
 
-    A null or empty text scores like any other without terms: by the lexicon's bias.
+    A null or empty text scores like any other without terms: by the lexicon's bias. An empty table stays empty.
     """
     matcher = per_worker(spark, lambda: Matcher(lexicon))
 

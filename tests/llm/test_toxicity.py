@@ -49,6 +49,43 @@ def test_an_exception_excuses_only_the_terms_inside_it():
         Matcher(Lexicon({"*": 1.0}))
 
 
+def test_the_automaton_finds_what_a_naive_matcher_does_also_in_a_script_without_spaces():
+    # Two Han characters that make an insult, and a third that makes it harmless.
+    insult, harmless = "\u7b28\u86cb", "\u7b28\u86cb\u7cd5"
+    lexicon = Lexicon({**LEXICON.weights, insult: 4.0, "up up": 1.0}, exceptions=["trash can*", "loser x", harmless])
+    pieces = ["idiot ", "1d10t ", "trash ", "can", "loser", "s ", "x ", "shut ", "up ", " ", insult, *harmless]
+
+    def places(entry, words):
+        *first, last = fold(entry).split()
+        for start in range(len(words) - len(first)):
+            *found, ending = words[start : start + len(first) + 1]
+            if found == first and (ending.startswith(last) if entry.endswith("*") else ending == last):
+                yield set(range(start, start + len(first) + 1))
+
+    generator = random.Random(0)
+    for _ in range(300):
+        text = "".join(generator.choices(pieces, k=40))
+        words = fold(text).split()
+        excused = set().union(*[place for phrase in lexicon.exceptions for place in places(phrase, words)])
+        expected = [term for term in lexicon.weights for place in places(term, words) if not place <= excused]
+        assert sorted(terms_in(text, lexicon)) == sorted(expected), text
+    assert terms_in(f"\u4f60\u662f{insult}\u5417 {harmless}", lexicon) == [insult]
+
+
+def test_a_lexicon_is_learned_in_a_script_without_spaces():
+    generator, characters = random.Random(0), [chr(0x4E00 + number) for number in range(40)]
+    insult = characters[0] + characters[1]
+
+    def text(toxic):
+        sentence = "".join(generator.choices(characters, k=80)).replace(insult, characters[2])
+        return sentence + (characters[3] + insult) * toxic
+
+    rows = [(doc_id, text(doc_id % 4 == 0), int(doc_id % 4 == 0)) for doc_id in range(300)]
+    labels = frame(LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows[:200]])
+    score = Matcher(learn_lexicon(documents(rows), labels)).score
+    assert all((score(text) >= THRESHOLD) == toxic for _, text, toxic in rows[200:])
+
+
 def test_weights_are_normalised_by_length():
     score = Matcher(LEXICON).score
     assert score("idiot trash" + " fine" * 198) == pytest.approx(1 / (1 + math.exp(4 - 3.5)))
