@@ -20,7 +20,7 @@ from evalframe.llm.ragged import Ragged
 # block's rows and by how much the true ones may exceed them.
 Estimator = Callable[[np.ndarray, pa.Table, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-_TILE = ["group", "slice", "block"]
+TILE = ["group", "slice", "block"]
 _LLOYD_STEPS = 5
 # So many times ``k`` rows are scored first, to learn what score the others would have to reach.
 _FIRST_LOOK = 4
@@ -101,12 +101,21 @@ def search_tiles(queries: DataFrame, data: DataFrame, n_dims: int, k: int, estim
         if len(asked) and len(block):
             for query_id, point, (estimates, errors) in zip(query_ids, points, estimator(points, block, vectors)):
                 rows = _shortlist(point, vectors, estimates, errors, np.flatnonzero(ids != query_id), k)
-                scores = _exact_scores(point, vectors[rows])
-                best = np.lexsort((~ids[rows], scores))[::-1][:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+                found.append(rerank(query_id, point, ids[rows], vectors[rows], k))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     partial = meet_in_tiles(queries, data).applyInArrow(solve, f"query_id bigint, vec_id bigint, score {score_type}")
+    return merge_tiles(partial, k)
+
+
+def rerank(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The columns ``query_id``, ``vec_id`` and ``score`` of the ``k`` best among some vectors."""
+    scores = _exact_scores(query, vectors)
+    best = np.lexsort((~ids, scores))[::-1][:k]
+    return np.full(len(best), query_id), ids[best], scores[best]
+
+
+def merge_tiles(partial: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return partial.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -114,7 +123,7 @@ def search_tiles(queries: DataFrame, data: DataFrame, n_dims: int, k: int, estim
 def meet_in_tiles(queries: DataFrame, data: DataFrame) -> PandasCogroupedOps:
     """Within each ``group``, pair each of the ``n_slices`` of its queries with each of the ``n_blocks`` of its data."""
     asking, offered = _deal(queries, "slice", "block"), _deal(data, "block", "slice")
-    return asking.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
+    return asking.groupBy(*TILE).cogroup(offered.groupBy(*TILE))
 
 
 def _deal(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -88,6 +88,17 @@ def test_one_bit_codes_find_nine_in_ten_and_score_them_exactly(store, n_dims, sp
     assert_same_rows(listed, sum(among_found, []))
 
 
+def test_twice_as_many_clustered_vectors_move_about_twice_as_many_codes_and_no_vectors(store):
+    moved = []
+    for n_rows in (2000, 4000, 8000):
+        rows = list(enumerate(clustered(n_rows, 32, 0.01).tolist()))
+        routes = bit_codes.build_index(table(rows), store).plan_routes(table(rows[::20]), 20, 50, 250)
+        assert "embedding" not in routes.codes.columns
+        copies = [side.groupBy().sum(parts).first()[0] for side, parts in zip(routes, ("n_blocks", "n_slices"))]
+        moved.append(sum(copies))
+    assert moved[1] < 2.3 * moved[0] and moved[2] < 2.3 * moved[1]
+
+
 def test_estimates_are_unbiased_and_their_errors_as_stated():
     matrix = clustered(4000, 64, 1)
     rotation = np.linalg.qr(np.random.default_rng(1).standard_normal((128, 64))).Q.T
