@@ -15,26 +15,43 @@ from evalframe.sources.scratch import materialise
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon rejects, which is learned from the labelled ones of the input tables."""
+    """Drop the documents that a lexicon rejects, which is learned from the labelled ones of the input tables.
+
+    Each whole text is scored by itself, so equal texts and repeated rows fare alike, and null or empty texts stay.
+    No other column is looked at or changed, and an empty table stays empty.
+    """
     return toxicity.drop_toxic(docs, corpus_lexicon(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id, however long it is.
+
+    Of repeated rows one stays. Rows without an id, and texts that are null or have no words, all stay. Other columns
+    are kept as they are, whatever their names, and an empty table stays empty.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and random strings. Their documents stay, with ``n_chars`` counted anew."""
+    """Mask credentials and random strings. Their documents stay, with ``n_chars`` counted anew.
+
+    A bare digest, such as a commit hash, is no secret unless it is assigned like one. Each whole text is scanned by
+    itself. Null and empty texts, repeated rows, all other columns and an empty table stay as they are.
+    """
     [before], length = unused_names(docs, "length"), F.length("text").cast("bigint")
-    scanner = secret_scan.Scanner(tokenizer_file(BYTE_RANKS))
+    scanner = secret_scan.Scanner(tokenizer_file(BYTE_RANKS), kinds=("assign", "access", secret_scan.RANDOM))
     redacted = secret_scan.redact_secrets(docs.withColumn(before, length), scanner)
     n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its ids and its place in a sequence of 4096 tokens."""
+    """Tokenise the documents, and give each piece its ids and its place in a sequence of 4096 tokens.
+
+    Every row is a document, also a repeated one or one without an id. A null or empty text is the end token alone,
+    and a very long one gives many pieces. Equal lengths are placed by id, other columns are ignored, and an empty
+    table gives no pieces.
+    """
     return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 
