@@ -123,7 +123,7 @@ def encode(docs: DataFrame, model: ByteBpe, text: str = "text", output: str = "i
 
     No special token is added, but one that is written out in a text gets its id. A null or empty text gives no
     ids. Each row is encoded by itself, whatever its length and however often it repeats, and nothing is
-    shuffled. All columns are kept, except one that is already named like the output.
+    shuffled. All columns are kept, except one that is already named like the output. An empty table stays empty.
     """
     encoder = per_worker(docs.sparkSession, model.encoder)
 

@@ -40,7 +40,9 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is a document, also one with a null or repeated id, and
     other columns are ignored. An empty table gives no pieces. Equal lengths are placed in the order of their ids,
-    so the result doesn't depend on how the input is ordered or partitioned.
+    so the result doesn't depend on how the input is ordered or partitioned. The one exception is a pool that wholly
+    identical rows, id included, swell to six times ``pool_bytes``. It is packed in several goes in the order of
+    arrival, which keeps every piece and costs about one partly filled sequence per go.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -138,6 +138,7 @@ def test_each_stage_of_the_pipeline_takes_effect_and_leaves_the_rest_alone(spark
     generator = random.Random(0)
     clean = {doc_id: " ".join(prose(generator, 80)) for doc_id in range(100, 200)}
     toxic = {doc_id: " ".join(prose(generator, 80)) + " Blix, you b1ix!" for doc_id in range(200, 220)}
+    clean[102] += f" https://a.example/u/550e8400-e29b-41d4-a716-446655440000/view at {hashlib.sha1().hexdigest()}"
     copies = {300: clean[100], 301: clean[101].upper() + " more"}
     texts = {**dict(enumerate(ODD_TEXTS)), **clean, **toxic, **copies, 400: "log in with password=hunter2 now"}
     rows = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in texts.items()]
