@@ -1,5 +1,7 @@
 """Queries on tiny made-up tables, against results that were worked out by hand."""
 
+import datetime
+import hashlib
 import json
 import math
 
@@ -230,3 +232,199 @@ def test_train_text_repair_job(query):
         (20, "no_question", None),
         (21, "no_template", None),
     ]
+
+
+def test_best_checkpoint(query):
+    losses = [(1, 5, 0.5), (1, 10, 0.1), (1, 15, 0.5), (1, 20, math.nan), (1, 25, -math.inf), (1, 10, 0.9)]
+    losses += [(1, 30, None), *[(2, step, math.inf) for step in (5, 10, 15, 20)], (3, 5, 2.0), (4, 5, None)]
+    logged = [(log_id, run_id, step, 1.0, loss) for log_id, (run_id, step, loss) in enumerate(losses)]
+    assert query("best_checkpoint", trainer_log=logged * 2) == [
+        (1, 5, 5, 0.5, [5, 20, 25]),
+        (2, 4, None, None, [10, 15, 20]),
+        (3, 1, 5, 2.0, [5]),
+    ]
+
+
+def train_rows(count):
+    """So many usable training rows, one without an answer and one of another split."""
+    rows = [{"split": "train", "answer": ""}] * count + [{"split": "train"}, {"split": "validation", "answer": "a"}]
+    return [{"row_id": row_id, "dataset_id": 1, "question": "q", **row} for row_id, row in enumerate(rows)]
+
+
+def test_training_manifest(query):
+    first, second, third = sorted(range(3), key=lambda row_id: hashlib.md5(b"42:%d" % row_id).hexdigest())
+    sweep = runs({"epochs": 2, "batch_size": 2, "grad_accumulation": 2}, {"epochs": 2}, {"batch_size": 0})
+    found = query("training_manifest", eval_runs=sweep, qa_rows=train_rows(3))
+    assert found[:6] == sorted(
+        [
+            (1, 0, first, 0, 0, 1, True, False),
+            (1, 0, second, 1, 0, 1, True, False),
+            (1, 0, third, 2, 1, 1, True, False),
+            (1, 1, first, 3, 1, 1, True, False),
+            (1, 1, second, 4, 2, 2, False, False),
+            (1, 1, third, 5, 2, 2, False, False),
+        ]
+    )
+    flagged = [row for row in found[6:] if any(row[-2:])]
+    assert len(found) == 12 and flagged == [(2, 0, first, 0, 0, 1, True, False), (2, 1, second, 4, 4, 5, False, True)]
+
+
+def test_training_steps(query):
+    sweep = runs({"batch_size": 4, "grad_accumulation": 4}, {"epochs": 100}, {"dataset_id": 2}, {"epochs": 0})
+    assert query("training_steps", eval_runs=sweep, qa_rows=train_rows(241)) == [
+        (1, 241, 16, 16, 1, 3, False),
+        (2, 241, 1, 24_100, 723, 4820, False),
+        (3, 0, 1, 0, 0, 0, True),
+        (4, 241, None, None, None, None, None),
+    ]
+
+
+def test_context_coverage(query):
+    enough = [{"context": "", "retrieval_context": [None]}] * 4 + [{"context": "c", "retrieval_context": []}]
+    splits = {"a": enough, "b": [{"passage": " "}] * 3 + [{"passage": ""}], "c": [{}, {"context": "too late"}]}
+    rows = [{"dataset_id": 1, "split": split, **row} for split in splits for row in splits[split]]
+    assert query("context_coverage", qa_rows=[{"row_id": row_id, **row} for row_id, row in enumerate(rows)]) == [
+        (1, "a", "retrieval_context", 5, 4, True, [*ANSWER_METRICS, *CONTEXT_METRICS]),
+        (1, "b", "passage", 4, 3, False, [*ANSWER_METRICS]),
+        (1, "c", None, 2, 0, False, [*ANSWER_METRICS]),
+    ]
+
+
+def test_detect_template(query):
+    texts = [(1, "<start_of_turn>user"), (1, "<start_of_turn>user <|turn>users"), (2, None), (2, "<|turn>User")]
+    rows = [(text_id, export_id, "m", "S", "q", text) for text_id, (export_id, text) in enumerate(texts)]
+    assert query("detect_template", train_texts=rows) == [
+        (0, 1, "start_of_turn", "<start_of_turn>user\n", "<start_of_turn>model\n", "start_of_turn", True),
+        (1, 1, "turn", "<|turn>user\n", "<|turn>model\n", "start_of_turn", False),
+        (2, 2, "unknown", None, None, "unknown", True),
+        (3, 2, "unknown", None, None, "unknown", True),
+    ]
+
+
+def test_format_mismatches(query):
+    prompt = "<u>S\n\n\N{WRENCH}<e><m>"
+    texts = [prompt, prompt + "answer", prompt[:-1], prompt.lower(), prompt.replace("<e>", " "), "", None]
+    rows = [("m", "\t\N{WRENCH} ", text) for text in texts] + [("m", None, None), ("other", None, None)]
+    rows = [(text_id, 9, model, " S ", *rest) for text_id, (model, *rest) in enumerate(rows)]
+    assert query("format_mismatches", train_texts=rows, chat_templates=[("m", "<u>", "<m>", "<e>")]) == [
+        *[(text_id, 9, "differs", length) for text_id, length in ((2, 12), (3, 3), (4, 7), (5, 0))],
+        (6, 9, "no_text", None),
+        (7, 9, "no_question", None),
+        (8, 9, "no_template", None),
+    ]
+
+
+def test_render_conversations(query):
+    # The chats are made up for the test.
+    turns = [(0, "assistant", "Hi"), (3, "user", " b "), (3, "user", "a"), (9, "system", "S "), (5, "model", "")]
+    turns += [(None, "user", "x"), (4, "user", None), (4, "User", "x")]
+    rows = [(1, *turn) for turn in turns * 2] + [(2, 0, "assistant", "alone")]
+    messages = ["model\nHi", "user\nS\n\nb", "user\na", "model\n"]
+    assert query("render_conversations", conversations=rows) == [
+        (1, 4, "".join(f"<|turn>{message}<turn|>\n" for message in messages))
+    ]
+
+
+def test_pending_cases_and_merged_scores(query):
+    # The damaged lines are made up for the test.
+    lines = ['{"idx": 0, "scores": {"a": true, "Z": 0.5, "t": "1"}}', '{"idx": 0, "scores": {"a": 0}}', '{"idx": 1}']
+    lines += ['{"idx": 2.0}', '{"idx": 3}{"idx": 3}', '{"idx": 9}']
+    tables = {
+        "checkpoint_lines": [(line_id, 1, line) for line_id, line in enumerate(lines)],
+        "baseline_answers": [*[(1, idx, 10 + idx, f"q{idx}") for idx in range(4)], (2, 0, 10)],
+        "metric_scores": log(*[(1, "base", idx, 0.25) for idx in (1, 2, 3)], (1, "base", 3, None), (2, "post", 0, 1.0)),
+    }
+    assert query("pending_cases", **tables) == [(1, 2, 12, "q2"), (1, 3, 13, "q3"), (2, 0, 10, None)]
+    assert query("merge_scored", **tables) == [
+        (1, 0, "checkpoint", [{"metric": "Z", "score": 0.5}, {"metric": "a", "score": 1.0}]),
+        (1, 1, "checkpoint", []),
+        (1, 2, "fresh", [{"metric": CORRECTNESS, "score": 0.25}]),
+        (1, 3, "fresh", []),
+        (1, 9, "checkpoint", []),
+    ]
+
+
+def test_score_lists(query):
+    scores = log(*[(1, "base", idx, idx / 4) for idx in (2, 1, 0)], (1, "base", 1, math.nan), (1, "post", 0, 1.0))
+    assert query("score_lists", metric_scores=scores + [(9, 2, "base", 0, CORRECTNESS, None)]) == [
+        (1, "base", CORRECTNESS, 2, [{"idx": 0, "score": 0.0}, {"idx": 2, "score": 0.5}], 1),
+        (1, "post", CORRECTNESS, 1, [{"idx": 0, "score": 1.0}], None),
+    ]
+
+
+def attempts(*changes):
+    """Each attempt twice. Its prompt of seven code points is estimated at 1,025 tokens."""
+    usual = {"attempt": 0, "run_id": 1, "stage": "base", "judge": "j", "ts": at(0), "prompt": "\N{WRENCH}" * 7}
+    return [{**usual, "call_id": call_id, **change} for call_id, change in enumerate(changes)] * 2
+
+
+def test_charged_tokens(query):
+    calls = attempts({"reply": "r", "total_tokens": 30}, {"reply": ""}, {"total_tokens": 99}, {"judge": "J"})
+    assert query("charged_tokens", judge_calls=calls) == [
+        (1, "base", "J", 1, 0, 0, 0, 1025, 1025),
+        (1, "base", "j", 3, 2, 1, 1055, 3075, 4130),
+    ]
+
+
+def test_judge_error_report(query):
+    errors = ["HTTP 14290", "RATE_LIMIT", "", "x" * 100 + "a", "x" * 100 + "b"]
+    retried = [{"call_id": 9, "attempt": attempt, "error": error} for attempt, error in enumerate(errors)]
+    calls = attempts(*retried, {"ts": at(86_399.9)}, {"ts": at(86_400)}, *[{"judge": "k", "error": e} for e in "aB"])
+    assert query("judge_error_report", judge_calls=calls) == [
+        ("j", datetime.date(2025, 1, 6), 6, 2, 2, 3, 50, "x" * 100),
+        ("j", datetime.date(2025, 1, 7), 1, 1, 0, 0, 0, None),
+        ("k", datetime.date(2025, 1, 6), 2, 2, 0, 2, 10, "B"),
+    ]
+
+
+def test_token_estimate_fit(query):
+    # The line 1023 + x / 2 misses the three points by -1, 2 and -1; the fixed rule by -2, 2 and 0.
+    points = [{"prompt": "x" * length, "total_tokens": used} for length, used in ((0, 1022), (4, 1027), (8, 1026))]
+    found = query("token_estimate_fit", judge_calls=attempts(*points, {}, {"judge": "k", "total_tokens": 1020}))
+    expected = [("j", 3, 0.5, 1023.0, math.sqrt(2), math.sqrt(8 / 3), 1), ("k", 1, None, None, None, 5.0, 0)]
+    assert_same_rows(found, expected)
+
+
+def before_and_after(*pairs):
+    return log(*[(1, stage, idx, s) for idx, pair in enumerate(pairs) for stage, s in zip(("base", "post"), pair)])
+
+
+def test_category_delta(query):
+    found = query(
+        "category_delta",
+        qa_rows=[(0, 1, "s", "oil"), (1, 1, "s", "oil"), (2, 1, "s", "Oil"), (3, 1, "s", None)],
+        baseline_answers=[(1, idx, idx) for idx in range(5)],
+        metric_scores=before_and_after((0.1, 0.3), (0.2, 0.0), (0.7, None), (0.5, 1.0), (math.nan, 0.5), (1.0, 1.0)),
+    )
+    expected = [
+        (1, "Oil", 1, 0, 0.7, None, 1.0, None, None),
+        (1, "oil", 2, 2, 0.15, 0.15, 0.0, 0.0, 0.0),
+        (1, "unknown", 1, 2, 0.5, 0.75, 0.0, 0.5, 0.25),
+    ]
+    assert_same_rows(found, expected)
+    assert found[1][-1] == 0
+
+
+def test_paired_delta(query):
+    # The changes are 0.5, 0.5, -0.25 and 0: their mean is 3/16, and their squared deviations add up to 27/64.
+    scores = before_and_after((0.25, 0.75), (0.0, 0.5), (0.75, 0.5), (0.7, 0.7), (None, 1.0))
+    found = query("paired_delta", metric_scores=[*scores, (20, 2, "base", 0, "m", 0.5), (21, 2, "post", 0, "m", 1.0)])
+    assert_same_rows(found, [(1, CORRECTNESS, 4, 2, 1, 1, 1, 1, 3 / 16, 3 / 16), (2, "m", 1, 1, 0, 0, 1, 0, 0.5, None)])
+
+
+def test_threshold_sweep(query):
+    scores = before_and_after((0.5, 0.6), (0.6999, 0.7), (None, 0.8), (None, 7.0))
+    found = query("threshold_sweep", metric_scores=[*scores, (20, 2, "post", 0, "m", 0.5), (21, 3, "base", 0, "m", 1)])
+    rates = [(50, 1, 1), (60, 0.5, 1), (70, 0, 0.75), (80, 0, 0.5), (90, 0, 0.25)]
+    assert found[:5] == [(1, CORRECTNESS, percent, base, post, post - base) for percent, base, post in rates]
+    assert found[5:] == [(2, "m", percent, 0, percent == 50, percent == 50) for percent, _, _ in rates]
+
+
+def test_answer_drift(query):
+    answers = [(1, "ab", "ab"), (1, "\xe9", "e\u0301"), (1, "abc", None), (1, "ab", "Ab"), (2, None, ""), (3, "x", "y")]
+    baseline = [(run_id, idx, idx, "q", "a", before) for idx, (run_id, before, _) in enumerate(answers)]
+    tuned = [(run_id, idx, after, at(0)) for idx, (run_id, _, after) in enumerate(answers[:-1])] + [(2, 9, "z", at(0))]
+    assert query("answer_drift", baseline_answers=baseline, tuned_answers=tuned * 2) == [
+        (1, 4, 1, 1, 1, 2.0, 1.5, False),
+        (2, 1, 1, 0, 1, 0.0, 0.0, True),
+    ]
