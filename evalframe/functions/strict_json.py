@@ -65,6 +65,7 @@ class Record(Shape):
 
     def __init__(self, **members: Shape) -> None:
         self._members = members
+        self._absent = {name: shape.from_cursor(Cursor("null")) for name, shape in members.items()}
         self.data_type = StructType([StructField(name, shape.data_type) for name, shape in members.items()])
 
     def from_variant(self, value: Column) -> Column:
@@ -72,7 +73,7 @@ class Record(Shape):
         return F.struct(*[shape.from_variant(found[name]).alias(name) for name, shape in self._members.items()])
 
     def from_cursor(self, cursor: Cursor) -> dict:
-        found = {}
+        found = dict(self._absent)
         for name in cursor.names():
             if name in self._members:
                 found[name] = self._members[name].from_cursor(cursor)

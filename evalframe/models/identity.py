@@ -4,15 +4,16 @@ A maker is known by its code and by all that the code can reach: bound arguments
 and the globals and helpers of its own project. Code of other installed packages counts by name alone. The identity
 is the same in every process of one Python version.
 
-No digest can see a change outside the process, such as new weights under an old path. Nor can it tell a harmless
-edit from one that matters. For either, declare the identity: wrap the maker in ``Declared``, or give an object the
-attribute ``declared_identity``.
+No digest can see a change outside the program, such as an environment variable or new weights under an old path. Nor
+can it tell a harmless edit from one that matters. For either, declare the identity: wrap the maker in ``Declared``, or
+give an object the attribute ``declared_identity``.
 """
 
 import copyreg
 import functools
 import hashlib
 import inspect
+import os
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Set
@@ -22,8 +23,8 @@ from types import CodeType, FunctionType
 from pyspark import Accumulator, Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
-# These reach the running application, and hold no settings of a maker.
-_HANDLES = SparkSession | SparkContext | Accumulator
+# These reach the running application, and differ from one start to the next.
+_HANDLES = SparkSession | SparkContext | Accumulator | type(os.environ)
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,9 @@ class _Digester:
             return b"bytes:" + value
         if value is None or type(value) in (bool, int, float, complex, str):
             return repr(value).encode()
-        if not inspect.isclass(value) and inspect.getattr_static(value, "declared_identity", None) is not None:
+        if isinstance(value, _HANDLES):
+            parts = []
+        elif _is_declared(value):
             parts = [self.digest(value.declared_identity)]
         elif isinstance(value, Mapping | Set):
             parts = sorted(map(self.digest, value.items() if isinstance(value, Mapping) else value))
@@ -73,8 +76,6 @@ class _Digester:
     def _parts(self, value: object) -> Iterable:
         if isinstance(value, DataFrame):
             raise TypeError("a maker that holds a DataFrame can't be told from another; wrap it in Declared")
-        if isinstance(value, _HANDLES):
-            return ()
         if isinstance(value, Broadcast | Column):
             return [value.value if isinstance(value, Broadcast) else str(value)]
         if type(value) in (list, tuple):
@@ -88,7 +89,7 @@ class _Digester:
         if inspect.iscode(value):
             return value.co_code, value.co_names, value.co_consts
         if inspect.ismethod(value):
-            return value.__func__.__qualname__, value.__self__
+            return value.__qualname__ if _is_declared(value.__self__) else value.__func__, value.__self__
         if isinstance(value, property):
             return [value.fget]
         if inspect.getattr_static(value, "__wrapped__", None) is not None:
@@ -121,6 +122,10 @@ class _Digester:
         return _package(module) == self._home_package or not ("site-packages" in path or "dist-packages" in path)
 
 
+def _is_declared(value: object) -> bool:
+    return not inspect.isclass(value) and inspect.getattr_static(value, "declared_identity", None) is not None
+
+
 def _package(module: str | None) -> str:
     return (module or "").partition(".")[0]
 
