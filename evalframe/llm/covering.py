@@ -1,9 +1,9 @@
 """Link all 64-bit fingerprints within a Hamming radius, by covering locality-sensitive hashing (Pagh, 2016).
 
-Each bit position is given a vector of ``radius + 1`` bits. Each nonzero such vector ``v`` then names a table, whose mask
-has the positions that have an odd inner product with ``v``. The positions in which two near fingerprints differ span
-fewer dimensions than there are, so some ``v`` is orthogonal to all of them, and in that table the two collide. No link
-is missed. Since each mask keeps about half of the bits, unrelated fingerprints hardly ever meet, even among billions.
+Each bit position is given a vector of ``radius + 1`` bits. Each nonzero such vector ``v`` names a table, whose mask has
+the positions that have an odd inner product with ``v``. The positions in which two near fingerprints differ span fewer
+dimensions than there are, so some ``v`` is orthogonal to all of them, and in that table the two collide. No link is
+missed. Since each mask keeps about half of the bits, unrelated fingerprints hardly ever meet, even among billions.
 """
 
 import functools
@@ -64,20 +64,24 @@ def connecting_edges(fingerprints: DataFrame, radius: int, bucket_limit: int = B
     def masks_over(varying: pa.Array) -> pa.Array:
         return pa.array([covering_masks(radius, bits) for bits in varying.to_pylist()], pa.list_(pa.int64()))
 
-    masks = covering_masks(radius)
-    postings = _post(fingerprints.withColumn("bucket", F.lit(0)), F.lit(masks).cast("array<bigint>"))
-    n_members, edges = fingerprints.count(), []
+    def cells_for(n_members: int) -> int:
+        return n_members * len(masks) // _CELL_POSTINGS + 1
+
+    masks, edges = covering_masks(radius), []
+    n_cells = cells_for(fingerprints.count())
+    # Stored fingerprints take so few bytes that a scan would leave all their postings to a few tasks.
+    members = fingerprints.repartition(n_cells, "fingerprint").withColumn("bucket", F.lit(0))
+    postings = _post(members, F.lit(masks).cast("array<bigint>"))
     while True:
         crowded = lookup_table(postings.groupBy("bucket").count().where(F.col("count") > bucket_limit))
-        settled = join_groups(postings, crowded, ["bucket"], "left_anti")
-        edges.append(_link_within_buckets(settled, n_members * len(masks) // _CELL_POSTINGS + 1, radius))
-        n_members = crowded.agg(F.sum("count")).first()[0]
-        if not n_members:
+        edges.append(_link_within_buckets(join_groups(postings, crowded, ["bucket"], "left_anti"), n_cells, radius))
+        if not (n_crowded := crowded.agg(F.sum("count")).first()[0]):
             return materialise(functools.reduce(DataFrame.union, edges).distinct())
-        members = materialise(join_groups(postings, crowded, ["bucket"], "left_semi"))
+        members, n_cells = materialise(join_groups(postings, crowded, ["bucket"], "left_semi")), cells_for(n_crowded)
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         covers = members.groupBy("bucket").agg(varying).select("bucket", masks_over("varying").alias("masks"))
-        postings = _post(join_groups(members, lookup_table(covers), ["bucket"]), F.col("masks"))
+        covered = join_groups(members.repartition(n_cells, "bucket", "fingerprint"), lookup_table(covers), ["bucket"])
+        postings = _post(covered, F.col("masks"))
 
 
 def _post(members: DataFrame, masks: Column) -> DataFrame:
