@@ -67,10 +67,9 @@ def mine(anchors: DataFrame, data: DataFrame, mining: Mining = Mining()) -> Data
     anchors = materialise(_usable(anchors).groupBy("vec_id").agg(greatest).select("vec_id", "anchor.*"))
     data = materialise(_usable(data))
 
-    # Labels are dealt to groups, so that small ones share a tile and a large one is cut into several.
-    by_label = F.pmod(F.xxhash64("label"), F.lit(data.count() // mining.tile_rows + 1))
     unbounded = anchors.withColumns({name: F.array(F.lit(end)) for name, end in zip(("lows", "highs"), _ANY_SCORE)})
-    nearest = _best_in_windows(unbounded, data, by_label, True, mining.n_positives, mining)
+    n_anchors, n_rows = anchors.count(), data.count()
+    nearest = _best_in_windows(*_tiled_by_label(unbounded, data, n_rows, mining), True, mining.n_positives)
     listed = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
     positives = materialise(nearest.groupBy("anchor_id").agg(listed))
 
@@ -82,7 +81,10 @@ def mine(anchors: DataFrame, data: DataFrame, mining: Mining = Mining()) -> Data
         F.transform("positives.score", lambda score: F.ceil(share(score, mining.least_percent))).alias("lows"),
         F.transform("positives.score", lambda score: F.floor(share(score, mining.most_percent))).alias("highs"),
     )
-    negatives = _best_in_windows(anchors.join(windows, "vec_id"), data, F.lit(0), False, mining.n_negatives, mining)
+    n_slices, n_blocks = n_anchors // mining.tile_anchors + 1, n_rows // mining.tile_rows + 1
+    tiling = {"group": F.lit(0), "n_slices": F.lit(n_slices), "n_blocks": F.lit(n_blocks)}
+    bounded = anchors.join(windows, "vec_id").withColumns(tiling)
+    negatives = _best_in_windows(bounded, data.withColumns(tiling), False, mining.n_negatives)
     positive = F.col("positives")[F.col("window")]
     return negatives.join(positives, "anchor_id").select(
         "anchor_id",
@@ -102,9 +104,20 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(complete).select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), "embedding")
 
 
-def _best_in_windows(
-    anchors: DataFrame, data: DataFrame, group: Column, same_label: bool, k: int, mining: Mining
-) -> DataFrame:
+def _tiled_by_label(anchors: DataFrame, data: DataFrame, n_rows: int, mining: Mining) -> list[DataFrame]:
+    """Deal labels to groups, so that small ones share a tile and a large one is cut into several."""
+
+    def parts(side: DataFrame, size: int, name: str) -> DataFrame:
+        return side.groupBy("group").agg(F.ceil(F.count("*") / size).alias(name))
+
+    group = F.pmod(F.xxhash64("label"), F.lit(n_rows // mining.tile_rows + 1))
+    anchors, data = (side.withColumn("group", group) for side in (anchors, data))
+    slices, blocks = parts(anchors, mining.tile_anchors, "n_slices"), parts(data, mining.tile_rows, "n_blocks")
+    tiling = lookup_table(slices.join(blocks, "group"))
+    return [join_groups(side, tiling, ["group"]) for side in (anchors, data)]
+
+
+def _best_in_windows(anchors: DataFrame, data: DataFrame, same_label: bool, k: int) -> DataFrame:
     """The ``k`` best rows of an anchor's group for each ``window``, a place in its ``lows`` and ``highs``."""
 
     def solve(asked: pa.Table, block: pa.Table) -> pa.Table:
@@ -113,14 +126,8 @@ def _best_in_windows(
             found += _select(asked, block.sort_by("vec_id"), same_label, k)
         return pa.table([np.concatenate(column) for column in zip(*found)], ["anchor_id", "window", "vec_id", "score"])
 
-    def parts(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy("group").agg(F.ceil(F.count("*") / size).alias(name))
-
     ends = {name: F.col(name).cast("array<bigint>") for name in ("lows", "highs")}
-    anchors, data = anchors.withColumns({"group": group, **ends}), data.withColumn("group", group)
-    slices, blocks = parts(anchors, mining.tile_anchors, "n_slices"), parts(data, mining.tile_rows, "n_blocks")
-    tiling = lookup_table(slices.join(blocks, "group"))
-    tiles = vectors.meet_in_tiles(*[join_groups(side, tiling, ["group"]) for side in (anchors, data)])
+    tiles = vectors.meet_in_tiles(anchors.withColumns(ends), data)
     partial = tiles.applyInArrow(solve, "anchor_id bigint, window bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id"))
     return partial.withColumn("rank", rank).where(F.col("rank") <= k)
