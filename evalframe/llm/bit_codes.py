@@ -88,7 +88,7 @@ class BitIndex:
             summary[:, centre] = figures
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = 1.9, tile_queries: int = 2**15, tile_rows: int = 2**13
+        self, queries: DataFrame, k: int, confidence: float = 1.9, tile_queries: int = 2**14, tile_rows: int = 2**15
     ) -> DataFrame:
         """The ``k`` nearest rows of another ``vec_id`` that are found for each query, or all if there are fewer.
 

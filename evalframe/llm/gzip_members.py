@@ -1,8 +1,9 @@
 """Read a series of gzip members in which some may be damaged. Web archives have one member per record."""
 
 import io
+import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 MAGIC = b"\x1f\x8b\x08"
@@ -11,7 +12,7 @@ WINDOW = 31
 GAP = b"\0damaged gzip member\0\n"
 
 # At most a thousand times as many bytes come out of one step.
-_STEP = 2**13
+_STEP, _HELD_STEPS = 2**13, 8
 
 
 def open_members(content: bytes) -> BinaryIO:
@@ -23,15 +24,23 @@ def open_members(content: bytes) -> BinaryIO:
 
 
 class _Member:
+    """It has an ``end`` if it is sound. A small one is decompressed once; a large one again, so that it isn't held."""
+
     def __init__(self, content: bytes, start: int) -> None:
         self._content, self._start = content, start
         self.end: int | None = None
+        steps = self._inflate()
         try:
-            self.is_cut = sum(map(len, self.pieces())) > 0 and self.end is None
+            self._held = list(itertools.islice(steps, _HELD_STEPS))
+            self._is_large = sum(1 for _ in steps) > 0
+            self.is_cut = self.end is None
         except zlib.error:
             self.is_cut = False
 
-    def pieces(self) -> Iterator[bytes]:
+    def pieces(self) -> Iterable[bytes]:
+        return self._inflate() if self._is_large else self._held
+
+    def _inflate(self) -> Iterator[bytes]:
         inflater = zlib.decompressobj(WINDOW)
         for position in range(self._start, len(self._content), _STEP):
             step = self._content[position : position + _STEP]

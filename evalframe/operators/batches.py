@@ -47,7 +47,7 @@ def bounded_batches(stored: DataFrame, key: Sequence[str], batch_rows: int) -> I
         yield from [(stored, n_rows)] if n_rows else []
         return
     path, reader = temporary_path(stored.sparkSession), stored.sparkSession.read.schema(stored.schema)
-    in_order = stored.repartitionByRange(*key).dropDuplicates(list(key)).sortWithinPartitions(*key)
+    in_order = stored.dropDuplicates(list(key)).orderBy(*key)
     in_order.write.option("maxRecordsPerFile", batch_rows).parquet(path)
     files = reader.parquet(path).groupBy("_metadata.file_name").agg(F.min(F.struct(*key)), F.count("*")).collect()
     members, size = [], 0

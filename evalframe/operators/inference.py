@@ -70,12 +70,13 @@ def generate(
 def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
     """Begin a model's part of the log with one answer and show it, so that a broken model fails early.
 
-    A model that fails on five different cases, or on all that there are, is taken for broken, and nothing is stored.
+    A model that fails on five different questions, or on all there are, is taken for broken, and nothing is stored.
     """
     maker, errors = fingerprint(load_model), []
     if any(first[0] == maker for first, _ in _indexed(log).ranges().values()):
         return
-    for case in _identify(prompts, load_model).take(TRIAL_CASES):
+    untried = _identify(prompts, load_model)
+    while len(errors) < TRIAL_CASES and (case := untried.first()):
         request = prompts.sparkSession.range(1, numPartitions=1).select(
             *[F.lit(case[name]).cast("string").alias(name) for name in [*_KEY, *_REQUEST]]
         )
@@ -87,6 +88,7 @@ def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
             logger.info("Trial case: question %r, answer %r, expected %r", *shown)
             return
         errors.append(error)
+        untried = untried.where(~F.col("question").eqNullSafe(case.question))
     if errors:
         raise RuntimeError(f"the model failed on every trial case: {errors}")
 

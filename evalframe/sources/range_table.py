@@ -69,12 +69,9 @@ class RangeTable:
         # Once this object has committed, it is the folder's one writer and needn't read the directory again.
         self._own_state: _State | None = None
 
-    def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Apply a batch, unless it is the latest one again; returns the current rows of all units that it touches.
-
-        Without a precedence, the batch must hold each key once at most.
-        """
-        state = self._own_state or self._load_state()
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Apply a batch, unless it is the latest one again. Without a precedence, no key may occur twice in it."""
+        state = self._state()
         if state.commit is None or state.commit.name != batch:
             # A write that fails leaves a folder behind that only a listing can tell of.
             after, self._own_state = self._own_state and state.commit, None
@@ -85,6 +82,10 @@ class RangeTable:
                 state = _State(commit, state.directory | changed, changed.keys())
                 self._save(state)
             self._own_state = state
+
+    def touched(self) -> DataFrame:
+        """The current rows of all units in which the latest batch had rows. Only their buckets are opened."""
+        state = self._state()
         units = state.commit.read("rows", self._stored_schema).select(self._unit.alias("_unit")).distinct()
         buckets = [state.directory[start] for start in state.changed]
         touched = join_groups(self._rows_in(buckets).withColumn("_unit", self._unit), units, ["_unit"], "left_semi")
@@ -92,7 +93,7 @@ class RangeTable:
 
     def read(self) -> DataFrame:
         """All current rows."""
-        buckets = (self._own_state or self._load_state()).directory.values()
+        buckets = self._state().directory.values()
         return self._current(self._rows_in(buckets), buckets)
 
     def _add(self, commit: Commit, directory: _Directory, rows: DataFrame) -> _Directory:
@@ -151,7 +152,9 @@ class RangeTable:
             saved["whole"] = list(state.directory.items())
         write_text(self._store.spark, f"{state.commit.path}/{_DIRECTORY}", json.dumps(saved))
 
-    def _load_state(self) -> _State:
+    def _state(self) -> _State:
+        if self._own_state:
+            return self._own_state
         commits, newest_first = self._store.commits(), []
         for commit in reversed(commits):
             newest_first.append(json.loads(read_text(self._store.spark, f"{commit.path}/{_DIRECTORY}")))

@@ -61,9 +61,9 @@ def _per_run(
     published = figures_table(PUBLISHED, combine(block_figures), result_key)
 
     def apply_batch(batch: DataFrame, name: str) -> None:
-        touched_blocks = current.upsert(batch, name)
-        touched_runs = blocks.upsert(summarise_blocks(touched_blocks), name)
-        published.upsert(combine(touched_runs), name)
+        current.upsert(batch, name)
+        blocks.upsert(summarise_blocks(current.touched()), name)
+        published.upsert(combine(blocks.touched()), name)
 
     return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()))
 

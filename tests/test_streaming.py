@@ -155,8 +155,8 @@ def test_buckets_are_merged_and_split_without_losing_a_row(store, monkeypatch, s
         batch = {(unit, generator.randrange(30)): number for unit in units}
         current |= batch
         table().upsert(frame(schema, [(*key, value) for key, value in batch.items()]), f"batch-{number}")
-        replayed = table().upsert(frame(schema, [(99, 0, 0)]), f"batch-{number}")
-        assert tuples(replayed) == sorted((*key, value) for key, value in current.items() if key[0] in units)
+        table().upsert(frame(schema, [(99, 0, 0)]), f"batch-{number}")
+        assert tuples(table().touched()) == sorted((*key, value) for key, value in current.items() if key[0] in units)
     assert tuples(table().read()) == sorted((*key, value) for key, value in current.items())
     stored = [pq.ParquetFile(path.removeprefix("file://")).read()["unit"] for path in table().read().inputFiles()]
     assert len(stored) > 6 and all(len(units) <= 24 or len(units.unique()) == 1 for units in stored)
