@@ -18,6 +18,7 @@ FENCE = "```"
 
 # Anchored, so that a reply full of opening brackets still takes linear time.
 _BRACKET_SPAN = r"(?s)\A[^{\[]*+([{\[].*[}\]])"
+_FROM_BRACKET = r"(?s)[{\[].*"
 _FENCED_TEXT = rf"(?s)\A{FENCE}(?:json)?(.*?)(?:{FENCE}|\z)"
 
 
@@ -76,6 +77,11 @@ def bracket_span(reply: ColumnOrName) -> Column:
     return F.regexp_extract(reply, _BRACKET_SPAN, 1)
 
 
+def from_first_bracket(reply: ColumnOrName) -> Column:
+    """The text from the first opening bracket or brace to the end; '' if there is none."""
+    return F.regexp_extract(reply, _FROM_BRACKET, 0)
+
+
 def fenced_text(reply: ColumnOrName) -> Column:
     """The content of the code fence that a reply starts with."""
     return strip(F.regexp_extract(reply, _FENCED_TEXT, 1))

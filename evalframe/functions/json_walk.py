@@ -8,12 +8,22 @@ import collections
 import json
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 # The tokens of JSON. A string's pattern is completed by the characters that it may not hold raw.
 _SPACE = re.compile(r"[ \t\n\r]*")
-_STRING = r'"(?:[^"\\%s]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_BARE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
-_SCALAR, _LENIENT_SCALAR = (re.compile(f"{_STRING % banned}|{_BARE}") for banned in (r"\x00-\x1f", ""))
+_OPEN_STRING = r'"(?:[^"\\%s]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_WHOLE_PART = r"-?(?:0|[1-9][0-9]*+)"
+_SCALAR = rf'{_OPEN_STRING}"|{_WHOLE_PART}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null'
+# What is left of a string, a number or a literal if the text ends inside it.
+_STUMP = (
+    rf"{_OPEN_STRING}(?:\\(?:u[0-9a-fA-F]{{0,3}})?)?"
+    rf"|-|{_WHOLE_PART}(?:\.|(?:\.[0-9]++)?[eE][+-]?)"
+    r"|t|tr|tru|f|fa|fal|fals|n|nu|nul"
+)
+_STRICT_TOKENS, _LENIENT_TOKENS = (
+    (re.compile(_SCALAR % banned), re.compile(_STUMP % banned)) for banned in (r"\x00-\x1f", "")
+)
 _CLOSINGS = {"[": "]", "{": "}"}
 _CONTROL_ESCAPES = {code: f"\\u{code:04x}" for code in range(0x20)}
 
@@ -30,6 +40,17 @@ class Nested(str):
     """The text of an array or object that is too deep to build."""
 
 
+class Fault(NamedTuple):
+    """Why a text isn't one JSON value. ``position`` counts the characters before the token at fault.
+
+    The ``kind`` is 'blank', 'cut' if more text could complete the value, 'trailing' if something follows a whole
+    value, and else 'syntax'. A blank or cut text has its fault at its end.
+    """
+
+    kind: str
+    position: int
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not standard JSON")
 
@@ -41,14 +62,14 @@ _STRICT, _LENIENT = (
 
 
 class Cursor:
-    """A place in a JSON text. Every method raises ``ValueError`` where the text breaks the grammar.
+    """A place in a JSON text. Every method but ``fault`` raises ``ValueError`` where the text breaks the grammar.
 
     ``control_characters`` admits raw line breaks and the like inside strings.
     """
 
     def __init__(self, text: str, control_characters: bool = False) -> None:
-        self._text, self._position = text, 0
-        self._scalar = _LENIENT_SCALAR if control_characters else _SCALAR
+        self._text, self._position, self._token_start = text, 0, 0
+        self._scalar, self._stump = _LENIENT_TOKENS if control_characters else _STRICT_TOKENS
         self._decode = json.JSONDecoder(**(_LENIENT if control_characters else _STRICT)).raw_decode
 
     def peek(self) -> str:
@@ -107,6 +128,21 @@ class Cursor:
             unfinished[-1].append(text)
         return unfinished[0][0]
 
+    def fault(self) -> Fault | None:
+        """What keeps the rest of the text from being exactly one value, if anything does."""
+        if not self.peek():
+            return Fault("blank", len(self._text))
+        try:
+            self.skip()
+            if not self.peek():
+                return None
+            kind = "trailing"
+        except ValueError:
+            kind = "syntax"
+        if not self.peek() or self._stump.fullmatch(self._text, self._token_start):
+            return Fault("cut", len(self._text))
+        return Fault(kind, self._position)
+
     def _tokens(self) -> Iterator[str]:
         """The brackets, names and scalars of the value that comes next. A stack takes the place of recursion."""
         closings = []
@@ -144,6 +180,7 @@ class Cursor:
         return name
 
     def _token(self) -> str:
+        self._token_start = self._position
         if not (match := self._scalar.match(self._text, self._position)):
             raise ValueError(f"expected a value at character {self._position}")
         self._position = match.end()

@@ -166,6 +166,24 @@ def with_json(
     return _once(parsed, name, F.coalesce(name, second_reading(refused))).drop("_text", "_pair", "_parsed")
 
 
+def json_fault(text: ColumnOrName, control_characters: bool = False) -> Column:
+    """The ``kind`` and ``position`` of a text's ``Fault``; null if the text is null or is one JSON value.
+
+    Every text is walked in Python, so give it only those that ``with_json`` has turned down.
+    """
+    data_type = Record(kind=STRING, position=INTEGER).data_type
+    arrow_type = to_arrow_type(data_type)
+
+    def find(content: bytes | None) -> json_walk.Fault | None:
+        return None if content is None else Cursor(content.decode(errors="replace"), control_characters).fault()
+
+    @F.arrow_udf(data_type)
+    def faults(texts: pa.Array) -> pa.Array:
+        return pa.array(map(find, texts.to_pylist()), arrow_type)
+
+    return faults(column(text).cast("binary"))
+
+
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once however it is used, since nothing is pushed through a generator."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -4,7 +4,7 @@ Each load appends the attempts that the store lacks, as three Parquet tables tha
 
 - ``attempts``: raw replies and errors with their status, laid out by run
 - ``accepted``: typed values of each call's first valid reply
-- ``rejected``: replies that failed validation, with raw text, payload and reason
+- ``rejected``: replies that failed validation, with raw text, payload, reason and the fault behind it
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.calls import bracket_span
 from evalframe.operators.attempts import call_results, first_attempts
-from evalframe.operators.replies import TYPED_VALUES, VALID, check_attempts
+from evalframe.operators.replies import TYPED_VALUES, VALID, check_attempts, with_fault
 from evalframe.settings import ATTEMPT_KEY, SCORE_KEY
 from evalframe.sources.indexed_log import IndexedLog
 from evalframe.sources.store import Store
@@ -33,7 +33,7 @@ def run(calls: DataFrame, store: Store) -> DataFrame:
         logged = log.write(commit, check_attempts(by_run).drop("payload"))
         free_text = F.when(F.col("reason").isNull() & F.col("verdicts").isNull(), F.col("reply"))
         valid = logged.where(F.col("status") == VALID).withColumn("text", free_text)
-        rejected = logged.where((F.col("status") != VALID) & F.col("reply").isNotNull()).select(
+        rejected = with_fault(logged.where((F.col("status") != VALID) & F.col("reply").isNotNull())).select(
             *ATTEMPT_KEY,
             *SCORE_KEY,
             "judge",
@@ -41,6 +41,8 @@ def run(calls: DataFrame, store: Store) -> DataFrame:
             "reply",
             bracket_span("reply").alias("payload"),
             F.col("status").alias("reason"),
+            "fault",
+            "fault_position",
         )
         commit.write_all({"accepted": _earliest(valid), "rejected": rejected})
     return call_results(store.read_log("attempts", logged.schema))

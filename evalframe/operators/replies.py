@@ -1,10 +1,10 @@
 """Clean and validate what a judge replied."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evalframe.functions.calls import FENCE, bracket_span, fenced_text
-from evalframe.functions.strict_json import NUMBER, STRING, Items, Record, Rewritten, with_json
+from evalframe.functions.calls import FENCE, bracket_span, fenced_text, from_first_bracket
+from evalframe.functions.strict_json import NUMBER, STRING, Items, Record, Rewritten, json_fault, with_json
 from evalframe.functions.text import strip
 
 # The forms that a reply can be asked for in.
@@ -82,3 +82,26 @@ def check_attempts(attempts: DataFrame) -> DataFrame:
     failure = F.when(F.col("error").isNotNull(), "error").when(F.col("reply").isNull(), "no_reply")
     typed = {name: F.when(failure.isNull(), F.col(name)) for name in TYPED_VALUES}
     return validate_replies(attempts).withColumns({"status": F.coalesce(failure, "status"), **typed})
+
+
+def with_fault(validated: DataFrame) -> DataFrame:
+    """Add each rejected reply's ``fault``, which says what to change, and its ``fault_position`` in the reply.
+
+    A 'cut' reply needs more reply tokens. One with 'no_json', with wrong 'syntax' or with 'trailing' brackets after
+    its value needs a firmer instruction. Sound JSON of the wrong 'shape' needs a clearer form, and has no position.
+    """
+    unparsed = F.when(F.col("status").isin("no_payload", "bad_json"), from_first_bracket("reply"))
+    found = validated.withColumn("_fault", json_fault(unparsed, control_characters=True))
+    kind = F.col("_fault.kind")
+    fault = F.when(F.col("status") == "bad_shape", "shape").when(kind == "blank", "no_json").otherwise(kind)
+    position = F.length("reply") - F.length(unparsed) + F.col("_fault.position")
+    return found.withColumns({"fault": fault, "fault_position": position}).drop("_fault")
+
+
+def fault_report(validated: DataFrame) -> DataFrame:
+    """Per judge, form and ``fault``: how many replies have it, their share of all, and a call to look at."""
+    asked = ["judge", "reply_schema"]
+    figures = F.count("*").alias("n_replies"), F.min("call_id").alias("first_call_id")
+    counts = with_fault(validated).groupBy(*asked, "fault").agg(*figures)
+    share = F.col("n_replies") / F.sum("n_replies").over(Window.partitionBy(*asked))
+    return counts.withColumn("share", share).where(F.col("fault").isNotNull())

@@ -49,6 +49,13 @@ def validate_json(spark: SparkSession, tables: str, output: str | None = None) -
     return Store(spark, output).write("replies", routed, partition_by=["route"]).drop("reply", "route")
 
 
+def reply_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """Why each judge's replies are rejected: cut short, no JSON, wrong syntax, trailing text or the wrong shape."""
+    checkable = replies.checkable_replies(_log(spark, tables))
+    distinct = attempts.distinct_attempts(checkable, "judge", "reply_schema", "reply")
+    return replies.fault_report(replies.validate_replies(distinct))
+
+
 def classify_attempts(spark: SparkSession, tables: str) -> DataFrame:
     """Every attempt under the retry rules, with the wait that it causes and how its call ended."""
     return attempts.classify_attempts(_log(spark, tables))

@@ -49,11 +49,15 @@ def checkpoint_read(spark: SparkSession, tables: str, output: str | None = None)
     """The completed cases and their scores from damaged checkpoint logs. Stores the ``skipped_lines``."""
     parsed = checkpoint_log.parse_lines(read_table(spark, tables, "checkpoint_lines"))
     parsed = materialise(parsed.withColumn("line", F.when(F.col("idx").isNull(), F.col("line"))))
-    skipped = parsed.where(F.col("idx").isNull()).select("run_id", "line_id", "line")
-    Store(spark, output).write("skipped_lines", skipped)
+    Store(spark, output).write("skipped_lines", checkpoint_log.skipped_lines(parsed))
     return checkpoint_log.first_entries(parsed)
 
 
+def damaged_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The checkpoint log lines that are no entry, each with what is wrong with it and where."""
+    return checkpoint_log.skipped_lines(checkpoint_log.parse_lines(read_table(spark, tables, "checkpoint_lines")))
+
+
 def checkpoint_append(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Append each case's baseline scores to a checkpoint log, batch by batch, and read the log back."""
     entries = resume.checkpoint_entries(*read_tables(spark, tables, "baseline_answers", "metric_scores"))

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evalframe.functions.strict_json import INTEGER, SCORE, STRING, Members, Record, with_json
+from evalframe.functions.strict_json import INTEGER, SCORE, STRING, Members, Record, json_fault, with_json
 from evalframe.settings import CASE_KEY
 from evalframe.sources.folders import list_names
 
@@ -49,6 +49,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_json(lines, "_json", "line", _ENTRY).withColumns(fields).drop("_json")
 
 
+def skipped_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that are no entry, each with its ``fault`` and the ``position`` of that.
+
+    A 'cut' line points to a crash, and a 'trailing' one to a lost line break or a second writer. The others are
+    'blank', have wrong 'syntax', or are sound JSON with 'no_idx', which has no position.
+    """
+    skipped = parsed.where(F.col("idx").isNull()).withColumn("found", json_fault("line"))
+    fault = F.coalesce("found.kind", F.lit("no_idx")).alias("fault")
+    return skipped.select("run_id", "line_id", "line", fault, "found.position")
+
+
 def first_entries(parsed: DataFrame) -> DataFrame:
     """The entry that counts for each case: its earliest."""
     return (

@@ -1,14 +1,16 @@
 """JSON handling against Python's parser. The damaged texts are made up for the tests."""
 
+import collections
 import json
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from evalframe.functions.json_walk import Cursor
 from evalframe.functions.strict_json import INTEGER, NUMBER, SCORE, STRING, Items, Members, Record, Rewritten, with_json
-from evalframe.operators.replies import extract_payloads, normalise_payloads
+from evalframe.operators.replies import extract_payloads, normalise_payloads, validate_replies, with_fault
 from evalframe.plans import jobs, judge_calls, scoring, streams
 from evalframe.sources import archives
 from tests.support import arrow_table, assert_same_rows, at, frame, records, tuples
@@ -71,6 +73,77 @@ def test_the_grammar_check_alone_accepts_exactly_what_python_does(mutated, contr
         assert rewritten(text) == parse(text, strict=not control_characters), text
 
 
+def plain_fault(text, **options):
+    """A text is cut if some ending of its last token leaves Python's parser with nothing to miss but more text."""
+
+    def complaint(candidate):
+        try:
+            json.loads(candidate.replace("NaN", "???").replace("Infinity", "????????"), **options)
+        except json.JSONDecodeError as error:
+            return error
+
+    if not complaint(text):
+        return None
+    if not text.strip(" \t\n\r"):
+        return "blank"
+    for ending in ["", '"', 'n"', '0000"', "0", "rue", "ue", "e", "alse", "lse", "se", "ull", "ll", "l"]:
+        if not (error := complaint(text + ending)) or error.pos == len(text + ending):
+            return "cut"
+    return "trailing" if complaint(text).msg == "Extra data" else "syntax"
+
+
+@pytest.mark.parametrize("control_characters", [False, True])
+def test_the_kind_of_a_fault_is_what_pythons_parser_implies(mutated, control_characters):
+    generator = random.Random(2)
+    texts = [part for (text,) in tuples(mutated) for part in (text, text[: generator.randint(0, len(text))])]
+    kinds = collections.Counter()
+    for text in texts:
+        fault = Cursor(text, control_characters).fault()
+        assert (fault and fault.kind) == plain_fault(text, strict=not control_characters), text
+        assert not fault or plain_fault(text[: fault.position], strict=False) in (None, "blank", "cut"), text
+        kinds[fault and fault.kind] += 1
+    assert len(kinds) == 5 and min(kinds.values()) > 50
+
+
+def test_a_rejected_reply_says_what_is_wrong_and_where():
+    expected = [
+        ('Here: {"score": 7, "reason": "it stops', "cut", 38),
+        ('{"score": 7, "why": {"a": 1}, "reason": "a\nb', "cut", 44),
+        ("\U0001f600 {'score': 7}", "syntax", 3),
+        ('{"score": 7, "reason": ""} or [8]', "trailing", 27),
+        ("I can't rate this.", "no_json", 18),
+        ('{"score": "7", "reason": ""}', "shape", None),
+        ('So: {"score": 7, "reason": ""}. Done.', None, None),
+    ]
+    replies = frame("reply string, reply_schema string", [(reply, "score") for reply, *_ in expected])
+    assert tuples(with_fault(validate_replies(replies)), "reply", "fault", "fault_position") == sorted(expected)
+
+
+@pytest.mark.parametrize("source", ["sample_tables", "awkward_tables"])
+def test_the_faults_of_all_logged_lines_and_replies(spark, request, source):
+    def is_entry(line):
+        entry = parse(line)
+        return isinstance(entry, dict) and type(entry.get("idx")) is int and -(2**63) <= entry["idx"] < 2**63
+
+    def reply_fault(status, reply):
+        if status in ("valid", "bad_shape"):
+            return {"bad_shape": "shape"}.get(status)
+        return plain_fault(re.sub(r"^[^{\[]*", "", reply), strict=False).replace("blank", "no_json")
+
+    tables = request.getfixturevalue(source)
+    lines = tuples(spark.read.parquet(f"{tables}/checkpoint_lines.parquet"), "line_id", "line")
+    skipped = [(line_id, plain_fault(line) or "no_idx") for line_id, line in lines if not is_entry(line)]
+    assert skipped and tuples(scoring.damaged_log_lines(spark, tables), "line_id", "fault") == skipped
+
+    log = spark.read.parquet(f"{tables}/judge_calls.parquet").distinct()
+    calls, totals = collections.defaultdict(list), collections.Counter()
+    for row in records(judge_calls.validate_json(spark, tables).join(log, ["call_id", "attempt"])):
+        calls[row["judge"], row["reply_schema"], reply_fault(row["status"], row["reply"])].append(row["call_id"])
+        totals[row["judge"], row["reply_schema"]] += 1
+    report = [(*key, len(ids), min(ids), len(ids) / totals[key[:2]]) for key, ids in calls.items() if key[2]]
+    assert report and tuples(judge_calls.reply_faults(spark, tables)) == sorted(report)
+
+
 def test_both_readings_give_the_same_values():
     scalars = ['"7"', '"\\u00e9\\ud83d"', "7", "7.0", "7e0", "0.1", "1e999", "9" * 19, "9" * 40, "true", "null"]
     values = [*scalars, "[]", "{}", *[f"[{text}]" for text in scalars], *[f'{{"a": {text}}}' for text in scalars]]
@@ -120,6 +193,7 @@ WHOLE, CUT = [(n,) for n in range(4)], [(n,) for n in range(4, 8)]
         (jobs.judge_log_job, "score = 7", "call_id", WHOLE),
         (streams.stream_judge_replies, "status IN ('valid', 'bad_json')", "n_replies", [(4,), (4,)]),
         (scoring.checkpoint_read, "scores[0].score = 1", "idx", WHOLE),
+        (scoring.damaged_log_lines, "fault = 'cut' AND position = length(line)", "line_id", CUT),
         (scoring.pending_cases, "true", "idx", CUT),
         (scoring.merge_scored, "source = 'checkpoint'", "idx", WHOLE),
         (jobs.resume_scoring_job, "metric = 'm'", "n_resumed", [(4,)]),
