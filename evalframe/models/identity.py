@@ -1,8 +1,8 @@
 """Tell one model, judge or trainer from another, so that stored results are reused only for their own maker.
 
 A maker is known by its code and by all that the code can reach: bound arguments, closures, the fields of objects,
-and the globals and helpers of its own project. Code of other installed packages counts by name alone. The identity
-is the same in every process of one Python version.
+the globals and helpers of its own project, and the modules of that project which it imports in a function's body.
+Code of other installed packages counts by name alone. The identity is the same in every process of one Python version.
 
 No digest can see a change outside the program, such as an environment variable or new weights under an old path. Nor
 can it tell a harmless edit from one that matters. For either, declare the identity: wrap the maker in ``Declared``, or
@@ -18,11 +18,15 @@ import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Set
 from dataclasses import dataclass
-from types import CodeType, FunctionType
+from types import CellType, CodeType, FunctionType
 
 from pyspark import Accumulator, Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from evalframe.models.imports import imported_code
+
+# These belong to no project, wherever they are loaded from.
+_RUNTIME = {*sys.stdlib_module_names, "pyspark", "py4j"}
 # These reach the running application, and differ from one start to the next.
 _HANDLES = SparkSession | SparkContext | Accumulator | type(os.environ)
 
@@ -103,7 +107,7 @@ class _Digester:
         return owner.__qualname__, owner.__bases__, members
 
     def _function_parts(self, function: FunctionType) -> tuple:
-        cells = [cell.cell_contents for cell in function.__closure__ or ()]
+        cells = list(map(_held_by, function.__closure__ or ()))
         bound = function.__qualname__, function.__defaults__, function.__kwdefaults__, cells
         if not self._is_own(function.__module__):
             return function.__module__, bound
@@ -112,13 +116,13 @@ class _Digester:
         modules = [value for value in (*used.values(), *cells) if inspect.ismodule(value)]
         scopes = [vars(module) for module in modules if self._is_own(module.__name__)]
         attributes = [{name: scope[name] for name in names if name in scope} for scope in scopes]
-        return function.__code__, bound, vars(function), used, attributes
+        return function.__code__, bound, vars(function), used, attributes, imported_code(function, self._is_own)
 
-    def _is_own(self, module: str | None) -> bool:
+    def _is_own(self, module: str | None, path: str | None = None) -> bool:
         """Whether a module belongs to the maker's project: its own package, or any code that isn't installed."""
-        if _package(module) in sys.stdlib_module_names:
+        if _package(module) in _RUNTIME:
             return False
-        path = getattr(sys.modules.get(module), "__file__", None) or ""
+        path = path or getattr(sys.modules.get(module), "__file__", None) or ""
         return _package(module) == self._home_package or not ("site-packages" in path or "dist-packages" in path)
 
 
@@ -126,6 +130,14 @@ def _is_declared(value: object) -> bool:
     return not inspect.isclass(value) and inspect.getattr_static(value, "declared_identity", None) is not None
 
 
+def _held_by(cell: CellType) -> object:
+    """The value of an enclosing variable; None if it hasn't been assigned."""
+    try:
+        return cell.cell_contents
+    except ValueError:
+        return None
+
+
 def _package(module: str | None) -> str:
     return (module or "").partition(".")[0]
 

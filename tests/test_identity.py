@@ -73,6 +73,32 @@ def test_globals_helpers_and_modules_of_the_project_count(monkeypatch):
     assert len(identities) == 3
 
 
+def test_modules_that_a_loader_imports_count_without_being_run(tmp_path, monkeypatch):
+    def load(name):
+        import not_installed_here
+        from made_up_project.judges import strict
+
+        return strict, not_installed_here, unassigned
+
+    def identity(version, weight, unused):
+        files = {
+            "__init__.py": "raise RuntimeError('needs an accelerator')",
+            "judges/strict.py": "import numpy\nfrom ..weights import WEIGHT",
+            "weights.py": f"# Version {version}.\nimport made_up_project.judges.strict\nWEIGHT = {weight}",
+            "unused.py": f"VALUE = {unused}",
+        }
+        for name, text in files.items():
+            path = tmp_path / version / "made_up_project" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(text)
+        monkeypatch.syspath_prepend(tmp_path / version)
+        return fingerprint(load)
+
+    assert identity("a", weight=1, unused=1) == identity("b", weight=1, unused=2) != identity("c", weight=2, unused=1)
+    assert "made_up_project" not in sys.modules
+    unassigned = None
+
+
 def test_a_provider_is_known_by_what_decides_its_answers():
     api = ChatApi("https://a.invalid/v1")
     others = [ChatApi("https://b.invalid/v1"), dataclasses.replace(api, max_new_tokens=9)]
