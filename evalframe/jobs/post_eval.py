@@ -23,6 +23,7 @@ from evalframe.settings import ReportSettings
 from evalframe.sources import archives
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
+from evalframe.sources.versions import ID_MARK, folder_versions
 
 DEFAULT_SYSTEM_PROMPT = "Answer the question briefly and exactly."
 
@@ -39,13 +40,14 @@ def run(
 ) -> DataFrame:
     """Run the job and return the figures per metric.
 
-    A restart repeats no case that the same model, adapter file and judge have finished. ``afresh`` reuses nothing.
+    A restart repeats no case that the same model, adapter and judge have finished. ``afresh`` reuses nothing.
 
     ``files`` is an ``archive_files`` table, such as that of loaded bundles, a folder of archives, or the output of
     ``handover_export``. ``names`` says what the files are called there.
     ``system_prompt`` stands in where a summary doesn't record the one that its model was tuned with.
     ``adapter`` names every archive's adapter, with ``{id}`` for the archive's id. Without it, only archives with
-    an adapter file qualify, and the adapter's name is the id alone.
+    an adapter file qualify, and the adapter's name is the id alone. An adapter has changed if its adapter file has,
+    or, where its name is an absolute path, if any file below that has.
     """
     source = archive_folder(store.spark, files) if isinstance(files, str) else files
     files, strays = archives.files_and_strays(store.spark, source)
@@ -59,11 +61,8 @@ def run(
     answers = archives.answer_cases(parts).withColumnsRenamed(
         {"archive_id": "run_id", "generated_answer": "baseline_answer"}
     )
-    adapter_name = F.replace(F.lit(adapter or "{id}"), F.lit("{id}"), F.col("run_id").cast("string"))
-    # An adapter that was tuned again keeps its name, but not its file.
-    adapters = files.where(F.col("file_name") == archives.ADAPTER_FILE).groupBy(F.col("archive_id").alias("run_id"))
-    models = runs.drop("n_samples").join(adapters.agg(F.max(F.sha2("content", 256)).alias("scope")), "run_id", "left")
-    cases = materialise(join_groups(answers, models, ["run_id"]).withColumn("adapter", adapter_name))
+    models = _with_adapters(runs.drop("n_samples"), files, adapter or ID_MARK)
+    cases = materialise(join_groups(answers, models, ["run_id"]))
     baseline = archives.summary_metrics(parts.where(F.col("file_name") == archives.BASE_SUMMARY_FILE))
     baseline = baseline.withColumnRenamed("archive_id", "run_id")
     tables = evaluate_tuned(runs, cases, baseline, store, evaluator, settings, afresh)
@@ -73,3 +72,13 @@ def run(
     )
     deltas = store.write_all(tables | strays, "json")["deltas"]
     return deltas.select("archive_id", "metric", "n", "post_avg", "post_pass_rate", "base_avg", "verdict")
+
+
+def _with_adapters(runs: DataFrame, files: DataFrame, template: str) -> DataFrame:
+    """Add each run's ``adapter``. One that was tuned again keeps its name, so its files give the ``scope``."""
+    configs = files.where(F.col("file_name") == archives.ADAPTER_FILE).groupBy(F.col("archive_id").alias("run_id"))
+    configs = configs.agg(F.max(F.sha2("content", 256)).alias("config"))
+    weights = folder_versions(runs.sparkSession, template).toDF("run_id", "weights")
+    name = F.replace(F.lit(template), F.lit(ID_MARK), F.col("run_id").cast("string")).alias("adapter")
+    versioned = runs.join(configs, "run_id", "left").join(weights, "run_id", "left")
+    return versioned.select(*runs.columns, name, F.concat_ws(" ", "config", "weights").alias("scope"))

@@ -36,6 +36,7 @@ from evalframe.settings import BASE, POST, TRAIN, EvalSettings, ReportSettings
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Commit, Store
 from evalframe.sources.tables import SCHEMAS
+from evalframe.sources.versions import table_version
 
 STAGES = ("baseline", "tuning", "post")
 
@@ -54,6 +55,7 @@ _SCHEMAS = {
     "adapters": "run_id bigint, adapter string",
     "deltas": "run_id bigint, metric string, n bigint, base_avg double, post_avg double, verdict string",
 }
+_EVALUATED = ["run_id", "dataset_id", "model", "judge", "system_prompt"]
 _RESULTS = {"baseline": "summaries", "tuning": "adapters", "post": "deltas"}
 
 
@@ -73,9 +75,9 @@ def run(
     That is the summaries for 'baseline', the adapters for 'tuning', and for 'post' each metric's mean
     before and after tuning with the run's verdict. Both evaluations go by the threshold of ``settings``.
 
-    A finished stage isn't run again, so it refuses other settings, rubrics, models, judges or trainers than it was
-    begun with; a finished tuning needs no trainer. ``afresh`` begins the chosen stages anew, reusing nothing. The
-    last stage is finished only for the baseline and the tuning that it was run on.
+    A finished stage isn't run again, so it refuses other runs, rows, settings, rubrics, models, judges or trainers
+    than it was run with; a finished tuning needs no trainer. ``afresh`` begins the chosen stages anew, reusing
+    nothing. The last stage is finished only for the baseline and the tuning that it was run on.
     """
     if not stages or not set(stages) <= set(STAGES):
         raise ValueError(f"choose one or more of the stages {STAGES}, not {stages!r}")
@@ -90,6 +92,10 @@ def run(
             begun[stage].pin(**dataclasses.asdict(chosen), **makers)
     if "tuning" in stages and trainer is not None:
         begun["tuning"].pin(trainer=fingerprint(trainer))
+    for stage, columns, split in (("baseline", _EVALUATED, settings.split), ("tuning", ["*"], TRAIN)):
+        if stage in stages:
+            inputs = runs.select(*columns), _of_used_datasets(qa_rows.where(F.col("split") == split), runs)
+            _note_inputs(begun[stage], inputs, is_finished=bool(_finished(store, stage)))
 
     if "baseline" in stages and not _finished(store, "baseline"):
         _baseline(runs, qa_rows, store / "baseline", evaluator, settings)
@@ -142,6 +148,20 @@ def _refuse_other_makers(store: Store, evaluator: Evaluator) -> None:
             raise ValueError(f"the baseline in {store.path} has another model or grading; start afresh")
 
 
+def _note_inputs(stage: Store, tables: Sequence[DataFrame], is_finished: bool) -> None:
+    """Record what a stage is run on. That may change until it is finished, at the cost of only the changed cases."""
+    marks, version = stage / "inputs", "-and-".join(map(table_version, tables))
+    noted = marks.commits()
+    if not (is_finished and noted):
+        marks.mark(version)
+    elif noted[-1].name != version:
+        raise ValueError(f"{stage.path} was finished with other runs or rows; start afresh")
+
+
+def _of_used_datasets(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return join_groups(rows, runs.select("dataset_id").distinct(), ["dataset_id"], "left_semi")
+
+
 def _baseline(
     runs: DataFrame, qa_rows: DataFrame, store: Store, evaluator: Evaluator, settings: EvalSettings
 ) -> None:
@@ -153,7 +173,7 @@ def _baseline(
         F.col("answer").alias("expected_answer"),
         or_empty("context").alias("context"),
     )
-    runs = runs.select("run_id", "dataset_id", "model", "judge", "system_prompt")
+    runs = runs.select(*_EVALUATED)
     logs = store.since_fresh_start()
     answers = evaluator.answer(materialise(for_each_run(questions, runs)), logs)
     entries = evaluator.score(answers, logs, BASE)
@@ -167,8 +187,7 @@ def _baseline(
 
 
 def _tuning(runs: DataFrame, qa_rows: DataFrame, store: Store, trainer: Trainer) -> None:
-    datasets = runs.select("dataset_id").distinct()
-    used = join_groups(answered_rows(qa_rows, TRAIN), datasets, ["dataset_id"], "left_semi")
+    used = _of_used_datasets(answered_rows(qa_rows, TRAIN), runs)
     with store.commit() as commit:
         training_rows = commit.write("training_rows", used, "json")
         commit.write("adapters", trainer(training_rows, runs).select("run_id", "adapter"), "json")

@@ -17,6 +17,7 @@ from evalframe.operators.joins import join_groups
 from evalframe.settings import PASS_THRESHOLD, SCORE_KEY
 from evalframe.sources.keyed_table import KeyedTable
 from evalframe.sources.store import Store
+from evalframe.sources.versions import table_version
 
 _METRIC_KEY = ["run_id", "stage", "metric"]
 _SCORE_TABLE_SCHEMA = (
@@ -147,13 +148,7 @@ def upsert_scores(measurements: DataFrame, store: Store, delivery: str | None =
     """
     table = score_table(store)
     rows = measurements.select(*SCORE_KEY, "score_id", finite("score").alias("score"), "error", "scored_at")
-    delivery = delivery or _content_digest(rows)
+    delivery = delivery or table_version(rows)
     for number, batch in enumerate(split_batches(rows, ["score_id"], batches), start=1):
         table.upsert(batch, f"{delivery}-{number}-of-{batches}")
     return table.read()
-
-
-def _content_digest(rows: DataFrame) -> str:
-    """A name for these rows in any order. Their hashes are summed, since an XOR would let copies cancel out."""
-    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
-    return f"{count}-rows-{int(total or 0) % 2**64:016x}"

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}".rstrip("/") + "/")[1:])
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names any file or folder."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def create_empty_file(spark: SparkSession, location: str) -> None:
     write_text(spark, location, "")
 

@@ -116,7 +116,8 @@ class Store:
         if not pinned.commits():
             pinned.mark(fingerprint)
         elif fingerprint not in pinned:
-            raise ValueError(f"{self.path} was begun with other values of {', '.join(settings)}; start afresh")
+            names = ", ".join(settings)
+            raise ValueError(f"{self.path} was begun with other values of {names}; start afresh or in a new folder")
 
     def since_fresh_start(self, afresh: bool = False) -> "Store":
         """Where a job keeps what it resumes from. ``afresh`` begins an empty folder, which later calls go on with."""

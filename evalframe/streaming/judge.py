@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evalframe.functions.calls import attempt_kind, attempt_tokens, call_outcome
 from evalframe.models import JudgeLoader
+from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import spread
 from evalframe.operators.cases import to_test_cases, without_case
 from evalframe.operators.judging import JUDGED_SCHEMA, measure, measurement_rows
@@ -16,9 +17,9 @@ from evalframe.streaming.live_table import PUBLISHED, LiveTable, cached
 from evalframe.streaming.touched import Touched
 
 
-def _upserted(changes: DataFrame, store: Store, key: list[str]) -> LiveTable:
+def _upserted(changes: DataFrame, store: Store, key: list[str], **settings: object) -> LiveTable:
     table = KeyedTable(store / PUBLISHED, changes.schema.toDDL(), key)
-    return LiveTable(changes, store, table.upsert, table.read)
+    return LiveTable(changes, store, table.upsert, table.read, settings)
 
 
 def live_usage(attempts: DataFrame, store: Store, budget: Budget = Budget()) -> LiveTable:
@@ -30,7 +31,7 @@ def live_usage(attempts: DataFrame, store: Store, budget: Budget = Budget()) ->
         .agg(F.count("*").alias("n_calls"), F.sum("tokens").alias("tokens"))
         .withColumn("over_budget", (F.col("n_calls") > budget.calls) | (F.col("tokens") > budget.tokens))
     )
-    return _upserted(usage, store, ["judge", "window_start"])
+    return _upserted(usage, store, ["judge", "window_start"], budget=budget)
 
 
 def live_call_outcomes(attempts: DataFrame, store: Store) -> LiveTable:
@@ -78,7 +79,8 @@ def live_reply_routing(attempts: DataFrame, store: Store) -> LiveTable:
 def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge: JudgeLoader) -> LiveTable:
     """Judge a stream of tuned answers against their fixed cases, each case once.
 
-    Answers without a case go to the table ``quarantine``, beside the ``entries`` with the scores.
+    Answers without a case go to the table ``quarantine``, beside the ``entries`` with the scores. Another judge needs
+    another store.
     """
     judged = store / PUBLISHED
 
@@ -93,4 +95,4 @@ def live_scores(answers: DataFrame, cases: DataFrame, store: Store, load_judge:
     def read() -> DataFrame:
         return measurement_rows(judged.read_log("entries", JUDGED_SCHEMA))
 
-    return LiveTable(answers.dropDuplicates(CASE_KEY), store, apply_batch, read)
+    return LiveTable(answers.dropDuplicates(CASE_KEY), store, apply_batch, read, {"judge": fingerprint(load_judge)})

@@ -1,9 +1,9 @@
 """A stream together with the stored table that it keeps up to date."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +29,21 @@ class LiveTable:
 
     ``apply_batch`` must end by committing the batch's name to the store's subfolder ``published``. A batch
     that is replayed after a stop has the same name again, and is skipped if it got that far.
+
+    ``settings`` are all that the stored rows depend on besides the input. A stream doesn't go over old input again,
+    so it refuses to go on under other ones.
     """
 
     changes: DataFrame
     store: Store
     apply_batch: Callable[[DataFrame, str], None]
     read: Callable[[], DataFrame]
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as '1 minute', or until nothing is left."""
+        if self.settings:
+            self.store.pin(**self.settings)
         handled = itertools.count()
 
         def handle(batch: DataFrame, batch_id: int) -> None:

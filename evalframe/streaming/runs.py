@@ -43,6 +43,7 @@ def _per_run(
     combine: Operator,
     result_key: Sequence[str] = ("run_id",),
     present: Operator = lambda figures: figures,
+    **settings: object,
 ) -> LiveTable:
     """``summarise`` gives figures per run from rows; ``combine`` merges several such figures of a run."""
     position = log.key[1]
@@ -65,7 +66,7 @@ def _per_run(
         blocks.upsert(summarise_blocks(current.touched()), name)
         published.upsert(combine(blocks.touched()), name)
 
-    return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()))
+    return LiveTable(log.rows, store, apply_batch, lambda: present(published.read()), settings)
 
 
 def live_summary(
@@ -93,7 +94,7 @@ def live_summary(
 
     entries = parse_lines(lines).where(F.col("idx").isNotNull()).select(*CASE_KEY, "line_id", "scores")
     log = _Log(entries, CASE_KEY, precedence=F.bitwise_not("line_id"))
-    return _per_run(log, store, bucket_rows, summarise, combine, present=present)
+    return _per_run(log, store, bucket_rows, summarise, combine, present=present, threshold=threshold)
 
 
 def _score_log(measurements: DataFrame) -> _Log:
@@ -113,7 +114,8 @@ def live_cluster_counts(
     def combine(blocks: DataFrame) -> DataFrame:
         return blocks.groupBy(*key).agg(F.sum("n_cases").alias("n_cases"))
 
-    return _per_run(_score_log(measurements.where(measured(POST))), store, bucket_rows, summarise, combine, key)
+    log = _score_log(measurements.where(measured(POST)))
+    return _per_run(log, store, bucket_rows, summarise, combine, key, threshold=threshold)
 
 
 def live_verdicts(measurements: DataFrame, store: Store, bucket_rows: int = BUCKET_ROWS) -> LiveTable:

@@ -24,6 +24,7 @@ from evalframe.operators.inference import generate
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, ReportSettings
 from evalframe.sources.indexed_log import IndexedLog
+from evalframe.sources.versions import folder_versions, table_version
 from tests.support import at, frame, tuples
 from tests.test_jobs import archive, documents, qa_rows, runs, summary
 
@@ -88,19 +89,24 @@ def test_another_provider_gets_no_stored_answer_or_score(store):
         assert [case["generated_answer"] for case in documents(store, "answers")] == [model_api.base_url]
 
 
-def test_finished_stages_refuse_another_model_or_trainer_until_they_start_afresh(store, tally):
-    def evaluate(answer, learned, **options):
+def test_finished_stages_refuse_other_rows_models_or_trainers_until_they_start_afresh(store, tally):
+    def evaluate(answer, learned, expected="a", train=(), **options):
         def trainer(rows, runs):
             return runs.select("run_id", F.lit(learned).alias("adapter"))
 
         evaluator = Evaluator(saying(tally, q=answer), grading(tally, weight=0.125))
-        return three_stage.run(runs(), qa_rows(golden_eval=[("q", "a")]), store, evaluator, trainer, **options)
+        rows = qa_rows(golden_eval=[("q", expected)], train=train)
+        return three_stage.run(runs(), rows, store, evaluator, trainer, **options)
 
     assert correctness(evaluate("{adapter}", "x"), "post_avg") == [0.125]
     with pytest.raises(ValueError, match="model"):
         evaluate("other", "x")
     with pytest.raises(ValueError, match="trainer"):
         evaluate("{adapter}", "xy")
+    with pytest.raises(ValueError, match="baseline was finished with other runs or rows"):
+        evaluate("{adapter}", "x", expected="corrected")
+    with pytest.raises(ValueError, match="tuning was finished with other runs or rows"):
+        evaluate("{adapter}", "x", train=[("new", "row")])
     evaluate("{adapter}", "xy", stages=["tuning"], afresh=True)
     with pytest.raises(FileNotFoundError, match="post"):
         three_stage.recorded_tables(store)
@@ -127,6 +133,38 @@ def test_post_eval_reports_unchanged_runs_before_it_pays_the_judge(store, tally,
     assert documents(store, "unchanged_runs") == [{"archive_id": 1, "n_cases": 1}]
 
 
+def test_new_weights_under_an_old_path_are_asked_again(store, tally, tmp_path):
+    def tune(archive_id, weights):
+        folder = tmp_path / f"run {archive_id}.out" / "final"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "weights").write_text(weights)
+
+    def load(name, adapter):
+        tally.add(f"ask {Path(adapter).name}")
+        return lambda prompts: [Completion(Path(adapter, "final", "weights").read_text()) for _ in prompts]
+
+    def scores():
+        files = [*archive(1, **handed_over), *archive(10, **handed_over)]
+        evaluator = Evaluator(load, grading(tally, weight=0.125))
+        result = post_eval.run(frame("archive_files", files), store, evaluator, adapter=f"{tmp_path}/run {{id}}.out")
+        return correctness(result, "post_avg"), calls(tally)
+
+    handed_over = {"baseline_answers": [{"question": "q", "expected_answer": "a"}], "baseline_scores": summary()}
+    tune(1, "x")
+    tune(10, "x")
+    assert scores() == ([0.125, 0.125], (2, 2))
+    tune(10, "xy")
+    assert scores() == ([0.125, 0.25], (3, 3))
+
+
+def test_versions_tell_tables_apart_and_need_no_folder(spark, tmp_path):
+    tables = [[], [("a", None)], [(None, "a")], [("a", None)] * 3, [("a", None), ("b", "c")], [("b", "c"), ("a", None)]]
+    versions = [table_version(frame("x string, y string", rows)) for rows in tables]
+    assert len(set(versions)) == 5 and versions[-1] == versions[-2]
+    for name in ("{id}", "tuned:team:{id}", "https://models.invalid/{id}", f"{tmp_path}/absent/{{id}}", str(tmp_path)):
+        assert folder_versions(spark, name).isEmpty()
+
+
 def test_passes_store_their_makers_failures_and_unchanged_runs(store, tally):
     cases = frame("baseline_answers", [(1, 0, 0, "a"), (1, 1, 1, "lost"), (2, 0, 0, "a"), (2, 1, 1, "b")])
     judge, old, new = grading(tally, weight=0.25), saying(tally, a="x", b="y"), saying(tally, a="x", b="zzz")

@@ -77,6 +77,8 @@ def test_a_running_stream_withdraws_a_metric_with_its_last_entry(spark, tmp_path
         assert tuples(summary.read()) == []
     finally:
         query.stop()
+    with pytest.raises(ValueError, match="other values of threshold"):
+        live_summary(stream_table(spark, str(tmp_path), "checkpoint_lines"), store, threshold=0.5).start()
 
 
 @pytest.mark.parametrize("n_blocks", [0, 2, 50])
@@ -189,3 +191,5 @@ def test_each_streamed_case_is_judged_once_and_strays_are_quarantined(spark, tmp
         forget_that_the_last_batch_finished(store)
     assert len(tally.events()) == len(set(tally.events())) == 4
     assert tuples((store / "published").read_log("quarantine"), "run_id", "idx") == [(1, 9)]
+    with pytest.raises(ValueError, match="other values of judge"):
+        streams.stream_score_answers(spark, str(tmp_path), store.path)
