@@ -3,7 +3,7 @@
 An endpoint that charges more than was estimated slows the later waves. The store gets:
 
 - ``calls``: each call's last attempt with its reply or error, its wave, its charge and that wave's debt
-- ``ledger``: each judge's waves with their requests, estimates, charges and debt
+- ``ledger``: the waves in which those calls went out, with their requests, estimates, charges and debt
 - ``quarantined_calls``: those that exceed the budget on their own, and aren't sent
 - the subfolder ``attempt_log``, from which a restart takes the debt and what is settled
 """
@@ -23,6 +23,9 @@ from evalframe.settings import Budget
 from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 
+_REQUEST = ["judge", "prompt", "reply_schema", "metadata"]
+_KEY = ["call_id", "call_digest"]
+
 
 def run(
     calls: DataFrame,
@@ -35,18 +38,21 @@ def run(
     """Send calls with a ``call_id``, a ``judge``, a ``prompt`` and a ``reply_schema``; returns the table ``calls``.
 
     Each judge's calls go out in the order of their ids, and those that fail are tried again after all the others.
-    A call may have ``metadata`` for the endpoint. A store refuses another endpoint, unless it starts ``afresh``.
+    A call may have ``metadata`` for the endpoint. One that has changed under its old id is sent again. A store refuses
+    another endpoint, unless it starts ``afresh``.
     """
     logs = store.since_fresh_start(afresh)
     logs.pin(endpoint=fingerprint(load_endpoint))
-    calls = materialise(calls.withColumn("estimated_tokens", request_estimate(budget)))
+    digest = F.xxhash64(F.to_json(F.struct(*[name for name in _REQUEST if name in calls.columns])))
+    calls = materialise(calls.withColumns({"estimated_tokens": request_estimate(budget), "call_digest": digest}))
     over_budget = F.col("estimated_tokens") > budget.tokens
-    send = paced_sender(load_endpoint, budget, pacing, order=by_id("call_id"))
-    attempts = send_in_rounds(calls.where(~over_budget), send, logs / "attempt_log")
-    outcomes = last_attempts(attempts, "charged_tokens", "wave", "debt", "reply", "error")
+    send = paced_sender(load_endpoint, budget, pacing, _KEY, by_id("call_id"))
+    attempts = send_in_rounds(calls.where(~over_budget), send, logs / "attempt_log", _KEY)
+    own = attempts.join(calls.select(*_KEY), _KEY, "left_semi")
+    outcomes = last_attempts(own, "charged_tokens", "wave", "debt", "reply", "error")
     tables = {
         "calls": calls.select("call_id", "judge", "estimated_tokens").join(outcomes, "call_id", "left"),
         "ledger": wave_ledger(attempts).orderBy("judge", "wave"),
-        "quarantined_calls": calls.where(over_budget),
+        "quarantined_calls": calls.where(over_budget).drop("call_digest"),
     }
     return store.write_all(tables)["calls"]

@@ -73,7 +73,7 @@ def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
     A model that fails on five different questions, or on all there are, is taken for broken, and nothing is stored.
     """
     maker, errors = fingerprint(load_model), []
-    if any(first[0] == maker for first, _ in _indexed(log).ranges().values()):
+    if any(first[0] == maker for first, _ in _indexed(log).ranges()):
         return
     untried = _identify(prompts, load_model)
     while len(errors) < TRIAL_CASES and (case := untried.first()):

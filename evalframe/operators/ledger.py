@@ -10,13 +10,14 @@ Every attempt is logged with its ``ENTRY``, so the ledger is committed together
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.settings import Budget
 
 # ``debt`` is what the wave began with, and ``idle_before`` counts the empty waves right before it.
 ENTRY = "wave bigint, debt bigint, idle_before bigint, estimated_tokens bigint, charged_tokens bigint"
+WAVE_SCHEMA = f"judge string, n_requests bigint, {ENTRY}"
 
 
 @dataclass
@@ -61,8 +62,16 @@ def wave_ledger(attempts: DataFrame) -> DataFrame:
     )
 
 
-def balances(attempts: DataFrame, budget: Budget) -> DataFrame:
-    """Each judge's ``next_wave`` and ``next_debt`` after the last wave among some attempts."""
-    settled = F.greatest(F.col("debt") + F.col("charged_tokens") - budget.tokens, F.lit(0))
-    following = (F.max("wave") + 1).alias("next_wave"), F.max_by(settled, "wave").alias("next_debt")
-    return wave_ledger(attempts).groupBy("judge").agg(*following)
+def last_waves(waves: DataFrame) -> DataFrame:
+    """Each judge's last row of a ``wave_ledger``, which is all that its balance depends on."""
+    return waves.groupBy("judge").agg(*[F.max_by(name, "wave").alias(name) for name in waves.drop("judge").columns])
+
+
+def balances(waves: DataFrame, budget: Budget) -> DataFrame:
+    """Each judge's ``next_wave`` and ``next_debt`` after the last of some waves."""
+    following = (F.col("wave") + 1).alias("next_wave"), _closing_debt(budget).alias("next_debt")
+    return last_waves(waves).select("judge", *following)
+
+
+def _closing_debt(budget: Budget) -> Column:
+    return F.greatest(F.col("debt") + F.col("charged_tokens") - budget.tokens, F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from evalframe.functions.numbers import divide_down
 from evalframe.models import Endpoint, EndpointLoader, Request, error_text, storable
+from evalframe.models.identity import Declared
 from evalframe.operators import ledger
 from evalframe.operators.budget import assign_waves, prepare_requests
 from evalframe.operators.joins import join_groups
@@ -56,7 +57,7 @@ def paced_sender(
     """
     identity = [*key, "judge", "reply_schema"]
 
-    def send(calls: DataFrame, attempt: int, made_before: DataFrame) -> Iterator[DataFrame]:
+    def send(calls: DataFrame, attempt: int, earlier_waves: DataFrame) -> Iterator[DataFrame]:
         if calls.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off: a speculative task would send its waves twice")
         metadata = F.col("metadata") if "metadata" in calls.columns else F.lit(None)
@@ -72,12 +73,14 @@ def paced_sender(
         rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
         for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):
             # A judge that has calls in one part had some in the part before, which therefore has its balance.
-            balances = ledger.balances(made_before, budget)
+            balances = ledger.balances(earlier_waves, budget)
             due = join_groups(staged.where(F.col("part") == part), balances, ["judge"], "left")
-            made_before = materialise(_send_part(due, identity, load_endpoint, budget, pacing))
-            yield check_attempts(made_before).withColumn("error", F.coalesce("error", rejected))
+            made = materialise(_send_part(due, identity, load_endpoint, budget, pacing))
+            earlier_waves = ledger.wave_ledger(made)
+            yield check_attempts(made).withColumn("error", F.coalesce("error", rejected))
 
-    return send
+    # Another budget or pace changes no reply.
+    return Declared(send, load_endpoint)
 
 
 def _send_part(

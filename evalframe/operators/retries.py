@@ -9,57 +9,72 @@ from pyspark.sql.types import StructType
 from evalframe.functions.calls import attempt_kind
 from evalframe.operators import ledger
 from evalframe.settings import LAST_ATTEMPT
+from evalframe.sources.indexed_log import IndexedLog
 from evalframe.sources.scratch import materialise
-from evalframe.sources.store import Store
+from evalframe.sources.store import Commit, Store
 
 RESPONSE_SCHEMA = "reply string, total_tokens bigint, error string"
 
+_LAST_WAVES = "last_waves"
+
 # Sends calls for the given attempt. Yields their key, judge and response, in one part or in several, and their
-# ledger entry if it sends in waves. It is also shown all attempts made before.
+# ledger entry if it sends in waves. It is also shown each judge's last wave so far.
 Sender = Callable[[DataFrame, int, DataFrame], Iterable[DataFrame]]
 
 
 def send_in_rounds(
     calls: DataFrame, send: Sender, log: Store, key: Sequence[str] = ("call_id",)
 ) -> DataFrame:
-    """Send every call until it gets a reply or has used its last attempt; returns all attempts made.
+    """Send every call until it gets a reply or has used its last attempt.
 
     Each part of a round is committed before anything else is sent, and a restart sends only what has no
     stored response. The rounds end early once nothing has failed.
+
+    Only the commits that can hold one of these calls are opened, and all their attempts are returned. The judges'
+    balances need no others, since every commit carries them forward.
     """
     key = list(key)
     response = StructType.fromDDL(f"judge string, attempt int, {ledger.ENTRY}, {RESPONSE_SCHEMA}")
     schema = StructType([*calls.select(*key).schema, *response])
+    indexed = IndexedLog(log, "attempts", key, schema)
+    opened, last_waves, own_last = indexed.commits_for(calls), _last_waves(indexed, log.commits()), None
 
-    def made_in(attempt: int) -> DataFrame:
-        commits = [commit for commit in log.commits() if commit.name == f"attempt-{attempt}"]
-        return log.read_log("attempts", schema, commits=commits)
+    def made_in(name: str) -> DataFrame:
+        return indexed.read([commit for commit in opened if commit.name == name])
 
     due = calls
     for attempt in range(LAST_ATTEMPT + 1):
         name = f"attempt-{attempt}"
-        unsent = due.join(made_in(attempt), key, "left_anti")
-        if name not in log or not unsent.isEmpty():
-            for responses in send(unsent, attempt, log.read_log("attempts", schema)):
+        unsent = due.join(made_in(name), key, "left_anti")
+        if all(commit.name != name for commit in opened) or not unsent.isEmpty():
+            for responses in send(unsent, attempt, last_waves):
                 absent = [field for field in response if field.name not in responses.columns]
                 made = responses.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
                 made = made.withColumn("attempt", F.lit(attempt))
-                with log.commit(name) as commit:
-                    commit.write("attempts", made.select(*schema.names))
-        failed = made_in(attempt).where(F.col("error").isNotNull())
+                with log.commit(name, own_last) as commit:
+                    waves = ledger.wave_ledger(indexed.write(commit, made.select(*schema.names), own_last))
+                    last_waves = commit.write(_LAST_WAVES, ledger.last_waves(waves.unionByName(last_waves)))
+                opened.append(own_last := commit)
+        failed = made_in(name).where(F.col("error").isNotNull())
         if failed.isEmpty():
             break
         due = calls.join(failed, key, "left_semi")
         if attempt == 0:
             # Few calls need a retry. Setting them aside spares each later attempt a pass over all calls.
             calls = due = materialise(due)
-    return log.read_log("attempts", schema)
+    return indexed.read(opened)
+
+
+def _last_waves(log: IndexedLog, commits: Sequence[Commit]) -> DataFrame:
+    if commits and _LAST_WAVES in commits[-1].tables():
+        return commits[-1].read(_LAST_WAVES, ledger.WAVE_SCHEMA)
+    return ledger.last_waves(ledger.wave_ledger(log.read(commits)))
 
 
 def replay(recorded: DataFrame) -> Sender:
     """A sender that responds with what a call log recorded, to study retries without calling a judge."""
 
-    def send(calls: DataFrame, attempt: int, made_before: DataFrame) -> Iterator[DataFrame]:
+    def send(calls: DataFrame, attempt: int, earlier_waves: DataFrame) -> Iterator[DataFrame]:
         responses = recorded.where(F.col("attempt") == attempt).select(
             "call_id", "attempt", "reply", "total_tokens", "error"
         )

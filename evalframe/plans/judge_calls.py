@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalframe.learning.regressions import fit_token_use
+from evalframe.models.identity import fingerprint
 from evalframe.operators import attempts, budget, replies, retries
 from evalframe.settings import ATTEMPT_KEY
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table
+from evalframe.sources.versions import table_version
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,11 +105,12 @@ def judge_retry_rounds(
     """Send all calls in up to five rounds of retries, and account for each round.
 
     By default the judge responds with what the log recorded; to call a real one, pass a ``paced_sender``.
-    Stores every attempt and the calls ``given_up``.
+    Stores every attempt and the calls ``given_up``. The folder refuses another sender, and other calls for a real one.
     """
     log, store = _log(spark, tables), Store(spark, output)
     request = ["reply_schema", "prompt"] if send else []
     calls = attempts.first_attempts(log, "judge", *request)
+    store.pin(sender=fingerprint(send), calls=send and table_version(calls))
     made = retries.send_in_rounds(calls, send or retries.replay(log), store / "attempt_log")
     store.write("given_up", retries.given_up(made).select("call_id", "judge", "error"))
     return retries.round_totals(made)

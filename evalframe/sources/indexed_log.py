@@ -1,16 +1,22 @@
-"""A log whose commits record the range of their keys, so that a lookup opens only those that can hold its own."""
+"""A log whose commits record the range of their keys, so that a lookup opens only those that can hold its own.
+
+A commit's index file also takes in the latest earlier ones that are no longer than itself, and names the one before
+those. So the ranges of ``n`` commits are read from about ``log n`` files, and each is rewritten as many times.
+"""
 
 import bisect
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evalframe.sources.folders import read_text, write_text
 from evalframe.sources.key_ranges import Key, boundaries_up_to
-from evalframe.sources.store import Commit, Schema, Store, commit_number
+from evalframe.sources.store import Commit, Schema, Store
 
-_INDEX = "key_range"
+_INDEX = "key_ranges.json"
 
 
 @dataclass(frozen=True)
@@ -28,42 +34,55 @@ class IndexedLog:
 
     def append(self, rows: DataFrame, after: Commit | None = None) -> Commit:
         with self.store.commit(after=after) as commit:
-            self.write(commit, rows)
+            self.write(commit, rows, after)
         return commit
 
-    def write(self, commit: Commit, rows: DataFrame) -> DataFrame:
+    def write(self, commit: Commit, rows: DataFrame, after: Commit | None = None) -> DataFrame:
         """Add the table and its index to an open commit; returns the rows as they are read back."""
         written, key = commit.write(self.table, rows, self.file_format), F.struct(*self.key)
-        commit.write(_INDEX, written.agg(F.min(key).alias("first"), F.max(key).alias("last")))
+        index = {"ranges": [[commit.number, *written.agg(F.min(key), F.max(key)).first()]], "earlier": None}
+        for folder, ranges in self._index_files([after] if after else self.store.commits()):
+            if len(ranges) > len(index["ranges"]):
+                index["earlier"] = folder
+                break
+            index["ranges"] += ranges
+        write_text(self.store.spark, f"{commit.path}/{_INDEX}", json.dumps(index))
         return written
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         return self.store.read_log(self.table, self.schema, self.file_format, commits)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the commits whose range has one of the wanted keys. The other commits' rows aren't opened."""
-        ranges = self.ranges()
-        starts = sorted({first for first, _ in ranges.values()})
+        """The rows of the commits that can hold one of the wanted keys. The others aren't opened."""
+        return self.read(self.commits_for(wanted))
+
+    def commits_for(self, wanted: DataFrame) -> list[Commit]:
+        """The commits whose range has one of the wanted keys, and those that the index doesn't know."""
+        commits = self.store.commits()
+        ranges = self._ranges(commits)
+        starts = sorted({ends[0] for ends in ranges.values() if ends})
         key, key_type = F.struct(*self.key), wanted.select(*self.key).schema
         # One key per start is enough: a range has a wanted key exactly if it has the first one from its start on.
         by_start = wanted.groupBy(boundaries_up_to(key, key_type, starts).alias("passed")).agg(F.min(key))
         firsts = sorted(tuple(first) for _, first in by_start.collect()) if starts else []
 
-        def is_wanted(first: Key, last: Key) -> bool:
-            return bisect.bisect_left(firsts, first) < bisect.bisect_right(firsts, last)
+        def is_wanted(ends: tuple[Key, Key] | None) -> bool:
+            return ends is not None and bisect.bisect_left(firsts, ends[0]) < bisect.bisect_right(firsts, ends[1])
 
-        return self.read([*self._commits()[0], *[commit for commit, ends in ranges.items() if is_wanted(*ends)]])
+        return [commit for commit in commits if commit.number not in ranges or is_wanted(ranges[commit.number])]
 
-    def ranges(self) -> dict[Commit, tuple[Key, Key]]:
-        """The first and the last key of each indexed commit that has rows."""
-        indexed = {commit.number: commit for commit in self._commits()[1]}
-        if not indexed:
-            return {}
-        index = self.store.read_log(_INDEX, commits=list(indexed.values())).select(commit_number(), "first", "last")
-        return {indexed[number]: (tuple(first), tuple(last)) for number, first, last in index.collect() if first}
+    def ranges(self) -> list[tuple[Key, Key]]:
+        """The first and the last key of each indexed commit that has rows, in the order of the keys."""
+        return sorted(filter(None, self._ranges(self.store.commits()).values()))
 
-    def _commits(self) -> tuple[list[Commit], list[Commit]]:
-        """Those from before the log was indexed, which may hold any key, and those since."""
-        commits = self.store.commits()
-        n_plain = bisect.bisect_left(commits, True, key=lambda commit: _INDEX in commit.tables())
-        return commits[:n_plain], commits[n_plain:]
+    def _ranges(self, commits: Sequence[Commit]) -> dict[int, tuple[Key, Key] | None]:
+        listed = (entry for _, ranges in self._index_files(commits) for entry in ranges)
+        return {number: first and (tuple(first), tuple(last)) for number, first, last in listed}
+
+    def _index_files(self, commits: Sequence[Commit]) -> Iterator[tuple[str, list]]:
+        """The folder and the ranges of each file that the last commit's index leads to, the latest first."""
+        folder = commits[-1].folder if commits and _INDEX in commits[-1].tables() else None
+        while folder:
+            index = json.loads(read_text(self.store.spark, f"{self.store.path}/{folder}/{_INDEX}"))
+            yield folder, index["ranges"]
+            folder = index["earlier"]

@@ -133,9 +133,8 @@ class RangeTable:
         layout = ["_bucket", "_part"]
         written = commit.write(table, rows.sortWithinPartitions(*layout, *self._key), partition_by=layout)
         found = written.groupBy(*layout).agg(F.min(self._unit), F.count("*")).collect()
-        prefix = f"{commit.path.rpartition('/')[2]}/{table}"
         return [
-            (bucket, tuple(first_unit), _Folder(f"{prefix}/_bucket={bucket}/_part={part}", n_rows))
+            (bucket, tuple(first_unit), _Folder(f"{commit.folder}/{table}/_bucket={bucket}/_part={part}", n_rows))
             for bucket, part, first_unit, n_rows in sorted(found)
         ]
 

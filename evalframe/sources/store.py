@@ -42,6 +42,11 @@ class Commit:
     number: int
     name: str
 
+    @property
+    def folder(self) -> str:
+        """The path relative to the store."""
+        return self.path.rpartition("/")[2]
+
     def write(
         self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:

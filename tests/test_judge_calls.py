@@ -101,7 +101,7 @@ def test_logged_calls_can_be_sent_to_a_judge_function_except_those_over_budget(s
 def flaky_sender(sent):
     """Call n fails in its first n attempts."""
 
-    def send(calls, attempt, made_before):
+    def send(calls, attempt, earlier_waves):
         sent.extend((attempt, call_id) for (call_id,) in tuples(calls, "call_id"))
         error = F.when(F.col("call_id") > attempt, f"failure {attempt}")
         yield calls.withColumns({"error": error, "reply": F.lit("text"), "total_tokens": F.lit(1).cast("bigint")})

@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 import time
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +95,23 @@ def test_a_restart_keeps_the_debt_and_sends_no_settled_request_again(store, tall
     assert_sound_ledger(send(rows[-9:], stand_ins.overcharging_endpoint, afresh=True), SMALL)
 
 
+def test_later_calls_inherit_the_debt_without_opening_earlier_commits_and_a_changed_call_is_sent_again(store):
+    def endpoint(request):
+        return Reply(request.text.split()[0], int(request.metadata))
+
+    def send(*calls):
+        sent = token_ledger.run(frame(CALLS, calls), store, lambda name: endpoint, SMALL, Pacing(0))
+        return tuples(sent, "call_id", "reply", "wave", "debt")
+
+    assert send((1, "a", "first", "130")) == [(1, "first", 0, 0)]
+    assert send((2, "b", "second", "5"), (3, "b", "third", "5")) == [(2, "second", 0, 0), (3, "third", 0, 0)]
+    # The only commit with an attempt of judge a is corrupted on purpose.
+    for path in Path((store / "attempt_log").commits()[0].path).rglob("*.parquet"):
+        path.write_text("no Parquet")
+    again = send((2, "b", "second", "5"), (3, "b", "reworded", "5"), (4, "a", "fourth", "5"))
+    assert again == [(2, "second", 0, 0), (3, "reworded", 1, 0), (4, "fourth", 1, 30)]
+
+
 @pytest.mark.parametrize("source", ["sample_tables", "awkward_tables"])
 def test_every_logged_call_is_charged_twice_what_its_last_attempt_recorded(spark, request, source):
     tables = request.getfixturevalue(source)

@@ -23,6 +23,8 @@ from evalframe.operators.batches import RESULTS, process_once
 from evalframe.operators.inference import generate
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, ReportSettings
+from evalframe.sources import indexed_log
+from evalframe.sources.folders import read_text
 from evalframe.sources.indexed_log import IndexedLog
 from evalframe.sources.versions import folder_versions, table_version
 from tests.support import at, frame, tuples
@@ -254,7 +256,7 @@ def test_a_remote_model_keeps_a_bounded_number_of_requests_under_way(monkeypatch
     assert [sent.count(text) for text in texts] == [3, 1, 2, *[1] * 20] and max(peaks) == 4
 
 
-def test_many_batches_are_bounded_and_each_reads_only_its_own_files(spark, store):
+def test_many_batches_are_bounded_and_each_reads_only_its_own_files(spark, store, monkeypatch):
     opened = []
 
     def work(batch, tasks):
@@ -264,9 +266,14 @@ def test_many_batches_are_bounded_and_each_reads_only_its_own_files(spark, store
     log = IndexedLog(store, RESULTS, ["id"], "id bigint")
     results = process_once(spark.range(204).select((F.col("id") % 102).alias("id")), work, log, batch_rows=3)
     assert tuples(results) == [(number, False) for number in range(102)]
-    assert sorted(log.ranges().values()) == [((first,), (first + 2,)) for first in range(0, 102, 3)]
+    assert log.ranges() == [((first,), (first + 2,)) for first in range(0, 102, 3)]
     assert len(opened) == len(set(opened)) == 34
 
+    index_files = []
+    monkeypatch.setattr(indexed_log, "read_text", lambda _, path: index_files.append(path) or read_text(spark, path))
+    assert tuples(log.lookup(spark.range(4, 5))) == [(3,), (4,), (5,)]
+    assert [int(Path(path).parent.name[:8]) for path in index_files] == [34, 32]
+
 
 def test_a_lookup_opens_only_the_commits_that_can_hold_its_keys(store):
     log = IndexedLog(store, "rows", ["name", "id"], "name string, id bigint")
