@@ -4,16 +4,18 @@ A wave is filled by estimates, since a charge is known only after its request. W
 minute's budget is a debt: the next wave has that much less room, and stays empty if nothing fits. Unused budget is
 lost, not saved. So over time a judge is never charged much more than its budget, however wrong the estimates are.
 
-Every attempt is logged with its ``ENTRY``, so the ledger is committed together with the replies.
+Every attempt is logged with its ``ENTRY``, so the ledger is committed together with the replies. ``minute_ledger``
+applies the same rules to any call log, by the clock, which gives the balance of a judge that several jobs share.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evalframe.settings import Budget
+from evalframe.functions.calls import request_estimate
+from evalframe.settings import ATTEMPT_KEY, Budget
 
 # ``debt`` is what the wave began with, and ``idle_before`` counts the empty waves right before it.
 ENTRY = "wave bigint, debt bigint, idle_before bigint, estimated_tokens bigint, charged_tokens bigint"
@@ -73,5 +75,31 @@ def balances(waves: DataFrame, budget: Budget) -> DataFrame:
     return last_waves(waves).select("judge", *following)
 
 
+def minute_charges(log: DataFrame, budget: Budget) -> DataFrame:
+    """Per judge and ``minute`` of a call log or stream: the requests, their estimates and their charges."""
+    estimate = request_estimate(budget)
+    charged = F.when(F.col("total_tokens") >= 0, F.col("total_tokens")).otherwise(estimate)
+    tokens = {"estimated_tokens": estimate, "charged_tokens": charged}
+    return (
+        log.select(*ATTEMPT_KEY, "judge", "ts", *[value.alias(name) for name, value in tokens.items()])
+        .dropDuplicates(ATTEMPT_KEY)
+        .groupBy("judge", F.window("ts", "1 minute")["start"].alias("minute"))
+        .agg(F.count("*").alias("n_requests"), *[F.sum(name).alias(name) for name in tokens])
+    )
+
+
+def minute_ledger(charges: DataFrame, budget: Budget) -> DataFrame:
+    """Add to ``minute_charges`` the ``debt`` that each minute began with, and its ``closing_debt``.
+
+    The debt is defined minute by minute, but needs no loop: it is how far the running total of charges less budget
+    lies above its lowest point so far. A judge has one row per minute at most, however many calls it gets.
+    """
+    in_order = Window.partitionBy("judge").orderBy("minute")
+    allowed = F.expr("unix_seconds(minute) div 60") * budget.tokens
+    excess = F.sum("charged_tokens").over(in_order) - F.col("charged_tokens") - allowed
+    indebted = charges.withColumn("excess", excess).withColumn("debt", F.col("excess") - F.min("excess").over(in_order))
+    return indebted.withColumn("closing_debt", _closing_debt(budget)).drop("excess")
+
+
 def _closing_debt(budget: Budget) -> Column:
     return F.greatest(F.col("debt") + F.col("charged_tokens") - budget.tokens, F.lit(0))

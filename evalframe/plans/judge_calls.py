@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from evalframe.learning.regressions import fit_token_use
 from evalframe.models.identity import fingerprint
-from evalframe.operators import attempts, budget, replies, retries
-from evalframe.settings import ATTEMPT_KEY
+from evalframe.operators import attempts, budget, ledger, replies, retries
+from evalframe.settings import ATTEMPT_KEY, Budget
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table
 from evalframe.sources.versions import table_version
@@ -88,6 +88,11 @@ def usage_60s(spark: SparkSession, tables: str) -> DataFrame:
     return budget.rolling_usage(_log(spark, tables))
 
 
+def judge_debt(spark: SparkSession, tables: str, limits: Budget = Budget()) -> DataFrame:
+    """Per judge and minute: the tokens really charged, and the debt that earlier minutes over the budget had left."""
+    return ledger.minute_ledger(ledger.minute_charges(_log(spark, tables), limits), limits)
+
+
 def plan_waves(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Plan sending all calls again in one-minute waves within the budget.
 

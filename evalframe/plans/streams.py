@@ -50,6 +50,14 @@ def stream_usage(spark: SparkSession, tables: str, output: str | None = None, in
     return judge.live_usage(attempts, Store(spark, output)).run(interval)
 
 
+def stream_judge_debt(
+    spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Each judge's token debt per minute as attempts arrive, from all the jobs that share it."""
+    attempts = stream_table(spark, tables, "judge_calls")
+    return judge.live_debt(attempts, Store(spark, output)).run(interval)
+
+
 def stream_call_outcomes(
     spark: SparkSession, tables: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:

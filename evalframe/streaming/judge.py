@@ -1,4 +1,6 @@
-"""Live work on a judge's calls: their load, their outcomes, their replies, and judging new answers."""
+"""Live work on a judge's calls: their load, their debt, their outcomes, their replies, and judging new answers."""
+
+import dataclasses
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import spread
 from evalframe.operators.cases import to_test_cases, without_case
 from evalframe.operators.judging import JUDGED_SCHEMA, measure, measurement_rows
+from evalframe.operators.ledger import minute_charges, minute_ledger
 from evalframe.operators.replies import TYPED_VALUES, VALID, checkable_replies, validate_replies
 from evalframe.settings import ATTEMPT_KEY, CASE_KEY, Budget
 from evalframe.sources.keyed_table import KeyedTable
@@ -34,6 +37,16 @@ def live_usage(attempts: DataFrame, store: Store, budget: Budget = Budget()) ->
     return _upserted(usage, store, ["judge", "window_start"], budget=budget)
 
 
+def live_debt(attempts: DataFrame, store: Store, budget: Budget = Budget()) -> LiveTable:
+    """Each judge's charges and token debt per minute, over all the jobs that call it.
+
+    A late attempt may raise the debt of every minute after its own. So only the charges are stored, which a batch
+    changes in its own minutes alone, and the debts are derived on reading, under any token limit.
+    """
+    charges = _upserted(minute_charges(attempts, budget), store, ["judge", "minute"], reply_tokens=budget.reply_tokens)
+    return dataclasses.replace(charges, read=lambda: minute_ledger(charges.read(), budget))
+
+
 def live_call_outcomes(attempts: DataFrame, store: Store) -> LiveTable:
     """Where each call stands, by the error of its highest attempt so far.
 

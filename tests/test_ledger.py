@@ -10,10 +10,11 @@ import pytest
 
 from evalframe.jobs import token_ledger
 from evalframe.models import Reply, stand_ins
+from evalframe.operators.ledger import minute_charges, minute_ledger
 from evalframe.operators.pacing import Pacing
 from evalframe.plans.jobs import token_ledger_job
 from evalframe.settings import Budget
-from tests.support import frame, records, run_sql, tuples
+from tests.support import at, frame, records, run_sql, tuples
 
 CALLS = "call_id bigint, judge string, prompt string, metadata string, reply_schema string"
 SMALL = Budget(calls=5, token_limit=100, safety=1.0, reply_tokens=10)
@@ -124,3 +125,24 @@ def test_every_logged_call_is_charged_twice_what_its_last_attempt_recorded(spark
     """
     expected = [tuple(call.values()) for call in run_sql(statement, tables)]
     assert sorted(tuple(call.values())[:4] for call in sent) == expected
+
+
+def test_the_debt_of_recorded_calls_is_that_of_a_walk_through_every_minute():
+    generator = random.Random(4)
+    reported = [None, -1, 0, 30, 70, 100, 450]
+    calls = [(generator.choice("aab"), generator.randrange(18_000), generator.choice(reported)) for _ in range(400)]
+    log = [
+        {"call_id": call_id, "attempt": 0, "judge": judge, "ts": at(second), "prompt": "", "total_tokens": tokens}
+        for call_id, (judge, second, tokens) in enumerate(calls)
+    ]
+    charges, expected = collections.defaultdict(list), []
+    for judge, second, tokens in calls:
+        charges[judge, second // 60].append(SMALL.reply_tokens if tokens in (None, -1) else tokens)
+    for judge in "ab":
+        debt = 0
+        for minute in range(300):
+            made = charges[judge, minute]
+            opening, debt = debt, max(0, debt + sum(made) - SMALL.tokens)
+            expected += [(judge, at(60 * minute), len(made), 10 * len(made), sum(made), opening, debt)] if made else []
+    assert tuples(minute_ledger(minute_charges(frame("judge_calls", log + log[:50]), SMALL), SMALL)) == expected
+    assert 50 < sum(row[5] > 0 for row in expected) < len(expected) - 50

@@ -24,6 +24,7 @@ STREAMED_TABLES = {
     streams.stream_verdict: "metric_scores",
     streams.stream_best_checkpoint: "trainer_log",
     streams.stream_usage: "judge_calls",
+    streams.stream_judge_debt: "judge_calls",
     streams.stream_call_outcomes: "judge_calls",
     streams.stream_judge_replies: "judge_calls",
     streams.stream_score_answers: "tuned_answers",
