@@ -8,6 +8,9 @@ name is None where the input doesn't record one. Results are stored under their
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+# The error of a request that a model didn't send. Unlike a failed one, it is asked again on a restart.
+POSTPONED = "postponed: the provider is unavailable"
+
 
 class Prompt(NamedTuple):
     """``text`` is what to send. The other fields are there for models that format their own input."""

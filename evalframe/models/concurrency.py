@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from evalframe.models import Completion, Model, Prompt, error_text
+from evalframe.models import POSTPONED, Completion, Model, Prompt, error_text
 
 # The HTTP client errors that may pass: request timeout and too many requests.
 _PASSING_STATUSES = (408, 429)
@@ -14,32 +14,50 @@ _PASSING_STATUSES = (408, 429)
 
 @dataclass(frozen=True)
 class Concurrency:
-    """How many ``requests`` a task has under way, and how often each is tried. The wait doubles with each failure."""
+    """How many ``requests`` a task has under way, and how often each is tried. The wait doubles with each failure.
+
+    A provider is taken for unavailable once ``outage_after`` requests in a row have used up all their attempts.
+    """
 
     requests: int = 8
     attempts: int = 3
     first_wait_seconds: float = 1.0
+    outage_after: int = 16
 
     def __post_init__(self) -> None:
-        if self.requests < 1 or self.attempts < 1:
-            raise ValueError("at least one request and one attempt must be allowed")
+        if min(self.requests, self.attempts, self.outage_after) < 1:
+            raise ValueError("at least one request, one attempt and one failure must be allowed")
 
 
 def concurrent_model(answer: Callable[[Prompt], Completion], concurrency: Concurrency = Concurrency()) -> Model:
     """A model that calls ``answer`` from several threads and keeps the order of the prompts.
 
     A timeout, a lost connection, a rate limit or a server's error is tried again. A request that fails for good
-    becomes a completion with an ``error``; it holds up no other request and makes none repeat.
+    becomes a completion with an ``error``; it holds up no other request and makes none repeat. In an outage, the
+    requests that haven't begun are ``POSTPONED`` at once, instead of each waiting for its own failure.
     """
+    n_exhausted = 0
 
-    def answer_or_fail(prompt: Prompt) -> Completion:
-        for attempt in range(1, concurrency.attempts + 1):
+    def try_repeatedly(prompt: Prompt) -> Completion:
+        for failures in range(concurrency.attempts - 1):
             try:
                 return answer(prompt)
             except Exception as error:
-                if attempt == concurrency.attempts or not _may_pass(error):
-                    return Completion(None, error=error_text(error))
-            time.sleep(concurrency.first_wait_seconds * 2 ** (attempt - 1))
+                if not _may_pass(error):
+                    raise
+            time.sleep(concurrency.first_wait_seconds * 2**failures)
+        return answer(prompt)
+
+    def answer_or_fail(prompt: Prompt) -> Completion:
+        nonlocal n_exhausted
+        if n_exhausted >= concurrency.outage_after:
+            return Completion(None, error=POSTPONED)
+        try:
+            completion, n_exhausted = try_repeatedly(prompt), 0
+            return completion
+        except Exception as error:
+            n_exhausted = n_exhausted + 1 if _may_pass(error) else 0
+            return Completion(None, error=error_text(error))
 
     def model(prompts: Sequence[Prompt]) -> Iterator[Completion]:
         with ThreadPoolExecutor(concurrency.requests) as pool:

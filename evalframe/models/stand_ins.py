@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from evalframe.functions.text import WORD_PATTERN
 from evalframe.models import Completion, Endpoint, Judge, JudgedCase, Measurement, Model, Prompt, Reply, Request
+from evalframe.models.concurrency import Concurrency, concurrent_model
 from evalframe.settings import (
     CONTEXTUAL_RELEVANCY,
     CORRECTNESS,
@@ -47,6 +48,29 @@ def mirror_model(name: str, adapter: str | None) -> Model:
     return lambda prompts: map(answer, prompts)
 
 
+def unreliable_model(name: str, adapter: str | None) -> Model:
+    """``mirror_model`` as if at a busy provider, which is sent several requests at a time.
+
+    It refuses a prompt over the input limit. By the prompt's length, it never answers one request in fifty, and
+    turns down the first try of one in seven.
+    """
+    reliable, turned_down = mirror_model(name, adapter), set()
+
+    def answer(prompt: Prompt) -> Completion:
+        if len(prompt.text) % 50 == 0:
+            raise TimeoutError("no reply in time")
+        if len(prompt.text) % 7 == 0 and prompt not in turned_down:
+            turned_down.add(prompt)
+            raise ConnectionError("HTTP 429: rate_limit")
+        turned_down.discard(prompt)
+        [completion] = reliable([prompt])
+        if completion.truncated:
+            raise ValueError("the prompt is too long")
+        return completion
+
+    return concurrent_model(answer, Concurrency(first_wait_seconds=0))
+
+
 def keyword_model(name: str, adapter: str | None) -> Model:
     """Repeats the longer words of the question and, if it is shown one, of the baseline answer."""
     return lambda prompts: [_keywords(prompt) for prompt in prompts]

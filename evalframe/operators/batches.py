@@ -65,11 +65,13 @@ def process_once(
     log: IndexedLog,
     batch_rows: int,
     reusable: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    review: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """One result per key of the items: ``reused`` from the log, or else made by ``work`` now and appended.
 
     ``work`` gets a batch of at most ``batch_rows`` and the number of tasks to spread it over. Items with the same
     key are in the same batch. The items are computed once. ``reusable`` picks the stored results that count.
+    ``review`` is shown each batch's results once they are committed, and may end the work by raising.
     """
     key, pending, stored = list(log.key), materialise(items), log.read([])
     if log.store.commits():
@@ -79,4 +81,6 @@ def process_once(
     for batch, size in bounded_batches(pending, key, batch_rows):
         tasks = min(size, max(cores, math.ceil(size / _ROWS_PER_TASK)))
         commits.append(log.append(work(batch, tasks), after=commits[-1] if commits else None))
+        if review:
+            review(log.read(commits[-1:]))
     return log.read(commits).withColumn("reused", F.lit(False)).unionByName(stored.withColumn("reused", F.lit(True)))

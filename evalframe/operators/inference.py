@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evalframe.functions.text import preview
-from evalframe.models import Completion, Model, ModelLoader, Prompt, error_text, storable
+from evalframe.models import POSTPONED, Completion, Model, ModelLoader, Prompt, error_text, storable
 from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import RESULTS, process_once
 from evalframe.operators.joins import join_groups
@@ -32,6 +32,10 @@ _KEY = ["maker", "request_id"]
 _ANSWER_SCHEMA = "maker string, request_id string, answer string, prompt_tokens bigint, truncated boolean, error string"
 
 
+class Outage(RuntimeError):
+    """A model has postponed requests. All that it answered before is stored."""
+
+
 def generate(
     prompts: DataFrame,
     load_model: ModelLoader,
@@ -48,7 +52,8 @@ def generate(
     model gets none of them. Rows with a different ``scope``, such as a revision of the weights, share no answer.
 
     A request that fails gets its ``error`` in place of an answer. That is kept too, and is asked again only with
-    ``retry_failed``. At most ``max_tasks`` tasks call the model at a time.
+    ``retry_failed``. If the model postpones a request, the batch is committed and an ``Outage`` is raised; a restart
+    goes on with what was postponed. At most ``max_tasks`` tasks call the model at a time.
     """
     requests = _identify(prompts, load_model)
 
@@ -60,10 +65,14 @@ def generate(
 
     def reusable(stored: DataFrame) -> DataFrame:
         answered = stored.where(F.col("error").isNull())
-        failed = stored.where(F.col("error").isNotNull()).join(answered.select(*_KEY), _KEY, "left_anti")
+        failed = stored.where(F.col("error") != POSTPONED).join(answered.select(*_KEY), _KEY, "left_anti")
         return answered if retry_failed else answered.unionByName(failed.dropDuplicates(_KEY))
 
-    answers = process_once(requests.select(*_KEY, *_REQUEST), work, _indexed(log), batch_rows, reusable)
+    def review(committed: DataFrame) -> None:
+        if n_postponed := committed.where(F.col("error") == POSTPONED).count():
+            raise Outage(f"the model postponed {n_postponed} requests; run the job again once its provider is back")
+
+    answers = process_once(requests.select(*_KEY, *_REQUEST), work, _indexed(log), batch_rows, reusable, review)
     return join_groups(requests, answers, _KEY).select(*prompts.columns, *answers.drop("request_id").columns)
 
 

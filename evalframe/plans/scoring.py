@@ -25,6 +25,21 @@ def generate_batch(
     return inference.generate(ready, load_model, log).select(*CASE_KEY, "answer", "prompt_tokens", "truncated")
 
 
+def generate_remotely(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    load_model: ModelLoader = stand_ins.unreliable_model,
+    max_tasks: int | None = None,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Answer all cases through a remote model, several at a time; a case that fails for good has an error instead."""
+    built = prompts.build_prompts(*read_tables(spark, tables, "baseline_answers", "eval_runs", "chat_templates"))
+    ready, log = built.where("status = 'ok'"), Store(spark, output) / "answer_log"
+    answers = inference.generate(ready, load_model, log, max_tasks=max_tasks, retry_failed=retry_failed)
+    return answers.select(*CASE_KEY, "answer", "error")
+
+
 def judge_test_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Baseline answers as the judge's test cases, with context only in runs that have enough of it."""
     answers = cases.with_context(read_table(spark, tables, "baseline_answers"))

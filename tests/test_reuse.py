@@ -20,7 +20,7 @@ from evalframe.models import Completion, Measurement, Prompt
 from evalframe.models.chat_api import ChatApi
 from evalframe.models.concurrency import Concurrency, concurrent_model
 from evalframe.operators.batches import RESULTS, process_once
-from evalframe.operators.inference import generate
+from evalframe.operators.inference import Outage, generate
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, ReportSettings
 from evalframe.sources import indexed_log
@@ -220,6 +220,27 @@ def test_a_failed_request_costs_no_other_answer_and_is_retried_only_on_demand(st
     assert len(tally.events()) == len(paid) + 2
 
 
+def test_an_outage_ends_the_job_with_its_answers_stored_and_fails_only_the_requests_that_were_sent(store, tally):
+    def answer(prompt):
+        tally.add(prompt.text)
+        if 15 < len(tally.events()) <= 21:
+            raise ConnectionError("the provider is down")
+        return Completion(prompt.text.upper())
+
+    def load(name, adapter):
+        return concurrent_model(answer, Concurrency(requests=1, attempts=2, first_wait_seconds=0, outage_after=3))
+
+    def errors(**options):
+        prompts = frame(PROMPTS, [(idx, "m", f"p{idx}", "q") for idx in range(40)])
+        return tuples(generate(prompts, load, store, batch_rows=20, max_tasks=1, **options), "error")
+
+    with pytest.raises(Outage, match="postponed 2 requests"):
+        errors()
+    assert len(store.commits()) == 1 and len(tally.events()) == 15 + 3 * 2
+    assert errors() == [(None,)] * 37 + [("ConnectionError: the provider is down",)] * 3
+    assert errors(retry_failed=True) == [(None,)] * 40 and len(tally.events()) == 40 + 3 * 2
+
+
 def test_a_case_without_an_answer_counts_as_failed_and_a_broken_model_stores_nothing(store, tally):
     rows, judge = qa_rows(golden_eval=[("lost", "a"), ("q", "a")]), grading(tally, weight=1)
     with pytest.raises(RuntimeError, match="every trial case"):
