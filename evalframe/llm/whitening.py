@@ -8,6 +8,7 @@ The covariance is a sum of matrix products over centred vectors, so a large comm
 one value per dimension or pair of dimensions reaches the driver.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,7 +23,11 @@ from evalframe.functions import ColumnOrName
 from evalframe.llm import vectors
 from evalframe.llm.planning import join_back, unused_names
 from evalframe.llm.ragged import Ragged
+from evalframe.sources.folders import read_text, write_text
 from evalframe.sources.scratch import materialise
+from evalframe.sources.store import Store
+
+_FIT = "whitener.json"
 
 
 class Moments(NamedTuple):
@@ -52,6 +57,21 @@ class Whitener:
         signs = [np.sign(max(components[:, column], key=abs)) for column in kept]
         return cls(moments, eigenvalues[kept], components[:, kept] * signs)
 
+    @classmethod
+    def load(cls, store: Store) -> "Whitener":
+        """The fit that was last saved to a store, bit for bit."""
+        saved = json.loads(read_text(store.spark, f"{store.latest().path}/{_FIT}"))
+        n_dims, n_components = len(saved["mean"]), len(saved["eigenvalues"])
+        covariance = np.reshape(saved["covariance"], (n_dims, n_dims))
+        fitted = Moments(saved["n"], saved["sums"], np.array(saved["mean"]), covariance)
+        return cls(fitted, np.array(saved["eigenvalues"]), np.reshape(saved["components"], (n_dims, n_components)))
+
+    def save(self, store: Store) -> None:
+        """Commit the fit as JSON. Queries and later rows must be whitened by the same one to be comparable."""
+        fields = {**self.moments._asdict(), "eigenvalues": self.eigenvalues, "components": self.components}
+        with store.commit("whitener") as commit:
+            write_text(store.spark, f"{commit.path}/{_FIT}", json.dumps(fields, default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from evalframe.llm import queries, vectors
-from evalframe.llm.whitening import Whitening
+from evalframe.llm.whitening import Moments, Whitener, Whitening
 from tests.llm.corpus import cluttered
 from tests.support import frame, records, tuples
 
@@ -49,9 +49,13 @@ def test_weights_stand_for_the_copies_or_ignore_them(many_tasks, count_copies):
     assert whitening.identity_error() < 1e-10
 
 
-def test_a_fit_can_whiten_other_vectors():
+def test_a_saved_fit_can_whiten_other_vectors(store):
     matrix, others = skewed_matrix(n_copies=0), np.eye(6)
-    whitener = Whitening(table(enumerate(matrix.tolist()))).whitener
+    without_rows = Whitener.fit(Moments(0, [], np.zeros(0), np.zeros((0, 0))))
+    for fitted in (without_rows, Whitening(table(enumerate(matrix.tolist()))).whitener):
+        fitted.save(store)
+        whitener = Whitener.load(store)
+        np.testing.assert_equal(vars(whitener), vars(fitted))
     found = tuples(table(enumerate(others.tolist())).select("vec_id", whitener.project()))
     assert_equal_up_to_signs(np.array([vector for _, vector in found]), plain_whitening(others, matrix, 6)[0])
 
