@@ -104,12 +104,13 @@ _OPTIONS = {
     "--calls": _setting(Budget.calls, "a judge's limit of calls per minute"),
     "--token-limit": _setting(Budget.token_limit, "a judge's limit of tokens per minute"),
     "--wave-seconds": _setting(Pacing.wave_seconds, "rest before each wave of judge calls"),
+    "--outage-after": _setting(Pacing.outage_after, "stop once so many judge calls in a row get no reply; 0 for never"),
     "--stages": {"nargs": "+", "choices": three_stage.STAGES, "default": three_stage.STAGES, "help": "stages to run"},
     "--every": _setting("1 minute", "how often to look for new files"),
     "--afresh": {"action": "store_true", "help": "reuse no earlier result; later runs go on from this one"},
 }
 _SAMPLING = ["--split", "--sample-size", "--per-category", "--seed", "--threshold"]
-_BUDGET = ["--calls", "--token-limit", "--wave-seconds"]
+_BUDGET = ["--calls", "--token-limit", "--wave-seconds", "--outage-after"]
 # Of the options in a tuple, exactly one must be given.
 _JUDGE = [("--judge", "--endpoint"), "--judge-id", *_BUDGET, "--batch-rows"]
 _LOCAL_JUDGE = ["--judge", "--judge-id", "--batch-rows"]
@@ -159,7 +160,8 @@ def _handed_over(figures: DataFrame, store: Store, args: Namespace) -> DataFrame
 
 
 def _remote_judge(args: Namespace) -> RemoteJudge:
-    return RemoteJudge(args.endpoint, Budget(args.calls, args.token_limit), Pacing(args.wave_seconds))
+    pacing = Pacing(args.wave_seconds, outage_after=args.outage_after)
+    return RemoteJudge(args.endpoint, Budget(args.calls, args.token_limit), pacing)
 
 
 def _rubrics(args: Namespace) -> dict[str, str | None]:

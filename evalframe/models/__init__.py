@@ -12,6 +12,10 @@ from typing import NamedTuple
 POSTPONED = "postponed: the provider is unavailable"
 
 
+class Outage(RuntimeError):
+    """The provider of a model or judge is unavailable. All that it gave before is stored, and a restart goes on."""
+
+
 class Prompt(NamedTuple):
     """``text`` is what to send. The other fields are there for models that format their own input."""
 

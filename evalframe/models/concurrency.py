@@ -43,7 +43,7 @@ def concurrent_model(answer: Callable[[Prompt], Completion], concurrency: Concur
             try:
                 return answer(prompt)
             except Exception as error:
-                if not _may_pass(error):
+                if not may_pass(error):
                     raise
             time.sleep(concurrency.first_wait_seconds * 2**failures)
         return answer(prompt)
@@ -56,7 +56,7 @@ def concurrent_model(answer: Callable[[Prompt], Completion], concurrency: Concur
             completion, n_exhausted = try_repeatedly(prompt), 0
             return completion
         except Exception as error:
-            n_exhausted = n_exhausted + 1 if _may_pass(error) else 0
+            n_exhausted = n_exhausted + 1 if may_pass(error) else 0
             return Completion(None, error=error_text(error))
 
     def model(prompts: Sequence[Prompt]) -> Iterator[Completion]:
@@ -66,7 +66,8 @@ def concurrent_model(answer: Callable[[Prompt], Completion], concurrency: Concur
     return model
 
 
-def _may_pass(error: Exception) -> bool:
+def may_pass(error: Exception) -> bool:
+    """Whether an error tells of the provider's state, and not of something wrong with the request."""
     if isinstance(error, urllib.error.HTTPError):
         return error.code in _PASSING_STATUSES or error.code >= 500
     return isinstance(error, OSError)

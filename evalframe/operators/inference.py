@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evalframe.functions.text import preview
-from evalframe.models import POSTPONED, Completion, Model, ModelLoader, Prompt, error_text, storable
+from evalframe.models import POSTPONED, Completion, Model, ModelLoader, Outage, Prompt, error_text, storable
 from evalframe.models.identity import fingerprint
 from evalframe.operators.batches import RESULTS, process_once
 from evalframe.operators.joins import join_groups
@@ -32,10 +32,6 @@ _KEY = ["maker", "request_id"]
 _ANSWER_SCHEMA = "maker string, request_id string, answer string, prompt_tokens bigint, truncated boolean, error string"
 
 
-class Outage(RuntimeError):
-    """A model has postponed requests. All that it answered before is stored."""
-
-
 def generate(
     prompts: DataFrame,
     load_model: ModelLoader,

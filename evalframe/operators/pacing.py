@@ -1,7 +1,7 @@
 """Send calls to remote judges, the whole cluster sharing each judge's budget."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evalframe.functions.numbers import divide_down
-from evalframe.models import Endpoint, EndpointLoader, Request, error_text, storable
+from evalframe.models import Endpoint, EndpointLoader, Outage, Request, error_text, storable
+from evalframe.models.concurrency import may_pass
 from evalframe.models.identity import Declared
 from evalframe.operators import ledger
 from evalframe.operators.budget import assign_waves, prepare_requests
@@ -33,11 +34,18 @@ class Pacing:
     """How waves are sent. A stop or a lost executor repeats the calls of one commit at most.
 
     A commit takes as many of a judge's calls as ``waves_per_commit`` waves would hold if the estimates were right.
+
+    A provider is taken for unavailable once a wave ends with ``outage_after`` requests in a row that timed out, lost
+    their connection, hit a rate limit or met a server's error. With 0, calls use up their attempts whatever happens.
     """
 
     wave_seconds: float = 60.0
     waves_per_commit: int = 5
     threads: int = 16
+    outage_after: int = 64
+
+    def is_outage(self, failures_in_a_row: int) -> bool:
+        return 0 < self.outage_after <= failures_in_a_row
 
 
 def paced_sender(
@@ -54,6 +62,9 @@ def paced_sender(
     and restart. The task rests a full period before each wave. So no period ever sees two waves, not even after a
     retried task, and every failed call has waited out its back-off. A reply that fails validation becomes an
     error, so that the call is retried. A call that exceeds the budget on its own fails without being sent.
+
+    A judge whose provider is unavailable is sent no further wave. Once that part has been taken, an ``Outage`` is
+    raised. The calls that weren't sent get no response, and so keep all their attempts for a restart.
     """
     identity = [*key, "judge", "reply_schema"]
 
@@ -71,36 +82,54 @@ def paced_sender(
         planned = requests.select(*identity, "request_text", "metadata", "estimated_tokens").join(parts, list(key))
         staged = materialise(planned.withColumn("attempt", F.lit(attempt)), "part")
         rejected = F.when(F.col("status") != VALID, F.concat(F.lit("rejected reply: "), "status"))
+        streaks = {}
         for part in range(staged.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]):
             # A judge that has calls in one part had some in the part before, which therefore has its balance.
             balances = ledger.balances(earlier_waves, budget)
             due = join_groups(staged.where(F.col("part") == part), balances, ["judge"], "left")
-            made = materialise(_send_part(due, identity, load_endpoint, budget, pacing))
+            made = materialise(_send_part(due, identity, load_endpoint, budget, pacing, streaks))
             earlier_waves = ledger.wave_ledger(made)
             yield check_attempts(made).withColumn("error", F.coalesce("error", rejected))
+            streaks = _open_streaks(made)
+            if unavailable := [judge for judge, streak in streaks.items() if pacing.is_outage(streak)]:
+                raise Outage(f"the judges {unavailable} don't reply; run the job again once their provider is back")
 
     # Another budget or pace changes no reply.
     return Declared(send, load_endpoint)
 
 
+def _open_streaks(made: DataFrame) -> dict[str | None, int]:
+    """For each judge whose last request failed with an error that may pass, how many in a row did."""
+    return dict(made.groupBy("judge").agg(F.max_by("streak", "wave").alias("streak")).where("streak > 0").collect())
+
+
 def _send_part(
-    due: DataFrame, identity: Sequence[str], load_endpoint: EndpointLoader, budget: Budget, pacing: Pacing
+    due: DataFrame,
+    identity: Sequence[str],
+    load_endpoint: EndpointLoader,
+    budget: Budget,
+    pacing: Pacing,
+    streaks: Mapping[str | None, int],
 ) -> DataFrame:
-    schema = StructType([*due.select(*identity).schema, *StructType.fromDDL(f"{ledger.ENTRY}, {RESPONSE_SCHEMA}")])
+    outcome = StructType.fromDDL(f"{ledger.ENTRY}, {RESPONSE_SCHEMA}, streak bigint")
+    schema = StructType([*due.select(*identity).schema, *outcome])
     arrow_schema = to_arrow_schema(schema)
 
     def send_waves(of_judge: pa.Table) -> pa.Table:
         requests = of_judge.sort_by("position").to_pylist()
         account = ledger.Account(budget, requests[0]["next_wave"] or 0, requests[0]["next_debt"] or 0)
-        attempts = _attempts(load_endpoint(requests[0]["judge"]), requests, account, pacing)
+        judge = requests[0]["judge"]
+        attempts = _attempts(load_endpoint(judge), requests, account, pacing, streaks.get(judge, 0))
         return pa.Table.from_pylist(list(attempts), arrow_schema)
 
     # Ranges give each judge a task to itself; hashing would make some wait for others.
     return due.repartitionByRange(_MAX_TASKS, "judge").groupBy("judge").applyInArrow(send_waves, schema)
 
 
-def _attempts(endpoint: Endpoint, requests: list[dict], account: ledger.Account, pacing: Pacing) -> Iterator[dict]:
-    """Send one judge's requests wave by wave, and give each its response and its ledger entry."""
+def _attempts(
+    endpoint: Endpoint, requests: list[dict], account: ledger.Account, pacing: Pacing, streak: int
+) -> Iterator[dict]:
+    """Send one judge's requests wave by wave, until an outage, and give each its response and its ledger entry."""
     budget, sent = account.budget, 0
 
     def respond(row: dict) -> dict:
@@ -109,15 +138,18 @@ def _attempts(endpoint: Endpoint, requests: list[dict], account: ledger.Account,
             text, tokens = endpoint(Request(*asked))
             response = {"reply": storable(text), "total_tokens": None if tokens is None else int(tokens)}
         except Exception as error:
-            response = {"error": error_text(error)}
+            response = {"error": error_text(error), "may_pass": may_pass(error)}
         return row | response | {"charged_tokens": ledger.charge(response.get("total_tokens"), row["estimated_tokens"])}
 
     with ThreadPoolExecutor(pacing.threads) as pool:
-        while waiting := requests[sent : sent + budget.calls]:
+        while (waiting := requests[sent : sent + budget.calls]) and not pacing.is_outage(streak):
             estimates = [row["estimated_tokens"] for row in waiting]
             idle = account.idle_until_room_for(estimates[0])
             time.sleep((1 + idle) * pacing.wave_seconds)
             responses = list(pool.map(respond, waiting[: account.admits(estimates)]))
-            yield from (row | {"wave": account.wave, "debt": account.debt, "idle_before": idle} for row in responses)
+            for row in responses:
+                streak = streak + 1 if row.get("may_pass") else 0
+            entry = {"wave": account.wave, "debt": account.debt, "idle_before": idle, "streak": streak}
+            yield from (row | entry for row in responses)
             account.settle(sum(row["charged_tokens"] for row in responses))
             sent += len(responses)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from evalframe.jobs import token_ledger
-from evalframe.models import Reply, stand_ins
+from evalframe.models import Outage, Reply, stand_ins
 from evalframe.operators.ledger import minute_charges, minute_ledger
 from evalframe.operators.pacing import Pacing
 from evalframe.plans.jobs import token_ledger_job
@@ -113,6 +113,40 @@ def test_later_calls_inherit_the_debt_without_opening_earlier_commits_and_a_chan
     assert again == [(2, "second", 0, 0), (3, "reworded", 1, 0), (4, "fourth", 1, 30)]
 
 
+@pytest.mark.parametrize("waves_per_commit", [1, 20])
+def test_an_outage_stops_the_waves_and_a_restart_gets_every_call_its_reply(store, tally, tmp_path, waves_per_commit):
+    recovered = tmp_path / "recovered"
+
+    def endpoint(request):
+        call_id = int(request.metadata)
+        tally.add(request.metadata)
+        if 3 <= call_id < 100 and not recovered.exists():
+            raise ConnectionError("the provider is down")
+        return Reply("text")
+
+    calls = frame(CALLS, [(n, "down" if n < 100 else "up", "word", str(n)) for n in [*range(14), 100, 101]])
+    pacing = Pacing(0, waves_per_commit, outage_after=6)
+    with pytest.raises(Outage, match=r"\['down'\]"):
+        token_ledger.run(calls, store, lambda name: endpoint, SMALL, pacing)
+    assert sorted(map(int, tally.events())) == [*range(10), 100, 101]
+    recovered.touch()
+    sent = token_ledger.run(calls, store, lambda name: endpoint, SMALL, Pacing(0))
+    assert tuples(sent, "reply", "error") == [("text", None)] * 16
+    assert sorted(map(int, tally.events())) == sorted([*range(14), *range(3, 10), 100, 101])
+
+
+@pytest.mark.parametrize(("error", "every", "outage_after"), [(ValueError, 1, 2), (OSError, 2, 2), (OSError, 1, 0)])
+def test_faulty_requests_and_scattered_failures_are_no_outage_and_it_can_be_ignored(store, error, every, outage_after):
+    def endpoint(request):
+        if request.attempt == 0 and int(request.metadata) % every == 0:
+            raise error("failed")
+        return Reply("text")
+
+    calls = frame(CALLS, [(call_id, "j", "word", str(call_id)) for call_id in range(11)])
+    sent = token_ledger.run(calls, store, lambda name: endpoint, SMALL, Pacing(0, outage_after=outage_after))
+    assert tuples(sent, "reply") == [("text",)] * 11
+
+
 @pytest.mark.parametrize("source", ["sample_tables", "awkward_tables"])
 def test_every_logged_call_is_charged_twice_what_its_last_attempt_recorded(spark, request, source):
     tables = request.getfixturevalue(source)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from evalframe.jobs import baseline_eval, judge_log, post_eval, reevaluation, three_stage
 from evalframe.jobs.evaluation import Evaluator
 from evalframe.jobs.remote_judge import RemoteJudge
-from evalframe.models import Completion, Measurement, Prompt
+from evalframe.models import Completion, Measurement, Outage, Prompt
 from evalframe.models.chat_api import ChatApi
 from evalframe.models.concurrency import Concurrency, concurrent_model
 from evalframe.operators.batches import RESULTS, process_once
-from evalframe.operators.inference import Outage, generate
+from evalframe.operators.inference import generate
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, ReportSettings
 from evalframe.sources import indexed_log
