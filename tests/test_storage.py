@@ -139,7 +139,9 @@ def parsed_whole_and_cut(spark, folder, file_name, document):
     for archive_id, text in ((1, content), (2, content[:-1])):
         (folder / str(archive_id)).mkdir()
         (folder / str(archive_id) / file_name).write_text(text)
-    parts = scratch.materialise(archives.parse_files(archives.read_archive_folders(spark, str(folder)), [file_name]))
+    # Spark holds a row several times over, and two such files side by side would nearly fill the heap.
+    files = archives.read_archive_folders(spark, str(folder)).coalesce(1)
+    parts = scratch.materialise(archives.parse_files(files, [file_name]))
     assert tuples(archives.unreadable_files(parts)) == [(2, file_name)]
     return parts
 
