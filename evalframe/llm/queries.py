@@ -157,7 +157,7 @@ def token_file_round_trip(spark: SparkSession, tables: str, output: str | None =
 
 def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that patterns find, and the places of all."""
-    scanner = secret_scan.Scanner(tokenizer_file(BYTE_RANKS))
+    scanner = secret_scan.Scanner(tokenizer_file(BYTE_RANKS), whole_matches=True)
     scanned = secret_scan.find_secrets(read_corpus_table(spark, tables, "documents"), scanner)
 
     def of_kind(*kinds: str) -> Column:

@@ -68,10 +68,18 @@ class Scanner:
     least ``min_length`` characters and fewer than ``max_ratio`` of them per token. Letters in the shape of a word
     must be half as long again, since a rare word of middling length may cost as many tokens as a random string.
     Only the given ``kinds`` are looked for.
+
+    An assignment's span is its value, which is what has to be masked. With ``whole_matches`` it begins at the name
+    that the value is assigned to, as a report shows it.
     """
 
     def __init__(
-        self, vocabulary_path: str, min_length: int = 16, max_ratio: float = 2.0, kinds: Collection[str] = KINDS
+        self,
+        vocabulary_path: str,
+        min_length: int = 16,
+        max_ratio: float = 2.0,
+        kinds: Collection[str] = KINDS,
+        whole_matches: bool = False,
     ) -> None:
         if not set(kinds) <= set(KINDS):
             raise ValueError(f"the kinds of secrets are {KINDS}")
@@ -79,6 +87,7 @@ class Scanner:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._min_length, self._max_ratio, self._kinds = min_length, max_ratio, set(kinds)
+        self._whole_matches = whole_matches
         self._patterns = [(kind, re.compile(form, re.ASCII), least) for kind, (form, least) in PATTERNS.items()]
         self._known = re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(KNOWN_FORMS.values())})(?![A-Za-z0-9])")
         self._name = re.compile("|".join(NAME_FORMS.values()))
@@ -94,7 +103,7 @@ class Scanner:
     def spans(self, text: str) -> list[Span]:
         """By start, then by kind. Kinds may overlap, but a random string isn't repeated inside another span."""
         found = [
-            Span(kind, *match.span(pattern.groups))
+            Span(kind, *match.span(0 if self._whole_matches else pattern.groups))
             for kind, pattern, least in self._patterns
             if kind in self._kinds
             for match in pattern.finditer(text)

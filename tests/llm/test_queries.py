@@ -117,7 +117,7 @@ def test_secret_report(spark, tables, texts):
     ]
     for doc_id, *counts, digest, listed in tuples(queries.secret_report(spark, tables)):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(forms)
             for match in re.finditer(pattern, texts[doc_id])
             if len(match[group]) >= least

@@ -9,7 +9,7 @@ import uuid
 import pyarrow as pa
 import pytest
 
-from evalframe.llm.queries import BYTE_RANKS, BYTE_TOKENIZER
+from evalframe.llm.queries import BYTE_RANKS, BYTE_TOKENIZER, secret_report
 from evalframe.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from evalframe.llm.tokenizer import tokenizer_file
 from tests.llm.corpus import cluttered, documents, library_ids, odd_rows, prose
@@ -128,6 +128,13 @@ def test_places_are_code_points_in_whole_texts(scanner):
     assert find_secrets(documents([]), scanner).isEmpty()
 
 
+def test_the_report_places_an_assignment_from_its_name_on(spark, tmp_path):
+    documents([(1, f"\xe9 Token: '{HEX}' password=12345")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:34,hex:10:34"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert tuples(secret_report(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(scanner):
     clean = [row for row in odd_rows() if not (row[1] or "").startswith("abab")]
     redacted = redact_secrets(cluttered(documents([*clean, (99, f"\xe9 token={HEX}xyz; {RANDOM_KEY}")])), scanner)
