@@ -96,6 +96,25 @@ def test_a_restart_keeps_the_debt_and_sends_no_settled_request_again(store, tall
     assert_sound_ledger(send(rows[-9:], stand_ins.overcharging_endpoint, afresh=True), SMALL)
 
 
+def test_quick_waves_share_commits_and_keep_their_ledger(store):
+    calls = frame(CALLS, [(n, "ab"[n % 10 == 0], "word", str(n % 31)) for n in range(50)])
+
+    def send(folder, pacing):
+        sent = token_ledger.run(calls, store / folder, stand_ins.overcharging_endpoint, SMALL, pacing)
+        return tuples(sent), len((store / folder / "attempt_log").commits())
+
+    shared, n_commits = send("shared", Pacing(0, 2))
+    assert len(shared) == 50 and 1 < n_commits <= 3
+    assert send("single", Pacing(0, 2, commit_seconds=0)) == (shared, 5)
+
+
+def test_commits_grow_only_as_far_as_their_time_and_size_allow():
+    assert [Pacing().parts_after(1, seconds, Budget()) for seconds in (301, 61, 20, 1)] == [1, 1, 3, 8]
+    assert Pacing().parts_after(64, 120, Budget()) == 32
+    assert Pacing().parts_after(800, 1, Budget()) * Pacing.waves_per_commit * Budget.calls <= 2**19
+    assert Pacing(commit_seconds=0).parts_after(1, 0.001, Budget()) == 1
+
+
 def test_later_calls_inherit_the_debt_without_opening_earlier_commits_and_a_changed_call_is_sent_again(store):
     def endpoint(request):
         return Reply(request.text.split()[0], int(request.metadata))
