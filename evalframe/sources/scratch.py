@@ -22,8 +22,8 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute rows once and read them back.
+def materialise(rows: DataFrame, *partition_by: str, file_rows: int | None = None) -> DataFrame:
+    """Compute rows once and read them back, from files of at most ``file_rows`` if that is given.
 
     Unlike a cache, the copy outlives lost executors. It lasts until the application ends.
     """
@@ -32,7 +32,8 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     if partition_by:
         # Otherwise every task would write a small file into every partition.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,10 +3,13 @@
 import collections
 import itertools
 import random
+import threading
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from evalframe.jobs import token_ledger
 from evalframe.models import Outage, Reply, stand_ins
@@ -115,6 +118,28 @@ def test_commits_grow_only_as_far_as_their_time_and_size_allow():
     assert Pacing(commit_seconds=0).parts_after(1, 0.001, Budget()) == 1
 
 
+def test_a_large_part_streams_through_its_task_without_a_change_of_thread(spark, store):
+    def load(name):
+        thread, before = threading.get_ident(), pa.total_allocated_bytes()
+
+        def endpoint(request):
+            held_mb = (pa.total_allocated_bytes() - before) // 10**6
+            return Reply(f"{request.metadata} {threading.get_ident() == thread} {held_mb < 30}")
+
+        return endpoint
+
+    calls = spark.range(45_000).selectExpr(
+        "id AS call_id",
+        "if(id % 100 = 0, NULL, 'j') AS judge",
+        "repeat('word', 250) AS prompt",
+        "string(id) AS metadata",
+        "string(NULL) AS reply_schema",
+    )
+    sent = token_ledger.run(calls, store, load, pacing=Pacing(0, 1000, threads=1))
+    assert sent.where(F.col("reply") == F.concat("call_id", F.lit(" True True"))).count() == 45_000
+    assert_sound_ledger(records(sent), Budget())
+
+
 def test_later_calls_inherit_the_debt_without_opening_earlier_commits_and_a_changed_call_is_sent_again(store):
     def endpoint(request):
         return Reply(request.text.split()[0], int(request.metadata))
