@@ -59,7 +59,8 @@ def run(
         report_unchanged(_before_and_after(earlier[-1].read("cases"), answered), store)
 
     test_cases = to_test_cases(answered, "answer").withColumn("metrics", F.lit([metric]))
-    judged = judge_cases(test_cases, load_judge, logs / "checkpoint_log", batch_rows, "parquet").select(
+    entries = judge_cases(test_cases, load_judge, logs / "checkpoint_log", batch_rows, "parquet", in_ranges=False)
+    judged = entries.select(
         *CASE_KEY,
         F.try_element_at("scores", F.lit(metric)).alias("score"),
         F.try_element_at("errors", F.lit(metric)).alias("judge_error"),
@@ -93,7 +94,9 @@ def _before_and_after(previous: DataFrame, answered: DataFrame) -> DataFrame:
         *CASE_KEY, F.col("answer").alias("baseline_answer"), model.alias("before")
     )
     after = answered.select(*CASE_KEY, F.col("answer").alias("finetuned_answer"), model.alias("after"))
-    return before.join(after, CASE_KEY).where(F.col("before") != F.col("after"))
+    changed = before.join(after, CASE_KEY).where(F.col("before") != F.col("after"))
+    # Most passes keep their one model, and then needn't shuffle any answer.
+    return changed if before.select("before").union(after.select("after")).distinct().count() > 1 else changed.limit(0)
 
 
 def _summary(results: DataFrame, pass_no: int) -> DataFrame:

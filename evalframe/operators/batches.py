@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evalframe.operators.joins import join_groups
 from evalframe.session import fixed_task_count
 from evalframe.sources.indexed_log import IndexedLog
-from evalframe.sources.scratch import materialise, temporary_path
+from evalframe.sources.scratch import materialise
 
 RESULTS = "results"
 
@@ -25,6 +26,25 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(fixed_task_count(rows.sparkSession), F.xxhash64(*key))
 
 
+def is_spread(batch: DataFrame, tasks: int) -> bool:
+    """Whether a stored batch is worth more tasks than there are cores, and its files share it out about evenly."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if tasks <= cores:
+        return False
+    total, largest = batch.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return largest * cores <= 2 * total
+
+
+def has_repeats(stored: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key may occur twice. Only hashes are shuffled, so on rare occasions it says so without cause."""
+    return not stored.groupBy(F.xxhash64(*key)).count().where("count > 1").isEmpty()
+
+
+def key_digest(key: Sequence[str]) -> Column:
+    """Sixteen bytes that stand for a long key in a shuffle."""
+    return F.unhex(F.md5(F.to_json(F.array(*[F.col(name).cast("string") for name in key]))))
+
+
 def split_batches(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
     """Divide all rows among ``count`` batches by their key, computing them only once."""
     if count == 1:
@@ -41,22 +61,33 @@ def bounded_batches(stored: DataFrame, key: Sequence[str], batch_rows: int) -> I
     Rows with one key are interchangeable: they are in one batch, and repeats may be left out. The rows are sorted
     into files of bounded length, and a batch reads only its own files, however many batches there are.
     """
-    if batch_rows < 1:
-        raise ValueError("a batch must hold at least one row")
+    file_rows = _file_rows(batch_rows)
     if (n_rows := stored.count()) <= batch_rows:
         yield from [(stored, n_rows)] if n_rows else []
         return
-    path, reader = temporary_path(stored.sparkSession), stored.sparkSession.read.schema(stored.schema)
-    in_order = stored.dropDuplicates(list(key)).orderBy(*key)
-    in_order.write.option("maxRecordsPerFile", batch_rows).parquet(path)
-    files = reader.parquet(path).groupBy("_metadata.file_name").agg(F.min(F.struct(*key)), F.count("*")).collect()
+    # Repeats meet in their range, so that one shuffle both drops them and sorts the rest.
+    in_order = stored.repartitionByRange(*key).dropDuplicates(list(key)).sortWithinPartitions(*key)
+    yield from _batches_of_files(materialise(in_order, file_rows=file_rows), key, batch_rows)
+
+
+def _file_rows(batch_rows: int) -> int:
+    if batch_rows < 1:
+        raise ValueError("a batch must hold at least one row")
+    return min(batch_rows, _ROWS_PER_TASK)
+
+
+def _batches_of_files(stored: DataFrame, key: Sequence[str], batch_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Gather files of at most ``batch_rows`` into batches, in the order of their first keys."""
+    reader = stored.sparkSession.read.schema(stored.schema)
+    files = stored.groupBy("_metadata.file_path").agg(F.min(F.struct(*key)), F.count("*")).collect()
     members, size = [], 0
-    for name, _, n_rows in sorted(files, key=lambda file: file[1]):
+    for address, _, n_rows in sorted(files, key=lambda file: file[1]):
         if size + n_rows > batch_rows:
             yield reader.parquet(*members), size
             members, size = [], 0
-        members, size = [*members, f"{path}/{name}"], size + n_rows
-    yield reader.parquet(*members), size
+        members, size = [*members, unquote(address)], size + n_rows
+    if members:
+        yield reader.parquet(*members), size
 
 
 def process_once(
@@ -66,21 +97,47 @@ def process_once(
     batch_rows: int,
     reusable: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     review: Callable[[DataFrame], None] | None = None,
+    in_ranges: bool = True,
 ) -> DataFrame:
     """One result per key of the items: ``reused`` from the log, or else made by ``work`` now and appended.
 
     ``work`` gets a batch of at most ``batch_rows`` and the number of tasks to spread it over. Items with the same
     key are in the same batch. The items are computed once. ``reusable`` picks the stored results that count.
     ``review`` is shown each batch's results once they are committed, and may end the work by raising.
+
+    Batches ``in_ranges`` of the key let a later lookup of a few keys pass over most commits. Where that is of no
+    use, items without repeats are cut as they lie, which spares them a shuffle.
     """
-    key, pending, stored = list(log.key), materialise(items), log.read([])
-    if log.store.commits():
-        stored = reusable(log.lookup(pending)).join(pending.select(*key).distinct(), key, "left_semi")
-        pending = materialise(join_groups(pending, stored.select(*key), key, "left_anti"))
+    key, file_rows = list(log.key), _file_rows(batch_rows)
+    pending, stored = materialise(items, file_rows=file_rows), log.read([])
+    if opened := log.commits_for(pending):
+        pending, stored = _split_known(pending, reusable(log.read(opened)), key, file_rows)
+    as_they_lie = not in_ranges and pending.count() > batch_rows and not has_repeats(pending, key)
     cores, commits = items.sparkSession.sparkContext.defaultParallelism, []
-    for batch, size in bounded_batches(pending, key, batch_rows):
+    for batch, size in (_batches_of_files if as_they_lie else bounded_batches)(pending, key, batch_rows):
         tasks = min(size, max(cores, math.ceil(size / _ROWS_PER_TASK)))
         commits.append(log.append(work(batch, tasks), after=commits[-1] if commits else None))
         if review:
             review(log.read(commits[-1:]))
     return log.read(commits).withColumn("reused", F.lit(False)).unionByName(stored.withColumn("reused", F.lit(True)))
+
+
+def _split_known(items: DataFrame, stored: DataFrame, key: list[str], file_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The items without a stored result, and the results of the others.
+
+    The keys are compared first. A side whose rows all stay or all go isn't joined, so its texts aren't shuffled.
+    """
+    digest = key_digest(key).alias("_key")
+    wanted, known = F.col("wanted"), F.col("known")
+    sides = items.select(digest, F.lit(True).alias("is_item")).union(stored.select(digest, F.lit(False)))
+    keys = sides.groupBy("_key").agg(F.max("is_item").alias("wanted"), (~F.min("is_item")).alias("known"))
+    keys = materialise(keys.withColumn("_key", F.when(wanted != known, F.col("_key"))))
+    n_new, n_reused, n_others = keys.agg(*map(F.count_if, (~known, wanted & known, ~wanted))).first()
+
+    def picked(rows: DataFrame, condition: Column, how: str) -> DataFrame:
+        return join_groups(rows.select("*", digest), keys.where(condition).select("_key"), ["_key"], how).drop("_key")
+
+    if not n_reused:
+        return items, stored.limit(0)
+    new = materialise(picked(items, ~known, "left_semi"), file_rows=file_rows) if n_new else items.limit(0)
+    return new, picked(stored, ~wanted, "left_anti") if n_others else stored

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from evalframe.functions.text import preview
 from evalframe.models import POSTPONED, Completion, Model, ModelLoader, Outage, Prompt, error_text, storable
 from evalframe.models.identity import fingerprint
-from evalframe.operators.batches import RESULTS, process_once
+from evalframe.operators.batches import RESULTS, has_repeats, is_spread, key_digest, process_once
 from evalframe.operators.joins import join_groups
 from evalframe.settings import BATCH_ROWS
 from evalframe.sources.indexed_log import IndexedLog
@@ -51,25 +51,34 @@ def generate(
     ``retry_failed``. If the model postpones a request, the batch is committed and an ``Outage`` is raised; a restart
     goes on with what was postponed. At most ``max_tasks`` tasks call the model at a time.
     """
-    requests = _identify(prompts, load_model)
+    requests, digest = _identify(prompts, load_model), key_digest(_KEY).alias("_request")
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
+        if not max_tasks and is_spread(batch, tasks) and _has_one_model(batch) and not has_repeats(batch, _KEY):
+            return _answer(batch, load_model)
         # Ranges give each task few models to load and still spread a much-used model over many tasks.
         by_model = ["model", "adapter", "request_id"]
-        in_ranges = batch.distinct().repartitionByRange(min(tasks, max_tasks or tasks), *by_model)
+        in_ranges = batch.repartitionByRange(min(tasks, max_tasks or tasks), *by_model).distinct()
         return _answer(in_ranges.sortWithinPartitions(*by_model), load_model)
 
     def reusable(stored: DataFrame) -> DataFrame:
         answered = stored.where(F.col("error").isNull())
-        failed = stored.where(F.col("error") != POSTPONED).join(answered.select(*_KEY), _KEY, "left_anti")
-        return answered if retry_failed else answered.unionByName(failed.dropDuplicates(_KEY))
+        failed = stored.where(F.col("error") != POSTPONED)
+        if retry_failed or failed.isEmpty():
+            return answered
+        unanswered = failed.select("*", digest).join(answered.select(digest), "_request", "left_anti")
+        return answered.unionByName(materialise(unanswered.dropDuplicates(["_request"]).drop("_request")))
 
     def review(committed: DataFrame) -> None:
         if n_postponed := committed.where(F.col("error") == POSTPONED).count():
             raise Outage(f"the model postponed {n_postponed} requests; run the job again once its provider is back")
 
-    answers = process_once(requests.select(*_KEY, *_REQUEST), work, _indexed(log), batch_rows, reusable, review)
-    return join_groups(requests, answers, _KEY).select(*prompts.columns, *answers.drop("request_id").columns)
+    # A range of digests says nothing about which requests a commit holds.
+    items = requests.select(*_KEY, *_REQUEST)
+    answers = process_once(items, work, _indexed(log), batch_rows, reusable, review, in_ranges=False)
+    added = answers.drop("request_id").columns
+    sides = requests.select(*prompts.columns, digest), answers.select(*added, digest)
+    return join_groups(*sides, ["_request"]).drop("_request")
 
 
 def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
@@ -98,6 +107,10 @@ def try_model(prompts: DataFrame, load_model: ModelLoader, log: Store) -> None:
         raise RuntimeError(f"the model failed on every trial case: {errors}")
 
 
+def _has_one_model(requests: DataFrame) -> bool:
+    return requests.select("model", "adapter").distinct().count() == 1
+
+
 def _indexed(log: Store) -> IndexedLog:
     return IndexedLog(log, RESULTS, _KEY, _ANSWER_SCHEMA)
 

@@ -33,6 +33,7 @@ from evalframe.operators.attempts import last_attempts
 from evalframe.operators.cases import align_answers
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CASE_KEY
+from evalframe.sources.scratch import materialise
 from evalframe.sources.store import Store
 from evalframe.sources.tables import read_table, read_tables
 
@@ -131,7 +132,7 @@ def reevaluation_job(spark: SparkSession, tables: str, output: str | None = None
     baseline, tuned = read_tables(spark, tables, "baseline_answers", "tuned_answers")
     aligned = align_answers(baseline, tuned.fillna({"finetuned_answer": ""}), "left")
     recorded = F.to_json(F.struct(or_empty("baseline_answer").alias("baseline_answer"), "finetuned_answer"))
-    cases = aligned.select(*CASE_KEY, "question", "expected_answer", recorded.alias("prompt"))
+    cases = materialise(aligned.select(*CASE_KEY, "question", "expected_answer", recorded.alias("prompt")))
     old_model = partial(stand_ins.recorded_model, field="baseline_answer")
     new_model = partial(stand_ins.recorded_model, field="finetuned_answer")
     old_judge, new_judge = (partial(stand_ins.recall_judge, shortest_word=length) for length in (1, 4))

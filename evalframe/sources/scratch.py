@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from evalframe.session import is_local
 from evalframe.sources.folders import create_temporary_folder
 
+# Texts and hex digests take much less room than with Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 _session_folder = functools.cache(create_temporary_folder)
 
 
@@ -33,7 +36,7 @@ def materialise(rows: DataFrame, *partition_by: str, file_rows: int | None = Non
         # Otherwise every task would write a small file into every partition.
         rows = rows.hint("rebalance", *partition_by)
     options = {"maxRecordsPerFile": file_rows} if file_rows else {}
-    rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by), compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evalframe.sources.folders import create_empty_file, list_names
-from evalframe.sources.scratch import scratch_folder
+from evalframe.sources.scratch import PARQUET_CODEC, scratch_folder
 
 Schema = StructType | str
 
+_WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}, "parquet": {"compression": PARQUET_CODEC}}
 _MARKER = ".committed"
 _FRESH_STARTS = "fresh_starts"
 _COMMIT_NAME = re.compile(r"[\w-]+")
@@ -51,7 +52,7 @@ class Commit:
         self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table and return it as it is read back. JSON is UTF-8 JSON Lines, nulls included."""
-        options = {"ignoreNullFields": "false"} if file_format == "json" else {}
+        options = _WRITE_OPTIONS.get(file_format, {})
         rows.write.save(f"{self.path}/{table}", file_format, partitionBy=list(partition_by), **options)
         return self.read(table, rows.schema, file_format)
 

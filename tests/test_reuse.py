@@ -296,6 +296,35 @@ def test_many_batches_are_bounded_and_each_reads_only_its_own_files(spark, store
     assert [int(Path(path).parent.name[:8]) for path in index_files] == [34, 32]
 
 
+def test_known_items_are_reused_without_a_shuffle_and_new_ones_are_cut_as_they_lie(spark, store):
+    log, sizes = IndexedLog(store, RESULTS, ["id"], "id bigint"), []
+
+    def work(batch, tasks):
+        sizes.append(batch.count())
+        return batch
+
+    def process(*ids):
+        return process_once(frame(log.schema, zip(ids)), work, log, batch_rows=4, in_ranges=False)
+
+    assert tuples(process(*range(9))) == [(number, False) for number in range(9)]
+    again = process(*range(9))
+    assert tuples(again) == [(number, True) for number in range(9)]
+    assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
+    assert tuples(process(*[1, 7, *range(9, 14)] * 2)) == [(number, number < 9) for number in (1, 7, *range(9, 14))]
+    assert sum(sizes) == 14 and max(sizes) <= 4
+
+
+def test_many_different_requests_to_one_model_are_answered_where_they_lie(spark, store):
+    def model(prompts):
+        numbers = [int(prompt.text) for prompt in prompts]
+        return [Completion(str(number), number - before) for before, number in zip([0, *numbers], numbers)]
+
+    prompts = spark.range(0, 48_000, 1, 8).selectExpr("id", "'m' AS model", "string(id) AS prompt", "'q' AS question")
+    answers = tuples(generate(prompts, lambda *_: model, store), "id", "answer", "prompt_tokens")
+    assert [row[:2] for row in answers] == [(number, str(number)) for number in range(48_000)]
+    assert sum(step == 1 for *_, step in answers) > 47_900
+
+
 def test_a_lookup_opens_only_the_commits_that_can_hold_its_keys(store):
     log = IndexedLog(store, "rows", ["name", "id"], "name string, id bigint")
     store.write("rows", frame(log.schema, [("from before the index", 0)]))
