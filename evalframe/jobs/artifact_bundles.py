@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from evalframe.sources import archives, bundles
 from evalframe.sources.archives import FileNames
 from evalframe.sources.folders import create_empty_file
-from evalframe.sources.json_pieces import PIECE_BYTES
+from evalframe.sources.json_pieces import ROW_BYTES
 from evalframe.sources.store import Store
 
 # What the hand-over files are called inside a bundle.
@@ -62,7 +62,7 @@ def stage_members(files: FileNames, members: FileNames) -> dict[str, dict[str, s
     }
 
 
-def pack(files: DataFrame | str, store: Store, layout: Layout = Layout(), row_bytes: int = PIECE_BYTES) -> DataFrame:
+def pack(files: DataFrame | str, store: Store, layout: Layout = Layout(), row_bytes: int = ROW_BYTES) -> DataFrame:
     """Pack an ``archive_files`` table or a folder of archives, without parsing anything; returns the ``sizes``."""
     files, strays = archives.files_and_strays(store.spark, files, row_bytes)
     reason = F.when(F.col("places").isNull(), "in_no_bundle").when(~archives.has_content(files), "no_content")
@@ -80,7 +80,7 @@ def pack(files: DataFrame | str, store: Store, layout: Layout = Layout(), row_by
         return commit.write_all(tables | strays)["sizes"]
 
 
-def load(folder: str, store: Store, layout: Layout = Layout(), row_bytes: int = PIECE_BYTES) -> DataFrame:
+def load(folder: str, store: Store, layout: Layout = Layout(), row_bytes: int = ROW_BYTES) -> DataFrame:
     """Load a folder of bundles or the output of ``pack``; returns all members and whether their archive is complete.
 
     A damaged ZIP file gives no members and costs the others nothing. A member of over ``row_bytes`` has no

@@ -19,6 +19,7 @@ from evalframe.sources.task_files import copy_into, create_file
 PART_CASES = 2**14
 
 _INDENT = "  "
+_SLICE_ROWS = 128
 
 
 def write_archives(summaries: DataFrame, cases: DataFrame, folder: str, part_cases: int = PART_CASES) -> None:
@@ -57,7 +58,8 @@ def write_archives(summaries: DataFrame, cases: DataFrame, folder: str, part_cas
 
 def _for_each_task(rows: DataFrame, write: Callable[[Iterator[dict]], None]) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write(row for batch in batches for row in batch.to_pylist())
+        slices = (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS))
+        write(row for some in slices for row in some.to_pylist())
         return iter(())
 
     rows.mapInArrow(run, "run_id bigint").write.save(format="noop", mode="append")

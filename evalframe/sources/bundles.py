@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from evalframe.operators.batches import spread
 from evalframe.sources.archives import archive_id_of
 from evalframe.sources.folders import full_address
-from evalframe.sources.json_pieces import PIECE_BYTES
+from evalframe.sources.json_pieces import ROW_BYTES
 from evalframe.sources.scratch import materialise, temporary_path
 from evalframe.sources.task_files import copy_into, create_file, open_file
 
@@ -45,7 +45,7 @@ def write_bundles(members: DataFrame, folder: str) -> DataFrame:
     return materialise(gathered.sortWithinPartitions("archive_id", "bundle", "member").mapInArrow(write, _SIZES))
 
 
-def read_bundles(spark: SparkSession, folder: str, row_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_bundles(spark: SparkSession, folder: str, row_bytes: int = ROW_BYTES) -> DataFrame:
     """One row per ``member`` of each bundle, with its ``n_bytes``. Those over ``row_bytes`` are unpacked to scratch.
 
     A ZIP file that is damaged anywhere, or that lies in no archive's folder, gives just one row, with its ``path``

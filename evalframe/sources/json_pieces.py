@@ -21,7 +21,10 @@ from pyspark.sql.types import StructType
 from evalframe.operators.batches import spread
 from evalframe.sources.task_files import read_range
 
-PIECE_BYTES = 2**25
+# A file that is only copied may be so large in a row.
+ROW_BYTES = 2**25
+# Parsing takes about ten times a text's bytes, in each of an executor's Python workers.
+PIECE_BYTES = 2**22
 
 # The outcomes are for a range that starts outside a string, and for one that starts inside.
 _SURVEY = "n_quotes bigint, outcomes array<struct<depth_change bigint, cut_depth bigint, cut bigint>>"
@@ -69,8 +72,9 @@ def cut_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 def piece_text(piece: dict) -> str:
     """A row of ``cut_files`` as a JSON text. Unless it is the last of its file, it ends in the made-up item 0."""
     opening, closing = ("[", "0]") if piece["member"] is None else (f'{{"{piece["member"]}":[', "0]}")
-    content = read_range(piece["address"], piece["start"], piece["end"] - piece["start"]).decode()
-    return "".join([opening if piece["start"] else "", content, closing if piece["end"] < piece["length"] else ""])
+    head, tail = opening if piece["start"] else "", closing if piece["end"] < piece["length"] else ""
+    content = read_range(piece["address"], piece["start"], piece["end"] - piece["start"])
+    return b"".join([head.encode(), content, tail.encode()]).decode()
 
 
 def _survey(address: str, start: int, size: int) -> dict:
