@@ -80,7 +80,8 @@ def score_cases(test_cases: DataFrame, judge: JudgeLoader | RemoteJudge, store:
     """One entry per test case, with its ``scores``, ``rubric`` and ``errors``, from either kind of judge."""
     if isinstance(judge, RemoteJudge):
         return judge.judge_cases(test_cases, store)
-    return judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows).drop("measurements", "reused")
+    entries = judge_cases(test_cases, judge, store / "checkpoint_log", batch_rows, compression="gzip")
+    return entries.drop("measurements", "reused")
 
 
 def with_unscored(entries: DataFrame, cases: DataFrame) -> DataFrame:

@@ -83,6 +83,7 @@ def judge_cases(
     batch_rows: int = BATCH_ROWS,
     file_format: str = "json",
     in_ranges: bool = True,
+    compression: str | None = None,
 ) -> DataFrame:
     """One entry per test case: ``reused`` from the checkpoint log if it is there, else judged now and appended.
 
@@ -90,13 +91,14 @@ def judge_cases(
     its case has the same texts, rubric, metrics, judge and ``maker``, so no change ever gets a stale score.
 
     A log that is always asked for all its cases needn't be committed ``in_ranges`` of runs, which saves a sort.
+    New commits get the given ``compression``; earlier ones are read whatever theirs is.
     """
 
     def work(batch: DataFrame, tasks: int) -> DataFrame:
         in_tasks = batch if is_spread(batch, tasks) else batch.repartition(tasks, F.xxhash64(*CASE_KEY))
         return measure(in_tasks, load_judge)
 
-    indexed = IndexedLog(log, RESULTS, JUDGED_KEY, JUDGED_SCHEMA, file_format)
+    indexed = IndexedLog(log, RESULTS, JUDGED_KEY, JUDGED_SCHEMA, file_format, compression)
     entries = process_once(_identify(test_cases, load_judge), work, indexed, batch_rows, in_ranges=in_ranges)
     return entries.drop("case_digest").withColumn("errors", _by_metric("error"))
 

@@ -31,6 +31,7 @@ class IndexedLog:
     key: Sequence[str]
     schema: Schema
     file_format: str = "parquet"
+    compression: str | None = None
 
     def append(self, rows: DataFrame, after: Commit | None = None) -> Commit:
         with self.store.commit(after=after) as commit:
@@ -39,7 +40,8 @@ class IndexedLog:
 
     def write(self, commit: Commit, rows: DataFrame, after: Commit | None = None) -> DataFrame:
         """Add the table and its index to an open commit; returns the rows as they are read back."""
-        written, key = commit.write(self.table, rows, self.file_format), F.struct(*self.key)
+        written = commit.write(self.table, rows, self.file_format, compression=self.compression)
+        key = F.struct(*self.key)
         index = {"ranges": [[commit.number, *written.agg(F.min(key), F.max(key)).first()]], "earlier": None}
         for folder, ranges in self._index_files([after] if after else self.store.commits()):
             if len(ranges) > len(index["ranges"]):

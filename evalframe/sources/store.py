@@ -49,10 +49,15 @@ class Commit:
         return self.path.rpartition("/")[2]
 
     def write(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> DataFrame:
         """Write a table and return it as it is read back. JSON is UTF-8 JSON Lines, nulls included."""
-        options = _WRITE_OPTIONS.get(file_format, {})
+        options = _WRITE_OPTIONS.get(file_format, {}) | ({"compression": compression} if compression else {})
         rows.write.save(f"{self.path}/{table}", file_format, partitionBy=list(partition_by), **options)
         return self.read(table, rows.schema, file_format)
 

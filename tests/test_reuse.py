@@ -14,13 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from evalframe.jobs import baseline_eval, judge_log, post_eval, reevaluation, three_stage
-from evalframe.jobs.evaluation import Evaluator
+from evalframe.jobs.evaluation import Evaluator, score_cases
 from evalframe.jobs.remote_judge import RemoteJudge
-from evalframe.models import Completion, Measurement, Outage, Prompt
+from evalframe.models import Completion, Measurement, Outage, Prompt, stand_ins
 from evalframe.models.chat_api import ChatApi
 from evalframe.models.concurrency import Concurrency, concurrent_model
 from evalframe.operators.batches import RESULTS, process_once
+from evalframe.operators.cases import to_test_cases
 from evalframe.operators.inference import generate
+from evalframe.operators.judging import judge_cases
 from evalframe.operators.pacing import Pacing
 from evalframe.settings import CORRECTNESS, ReportSettings
 from evalframe.sources import indexed_log
@@ -352,3 +354,13 @@ def test_a_load_of_new_calls_opens_no_earlier_load(store):
         path.write_text("no Parquet")
     judge_log.run(attempts(0, 6, 7), store)
     assert tuples(store.latest().read("attempts"), "call_id") == [(0,), (7,)]
+
+
+def test_an_evaluation_compresses_its_log_of_scores_and_goes_on_from_a_plain_one(store):
+    cases = to_test_cases(frame("baseline_answers", [(1, idx, idx, f"q {idx}", "a", "a") for idx in range(1000)]))
+    log = store / "checkpoint_log"
+    judge_cases(cases.where("idx < 500"), stand_ins.recall_judge, log)
+    assert tuples(score_cases(cases, stand_ins.recall_judge, store, 1000), "idx") == list(zip(range(1000)))
+    assert tuples(log.read_log(RESULTS, file_format="json"), "idx") == list(zip(range(1000)))
+    plain, packed = (sum(file.stat().st_size for file in Path(commit.path).rglob("part-*")) for commit in log.commits())
+    assert 5 * packed < plain
